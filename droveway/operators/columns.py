@@ -1,0 +1,27 @@
+"""Applying a value rule to many columns at once."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from droveway.functions.sql import quoted, text_array
+
+
+def clean_columns(rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
+    """Replace each of the columns, taken as text, by ``rule`` of it.
+
+    The rule is planned once, over an array of the cells, where a copy per column would generate methods too
+    large for the JIT compiler. The one-element ``explode`` keeps later filters from being pushed below the
+    rule, which would evaluate it again for every mention of a column.
+    """
+    cells = f"transform({text_array(columns)}, cell -> {rule('cell')})"
+    cleaned = {column: f"_cells[{i}] AS {quoted(column)}" for i, column in enumerate(columns)}
+    return rows.selectExpr("*", f"explode(array({cells})) AS _cells").selectExpr(
+        *(cleaned.get(column, quoted(column)) for column in rows.columns)
+    )
+
+
+def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Replace or add columns given as SQL expressions."""
+    columns = {**{column: quoted(column) for column in rows.columns}, **expressions}
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))

@@ -1,0 +1,12 @@
+"""Grouping with keys and aggregates given as SQL expressions."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)``; with no keys, one row for the whole table."""
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    return rows.groupBy(*map(F.expr, keys)).agg(*columns)

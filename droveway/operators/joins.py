@@ -1,0 +1,42 @@
+"""Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from droveway.sources.scratch import checkpoint_and_measure
+
+# The tables joined here have rows of a few hundred bytes at most, so a broadcast stays below about 50 MB.
+BROADCAST_ROWS = 100_000
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
+) -> DataFrame:
+    """Join skewed ``rows`` to a ``table`` on key columns of equal names and types. Null matches nothing.
+
+    The table is broadcast if ``table_rows``, its counted size, allows that. Otherwise the join gets one more
+    key, a hash of the others, which does two things for a shuffle. Rows with a null key are spread by their
+    ``row_id`` instead of meeting in one partition. And a table that was just grouped by the keys is exchanged
+    again; without that exchange adaptive execution cannot split a hot key's partition.
+    """
+    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+        return rows.join(table.hint("broadcast"), list(keys), how)
+    table_lane = row_lane = f"hash({', '.join(keys)})"
+    if "row_id" in rows.columns:
+        row_lane = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, hash(row_id), {table_lane})"
+    return (
+        rows.selectExpr("*", f"{row_lane} AS _lane")
+        .join(table.selectExpr("*", f"{table_lane} AS _lane"), [*keys, "_lane"], how)
+        .drop("_lane")
+    )
+
+
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` in a table that is probably small, such as one with a row per file.
+
+    The planner cannot know that about an aggregate and would shuffle ``rows`` before finding out, so the
+    table is computed and counted first.
+    """
+    table, size = checkpoint_and_measure(table, "count(*)")
+    return lookup(rows, table, keys, how, table_rows=size)

@@ -1,0 +1,58 @@
+"""Order-dependent steps that never sort a whole group in one task.
+
+A window partitioned by file or by site would send a hot key's rows through a single task. These operators
+cut the order of arrival into blocks of 65,536 row ids, work within each block, and carry one summary row
+per block across blocks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from droveway.functions.sql import listed
+from droveway.operators.grouping import summarize
+
+BLOCK_BITS = 16
+
+
+def block_of(position: str) -> str:
+    """The block that a unique bigint position falls in."""
+    return f"shiftright({position}, {BLOCK_BITS})"
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
+    """The row with the lowest ``order`` for each value of the key expressions; nulls form a key."""
+    first = f"min_by(struct({listed(rows.columns)}), {order})"
+    return summarize(rows, keys, _first=first).selectExpr("_first.*")
+
+
+def first_per_code(rows: DataFrame, code: str) -> DataFrame:
+    """The earliest row for each code. Rows without a code are not repeats of each other and all stay."""
+    return first_per_key(rows, [code, f"IF({code} IS NULL, row_id, NULL)"])
+
+
+def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Add a column that counts the rows from ``first`` in ``row_id`` order, without gaps."""
+    blocked = rows.selectExpr("*", f"{block_of('row_id')} AS _block")
+    starts = (
+        blocked.groupBy("_block")
+        .count()
+        .selectExpr("_block", f"{first} + sum(count) OVER (ORDER BY _block) - count AS _start")
+    )
+    number = f"_start + row_number() OVER (PARTITION BY _block ORDER BY row_id) - 1 AS {name}"
+    return blocked.join(starts, "_block").selectExpr("*", number).drop("_block", "_start")
+
+
+def with_previous(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the columns of the key's preceding row in ``row_id`` order, null for its first."""
+    values = f"struct({listed(columns)})"
+    blocked = rows.selectExpr("*", f"{block_of('row_id')} AS _block")
+    carried = summarize(blocked, [key, "_block"], _last=f"max_by({values}, row_id)").selectExpr(
+        key, "_block", f"lag(_last) OVER (PARTITION BY {key} ORDER BY _block) AS _carried"
+    )
+    previous = f"coalesce(lag({values}) OVER (PARTITION BY {key}, _block ORDER BY row_id), _carried)"
+    return (
+        blocked.join(carried, [key, "_block"])
+        .selectExpr("*", f"{previous} AS previous")
+        .drop("_block", "_carried")
+    )

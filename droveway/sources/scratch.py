@@ -1,0 +1,49 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they survive executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="droveway-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path in shared storage that nothing has used."""
+    return f"{_shared_folder(spark)}/droveway-{uuid.uuid4().hex}"
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Compute a table once, for several readers."""
+    _shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def checkpoint_and_measure(table: DataFrame, *aggregates: str) -> tuple:
+    """The checkpointed table, followed by the value of each aggregate, which the same pass computes."""
+    observation = Observation()
+    measures = (F.expr(f"{aggregate} AS measure{i}") for i, aggregate in enumerate(aggregates))
+    saved = checkpoint(table.observe(observation, *measures))
+    return saved, *(observation.get[f"measure{i}"] for i in range(len(aggregates)))
+
+
+def as_parquet(table: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but readers skip unused columns and the planner learns the table's true size.
+
+    Loops that join a table to itself need this: a checkpoint passes on size estimates, and those would
+    multiply without end.
+    """
+    spark = table.sparkSession
+    path = new_folder(spark)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
