@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from droveway.functions.dates import file_year
 from droveway.functions.sql import first_that_applies, listed, literals
+from droveway.functions.text import clean_text
+from droveway.operators.columns import with_columns
 from droveway.operators.grouping import summarize
 from droveway.operators.joins import attach
 from droveway.operators.standardize import coerce_codes
@@ -23,13 +25,14 @@ def curate(valid_permits: DataFrame) -> DataFrame:
 
 
 def distinct_versions(valid_permits: DataFrame) -> DataFrame:
-    """The permits with integer codes, each set of copies within a file reduced to its first row.
+    """The permits with trimmed ids and integer codes, each set of copies within a file reduced to its first row.
 
     ``copies`` is the number of rows that a version stands for. Copies are merged on the map side first, so
     even a permit repeated a billion times sends one row per task through the shuffle.
     """
     keys = ["source_file", *_SINGLE_VALUES, f"array({listed(COUNT_COLUMNS)}) AS counts"]
-    return summarize(coerce_codes(valid_permits), keys, row_id="min(row_id)", copies="count(*)").selectExpr(
+    permits = with_columns(coerce_codes(valid_permits), permit_id=clean_text("permit_id"))
+    return summarize(permits, keys, row_id="min(row_id)", copies="count(*)").selectExpr(
         "row_id",
         "source_file",
         f"{file_year('source_file')} AS file_year",
