@@ -37,7 +37,7 @@ def farm_networks(movements: DataFrame) -> DataFrame:
     return lookup(members, networks, ["component"]).selectExpr("move_year", "farm_id", "network_id", "network_size")
 
 
-def site_rank(movements: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def site_rank(movements: DataFrame, damping: float = 0.85, tolerance: float = 2e-6) -> DataFrame:
     """Each trading site's PageRank, weighted by animals; the scores add up to the number of sites.
 
     What sites that send nothing spread over all others only scales the result. So the iteration solves

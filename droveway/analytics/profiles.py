@@ -1,4 +1,6 @@
-"""One-pass profiles of deliveries and movements, in memory that does not grow with the data."""
+"""Profiles of deliveries and movements: what columns hold, how large lots are, and where permits go."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -7,34 +9,33 @@ from droveway.analytics.suppliers import SKETCH_BITS
 from droveway.functions.livestock import site_type
 from droveway.functions.numbers import clean_id, is_number
 from droveway.functions.sql import literals, text_array
-from droveway.functions.text import is_blank
+from droveway.functions.text import is_blank, unless_blank
 from droveway.operators.columns import clean_columns
 from droveway.operators.grouping import summarize
 from droveway.sources.scratch import checkpoint_and_measure
-from droveway.vocabulary import DELIVERED_COLUMNS
+from droveway.vocabulary import DELIVERED_COLUMNS, ID_COLUMNS
 
 
 def column_profile(permits: DataFrame) -> DataFrame:
     """Per file and delivered column: blank and numeric cells, the longest one, and about how many differ."""
-    describe = f"""cell -> struct(IF({is_blank('cell')}, NULL, cell) AS value,
-                                  {is_number('cell')} AS is_number, length(cell) AS length)"""
-    described = permits.selectExpr(
-        "source_file", f"explode(array(transform({text_array(DELIVERED_COLUMNS)}, {describe}))) AS cell"
-    )
-    # All columns are aggregated side by side: unpivoting first would sort 49 rows for every permit.
-    profiles = (
-        f"""struct(count(*) - count(cell[{i}].value) AS blank_cells,
-                   count_if(cell[{i}].is_number) AS numeric_cells,
-                   max(cell[{i}].length) AS max_length,
-                   hll_sketch_estimate(hll_sketch_agg(cell[{i}].value, {SKETCH_BITS})) AS distinct_values)"""
-        for i in range(len(DELIVERED_COLUMNS))
-    )
-    return (
-        summarize(described, ["source_file"], cells="count(*)", profiles=f"array({', '.join(profiles)})")
-        .selectExpr("source_file", "cells", "posexplode(profiles) AS (position, profile)")
-        .selectExpr(
-            "source_file", f"array({literals(DELIVERED_COLUMNS)})[position] AS column_name", "cells", "profile.*"
-        )
+
+    def cells(columns: Sequence[str]) -> DataFrame:
+        return permits.selectExpr("source_file", f"posexplode({text_array(columns)}) AS (position, cell)")
+
+    def named(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return values.selectExpr("source_file", f"array({literals(columns)})[position] AS column_name", "cell", "n")
+
+    # Most columns repeat a few values, which are counted first and then judged once. Ids go straight to sketches.
+    repetitive = [column for column in DELIVERED_COLUMNS if column not in ID_COLUMNS]
+    counted = summarize(cells(repetitive), ["source_file", "position", "cell"], n="count(*)")
+    return summarize(
+        named(counted, repetitive).union(named(cells(ID_COLUMNS).selectExpr("*", "1L AS n"), ID_COLUMNS)),
+        ["source_file", "column_name"],
+        cells="sum(n)",
+        blank_cells=f"sum(IF({is_blank('cell')}, n, 0))",
+        numeric_cells=f"sum(IF({is_number('cell')}, n, 0))",
+        max_length="max(length(cell))",
+        distinct_values=f"hll_sketch_estimate(hll_sketch_agg({unless_blank('cell', 'xxhash64(cell)')}, {SKETCH_BITS}))",
     )
 
 

@@ -13,7 +13,8 @@ def site_type(value: str) -> str:
     """The site type that a permit's wording stands for; unknown wording is kept, in upper case."""
     word = f"upper({trim(fold(value))})"
     types = f"map({literals(chain.from_iterable(SITE_TYPE_WORDS.items()))})"
-    return unless_blank(value, f"coalesce(try_element_at({types}, {word}), {word})")
+    respelled = unless_blank(value, f"coalesce(try_element_at({types}, {word}), {word})")
+    return f"coalesce(try_element_at({types}, upper({value})), {respelled})"
 
 
 def type_name(value: str) -> str:
@@ -33,12 +34,16 @@ def head_counts(columns: Sequence[str]) -> str:
     return f"filter(transform({filled}, cell -> {integer_code('cell')}), amount -> amount >= 0)"
 
 
+def has_head_count(columns: Sequence[str]) -> str:
+    """Whether any of the columns holds a valid count."""
+    return f"exists({text_array(columns)}, cell -> cell IS NOT NULL AND coalesce({integer_code('cell')}, -1) >= 0)"
+
+
 def herd(columns: Sequence[str]) -> str:
     """The valid counts as a list of ``(label, amount)`` in column order."""
-    labels = literals(column.upper().replace("_", " ") for column in columns)
-    amounts = f"transform({text_array(columns)}, cell -> {integer_code('cell')})"
-    entry = f"named_struct('label', get(CAST(array({labels}) AS ARRAY<STRING>), i), 'amount', amount)"
-    return f"array_compact(transform({amounts}, (amount, i) -> IF(amount >= 0, {entry}, NULL)))"
+    labels = f"CAST(array({literals(column.upper().replace('_', ' ') for column in columns)}) AS ARRAY<STRING>)"
+    entry = f"IF(cell IS NULL, NULL, struct(get({labels}, i) AS label, {integer_code('cell')} AS amount))"
+    return f"filter(transform({text_array(columns)}, (cell, i) -> {entry}), entry -> entry.amount >= 0)"
 
 
 def total_heads(amounts: str = "herd.amount") -> str:

@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame
 from droveway.functions.sql import quoted, text_array
 
 
-def clean_columns(rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
+def clean_columns(
+    rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str], filtered_later: bool = True
+) -> DataFrame:
     """Replace each of the columns, taken as text, by ``rule`` of it.
 
     The rule is planned once, over an array of the cells, where a copy per column would generate methods too
-    large for the JIT compiler. The one-element ``explode`` keeps later filters from being pushed below the
-    rule, which would evaluate it again for every mention of a column.
+    large for the JIT compiler. A later filter or join on a cleaned column would be pushed below the rule and
+    evaluate it again for every mention, so a one-element ``explode`` is put in its way. That copies the row and
+    keeps the columns from being pruned; pass ``filtered_later=False`` where it is not needed.
     """
     cells = f"transform({text_array(columns)}, cell -> {rule('cell')})"
+    if filtered_later:
+        cells = f"explode(array({cells}))"
     cleaned = {column: f"_cells[{i}] AS {quoted(column)}" for i, column in enumerate(columns)}
-    return rows.selectExpr("*", f"explode(array({cells})) AS _cells").selectExpr(
+    return rows.selectExpr("*", f"{cells} AS _cells").selectExpr(
         *(cleaned.get(column, quoted(column)) for column in rows.columns)
     )
 
@@ -25,3 +30,8 @@ def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
     """Replace or add columns given as SQL expressions."""
     columns = {**{column: quoted(column) for column in rows.columns}, **expressions}
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+
+
+def with_absent(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add, as null text, those of the columns that the table lacks."""
+    return rows.selectExpr("*", *(f"string(NULL) AS {column}" for column in columns if column not in rows.columns))

@@ -5,57 +5,68 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from droveway.functions.dates import file_year
-from droveway.functions.sql import first_that_applies, listed, literals
+from droveway.functions.sql import first_that_applies, literal, literals, text_array
 from droveway.functions.text import clean_text
 from droveway.operators.columns import with_columns
 from droveway.operators.grouping import summarize
 from droveway.operators.joins import attach
 from droveway.operators.standardize import coerce_codes
-from droveway.sources.scratch import as_parquet
+from droveway.sources.scratch import checkpoint
 from droveway.vocabulary import COUNT_COLUMNS, PERMIT_VALUES, SPECIES
 
 IS_TRACED_SPECIES = f"coalesce(species IN ({literals(SPECIES)}), false)"
 
-_SINGLE_VALUES = tuple(column for column in PERMIT_VALUES if column not in COUNT_COLUMNS)
+# A permit's values with its 32 counts, most of them empty, joined into one text. That halves a shuffled row.
+PACKED_VALUES = (*(column for column in PERMIT_VALUES if column not in COUNT_COLUMNS), "counts")
+
+# Folded text is never empty and never holds a no-break space, so joining it with one loses nothing.
+SEPARATOR = literal("\N{NO-BREAK SPACE}")
 
 
 def curate(valid_permits: DataFrame) -> DataFrame:
-    """The distinct versions of the permits that passed quality control, each with its ``status``."""
-    return with_status(as_parquet(distinct_versions(valid_permits)))
+    """The distinct versions of standardised permits that passed quality control, each with its ``status``.
+
+    The status is ``other_species``, ``conflict`` if the file has several versions of the permit id, or ``movement``.
+    Each set of copies within a file is reduced to its first row, and ``copies`` says how many there were.
+    They are merged on the map side first, so even a permit repeated a billion times sends one row per task
+    through the shuffle.
+    """
+    versions = summarize(pack(valid_permits), ["source_file", *PACKED_VALUES], row_id="min(row_id)", copies="count(*)")
+    status = first_that_applies(
+        {"other_species": f"NOT {IS_TRACED_SPECIES}", "conflict": "versions > 1"}, otherwise="movement"
+    )
+    return unpack(count_versions(checkpoint(versions), IS_TRACED_SPECIES).selectExpr("*", f"{status} AS status"))
 
 
-def distinct_versions(valid_permits: DataFrame) -> DataFrame:
-    """The permits with trimmed ids and integer codes, each set of copies within a file reduced to its first row.
+def pack(valid_permits: DataFrame) -> DataFrame:
+    """The permits in the form in which they are compared: trimmed id, integer codes and joined counts."""
+    packed = with_columns(
+        valid_permits,
+        permit_id=clean_text("permit_id"),
+        counts=f"array_join({text_array(COUNT_COLUMNS)}, {SEPARATOR}, '')",
+    )
+    return coerce_codes(packed.selectExpr("row_id", "source_file", *PACKED_VALUES))
 
-    ``copies`` is the number of rows that a version stands for. Copies are merged on the map side first, so
-    even a permit repeated a billion times sends one row per task through the shuffle.
-    """
-    keys = ["source_file", *_SINGLE_VALUES, f"array({listed(COUNT_COLUMNS)}) AS counts"]
-    permits = with_columns(coerce_codes(valid_permits), permit_id=clean_text("permit_id"))
-    return summarize(permits, keys, row_id="min(row_id)", copies="count(*)").selectExpr(
+
+def unpack(packed: DataFrame) -> DataFrame:
+    """Packed permits with their file year and a column per count again; other columns follow."""
+    others = [column for column in packed.columns if column not in ("row_id", "source_file", *PACKED_VALUES)]
+    cells = f"transform(split(counts, {SEPARATOR}), cell -> IF(cell = '', NULL, cell)) AS _cells"
+    return packed.selectExpr("*", cells).selectExpr(
         "row_id",
         "source_file",
         f"{file_year('source_file')} AS file_year",
-        *_SINGLE_VALUES,
-        *(f"counts[{i}] AS {column}" for i, column in enumerate(COUNT_COLUMNS)),
-        "copies",
+        *PACKED_VALUES[:-1],
+        *(f"_cells[{i}] AS {column}" for i, column in enumerate(COUNT_COLUMNS)),
+        *others,
     )
 
 
-def with_status(versions: DataFrame) -> DataFrame:
-    """Add ``status``, one of ``other_species``, ``conflict`` and ``movement``.
-
-    Cattle and buffalo permits conflict if their file has several versions under their permit id; then
-    ``versions`` is how many.
-    """
-    identified = versions.where(f"permit_id IS NOT NULL AND {IS_TRACED_SPECIES}")
-    conflicting = summarize(identified, ["source_file", "permit_id"], versions="count(*)").where("versions > 1")
-    status = first_that_applies(
-        {"other_species": f"NOT {IS_TRACED_SPECIES}", "conflict": "versions > 1"}, otherwise="movement"
-    )
-    return attach(versions, conflicting, ["source_file", "permit_id"]).selectExpr(
-        *versions.columns, "versions", f"{status} AS status"
-    )
+def count_versions(versions: DataFrame, among: str = "true") -> DataFrame:
+    """Add ``versions``: how many rows of the file meet ``among`` and have this permit id, if several do."""
+    counted = versions.where(f"permit_id IS NOT NULL AND {among}")
+    conflicting = summarize(counted, ["source_file", "permit_id"], versions="count(*)").where("versions > 1")
+    return attach(versions, conflicting, ["source_file", "permit_id"])
 
 
 def movements(curated: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ an update merely added does not attract later rows, so a single wrong row cannot
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,7 @@ from droveway.operators.joins import lookup
 from droveway.operators.ordering import number_rows, with_previous
 from droveway.operators.upsert import Upsert, next_log
 from droveway.schemas import FARM_FEED, LONG, TEXT, schema
+from droveway.session import concurrently
 from droveway.sources.scratch import checkpoint
 from droveway.sources.tables import conform
 from droveway.vocabulary import FARM_ID_COLUMNS, VALUE_CHAIN
@@ -44,18 +46,19 @@ def upsert_farms(
 
     ``index`` replaces the index of ``farms``, for a run that is continued in several batches.
     """
-    rows = checkpoint(_checked_rows(feed, admin_units))
+    rows, index = concurrently(
+        feed.sparkSession,
+        partial(checkpoint, _checked_rows(feed, admin_units)),
+        lambda: checkpoint(stored_index(farms)) if index is None else index,
+    )
     accepted = rows.where("rejection IS NULL")
-    index = checkpoint(stored_index(farms)) if index is None else index
     created = _created_farms(accepted, index, first_id)
     placed = checkpoint(_with_farm(accepted, index.unionByName(index_entries(created))))
-
-    gained = checkpoint(_gained_identifiers(placed, farms))
-    applied = checkpoint(_with_outcome(placed, gained, farms))
+    applied = checkpoint(_with_outcome(placed, farms))
     rejected = rows.where("rejection IS NOT NULL").withColumnRenamed("rejection", "outcome")
     return Upsert(
         outcomes=applied.unionByName(rejected, allowMissingColumns=True),
-        sites=_next_farms(farms, applied, gained, source, now),
+        sites=_next_farms(farms, applied, source, now),
     )
 
 
@@ -93,10 +96,10 @@ def _created_farms(accepted: DataFrame, index: DataFrame, first_id: int) -> Data
     """The rows that create a farm, with its new ``farm_id``."""
     known = lookup(_identifiers(accepted), index, _IDENTIFIER, "left_semi")
     # Of rows with the same identifiers only the first can create a farm.
-    unknown = checkpoint(summarize(accepted.join(known, "row_id", "left_anti"), _CODES, row_id="min(row_id)"))
+    unknown = summarize(accepted.join(known, "row_id", "left_anti"), _CODES, row_id="min(row_id)")
     keys = ", ".join(f"concat('{kind}:', {column})" for kind, column in FARM_ID_COLUMNS.items())
-    winners = winning_rows(unknown.selectExpr("row_id", f"array_compact(array({keys})) AS keys"))
-    return unknown.join(number_rows(winners, "farm_id", first_id), "row_id")
+    claims = checkpoint(unknown.selectExpr("*", f"array_compact(array({keys})) AS keys"))
+    return number_rows(winning_rows(claims), "farm_id", first_id)
 
 
 def _with_farm(accepted: DataFrame, index: DataFrame) -> DataFrame:
@@ -108,41 +111,42 @@ def _with_farm(accepted: DataFrame, index: DataFrame) -> DataFrame:
     return accepted.drop("rejection").join(best, "row_id")
 
 
-def _gained_identifiers(placed: DataFrame, farms: DataFrame) -> DataFrame:
-    """The identifiers that each farm lacked, with the first row that brought each."""
+def _gains(placed: DataFrame, farms: DataFrame) -> DataFrame:
+    """Per row that is the first to bring its farm an identifier: those identifiers, as ``gained``."""
     holding = ["farm_id", *_IDENTIFIER]
-    brought = summarize(_identifiers(placed, "farm_id"), holding, row_id="min(row_id)", trust="min(trust)")
-    return brought.join(held_identifiers(farms, "farm_id"), holding, "left_anti")
+    brought = summarize(_identifiers(placed, "farm_id"), holding, row_id="min(row_id)")
+    lacking = brought.join(held_identifiers(farms, "farm_id"), holding, "left_anti")
+    return summarize(lacking, ["row_id"], gained="collect_list(struct(kind, code))")
 
 
-def _with_outcome(placed: DataFrame, gained: DataFrame, farms: DataFrame) -> DataFrame:
-    adding = gained.selectExpr("row_id", "true AS adds_identifier").distinct()
+def _with_outcome(placed: DataFrame, farms: DataFrame) -> DataFrame:
     stored = farms.selectExpr("farm_id", "adm3_id AS stored_adm3_id")
     compared = lookup(with_previous(placed, "farm_id", ["adm3_id"]), stored, ["farm_id"])
     outcome = first_that_applies(
         {
             "created": "row_id = created_by",
-            "updated": "adds_identifier OR NOT adm3_id <=> coalesce(previous.adm3_id, stored_adm3_id)",
+            "updated": "gained IS NOT NULL OR NOT adm3_id <=> coalesce(previous.adm3_id, stored_adm3_id)",
         },
         otherwise="unchanged",
     )
-    return compared.join(adding, "row_id", "left").selectExpr(*placed.columns, f"{outcome} AS outcome")
+    return compared.join(_gains(placed, farms), "row_id", "left").selectExpr(
+        *placed.columns, "gained", f"{outcome} AS outcome"
+    )
 
 
-def _next_farms(farms: DataFrame, applied: DataFrame, gained: DataFrame, source: str, now: datetime) -> DataFrame:
+def _next_farms(farms: DataFrame, applied: DataFrame, source: str, now: datetime) -> DataFrame:
     touched = summarize(
         applied,
         ["farm_id"],
         last_adm3_id="max_by(adm3_id, row_id)",
         created_by="min(created_by)",
         changed="bool_or(outcome = 'updated')",
+        added="sort_array(flatten(collect_list(gained)))",
     )
-    additions = summarize(gained, ["farm_id"], added="sort_array(collect_list(struct(row_id, trust, kind, code)))")
-    appended = "concat(coalesce(ext_ids, array()), transform(added, entry -> struct(entry.kind, entry.code)))"
-    return farms.join(touched.join(additions, "farm_id", "left"), "farm_id", "full").selectExpr(
+    return farms.join(touched, "farm_id", "full").selectExpr(
         "farm_id",
         "coalesce(last_adm3_id, adm3_id) AS adm3_id",
-        f"IF(added IS NULL, ext_ids, {appended}) AS ext_ids",
+        "IF(size(added) > 0, concat(coalesce(ext_ids, array()), added), ext_ids) AS ext_ids",
         f"IF(created_by IS NULL, farm_source, {literal(source)}) AS farm_source",
         f"IF(created_by IS NULL, value_chain, {literal(VALUE_CHAIN)}) AS value_chain",
         f"{next_log(now)} AS log",

@@ -18,42 +18,38 @@ ROWS_PER_TASK = 250_000
 
 
 def winning_rows(claims: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The ``row_id`` of each winner among rows of ``row_id`` and ``keys``, a short list of texts.
+    """The winners among rows that have a ``row_id`` and ``keys``, a short list of texts.
 
     Rows that share no key win outright. The others are cut into runs of consecutive rows, and each task
     settles what it can know within its run. Rows that depend on an earlier run stay for another pass, by
     which time the winners' rivals, such as all other holders of a placeholder key, have been removed.
     """
-    winners = []
+    winners, columns = [], claims.columns
     while True:
-        rows, contested = checkpoint_and_measure(_with_rivals(claims), "count_if(contested)")
-        winners.append(rows.where("NOT contested").select("row_id"))
+        rows, contested = checkpoint_and_measure(_with_earliest_rival(claims), "count(earliest)")
+        winners.append(rows.where("earliest IS NULL"))
         if not contested:
             break
         runs = math.ceil(contested / rows_per_task)
-        rivals = rows.where("contested").drop("contested")
-        won = checkpoint(_settle_runs(rivals, runs))
-        winners.append(won)
+        rivals = rows.where("earliest IS NOT NULL")
+        winners.append(checkpoint(_settle_runs(rivals, runs)))
         if runs == 1:
             break
-        taken = _each_key(rivals.join(won, "row_id")).select("key")
-        settled = lookup(_each_key(rivals), taken, ["key"], "left_semi")
-        claims = as_parquet(rivals.join(settled, "row_id", "left_anti").select("row_id", "keys"))
-    return reduce(DataFrame.union, winners)
+        settled = lookup(_each_key(rivals), _each_key(winners[-1]).select("key"), ["key"], "left_semi")
+        claims = as_parquet(rivals.join(settled, "row_id", "left_anti").selectExpr(*columns))
+    return reduce(DataFrame.union, winners).selectExpr(*columns)
 
 
 def _each_key(claims: DataFrame) -> DataFrame:
     return claims.selectExpr("row_id", "explode(keys) AS key")
 
 
-def _with_rivals(claims: DataFrame) -> DataFrame:
-    """Add ``contested`` and ``earliest``, the first row that claims any of this row's keys."""
+def _with_earliest_rival(claims: DataFrame) -> DataFrame:
+    """Add ``earliest``: the first row to claim a key that this row shares; null if it shares none."""
     keys = _each_key(claims)
     holders = summarize(keys, ["key"], first_row="min(row_id)", last_row="max(row_id)")
     shared = lookup(keys, holders.where("first_row < last_row"), ["key"], "inner")
-    return claims.join(summarize(shared, ["row_id"], earliest="min(first_row)"), "row_id", "left").selectExpr(
-        "*", "earliest IS NOT NULL AS contested"
-    )
+    return claims.join(summarize(shared, ["row_id"], earliest="min(first_row)"), "row_id", "left")
 
 
 def _settle_runs(rivals: DataFrame, runs: int) -> DataFrame:
@@ -63,14 +59,14 @@ def _settle_runs(rivals: DataFrame, runs: int) -> DataFrame:
         taken, in_doubt, start = set(), set(), None
         for batch in batches:
             wins = []
-            for row in batch.to_pylist():
+            for row in batch.select(["row_id", "keys", "earliest"]).to_pylist():
                 start = row["row_id"] if start is None else start
                 lost = not taken.isdisjoint(row["keys"])
                 certain = row["earliest"] >= start and in_doubt.isdisjoint(row["keys"])
                 if not lost:
                     (taken if certain else in_doubt).update(row["keys"])
                 wins.append(certain and not lost)
-            yield batch.select(["row_id"]).filter(wins)
+            yield batch.filter(wins)
 
     ordered = rivals.repartitionByRange(runs, "row_id").sortWithinPartitions("row_id")
-    return ordered.mapInArrow(settle, "row_id bigint")
+    return ordered.mapInArrow(settle, rivals.schema)

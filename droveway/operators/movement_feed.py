@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 
 from droveway.functions.dates import date_from_text
-from droveway.functions.livestock import head_counts, herd, total_heads, type_name
+from droveway.functions.livestock import has_head_count, head_counts, herd, total_heads, type_name
 from droveway.functions.numbers import clean_id, is_number
 from droveway.functions.sql import literals, text_array
 from droveway.functions.text import clean_text, is_blank
 from droveway.operators.columns import clean_columns
 from droveway.operators.grouping import summarize
 from droveway.schemas import MOVEMENT_FIELDS
-from droveway.vocabulary import PLACE_CODE_COLUMNS, SITE_CODE_COLUMNS
-
-ID_COLUMNS = ("permit_id", *SITE_CODE_COLUMNS)
+from droveway.vocabulary import ID_COLUMNS, PLACE_CODE_COLUMNS
 
 # What a feed, a curated table or a table of rejected rows may hold besides head counts.
 _DESCRIPTIVE_COLUMNS = {*MOVEMENT_FIELDS.names, *PLACE_CODE_COLUMNS, "file_year", "record_no", "outcome"}
@@ -23,8 +21,8 @@ def count_columns(feed: DataFrame) -> list[str]:
     return [column for column in feed.columns if column not in _DESCRIPTIVE_COLUMNS]
 
 
-def parse_feed(feed: DataFrame, *extra: str) -> DataFrame:
-    """The feed's values in comparable form, and any ``extra`` expressions on its raw columns.
+def parse_feed(feed: DataFrame) -> DataFrame:
+    """The feed's values in comparable form.
 
     ``heads`` is the sum of the valid head counts, and ``has_counts`` says whether there is one.
     """
@@ -36,12 +34,10 @@ def parse_feed(feed: DataFrame, *extra: str) -> DataFrame:
         f"{type_name('origin_type')} AS origin_type",
         f"{type_name('dest_type')} AS dest_type",
         f"lower({clean_text('species')}) AS species",
-        f"{head_counts(count_columns(feed))} AS amounts",
-        *extra,
-    )
-    return clean_columns(parsed, ID_COLUMNS, clean_id).selectExpr(
-        "* EXCEPT (amounts)", "size(amounts) > 0 AS has_counts", f"{total_heads('amounts')} AS heads"
+        f"{has_head_count(count_columns(feed))} AS has_counts",
+        f"{total_heads(head_counts(count_columns(feed)))} AS heads",
     )
+    return clean_columns(parsed, ID_COLUMNS, clean_id)
 
 
 def herd_entries(feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from droveway.functions.livestock import site_type
 from droveway.functions.sql import first_that_applies
 from droveway.functions.text import is_blank
-from droveway.operators.columns import clean_columns, with_columns
+from droveway.operators.columns import clean_columns, with_absent
 from droveway.operators.grouping import summarize
 from droveway.vocabulary import SITE_CODE_COLUMNS, SourceProfile
 
@@ -19,9 +19,7 @@ def with_verdict(permits: DataFrame, profile: SourceProfile = SourceProfile()) -
     producer id when it does not. Type and id columns that the input lacks count as null.
     """
     permits = permits.withColumnsRenamed(dict(zip(profile, _TYPE_COLUMNS)))
-    needed = (*_TYPE_COLUMNS, *SITE_CODE_COLUMNS)
-    absent = {column: "string(NULL)" for column in needed if column not in permits.columns}
-    typed = clean_columns(with_columns(permits, **absent) if absent else permits, _TYPE_COLUMNS, site_type)
+    typed = clean_columns(with_absent(permits, (*_TYPE_COLUMNS, *SITE_CODE_COLUMNS)), _TYPE_COLUMNS, site_type)
     verdict = first_that_applies(
         {
             "missing_type": "origin_type IS NULL OR dest_type IS NULL",

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from droveway.functions.dates import date_from_parts, file_year
 from droveway.functions.livestock import species_name
 from droveway.functions.numbers import integer_code
-from droveway.functions.text import folded_text
-from droveway.operators.columns import clean_columns, with_columns
-from droveway.vocabulary import CODE_COLUMNS, DELIVERED_COLUMNS, PERMIT_VALUES, SIDES, UNKNOWN_ADM3
+from droveway.functions.text import fold, folded_text
+from droveway.operators.columns import clean_columns, with_absent, with_columns
+from droveway.vocabulary import CODE_COLUMNS, COUNT_COLUMNS, DELIVERED_COLUMNS, PERMIT_VALUES, SIDES, UNKNOWN_ADM3
 
-_TEXT_VALUES = tuple(column for column in PERMIT_VALUES if column != "move_date")
+_FOLDED_TOGETHER = ("origin_type", "dest_type", *CODE_COLUMNS)
 
 
 def standardize(permits: DataFrame, file_column: str = "source_file") -> DataFrame:
@@ -19,11 +19,13 @@ def standardize(permits: DataFrame, file_column: str = "source_file") -> DataFra
     are not permit fields are passed through, in front.
     """
     others = [column for column in permits.columns if column not in DELIVERED_COLUMNS]
-    absent = {column: "string(NULL)" for column in DELIVERED_COLUMNS if column not in permits.columns}
-    folded = clean_columns(with_columns(permits, **absent) if absent else permits, _TEXT_VALUES, folded_text)
+    folded = with_absent(permits, DELIVERED_COLUMNS)
+    for columns in (_FOLDED_TOGETHER, COUNT_COLUMNS):
+        folded = clean_columns(folded, columns, folded_text, filtered_later=False)
     derived = {
+        "permit_id": folded_text("permit_id"),
         "move_date": date_from_parts("move_year", "move_month", "move_day"),
-        "species": species_name("species"),
+        "species": species_name(fold("species")),
     }
     return folded.selectExpr(
         *others,
@@ -35,4 +37,4 @@ def standardize(permits: DataFrame, file_column: str = "source_file") -> DataFra
 def coerce_codes(permits: DataFrame) -> DataFrame:
     """Turn the site and place codes into integers; a locality without one gets the code for "not known"."""
     localities = {f"{side}_adm3": f"coalesce({side}_adm3, {UNKNOWN_ADM3})" for side in SIDES}
-    return with_columns(clean_columns(permits, CODE_COLUMNS, integer_code), **localities)
+    return with_columns(clean_columns(permits, CODE_COLUMNS, integer_code, filtered_later=False), **localities)

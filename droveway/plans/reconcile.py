@@ -1,7 +1,5 @@
 """Stage 4: from mentions of sites to the farms and enterprises that are ready to be registered."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
@@ -21,15 +19,17 @@ class Gazetteer:
 
     def __init__(self, spark: SparkSession, input_dir: str, registry: Registry):
         self._spark, self._input_dir, self._registry = spark, input_dir, registry
+        self._tables: list[DataFrame] = []
 
-    @cached_property
     def tables(self) -> list[DataFrame]:
         """The facility directory and the municipality centroids."""
-        return concurrently(
-            self._spark,
-            lambda: checkpoint(read_directory(self._spark, self._input_dir)),
-            lambda: checkpoint(municipality_centroids(self._registry.boundaries)),
-        )
+        if not self._tables:
+            self._tables = concurrently(
+                self._spark,
+                lambda: checkpoint(read_directory(self._spark, self._input_dir)),
+                lambda: checkpoint(municipality_centroids(self._registry.boundaries)),
+            )
+        return self._tables
 
 
 def farm_outputs(mentions: DataFrame, registry: Registry) -> Outputs:
@@ -47,7 +47,7 @@ def farm_outputs(mentions: DataFrame, registry: Registry) -> Outputs:
 
 def enterprise_outputs(mentions: DataFrame, gazetteer: Gazetteer) -> Outputs:
     """The named and located enterprises, together and by type, those that were dropped, and a summary."""
-    directory, centroids = gazetteer.tables
+    directory, centroids = gazetteer.tables()
     enriched = enterprise_reconciliation.enrich(mentions, directory)
     located = checkpoint(enterprise_reconciliation.locate(enriched, centroids))
     usable = enterprise_reconciliation.usable(located)

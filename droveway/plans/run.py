@@ -5,6 +5,7 @@ Each stage reads only what the one before it saved, so a run can be stopped, res
 
 import logging
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -71,9 +72,16 @@ class Run:
 
     def execute(self, stages: Iterable[int] | None = None, from_stage: int | None = None) -> RegistryLoad | None:
         """Run the chosen stages, by default all, and return what stage 5 did if it is among them."""
+        selected = select_stages(stages, from_stage)
+        per_file = partial(self._run_in_order, [number for number in selected if number < 4])
+        # Directories and boundaries do not depend on the permits, so they are prepared in the meantime.
+        concurrently(self.spark, per_file, *([self.gazetteer.tables] if 4 in selected else []))
+        return self._run_in_order([number for number in selected if number >= 4])
+
+    def _run_in_order(self, stages: list[int]) -> RegistryLoad | None:
         jobs = {1: self.ingest, 2: self.control_quality, 3: self.curate, 4: self.reconcile, 5: self.load}
         result = None
-        for number in select_stages(stages, from_stage):
+        for number in stages:
             logger.info("Stage %d: %s", number, STAGES[number])
             result = jobs[number]()
         return result
@@ -83,7 +91,7 @@ class Run:
 
         Stages 1 to 3 treat every file on its own, so they are done for all years at once.
         """
-        self.execute([1, 2, 3])
+        concurrently(self.spark, partial(self.execute, [1, 2, 3]), self.gazetteer.tables)
         for year in self.stores[1].years():
             logger.info("Reconciling and loading the files of %s", year)
             self.reconcile(year)

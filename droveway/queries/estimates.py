@@ -9,14 +9,14 @@ from droveway.analytics.outflow_forecast import forecast_outflow
 from droveway.analytics.unusual_movements import score_movements
 from droveway.queries.trial import saved
 from droveway.sources.scratch import checkpoint
-from droveway.sources.tables import read_permits, read_table, read_tables
+from droveway.sources.tables import read_spread, read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
 
 def profile_permit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every field of each delivered file, to spot an empty, shifted or reformatted column."""
-    return profiles.column_profile(read_permits(spark, data_dir))
+    return profiles.column_profile(read_spread(spark, data_dir, "permits"))
 
 
 def heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def approx_lot_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_destination_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A destination type for each permit that is unlabelled or from 2024 on. Held-out accuracy is reported."""
-    predictions = checkpoint(destination_type.predict_destination_type(read_permits(spark, data_dir)))
+    predictions = checkpoint(destination_type.predict_destination_type(read_spread(spark, data_dir, "permits")))
     report = saved("accuracy", destination_type.accuracy(predictions)).first()
     logger.info("Destination type: accuracy %s on %d held-out permits", report.accuracy, report.labelled)
     return predictions
@@ -54,4 +54,4 @@ def forecast_department_outflow(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each movement's size, herd mix, partner and season are for its sender."""
-    return score_movements(read_table(spark, data_dir, "movements"))
+    return score_movements(read_spread(spark, data_dir, "movements"))

@@ -14,6 +14,7 @@ from droveway.queries.trial import saved, trial_loader, trial_store
 from droveway.sources.registry import Registry
 from droveway.sources.scratch import new_folder
 from droveway.sources.tables import read_movement_feed, read_table, read_tables
+from droveway.vocabulary import ID_COLUMNS
 
 
 def _resolved_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,8 @@ def _resolved_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's permit and site ids, with the damage of spreadsheets undone."""
-    ids = read_movement_feed(spark, data_dir).select("row_id", *movement_feed.ID_COLUMNS)
-    return clean_columns(ids, movement_feed.ID_COLUMNS, clean_id)
+    ids = read_movement_feed(spark, data_dir).select("row_id", *ID_COLUMNS)
+    return clean_columns(ids, ID_COLUMNS, clean_id)
 
 
 def detect_count_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from droveway.operators import curation, mentions, quality
 from droveway.operators.standardize import standardize
 from droveway.plans import prepare
 from droveway.queries.trial import saved, trial_store
-from droveway.sources.tables import read_permits, read_table
+from droveway.sources.tables import read_spread, read_table
 
 
 def _valid_permits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.kept_permits(quality.with_verdict(standardize(read_permits(spark, data_dir))))
+    return quality.kept_permits(quality.with_verdict(standardize(read_spread(spark, data_dir, "permits"))))
 
 
 def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,24 +20,24 @@ def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every permit with folded text, a date and a species name."""
-    return standardize(read_permits(spark, data_dir))
+    return standardize(read_spread(spark, data_dir, "permits"))
 
 
 def coerce_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every permit's site and place codes as integers, and how many of them were text and got lost."""
-    return permit_audits.lost_codes(read_permits(spark, data_dir))
+    return permit_audits.lost_codes(read_spread(spark, data_dir, "permits"))
 
 
 def quality_control_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: save the traceable permits and the quality report, and give every permit's verdict."""
-    permits = read_permits(spark, data_dir)
+    permits = read_spread(spark, data_dir, "permits")
     prepare.control_quality(permits, trial_store(spark))
     return quality.with_verdict(permits).select("row_id", "source_file", "origin_type", "dest_type", "verdict")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and pair of site types, the share of permits lost for lack of identifiers."""
-    return saved("report", quality.quality_report(quality.with_verdict(read_permits(spark, data_dir))))
+    return saved("report", quality.quality_report(quality.with_verdict(read_spread(spark, data_dir, "permits"))))
 
 
 def curate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def curation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permit_loss_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department of origin, where permits and animals drop out between delivery and curation."""
-    judged = quality.with_verdict(read_permits(spark, data_dir))
+    judged = quality.with_verdict(read_spread(spark, data_dir, "permits"))
     return permit_audits.loss_by_department(judged, _curated(spark, data_dir))
 
 

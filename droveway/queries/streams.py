@@ -9,7 +9,7 @@ from droveway.queries.sites import FARM_IDENTIFIERS
 from droveway.queries.trial import trial_registry
 from droveway.sources.lines import archived_lines
 from droveway.sources.scratch import new_folder
-from droveway.sources.tables import read_table
+from droveway.sources.tables import read_spread, read_table
 from droveway.streaming.backfill import backfill, backfill_files
 from droveway.streaming.movements import QuickResaleStream, WeeklyArrivalStream
 from droveway.streaming.permits import CurationStream, IngestStream, QualityCountStream, RunStream
@@ -28,21 +28,21 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running monthly counts of kept and dropped permits."""
     job = QualityCountStream(spark, new_folder(spark))
-    backfill(job, read_table(spark, data_dir, "permits"), "row_id")
+    backfill(job, read_spread(spark, data_dir, "permits"), "row_id")
     return job.counts()
 
 
 def stream_curate_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct version of the arriving permits, as a movement or, once it has a rival, a conflict."""
     job = CurationStream(spark, new_folder(spark))
-    backfill(job, read_table(spark, data_dir, "permits"), "row_id")
+    backfill(job, read_spread(spark, data_dir, "permits"), "row_id")
     return job.versions().select("row_id", "source_file", "permit_id", "copies", "status")
 
 
 def stream_load_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements that a continuous load adds, each new permit once."""
     job = MovementStream(spark, new_folder(spark), trial_registry(spark, data_dir))
-    backfill(job, read_table(spark, data_dir, "movement_feed"), "row_id")
+    backfill(job, read_spread(spark, data_dir, "movement_feed"), "row_id")
     return job.movements().selectExpr(
         "permit_id",
         "row_id",

@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A whole run compiles several hundred operators, and a stream runs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

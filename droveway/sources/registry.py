@@ -1,10 +1,11 @@
 """The registry of farms, enterprises and movements."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
+from droveway.session import concurrently
 from droveway.sources.filesystem import Folder
 from droveway.sources.store import Output, Store
 from droveway.sources.tables import empty_table, read_boundaries, read_table
@@ -75,11 +76,13 @@ class Registry:
 
     def require(self, *names: str) -> None:
         """Raise unless each named base table can be opened and has all of its columns."""
-        for name in names:
-            columns = self.spark.read.parquet(f"{self.base.path}/{name}.parquet").columns
-            missing = [column for column in schemas.TABLES[name].names if column not in columns]
-            if missing:
-                raise ValueError(f"The registry table {name} in {self.base.path} lacks {missing}.")
+        concurrently(self.spark, *(partial(self._check_columns, name) for name in names))
+
+    def _check_columns(self, name: str) -> None:
+        columns = self.spark.read.parquet(f"{self.base.path}/{name}.parquet").columns
+        missing = [column for column in schemas.TABLES[name].names if column not in columns]
+        if missing:
+            raise ValueError(f"The registry table {name} in {self.base.path} lacks {missing}.")
 
     def _snapshot(self, name: str) -> DataFrame:
         if self.changes.holds(name):

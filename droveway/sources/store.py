@@ -94,15 +94,14 @@ class Store:
 
     def _write(self, path: str, output: DataFrame | Output) -> DataFrame:
         table, split_by, skip_if_empty = output if isinstance(output, Output) else Output(output)
-        if skip_if_empty and table.isEmpty():
-            self.folder.touch(f"{path}/_SUCCESS")
-            return empty_table(self.spark, table.schema)
+        writer = table.write
         if split_by:
             # Splitting by a copy leaves the column in the files, so parts of several versions read as one.
-            writer = table.selectExpr("*", f"{quoted(split_by)} AS _{split_by}").write
-            writer.partitionBy(f"_{split_by}").parquet(f"{self.folder.path}/{path}")
-        else:
-            table.write.parquet(f"{self.folder.path}/{path}")
+            writer = table.selectExpr("*", f"{quoted(split_by)} AS _{split_by}").write.partitionBy(f"_{split_by}")
+        elif skip_if_empty:
+            # A split write opens files only as rows arrive, which spares a pass to see if there are any.
+            writer = table.selectExpr("*", "'all' AS _rows").write.partitionBy("_rows")
+        writer.parquet(f"{self.folder.path}/{path}")
         return self._read([path], table.schema)
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:

@@ -21,15 +21,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_permits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permits that were delivered as a table."""
-    return _on_all_cores(read_table(spark, data_dir, "permits"), data_dir, "permits", "row_id")
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that is costly per row: a table of few row groups is spread over all cores."""
+    return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
 
 
 def read_movement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement feed, which is edited by hand: column names are tidied and extra count columns kept."""
     feed = conform(spark.read.parquet(f"{data_dir}/movement_feed.parquet"), schemas.MOVEMENT_FIELDS)
-    return _on_all_cores(feed, data_dir, "movement_feed", "row_id")
+    return _on_all_cores(feed, data_dir, "movement_feed")
 
 
 def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +40,15 @@ def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     if code is None:
         raise ValueError(f"The boundary layer has no municipality code column; it has {layer.columns}.")
     shapes = conform(layer.withColumnRenamed(code, "adm2"), schemas.BOUNDARIES)
-    return _on_all_cores(shapes, data_dir, "boundaries", "shape_id")
+    return _on_all_cores(shapes, data_dir, "boundaries")
 
 
-def _on_all_cores(table: DataFrame, data_dir: str, name: str, unique_id: str) -> DataFrame:
-    """Spread a table that is costly to clean but too small to give each core a row group."""
+def _on_all_cores(table: DataFrame, data_dir: str, name: str) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if Folder(spark, data_dir).size(f"{name}.parquet") >= cores * _ROW_GROUP_BYTES:
         return table
-    return table.repartition(cores, unique_id)
+    return table.repartition(cores, table.columns[0])
 
 
 def tidy_name(column: str) -> str:

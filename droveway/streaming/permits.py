@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
 from droveway.functions.dates import date_from_parts
-from droveway.functions.sql import listed
+from droveway.functions.sql import text_array
 from droveway.operators import curation, quality
 from droveway.operators.columns import with_columns
 from droveway.operators.grouping import summarize
@@ -19,7 +19,7 @@ from droveway.sources.registry import Registry
 from droveway.sources.scratch import checkpoint
 from droveway.sources.store import Output
 from droveway.streaming.job import StreamJob, current, revision
-from droveway.vocabulary import DEFAULT_SOURCE, PERMIT_VALUES
+from droveway.vocabulary import CODE_COLUMNS, DEFAULT_SOURCE
 
 
 class IngestStream(StreamJob):
@@ -62,49 +62,59 @@ class CurationStream(StreamJob):
     """Keeps movements and conflicts current, from a stream of permit rows in any order.
 
     A copy or a conflicting version may come at any later time, so nothing could ever leave a state store.
-    The saved versions serve as the state instead: a batch is merged with those that share a permit id with
-    it, and only versions that changed are written again.
+    Tables serve instead. Each permit is written once, and a narrow ledger says for each distinct version which
+    row stands for it and whether it is a movement. A batch revises only the entries that it changes.
     """
 
     _KEY = ["source_file", "fingerprint"]
-    _VERSIONS = schemas.extended(schemas.CURATED_MOVEMENTS, copies=LONG, fingerprint=TEXT, status=TEXT, batch_no=LONG)
+    _PERMITS = schemas.schema(
+        ["row_id", *_KEY, *curation.PACKED_VALUES], row_id=LONG, move_date=DATE, **dict.fromkeys(CODE_COLUMNS, LONG)
+    )
+    _LEDGER = schemas.schema([*_KEY, "permit_id"], row_id=LONG, copies=LONG, status=TEXT, batch_no=LONG)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         valid = quality.kept_permits(quality.with_verdict(standardize(stream)))
-        return valid.where(curation.IS_TRACED_SPECIES)
+        contents = f"array_join({text_array(curation.PACKED_VALUES)}, {curation.SEPARATOR}, '')"
+        return curation.pack(valid).selectExpr("*", f"sha2({contents}, 256) AS fingerprint")
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        fingerprint = f"sha2(to_json(struct({listed(PERMIT_VALUES)})), 256) AS fingerprint"
-        arrived = checkpoint(curation.distinct_versions(batch).selectExpr("*", fingerprint))
+        label = f"{self.label(batch_no)}-permits"
+        if not self.store.has_saved(label):
+            self.store.save({"permits": batch}, label)
+        arrived = self.store.latest("permits", self._PERMITS).where(curation.IS_TRACED_SPECIES)
 
         related = "coalesce(permit_id, fingerprint) AS related"
         touched = arrived.selectExpr("source_file", related).distinct()
-        saved = attach(self._revisions().selectExpr("*", related), touched, touched.columns, "left_semi")
-        earlier = current(checkpoint(saved), self._KEY)
+        earlier = checkpoint(attach(self._ledger().selectExpr("*", related), touched, touched.columns, "left_semi"))
         merged = summarize(
-            arrived.unionByName(earlier, allowMissingColumns=True),
-            self._KEY,
-            contents=f"first(struct(file_year, {listed(PERMIT_VALUES)}))",
+            current(earlier, self._KEY).unionByName(arrived, allowMissingColumns=True),
+            [*self._KEY, "permit_id"],
             row_id="min(row_id)",
-            copies="sum(copies)",
-            untouched_status="IF(count(status) = count(*), min(status), NULL)",
-        ).selectExpr("* EXCEPT (contents)", "contents.*")
-        changed = curation.with_status(checkpoint(merged)).where("NOT status <=> untouched_status")
-        revised = revision(changed, batch_no).selectExpr(*self._VERSIONS.names)
-        self.store.save({"versions": Output(revised, split_by="status")}, self.label(batch_no))
+            copies="sum(coalesce(copies, 1))",
+            has_arrived="bool_or(status IS NULL)",
+            was_movement="bool_or(status = 'movement')",
+        )
+        status = "IF(versions > 1, 'conflict', 'movement') AS status"
+        changed = curation.count_versions(checkpoint(merged)).where("has_arrived OR was_movement")
+        revised = revision(changed.selectExpr("*", status), batch_no).selectExpr(*self._LEDGER.names)
+        self.store.save({"ledger": Output(revised, split_by="status")}, self.label(batch_no))
 
     def versions(self) -> DataFrame:
-        """Every distinct version so far, with its ``copies`` and ``status``."""
-        return current(self._revisions(), self._KEY).drop("fingerprint")
+        """The ledger as it stands: each distinct version's first ``row_id``, ``copies`` and ``status``."""
+        return current(self._ledger(), self._KEY)
 
     def movements(self) -> DataFrame:
-        return curation.movements(self.versions())
+        return curation.movements(self._with_contents())
 
     def conflicts(self) -> DataFrame:
-        return curation.conflicts(self.versions())
+        return curation.conflicts(self._with_contents())
 
-    def _revisions(self) -> DataFrame:
-        return self.store.appended("versions", self._VERSIONS)
+    def _ledger(self) -> DataFrame:
+        return self.store.appended("ledger", self._LEDGER)
+
+    def _with_contents(self) -> DataFrame:
+        permits = self.store.appended("permits", self._PERMITS).drop("fingerprint")
+        return curation.unpack(permits.join(self.versions().select("row_id", "copies", "status"), "row_id"))
 
 
 class RunStream(StreamJob):
