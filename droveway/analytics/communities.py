@@ -87,7 +87,8 @@ class _Graph:
         return _Graph(edges.selectExpr("community AS node", "other AS neighbour", "weight"))
 
     def _sweep(self, partition: DataFrame, may_move: str) -> DataFrame:
-        around = self.join(self.edges, partition.selectExpr("node AS neighbour", "community"), "neighbour")
+        outward = self.edges.where("node != neighbour")
+        around = self.join(outward, partition.selectExpr("node AS neighbour", "community"), "neighbour")
         staying = partition.selectExpr("node", "community AS candidate", "0L AS weight")
         ties = summarize(
             staying.union(around.selectExpr("node", "community", "weight")), ["node", "candidate"], tie="sum(weight)"

@@ -4,6 +4,8 @@ from droveway.functions.sql import literal, matches
 from droveway.functions.text import is_blank, trim
 
 _SHORT_DIGITS = r"^[0-9]{1,18}\z"
+_BELOW_1E18 = "DECIMAL(38, 20)"
+_GROUPING_MARKS = " '\N{NO-BREAK SPACE}"
 
 # Spark's casts also accept `12d`, `0x1p3` and `inf`, so text must pass this pattern before it is cast.
 _NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*+\z"
@@ -16,7 +18,7 @@ def integer_code(value: str) -> str:
     """The number truncated toward zero, as a bigint; null for anything but a number below 1e18 in size."""
     # Decimals after the first cannot matter, and a long run of nines must not round up in the cast.
     irrelevant = literal(r"(?U)\s|(?<=\.[0-9])[0-9]++(?![eE])")
-    exact = f"try_cast(regexp_replace({value}, {irrelevant}, '') AS DECIMAL(38, 20))"
+    exact = f"try_cast(regexp_replace({value}, {irrelevant}, '') AS {_BELOW_1E18})"
     return f"""CASE WHEN {matches(value, _SHORT_DIGITS)} THEN try_cast({value} AS BIGINT)
                     WHEN {matches(value, _NUMBER)} THEN try_cast({exact} AS BIGINT) END"""
 
@@ -51,11 +53,11 @@ def _plain_form(number: str) -> str:
 
 def coordinate(value: str) -> str:
     """A double from text with either decimal mark and any grouping: `1.234,56`, `1,234.56`, `1'234.56`."""
-    compact = f"""translate({value}, {literal(" '" + chr(0xA0))}, '')"""
+    compact = f"translate({value}, {literal(_GROUPING_MARKS)}, '')"
     comma_is_decimal = matches(value, r",[^.]*+\z")
     pointed = f"IF({comma_is_decimal}, translate({compact}, ',.', '.'), replace({compact}, ',', ''))"
-    number = f"try_cast(regexp_extract({pointed}, {literal(_NUMBER)}) AS DOUBLE)"
-    return f"IF(abs({number}) < 1e18, {number}, NULL)"
+    number = f"regexp_extract({pointed}, {literal(_NUMBER)})"
+    return f"IF(try_cast({number} AS {_BELOW_1E18}) IS NULL, NULL, try_cast({number} AS DOUBLE))"
 
 
 def is_finite(value: str) -> str:

@@ -42,6 +42,11 @@ def small_data_dir() -> str:
     return _data_set("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return _data_set("sf0.1")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
