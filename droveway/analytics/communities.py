@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from droveway.analytics.networks import trade_links
 from droveway.operators.grouping import summarize
 from droveway.operators.joins import lookup
-from droveway.sources.scratch import as_parquet, checkpoint, checkpoint_and_measure
+from droveway.sources.scratch import as_parquet, checkpoint_and_measure
 
 
 def trade_communities(movements: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
@@ -101,7 +101,7 @@ class _Graph:
             ["node", "degree", "community"],
             best=f"max(struct({gain} AS gain, candidate = community AS stays, candidate, mass))",
         )
-        return checkpoint(
+        return as_parquet(
             choices.selectExpr("node", "degree", f"IF({may_move}, best.candidate, community) AS community")
         )
 

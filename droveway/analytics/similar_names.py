@@ -1,72 +1,85 @@
-"""Enterprises that are probably registered twice: nearly equal names within one municipality."""
+"""Enterprises that are probably registered twice: nearly equal names within one municipality.
+
+With each name's trigrams listed rarest first, two names that are similar enough must share two trigrams near
+the head of both lists (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012). Names therefore
+meet by an equi-join on two rare trigrams. No pair is missed, and common words cause no work.
+"""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from droveway.functions.text import folded_text
+from droveway.operators.columns import clean_columns
 from droveway.operators.grouping import summarize
 from droveway.operators.joins import lookup
 from droveway.sources.scratch import checkpoint
 
 
 def similar_names(enterprises: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
-    """Every pair in a municipality whose names' trigram sets have at least this Jaccard similarity.
-
-    Equal names are compared once. Different ones are compared only if they share one of their rarest
-    trigrams, which any two that are similar enough must (Xiao, Wang, Lin and Yu, "Efficient similarity joins
-    for near duplicate detection", WWW 2008). So no pair is missed, and common words cause no work.
-    """
-    words = f"trim(regexp_replace({folded_text('site_name')}, '[^a-z0-9]+', ' '))"
-    sites = checkpoint(
-        enterprises.where("adm2_id IS NOT NULL").selectExpr("enterprise_id", "adm2_id", f"{words} AS name")
-    ).where("length(name) >= 3")
-    names = checkpoint(_trigrams_by_rarity(sites.selectExpr("adm2_id", "name").distinct()))
-
-    same = names.selectExpr("adm2_id", "name AS left_name", "name AS right_name", "1D AS similarity")
+    """Every pair in a municipality whose names' trigram sets have at least this Jaccard similarity."""
+    if not Fraction(1, 2) < threshold <= 1:
+        raise ValueError("The threshold must be above one half and at most 1.")
+    sites = checkpoint(_with_trigrams(enterprises))
+    # Enterprises with the same trigrams share a name, which is known by the first of them and compared once.
+    distinct = summarize(sites, ["adm2_id", "grams"], name="min(enterprise_id)")
+    bearers = lookup(sites, distinct, ["adm2_id", "grams"], "inner").selectExpr("name", "enterprise_id")
+    names = checkpoint(_rarest_first(distinct))
+
+    same = names.selectExpr("name AS left_name", "name AS right_name", "1D AS similarity")
     pairs = same.union(_similar_pairs(names, threshold))
     for side in ("left", "right"):
-        key = ["adm2_id", f"{side}_name"]
-        pairs = lookup(pairs, sites.toDF(f"{side}_id", *key), key, "inner")
+        pairs = lookup(pairs, bearers.toDF(f"{side}_name", f"{side}_id"), [f"{side}_name"], "inner")
     return pairs.where("left_name != right_name OR left_id < right_id").selectExpr(
         "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "similarity"
     )
 
 
-def _trigrams_by_rarity(names: DataFrame) -> DataFrame:
-    """Each name with its distinct trigrams, those that are rarest in its municipality first."""
-    trigrams = "array_distinct(transform(sequence(1, length(name) - 2), i -> substring(name, i, 3)))"
-    grams = names.selectExpr("*", f"explode({trigrams}) AS gram")
+def _with_trigrams(enterprises: DataFrame) -> DataFrame:
+    def words(name: str) -> str:
+        return f"trim(regexp_replace({folded_text(name)}, '[^a-z0-9]+', ' '))"
+
+    trigrams = "sort_array(array_distinct(regexp_extract_all(site_name, '(?=(...))'))) AS grams"
+    named = clean_columns(enterprises.where("adm2_id IS NOT NULL"), ["site_name"], words)
+    return named.where("length(site_name) >= 3").selectExpr("enterprise_id", "adm2_id", trigrams)
+
+
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Order each name's trigrams by how many names in its municipality have them."""
+    grams = names.selectExpr("adm2_id", "name", "explode(grams) AS gram")
     counted = lookup(grams, summarize(grams, ["adm2_id", "gram"], uses="count(*)"), ["adm2_id", "gram"])
     return summarize(counted, ["adm2_id", "name"], grams="sort_array(collect_list(struct(uses, gram))).gram")
 
 
-def _similar_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
-    above, below = threshold.numerator, threshold.denominator
+def _signatures(names: DataFrame, side: str, share_in_common: Fraction) -> DataFrame:
+    """Each two trigrams that could be the first two a name shares, and how many are left from the second on."""
+    in_common = f"int(ceil(size(grams) * {share_in_common.numerator} / {share_in_common.denominator}))"
+    head = f"slice(grams, 1, size(grams) - {in_common} + 2)"
+    return names.selectExpr("*", f"posexplode({head}) AS (position, second)").selectExpr(
+        "adm2_id",
+        "explode(slice(grams, 1, position)) AS first",
+        "second",
+        f"name AS {side}_name",
+        f"size(grams) AS {side}_size",
+        f"size(grams) - position AS {side}_rest",
+    )
 
-    def rarest(side: str, share_in_common: Fraction) -> DataFrame:
-        in_common = f"ceil(size(grams) * {share_in_common.numerator} / {share_in_common.denominator})"
-        return names.selectExpr(
-            "adm2_id",
-            f"name AS {side}_name",
-            f"size(grams) AS {side}_size",
-            f"posexplode(slice(grams, 1, int(size(grams) - {in_common} + 1))) AS ({side}_position, gram)",
-        )
 
+def _similar_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
+    above, below = threshold.numerator, threshold.denominator
     # The left name is the shorter one, so it needs a larger share of its trigrams in common than the right.
-    at_most_common = "least(left_size - left_position, right_size - right_position)"
     candidates = (
-        rarest("left", 2 * threshold / (1 + threshold))
-        .join(rarest("right", threshold), ["adm2_id", "gram"])
+        _signatures(names, "left", 2 * threshold / (1 + threshold))
+        .join(_signatures(names, "right", threshold).hint("merge"), ["adm2_id", "first", "second"])
         .where("(left_size, left_name) < (right_size, right_name)")
-        .where(f"{at_most_common} * {above + below} >= (left_size + right_size) * {above}")
-        .selectExpr("adm2_id", "left_name", "right_name")
+        .where(f"(1 + least(left_rest, right_rest)) * {above + below} >= (left_size + right_size) * {above}")
+        .selectExpr("left_name", "right_name")
         .distinct()
     )
     for side in ("left", "right"):
-        key = ["adm2_id", f"{side}_name"]
-        candidates = lookup(candidates, names.toDF(*key, f"{side}_grams"), key, "inner")
+        grams = names.selectExpr(f"name AS {side}_name", f"grams AS {side}_grams")
+        candidates = lookup(candidates, grams, [f"{side}_name"], "inner")
     shared, total = (f"size(array_{both}(left_grams, right_grams))" for both in ("intersect", "union"))
     return candidates.where(f"{shared} * {below} >= {total} * {above}").selectExpr(
-        "adm2_id", "left_name", "right_name", f"{shared} / {total} AS similarity"
+        "left_name", "right_name", f"{shared} / {total} AS similarity"
     )

@@ -12,13 +12,19 @@ from droveway.operators.grouping import summarize
 from droveway.schemas import MOVEMENT_FIELDS
 from droveway.vocabulary import ID_COLUMNS, PLACE_CODE_COLUMNS
 
-# What a feed, a curated table or a table of rejected rows may hold besides head counts.
-_DESCRIPTIVE_COLUMNS = {*MOVEMENT_FIELDS.names, *PLACE_CODE_COLUMNS, "file_year", "record_no", "outcome"}
+# What a feed, a curated table or a table of rejected rows may hold besides head counts, and the
+# endings of further headers that describe one side.
+_DESCRIPTIVE_COLUMNS = {
+    *MOVEMENT_FIELDS.names,
+    *PLACE_CODE_COLUMNS,
+    *("file_year", "record_no", "outcome", "numero_guia", "site_name"),
+}
+_SIDE_ENDINGS = ("_origen", "_destino")
 
 
 def count_columns(feed: DataFrame) -> list[str]:
     """The columns that may hold head counts. Sources name their own classes, so these are all the others."""
-    return [column for column in feed.columns if column not in _DESCRIPTIVE_COLUMNS]
+    return [name for name in feed.columns if name not in _DESCRIPTIVE_COLUMNS and not name.endswith(_SIDE_ENDINGS)]
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from droveway.functions.livestock import herd
 from droveway.functions.sql import first_that_applies, literals, quoted
 from droveway.operators.endpoints import resolve_sites
 from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
+from droveway.operators.joins import BROADCAST_ROWS, lookup
 from droveway.operators.movement_feed import count_columns, parse_feed
 from droveway.operators.ordering import number_rows
 from droveway.sources.scratch import checkpoint, checkpoint_and_measure
@@ -47,11 +47,12 @@ def judge_movements(
     period that the row's file covers; permit numbers are reused over the years. With ``any_date`` the id
     alone decides. Any other row gets the first check it fails, or is ``inserted``.
     """
-    checked = checkpoint(
-        resolve_sites(parse_feed(feed), farms, enterprises).selectExpr(
-            "row_id", "source_file", *_VALUES, f"{first_that_applies(_PROBLEMS)} AS problem"
-        )
-    )
+    problem = f"{first_that_applies(_PROBLEMS)} AS problem"
+    resolved = resolve_sites(parse_feed(feed), farms, enterprises)
+    checked, size = checkpoint_and_measure(resolved.selectExpr("row_id", "source_file", *_VALUES, problem), "count(*)")
+    if size <= BROADCAST_ROWS:
+        # A small delivery picks its ids out of the stored movements as they are scanned, without shuffling those.
+        stored = lookup(stored, checked.select("permit_id"), ["permit_id"], "left_semi", table_rows=size)
     rows, stored_days = _with_periods(checked, stored, any_date)
     outcome = "IF(taken_by_store OR taken_by_row < row_id, 'existing', coalesce(problem, 'inserted'))"
     return lookup(rows, _taken_ids(rows, stored_days), _CLAIM).selectExpr(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from droveway.functions.sql import listed
 from droveway.operators.grouping import summarize
+from droveway.operators.joins import lookup
+from droveway.sources.scratch import checkpoint_and_measure
 
 BLOCK_BITS = 16
 
@@ -56,3 +58,24 @@ def with_previous(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
         .selectExpr("*", f"{previous} AS previous")
         .drop("_block", "_carried")
     )
+
+
+class FileOrder:
+    """Turns positions within files into one order across files, by file name, without sorting the rows.
+
+    A ``row_id`` is made of the file's number, a flag and the record number, which leaves room for 8 million
+    files of 500 billion records each.
+    """
+
+    _RECORD_BITS = 39
+
+    def __init__(self, files: DataFrame):
+        numbered = files.selectExpr("source_file", "row_number() OVER (ORDER BY source_file) - 1 AS _file_no")
+        self._files, self._count = checkpoint_and_measure(numbered, "count(*)")
+
+    def number(self, rows: DataFrame, last: str = "false") -> DataFrame:
+        """Add ``row_id`` from ``source_file`` and ``record_no``. Rows that meet ``last`` follow their file's others."""
+        row_id = f"(2L * _file_no + int({last})) * {2**self._RECORD_BITS} + record_no AS row_id"
+        return lookup(rows, self._files, ["source_file"], table_rows=self._count).selectExpr(
+            row_id, "* EXCEPT (_file_no)"
+        )

@@ -1,4 +1,4 @@
-"""The hand-over from curation to the stages that look across files."""
+"""The hand-over from curation, or from elsewhere, to the stages that look across files."""
 
 from typing import NamedTuple
 
@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from droveway import schemas
-from droveway.operators.columns import with_columns
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint_and_measure
+from droveway.operators.ordering import FileOrder
+from droveway.sources.csv_feeds import read_csv_feed
+from droveway.sources.filesystem import Folder
 from droveway.sources.store import Store
-from droveway.sources.tables import conform, read_movement_feed, read_table
-
-# A run-wide row id holds a file's number, a side and a record number: room for 8 million files of 500 billion.
-_RECORDS_PER_SIDE = 2**39
+from droveway.sources.tables import conform, read_movement_feed, read_tables
 
 
 class Feeds(NamedTuple):
@@ -24,12 +21,14 @@ class Feeds(NamedTuple):
     movements: DataFrame
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    """Feeds that were prepared elsewhere."""
+def read_feeds(spark: SparkSession, folder: str) -> Feeds:
+    """Feeds that were prepared elsewhere: the folder's three feed tables, or else its subfolders of CSV files."""
+    if Folder(spark, folder).exists("movement_feed.parquet"):
+        return Feeds(*read_tables(spark, folder, "farm_feed", "enterprise_feed"), read_movement_feed(spark, folder))
     return Feeds(
-        read_table(spark, data_dir, "farm_feed"),
-        read_table(spark, data_dir, "enterprise_feed"),
-        read_movement_feed(spark, data_dir),
+        read_csv_feed(spark, f"{folder}/farms", schemas.FARM_FEED),
+        read_csv_feed(spark, f"{folder}/enterprise", schemas.ENTERPRISE_FEED),
+        read_csv_feed(spark, f"{folder}/movement", schemas.MOVEMENT_FIELDS),
     )
 
 
@@ -38,19 +37,14 @@ def curated_feeds(curated: Store, year: str | None = None) -> Feeds:
 
     The order is fixed here rather than at ingest because the files may stem from several runs.
     """
-    names = curated.by_year("report", schemas.schema(["source_file"]), year)
-    files, file_count = checkpoint_and_measure(
-        names.selectExpr("source_file", "row_number() OVER (ORDER BY source_file) - 1 AS file_no"), "count(*)"
-    )
+    order = FileOrder(curated.by_year("report", schemas.schema(["source_file"]), year))
 
-    def feed(name: str, saved_schema: StructType, feed_schema: StructType, side: str) -> DataFrame:
-        rows = lookup(curated.by_year(name, saved_schema, year), files, ["source_file"], table_rows=file_count)
-        position = f"(2L * file_no + {side}) * {_RECORDS_PER_SIDE} + row_id"
-        return conform(with_columns(rows, row_id=position, record_no="row_id").drop("file_no"), feed_schema)
+    def feed(name: str, saved_schema: StructType, feed_schema: StructType, last: str = "false") -> DataFrame:
+        rows = curated.by_year(name, saved_schema, year).withColumnRenamed("row_id", "record_no")
+        return conform(order.number(rows, last), feed_schema)
 
-    is_dest = "int(side = 'dest')"
     return Feeds(
-        feed("farm_mentions", schemas.FARM_MENTIONS, schemas.FARM_FEED, is_dest),
-        feed("enterprise_mentions", schemas.ENTERPRISE_MENTIONS, schemas.ENTERPRISE_FEED, is_dest),
-        feed("movements", schemas.CURATED_MOVEMENTS, schemas.MOVEMENT_FIELDS, "0"),
+        feed("farm_mentions", schemas.FARM_MENTIONS, schemas.FARM_FEED, last="side = 'dest'"),
+        feed("enterprise_mentions", schemas.ENTERPRISE_MENTIONS, schemas.ENTERPRISE_FEED, last="side = 'dest'"),
+        feed("movements", schemas.CURATED_MOVEMENTS, schemas.MOVEMENT_FIELDS),
     )

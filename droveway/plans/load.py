@@ -1,6 +1,7 @@
 """Stage 5: saving farms, enterprises and then the movements between them. Every step can be repeated."""
 
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from droveway.operators.upsert import IS_REJECTED, Upsert, new_log, upsert_repor
 from droveway.session import concurrently
 from droveway.sources.registry import Registry, next_id
 from droveway.sources.scratch import checkpoint
-from droveway.sources.store import Output, Store
+from droveway.sources.store import Output, Outputs, Store
 from droveway.vocabulary import DEFAULT_SOURCE
 
 
@@ -72,8 +73,7 @@ class Loader:
             reports[f"rejected_{entity}s"] = Output(rejected, skip_if_empty=True)
             reports[f"{entity}_report"] = upsert_report(outcomes, entity)
         tables = {f"{entity}s": upsert.sites for entity, upsert in upserts.items()}
-        saved = {}
-        self.reports.save(reports, alongside=[lambda: saved.update(self.registry.changes.save(tables))])
+        saved = self._save_reported(partial(self.registry.changes.save, tables), reports)
         return {entity: upsert._replace(sites=saved[f"{entity}s"]) for entity, upsert in upserts.items()}
 
     def merge_sites(
@@ -106,14 +106,13 @@ class Loader:
 
     def judge_movements(self, feed: DataFrame, any_date: bool = False) -> MovementLoad:
         """Judge a feed against the registry as it stands. Only the source is registered, if it is new."""
-        registry, stored = self.registry, self.registry.movements
+        registry = self.registry
+        stored = registry.farms, registry.enterprises, registry.movements
         outcomes, source_id, first_id = concurrently(
             registry.spark,
-            lambda: checkpoint(
-                movement_load.judge_movements(feed, registry.farms, registry.enterprises, stored, any_date)
-            ),
+            lambda: checkpoint(movement_load.judge_movements(feed, *stored, any_date)),
             self.register_source,
-            lambda: next_id(stored, "movement_id"),
+            registry.next_movement_id,
         )
         records = movement_load.movement_records(feed, outcomes, source_id, first_id)
         return MovementLoad(outcomes, records, rejected_rows(feed, outcomes.where(IS_ERROR)))
@@ -121,10 +120,8 @@ class Loader:
     def save_movements(self, feed: DataFrame) -> MovementLoad:
         """Append the feed's new movements, and save its ``rejected_movements`` and ``load_summary``."""
         load = self.judge_movements(feed)
-        self.reports.save(
-            {"rejected_movements": Output(load.rejected, skip_if_empty=True), "load_summary": load.summary},
-            alongside=[lambda: self.registry.append_movements(load.records)],
-        )
+        reports = {"rejected_movements": Output(load.rejected, skip_if_empty=True), "load_summary": load.summary}
+        self._save_reported(partial(self.registry.append_movements, load.records), reports)
         return load
 
     def save_first_movements(self, feed: DataFrame, share: float) -> None:
@@ -135,7 +132,7 @@ class Loader:
         """
         load = self.judge_movements(feed)
         inserted = load.outcomes.where("outcome = 'inserted'").count()
-        stop_at = next_id(self.registry.movements, "movement_id") + math.floor(share * inserted)
+        stop_at = self.registry.next_movement_id() + math.floor(share * inserted)
         self.registry.append_movements(load.records.where(f"movement_id < {stop_at}"))
 
     def rejected_movements(self, feed_schema: StructType = schemas.MOVEMENT_FEED) -> DataFrame:
@@ -151,3 +148,8 @@ class Loader:
             entry = self.registry.spark.sql(f"SELECT {source_id}L, {name}, {new_log(self.now)}")
             self.registry.changes.save({"data_sources": sources.union(entry)})
         return source_id
+
+    def _save_reported(self, change: Callable[[], dict[str, DataFrame]], reports: Outputs) -> dict[str, DataFrame]:
+        """Change the registry while the reports are written; they are published only if the change is."""
+        with self.reports.new_version() as write:
+            return concurrently(self.registry.spark, change, partial(write, reports))[0]

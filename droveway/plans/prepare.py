@@ -13,7 +13,6 @@ from droveway.operators.columns import with_columns
 from droveway.operators.standardize import standardize
 from droveway.schemas import VALID_PERMITS
 from droveway.sources.permit_files import PermitFiles
-from droveway.sources.scratch import checkpoint
 from droveway.sources.store import Output, Store
 from droveway.sources.tables import conform
 from droveway.vocabulary import SourceProfile
@@ -41,30 +40,27 @@ def control_quality(
     """Save the ``permits`` whose ends can be traced, with mapped site types, and a ``report`` on the rest."""
     _warn_if_lacking(permits, *profile)
     judged = quality.with_verdict(permits, profile)
-    return store.save(
-        {
-            "permits": filed_by_year(quality.kept_permits(judged)),
-            "report": filed_by_year(quality.quality_report(judged)),
-        }
-    )
+    return store.save(_all_by_year(permits=quality.kept_permits(judged), report=quality.quality_report(judged)))
 
 
 def curate(valid_permits: DataFrame, store: Store) -> dict[str, DataFrame]:
     """Save ``movements``, ``conflicts``, ``farm_mentions``, ``enterprise_mentions`` and a ``report``."""
     _warn_if_lacking(valid_permits, "species")
-    valid_permits = conform(valid_permits, VALID_PERMITS)
-    curated = curation.curate(valid_permits)
-    movements = curation.movements(curated)
-    farms = checkpoint(mentions.farm_mentions(movements))
-    enterprises = mentions.enterprise_mentions(movements)
-    tables = {
-        "movements": movements,
-        "conflicts": curation.conflicts(curated),
-        "farm_mentions": farms,
-        "enterprise_mentions": enterprises,
-        "report": curation.curation_report(curated, farms, enterprises),
-    }
-    return store.save({name: filed_by_year(table) for name, table in tables.items()})
+    curated = curation.curate(conform(valid_permits, VALID_PERMITS))
+    with store.new_version() as write:
+        saved = write(_all_by_year(movements=curation.movements(curated), conflicts=curation.conflicts(curated)))
+        # Mentions need few columns, so they are taken from the saved files rather than computed from scratch.
+        sites = write(
+            _all_by_year(
+                farm_mentions=mentions.farm_mentions(saved["movements"]),
+                enterprise_mentions=mentions.enterprise_mentions(saved["movements"]),
+            )
+        )
+        return saved | sites | write(_all_by_year(report=curation.curation_report(curated, **sites)))
+
+
+def _all_by_year(**tables: DataFrame) -> dict[str, Output]:
+    return {name: filed_by_year(table) for name, table in tables.items()}
 
 
 def _warn_if_lacking(permits: DataFrame, *columns: str) -> None:

@@ -9,9 +9,7 @@ from droveway.session import concurrently
 from droveway.sources.directories import read_directory
 from droveway.sources.registry import Registry
 from droveway.sources.scratch import checkpoint
-from droveway.sources.store import Output, Store
-
-Outputs = dict[str, DataFrame | Output]
+from droveway.sources.store import Output, Outputs, Store
 
 
 class Gazetteer:

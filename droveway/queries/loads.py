@@ -28,6 +28,11 @@ def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_columns(ids, ID_COLUMNS, clean_id)
 
 
+def parse_movement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed row as the load understands it: ids, date, types, species and number of animals."""
+    return movement_feed.parse_feed(read_movement_feed(spark, data_dir))
+
+
 def detect_count_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each movement file really hold head counts."""
     return movement_feed.count_column_usage(read_movement_feed(spark, data_dir))
@@ -61,6 +66,13 @@ def movement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_columns(load.records, herd=herd).drop("movement_id")
 
 
+def rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed and give the saved error rows, as delivered and with their reason, for correction."""
+    loader, feed = trial_loader(spark, data_dir), read_movement_feed(spark, data_dir)
+    loader.save_movements(feed)
+    return loader.rejected_movements(feed.schema)
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the feed would do, per file and year."""
     registry = read_tables(spark, data_dir, "farms", "enterprises", "movements")

@@ -45,6 +45,10 @@ resolved AS (
 
 CLEAN_IDENTIFIERS = f"SELECT row_id, {_CLEAN_IDS} FROM movement_feed"
 
+PARSE_MOVEMENT_FEED = f"""
+WITH {_FEED}
+SELECT * EXCLUDE (species, heads), species, heads IS NOT NULL AS has_counts, coalesce(heads, 0) AS heads FROM feed"""
+
 DETECT_COUNT_COLUMNS = f"""
 WITH {_CELLS}
 SELECT source_file, column_name, count({number('cell')}) AS numeric_cells,

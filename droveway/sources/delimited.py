@@ -1,4 +1,4 @@
-"""Pipe-delimited files that each have a header of their own.
+"""Delimited files that each have a header of their own.
 
 Spark's CSV reader binds every file of a scan by position, so it would silently swap the columns of a file
 that orders them differently. Here one pass summarises each block of lines, which gives every file's header
@@ -6,95 +6,91 @@ and size, and a second pass binds each record by its own file's header. Neither
 different headers there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from droveway.functions.sql import literal, matches
+from droveway.functions.sql import literal, matches, quoted
 from droveway.operators.grouping import summarize
-from droveway.operators.joins import attach
 from droveway.sources.scratch import checkpoint
 
-_PIPE = r"\|"
-
-# A pipe and the field after it. A field that starts with a quote may hold pipes and doubled quotes.
+# A field that starts with a quote may hold separators and doubled quotes. No field spans lines.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'\|((?:"{_QUOTED_TEXT})?[^|]*+)'
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: str, separator: str) -> str:
     """A line's fields, unquoted, as an array."""
+    next_field = literal(rf'[{separator}]((?:"{_QUOTED_TEXT})?[^{separator}]*+)')
     inside, after = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {group})" for group in (1, 2))
     unquoted = f"""IF(startswith(field, '"'), concat(replace({inside}, '""', '"'), {after}), field)"""
-    with_quotes = f"transform(regexp_extract_all(concat('|', {line}), {literal(_FIELD)}), field -> {unquoted})"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, {literal(_PIPE)}))"""
-
-
-def field_at(position: str) -> str:
-    """A record's field at a position counted from 1; null at 0 and past the end of a short record."""
-    return f"get(fields, CAST({position} AS INT) - 1)"
+    fields = f"regexp_extract_all(concat({literal(separator)}, {line}), {next_field})"
+    escaped = literal("\\" + separator)
+    return f"""IF(contains({line}, '"'), transform({fields}, field -> {unquoted}), split({line}, {escaped}))"""
 
 
 class DelimitedFiles:
     """The headers and records of a table of lines.
 
-    ``files`` has a row per file: ``file_name``, ``header`` (an array), ``records``, ``decodable`` and
-    ``widest``, the most fields on any line.
+    ``files`` has a row per file: ``file_name``, ``header`` (an array), ``records`` and ``readable``. A file is
+    not readable if it has undecodable bytes or a record longer than its header, for then its fields cannot be
+    trusted to line up.
     """
 
-    def __init__(self, lines: DataFrame, encoding: str = "UTF-8"):
+    def __init__(self, lines: DataFrame, encoding: str = "UTF-8", separator: str = "|"):
         self._lines = _decoded(lines, encoding)
+        self._fields = split_fields("line", separator)
         blocks = summarize(
             self._lines,
             ["file_name", "block"],
             first_line="min_by(line, line_id)",
             first_filled="min_by(filled, line_id)",
             filled="count_if(filled)",
-            decodable="bool_and(decodable)",
-            widest=f"max(size({split_fields('line')}))",
+            decodable="bool_and(is_valid_utf8(line))",
+            widest=f"max(size({self._fields}))",
         )
         self._blocks = checkpoint(blocks)
         byte_order_mark = f"concat('^', decode(X'EFBBBF', {literal(encoding)}))"
-        self.files = summarize(
-            self._blocks,
-            ["file_name"],
-            first_line=f"regexp_replace(min_by(first_line, block), {byte_order_mark}, '')",
-            records="sum(filled) - int(min_by(first_filled, block))",
-            decodable="bool_and(decodable)",
-            widest="max(widest)",
-        ).selectExpr("* EXCEPT (first_line)", f"{split_fields('first_line')} AS header")
+        self.files = (
+            summarize(
+                self._blocks,
+                ["file_name"],
+                line=f"regexp_replace(min_by(first_line, block), {byte_order_mark}, '')",
+                records="sum(filled) - int(min_by(first_filled, block))",
+                decodable="bool_and(decodable)",
+                widest="max(widest)",
+            )
+            .selectExpr("*", f"{self._fields} AS header")
+            .selectExpr("file_name", "header", "records", "decodable AND widest <= size(header) AS readable")
+        )
 
-    def records(self, layouts: DataFrame) -> DataFrame:
-        """The ``record_no`` and ``fields`` of each record in the files that ``layouts`` lists by name.
+    def records(self, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``file_name``, ``record_no`` and the columns, as text, of each record in the files that ``layouts`` lists.
 
-        Other columns of ``layouts`` are passed on. Lines of white space are not records.
+        ``layouts`` has ``file_name`` and ``positions``: where each column stands in that file, counted from 1. A
+        column at position 0 or null, or past the end of a short record, is null. Lines of white space are no records.
         """
         # Counted back from the file's last record, a header that is not blank gets the number 0.
         to_end = "sum(filled) OVER (PARTITION BY file_name ORDER BY block DESC)"
         blocks = (
             self._blocks.join(self.files.selectExpr("file_name", "records"), "file_name")
             .selectExpr("file_name", "block", f"records - {to_end} AS records_before")
-            .join(layouts, "file_name")
-        )
-        numbered = self._lines.where("filled").selectExpr(
-            "file_name",
-            "block",
-            "line",
-            "row_number() OVER (PARTITION BY file_name, block ORDER BY line_id) AS in_block",
+            .join(layouts.selectExpr("file_name", "CAST(positions AS ARRAY<INT>)"), "file_name")
         )
+        in_block = "row_number() OVER (PARTITION BY file_name, block ORDER BY line_id) AS in_block"
+        fields = (f"get(fields, positions[{i}] - 1) AS {quoted(column)}" for i, column in enumerate(columns))
         return (
-            attach(numbered, blocks, ["file_name", "block"], "inner")
-            .selectExpr(
-                *layouts.columns, "records_before + in_block AS record_no", f"{split_fields('line')} AS fields"
-            )
+            self._lines.where("filled")
+            .selectExpr("file_name", "block", "line", in_block)
+            .join(blocks, ["file_name", "block"])
+            .selectExpr("file_name", "positions", "records_before + in_block AS record_no", f"{self._fields} AS fields")
             .where("record_no > 0")
+            .selectExpr("file_name", "record_no", *fields)
         )
 
 
 def _decoded(lines: DataFrame, encoding: str) -> DataFrame:
     content = "IF(endswith(line_bytes, X'0D'), substring(line_bytes, 1, length(line_bytes) - 1), line_bytes)"
-    is_utf8 = encoding.upper() == "UTF-8"
-    text = f"CAST({content} AS STRING)" if is_utf8 else f"decode({content}, {literal(encoding)})"
-    holds_text = matches("line", r"(?U)\S")
-    return lines.selectExpr("file_name", "block", "line_id", f"{text} AS line").selectExpr(
-        "*", "is_valid_utf8(line) AS decodable", f"{holds_text} AS filled"
-    )
+    text = f"CAST({content} AS STRING)" if encoding.upper() == "UTF-8" else f"decode({content}, {literal(encoding)})"
+    filled = matches("line", r"(?U)\S")
+    return lines.selectExpr("file_name", "block", "line_id", f"{text} AS line").selectExpr("*", f"{filled} AS filled")

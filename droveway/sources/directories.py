@@ -6,13 +6,14 @@ from droveway.functions.numbers import clean_id, coordinate
 from droveway.functions.sql import literal, literals
 from droveway.functions.text import clean_text, trim
 from droveway.schemas import LINES
-from droveway.sources.delimited import DelimitedFiles, field_at
+from droveway.sources.delimited import DelimitedFiles
 from droveway.sources.filesystem import Folder
 from droveway.sources.lines import archived_lines, folder_lines
 from droveway.sources.tables import empty_table, read_table
 from droveway.vocabulary import DIRECTORY_HEADERS, DirectoryHeaders
 
 _IS_DIRECTORY = f"file_name IN ({literals(f'{site_type}.txt' for site_type in DIRECTORY_HEADERS)})"
+_SITE_TYPE = "substring_index(file_name, '.', 1)"
 
 
 def read_directory(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,28 +34,22 @@ def parse_directories(lines: DataFrame) -> DataFrame:
     An absent file or column is tolerated, but a list without a key column is useless and raises an error.
     """
     files = DelimitedFiles(lines.where(_IS_DIRECTORY), "ISO-8859-1")
+    positions = f"array({', '.join(map(_position, DirectoryHeaders._fields))}) AS positions"
     layouts = files.files.selectExpr(
-        "file_name",
-        "substring_index(file_name, '.', 1) AS site_type",
-        f"transform(header, name -> upper({trim('name')})) AS header",
-    ).selectExpr("*", *(f"{_position(column)} AS {column}" for column in DirectoryHeaders._fields))
+        "file_name", f"{_SITE_TYPE} AS site_type", f"transform(header, name -> upper({trim('name')})) AS header"
+    ).selectExpr("*", positions)
 
-    keyless = layouts.where("unit_id IS NULL").first()
+    keyless = layouts.where("positions[0] IS NULL").first()
     if keyless:
         raise ValueError(f"{keyless.file_name} has no key column; its headers are {keyless.header}.")
 
-    fields = (f"{field_at(column)} AS {column}" for column in DirectoryHeaders._fields)
-    return (
-        files.records(layouts.drop("header"))
-        .selectExpr("site_type", "record_no", *fields)
-        .selectExpr(
-            "site_type",
-            "record_no",
-            f"{clean_id('unit_id')} AS unit_id",
-            f"{clean_text('site_name')} AS site_name",
-            f"{coordinate('lat')} AS lat",
-            f"{coordinate('lon')} AS lon",
-        )
+    return files.records(layouts, DirectoryHeaders._fields).selectExpr(
+        f"{_SITE_TYPE} AS site_type",
+        "record_no",
+        f"{clean_id('unit_id')} AS unit_id",
+        f"{clean_text('site_name')} AS site_name",
+        f"{coordinate('lat')} AS lat",
+        f"{coordinate('lon')} AS lon",
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway.functions.sql import literal
 from droveway.operators.ordering import block_of
 from droveway.sources.filesystem import Folder
+from droveway.sources.scratch import checkpoint
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -35,7 +36,8 @@ def folder_lines(spark: SparkSession, folder: str, wanted: str = "true") -> Data
         .selectExpr(f"{name} AS file_name", "0L AS block", "0L AS line_id", "X'' AS line_bytes")
         .where(f"NOT ({wanted})")
     )
-    return in_reading_order(text).unionByName(others)
+    # Spark sizes splits by the cores it has at the moment, so a second scan might cut the files into other blocks.
+    return checkpoint(in_reading_order(text).unionByName(others))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

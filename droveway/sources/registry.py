@@ -1,6 +1,6 @@
 """The registry of farms, enterprises and movements."""
 
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,18 +57,29 @@ class Registry:
     def added_movements(self) -> DataFrame:
         return self.changes.appended("movements", schemas.MOVEMENTS)
 
-    def append_movements(self, records: DataFrame, label: str = "", **companions: DataFrame) -> None:
+    def append_movements(self, records: DataFrame, label: str = "", **companions: DataFrame) -> dict[str, DataFrame]:
         """Add movements, in folders by year. Companion tables are published in the same step."""
         dated = records.selectExpr(*schemas.MOVEMENTS.names, "year(move_date) AS move_year")
-        self.changes.save({"movements": Output(dated, split_by="move_year"), **companions}, label)
+        return self.changes.save({"movements": Output(dated, split_by="move_year"), **companions}, label)
 
-    def next_site_id(self) -> int:
-        """The first id above all in use. Farms and enterprises share one series of ids.
+    def next_movement_id(self) -> int:
+        """The first movement id above all in use. Each load numbers on from the last, so the base is a last resort."""
+        after_added = next_id(self.added_movements, "movement_id")
+        return after_added if after_added > 1 else next_id(self.movements, "movement_id")
 
-        Movements are consulted too, or a new site could inherit the history of a deleted one.
-        """
+    def next_site_id(self) -> int:
+        """The first site id above all in use. Farms and enterprises share one series of ids."""
+        farms, enterprises = (
+            self.changes.latest(name, schemas.TABLES[name]).selectExpr(_SITE_ID_COLUMNS[name])
+            for name in ("farms", "enterprises")
+        )
+        return max(self._after_base_sites, next_id(farms.union(enterprises), "farm_id"))
+
+    @cached_property
+    def _after_base_sites(self) -> int:
+        # Movements are consulted too, or a new site could inherit the history of a deleted one.
         ids = [
-            getattr(self, name).selectExpr(f"{column} AS site_id")
+            read_table(self.spark, self.base.path, name).selectExpr(f"{column} AS site_id")
             for name, column in _SITE_ID_COLUMNS.items()
             if self.base.exists(f"{name}.parquet")
         ]

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="droveway-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="droveway-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession) -> str:

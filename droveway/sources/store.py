@@ -1,8 +1,8 @@
 """A folder of Parquet tables that are published together and never overwritten.
 
-Each save is a numbered subfolder, which readers see once its marker file exists::
+Each version is a numbered subfolder, which readers see once its marker file exists::
 
-    3_curate/000001/movements/file_year=2023/part-...
+    3_curate/000001/movements/_file_year=2023/part-...
     3_curate/000001/report/...
     3_curate/000001/_SAVED
 
@@ -10,29 +10,30 @@ A job that fails halfway therefore publishes nothing, and a job can save the nex
 is still reading. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from droveway.functions.sql import quoted
 from droveway.session import concurrently
-from droveway.sources.filesystem import Folder
+from droveway.sources.filesystem import Folder, escape_glob
 from droveway.sources.tables import empty_table
 
-_MARKER = "_SAVED"
-
 
 class Output(NamedTuple):
-    """A table to save, in subfolders by the column ``split_by``, and with no data file if asked and empty."""
+    """A table to save, optionally in a subfolder per value of a column, or with no data file if it is empty."""
 
     table: DataFrame
     split_by: str | None = None
     skip_if_empty: bool = False
 
 
+Outputs = Mapping[str, DataFrame | Output]
+
+
 class Store:
     """The tables saved under one folder."""
 
@@ -40,55 +41,57 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def save(
-        self,
-        outputs: Mapping[str, DataFrame | Output],
-        label: str = "",
-        alongside: Sequence[Callable[[], object]] = (),
-    ) -> dict[str, DataFrame]:
-        """Write the tables, publish them as one version, and return them as read from their files.
+    @contextmanager
+    def new_version(self, label: str = "") -> Iterator[Callable[[Outputs], dict[str, DataFrame]]]:
+        """A function that writes tables and returns them as read from their files.
 
-        The ``alongside`` jobs run during the writes, and the version is published only if they succeed too.
+        All that it writes is published when the block ends without an error.
         """
         version = f"{max(map(int, self.folder.find('[0-9]*')), default=0) + 1:06d}"
         self.folder.touch(f"{version}/_STARTED")
-        writes = (partial(self._write, f"{version}/{name}", output) for name, output in outputs.items())
-        saved = concurrently(self.spark, *writes, *alongside)
-        self.folder.touch(f"{version}/{_MARKER}-{label}" if label else f"{version}/{_MARKER}")
-        return dict(zip(outputs, saved))
+
+        def write(outputs: Outputs) -> dict[str, DataFrame]:
+            writes = (partial(self._write, f"{version}/{name}", output) for name, output in outputs.items())
+            return dict(zip(outputs, concurrently(self.spark, *writes)))
+
+        yield write
+        self.folder.touch(f"{version}/_SAVED-{label}" if label else f"{version}/_SAVED")
+
+    def save(self, outputs: Outputs, label: str = "") -> dict[str, DataFrame]:
+        """Publish the tables as one version, and return them as read from their files."""
+        with self.new_version(label) as write:
+            return write(outputs)
 
     def has_saved(self, label: str = "") -> bool:
         """Whether a version with this label, or without a label any version, has been published."""
-        return bool(self.folder.find(f"*/{_MARKER}-{label}" if label else f"*/{_MARKER}*"))
+        return bool(self.folder.find(f"*/_SAVED-{label}" if label else "*/_SAVED*"))
 
     def holds(self, name: str) -> bool:
         """Whether any version has the table."""
         return bool(self._published(name))
 
     def latest(self, name: str, schema: StructType) -> DataFrame:
-        """A table that each save replaces."""
+        """A table that each version replaces."""
         return self._read(self._published(name)[-1:], schema)
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
-        """A table that each save adds to."""
+        """A table that each version adds to."""
         return self._read(self._published(name), schema)
 
     def by_year(self, name: str, schema: StructType, year: str | None = None) -> DataFrame:
-        """A table in which each save replaces the file years it covers; optionally only one year of it."""
-        current = {f"{version}/{name}/_file_year={y}" for y, version in self._newest_versions().items()}
-        parts = self._published(f"{name}/_file_year={year or '*'}")
-        return self._read([part for part in parts if part in current], schema)
+        """A table in which each version replaces the file years it covers; optionally only one year of it."""
+        parts = [path.split("/") for path in self._published(f"*/_file_year={year or '*'}")]
+        # A version covers a year if any of its tables does, so a rerun can also empty one table's year.
+        newest = {year_folder: version for version, _, year_folder in parts}
+        return self._read(["/".join(part) for part in parts if part[:2] == [newest[part[2]], name]], schema)
 
     def years(self) -> list[str]:
         """The file years that any version covers, in ascending order."""
-        return sorted(self._newest_versions())
-
-    def _newest_versions(self) -> dict[str, str]:
-        # A version covers a year if any of its tables does, so a rerun can also empty a table's year.
-        return {part.split("=")[-1]: part.split("/")[0] for part in self._published("*/_file_year=*")}
+        return sorted({path.split("=")[-1] for path in self._published("*/_file_year=*")})
 
     def _published(self, pattern: str) -> list[str]:
-        versions = {marker.split("/")[0] for marker in self.folder.find(f"*/{_MARKER}*")}
+        """The matching paths within published versions, oldest first."""
+        versions = {marker.split("/")[0] for marker in self.folder.find("*/_SAVED*")}
         found = [path for path in self.folder.find(f"*/{pattern}") if path.split("/")[0] in versions]
         return sorted(found, key=lambda path: int(path.split("/")[0]))
 
@@ -97,7 +100,7 @@ class Store:
         writer = table.write
         if split_by:
             # Splitting by a copy leaves the column in the files, so parts of several versions read as one.
-            writer = table.selectExpr("*", f"{quoted(split_by)} AS _{split_by}").write.partitionBy(f"_{split_by}")
+            writer = table.selectExpr("*", f"{split_by} AS _{split_by}").write.partitionBy(f"_{split_by}")
         elif skip_if_empty:
             # A split write opens files only as rows arrive, which spares a pass to see if there are any.
             writer = table.selectExpr("*", "'all' AS _rows").write.partitionBy("_rows")
@@ -108,4 +111,4 @@ class Store:
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
+        return reader.parquet(*(escape_glob(f"{self.folder.path}/{path}") for path in paths))

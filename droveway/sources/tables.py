@@ -10,6 +10,8 @@ from droveway.sources.filesystem import Folder
 # A typical Parquet row group, which is the least that one task reads.
 _ROW_GROUP_BYTES = 32 * 2**20
 
+QUOTES = "'\""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -53,7 +55,7 @@ def _on_all_cores(table: DataFrame, data_dir: str, name: str) -> DataFrame:
 
 def tidy_name(column: str) -> str:
     """A column name without quotes and outer white space."""
-    return column.replace("'", "").replace('"', "").strip()
+    return column.translate(str.maketrans("", "", QUOTES)).strip()
 
 
 def conform(table: DataFrame, schema: StructType) -> DataFrame:

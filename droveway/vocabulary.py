@@ -116,6 +116,24 @@ ID_COLUMNS = ("permit_id", *SITE_CODE_COLUMNS)
 # What a permit says once its date parts are joined. Two permits equal in all of these are copies.
 PERMIT_VALUES = ("permit_id", "move_date", "origin_type", "dest_type", *CODE_COLUMNS, "species", *COUNT_COLUMNS)
 
+# The headers of movement, farm and enterprise feeds in CSV form, with the column each one becomes.
+FEED_HEADERS = {
+    "EXT_ID": "permit_id",
+    "DATE": "move_date",
+    "TIPO_ORIGEN": "origin_type",
+    "TIPO_DESTINO": "dest_type",
+    "SIT_CODE_ORIGEN": "origin_sit",
+    "SIT_CODE_DESTINO": "dest_sit",
+    "PRODUCER_ID_ORIGEN": "origin_producer",
+    "PRODUCER_ID_DESTINO": "dest_producer",
+    "ESPECIE": "species",
+    "TIPO": "site_type",
+    "PRODUCTIONUNIT_ID": "unit_id",
+    "NOMBRE": "site_name",
+    "LATITUD": "lat",
+    "LONGITUD": "lon",
+}
+
 
 class DirectoryHeaders(NamedTuple):
     """The headers under which a facility list may give each column, best first."""

@@ -85,10 +85,8 @@ class ListRegistry:
 
     def new_farms(self, mentions):
         known = _holders(self.farms)
-        rows = [
-            {"row_id": row["row_id"]} | {name: values.clean_id(row[name]) for name in ("sit_code", "producer_id", "adm3")}
-            for row in mentions
-        ]
+        codes = ("sit_code", "producer_id", "adm3")
+        rows = [{"row_id": row["row_id"]} | {name: values.clean_id(row[name]) for name in codes} for row in mentions]
         rows = [row for row in rows if ("SIT_CODE", row["sit_code"]) not in known]
         rows = [row for row in rows if ("PRODUCER_ID", row["producer_id"]) not in known]
         for code in ("sit_code", "producer_id"):

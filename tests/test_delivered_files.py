@@ -18,7 +18,7 @@ ONE = permit_file([permit()])
 DELIVERY = {
     "plain_2021.txt": ("complete", permit_file([permit(), permit(), permit(permit_id="G2", species="BÚFALINA")])),
     "with space+plus 2024.txt": ("complete", permit_file([permit(permit_id="G3")], ["NOTE", *reversed(HEADERS)])),
-    "windows_2022.txt": ("complete", "\N{ZERO WIDTH NO-BREAK SPACE}" + (ONE + " \xa0\n\n2022|1\n").replace("\n", "\r\n")),
+    "windows_2022.txt": ("complete", "\N{BYTE ORDER MARK}" + (ONE + " \xa0\n\n2022|1\n").replace("\n", "\r\n")),
     "quoted_2022.txt": ("complete", permit_file([permit(permit_id='"a|""b"""', origin_sit='1"2', dest_sit='""')])),
     "open_quote_2022.txt": ("complete", permit_file([permit(permit_id='"never closed'), permit()])),
     "header_only_2023.txt": ("complete", permit_file([])),

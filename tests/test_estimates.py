@@ -99,7 +99,8 @@ def test_destination_type_beats_guessing_on_held_out_permits(spark, data_dir):
 def test_held_out_labels_do_not_influence_predictions(spark, small_data_dir):
     permits = read_table(spark, small_data_dir, "permits")
     relabelled = permits.selectExpr("* EXCEPT (dest_type)", "IF(move_year = '2024', 'EMPRESA', dest_type) AS dest_type")
-    assert_rows(predict_destination_type(relabelled.repartition(5)).drop("label"), dicts(predict_destination_type(permits)))
+    expected = dicts(predict_destination_type(permits))
+    assert_rows(predict_destination_type(relabelled.repartition(5)).drop("label"), expected)
 
 
 def test_nothing_is_predicted_without_training_rows(spark):
@@ -113,11 +114,12 @@ def test_segments_are_tight_settled_and_repeatable(spark, data_dir):
         turnover[row["dest_farm_id"]][0] += values.heads(row)
         turnover[row["origin_farm_id"]][{"FARM": 1, "SLAUGHTERHOUSE": 2}.get(row["dest_type"], 3)] += values.heads(row)
     result = estimates.segment_farms(spark, data_dir)
-    shares = [(farm_id, *(heads / heads.sum()).tolist()) for farm_id, heads in turnover.items() if farm_id and heads.any()]
+    shares = [(farm, *(heads / heads.sum()).tolist()) for farm, heads in turnover.items() if farm and heads.any()]
     assert_rows(result.drop("segment"), shares)
 
     rows = dicts(result)
-    points, segments = np.array([[row[name] for name in SHARES] for row in rows]), np.array([row["segment"] for row in rows])
+    points = np.array([[row[name] for name in SHARES] for row in rows])
+    segments = np.array([row["segment"] for row in rows])
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments).mean() > 0.99
     assert ((points - means[segments]) ** 2).sum() < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
@@ -144,7 +146,8 @@ def error_against_mean_month(spark, data_dir) -> float:
     months = [(department, date(test_year, month, 1)) for department in mean for month in range(1, 13)]
     assert {row[:2]: row.actual for row in rows} == {key: counts[key] for key in months}
     assert all(0 <= row.forecast < math.inf for row in rows)
-    return sum(abs(row.forecast - row.actual) for row in rows) / sum(abs(mean[row.adm1_id] - row.actual) for row in rows)
+    baseline_error = sum(abs(mean[row.adm1_id] - row.actual) for row in rows)
+    return sum(abs(row.forecast - row.actual) for row in rows) / baseline_error
 
 
 def test_forecast_beats_the_mean_month(spark, data_dir):
@@ -174,7 +177,8 @@ def test_planted_oddity_scores_highest_for_its_reason(spark, reason, change):
     generator = random.Random(1)
 
     def usual(farm_id):
-        return farm_id, 9000 + farm_id + generator.randrange(2), date(2024, generator.randint(3, 5), 1), generator.randint(3, 9)
+        in_spring = date(2024, generator.randint(3, 5), 1)
+        return farm_id, 9000 + farm_id + generator.randrange(2), in_spring, generator.randint(3, 9)
 
     moves = examples.movements(*(usual(farm_id) for farm_id in range(8) for _ in range(40)))
     moves[17] |= change
@@ -184,5 +188,6 @@ def test_planted_oddity_scores_highest_for_its_reason(spark, reason, change):
 
 def test_every_movement_gets_a_finite_score(spark, data_dir):
     rows = dicts(estimates.score_unusual_movements(spark, data_dir))
-    assert sorted(row["movement_id"] for row in rows) == [row["movement_id"] for row in data.rows(data_dir, "movements")]
+    stored = data.rows(data_dir, "movements")
+    assert sorted(row["movement_id"] for row in rows) == [row["movement_id"] for row in stored]
     assert all(math.isfinite(row["score"]) for row in rows)

@@ -1,5 +1,6 @@
 """Shapes, centroids and locating enterprises."""
 
+import json
 import math
 import random
 
@@ -7,7 +8,8 @@ import pytest
 
 from droveway import schemas
 from droveway.operators import boundaries, enterprise_reconciliation
-from tests.examples import numbered, ring, square
+from droveway.sources.geojson import read_geojson_boundaries
+from tests.examples import numbered, ring, square, write_files
 from tests.model import shapes
 from tests.support import assert_rows, column, table
 
@@ -72,9 +74,23 @@ def test_centroid_ignores_winding_repeats_and_splitting_but_not_holes(spark):
     assert single[2:] == pytest.approx((122.7, 5.05, -72.95), rel=1e-3)
 
 
+@pytest.mark.parametrize("feature_per_line", [False, True])
+def test_boundaries_are_read_from_geojson(spark, tmp_path, feature_per_line):
+    shell = [[point["x"], point["y"], 0] for point in square(-75, 4)]
+    geometries = [{"type": "Polygon", "coordinates": [shell]}, {"type": "MultiPolygon", "coordinates": [[shell]] * 2}]
+    features = [{"properties": {"COD_MPIO": i}, "geometry": shape} for i, shape in enumerate([*geometries, None])]
+    collection = json.dumps({"features": features}, indent=1)
+    path = write_files(tmp_path, {"layer": "\n".join(map(json.dumps, features)) if feature_per_line else collection})
+    found = read_geojson_boundaries(spark, path, feature_per_line=feature_per_line)
+    assert found.schema.simpleString() == schemas.BOUNDARIES.simpleString()
+    assert column(found, "polygons", order="adm2") == [[[square(-75, 4)]], [[square(-75, 4)]] * 2, None]
+    with pytest.raises(ValueError, match="municipality code"):
+        read_geojson_boundaries(spark, path, adm2_property="other", feature_per_line=feature_per_line)
+
+
 def test_points_are_found_in_shells_but_not_in_holes(spark):
     rows = layer(("1", [[square(0, 0, 9), square(3, 3, 3)]]), ("2", [[square(4, 4, 1)], [square(-1, -1, 2)]]))
-    points = spark.createDataFrame([(0.5, 0.5), (3.5, 3.5), (4.5, 4.5), (-0.5, 0.0), (1e300, 0.0)], "lon double, lat double")
+    points = spark.createDataFrame([(0.5, 0.5), (3.5, 3.5), (4.5, 4.5), (-0.5, 0.0), (1e300, 0.0)], ["lon", "lat"])
     found = boundaries.containing_shapes(points, boundaries.usable_shapes(table(spark, schemas.BOUNDARIES, rows)))
     assert_rows(found, [(0.5, 0.5, 0, 1), (4.5, 4.5, 1, 2), (-0.5, 0.0, 1, 2)])
 
@@ -93,7 +109,8 @@ def test_enterprises_are_located_by_directory_centroid_or_neighbour(spark):
         [(site_type, i, unit_id, *rest) for i, (site_type, unit_id, _, *rest) in enumerate(listed)],
         "site_type string, record_no long, unit_id string, site_name string, lat double, lon double",
     )
-    mentions = numbered(*(dict(zip(("site_type", "unit_id", "adm2"), row)) for row in [*listed, ("ENTERPRISE", "1", "9")]))
+    unlisted = ("ENTERPRISE", "1", "9")
+    mentions = numbered(*(dict(zip(("site_type", "unit_id", "adm2"), row)) for row in [*listed, unlisted]))
     centroids = spark.createDataFrame([(8, 80.0, 85.0)], "adm2 long, lat double, lon double")
     enriched = enterprise_reconciliation.enrich(table(spark, schemas.ENTERPRISE_FEED, mentions), directory)
     located = enterprise_reconciliation.locate(enriched, centroids)

@@ -140,7 +140,7 @@ def test_upsert_report(spark, data_dir):
     for entity, upsert in (("farm", registry.upsert_farms), ("enterprise", registry.upsert_enterprises)):
         for row in upsert(data.rows(data_dir, f"{entity}_feed")):
             groups[entity, row["source_file"]][row["outcome"]] += 1
-    applied = {group: [counts[name] for name in ("created", "updated", "unchanged")] for group, counts in groups.items()}
+    applied = {group: [groups[group][name] for name in ("created", "updated", "unchanged")] for group in groups}
     expected = [(*group, *counts, groups[group].total() - sum(counts)) for group, counts in applied.items()]
     assert_rows(sites.upsert_report(spark, data_dir), expected)
 
@@ -158,6 +158,12 @@ def test_movement_load(spark, data_dir):
     assert_rows(loads.load_summary(spark, data_dir), registry_model.summary(outcomes))
 
 
+def test_rejected_movements(spark, data_dir):
+    feed = data.rows(data_dir, "movement_feed")
+    judged = (raw | {"outcome": row["outcome"]} for raw, row in zip(feed, data.registry(data_dir).load_movements(feed)))
+    assert_rows(loads.rejected_movements(spark, data_dir), [row for row in judged if row["outcome"] not in ACCEPTED])
+
+
 def test_registry_load(spark, data_dir):
     registry = data.registry(data_dir)
     registry.upsert_farms(data.rows(data_dir, "farm_feed"))
@@ -192,8 +198,8 @@ def test_interrupted_load_ends_like_an_uninterrupted_one(spark, plain_data_dir):
 
 def test_retry(spark, data_dir):
     registry, feed = data.registry(data_dir), data.rows(data_dir, "movement_feed")
-    first = registry.load_movements(feed)
-    errors = [raw | {"first_outcome": row["outcome"]} for raw, row in zip(feed, first) if row["outcome"] not in ACCEPTED]
+    first = zip(feed, registry.load_movements(feed))
+    errors = [raw | {"first_outcome": row["outcome"]} for raw, row in first if row["outcome"] not in ACCEPTED]
     registry.upsert_farms(data.rows(data_dir, "farm_feed"))
     registry.upsert_enterprises(data.rows(data_dir, "enterprise_feed"))
     assert_rows(loads.retry_rejected_movements(spark, data_dir), registry.load_movements(errors))

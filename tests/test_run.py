@@ -33,9 +33,10 @@ def test_command_line_run_then_a_corrected_year_and_a_resumed_run(spark, tmp_pat
     assert_rows(registry.movements.select(*links), [(1, "g1", 1, 3), (2, "g3", 2, 3)])
 
     corrected = write_files(tmp_path / "second", {"guias_2024_v2.txt": permit_file([permit(permit_id="G4")])})
-    Run(spark, source="SIGMA", input_dir=corrected, workspace=workspace, registry=registry).execute([1, 2, 3])
+    settings = {"source": "SIGMA", "workspace": workspace, "registry": registry}
+    Run(spark, input_dir=corrected, **settings).execute([1, 2, 3])
     earlier_stages = sorted((tmp_path / "work").glob("[123]_*/**/*"))
-    resumed = Run(spark, source="SIGMA", input_dir=delivery, workspace=workspace, registry=registry).execute(from_stage=4)
+    resumed = Run(spark, input_dir=delivery, **settings).execute(from_stage=4)
     assert column(resumed.movements.outcomes, "outcome") == ["existing", "dest_enterprise_not_found", "inserted"]
     assert_rows(registry.movements.select(*links), [(1, "g1", 1, 3), (2, "g3", 2, 3), (3, "g4", 1, 3)])
     assert (registry.farms.count(), registry.enterprises.count(), registry.data_sources.count()) == (2, 1, 1)
@@ -65,7 +66,7 @@ def test_stage_selection():
             select_stages(**bad)
 
 
-@pytest.mark.parametrize("more", [[], ["--source", "OTHER"], ["--source", "SIGMA", "--stages", "1", "--from-stage", "2"]])
+@pytest.mark.parametrize("more", ["", "--source OTHER", "--source SIGMA --stages 1 --from-stage 2"])
 def test_command_line_refuses_bad_flags(more):
     with pytest.raises(SystemExit):
-        parse_arguments(["--input", "in", "--workspace", "work", "--registry", "registry", *more])
+        parse_arguments(["--input", "in", "--workspace", "work", "--registry", "registry", *more.split()])

@@ -44,8 +44,9 @@ def test_rerun_replaces_only_the_years_it_covers(spark, tmp_path):
 
 def test_failed_save_publishes_nothing(spark, tmp_path):
     store, rows = Store(spark, str(tmp_path)), notes(spark, (1, "2023", "a"))
-    with pytest.raises(ZeroDivisionError):
-        store.save({"notes": rows}, alongside=[lambda: 1 / 0])
+    with pytest.raises(RuntimeError), store.new_version() as write:
+        write({"notes": rows})
+        raise RuntimeError("made-up failure")
     assert not store.holds("notes")
     store.save({"notes": rows})
     assert store.appended("notes", NOTES).count() == 1
@@ -58,12 +59,13 @@ def test_empty_table_can_be_left_without_files(spark, tmp_path):
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = new_folder(spark), new_folder(spark)
-    assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert first != second and first.startswith(shared)
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
     texts = ["007", "1.0", "1e3", "nan", "NULL", " padded\t", " ", "ñ,|;", '"', '""', 'a "b" c', "\\", '\\"', "#x"]
-    texts += ["two\nlines", "cr\rlf\r\n", "\n", "\r", "\N{COW}", "\N{ZERO WIDTH NO-BREAK SPACE}x", "a\0b", None]
+    texts += ["two\nlines", "cr\rlf\r\n", "\n", "\r", "\N{COW}", "\N{BYTE ORDER MARK}x", "a\0b", None]
     rows = [(row_id, "2024" if row_id < 9 else "unknown", text) for row_id, text in enumerate(texts)]
     write_csv_folder(notes(spark, *rows, (-1, "2024", "")), str(tmp_path / "out"), split_by="file_year")
     assert_rows(read_csv_folder(spark, str(tmp_path / "out"), NOTES), [*rows, (-1, "2024", None)])
@@ -72,7 +74,7 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 def test_csv_files_are_bound_by_header_name(spark, tmp_path):
     files = {
         "a.csv": "row_id,file_year,note\n1,2023,x\n",
-        "b [copy].csv": "\N{ZERO WIDTH NO-BREAK SPACE} 'note' ,extra,row_id\r\ny,?,2\r\n",
+        "b [copy].csv": "\N{BYTE ORDER MARK} 'note' ,extra,row_id\r\ny,?,2\r\n",
         "c.txt": "row_id\n3\n",
     }
     assert_rows(read_csv_folder(spark, write_files(tmp_path, files), NOTES), [(1, "2023", "x"), (2, None, "y")])

@@ -99,7 +99,8 @@ def test_identifier_added_in_an_earlier_batch_attracts_no_row(spark, tmp_path):
 def test_late_enterprise_row_overwrites_nothing(spark, tmp_path):
     job = EnterpriseStream(spark, str(tmp_path / "job"), examples.registry(spark, tmp_path))
     names = [("7", "old"), ("8", "old"), ("7", "new"), ("8", "new")]
-    rows = numbered(*({"site_type": "CATTLE_FAIR", "unit_id": unit, "site_name": name, "adm2": "101"} for unit, name in names))
+    fair = {"site_type": "CATTLE_FAIR", "adm2": "101"}
+    rows = numbered(*(fair | {"unit_id": unit, "site_name": name} for unit, name in names))
     deliver(job, schemas.ENTERPRISE_FEED, rows[2:], rows[:2])
     assert_rows(job.enterprises().select("site_name", "created_by", "last_row_id"), [("new", None, 3), ("new", 2, 4)])
 

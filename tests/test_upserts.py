@@ -58,7 +58,8 @@ def test_farms_are_created_updated_left_alone_or_rejected(spark, tmp_path):
     assert created["farm_id"] == 78, "the id of a deleted farm that a movement still names is not given out again"
 
     rejected = load.reports.latest("rejected_farms", schemas.extended(schemas.FARM_FEED, outcome=schemas.TEXT))
-    assert_rows(rejected.select("row_id", "sit_code", "outcome"), [(4, "300", "unknown_adm3"), (5, "nan", "no_identifier")])
+    expected = [(4, "300", "unknown_adm3"), (5, "nan", "no_identifier")]
+    assert_rows(rejected.select("row_id", "sit_code", "outcome"), expected)
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -69,9 +70,10 @@ def test_tangled_farm_rows_end_as_if_applied_singly(spark, tmp_path, seed):
         return generator.choice([None, "0", *map(str, generator.sample(range(60), 4))])
 
     stored = [farm(i, generator.choice([None, 111]), SIT_CODE=code(), GEOFARMER_ID=code()) for i in range(10, 16)]
-    rows = (farm_row(code(), code(), generator.choice(["10101", "20202", "5"]), geofarmer_id=code()) for _ in range(200))
-    feed = numbered(*rows, step=9001)
-    data_dir, model = examples.data_folder(tmp_path, farms=stored, farm_feed=feed), ListRegistry(stored, [], [], ADMIN_UNITS)
+    places = generator.choices(["10101", "20202", "5"], k=200)
+    feed = numbered(*(farm_row(code(), code(), adm3, geofarmer_id=code()) for adm3 in places), step=9001)
+    data_dir = examples.data_folder(tmp_path, farms=stored, farm_feed=feed)
+    model = ListRegistry(stored, admin_units=ADMIN_UNITS)
     assert_rows(sites.farm_upsert_outcomes(spark, data_dir), model.upsert_farms(feed))
     assert_rows(sites.upsert_farms(spark, data_dir), model.farm_rows())
 

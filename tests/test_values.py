@@ -18,7 +18,11 @@ BLANKS = dict.fromkeys([None, "", " \t", "\xa0", "NaN", " none ", "NULL"])
 
 CASES = {
     clean_text: {"\ta b\N{EM SPACE}\n": "a b", "nan nan": "nan nan", "0": "0"},
-    folded_text: {" PEÑÓN\xa0Ü": " penon u", "Bu\N{COMBINING ACUTE ACCENT}falo": "bufalo", "Straße Ø": "strasse o"},
+    folded_text: {
+        " PEÑÓN\xa0Ü": " penon u",
+        "Bu\N{COMBINING ACUTE ACCENT}falo": "bufalo",
+        "Straße Ø": "strasse o",
+    },
     integer_code: {
         "007": 7,
         " +12.9\xa0": 12,
@@ -105,7 +109,7 @@ def test_date_needs_three_sound_parts(spark):
 def test_herd_keeps_zero_and_leaves_out_invalid_cells(spark):
     classes = ["old_cows", "bulls", "calves"]
     rows = table(spark, schema(classes), [dict(zip(classes, cells)) for cells in [("3.9", "-2", "0"), ("x", "-1", "")]])
-    result = rows.selectExpr(f"{herd(classes)} AS h", f"{head_counts(classes)} AS n", f"{has_head_count(classes)} AS any")
+    result = rows.selectExpr(herd(classes), head_counts(classes), has_head_count(classes)).toDF("h", "n", "any")
     assert dicts(result) == [
         {"h": [{"label": "OLD COWS", "amount": 3}, {"label": "CALVES", "amount": 0}], "n": [3, 0], "any": True},
         {"h": [], "n": [], "any": False},
