@@ -9,9 +9,9 @@ slaughterhouse that everybody supplies, because modularity discounts the trade t
 from pyspark.sql import DataFrame
 
 from droveway.analytics.networks import trade_links
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import as_parquet, checkpoint_and_measure
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import as_parquet, checkpoint_and_measure
 
 
 def trade_communities(movements: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:

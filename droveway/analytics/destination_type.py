@@ -7,14 +7,14 @@ one machine would have to hold. It has no random element.
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import attach
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.dates import date_from_parts
 from droveway.functions.livestock import site_type
 from droveway.functions.numbers import integer_code
 from droveway.functions.sql import literal, literals
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import attach
-from droveway.sources.scratch import checkpoint_and_measure
 from droveway.vocabulary import SITE_TYPES
 
 _CODES = ["dest_sit", "dest_producer", "dest_adm2", "dest_adm3"]

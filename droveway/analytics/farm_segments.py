@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from droveway.analytics.flows import with_heads
+from droveway.frames.grouping import summarize
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.livestock import both_sides
-from droveway.operators.grouping import summarize
-from droveway.sources.scratch import checkpoint_and_measure
 
 # Which of a farm's animals count towards each share of its turnover.
 SHARES = {

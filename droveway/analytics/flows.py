@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from droveway.analytics.places import farm_places
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.livestock import both_sides, site_of, total_heads
 from droveway.functions.numbers import integer_code
 from droveway.functions.projection import great_circle_km
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint_and_measure
 from droveway.vocabulary import SIDES
 
 

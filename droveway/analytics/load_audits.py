@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
 from droveway.functions.livestock import site_of, total_heads
 from droveway.functions.sql import all_that_apply, literals
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
 from droveway.vocabulary import SIDES, SITE_TYPES
 
 _COMPARED = {

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import site_of, total_heads
 from droveway.operators.components import connected_components
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint, checkpoint_and_measure
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -54,7 +54,7 @@ def site_rank(movements: DataFrame, damping: float = 0.85, tolerance: float = 2e
     ones = checkpoint(links.selectExpr("explode(array(origin, dest)) AS site_id", "1D AS score").distinct())
 
     def contributions(scores: DataFrame) -> DataFrame:
-        passed_on = lookup(scores, shares, ["site_id"], "inner", table_rows=link_count)
+        passed_on = lookup(scores.hint("shuffle_hash"), shares, ["site_id"], "inner", table_rows=link_count)
         return ones.union(passed_on.selectExpr("dest", "score * share"))
 
     scores, change = ones, 1.0

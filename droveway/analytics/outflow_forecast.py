@@ -8,9 +8,9 @@ it stands out from counting noise, judged over all departments.
 from pyspark.sql import DataFrame
 
 from droveway.analytics.places import farm_places
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint_and_measure
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint_and_measure
 
 _WAVES = 5
 

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import attach, lookup
 from droveway.functions.dates import date_from_parts, file_year
 from droveway.functions.livestock import both_sides, head_counts, total_heads
 from droveway.functions.numbers import integer_code
 from droveway.functions.sql import first_that_applies, literals, text_array
 from droveway.functions.text import is_blank
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
 from droveway.operators.identifiers import place_index
-from droveway.operators.joins import attach, lookup
 from droveway.operators.mentions import movement_sides
 from droveway.operators.standardize import coerce_codes
 from droveway.vocabulary import CODE_COLUMNS, COUNT_COLUMNS, PERMIT_VALUES, UNKNOWN_ADM3

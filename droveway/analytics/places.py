@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.livestock import site_of
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint_and_measure
 from droveway.vocabulary import SIDES
 
 

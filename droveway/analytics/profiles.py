@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from droveway.analytics.flows import with_heads
 from droveway.analytics.suppliers import SKETCH_BITS
+from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.livestock import site_type
 from droveway.functions.numbers import clean_id, is_number
 from droveway.functions.sql import literals, text_array
 from droveway.functions.text import is_blank, unless_blank
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
-from droveway.sources.scratch import checkpoint_and_measure
 from droveway.vocabulary import DELIVERED_COLUMNS, ID_COLUMNS
 
 

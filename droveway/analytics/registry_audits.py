@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint
 from droveway.functions.livestock import both_sides
 from droveway.functions.numbers import integer_code, is_finite
 from droveway.functions.sql import first_that_applies, literal
 from droveway.operators.boundaries import containing_shapes, usable_shapes
 from droveway.operators.components import connected_components
-from droveway.operators.grouping import summarize
 from droveway.operators.identifiers import held_identifiers
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint
 from droveway.vocabulary import FARM_ID_COLUMNS
 
 

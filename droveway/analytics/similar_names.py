@@ -9,11 +9,11 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint
 from droveway.functions.text import folded_text
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint
 
 
 def similar_names(enterprises: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from droveway.analytics.flows import with_heads
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint
 from droveway.functions.livestock import site_of
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint
 
 # 2**14 registers give a sketch a standard error of 0.8 percent; small sets are counted almost exactly.
 SKETCH_BITS = 14

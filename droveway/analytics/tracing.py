@@ -5,10 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from droveway.analytics.places import farm_places
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import site_of
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint, checkpoint_and_measure
 
 _BEFORE_ALL_DAYS = -(2**31) + 1
 

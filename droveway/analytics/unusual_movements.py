@@ -8,10 +8,10 @@ a first movement is odd only if it would be odd for anybody.
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import attach, lookup
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import site_of, total_heads
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import attach, lookup
-from droveway.sources.scratch import checkpoint, checkpoint_and_measure
 
 ASPECTS = ("size", "herd_mix", "partner", "season")
 
@@ -24,11 +24,10 @@ _UNITS = 1_000_000
 
 def score_movements(movements: DataFrame) -> DataFrame:
     """Per movement: each aspect's surprise in standard deviations, the highest as ``score``, and its ``reason``."""
-    traits = checkpoint(_traits(movements))
-    sender, peers = ["origin_type", "site_id"], ["origin_type"]
-    category = ["aspect", "category"]
+    traits = _traits(movements)
+    sender, peers, category = ["origin_type", "site_id"], ["origin_type"], ["aspect", "category"]
     own = checkpoint(summarize(traits, [*sender, *category], own="sum(weight)"))
-    senders = summarize(own.where("aspect = 'size'"), sender, own_total="sum(own)")
+    senders = summarize(own.where(f"aspect = {ASPECTS.index('size')}"), sender, own_total="sum(own)")
     habits = lookup(own, senders, sender)
     habits = lookup(habits, summarize(own, [*peers, *category], peer="sum(own)"), [*peers, *category])
     habits = attach(habits, summarize(senders, peers, peer_total="sum(own_total)"), peers)
@@ -41,7 +40,7 @@ def score_movements(movements: DataFrame) -> DataFrame:
         summarize(
             lookup(traits, habits, [*sender, *category], "inner"),
             ["movement_id"],
-            **{aspect: f"sum(IF(aspect = '{aspect}', {surprise}, 0)) / {_UNITS}" for aspect in ASPECTS},
+            **{aspect: f"sum(IF(aspect = {i}, {surprise}, 0)) / {_UNITS}" for i, aspect in enumerate(ASPECTS)},
         ),
         *(f"round(coalesce({moment}({aspect}), 0D), 6)" for aspect in ASPECTS for moment in ("avg", "stddev_pop")),
     )
@@ -69,11 +68,10 @@ def _traits(movements: DataFrame) -> DataFrame:
     ).selectExpr("*", f"{total_heads()} AS heads")
 
     def trait(aspect: str, category: str, share: str = "1") -> str:
-        return f"""struct('{aspect}' AS aspect, coalesce(string({category}), '') AS category,
-                          bigint({_UNITS} * {share}) AS weight)"""
+        weight = f"bigint({_UNITS} * {share})"
+        return f"struct({ASPECTS.index(aspect)} AS aspect, xxhash64({category}) AS category, {weight} AS weight)"
 
-    in_class = total_heads("filter(herd, entry -> entry.label <=> label).amount")
-    classes = f"transform(array_distinct(herd.label), label -> {trait('herd_mix', 'label', f'({in_class} / heads)')})"
+    classes = f"transform(herd, entry -> {trait('herd_mix', 'entry.label', '(entry.amount / heads)')})"
     others = [trait("size", "floor(log2(heads))"), trait("partner", "partner"), trait("season", "month(move_date)")]
     return described.selectExpr(
         "movement_id", "origin_type", "site_id", f"inline(concat(array({', '.join(others)}), {classes}))"

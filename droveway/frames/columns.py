@@ -1,11 +1,14 @@
-"""Applying a value rule to many columns at once."""
+"""Cleaning, adding and replacing columns, and fitting a table to a declared schema."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from droveway.functions.sql import quoted, text_array
 
+QUOTES = "'\""
+
 
 def clean_columns(
     rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str], filtered_later: bool = True
@@ -35,3 +38,23 @@ def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
 def with_absent(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add, as null text, those of the columns that the table lacks."""
     return rows.selectExpr("*", *(f"string(NULL) AS {column}" for column in columns if column not in rows.columns))
+
+
+def tidy_name(column: str) -> str:
+    """A column name without quotes and outer white space."""
+    return column.translate(str.maketrans("", "", QUOTES)).strip()
+
+
+def conform(table: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns in their types, null where absent, followed by any others the table has."""
+    found = {tidy_name(column): quoted(column) for column in table.columns}
+    declared = [
+        f"CAST({found.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for field in schema
+    ]
+    return table.selectExpr(*declared, *(f"{column} AS {quoted(name)}" for name, column in found.items()))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser recognises as such."""
+    return conform(spark.range(0).limit(0).select(), schema)

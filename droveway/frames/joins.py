@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from droveway.sources.scratch import checkpoint_and_measure
+from droveway.frames.scratch import checkpoint_and_measure
 
-# The tables joined here have rows of a few hundred bytes at most, so a broadcast stays below about 50 MB.
-BROADCAST_ROWS = 100_000
+# The tables joined here have rows of a few hundred bytes at most, so a broadcast stays below about 100 MB.
+BROADCAST_ROWS = 250_000
 
 
 def lookup(

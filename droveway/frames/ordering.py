@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.sql import listed
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint_and_measure
 
 BLOCK_BITS = 16
 

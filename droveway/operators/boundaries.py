@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from droveway.frames.columns import with_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.geometry import edges, edges_cross, is_closed_ring, polygon_contains, turn
 from droveway.functions.numbers import integer_code
 from droveway.functions.projection import BOGOTA_ZONE, TransverseMercator
 from droveway.functions.sql import first_that_applies
-from droveway.operators.columns import with_columns
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint, checkpoint_and_measure
 
 # A ring that encloses fewer square degrees than this is a line.
 FLAT_AREA = 1e-10

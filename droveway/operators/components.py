@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import as_parquet, checkpoint
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import as_parquet, checkpoint
 
 # Contraction goes on until this few edges are left, 16 MB of them; one task then joins up the remainder.
 REMAINING_EDGES = 1_000_000

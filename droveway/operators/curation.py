@@ -4,14 +4,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import with_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import attach
+from droveway.frames.scratch import checkpoint
 from droveway.functions.dates import file_year
 from droveway.functions.sql import first_that_applies, literal, literals, text_array
 from droveway.functions.text import clean_text
-from droveway.operators.columns import with_columns
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import attach
 from droveway.operators.standardize import coerce_codes
-from droveway.sources.scratch import checkpoint
 from droveway.vocabulary import COUNT_COLUMNS, PERMIT_VALUES, SPECIES
 
 IS_TRACED_SPECIES = f"coalesce(species IN ({literals(SPECIES)}), false)"

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.livestock import both_sides
 from droveway.functions.sql import literal
-from droveway.operators.grouping import summarize
 from droveway.operators.identifiers import enterprise_index, farm_index
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import checkpoint_and_measure
 from droveway.vocabulary import SIDES, UNIT_ID_KIND
 
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns, with_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.ordering import first_per_key
+from droveway.frames.scratch import checkpoint
 from droveway.functions.livestock import type_name
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import first_that_applies, literals, matches
-from droveway.operators.columns import clean_columns, with_columns
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.operators.ordering import first_per_key
-from droveway.sources.scratch import checkpoint
 from droveway.vocabulary import DIRECTORY_TYPES
 
 _KEY = ["site_type", "unit_id"]

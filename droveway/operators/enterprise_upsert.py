@@ -9,19 +9,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns, conform
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.ordering import number_rows, with_previous
+from droveway.frames.scratch import checkpoint
 from droveway.functions.livestock import type_name
 from droveway.functions.numbers import clean_id, coordinate, integer_code
 from droveway.functions.sql import all_that_apply, first_that_applies, listed, literal, literals
 from droveway.functions.text import clean_text
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
 from droveway.operators.identifiers import enterprise_index, place_index
-from droveway.operators.joins import lookup
-from droveway.operators.ordering import number_rows, with_previous
 from droveway.operators.upsert import Upsert, next_log
 from droveway.schemas import ENTERPRISE_FEED, LONG, TEXT, schema
-from droveway.sources.scratch import checkpoint
-from droveway.sources.tables import conform
 from droveway.vocabulary import DIRECTORY_TYPES, UNIT_ID_KIND, VALUE_CHAIN
 
 INDEX = schema(site_type=TEXT, unit_id=TEXT, enterprise_id=LONG)

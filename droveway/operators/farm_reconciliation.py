@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.ordering import first_per_code
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import literal
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
 from droveway.operators.identifiers import held_identifiers, place_index
-from droveway.operators.joins import lookup
-from droveway.operators.ordering import first_per_code
 from droveway.vocabulary import FARM_ID_COLUMNS, UNKNOWN_ADM3
 
 _CODES = ("sit_code", "producer_id", "adm3")

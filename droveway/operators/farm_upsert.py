@@ -11,19 +11,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns, conform
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.ordering import number_rows, with_previous
+from droveway.frames.scratch import checkpoint
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import first_that_applies, listed, literal
-from droveway.operators.columns import clean_columns
 from droveway.operators.first_claims import winning_rows
-from droveway.operators.grouping import summarize
 from droveway.operators.identifiers import farm_index, held_identifiers, place_index
-from droveway.operators.joins import lookup
-from droveway.operators.ordering import number_rows, with_previous
 from droveway.operators.upsert import Upsert, next_log
 from droveway.schemas import FARM_FEED, LONG, TEXT, schema
 from droveway.session import concurrently
-from droveway.sources.scratch import checkpoint
-from droveway.sources.tables import conform
 from droveway.vocabulary import FARM_ID_COLUMNS, VALUE_CHAIN
 
 INDEX = schema(kind=TEXT, code=TEXT, farm_id=LONG, created_by=LONG)

@@ -10,9 +10,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
-from droveway.sources.scratch import as_parquet, checkpoint, checkpoint_and_measure
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import as_parquet, checkpoint, checkpoint_and_measure
 
 ROWS_PER_TASK = 250_000
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import literal
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
 from droveway.vocabulary import ENTERPRISE_TYPES
 
 

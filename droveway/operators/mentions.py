@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.ordering import first_per_key
 from droveway.functions.livestock import both_sides
-from droveway.operators.ordering import first_per_key
 
 
 def movement_sides(movements: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
 from droveway.functions.dates import date_from_text
 from droveway.functions.livestock import has_head_count, head_counts, herd, total_heads, type_name
 from droveway.functions.numbers import clean_id, is_number
 from droveway.functions.sql import literals, text_array
 from droveway.functions.text import clean_text, is_blank
-from droveway.operators.columns import clean_columns
-from droveway.operators.grouping import summarize
 from droveway.schemas import MOVEMENT_FIELDS
 from droveway.vocabulary import ID_COLUMNS, PLACE_CODE_COLUMNS
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import BROADCAST_ROWS, lookup
+from droveway.frames.ordering import number_rows
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import herd
 from droveway.functions.sql import first_that_applies, literals, quoted
 from droveway.operators.endpoints import resolve_sites
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import BROADCAST_ROWS, lookup
 from droveway.operators.movement_feed import count_columns, parse_feed
-from droveway.operators.ordering import number_rows
-from droveway.sources.scratch import checkpoint, checkpoint_and_measure
 from droveway.vocabulary import SIDES, SITE_TYPES, SPECIES
 
 IS_ERROR = "outcome NOT IN ('inserted', 'existing')"

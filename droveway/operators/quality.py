@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns, with_absent
+from droveway.frames.grouping import summarize
 from droveway.functions.livestock import site_type
 from droveway.functions.sql import first_that_applies
 from droveway.functions.text import is_blank
-from droveway.operators.columns import clean_columns, with_absent
-from droveway.operators.grouping import summarize
 from droveway.vocabulary import SITE_CODE_COLUMNS, SourceProfile
 
 _TYPE_COLUMNS = SourceProfile._fields

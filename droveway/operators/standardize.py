@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns, with_absent, with_columns
 from droveway.functions.dates import date_from_parts, file_year
 from droveway.functions.livestock import species_name
 from droveway.functions.numbers import integer_code
 from droveway.functions.text import fold, folded_text
-from droveway.operators.columns import clean_columns, with_absent, with_columns
 from droveway.vocabulary import CODE_COLUMNS, COUNT_COLUMNS, DELIVERED_COLUMNS, PERMIT_VALUES, SIDES, UNKNOWN_ADM3
 
 _FOLDED_TOGETHER = ("origin_type", "dest_type", *CODE_COLUMNS)

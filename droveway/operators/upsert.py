@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from droveway.operators.grouping import summarize
+from droveway.frames.grouping import summarize
 
 IS_REJECTED = "outcome NOT IN ('created', 'updated', 'unchanged')"
 

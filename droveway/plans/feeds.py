@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from droveway import schemas
-from droveway.operators.ordering import FileOrder
+from droveway.frames.columns import conform
+from droveway.frames.ordering import FileOrder
 from droveway.sources.csv_feeds import read_csv_feed
 from droveway.sources.filesystem import Folder
 from droveway.sources.store import Store
-from droveway.sources.tables import conform, read_movement_feed, read_tables
+from droveway.sources.tables import read_if_present, read_movement_feed
 
 
 class Feeds(NamedTuple):
@@ -24,7 +25,8 @@ class Feeds(NamedTuple):
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Feeds that were prepared elsewhere: the folder's three feed tables, or else its subfolders of CSV files."""
     if Folder(spark, folder).exists("movement_feed.parquet"):
-        return Feeds(*read_tables(spark, folder, "farm_feed", "enterprise_feed"), read_movement_feed(spark, folder))
+        farms, enterprises = (read_if_present(spark, folder, name) for name in ("farm_feed", "enterprise_feed"))
+        return Feeds(farms, enterprises, read_movement_feed(spark, folder))
     return Feeds(
         read_csv_feed(spark, f"{folder}/farms", schemas.FARM_FEED),
         read_csv_feed(spark, f"{folder}/enterprise", schemas.ENTERPRISE_FEED),

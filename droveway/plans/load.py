@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from droveway import schemas
+from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import literal
 from droveway.operators import movement_load
 from droveway.operators.enterprise_upsert import upsert_enterprises
@@ -18,7 +19,6 @@ from droveway.operators.movement_load import IS_ERROR, rejected_rows
 from droveway.operators.upsert import IS_REJECTED, Upsert, new_log, upsert_report
 from droveway.session import concurrently
 from droveway.sources.registry import Registry, next_id
-from droveway.sources.scratch import checkpoint
 from droveway.sources.store import Output, Outputs, Store
 from droveway.vocabulary import DEFAULT_SOURCE
 

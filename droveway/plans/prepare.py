@@ -7,14 +7,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import conform, with_columns
 from droveway.functions.dates import file_year
 from droveway.operators import curation, mentions, quality
-from droveway.operators.columns import with_columns
 from droveway.operators.standardize import standardize
 from droveway.schemas import VALID_PERMITS
 from droveway.sources.permit_files import PermitFiles
 from droveway.sources.store import Output, Store
-from droveway.sources.tables import conform
 from droveway.vocabulary import SourceProfile
 
 logger = logging.getLogger(__name__)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
+from droveway.frames.scratch import checkpoint
 from droveway.operators import enterprise_reconciliation, farm_reconciliation
 from droveway.operators.boundaries import municipality_centroids
 from droveway.session import concurrently
 from droveway.sources.directories import read_directory
 from droveway.sources.registry import Registry
-from droveway.sources.scratch import checkpoint
 from droveway.sources.store import Output, Outputs, Store
 
 

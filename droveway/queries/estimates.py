@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway.analytics import destination_type, farm_segments, profiles, suppliers
 from droveway.analytics.outflow_forecast import forecast_outflow
 from droveway.analytics.unusual_movements import score_movements
+from droveway.frames.scratch import checkpoint
 from droveway.queries.trial import saved
-from droveway.sources.scratch import checkpoint
 from droveway.sources.tables import read_spread, read_table, read_tables
 
 logger = logging.getLogger(__name__)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from droveway.analytics import load_audits
 from droveway.analytics.flows import with_heads
+from droveway.frames.columns import clean_columns, with_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.scratch import new_folder
 from droveway.functions.numbers import clean_id
 from droveway.operators import endpoints, movement_feed, movement_load
-from droveway.operators.columns import clean_columns, with_columns
-from droveway.operators.grouping import summarize
 from droveway.plans.feeds import read_feeds
 from droveway.plans.load import Loader
 from droveway.queries.trial import saved, trial_loader, trial_store
 from droveway.sources.registry import Registry
-from droveway.sources.scratch import new_folder
 from droveway.sources.tables import read_movement_feed, read_table, read_tables
 from droveway.vocabulary import ID_COLUMNS
 

@@ -5,15 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway.analytics.flows import with_heads
-from droveway.operators.grouping import summarize
+from droveway.frames.columns import empty_table
+from droveway.frames.grouping import summarize
+from droveway.frames.scratch import new_folder
 from droveway.operators.movement_load import IS_ERROR
 from droveway.operators.upsert import IS_REJECTED
 from droveway.plans.load import RegistryLoad
 from droveway.plans.run import Run
 from droveway.schemas import LONG, TEXT, schema
 from droveway.sources.registry import Registry
-from droveway.sources.scratch import new_folder
-from droveway.sources.tables import empty_table
 from droveway.vocabulary import DEFAULT_SOURCE
 
 _YEARLY_COUNTS = {

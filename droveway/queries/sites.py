@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from droveway.analytics import registry_audits
 from droveway.analytics.similar_names import similar_names
+from droveway.frames.columns import clean_columns
+from droveway.frames.scratch import checkpoint
 from droveway.functions.numbers import coordinate
 from droveway.operators import enterprise_reconciliation, farm_reconciliation, identifiers, upsert
-from droveway.operators.columns import clean_columns
 from droveway.operators.enterprise_upsert import VALUES
 from droveway.operators.upsert import site_reference
 from droveway.plans import reconcile
 from droveway.queries.trial import saved, trial_loader, trial_registry, trial_store
 from droveway.sources.directories import read_directory
-from droveway.sources.scratch import checkpoint
 from droveway.sources.store import Output
-from droveway.sources.tables import read_table, read_tables
+from droveway.sources.tables import read_if_present, read_table, read_tables
 
 FARM_IDENTIFIERS = f"array_join({identifiers.identifier_list()}, ',') AS identifiers"
 
@@ -37,7 +37,7 @@ def enterprise_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4 for farms: those that the registry lacks, once each, saved along with their audits."""
-    outputs = reconcile.farm_outputs(read_table(spark, data_dir, "farm_feed"), trial_registry(spark, data_dir))
+    outputs = reconcile.farm_outputs(read_if_present(spark, data_dir, "farm_feed"), trial_registry(spark, data_dir))
     return trial_store(spark).save(outputs)["new_farms"].drop("source_file")
 
 
@@ -79,7 +79,7 @@ def dropped_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reconciled_enterprises(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     gazetteer = reconcile.Gazetteer(spark, data_dir, trial_registry(spark, data_dir))
-    mentions = read_table(spark, data_dir, "enterprise_feed")
+    mentions = read_if_present(spark, data_dir, "enterprise_feed")
     return trial_store(spark).save(reconcile.enterprise_outputs(mentions, gazetteer))
 
 

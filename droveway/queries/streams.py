@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from droveway.frames.scratch import new_folder
 from droveway.functions.livestock import site_of, total_heads
 from droveway.operators.enterprise_upsert import VALUES
 from droveway.operators.upsert import site_reference
 from droveway.queries.sites import FARM_IDENTIFIERS
 from droveway.queries.trial import trial_registry
 from droveway.sources.lines import archived_lines
-from droveway.sources.scratch import new_folder
 from droveway.sources.tables import read_spread, read_table
 from droveway.streaming.backfill import backfill, backfill_files
 from droveway.streaming.movements import QuickResaleStream, WeeklyArrivalStream

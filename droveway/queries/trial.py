@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from droveway.frames.scratch import new_folder
 from droveway.plans.load import Loader
 from droveway.sources.registry import Registry
-from droveway.sources.scratch import new_folder
 from droveway.sources.store import Output, Store
 
 

@@ -6,14 +6,14 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from droveway.frames.columns import QUOTES, conform, empty_table
+from droveway.frames.grouping import summarize
+from droveway.frames.ordering import FileOrder
 from droveway.functions.sql import literal, literals
 from droveway.functions.text import trim
-from droveway.operators.grouping import summarize
-from droveway.operators.ordering import FileOrder
 from droveway.sources.delimited import DelimitedFiles
 from droveway.sources.filesystem import Folder
 from droveway.sources.lines import folder_lines
-from droveway.sources.tables import QUOTES, conform, empty_table
 from droveway.vocabulary import FEED_HEADERS
 
 logger = logging.getLogger(__name__)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from droveway import schemas
+from droveway.frames.columns import conform, empty_table
 from droveway.functions.sql import quoted
 from droveway.sources.filesystem import Folder, escape_glob
-from droveway.sources.tables import conform, empty_table
 
 # RFC 4180 quoting, and no trimming: Spark's writer would otherwise strip white space around values.
 _FORMAT = {

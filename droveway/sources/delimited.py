@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.grouping import summarize
+from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import literal, matches, quoted
-from droveway.operators.grouping import summarize
-from droveway.sources.scratch import checkpoint
 
 # A field that starts with a quote may hold separators and doubled quotes. No field spans lines.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from droveway.frames.columns import empty_table
 from droveway.functions.numbers import clean_id, coordinate
 from droveway.functions.sql import literal, literals
 from droveway.functions.text import clean_text, trim
@@ -9,7 +10,7 @@ from droveway.schemas import LINES
 from droveway.sources.delimited import DelimitedFiles
 from droveway.sources.filesystem import Folder
 from droveway.sources.lines import archived_lines, folder_lines
-from droveway.sources.tables import empty_table, read_table
+from droveway.sources.tables import read_table
 from droveway.vocabulary import DIRECTORY_HEADERS, DirectoryHeaders
 
 _IS_DIRECTORY = f"file_name IN ({literals(f'{site_type}.txt' for site_type in DIRECTORY_HEADERS)})"

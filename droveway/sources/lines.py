@@ -8,10 +8,10 @@ A delivery is either a folder of files or an archive of them: a Parquet table wi
 
 from pyspark.sql import DataFrame, SparkSession
 
+from droveway.frames.ordering import block_of
+from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import literal
-from droveway.operators.ordering import block_of
 from droveway.sources.filesystem import Folder
-from droveway.sources.scratch import checkpoint
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 

@@ -5,10 +5,11 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
+from droveway.frames.columns import empty_table
 from droveway.session import concurrently
 from droveway.sources.filesystem import Folder
 from droveway.sources.store import Output, Store
-from droveway.sources.tables import empty_table, read_boundaries, read_table
+from droveway.sources.tables import read_boundaries, read_table
 
 _SITE_ID_COLUMNS = {
     "farms": "farm_id",

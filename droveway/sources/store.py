@@ -18,9 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from droveway.frames.columns import empty_table
 from droveway.session import concurrently
 from droveway.sources.filesystem import Folder, escape_glob
-from droveway.sources.tables import empty_table
 
 
 class Output(NamedTuple):

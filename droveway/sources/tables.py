@@ -1,17 +1,14 @@
-"""Parquet tables in a data folder, and fitting a table to a declared schema."""
+"""The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from droveway import schemas
-from droveway.functions.sql import quoted
+from droveway.frames.columns import conform, empty_table
 from droveway.sources.filesystem import Folder
 
 # A typical Parquet row group, which is the least that one task reads.
 _ROW_GROUP_BYTES = 32 * 2**20
 
-QUOTES = "'\""
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -23,6 +20,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for an input that a delivery may lack: then it has no rows."""
+    if Folder(spark, data_dir).exists(f"{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return empty_table(spark, schemas.TABLES[name])
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for work that is costly per row: a table of few row groups is spread over all cores."""
     return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
@@ -51,23 +55,3 @@ def _on_all_cores(table: DataFrame, data_dir: str, name: str) -> DataFrame:
     if Folder(spark, data_dir).size(f"{name}.parquet") >= cores * _ROW_GROUP_BYTES:
         return table
     return table.repartition(cores, table.columns[0])
-
-
-def tidy_name(column: str) -> str:
-    """A column name without quotes and outer white space."""
-    return column.translate(str.maketrans("", "", QUOTES)).strip()
-
-
-def conform(table: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns in their types, null where absent, followed by any others the table has."""
-    found = {tidy_name(column): quoted(column) for column in table.columns}
-    declared = [
-        f"CAST({found.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        for field in schema
-    ]
-    return table.selectExpr(*declared, *(f"{column} AS {quoted(name)}" for name, column in found.items()))
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimiser recognises as such."""
-    return conform(spark.range(0).limit(0).select(), schema)

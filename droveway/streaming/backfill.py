@@ -4,8 +4,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import attach
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import attach
 from droveway.streaming.job import StreamJob
 
 
@@ -28,8 +28,10 @@ def backfill_files(job: StreamJob, lines: DataFrame, batches: int = 3) -> None:
 
 
 def _ranges(table: DataFrame, order: str, batches: int) -> Iterator[DataFrame]:
-    low, high = table.selectExpr(f"min({order})", f"max({order})").first()
-    if low is not None:
-        width = (high - low) // batches + 1
-        for start in range(low, high + 1, width):
-            yield table.where(f"{order} BETWEEN {start} AND {min(start + width - 1, high)}")
+    """Parts of about equal size that together are the whole table."""
+    shares = ", ".join(f"{part / batches}D" for part in range(1, batches + 1))
+    ends = table.selectExpr(f"percentile_approx({order}, array({shares}))").first()[0] or []
+    for end in sorted(set(ends))[:-1]:
+        yield table.where(f"{order} <= {end}")
+        table = table.where(f"{order} > {end}")
+    yield table

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from droveway.operators.grouping import summarize
+from droveway.frames.grouping import summarize
 from droveway.sources.store import Store
 
 

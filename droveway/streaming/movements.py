@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
 from droveway.analytics.flows import with_heads
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.schemas import DATE, INT, LONG
-from droveway.sources.scratch import checkpoint, checkpoint_and_measure
 from droveway.streaming.job import StreamJob, current, revision
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
+from droveway.frames.columns import with_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import attach
+from droveway.frames.scratch import checkpoint
 from droveway.functions.dates import date_from_parts
 from droveway.functions.sql import text_array
 from droveway.operators import curation, quality
-from droveway.operators.columns import with_columns
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import attach
 from droveway.operators.standardize import standardize
 from droveway.plans import prepare
 from droveway.plans.reconcile import Gazetteer
@@ -16,7 +17,6 @@ from droveway.plans.run import STAGES, Run
 from droveway.schemas import DATE, LONG, TEXT
 from droveway.sources.lines import in_reading_order
 from droveway.sources.registry import Registry
-from droveway.sources.scratch import checkpoint
 from droveway.sources.store import Output
 from droveway.streaming.job import StreamJob, current, revision
 from droveway.vocabulary import CODE_COLUMNS, DEFAULT_SOURCE

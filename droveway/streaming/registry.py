@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from droveway import schemas
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
 from droveway.operators import enterprise_upsert, farm_upsert
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import lookup
 from droveway.operators.movement_load import rejected_rows
 from droveway.operators.upsert import IS_REJECTED
 from droveway.plans.load import Loader
 from droveway.schemas import LONG, TEXT
 from droveway.sources.registry import Registry
-from droveway.sources.scratch import checkpoint
 from droveway.sources.store import Store
 from droveway.streaming.job import StreamJob
 from droveway.vocabulary import DEFAULT_SOURCE

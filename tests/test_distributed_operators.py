@@ -5,11 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import BROADCAST_ROWS, lookup
+from droveway.frames.ordering import first_per_code, number_rows, with_previous
 from droveway.operators.components import connected_components
 from droveway.operators.first_claims import winning_rows
-from droveway.operators.grouping import summarize
-from droveway.operators.joins import BROADCAST_ROWS, lookup
-from droveway.operators.ordering import first_per_code, number_rows, with_previous
 from tests.model.graphs import components
 from tests.support import assert_rows
 

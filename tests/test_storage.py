@@ -2,11 +2,12 @@
 
 import pytest
 
+from droveway.frames.columns import conform
+from droveway.frames.scratch import new_folder
 from droveway.schemas import LONG, schema
 from droveway.sources.csv_folder import read_csv_folder, write_csv_folder
-from droveway.sources.scratch import new_folder
 from droveway.sources.store import Output, Store
-from droveway.sources.tables import conform, read_boundaries
+from droveway.sources.tables import read_boundaries
 from tests.examples import write_files
 from tests.support import assert_rows, table
 
