@@ -15,8 +15,8 @@ from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup
 from droveway.frames.scratch import as_parquet, checkpoint
 
-# Contraction goes on until this few edges are left, 16 MB of them; one task then joins up the remainder.
-REMAINING_EDGES = 1_000_000
+# Contraction goes on until this few edges are left, under 2 MB of them; one task then joins up the remainder.
+REMAINING_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, remaining_edges: int = REMAINING_EDGES) -> DataFrame:

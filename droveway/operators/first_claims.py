@@ -14,7 +14,7 @@ from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup
 from droveway.frames.scratch import as_parquet, checkpoint, checkpoint_and_measure
 
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 100_000
 
 
 def winning_rows(claims: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

@@ -19,21 +19,22 @@ def spark():
 
 
 def _data_set(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"], name)
-    if name == "odd" and not folder.is_dir():
-        pytest.skip("the optional data set with extra nulls and repeats is not installed")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def pytest_addoption(parser):
+    parser.addoption("--data-set", help="the folder under TEST_DATA_DIR on which to cross-check the jobs")
+
+
+@pytest.fixture(scope="session")
 def data_dir(request) -> str:
-    """An ordinary data folder, and one with extra nulls, repeated rows and repeated keys."""
-    return _data_set(request.param)
+    """The chosen data folder; by default the one with extra nulls and repeats, where that is installed."""
+    default = "odd" if Path(_data_set("odd")).is_dir() else "sf0.01"
+    return _data_set(request.config.getoption("--data-set") or default)
 
 
 @pytest.fixture(scope="session")
 def plain_data_dir() -> str:
-    """The ordinary data folder alone, for jobs that take long."""
     return _data_set("sf0.01")
 
 

@@ -98,6 +98,8 @@ def contains(polygon, lon, lat):
 
     def winds_around(ring):
         arms = ring - (lon, lat)
+        if (arms.min(axis=0) > 0).any() or (arms.max(axis=0) < 0).any():
+            return False
         return abs(np.arctan2(cross(arms[:-1], arms[1:]), (arms[:-1] * arms[1:]).sum(axis=1)).sum()) > math.pi
 
     return winds_around(polygon[0]) and not any(map(winds_around, polygon[1:]))

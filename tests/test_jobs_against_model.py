@@ -172,20 +172,20 @@ def test_registry_load(spark, data_dir):
     assert_rows(loads.load_registry(spark, data_dir), registry_model.summary(outcomes))
 
 
-def test_second_load_adds_nothing(spark, plain_data_dir):
-    registry, feed, expected = data.registry(plain_data_dir), data.rows(plain_data_dir, "movement_feed"), []
+def test_second_load_adds_nothing(spark, data_dir):
+    registry, feed, expected = data.registry(data_dir), data.rows(data_dir, "movement_feed"), []
     for run_no in (1, 2):
         outcomes = registry.load_movements(feed)
         for name in {row["source_file"] for row in feed}:
             counts = load_counts(row for row in outcomes if row["source_file"] == name)
             expected.append((run_no, name, *counts, len(registry.movements)))
     assert not count_outcomes(outcomes)["inserted"]
-    assert_rows(loads.rerun_load(spark, plain_data_dir), expected)
+    assert_rows(loads.rerun_load(spark, data_dir), expected)
 
 
-def test_interrupted_load_ends_like_an_uninterrupted_one(spark, plain_data_dir):
-    registry, groups = data.registry(plain_data_dir), defaultdict(list)
-    registry.load_movements(data.rows(plain_data_dir, "movement_feed"))
+def test_interrupted_load_ends_like_an_uninterrupted_one(spark, data_dir):
+    registry, groups = data.registry(data_dir), defaultdict(list)
+    registry.load_movements(data.rows(data_dir, "movement_feed"))
     for row in registry.movements:
         year = row["move_date"] and row["move_date"].year
         groups[year, row["species"], row["origin_type"], row["dest_type"]].append(row)
@@ -193,7 +193,7 @@ def test_interrupted_load_ends_like_an_uninterrupted_one(spark, plain_data_dir):
         (*group, len(rows), len({row["permit_id"] for row in rows}), sum(map(values.heads, rows)))
         for group, rows in groups.items()
     ]
-    assert_rows(loads.resume_interrupted_load(spark, plain_data_dir), expected)
+    assert_rows(loads.resume_interrupted_load(spark, data_dir), expected)
 
 
 def test_retry(spark, data_dir):
@@ -214,10 +214,10 @@ def test_whole_run(spark, data_dir):
     assert_rows(runs.permits_to_movements(spark, data_dir), registry_model.summary(outcomes))
 
 
-def test_resumed_run(spark, plain_data_dir):
-    *_, outcomes = model_run(plain_data_dir, data.permits(plain_data_dir))
+def test_resumed_run(spark, data_dir):
+    *_, outcomes = model_run(data_dir, data.permits(data_dir))
     expected = [row | {"heads": values.heads(row)} for row in outcomes if row["outcome"] == "inserted"]
-    assert_rows(runs.resume_from_stage(spark, plain_data_dir), expected)
+    assert_rows(runs.resume_from_stage(spark, data_dir), expected)
 
 
 def test_selected_stages(spark, data_dir):
@@ -232,23 +232,23 @@ def test_selected_stages(spark, data_dir):
     assert_rows(runs.run_selected_stages(spark, data_dir), [(*key, count) for key, count in counts.items()])
 
 
-def test_yearly_runs(spark, plain_data_dir):
-    registry, permits, expected = data.registry(plain_data_dir), data.permits(plain_data_dir), []
+def test_yearly_runs(spark, data_dir):
+    registry, permits, expected = data.registry(data_dir), data.permits(data_dir), []
     for year in sorted({permit["file_year"] for permit in permits}):
         of_year = [permit for permit in permits if permit["file_year"] == year]
-        farms, enterprises, movements = model_run(plain_data_dir, of_year, registry)
+        farms, enterprises, movements = model_run(data_dir, of_year, registry)
         created = count_outcomes(farms)["created"], count_outcomes(enterprises)["created"]
         expected.append((year, *created, *load_counts(movements)))
-    assert_rows(runs.yearly_incremental_runs(spark, plain_data_dir), expected)
+    assert_rows(runs.yearly_incremental_runs(spark, data_dir), expected)
 
 
-def test_streaming_run_equals_one_run_per_batch(spark, plain_data_dir):
-    summary = streams.stream_permits_to_movements(spark, plain_data_dir)
+def test_streaming_run_equals_one_run_per_batch(spark, data_dir):
+    summary = streams.stream_permits_to_movements(spark, data_dir)
     batch_of = {row["source_file"]: row["batch_no"] for row in dicts(summary)}
-    registry, expected = data.registry(plain_data_dir), []
+    registry, expected = data.registry(data_dir), []
     assert set(batch_of.values()) == {0, 1}
     for batch_no in (0, 1):
-        arrived = [row for row in data.permits(plain_data_dir) if batch_of.get(row["file_name"], 0) == batch_no]
-        *_, outcomes = model_run(plain_data_dir, arrived, registry)
+        arrived = [row for row in data.permits(data_dir) if batch_of.get(row["file_name"], 0) == batch_no]
+        *_, outcomes = model_run(data_dir, arrived, registry)
         expected += [row | {"batch_no": batch_no} for row in registry_model.summary(outcomes)]
     assert_rows(summary, expected)

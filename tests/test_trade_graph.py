@@ -36,10 +36,10 @@ AWKWARD = examples.movements(
 
 
 @pytest.fixture(scope="module", params=["data set", "awkward"])
-def folder(request, tmp_path_factory, plain_data_dir):
+def folder(request, tmp_path_factory, data_dir):
     if request.param == "awkward":
         return examples.data_folder(tmp_path_factory.mktemp("graph"), movements=AWKWARD)
-    return plain_data_dir
+    return data_dir
 
 
 def test_forward_trace(spark, folder):
