@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from droveway.analytics.places import farm_places
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import merge_join
 from droveway.frames.scratch import checkpoint_and_measure
 
 _WAVES = 5
@@ -22,7 +22,7 @@ def forecast_outflow(movements: DataFrame, farms: DataFrame, admin_units: DataFr
         ["origin_farm_id AS farm_id", "year(move_date) AS year", "month(move_date) AS month"],
         n="count(*)",
     )
-    placed = lookup(departures, farm_places(farms, admin_units).where("adm1_id IS NOT NULL"), ["farm_id"], "inner")
+    placed = merge_join(departures, farm_places(farms, admin_units).where("adm1_id IS NOT NULL"), ["farm_id"])
     counts, first_year, test_year = checkpoint_and_measure(
         summarize(placed, ["adm1_id", "year", "month"], n="sum(n)"),
         "coalesce(min(year), 1)",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.columns import clean_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import lookup, merge_join
 from droveway.frames.scratch import checkpoint
 from droveway.functions.text import folded_text
 
@@ -67,10 +67,10 @@ def _signatures(names: DataFrame, side: str, share_in_common: Fraction) -> DataF
 
 def _similar_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.numerator, threshold.denominator
-    # The left name is the shorter one, so it needs a larger share of its trigrams in common than the right.
+    # The shorter name needs a larger share of its trigrams in common than the longer.
+    shorter = _signatures(names, "left", 2 * threshold / (1 + threshold))
     candidates = (
-        _signatures(names, "left", 2 * threshold / (1 + threshold))
-        .join(_signatures(names, "right", threshold).hint("merge"), ["adm2_id", "first", "second"])
+        merge_join(shorter, _signatures(names, "right", threshold), ["first", "second", "adm2_id"])
         .where("(left_size, left_name) < (right_size, right_name)")
         .where(f"(1 + least(left_rest, right_rest)) * {above + below} >= (left_size + right_size) * {above}")
         .selectExpr("left_name", "right_name")

@@ -2,8 +2,8 @@
 
 Size, herd mix, partner and season are each described by categories: a band of lot sizes, the classes of animals,
 the destination and the month. A movement's surprise in an aspect is minus the logarithm of how often the sender's
-other movements fall in the same category. Senders with little history borrow from all sites of their type, so
-a first movement is odd only if it would be odd for anybody.
+other movements fall in the same category. Senders with little history borrow from their peers, all sites of their
+type, so a first movement is odd only if it would be odd for anybody.
 """
 
 from pyspark.sql import DataFrame
@@ -15,64 +15,70 @@ from droveway.functions.livestock import site_of, total_heads
 
 ASPECTS = ("size", "herd_mix", "partner", "season")
 
-# How many movements' worth of weight the habits of similar sites have against a sender's own.
-PEER_WEIGHT = 5
-
 # A movement has this many units of weight in each aspect; whole units add up the same in any order.
 _UNITS = 1_000_000
 
+# The habits of a sender's peers count as much as five movements of its own.
+_PEER_WEIGHT = 5 * _UNITS
+
 
 def score_movements(movements: DataFrame) -> DataFrame:
     """Per movement: each aspect's surprise in standard deviations, the highest as ``score``, and its ``reason``."""
-    traits = _traits(movements)
-    sender, peers, category = ["origin_type", "site_id"], ["origin_type"], ["aspect", "category"]
-    own = checkpoint(summarize(traits, [*sender, *category], own="sum(weight)"))
-    senders = summarize(own.where(f"aspect = {ASPECTS.index('size')}"), sender, own_total="sum(own)")
-    habits = lookup(own, senders, sender)
-    habits = lookup(habits, summarize(own, [*peers, *category], peer="sum(own)"), [*peers, *category])
-    habits = attach(habits, summarize(senders, peers, peer_total="sum(own_total)"), peers)
-
-    # The movement itself is taken out of every count, or an outlier would vouch for itself.
-    among_peers = f"(peer - weight + {_UNITS} / 2) / peer_total"
-    likelihood = f"(own - weight + {PEER_WEIGHT * _UNITS} * {among_peers}) / (own_total + {(PEER_WEIGHT - 1) * _UNITS})"
-    surprise = f"bigint(-weight * ln({likelihood}))"
     surprises, *moments = checkpoint_and_measure(
-        summarize(
-            lookup(traits, habits, [*sender, *category], "inner"),
-            ["movement_id"],
-            **{aspect: f"sum(IF(aspect = {i}, {surprise}, 0)) / {_UNITS}" for i, aspect in enumerate(ASPECTS)},
-        ),
+        _surprises(_traits(movements)),
         *(f"round(coalesce({moment}({aspect}), 0D), 6)" for aspect in ASPECTS for moment in ("avg", "stddev_pop")),
     )
-    scores = {
-        aspect: f"coalesce(try_divide({aspect} - {mean}D, {deviation}D), 0D)"
+    scores = (
+        f"coalesce(try_divide({aspect} - {mean}D, {deviation}D), 0D) AS {aspect}_score"
         for aspect, mean, deviation in zip(ASPECTS, moments[::2], moments[1::2])
-    }
-    worst = ", ".join(f"struct({score} AS score, '{aspect}' AS reason)" for aspect, score in scores.items())
-    return surprises.selectExpr(
-        "movement_id",
-        f"greatest({worst}) AS worst",
-        *(f"{score} AS {aspect}_score" for aspect, score in scores.items()),
-    ).selectExpr("movement_id", "worst.*", "* EXCEPT (movement_id, worst)")
+    )
+    reasons = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS reason)" for aspect in ASPECTS)
+    return (
+        surprises.selectExpr("movement_id", *scores)
+        .selectExpr("*", f"greatest({reasons}) AS worst")
+        .selectExpr("movement_id", "worst.*", *(f"{aspect}_score" for aspect in ASPECTS))
+    )
 
 
 def _traits(movements: DataFrame) -> DataFrame:
-    """A row per movement, aspect and category. Only the herd is split over several, by number of animals."""
+    """A row per movement, aspect and category. Only the herd is split over several, by number of animals.
+
+    Peer groups, senders and categories are hashed to numbers, which keeps these many rows small.
+    """
     described = movements.selectExpr(
         "movement_id",
-        "origin_type",
-        f"coalesce({site_of('origin')}, -1) AS site_id",
+        "xxhash64(origin_type) AS peers",
+        f"xxhash64(origin_type, {site_of('origin')}) AS sender",
         f"{site_of('dest')} AS partner",
         "move_date",
         "filter(herd, entry -> entry.amount > 0) AS herd",
     ).selectExpr("*", f"{total_heads()} AS heads")
 
-    def trait(aspect: str, category: str, share: str = "1") -> str:
-        weight = f"bigint({_UNITS} * {share})"
-        return f"struct({ASPECTS.index(aspect)} AS aspect, xxhash64({category}) AS category, {weight} AS weight)"
+    def trait(aspect: str, value: str, share: str = "1") -> str:
+        number = ASPECTS.index(aspect)
+        return f"""struct({number} AS aspect, xxhash64(peers, {number}, {value}) AS category,
+                          bigint({_UNITS} * {share}) AS weight)"""
 
     classes = f"transform(herd, entry -> {trait('herd_mix', 'entry.label', '(entry.amount / heads)')})"
     others = [trait("size", "floor(log2(heads))"), trait("partner", "partner"), trait("season", "month(move_date)")]
     return described.selectExpr(
-        "movement_id", "origin_type", "site_id", f"inline(concat(array({', '.join(others)}), {classes}))"
+        "movement_id", "peers", "sender", f"inline(concat(array({', '.join(others)}), {classes}))"
+    )
+
+
+def _surprises(traits: DataFrame) -> DataFrame:
+    """Per movement, its surprise in each aspect."""
+    own = checkpoint(summarize(traits, ["peers", "sender", "aspect", "category"], own="sum(weight)"))
+    senders = summarize(own.where(f"aspect = {ASPECTS.index('size')}"), ["peers", "sender"], own_total="sum(own)")
+    habits = lookup(own, senders.drop("peers"), ["sender"])
+    habits = lookup(habits, summarize(own, ["category"], peer="sum(own)"), ["category"])
+    habits = attach(habits, summarize(senders, ["peers"], peer_total="sum(own_total)"), ["peers"])
+
+    # The movement itself is taken out of every count, or an outlier would vouch for itself.
+    among_peers = f"(peer - weight + {_UNITS} / 2) / peer_total"
+    likelihood = f"(own - weight + {_PEER_WEIGHT} * {among_peers}) / (own_total - {_UNITS} + {_PEER_WEIGHT})"
+    judged = lookup(traits, habits.drop("peers", "aspect"), ["sender", "category"]).selectExpr(
+        "movement_id", "aspect", f"bigint(-weight * ln({likelihood})) AS surprise"
     )
+    totals = {aspect: f"sum(IF(aspect = {number}, surprise, 0)) / {_UNITS}" for number, aspect in enumerate(ASPECTS)}
+    return summarize(judged, ["movement_id"], **totals)

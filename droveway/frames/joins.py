@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcast nothing by mistake."""
 
 from collections.abc import Sequence
 
@@ -27,7 +27,7 @@ def lookup(
         row_lane = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, hash(row_id), {table_lane})"
     return (
         rows.selectExpr("*", f"{row_lane} AS _lane")
-        .join(table.selectExpr("*", f"{table_lane} AS _lane"), [*keys, "_lane"], how)
+        .join(table.selectExpr("*", f"{table_lane} AS _lane"), ["_lane", *keys], how)
         .drop("_lane")
     )
 
@@ -40,3 +40,11 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     table, size = checkpoint_and_measure(table, "count(*)")
     return lookup(rows, table, keys, how, table_rows=size)
+
+
+def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, on keys whose groups are small.
+
+    Left to itself the planner sizes a few columns of a compressed file far too low, and would broadcast them.
+    """
+    return left.join(right.hint("merge"), list(keys), how)

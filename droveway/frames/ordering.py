@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import lookup, merge_join
 from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.sql import listed
 
@@ -42,7 +42,7 @@ def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
         .selectExpr("_block", f"{first} + sum(count) OVER (ORDER BY _block) - count AS _start")
     )
     number = f"_start + row_number() OVER (PARTITION BY _block ORDER BY row_id) - 1 AS {name}"
-    return blocked.join(starts, "_block").selectExpr("*", number).drop("_block", "_start")
+    return merge_join(blocked, starts, ["_block"]).selectExpr("*", number).drop("_block", "_start")
 
 
 def with_previous(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -53,11 +53,8 @@ def with_previous(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
         key, "_block", f"lag(_last) OVER (PARTITION BY {key} ORDER BY _block) AS _carried"
     )
     previous = f"coalesce(lag({values}) OVER (PARTITION BY {key}, _block ORDER BY row_id), _carried)"
-    return (
-        blocked.join(carried, [key, "_block"])
-        .selectExpr("*", f"{previous} AS previous")
-        .drop("_block", "_carried")
-    )
+    joined = merge_join(blocked, carried, [key, "_block"])
+    return joined.selectExpr("*", f"{previous} AS previous").drop("_block", "_carried")
 
 
 class FileOrder:

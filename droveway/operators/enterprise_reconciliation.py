@@ -26,7 +26,7 @@ def enrich(mentions: DataFrame, directory: DataFrame) -> DataFrame:
     )
     identified = clean_columns(typed, ["unit_id"], clean_id).dropna(subset=_KEY)
     # A few slaughterhouses are on most permits, so mentions are reduced before they meet the directory.
-    enterprises = first_per_key(identified, _KEY, "first_row_id")
+    enterprises = first_per_key(identified, ["unit_id", "site_type"], "first_row_id")
     entries = first_per_key(directory, _KEY, "record_no").drop("record_no")
     return with_columns(
         enterprises.join(entries, _KEY, "left"),

@@ -40,8 +40,8 @@ def outside_catalog(farms: DataFrame, admin_units: DataFrame) -> DataFrame:
 
 def unknown_localities(mentions: DataFrame) -> DataFrame:
     """The mentions, known or new, whose permit gave no usable locality."""
-    cleaned = clean_columns(mentions.selectExpr(*_MENTION), _CODES, clean_id)
-    return cleaned.where(_HAS_UNKNOWN_ADM3).drop("adm3")
+    unknown = clean_columns(mentions.selectExpr(*_MENTION), ["adm3"], clean_id).where(_HAS_UNKNOWN_ADM3)
+    return clean_columns(unknown.drop("adm3"), ["sit_code", "producer_id"], clean_id)
 
 
 def match_report(matched: DataFrame, farms: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.columns import clean_columns, conform
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import lookup, merge_join
 from droveway.frames.ordering import number_rows, with_previous
 from droveway.frames.scratch import checkpoint
 from droveway.functions.numbers import clean_id, integer_code
@@ -95,7 +95,7 @@ def _created_farms(accepted: DataFrame, index: DataFrame, first_id: int) -> Data
     """The rows that create a farm, with its new ``farm_id``."""
     known = lookup(_identifiers(accepted), index, _IDENTIFIER, "left_semi")
     # Of rows with the same identifiers only the first can create a farm.
-    unknown = summarize(accepted.join(known, "row_id", "left_anti"), _CODES, row_id="min(row_id)")
+    unknown = summarize(merge_join(accepted, known, ["row_id"], "left_anti"), _CODES, row_id="min(row_id)")
     keys = ", ".join(f"concat('{kind}:', {column})" for kind, column in FARM_ID_COLUMNS.items())
     claims = checkpoint(unknown.selectExpr("*", f"array_compact(array({keys})) AS keys"))
     return number_rows(winning_rows(claims), "farm_id", first_id)
@@ -107,14 +107,14 @@ def _with_farm(accepted: DataFrame, index: DataFrame) -> DataFrame:
         "created_by IS NULL OR created_by <= row_id"
     )
     best = summarize(found, ["row_id"], farm_id="min_by(farm_id, trust)", created_by="min_by(created_by, trust)")
-    return accepted.drop("rejection").join(best, "row_id")
+    return merge_join(accepted.drop("rejection"), best, ["row_id"])
 
 
 def _gains(placed: DataFrame, farms: DataFrame) -> DataFrame:
     """Per row that is the first to bring its farm an identifier: those identifiers, as ``gained``."""
     holding = ["farm_id", *_IDENTIFIER]
     brought = summarize(_identifiers(placed, "farm_id"), holding, row_id="min(row_id)")
-    lacking = brought.join(held_identifiers(farms, "farm_id"), holding, "left_anti")
+    lacking = merge_join(brought, held_identifiers(farms, "farm_id"), holding, "left_anti")
     return summarize(lacking, ["row_id"], gained="collect_list(struct(kind, code))")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import BROADCAST_ROWS, lookup
+from droveway.frames.joins import BROADCAST_ROWS, lookup, merge_join
 from droveway.frames.ordering import number_rows
 from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import herd
@@ -96,9 +96,9 @@ def _taken_ids(rows: DataFrame, stored_days: DataFrame) -> DataFrame:
         row_id=f"min({valid_row})",
         day=f"min_by({_DAY}, {valid_row})",
     )
-    by_id = summarize(
-        claims, ["permit_id"], claims="sort_array(collect_list(struct(row_id, day, first_day, last_day)))"
-    ).join(summarize(stored_days, ["permit_id"], stored="collect_set(day)"), "permit_id", "left")
+    in_order = "sort_array(collect_list(struct(row_id, day, first_day, last_day)))"
+    stored = summarize(stored_days, ["permit_id"], stored="collect_set(day)")
+    by_id = merge_join(summarize(claims, ["permit_id"], claims=in_order), stored, ["permit_id"], "left")
 
     in_store = "coalesce(exists(stored, day -> day >= claim.first_day AND day <= claim.last_day), false)"
     in_period = "earlier -> earlier.day >= claim.first_day AND earlier.day <= claim.last_day"
@@ -123,7 +123,7 @@ def already_loaded(feed: DataFrame, stored: DataFrame) -> DataFrame:
     parsed = checkpoint(parse_feed(feed).selectExpr("row_id", "source_file", "permit_id", "move_date"))
     rows, stored_days = _with_periods(parsed, stored)
     per_day = summarize(stored_days, ["permit_id", "day"], copies="count(*)")
-    in_period = rows.selectExpr(*_CLAIM).distinct().join(per_day, "permit_id")
+    in_period = merge_join(rows.selectExpr(*_CLAIM).distinct(), per_day, ["permit_id"])
     copies = summarize(
         in_period.where("day BETWEEN first_day AND last_day"), _CLAIM, stored_copies="sum(copies)"
     )
@@ -141,7 +141,7 @@ def movement_records(feed: DataFrame, judged: DataFrame, source_id: int, first_i
         for side in SIDES
         for entity, comparison in (("farm", "="), ("enterprise", "!="))
     )
-    return inserted.join(herds, "row_id").selectExpr(
+    return merge_join(inserted, herds, ["row_id"]).selectExpr(
         "row_id",
         "movement_id",
         "permit_id",
@@ -157,7 +157,7 @@ def movement_records(feed: DataFrame, judged: DataFrame, source_id: int, first_i
 
 def rejected_rows(feed: DataFrame, failures: DataFrame) -> DataFrame:
     """The failed rows of any feed as they were delivered, with the ``outcome`` that says why."""
-    return feed.join(failures.selectExpr("row_id", "outcome AS _reason"), "row_id").selectExpr(
+    return merge_join(feed, failures.selectExpr("row_id", "outcome AS _reason"), ["row_id"]).selectExpr(
         *(quoted(column) for column in feed.columns if column != "outcome"), "_reason AS outcome"
     )
 

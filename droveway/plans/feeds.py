@@ -11,7 +11,7 @@ from droveway.frames.ordering import FileOrder
 from droveway.sources.csv_feeds import read_csv_feed
 from droveway.sources.filesystem import Folder
 from droveway.sources.store import Store
-from droveway.sources.tables import read_if_present, read_movement_feed
+from droveway.sources.tables import read_movement_feed, read_site_feed
 
 
 class Feeds(NamedTuple):
@@ -25,7 +25,7 @@ class Feeds(NamedTuple):
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Feeds that were prepared elsewhere: the folder's three feed tables, or else its subfolders of CSV files."""
     if Folder(spark, folder).exists("movement_feed.parquet"):
-        farms, enterprises = (read_if_present(spark, folder, name) for name in ("farm_feed", "enterprise_feed"))
+        farms, enterprises = (read_site_feed(spark, folder, name) for name in ("farm_feed", "enterprise_feed"))
         return Feeds(farms, enterprises, read_movement_feed(spark, folder))
     return Feeds(
         read_csv_feed(spark, f"{folder}/farms", schemas.FARM_FEED),

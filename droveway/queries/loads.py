@@ -6,6 +6,7 @@ from droveway.analytics import load_audits
 from droveway.analytics.flows import with_heads
 from droveway.frames.columns import clean_columns, with_columns
 from droveway.frames.grouping import summarize
+from droveway.frames.joins import merge_join
 from droveway.frames.scratch import new_folder
 from droveway.functions.numbers import clean_id
 from droveway.operators import endpoints, movement_feed, movement_load
@@ -120,7 +121,7 @@ def retry_rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = loader.rejected_movements(feeds.movements.schema)
     loader.save_sites(feeds.farms, feeds.enterprises)
     retried = loader.save_movements(errors).outcomes.select("row_id", "outcome")
-    return errors.selectExpr("row_id", "outcome AS first_outcome").join(retried, "row_id")
+    return merge_join(errors.selectExpr("row_id", "outcome AS first_outcome"), retried, ["row_id"])
 
 
 def resent_permit_drift(spark: SparkSession, data_dir: str) -> DataFrame:

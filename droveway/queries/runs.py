@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway.analytics.flows import with_heads
 from droveway.frames.columns import empty_table
 from droveway.frames.grouping import summarize
+from droveway.frames.joins import merge_join
 from droveway.frames.scratch import new_folder
 from droveway.operators.movement_load import IS_ERROR
 from droveway.operators.upsert import IS_REJECTED
@@ -52,7 +53,7 @@ def resume_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed = _trial_run(spark, data_dir, workspace)
     added = with_heads(resumed.execute(from_stage=4).movements.records)
     origins = resumed.feeds().movements.selectExpr("row_id", "source_file AS file_name", "record_no")
-    return added.join(origins, "row_id").select(
+    return merge_join(added, origins, ["row_id"]).select(
         "file_name", "record_no", "permit_id", "move_date", "species", "origin_type", "dest_type", "heads"
     )
 

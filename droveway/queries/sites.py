@@ -14,14 +14,14 @@ from droveway.plans import reconcile
 from droveway.queries.trial import saved, trial_loader, trial_registry, trial_store
 from droveway.sources.directories import read_directory
 from droveway.sources.store import Output
-from droveway.sources.tables import read_if_present, read_table, read_tables
+from droveway.sources.tables import read_site_feed, read_spread, read_table, read_tables
 
 FARM_IDENTIFIERS = f"array_join({identifiers.identifier_list()}, ',') AS identifiers"
 
 
 def parse_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enterprise feed's coordinates as numbers, however they were typed."""
-    typed = read_table(spark, data_dir, "enterprise_feed").select("row_id", "lat", "lon")
+    typed = read_site_feed(spark, data_dir, "enterprise_feed").select("row_id", "lat", "lon")
     return clean_columns(typed, ["lat", "lon"], coordinate)
 
 
@@ -37,33 +37,37 @@ def enterprise_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4 for farms: those that the registry lacks, once each, saved along with their audits."""
-    outputs = reconcile.farm_outputs(read_if_present(spark, data_dir, "farm_feed"), trial_registry(spark, data_dir))
+    outputs = reconcile.farm_outputs(read_site_feed(spark, data_dir, "farm_feed"), trial_registry(spark, data_dir))
     return trial_store(spark).save(outputs)["new_farms"].drop("source_file")
 
 
 def farm_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many farm mentions the registry knows and how many new farms remain."""
-    matched = checkpoint(farm_reconciliation.match_mentions(*read_tables(spark, data_dir, "farm_feed", "farms")))
+    matched = checkpoint(_matched_farms(spark, data_dir))
     return saved("farm_report", farm_reconciliation.match_report(matched, farm_reconciliation.new_farms(matched)))
 
 
 def farms_outside_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new farms whose locality the catalog lacks."""
-    feed, farms, admin_units = read_tables(spark, data_dir, "farm_feed", "farms", "admin_units")
-    new_farms = farm_reconciliation.new_farms(farm_reconciliation.match_mentions(feed, farms))
-    outside = checkpoint(farm_reconciliation.outside_catalog(new_farms, admin_units))
+    new_farms = farm_reconciliation.new_farms(_matched_farms(spark, data_dir))
+    outside = farm_reconciliation.outside_catalog(new_farms, read_table(spark, data_dir, "admin_units"))
     return saved("farms_outside_catalog", Output(outside, skip_if_empty=True)).drop("source_file")
 
 
+def _matched_farms(spark: SparkSession, data_dir: str) -> DataFrame:
+    mentions = read_site_feed(spark, data_dir, "farm_feed")
+    return farm_reconciliation.match_mentions(mentions, read_table(spark, data_dir, "farms"))
+
+
 def unknown_adm3_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farm mentions whose permit gave no usable locality."""
-    mentions = read_table(spark, data_dir, "farm_feed")
+    mentions = read_site_feed(spark, data_dir, "farm_feed")
     return saved("farms_without_locality", farm_reconciliation.unknown_localities(mentions))
 
 
 def enrich_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mentioned enterprise with what the directory of its type says about it."""
-    mentions = read_table(spark, data_dir, "enterprise_feed")
+    mentions = read_site_feed(spark, data_dir, "enterprise_feed")
     return enterprise_reconciliation.enrich(mentions, read_directory(spark, data_dir)).drop("source_file")
 
 
@@ -79,7 +83,7 @@ def dropped_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reconciled_enterprises(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     gazetteer = reconcile.Gazetteer(spark, data_dir, trial_registry(spark, data_dir))
-    mentions = read_if_present(spark, data_dir, "enterprise_feed")
+    mentions = read_site_feed(spark, data_dir, "enterprise_feed")
     return trial_store(spark).save(reconcile.enterprise_outputs(mentions, gazetteer))
 
 
@@ -95,7 +99,7 @@ def farm_upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _farm_upsert(spark: SparkSession, data_dir: str) -> upsert.Upsert:
-    return trial_loader(spark, data_dir).save_sites(farms=read_table(spark, data_dir, "farm_feed"))["farm"]
+    return trial_loader(spark, data_dir).save_sites(farms=read_site_feed(spark, data_dir, "farm_feed"))["farm"]
 
 
 def upsert_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +115,14 @@ def enterprise_upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enterprise_upsert(spark: SparkSession, data_dir: str) -> upsert.Upsert:
-    feed = read_table(spark, data_dir, "enterprise_feed")
+    feed = read_site_feed(spark, data_dir, "enterprise_feed")
     return trial_loader(spark, data_dir).save_sites(enterprises=feed)["enterprise"]
 
 
 def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per farm and enterprise file, how many rows would create, update, change nothing or fail."""
-    upserts = trial_loader(spark, data_dir).merge_sites(*read_tables(spark, data_dir, "farm_feed", "enterprise_feed"))
+    feeds = (read_site_feed(spark, data_dir, name) for name in ("farm_feed", "enterprise_feed"))
+    upserts = trial_loader(spark, data_dir).merge_sites(*feeds)
     farms, enterprises = (upsert.upsert_report(result.outcomes, entity) for entity, result in upserts.items())
     return farms.union(enterprises)
 
@@ -130,7 +135,7 @@ def registry_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All farm identifiers, grouped by the farms and feed rows that link them."""
-    return registry_audits.identity_clusters(*read_tables(spark, data_dir, "farms", "farm_feed"))
+    return registry_audits.identity_clusters(*(read_spread(spark, data_dir, name) for name in ("farms", "farm_feed")))
 
 
 def similar_enterprise_names(spark: SparkSession, data_dir: str) -> DataFrame:

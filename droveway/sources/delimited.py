@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
+from droveway.frames.joins import merge_join
 from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import literal, matches, quoted
 
@@ -79,10 +80,9 @@ class DelimitedFiles:
         )
         in_block = "row_number() OVER (PARTITION BY file_name, block ORDER BY line_id) AS in_block"
         fields = (f"get(fields, positions[{i}] - 1) AS {quoted(column)}" for i, column in enumerate(columns))
+        lines = self._lines.where("filled").selectExpr("file_name", "block", "line", in_block)
         return (
-            self._lines.where("filled")
-            .selectExpr("file_name", "block", "line", in_block)
-            .join(blocks, ["file_name", "block"])
+            merge_join(lines, blocks, ["file_name", "block"])
             .selectExpr("file_name", "positions", "records_before + in_block AS record_no", f"{self._fields} AS fields")
             .where("record_no > 0")
             .selectExpr("file_name", "record_no", *fields)

@@ -6,8 +6,9 @@ from droveway import schemas
 from droveway.frames.columns import conform, empty_table
 from droveway.sources.filesystem import Folder
 
-# A typical Parquet row group, which is the least that one task reads.
+# A typical Parquet row group, which is the least that one task reads, and the least that is worth a shuffle.
 _ROW_GROUP_BYTES = 32 * 2**20
+_WORTH_SPREADING_BYTES = 2**19
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,10 +21,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for an input that a delivery may lack: then it has no rows."""
+def read_site_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A farm or enterprise feed. A delivery need not have one; then there are no rows."""
     if Folder(spark, data_dir).exists(f"{name}.parquet"):
-        return read_table(spark, data_dir, name)
+        return read_spread(spark, data_dir, name)
     return empty_table(spark, schemas.TABLES[name])
 
 
@@ -52,6 +53,6 @@ def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _on_all_cores(table: DataFrame, data_dir: str, name: str) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, data_dir).size(f"{name}.parquet") >= cores * _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(cores, table.columns[0])
+    if _WORTH_SPREADING_BYTES <= Folder(spark, data_dir).size(f"{name}.parquet") < cores * _ROW_GROUP_BYTES:
+        return table.repartition(cores, table.columns[0])
+    return table

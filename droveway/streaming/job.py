@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from droveway.frames.grouping import summarize
+from droveway.frames.joins import merge_join
 from droveway.sources.store import Store
 
 
@@ -71,6 +72,6 @@ def revision(rows: DataFrame, batch_no: int) -> DataFrame:
 def current(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest revision of each key; keys are not null."""
     latest = summarize(revisions, keys, batch_no="max(batch_no)")
-    return revisions.join(latest, [*keys, "batch_no"], "left_semi").selectExpr(
+    return merge_join(revisions, latest, [*keys, "batch_no"], "left_semi").selectExpr(
         *(column for column in revisions.columns if column != "batch_no")
     )

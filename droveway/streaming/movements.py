@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway import schemas
 from droveway.analytics.flows import with_heads
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
-from droveway.frames.scratch import checkpoint, checkpoint_and_measure
+from droveway.frames.joins import attach, lookup
+from droveway.frames.scratch import checkpoint
 from droveway.schemas import DATE, INT, LONG
 from droveway.streaming.job import StreamJob, current, revision
 
@@ -45,21 +45,20 @@ class WeeklyArrivalStream(StreamJob):
 class QuickResaleStream(StreamJob):
     """Flags departures from a farm at most ``days`` after other animals arrived there, in any order of arrival.
 
-    Departures and daily arrival totals are kept in tables. A batch has the flags worked out afresh for just
-    the farm days that it bears on. Departures are matched with daily totals, never with single arrivals, so a
-    very busy farm costs no more per movement than any other.
+    Departures and daily arrival totals are kept in tables. A batch has the flags worked out for its own departures
+    and for the earlier ones that its arrivals bear on. Days are matched with days, never movements with movements,
+    so a very busy farm costs no more per movement than any other.
     """
 
-    _FARM_DAY = ["farm_id", "move_date"]
     _ARRIVALS = schemas.schema(farm_id=LONG, arrived_on=DATE, arrivals=LONG, heads=LONG)
-    _DEPARTURES = schemas.schema(movement_id=LONG, farm_id=LONG, move_date=DATE, returns=INT, heads=LONG)
+    _DEPARTURES = schemas.schema(movement_id=LONG, farm_id=LONG, move_date=DATE, returns=INT, heads=LONG, span=LONG)
     _FLAGS = schemas.schema(
         movement_id=LONG, farm_id=LONG, move_date=DATE, arrivals=LONG, heads_in=LONG, days_held=INT, batch_no=LONG
     )
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
-        self._days_after = f"explode(sequence(arrived_on, date_add(arrived_on, {days}))) AS move_date"
+        self.days = days
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = with_heads(stream).where("move_date IS NOT NULL")
@@ -79,37 +78,49 @@ class QuickResaleStream(StreamJob):
             "move_date",
             "int(origin_farm_id <=> dest_farm_id) AS returns",
             "heads",
+            f"{self._span('move_date')} AS span",
         )
-        affected = departures.selectExpr(*self._FARM_DAY).union(arrivals.selectExpr("farm_id", self._days_after))
-        flags = self._flags(
-            affected.distinct(),
-            self.store.appended("departures", self._DEPARTURES).union(departures),
-            self.store.appended("arrivals", self._ARRIVALS).union(arrivals),
-        )
-        tables = {"arrivals": arrivals, "departures": departures, "flags": revision(flags, batch_no)}
-        self.store.save(tables, self.label(batch_no))
+        earlier = self.store.appended("departures", self._DEPARTURES)
+        with self.store.new_version(self.label(batch_no)) as write:
+            new = write({"arrivals": arrivals, "departures": departures})
+            spans = self._by_span(new["arrivals"]).select("farm_id", "span")
+            due = new["departures"].unionByName(attach(earlier, spans, spans.columns, "left_semi"))
+            flags = self._flags(due, self.store.appended("arrivals", self._ARRIVALS).union(new["arrivals"]))
+            write({"flags": revision(flags, batch_no)})
 
     def flags(self) -> DataFrame:
         """Each flagged departure with the arrivals before it, their animals, and the days since the latest."""
         return current(self.store.appended("flags", self._FLAGS), ["movement_id"])
 
-    def _flags(self, farm_days: DataFrame, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
-        farm_days, size = checkpoint_and_measure(farm_days, "count(*)")
+    def _span(self, day: str) -> str:
+        """The calendar is cut into spans so long that an arrival bears on departures in two at most."""
+        return f"floor(unix_date({day}) / {self.days + 1})"
+
+    def _by_span(self, arrivals: DataFrame) -> DataFrame:
+        first, last = self._span("arrived_on"), self._span(f"date_add(arrived_on, {self.days})")
+        return arrivals.selectExpr("*", f"explode(sequence({first}, {last})) AS span")
+
+    def _flags(self, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+        farm_days = departures.select("farm_id", "span", "move_date").distinct()
+        nearby = attach(self._by_span(arrivals), farm_days, ["farm_id", "span"], "inner").selectExpr(
+            "*", "datediff(move_date, arrived_on) AS held"
+        )
         recent = summarize(
-            lookup(arrivals.selectExpr("*", self._days_after), farm_days, self._FARM_DAY, "left_semi", size),
-            self._FARM_DAY,
+            nearby.where(f"held BETWEEN 0 AND {self.days}"),
+            ["farm_id", "move_date"],
             arrivals="sum(arrivals)",
             heads_in="sum(heads)",
-            same_day="sum(IF(arrived_on = move_date, arrivals, 0))",
-            days_since="min(nullif(datediff(move_date, arrived_on), 0))",
+            same_day="sum(IF(held = 0, arrivals, 0))",
+            days_since="min(nullif(held, 0))",
         )
         # A movement from a farm to itself is among that day's arrivals, but is not its own.
         return (
-            lookup(departures, recent, self._FARM_DAY, "inner", size)
+            lookup(departures, recent, ["farm_id", "move_date"], "inner")
             .where("arrivals > returns")
             .selectExpr(
                 "movement_id",
-                *self._FARM_DAY,
+                "farm_id",
+                "move_date",
                 "arrivals - returns AS arrivals",
                 "heads_in - returns * heads AS heads_in",
                 "IF(same_day > returns, 0, days_since) AS days_held",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway import schemas
 from droveway.frames.columns import with_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import attach
+from droveway.frames.joins import attach, merge_join
 from droveway.frames.scratch import checkpoint
 from droveway.functions.dates import date_from_parts
 from droveway.functions.sql import text_array
@@ -66,7 +66,7 @@ class CurationStream(StreamJob):
     row stands for it and whether it is a movement. A batch revises only the entries that it changes.
     """
 
-    _KEY = ["source_file", "fingerprint"]
+    _KEY = ["fingerprint", "source_file"]
     _PERMITS = schemas.schema(
         ["row_id", *_KEY, *curation.PACKED_VALUES], row_id=LONG, move_date=DATE, **dict.fromkeys(CODE_COLUMNS, LONG)
     )
@@ -114,7 +114,7 @@ class CurationStream(StreamJob):
 
     def _with_contents(self) -> DataFrame:
         permits = self.store.appended("permits", self._PERMITS).drop("fingerprint")
-        return curation.unpack(permits.join(self.versions().select("row_id", "copies", "status"), "row_id"))
+        return curation.unpack(merge_join(permits, self.versions().select("row_id", "copies", "status"), ["row_id"]))
 
 
 class RunStream(StreamJob):

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from droveway import schemas
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import lookup, merge_join
 from droveway.operators import enterprise_upsert, farm_upsert
 from droveway.operators.movement_load import rejected_rows
 from droveway.operators.upsert import IS_REJECTED
@@ -135,4 +135,4 @@ class MovementStream(_RegistryStream):
 
     def movements(self) -> DataFrame:
         """The movements that this stream added, each with the ``row_id`` it came from."""
-        return self.registry.added_movements.join(self._read("loaded", self._LOADED), "movement_id")
+        return merge_join(self.registry.added_movements, self._read("loaded", self._LOADED), ["movement_id"])
