@@ -18,6 +18,8 @@ SHARES = {
     "share_to_other": "side = 'origin' AND dest_type NOT IN ('FARM', 'SLAUGHTERHOUSE')",
 }
 
+_FARMS_PER_TASK = 100_000
+
 
 def trade_shares(movements: DataFrame) -> DataFrame:
     """Each farm's turnover, the animals it received and sent, as four shares that add up to 1."""
@@ -32,15 +34,12 @@ def trade_shares(movements: DataFrame) -> DataFrame:
 
 def segment_farms(movements: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
     """Each farm's trade shares with its ``segment`` by k-means, numbered from the one that receives least."""
-    spark = movements.sparkSession
-    # The seeding samples by position, so a rerun gives the same only if rows keep their partition and order.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    farms, farm_count = checkpoint_and_measure(
-        trade_shares(movements).repartition(partitions, "farm_id").sortWithinPartitions("farm_id"), "count(*)"
-    )
+    farms, farm_count = checkpoint_and_measure(trade_shares(movements), "count(*)")
     if not farm_count:
         return farms.selectExpr("*", "0 AS segment")
-    points = farms.select(array_to_vector(F.array(*SHARES)).alias("features"))
+    # The seeding samples by position, so a rerun gives the same only if rows keep their partition and order.
+    arranged = farms.repartition(max(farm_count // _FARMS_PER_TASK, 4), "farm_id").sortWithinPartitions("farm_id")
+    points = arranged.select(array_to_vector(F.array(*SHARES)).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
     distances = ", ".join(
         " + ".join(f"pow({name} - {position}D, 2)" for name, position in zip(SHARES, centre))

@@ -2,7 +2,8 @@
 
 A window partitioned by file or by site would send a hot key's rows through a single task. These operators
 cut the order of arrival into blocks of 65,536 row ids, work within each block, and carry one summary row
-per block across blocks.
+per block across blocks. Spark warns about the two windows here that have no partition key, but they see only
+one short row per block or per file.
 """
 
 from collections.abc import Sequence

@@ -10,6 +10,9 @@ from droveway.functions.sql import literal
 from droveway.operators.identifiers import enterprise_index, farm_index
 from droveway.vocabulary import SIDES, UNIT_ID_KIND
 
+# A side's code columns, in the order in which they are tried, with the index entries that each can match.
+_CAN_MATCH = {"sit": "matched_by = 'sit'", "unit_id": "matched_by = 'unit_id'", "producer": "matched_by != 'sit'"}
+
 
 def site_index(farms: DataFrame, enterprises: DataFrame) -> DataFrame:
     """What a code means on a side of a given type: ``site_type``, ``code``, ``site_id``, ``matched_by``."""
@@ -29,21 +32,20 @@ def site_index(farms: DataFrame, enterprises: DataFrame) -> DataFrame:
 def resolve_sites(movements: DataFrame, farms: DataFrame, enterprises: DataFrame) -> DataFrame:
     """Add ``origin_site``, ``dest_site`` and how each was matched to parsed movements.
 
-    A farm is found by its SIT code or, if that is missing or unknown, by its producer id. An enterprise is
-    found by the producer id under any kind of identifier, a unit id first and its own type next.
+    A farm is found by its SIT code or, if that is missing or unknown, by its producer id. An enterprise is found by
+    its unit id, where the feed has a column for that, or else by the producer id under any kind of identifier: as
+    a unit id first, and among those preferably of the side's own type.
     """
     index, size = checkpoint_and_measure(site_index(farms, enterprises), "count(*)")
-    resolved = movements
+    resolved, results = movements, []
     for side in SIDES:
-        for code, entries in (("sit", "matched_by = 'sit'"), ("producer", "matched_by != 'sit'")):
+        codes = [code for code in _CAN_MATCH if f"{side}_{code}" in movements.columns]
+        for code in codes:
             keys = [f"{side}_type", f"{side}_{code}"]
-            matches = index.where(entries).selectExpr("site_type", "code", "struct(site_id, matched_by)")
-            resolved = lookup(resolved, matches.toDF(*keys, f"{side}_by_{code}"), keys, table_rows=size)
-    results = (
-        f"coalesce({side}_by_sit, {side}_by_producer).{field} AS {side}_{name}"
-        for side in SIDES
-        for field, name in (("site_id", "site"), ("matched_by", "matched_by"))
-    )
+            entries = index.where(_CAN_MATCH[code]).selectExpr("site_type", "code", "struct(site_id, matched_by)")
+            resolved = lookup(resolved, entries.toDF(*keys, f"{side}_by_{code}"), keys, table_rows=size)
+        match = f"coalesce({', '.join(f'{side}_by_{code}' for code in codes)})"
+        results += [f"{match}.site_id AS {side}_site", f"{match}.matched_by AS {side}_matched_by"]
     return resolved.selectExpr(*movements.columns, *results)
 
 

@@ -12,11 +12,15 @@ from droveway.functions.text import clean_text, is_blank
 from droveway.schemas import MOVEMENT_FIELDS
 from droveway.vocabulary import ID_COLUMNS, PLACE_CODE_COLUMNS
 
+# Most feeds give an enterprise's unit id as its producer id, but some have columns for it.
+_UNIT_ID_COLUMNS = ("origin_unit_id", "dest_unit_id")
+
 # What a feed, a curated table or a table of rejected rows may hold besides head counts, and the
 # endings of further headers that describe one side.
 _DESCRIPTIVE_COLUMNS = {
     *MOVEMENT_FIELDS.names,
     *PLACE_CODE_COLUMNS,
+    *_UNIT_ID_COLUMNS,
     *("file_year", "record_no", "outcome", "numero_guia", "site_name"),
 }
 _SIDE_ENDINGS = ("_origen", "_destino")
@@ -32,10 +36,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     ``heads`` is the sum of the valid head counts, and ``has_counts`` says whether there is one.
     """
+    ids = [*ID_COLUMNS, *(column for column in _UNIT_ID_COLUMNS if column in feed.columns)]
     parsed = feed.selectExpr(
         "row_id",
         "source_file",
-        *ID_COLUMNS,
+        *ids,
         f"{date_from_text('string(move_date)')} AS move_date",
         f"{type_name('origin_type')} AS origin_type",
         f"{type_name('dest_type')} AS dest_type",
@@ -43,7 +48,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         f"{has_head_count(count_columns(feed))} AS has_counts",
         f"{total_heads(head_counts(count_columns(feed)))} AS heads",
     )
-    return clean_columns(parsed, ID_COLUMNS, clean_id)
+    return clean_columns(parsed, ids, clean_id)
 
 
 def herd_entries(feed: DataFrame) -> DataFrame:

@@ -45,9 +45,7 @@ class RegistryLoad(NamedTuple):
 class Loader:
     """Loads feeds from one source into a registry, and saves rejected rows and summaries in ``reports``."""
 
-    def __init__(
-        self, registry: Registry, reports: Store, source: str = DEFAULT_SOURCE, now: datetime | None = None
-    ):
+    def __init__(self, registry: Registry, reports: Store, source: str = DEFAULT_SOURCE, now: datetime | None = None):
         self.registry = registry
         self.reports = reports
         self.source = source
@@ -59,9 +57,7 @@ class Loader:
         sites = self.save_sites(farms, enterprises)
         return RegistryLoad(sites, self.save_movements(movements))
 
-    def save_sites(
-        self, farms: DataFrame | None = None, enterprises: DataFrame | None = None
-    ) -> dict[str, Upsert]:
+    def save_sites(self, farms: DataFrame | None = None, enterprises: DataFrame | None = None) -> dict[str, Upsert]:
         """Merge either feed, or both side by side, and publish the next registry tables together."""
         feeds = {entity: feed for entity, feed in (("farm", farms), ("enterprise", enterprises)) if feed is not None}
         if not feeds:
@@ -76,9 +72,7 @@ class Loader:
         saved = self._save_reported(partial(self.registry.changes.save, tables), reports)
         return {entity: upsert._replace(sites=saved[f"{entity}s"]) for entity, upsert in upserts.items()}
 
-    def merge_sites(
-        self, farms: DataFrame | None = None, enterprises: DataFrame | None = None
-    ) -> dict[str, Upsert]:
+    def merge_sites(self, farms: DataFrame | None = None, enterprises: DataFrame | None = None) -> dict[str, Upsert]:
         """What ``save_sites`` would do, without changing the registry."""
         registry, first_id, jobs = self.registry, self.registry.next_site_id(), {}
         if farms is not None:
@@ -117,9 +111,12 @@ class Loader:
         records = movement_load.movement_records(feed, outcomes, source_id, first_id)
         return MovementLoad(outcomes, records, rejected_rows(feed, outcomes.where(IS_ERROR)))
 
-    def save_movements(self, feed: DataFrame) -> MovementLoad:
-        """Append the feed's new movements, and save its ``rejected_movements`` and ``load_summary``."""
-        load = self.judge_movements(feed)
+    def save_movements(self, feed: DataFrame, any_date: bool = False) -> MovementLoad:
+        """Append the feed's new movements, and save its ``rejected_movements`` and ``load_summary``.
+
+        A permit id counts as stored within the period that its file covers or, with ``any_date``, always.
+        """
+        load = self.judge_movements(feed, any_date)
         reports = {"rejected_movements": Output(load.rejected, skip_if_empty=True), "load_summary": load.summary}
         self._save_reported(partial(self.registry.append_movements, load.records), reports)
         return load

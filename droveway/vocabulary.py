@@ -126,6 +126,8 @@ FEED_HEADERS = {
     "SIT_CODE_DESTINO": "dest_sit",
     "PRODUCER_ID_ORIGEN": "origin_producer",
     "PRODUCER_ID_DESTINO": "dest_producer",
+    "PRODUCTIONUNIT_ID_ORIGEN": "origin_unit_id",
+    "PRODUCTIONUNIT_ID_DESTINO": "dest_unit_id",
     "ESPECIE": "species",
     "TIPO": "site_type",
     "PRODUCTIONUNIT_ID": "unit_id",

@@ -83,6 +83,12 @@ def test_sites_are_found_by_their_fallbacks(spark):
     assert_rows(found, origins + [(1, None, 4, "unit_id"), (2, None, 5, "unit_id"), (3, None, 7, "other_kind")])
 
 
+def test_a_unit_id_column_is_tried_before_the_producer_id(spark, tmp_path):
+    load = loader(spark, tmp_path, enterprises=[enterprise(4, "CATTLE_FAIR", "7"), enterprise(5, "CATTLE_FAIR", "1")])
+    rows = feed(spark, feed_row(), feed_row()).selectExpr("*", "row_id AS dest_unit_id")
+    assert column(load.judge_movements(rows).outcomes, "dest_site") == [5, 4]
+
+
 def reused_ids(seed):
     """A feed in which a few ids recur in interleaved files of overlapping periods, and movements stored earlier."""
     generator = random.Random(seed)

@@ -49,6 +49,19 @@ def test_watched_folder_ingests_each_file_once(spark, tmp_path):
     assert_rows(job.header_audit().select("status"), [["complete"], ["unreadable"], ["incomplete"], ["ignored"]])
 
 
+def test_job_with_an_interval_keeps_running(spark, tmp_path):
+    job = IngestStream(spark, str(tmp_path / "job"))
+    query = job.start(watch_folder(spark, write_files(tmp_path / "in", {})), interval="100 milliseconds")
+    try:
+        for arrived, name in enumerate(["a_2023.txt", "a_2024.txt"], 1):
+            write_files(tmp_path, {name: permit_file([permit()])})
+            (tmp_path / "in" / name).hardlink_to(tmp_path / name)
+            query.processAllAvailable()
+            assert job.permits().count() == arrived
+    finally:
+        query.stop()
+
+
 def test_watched_folder_feeds_the_registry(spark, tmp_path):
     registry = examples.registry(spark, tmp_path)
     inbox = write_files(tmp_path / "in", {"a_2024.txt": permit_file([permit(origin_sit="5", origin_producer="6")])})
