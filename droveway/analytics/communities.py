@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from droveway.analytics.networks import trade_links
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import ROW_BYTES, lookup
 from droveway.frames.scratch import as_parquet, checkpoint_and_measure
 
 
@@ -30,9 +30,7 @@ def trade_communities(movements: DataFrame, sweeps: int = 3, min_gain: float = 0
         gain = coarser.modularity - graph.modularity
         if gain > 0:
             merged = moved.selectExpr("node AS community", "community AS merged")
-            membership = graph.join(membership, merged, "community").selectExpr(
-                "node", "degree", "merged AS community"
-            )
+            membership = graph.join(membership, merged, "community").selectExpr("node", "degree", "merged AS community")
             graph = coarser
         if gain < min_gain:
             break
@@ -61,7 +59,7 @@ class _Graph:
 
     def join(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join a table that has at most one row per node."""
-        return lookup(rows, table, [key], "inner", table_rows=self.size)
+        return lookup(rows, table, [key], "inner", table_bytes=self.size * ROW_BYTES)
 
     def singletons(self) -> DataFrame:
         return self.nodes.selectExpr("node", "degree", "node AS community")

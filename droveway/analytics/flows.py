@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from droveway.analytics.places import farm_places
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
-from droveway.frames.scratch import checkpoint_and_measure
+from droveway.frames.joins import checkpoint_and_size, lookup
 from droveway.functions.livestock import both_sides, site_of, total_heads
 from droveway.functions.numbers import integer_code
 from droveway.functions.projection import great_circle_km
@@ -52,12 +51,10 @@ def haul_distances(placed: DataFrame, centroids: DataFrame, admin_units: DataFra
         heads="sum(heads)",
     )
     codes = admin_units.selectExpr("admin_id", f"{integer_code('code')} AS adm2")
-    positions, size = checkpoint_and_measure(
-        codes.join(centroids, "adm2").selectExpr("admin_id", "lat", "lon"), "count(*)"
-    )
+    positions, size = checkpoint_and_size(codes.join(centroids, "adm2").selectExpr("admin_id", "lat", "lon"))
     for side in SIDES:
         key = f"{side}_adm2_id"
-        routes = lookup(routes, positions.toDF(key, f"{side}_lat", f"{side}_lon"), [key], table_rows=size)
+        routes = lookup(routes, positions.toDF(key, f"{side}_lat", f"{side}_lon"), [key], table_bytes=size)
     distance = great_circle_km("origin_lat", "origin_lon", "dest_lat", "dest_lon")
     return summarize(
         routes.selectExpr(*period, "trips", "heads", f"{distance} AS km"),

@@ -22,9 +22,7 @@ def resent_permit_drift(resolved: DataFrame, movements: DataFrame) -> DataFrame:
     contents = movements.selectExpr(
         "*", *(f"{site_of(side)} AS {side}_site" for side in SIDES), f"{total_heads()} AS heads"
     )
-    latest = summarize(
-        contents, ["permit_id"], stored=f"max(struct(movement_id, {', '.join(_COMPARED.values())}))"
-    )
+    latest = summarize(contents, ["permit_id"], stored=f"max(struct(movement_id, {', '.join(_COMPARED.values())}))")
     differences = all_that_apply({name: f"NOT {value} <=> stored.{value}" for name, value in _COMPARED.items()})
     return (
         lookup(resolved, latest, ["permit_id"], "inner")

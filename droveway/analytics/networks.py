@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import checkpoint_and_size, lookup
 from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import site_of, total_heads
 from droveway.operators.components import connected_components
@@ -45,16 +45,15 @@ def site_rank(movements: DataFrame, damping: float = 0.85, tolerance: float = 2e
     stops when several steps together have changed no score by more than ``tolerance`` of its size.
     """
     links = checkpoint(trade_links(movements))
-    shares, link_count = checkpoint_and_measure(
+    shares, size = checkpoint_and_size(
         lookup(links, summarize(links, ["origin"], sent="sum(heads)"), ["origin"]).selectExpr(
             "origin AS site_id", "dest", f"{damping}D * heads / sent AS share"
-        ),
-        "count(*)",
+        )
     )
     ones = checkpoint(links.selectExpr("explode(array(origin, dest)) AS site_id", "1D AS score").distinct())
 
     def contributions(scores: DataFrame) -> DataFrame:
-        passed_on = lookup(scores.hint("shuffle_hash"), shares, ["site_id"], "inner", table_rows=link_count)
+        passed_on = lookup(scores.hint("shuffle_hash"), shares, ["site_id"], "inner", table_bytes=size)
         return ones.union(passed_on.selectExpr("dest", "score * share"))
 
     scores, change = ones, 1.0

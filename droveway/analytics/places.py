@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from droveway.frames.joins import lookup
-from droveway.frames.scratch import checkpoint_and_measure
+from droveway.frames.joins import checkpoint_and_size, lookup
 from droveway.functions.livestock import site_of
 from droveway.vocabulary import SIDES
 
@@ -20,14 +19,13 @@ def with_municipalities(
     movements: DataFrame, farms: DataFrame, enterprises: DataFrame, admin_units: DataFrame
 ) -> DataFrame:
     """Add ``origin_adm2_id`` and ``dest_adm2_id`` to stored movements."""
-    sites, size = checkpoint_and_measure(
+    sites, size = checkpoint_and_size(
         farm_places(farms, admin_units)
         .selectExpr("true AS is_farm", "farm_id", "adm2_id")
-        .union(enterprises.selectExpr("false", "enterprise_id", "adm2_id")),
-        "count(*)",
+        .union(enterprises.selectExpr("false", "enterprise_id", "adm2_id"))
     )
     key = ["is_farm", "site_id"]
     for side in SIDES:
         keyed = movements.selectExpr("*", f"{side}_farm_id IS NOT NULL AS is_farm", f"{site_of(side)} AS site_id")
-        movements = lookup(keyed, sites.toDF(*key, f"{side}_adm2_id"), key, table_rows=size).drop(*key)
+        movements = lookup(keyed, sites.toDF(*key, f"{side}_adm2_id"), key, table_bytes=size).drop(*key)
     return movements

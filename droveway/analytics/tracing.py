@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from droveway.analytics.places import farm_places
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import ROW_BYTES, lookup
 from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import site_of
 
@@ -42,7 +42,8 @@ def trace_back(movements: DataFrame, end_sites: DataFrame) -> DataFrame:
 def farms_of_largest_municipality(farms: DataFrame, admin_units: DataFrame) -> DataFrame:
     """The ids of the farms in the municipality that has most; the lowest municipality id on a tie."""
     places = farm_places(farms, admin_units).where("adm2_id IS NOT NULL")
-    return lookup(places, _most_frequent(places, "adm2_id"), ["adm2_id"], "inner", table_rows=1).select("farm_id")
+    largest = _most_frequent(places, "adm2_id")
+    return lookup(places, largest, ["adm2_id"], "inner", table_bytes=ROW_BYTES).select("farm_id")
 
 
 def busiest_slaughterhouse(movements: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def earliest_arrivals(links: DataFrame, seeds: DataFrame) -> DataFrame:
             return reached.drop("improved")
         frontier = reached.where("improved").selectExpr("site_id AS origin", "day AS since")
         offers = (
-            lookup(links, frontier, ["origin"], "inner", table_rows=improved)
+            lookup(links, frontier, ["origin"], "inner", table_bytes=improved * ROW_BYTES)
             .where("day >= since")
             .selectExpr("dest", "day", str(hop), "NULL")
         )

@@ -6,21 +6,34 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.scratch import checkpoint_and_measure
 
-# The tables joined here have rows of a few hundred bytes at most, so a broadcast stays below about 100 MB.
-BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 32 * 2**20
+
+# What a row of a few numbers takes in a broadcast table. Text is counted on top.
+ROW_BYTES = 80
+
+
+def size_in_bytes(table: DataFrame) -> str:
+    """An aggregate that measures a table of numbers and text, however long the text is."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
+    return f"coalesce(sum({' + '.join([f'{ROW_BYTES}L', *texts])}), 0)"
+
+
+def checkpoint_and_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpointed table and its measured size, for ``lookup``."""
+    return checkpoint_and_measure(table, size_in_bytes(table))
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` on key columns of equal names and types. Null matches nothing.
 
-    The table is broadcast if ``table_rows``, its counted size, allows that. Otherwise the join gets one more
+    The table is broadcast if ``table_bytes``, its measured size, allows that. Otherwise the join gets one more
     key, a hash of the others, which does two things for a shuffle. Rows with a null key are spread by their
     ``row_id`` instead of meeting in one partition. And a table that was just grouped by the keys is exchanged
     again; without that exchange adaptive execution cannot split a hot key's partition.
     """
-    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+    if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
         return rows.join(table.hint("broadcast"), list(keys), how)
     table_lane = row_lane = f"hash({', '.join(keys)})"
     if "row_id" in rows.columns:
@@ -36,10 +49,10 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """``lookup`` in a table that is probably small, such as one with a row per file.
 
     The planner cannot know that about an aggregate and would shuffle ``rows`` before finding out, so the
-    table is computed and counted first.
+    table is computed and measured first.
     """
-    table, size = checkpoint_and_measure(table, "count(*)")
-    return lookup(rows, table, keys, how, table_rows=size)
+    table, size = checkpoint_and_size(table)
+    return lookup(rows, table, keys, how, table_bytes=size)
 
 
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup, merge_join
-from droveway.frames.scratch import checkpoint_and_measure
+from droveway.frames.joins import checkpoint_and_size, lookup, merge_join
 from droveway.functions.sql import listed
 
 BLOCK_BITS = 16
@@ -69,11 +68,11 @@ class FileOrder:
 
     def __init__(self, files: DataFrame):
         numbered = files.selectExpr("source_file", "row_number() OVER (ORDER BY source_file) - 1 AS _file_no")
-        self._files, self._count = checkpoint_and_measure(numbered, "count(*)")
+        self._files, self._size = checkpoint_and_size(numbered)
 
     def number(self, rows: DataFrame, last: str = "false") -> DataFrame:
         """Add ``row_id`` from ``source_file`` and ``record_no``. Rows that meet ``last`` follow their file's others."""
         row_id = f"(2L * _file_no + int({last})) * {2**self._RECORD_BITS} + record_no AS row_id"
-        return lookup(rows, self._files, ["source_file"], table_rows=self._count).selectExpr(
+        return lookup(rows, self._files, ["source_file"], table_bytes=self._size).selectExpr(
             row_id, "* EXCEPT (_file_no)"
         )

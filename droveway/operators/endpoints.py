@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
-from droveway.frames.scratch import checkpoint_and_measure
+from droveway.frames.joins import checkpoint_and_size, lookup
 from droveway.functions.livestock import both_sides
 from droveway.functions.sql import literal
 from droveway.operators.identifiers import enterprise_index, farm_index
@@ -36,14 +35,14 @@ def resolve_sites(movements: DataFrame, farms: DataFrame, enterprises: DataFrame
     its unit id, where the feed has a column for that, or else by the producer id under any kind of identifier: as
     a unit id first, and among those preferably of the side's own type.
     """
-    index, size = checkpoint_and_measure(site_index(farms, enterprises), "count(*)")
+    index, size = checkpoint_and_size(site_index(farms, enterprises))
     resolved, results = movements, []
     for side in SIDES:
         codes = [code for code in _CAN_MATCH if f"{side}_{code}" in movements.columns]
         for code in codes:
             keys = [f"{side}_type", f"{side}_{code}"]
             entries = index.where(_CAN_MATCH[code]).selectExpr("site_type", "code", "struct(site_id, matched_by)")
-            resolved = lookup(resolved, entries.toDF(*keys, f"{side}_by_{code}"), keys, table_rows=size)
+            resolved = lookup(resolved, entries.toDF(*keys, f"{side}_by_{code}"), keys, table_bytes=size)
         match = f"coalesce({', '.join(f'{side}_by_{code}' for code in codes)})"
         results += [f"{match}.site_id AS {side}_site", f"{match}.matched_by AS {side}_matched_by"]
     return resolved.selectExpr(*movements.columns, *results)

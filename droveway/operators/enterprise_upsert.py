@@ -55,9 +55,7 @@ def stored_index(enterprises: DataFrame) -> DataFrame:
     return by_unit_id.selectExpr("lookup_type AS site_type", "code AS unit_id", "enterprise_id")
 
 
-def place_rows(
-    feed: DataFrame, index: DataFrame, admin_units: DataFrame, first_id: int
-) -> tuple[DataFrame, DataFrame]:
+def place_rows(feed: DataFrame, index: DataFrame, admin_units: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
     """The accepted rows, cleaned and with their ``enterprise_id``, and the rejected ones with an ``outcome``.
 
     ``created_by`` is the creating row of an enterprise that the index lacks.

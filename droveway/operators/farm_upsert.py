@@ -72,9 +72,7 @@ def index_entries(creating_rows: DataFrame) -> DataFrame:
 
 
 def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
-    rows = conform(feed, FARM_FEED).selectExpr(
-        "row_id", "source_file", *_CODES, f"{integer_code('adm3')} AS adm3_code"
-    )
+    rows = conform(feed, FARM_FEED).selectExpr("row_id", "source_file", *_CODES, f"{integer_code('adm3')} AS adm3_code")
     located = lookup(clean_columns(rows, _CODES, clean_id), place_index(admin_units, 3), ["adm3_code"])
     rejection = first_that_applies(
         {"unknown_adm3": "adm3_id IS NULL", "no_identifier": f"coalesce({listed(_CODES)}) IS NULL"}

@@ -12,6 +12,8 @@ from droveway.functions.text import clean_text, is_blank
 from droveway.schemas import MOVEMENT_FIELDS
 from droveway.vocabulary import ID_COLUMNS, PLACE_CODE_COLUMNS
 
+MOVE_DATE = f"{date_from_text('string(move_date)')} AS move_date"
+
 # Most feeds give an enterprise's unit id as its producer id, but some have columns for it.
 _UNIT_ID_COLUMNS = ("origin_unit_id", "dest_unit_id")
 
@@ -41,7 +43,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         "row_id",
         "source_file",
         *ids,
-        f"{date_from_text('string(move_date)')} AS move_date",
+        MOVE_DATE,
         f"{type_name('origin_type')} AS origin_type",
         f"{type_name('dest_type')} AS dest_type",
         f"lower({clean_text('species')}) AS species",

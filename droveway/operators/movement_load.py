@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.columns import clean_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import BROADCAST_ROWS, lookup, merge_join
+from droveway.frames.joins import BROADCAST_BYTES, lookup, merge_join, size_in_bytes
 from droveway.frames.ordering import number_rows
 from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import herd
+from droveway.functions.numbers import clean_id
 from droveway.functions.sql import first_that_applies, literals, quoted
 from droveway.operators.endpoints import resolve_sites
-from droveway.operators.movement_feed import count_columns, parse_feed
+from droveway.operators.movement_feed import MOVE_DATE, count_columns, parse_feed
 from droveway.vocabulary import SIDES, SITE_TYPES, SPECIES
 
 IS_ERROR = "outcome NOT IN ('inserted', 'existing')"
@@ -49,10 +51,11 @@ def judge_movements(
     """
     problem = f"{first_that_applies(_PROBLEMS)} AS problem"
     resolved = resolve_sites(parse_feed(feed), farms, enterprises)
-    checked, size = checkpoint_and_measure(resolved.selectExpr("row_id", "source_file", *_VALUES, problem), "count(*)")
-    if size <= BROADCAST_ROWS:
+    checked = resolved.selectExpr("row_id", "source_file", *_VALUES, problem)
+    checked, size = checkpoint_and_measure(checked, size_in_bytes(checked.select("permit_id")))
+    if size <= BROADCAST_BYTES:
         # A small delivery picks its ids out of the stored movements as they are scanned, without shuffling those.
-        stored = lookup(stored, checked.select("permit_id"), ["permit_id"], "left_semi", table_rows=size)
+        stored = lookup(stored, checked.select("permit_id"), ["permit_id"], "left_semi", table_bytes=size)
     rows, stored_days = _with_periods(checked, stored, any_date)
     outcome = "IF(taken_by_store OR taken_by_row < row_id, 'existing', coalesce(problem, 'inserted'))"
     return lookup(rows, _taken_ids(rows, stored_days), _CLAIM).selectExpr(
@@ -71,11 +74,11 @@ def _with_periods(rows: DataFrame, stored: DataFrame, any_date: bool = False) ->
             first_day=f"coalesce(unix_date(min(move_date)), {_FIRST_DAY})",
             last_day=f"coalesce(unix_date(max(move_date)), {_LAST_DAY})",
         )
-        periods, files, first_day, last_day = checkpoint_and_measure(
-            periods, "count(*)", "min(first_day)", "max(last_day)"
+        periods, size, first_day, last_day = checkpoint_and_measure(
+            periods, size_in_bytes(periods), "min(first_day)", "max(last_day)"
         )
-        rows = lookup(rows, periods, ["source_file"], table_rows=files)
-        if files and first_day != _FIRST_DAY:
+        rows = lookup(rows, periods, ["source_file"], table_bytes=size)
+        if first_day not in (None, _FIRST_DAY):
             # Literal bounds reach the scan, so loading one year skips the stored files of all others.
             bounds = f"date_from_unix_date({first_day}) AND date_from_unix_date({last_day})"
             stored = stored.where(f"move_date BETWEEN {bounds}")
@@ -120,16 +123,12 @@ def _taken_ids(rows: DataFrame, stored_days: DataFrame) -> DataFrame:
 
 def already_loaded(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The feed rows whose permit id is stored within their file's period, and how many times it is."""
-    parsed = checkpoint(parse_feed(feed).selectExpr("row_id", "source_file", "permit_id", "move_date"))
-    rows, stored_days = _with_periods(parsed, stored)
+    dated = feed.selectExpr("row_id", "source_file", "permit_id", MOVE_DATE)
+    rows, stored_days = _with_periods(checkpoint(clean_columns(dated, ["permit_id"], clean_id)), stored)
     per_day = summarize(stored_days, ["permit_id", "day"], copies="count(*)")
     in_period = merge_join(rows.selectExpr(*_CLAIM).distinct(), per_day, ["permit_id"])
-    copies = summarize(
-        in_period.where("day BETWEEN first_day AND last_day"), _CLAIM, stored_copies="sum(copies)"
-    )
-    return lookup(rows, copies, _CLAIM, "inner").selectExpr(
-        "row_id", "source_file", "permit_id", "stored_copies"
-    )
+    copies = summarize(in_period.where("day BETWEEN first_day AND last_day"), _CLAIM, stored_copies="sum(copies)")
+    return lookup(rows, copies, _CLAIM, "inner").selectExpr("row_id", "source_file", "permit_id", "stored_copies")
 
 
 def movement_records(feed: DataFrame, judged: DataFrame, source_id: int, first_id: int) -> DataFrame:

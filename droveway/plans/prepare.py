@@ -33,9 +33,7 @@ def ingest(lines: DataFrame, store: Store, encoding: str = "UTF-8", label: str =
     return store.save({"permits": filed_by_year(permits), "header_audit": files.audit()}, label)
 
 
-def control_quality(
-    permits: DataFrame, store: Store, profile: SourceProfile = SourceProfile()
-) -> dict[str, DataFrame]:
+def control_quality(permits: DataFrame, store: Store, profile: SourceProfile = SourceProfile()) -> dict[str, DataFrame]:
     """Save the ``permits`` whose ends can be traced, with mapped site types, and a ``report`` on the rest."""
     _warn_if_lacking(permits, *profile)
     judged = quality.with_verdict(permits, profile)

@@ -42,6 +42,9 @@ class Run:
 
     ``input_dir`` holds the permit files and, under ``info``, the facility directories. Bad files are skipped
     and listed in the header audit; any other failure stops the run and leaves that stage unpublished.
+
+    A stage takes what the one before it saved in this run, so a new delivery costs no work on earlier ones. Where
+    that stage was not part of this run, it takes the latest output for every file year in the workspace.
     ``feeds_dir`` names a folder of feeds that stages 4 and 5 take in place of the tables of stage 3.
     """
 
@@ -69,6 +72,7 @@ class Run:
         self.feeds_dir = feeds_dir
         self.gazetteer = gazetteer or Gazetteer(spark, input_dir, registry)
         self.stores = {number: Store(spark, f"{workspace}/{number}_{name}") for number, name in STAGES.items()}
+        self._done: set[int] = set()
 
     def execute(self, stages: Iterable[int] | None = None, from_stage: int | None = None) -> RegistryLoad | None:
         """Run the chosen stages, by default all, and return what stage 5 did if it is among them."""
@@ -84,6 +88,7 @@ class Run:
         for number in stages:
             logger.info("Stage %d: %s", number, STAGES[number])
             result = jobs[number]()
+            self._done.add(number)
         return result
 
     def year_by_year(self) -> Iterator[tuple[str, RegistryLoad]]:
@@ -92,7 +97,7 @@ class Run:
         Stages 1 to 3 treat every file on its own, so they are done for all years at once.
         """
         concurrently(self.spark, partial(self.execute, [1, 2, 3]), self.gazetteer.tables)
-        for year in self.stores[1].years():
+        for year in self._saved_by(1).years():
             logger.info("Reconciling and loading the files of %s", year)
             self.reconcile(year)
             yield year, self.load(year)
@@ -131,4 +136,4 @@ class Run:
         store = self.stores[stage]
         if not store.has_saved():
             logger.warning("Stage %d has saved nothing in %s; going on with no rows.", stage, store.folder.path)
-        return store
+        return store.newest() if stage in self._done else store

@@ -131,9 +131,7 @@ SELECT origin_adm1, fate, count(*) AS permits, coalesce(sum(list_sum({VALID_COUN
        count(*) / sum(count(*)) OVER (PARTITION BY origin_adm1) AS share
 FROM fates GROUP BY 1, 2"""
 
-_DIFFERING = ", ".join(
-    f"CASE WHEN count(DISTINCT [{column}]) > 1 THEN '{column}' END" for column in PERMIT_VALUES
-)
+_DIFFERING = ", ".join(f"CASE WHEN count(DISTINCT [{column}]) > 1 THEN '{column}' END" for column in PERMIT_VALUES)
 
 CONFLICT_FIELDS = f"""
 WITH {CURATED},

@@ -35,11 +35,16 @@ Outputs = Mapping[str, DataFrame | Output]
 
 
 class Store:
-    """The tables saved under one folder."""
+    """The tables saved under one folder, in version ``since`` and later ones."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, since: int = 1):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._since = since
+
+    def newest(self) -> "Store":
+        """A view of only the version that was published last."""
+        return Store(self.spark, self.folder.path, max(self._versions(), default=1))
 
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Callable[[Outputs], dict[str, DataFrame]]]:
@@ -91,9 +96,11 @@ class Store:
 
     def _published(self, pattern: str) -> list[str]:
         """The matching paths within published versions, oldest first."""
-        versions = {marker.split("/")[0] for marker in self.folder.find("*/_SAVED*")}
-        found = [path for path in self.folder.find(f"*/{pattern}") if path.split("/")[0] in versions]
-        return sorted(found, key=lambda path: int(path.split("/")[0]))
+        versions = self._versions()
+        return sorted((path for path in self.folder.find(f"*/{pattern}") if _version(path) in versions), key=_version)
+
+    def _versions(self) -> set[int]:
+        return {version for version in map(_version, self.folder.find("*/_SAVED*")) if version >= self._since}
 
     def _write(self, path: str, output: DataFrame | Output) -> DataFrame:
         table, split_by, skip_if_empty = output if isinstance(output, Output) else Output(output)
@@ -112,3 +119,7 @@ class Store:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(*(escape_glob(f"{self.folder.path}/{path}") for path in paths))
+
+
+def _version(path: str) -> int:
+    return int(path.split("/")[0])

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import BROADCAST_ROWS, lookup
+from droveway.frames.joins import attach, lookup
 from droveway.frames.ordering import first_per_code, number_rows, with_previous
 from droveway.operators.components import connected_components
 from droveway.operators.first_claims import winning_rows
@@ -45,10 +45,11 @@ def test_null_keys_are_spread_and_match_nothing(spark, configure):
     assert_rows(joined.where("value IS NOT NULL"), [{"row_id": 0, "key": 0, "value": "a"}])
 
 
-@pytest.mark.parametrize(("size", "is_broadcast"), [(BROADCAST_ROWS, True), (BROADCAST_ROWS + 1, False), (None, False)])
-def test_only_a_table_counted_as_small_is_broadcast(spark, configure, capsys, size, is_broadcast):
+@pytest.mark.parametrize(("count", "width", "is_broadcast"), [(40, 1, True), (10**6, 1, False), (40, 10**6, False)])
+def test_only_a_table_measured_as_small_is_broadcast(spark, configure, capsys, count, width, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = executed_plan(lookup(spark.range(5), spark.range(3), ["id"], table_rows=size), capsys)
+    texts = spark.range(count).selectExpr("id", f"rpad(string(id), {width}, 'x') AS text")
+    plan = executed_plan(attach(spark.range(2), texts, ["id"]), capsys)
     assert ("Broadcast" in plan) == is_broadcast
 
 

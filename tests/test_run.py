@@ -34,7 +34,10 @@ def test_command_line_run_then_a_corrected_year_and_a_resumed_run(spark, tmp_pat
 
     corrected = write_files(tmp_path / "second", {"guias_2024_v2.txt": permit_file([permit(permit_id="G4")])})
     settings = {"source": "SIGMA", "workspace": workspace, "registry": registry}
-    Run(spark, input_dir=corrected, **settings).execute([1, 2, 3])
+    stopped = Run(spark, input_dir=corrected, **settings)
+    stopped.execute([1, 2, 3])
+    assert column(stopped.feeds().movements, "permit_id") == ["g4"]
+
     earlier_stages = sorted((tmp_path / "work").glob("[123]_*/**/*"))
     resumed = Run(spark, input_dir=delivery, **settings).execute(from_stage=4)
     assert column(resumed.movements.outcomes, "outcome") == ["existing", "dest_enterprise_not_found", "inserted"]
