@@ -10,8 +10,7 @@ from droveway.functions.numbers import integer_code, is_finite
 from droveway.functions.sql import first_that_applies, literal
 from droveway.operators.boundaries import containing_shapes, usable_shapes
 from droveway.operators.components import connected_components
-from droveway.operators.identifiers import held_identifiers
-from droveway.vocabulary import FARM_ID_COLUMNS
+from droveway.operators.identifiers import FED_IDENTIFIERS, held_identifiers
 
 
 def integrity_problems(
@@ -83,8 +82,7 @@ def identity_clusters(farms: DataFrame, farm_feed: DataFrame) -> DataFrame:
 
     A cluster with several stored farms points to a farm entered twice, or to a code that is being shared.
     """
-    entries = (f"struct({literal(kind)} AS kind, {column} AS code)" for kind, column in FARM_ID_COLUMNS.items())
-    holders = farms.selectExpr("farm_id", "ext_ids").union(farm_feed.selectExpr("NULL", f"array({', '.join(entries)})"))
+    holders = farms.selectExpr("farm_id", "ext_ids").union(farm_feed.selectExpr("NULL", FED_IDENTIFIERS))
     numbered = holders.selectExpr("*", "monotonically_increasing_id() AS holder")
     held = checkpoint(held_identifiers(numbered, "holder", "farm_id"))
 

@@ -7,19 +7,18 @@ an update merely added does not attract later rows, so a single wrong row cannot
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from droveway.frames.columns import clean_columns, conform
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup, merge_join
-from droveway.frames.ordering import number_rows, with_previous
-from droveway.frames.scratch import checkpoint
+from droveway.frames.ordering import first_per_key, number_rows, with_previous
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import first_that_applies, listed, literal
 from droveway.operators.first_claims import winning_rows
-from droveway.operators.identifiers import farm_index, held_identifiers, place_index
+from droveway.operators.identifiers import FED_IDENTIFIERS, farm_index, held_identifiers, place_index
 from droveway.operators.upsert import Upsert, next_log
 from droveway.schemas import FARM_FEED, LONG, TEXT, schema
 from droveway.session import concurrently
@@ -45,15 +44,20 @@ def upsert_farms(
 
     ``index`` replaces the index of ``farms``, for a run that is continued in several batches.
     """
-    rows, index = concurrently(
+    (rows, accepted_count), index = concurrently(
         feed.sparkSession,
-        partial(checkpoint, _checked_rows(feed, admin_units)),
+        lambda: checkpoint_and_measure(_checked_rows(feed, admin_units), "count_if(rejection IS NULL)"),
         lambda: checkpoint(stored_index(farms)) if index is None else index,
     )
-    accepted = rows.where("rejection IS NULL")
-    created = _created_farms(accepted, index, first_id)
-    placed = checkpoint(_with_farm(accepted, index.unionByName(index_entries(created))))
-    applied = checkpoint(_with_outcome(placed, farms))
+    accepted = rows.where("rejection IS NULL").drop("rejection")
+    created, created_count = checkpoint_and_measure(_creating_rows(accepted, index, first_id), "count(*)")
+    if created_count == accepted_count:
+        # The usual case after reconciliation: every row is a new farm, so none has to be compared with anything.
+        gained = f"filter({FED_IDENTIFIERS}, entry -> entry.code IS NOT NULL) AS gained"
+        applied = created.selectExpr("*", "row_id AS created_by", gained, "'created' AS outcome")
+    else:
+        placed = checkpoint(_with_farm(accepted, index.unionByName(index_entries(created))))
+        applied = checkpoint(_with_outcome(placed, farms))
     rejected = rows.where("rejection IS NOT NULL").withColumnRenamed("rejection", "outcome")
     return Upsert(
         outcomes=applied.unionByName(rejected, allowMissingColumns=True),
@@ -82,21 +86,18 @@ def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
 
 def _identifiers(rows: DataFrame, *columns: str) -> DataFrame:
     """A row per identifier of each feed row; ``trust`` is 0 for the most trusted kind."""
-    entries = (
-        f"struct({trust} AS trust, {literal(kind)} AS kind, {column} AS code)"
-        for trust, (kind, column) in enumerate(FARM_ID_COLUMNS.items())
-    )
-    return rows.selectExpr("row_id", *columns, f"inline(array({', '.join(entries)}))").where("code IS NOT NULL")
+    entries = rows.selectExpr("row_id", *columns, f"posexplode({FED_IDENTIFIERS}) AS (trust, entry)")
+    return entries.selectExpr("* EXCEPT (entry)", "entry.*").where("code IS NOT NULL")
 
 
-def _created_farms(accepted: DataFrame, index: DataFrame, first_id: int) -> DataFrame:
+def _creating_rows(accepted: DataFrame, index: DataFrame, first_id: int) -> DataFrame:
     """The rows that create a farm, with its new ``farm_id``."""
     known = lookup(_identifiers(accepted), index, _IDENTIFIER, "left_semi")
     # Of rows with the same identifiers only the first can create a farm.
-    unknown = summarize(merge_join(accepted, known, ["row_id"], "left_anti"), _CODES, row_id="min(row_id)")
-    keys = ", ".join(f"concat('{kind}:', {column})" for kind, column in FARM_ID_COLUMNS.items())
-    claims = checkpoint(unknown.selectExpr("*", f"array_compact(array({keys})) AS keys"))
-    return number_rows(winning_rows(claims), "farm_id", first_id)
+    unknown = first_per_key(merge_join(accepted, known, ["row_id"], "left_anti"), _CODES)
+    keys = f"array_compact(transform({FED_IDENTIFIERS}, entry -> concat(entry.kind, ':', entry.code))) AS keys"
+    winners = winning_rows(checkpoint(unknown.selectExpr("*", keys)))
+    return number_rows(winners.drop("keys"), "farm_id", first_id)
 
 
 def _with_farm(accepted: DataFrame, index: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def _with_farm(accepted: DataFrame, index: DataFrame) -> DataFrame:
         "created_by IS NULL OR created_by <= row_id"
     )
     best = summarize(found, ["row_id"], farm_id="min_by(farm_id, trust)", created_by="min_by(created_by, trust)")
-    return merge_join(accepted.drop("rejection"), best, ["row_id"])
+    return merge_join(accepted, best, ["row_id"])
 
 
 def _gains(placed: DataFrame, farms: DataFrame) -> DataFrame:

@@ -6,7 +6,12 @@ from droveway.frames.columns import clean_columns
 from droveway.frames.grouping import summarize
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import literal
-from droveway.vocabulary import ENTERPRISE_TYPES
+from droveway.vocabulary import ENTERPRISE_TYPES, FARM_ID_COLUMNS
+
+# A farm feed row's identifiers in the form of ``ext_ids``, most trusted first; absent ones have a null code.
+FED_IDENTIFIERS = "array({})".format(
+    ", ".join(f"struct({literal(kind)} AS kind, {column} AS code)" for kind, column in FARM_ID_COLUMNS.items())
+)
 
 
 def identifier_list(ext_ids: str = "ext_ids") -> str:

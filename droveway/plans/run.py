@@ -73,6 +73,7 @@ class Run:
         self.gazetteer = gazetteer or Gazetteer(spark, input_dir, registry)
         self.stores = {number: Store(spark, f"{workspace}/{number}_{name}") for number, name in STAGES.items()}
         self._done: set[int] = set()
+        self._feeds: dict[str | None, Feeds] = {}
 
     def execute(self, stages: Iterable[int] | None = None, from_stage: int | None = None) -> RegistryLoad | None:
         """Run the chosen stages, by default all, and return what stage 5 did if it is among them."""
@@ -112,6 +113,7 @@ class Run:
 
     def curate(self) -> None:
         prepare.curate(self._saved_by(2).by_year("permits", schemas.VALID_PERMITS), self.stores[3])
+        self._feeds.clear()
 
     def reconcile(self, year: str | None = None) -> None:
         feeds = self.feeds(year)
@@ -128,9 +130,11 @@ class Run:
 
     def feeds(self, year: str | None = None) -> Feeds:
         """The input of stages 4 and 5."""
-        if self.feeds_dir:
-            return read_feeds(self.spark, self.feeds_dir)
-        return curated_feeds(self._saved_by(3), year)
+        if year not in self._feeds:
+            self._feeds[year] = (
+                read_feeds(self.spark, self.feeds_dir) if self.feeds_dir else curated_feeds(self._saved_by(3), year)
+            )
+        return self._feeds[year]
 
     def _saved_by(self, stage: int) -> Store:
         store = self.stores[stage]
