@@ -26,7 +26,7 @@ def checkpoint_and_size(table: DataFrame) -> tuple[DataFrame, int]:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
 ) -> DataFrame:
-    """Join skewed ``rows`` to a ``table`` on key columns of equal names and types. Null matches nothing.
+    """Join skewed ``rows`` to a ``table`` on key columns of equal names. Null matches nothing.
 
     The table is broadcast if ``table_bytes``, its measured size, allows that. Otherwise the join gets one more
     key, a hash of the others, which does two things for a shuffle. Rows with a null key are spread by their
@@ -35,9 +35,12 @@ def lookup(
     """
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
         return rows.join(table.hint("broadcast"), list(keys), how)
-    table_lane = row_lane = f"hash({', '.join(keys)})"
-    if "row_id" in rows.columns:
-        row_lane = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, hash(row_id), {table_lane})"
+    # Equal values of different types hash differently.
+    types = dict(rows.dtypes)
+    table_lane = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    row_lane = f"hash({', '.join(keys)})"
+    if "row_id" in types:
+        row_lane = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, hash(row_id), {row_lane})"
     return (
         rows.selectExpr("*", f"{row_lane} AS _lane")
         .join(table.selectExpr("*", f"{table_lane} AS _lane"), ["_lane", *keys], how)

@@ -141,7 +141,7 @@ class Loader:
         sources, name = self.registry.data_sources, literal(self.source)
         source_id = sources.where(f"source_name = {name}").selectExpr("min(source_id)").first()[0]
         if source_id is None:
-            source_id = next_id(sources, "source_id")
+            source_id = max(next_id(table, "source_id") for table in (sources, self.registry.movements))
             entry = self.registry.spark.sql(f"SELECT {source_id}L, {name}, {new_log(self.now)}")
             self.registry.changes.save({"data_sources": sources.union(entry)})
         return source_id

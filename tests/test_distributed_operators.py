@@ -45,6 +45,10 @@ def test_null_keys_are_spread_and_match_nothing(spark, configure):
     assert_rows(joined.where("value IS NOT NULL"), [{"row_id": 0, "key": 0, "value": "a"}])
 
 
+def test_keys_of_different_integer_types_match(spark):
+    assert lookup(spark.range(3), spark.range(2).selectExpr("int(id) AS id"), ["id"], "inner").count() == 2
+
+
 @pytest.mark.parametrize(("count", "width", "is_broadcast"), [(40, 1, True), (10**6, 1, False), (40, 10**6, False)])
 def test_only_a_table_measured_as_small_is_broadcast(spark, configure, capsys, count, width, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -68,6 +68,11 @@ def test_record_takes_any_count_column_a_new_id_and_a_new_source(spark, tmp_path
     assert_rows(load.registry.data_sources.select("source_name", "log.enable"), [("SIGMA", True), ("SINIGAN", True)])
 
 
+def test_new_source_does_not_take_over_the_movements_of_a_deleted_one(spark, tmp_path):
+    stored = examples.movements((1, 1, None, 1))
+    assert loader(spark, tmp_path, data_sources=[], movements=stored).register_source() == stored[0]["source_id"] + 1
+
+
 def test_sites_are_found_by_their_fallbacks(spark):
     farms = table(spark, schemas.FARMS, [farm(1, SIT_CODE="100"), farm(2, PRODUCER_ID="9"), farm(3, PRODUCER_ID="9.0")])
     sites = [enterprise(4, "CATTLE_FAIR", "7"), enterprise(5, None, "7"), enterprise(6, "SLAUGHTERHOUSE", "7", "X")]
