@@ -121,7 +121,7 @@ class RunStream(StreamJob):
     """Runs all five stages on each batch of newly delivered files, from a stream of their lines.
 
     Each batch has a workspace of its own. One that is handed over again goes on from the first stage that it
-    had not finished.
+    had not finished. The directories under ``input_dir`` and the boundaries are read once, for the first batch.
     """
 
     _SUMMARY = schemas.extended(schemas.LOAD_SUMMARY, batch_no=LONG)
