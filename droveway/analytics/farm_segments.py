@@ -26,7 +26,7 @@ def trade_shares(movements: DataFrame) -> DataFrame:
     sides = (
         with_heads(movements)
         .where("heads > 0")
-        .selectExpr("dest_type", "heads", both_sides(farm_id="{side}_farm_id"))
+        .selectExpr("dest_type", "double(heads) AS heads", both_sides(farm_id="{side}_farm_id"))
     )
     shares = {name: f"sum(IF({counted}, heads, 0)) / sum(heads)" for name, counted in SHARES.items()}
     return summarize(sides.where("farm_id IS NOT NULL"), ["farm_id"], **shares)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from droveway.analytics.places import farm_places
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import checkpoint_and_size, lookup
-from droveway.functions.livestock import both_sides, site_of, total_heads
+from droveway.functions.livestock import both_sides, site_of, sum_of_heads, total_heads
 from droveway.functions.numbers import integer_code
 from droveway.functions.projection import great_circle_km
 from droveway.vocabulary import SIDES
@@ -23,7 +23,7 @@ def class_totals(movements: DataFrame) -> DataFrame:
         ["trunc(move_date, 'month') AS month_start", "origin_type", "dest_type", "species"],
         movement_class="concat(origin_type, ' - ', dest_type)",
         movements="count(*)",
-        heads="sum(heads)",
+        heads=sum_of_heads(),
         senders=f"count(DISTINCT {site_of('origin')})",
         receivers=f"count(DISTINCT {site_of('dest')})",
     )
@@ -35,9 +35,9 @@ def municipality_flows(placed: DataFrame) -> DataFrame:
         placed,
         ["year(move_date) AS move_year", "origin_adm2_id", "dest_adm2_id"],
         movements="count(*)",
-        heads="sum(heads)",
+        heads=sum_of_heads(),
     )
-    outflow = "sum(heads) OVER (PARTITION BY move_year, origin_adm2_id)"
+    outflow = sum_of_heads(over="OVER (PARTITION BY move_year, origin_adm2_id)")
     return flows.selectExpr("*", f"try_divide(heads, {outflow}) AS outflow_share")
 
 
@@ -48,7 +48,7 @@ def haul_distances(placed: DataFrame, centroids: DataFrame, admin_units: DataFra
         placed,
         ["year(move_date) AS move_year", "dest_type", "origin_adm2_id", "dest_adm2_id"],
         trips="count(*)",
-        heads="sum(heads)",
+        heads=sum_of_heads(),
     )
     codes = admin_units.selectExpr("admin_id", f"{integer_code('code')} AS adm2")
     positions, size = checkpoint_and_size(codes.join(centroids, "adm2").selectExpr("admin_id", "lat", "lon"))
@@ -73,8 +73,8 @@ def outflow_by_admin_level(movements: DataFrame, farms: DataFrame, admin_units:
         with_heads(movements).where("move_date IS NOT NULL AND origin_farm_id IS NOT NULL"),
         ["year(move_date) AS move_year", "origin_farm_id AS farm_id"],
         movements="count(*)",
-        heads="sum(heads)",
-        slaughter_heads="sum(IF(dest_type = 'SLAUGHTERHOUSE', heads, 0))",
+        heads=sum_of_heads(),
+        slaughter_heads=sum_of_heads("IF(dest_type = 'SLAUGHTERHOUSE', heads, 0)"),
     )
     levels = """stack(4, 'locality', adm3_id, 'municipality', adm2_id, 'department', adm1_id, 'country', NULL)
                 AS (level, admin_id)"""
@@ -82,8 +82,8 @@ def outflow_by_admin_level(movements: DataFrame, farms: DataFrame, admin_units:
         per_farm.join(farm_places(farms, admin_units), "farm_id", "left").selectExpr("*", levels),
         ["move_year", "level", "admin_id"],
         movements="sum(movements)",
-        heads="sum(heads)",
-        slaughter_heads="sum(slaughter_heads)",
+        heads=sum_of_heads(),
+        slaughter_heads=sum_of_heads("slaughter_heads"),
         farms="count(*)",
     )
 
@@ -98,11 +98,11 @@ def farm_head_balance(movements: DataFrame) -> DataFrame:
     months = summarize(
         sides.where("farm_id IS NOT NULL"),
         ["farm_id", "trunc(move_date, 'month') AS month_start"],
-        heads_in="sum(IF(side = 'dest', heads, 0))",
-        heads_out="sum(IF(side = 'origin', heads, 0))",
+        heads_in=sum_of_heads("IF(side = 'dest', heads, 0)"),
+        heads_out=sum_of_heads("IF(side = 'origin', heads, 0)"),
     )
-    balance = "sum(heads_in - heads_out) OVER (PARTITION BY farm_id ORDER BY month_start) AS balance"
-    return months.selectExpr("*", balance)
+    balance = sum_of_heads("(heads_in - heads_out)", over="OVER (PARTITION BY farm_id ORDER BY month_start)")
+    return months.selectExpr("*", f"{balance} AS balance")
 
 
 def herd_mix(movements: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ def herd_mix(movements: DataFrame) -> DataFrame:
     mix = summarize(
         entries.selectExpr("year(move_date) AS move_year", "dest_type", "species", "entry.*", is_first),
         ["move_year", "dest_type", "species", "label"],
-        heads="sum(amount)",
+        heads=sum_of_heads("amount"),
         movements="count_if(is_first)",
     )
-    return mix.selectExpr("*", "heads / sum(heads) OVER (PARTITION BY move_year, dest_type, species) AS share")
+    of_species = sum_of_heads(over="OVER (PARTITION BY move_year, dest_type, species)")
+    return mix.selectExpr("*", f"heads / {of_species} AS share")

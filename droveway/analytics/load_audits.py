@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup
-from droveway.functions.livestock import site_of, total_heads
+from droveway.functions.livestock import site_of, sum_of_heads, total_heads
 from droveway.functions.sql import all_that_apply, literals
 from droveway.vocabulary import SIDES, SITE_TYPES
 
@@ -46,7 +46,7 @@ def unresolved_site_backlog(resolved: DataFrame) -> DataFrame:
         resolved.selectExpr("heads", "move_date", sites).where("code IS NOT NULL"),
         ["site_type", "code_kind", "code"],
         blocked_rows="count(*)",
-        heads="sum(heads)",
+        heads=sum_of_heads(),
         first_date="min(move_date)",
         last_date="max(move_date)",
     )

@@ -6,7 +6,7 @@ from droveway.frames.columns import clean_columns
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, lookup
 from droveway.functions.dates import date_from_parts, file_year
-from droveway.functions.livestock import both_sides, head_counts, total_heads
+from droveway.functions.livestock import both_sides, head_counts, sum_of_heads, total_heads
 from droveway.functions.numbers import integer_code
 from droveway.functions.sql import first_that_applies, literals, text_array
 from droveway.functions.text import is_blank
@@ -37,9 +37,9 @@ def loss_by_department(judged: DataFrame, curated: DataFrame) -> DataFrame:
         curated.selectExpr("origin_adm1", "status", "copies", f"{heads} AS heads")
         .selectExpr("origin_adm1", "heads", f"{first_and_copies} AS (fate, permits)")
         .where("permits > 0")
-        .selectExpr("origin_adm1", "fate", "permits", "heads * permits AS heads")
+        .selectExpr("origin_adm1", "fate", "permits", "try_multiply(heads, permits) AS heads")
     )
-    fates = summarize(kept.union(dropped), ["origin_adm1", "fate"], permits="sum(permits)", heads="sum(heads)")
+    fates = summarize(kept.union(dropped), ["origin_adm1", "fate"], permits="sum(permits)", heads=sum_of_heads())
     return fates.selectExpr("*", "permits / sum(permits) OVER (PARTITION BY origin_adm1) AS share")
 
 

@@ -6,7 +6,7 @@ from droveway.analytics.flows import with_heads
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup
 from droveway.frames.scratch import checkpoint
-from droveway.functions.livestock import site_of
+from droveway.functions.livestock import site_of, sum_of_heads
 
 # 2**14 registers give a sketch a standard error of 0.8 percent; small sets are counted almost exactly.
 SKETCH_BITS = 14
@@ -18,9 +18,9 @@ def top_supplier_farms(movements: DataFrame, top: int = 10) -> DataFrame:
         with_heads(movements).where("origin_farm_id IS NOT NULL AND dest_enterprise_id IS NOT NULL"),
         ["dest_enterprise_id AS enterprise_id", "origin_farm_id AS farm_id"],
         movements="count(*)",
-        heads="sum(heads)",
+        heads=sum_of_heads(),
     )
-    received = summarize(supplies, ["enterprise_id"], received="sum(heads)")
+    received = summarize(supplies, ["enterprise_id"], received=sum_of_heads())
     # Spark applies the rank limit before the shuffle too, so a huge slaughterhouse sends `top` rows per task.
     rank = "row_number() OVER (PARTITION BY enterprise_id ORDER BY heads DESC, farm_id) AS supplier_rank"
     return (
@@ -52,13 +52,13 @@ def indirect_suppliers(movements: DataFrame, days: int = 365) -> DataFrame:
     transfers = summarize(
         from_farms.where("origin_farm_id != dest_farm_id"),
         ["origin_farm_id AS farm_id", "dest_farm_id AS via", "unix_date(move_date) AS day"],
-        heads="sum(heads)",
+        heads=sum_of_heads(),
     )
     supplies = summarize(
         lookup(transfers, periods, ["via"], "inner").where("day BETWEEN first_day AND last_day"),
         ["enterprise_id", "farm_id"],
         via_farms="count(DISTINCT via)",
-        heads="sum(heads)",
+        heads=sum_of_heads(),
     )
     direct = periods.where("spell = 0").selectExpr("enterprise_id", "via AS farm_id", "true AS also_direct")
     return supplies.join(direct, ["enterprise_id", "farm_id"], "left").fillna({"also_direct": False})

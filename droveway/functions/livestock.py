@@ -47,8 +47,13 @@ def herd(columns: Sequence[str]) -> str:
 
 
 def total_heads(amounts: str = "herd.amount") -> str:
-    """The sum of a list of amounts, by default those of a stored movement; 0 if there are none."""
-    return f"coalesce(aggregate({amounts}, 0L, (total, amount) -> total + coalesce(amount, 0L)), 0L)"
+    """The sum of a list of amounts, by default those of a stored movement; 0 if there are none, null if too large."""
+    return f"aggregate(coalesce({amounts}, array()), 0L, (total, amount) -> try_add(total, coalesce(amount, 0L)))"
+
+
+def sum_of_heads(heads: str = "heads", over: str = "") -> str:
+    """An aggregate, or with ``over`` a window sum, that is null if it or any of its terms is too large for a bigint."""
+    return f"IF(bool_or({heads} IS NULL) {over}, NULL, try_sum({heads}) {over})"
 
 
 def site_of(side: str) -> str:

@@ -4,23 +4,39 @@ from droveway.functions.sql import literal, matches
 from droveway.functions.text import is_blank, trim
 
 _SHORT_DIGITS = r"^[0-9]{1,18}\z"
-_BELOW_1E18 = "DECIMAL(38, 20)"
 _GROUPING_MARKS = " '\N{NO-BREAK SPACE}"
 
 # Spark's casts also accept `12d`, `0x1p3` and `inf`, so text must pass this pattern before it is cast.
-_NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*+\z"
+_NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 # The endings that a whole number gains on its way through a floating-point column.
 _FLOAT_ENDING = r"(?U)(?:\.0|[eE][+-]?[0-9]++)\s*+\z"
 
+# A number whose plain form would start with a million zeros or more.
+_UNWRITABLE = r"^[^1-9eE]*+[1-9][^eE]*+[eE]-0*+[0-9]{7}"
+
 
 def integer_code(value: str) -> str:
-    """The number truncated toward zero, as a bigint; null for anything but a number below 1e18 in size."""
-    # Decimals after the first cannot matter, and a long run of nines must not round up in the cast.
-    irrelevant = literal(r"(?U)\s|(?<=\.[0-9])[0-9]++(?![eE])")
-    exact = f"try_cast(regexp_replace({value}, {irrelevant}, '') AS {_BELOW_1E18})"
+    """The number truncated toward zero, as a bigint; null for anything but a number below 1e18 in size.
+
+    The whole part is cut from the digits as text, so neither their number nor the exponent can cause rounding.
+    """
+    significant = f"regexp_replace({value}, '^[^1-9eE]++|[eE].*|[^0-9]', '')"
+    before_point = f"length(regexp_extract({value}, '^[^1-9.eE]*+([0-9]*)'))"
+    zeros_after_point = f"length(regexp_extract({value}, '^[^1-9.eE]*+[.](0*)'))"
+    # Nineteen digits are one too many for the cast, unless they are all zeros.
+    digits = f"int(least(greatest({before_point} - {zeros_after_point} + {_exponent(value)}, 0), 19))"
+    whole = f"concat({_signed_zero(value)}, rpad({significant}, {digits}, '0'))"
     return f"""CASE WHEN {matches(value, _SHORT_DIGITS)} THEN try_cast({value} AS BIGINT)
-                    WHEN {matches(value, _NUMBER)} THEN try_cast({exact} AS BIGINT) END"""
+                    WHEN {matches(value, _NUMBER)} THEN bigint(try_cast({whole} AS DECIMAL(18, 0))) END"""
+
+
+def _exponent(number: str) -> str:
+    return f"try_cast(regexp_extract(concat({number}, 'e0'), '[eE]([+-]?[0-9]+)') AS DOUBLE)"
+
+
+def _signed_zero(number: str) -> str:
+    return f"IF({matches(number, '^[^0-9]*-')}, '-0', '0')"
 
 
 def is_number(value: str) -> str:
@@ -31,11 +47,13 @@ def is_number(value: str) -> str:
 def clean_id(value: str) -> str:
     """An identifier as it was before type guessing: `123.0` and `1.23E+02` are `123`; blank is null.
 
-    Everything else is only trimmed, so leading zeros and letter case survive.
+    Everything else is only trimmed, so leading zeros and letter case survive. So does a number like `1e-9999999`,
+    which could not be written out without filling memory.
     """
     return f"""CASE WHEN {matches(value, _SHORT_DIGITS)} THEN {value}
                     WHEN {is_blank(value)} THEN NULL
-                    WHEN {matches(value, _FLOAT_ENDING)} AND {is_number(value)} THEN {_plain_form(value)}
+                    WHEN {matches(value, _FLOAT_ENDING)} AND {is_number(value)} AND NOT {matches(value, _UNWRITABLE)}
+                    THEN {_plain_form(value)}
                     ELSE {trim(value)} END"""
 
 
@@ -43,9 +61,10 @@ def _plain_form(number: str) -> str:
     """A number's shortest form without an exponent. The point is moved in the text, so no digit is lost."""
     digits = f"regexp_replace({number}, '[eE].*|[^0-9]', '')"
     whole_digits = f"length(regexp_extract({number}, '^[^0-9.]*([0-9]*)'))"
-    exponent = f"try_cast(regexp_extract(concat({number}, 'e0'), '[eE]([+-]?[0-9]+)') AS INT)"
-    point = f"({whole_digits} + {exponent})"
-    shifted = f"""concat(IF({matches(number, '^[^0-9]*-')}, '-0', '0'), rpad({digits}, {point}, '0'),
+    # The exponent of a zero may be of any size and makes no difference.
+    reach = f"IF({matches(number, '^[^1-9eE]*+[1-9]')}, {_exponent(number)}, 0)"
+    point = f"int({whole_digits} + {reach})"
+    shifted = f"""concat({_signed_zero(number)}, rpad({digits}, {point}, '0'),
                          '.', repeat('0', -{point}), substring({digits}, greatest({point}, 0) + 1))"""
     sign_of_zero, leading_zeros, trailing_zeros = r"^-(?=[0.]*\z)", r"(?<![0-9.])0+(?=[0-9])", r"\.?0*\z"
     return f"regexp_replace({shifted}, {literal(f'{sign_of_zero}|{leading_zeros}|{trailing_zeros}')}, '')"
@@ -56,8 +75,10 @@ def coordinate(value: str) -> str:
     compact = f"translate({value}, {literal(_GROUPING_MARKS)}, '')"
     comma_is_decimal = matches(value, r",[^.]*+\z")
     pointed = f"IF({comma_is_decimal}, translate({compact}, ',.', '.'), replace({compact}, ',', ''))"
-    number = f"regexp_extract({pointed}, {literal(_NUMBER)})"
-    return f"IF(try_cast({number} AS {_BELOW_1E18}) IS NULL, NULL, try_cast({number} AS DOUBLE))"
+    number = f"try_cast(regexp_extract({pointed}, {literal(_NUMBER)}) AS DOUBLE)"
+    # A long run of nines is below 1e18 although the nearest double is not.
+    limit = f"IF({matches(value, '^[^1-9]*+9')}, 2e18, 1e18)"
+    return f"IF(abs({number}) < {limit}, {number}, NULL)"
 
 
 def is_finite(value: str) -> str:

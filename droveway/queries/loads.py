@@ -8,6 +8,7 @@ from droveway.frames.columns import clean_columns, with_columns
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import merge_join
 from droveway.frames.scratch import new_folder
+from droveway.functions.livestock import sum_of_heads
 from droveway.functions.numbers import clean_id
 from droveway.operators import endpoints, movement_feed, movement_load
 from droveway.plans.feeds import read_feeds
@@ -110,7 +111,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
         ["year(move_date) AS move_year", "species", "origin_type", "dest_type"],
         movements="count(*)",
         permit_ids="count(DISTINCT permit_id)",
-        heads="sum(heads)",
+        heads=sum_of_heads(),
     )
 
 

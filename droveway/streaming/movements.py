@@ -10,6 +10,7 @@ from droveway.analytics.flows import with_heads
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, lookup
 from droveway.frames.scratch import checkpoint
+from droveway.functions.livestock import sum_of_heads
 from droveway.schemas import DATE, INT, LONG
 from droveway.streaming.job import StreamJob, current, revision
 
@@ -27,7 +28,7 @@ class WeeklyArrivalStream(StreamJob):
             with_heads(stream).where("move_date IS NOT NULL AND dest_enterprise_id IS NOT NULL"),
             ["dest_enterprise_id AS enterprise_id", "trunc(move_date, 'week') AS week_start"],
             movements="count(*)",
-            heads="sum(heads)",
+            heads=sum_of_heads(),
             largest_lot="max(heads)",
         )
 
@@ -70,7 +71,7 @@ class QuickResaleStream(StreamJob):
             batch.where("dest_farm_id IS NOT NULL"),
             ["dest_farm_id AS farm_id", "move_date AS arrived_on"],
             arrivals="count(*)",
-            heads="sum(heads)",
+            heads=sum_of_heads(),
         )
         departures = batch.where("origin_farm_id IS NOT NULL").selectExpr(
             "movement_id",
@@ -109,7 +110,7 @@ class QuickResaleStream(StreamJob):
             nearby.where(f"held BETWEEN 0 AND {self.days}"),
             ["farm_id", "move_date"],
             arrivals="sum(arrivals)",
-            heads_in="sum(heads)",
+            heads_in=sum_of_heads(),
             same_day="sum(IF(held = 0, arrivals, 0))",
             days_since="min(nullif(held, 0))",
         )

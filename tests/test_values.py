@@ -30,13 +30,17 @@ CASES = {
         "-3.9": -3,
         "1.23E+02": 123,
         "5.": 5,
-        "0." + "9" * 30: 0,
+        **dict.fromkeys(["0." + "9" * 30, "1e-10000", "0e50", "0." + "9" * 21 + "e0", "0e" + "9" * 30], 0),
+        "-0." + "0" * 50 + "129e52": -12,
         "9" * 18: 10**18 - 1,
         **dict.fromkeys(["1" + "0" * 18, "1e18", "1e9999", "inf", "3,5", "12d", "RP-123", ".", "1 2", "١٢"]),
     },
     clean_id: {
         "0123.0": "123",
         "-0.0": "0",
+        "0e99999999999": "0",
+        "1e-10000": "0." + "0" * 9999 + "1",
+        "1e-99999999999": "1e-99999999999",
         "1.234e2": "123.4",
         "1.23E+05": "123000",
         "1e-25": "0." + "0" * 24 + "1",
@@ -47,6 +51,9 @@ CASES = {
     coordinate: {
         "-1,5": -1.5,
         "2E-1": 0.2,
+        "1e-10000": 0.0,
+        "9" * 18 + ",5": 1e18,
+        "1e18": None,
         "1\xa01,5": 11.5,
         **dict.fromkeys(["1.234,56", "1,234.56", "1 234,56", "\t1'234.56"], 1234.56),
         **dict.fromkeys(["1,234,567", "--", "—", "4°5'N", "inf", "1e400", "1f", "0x1p3"]),
