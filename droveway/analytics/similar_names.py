@@ -15,6 +15,8 @@ from droveway.frames.joins import lookup, merge_join
 from droveway.frames.scratch import checkpoint
 from droveway.functions.text import folded_text
 
+_LONGEST_PAIRED = 64
+
 
 def similar_names(enterprises: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """Every pair in a municipality whose names' trigram sets have at least this Jaccard similarity."""
@@ -51,26 +53,36 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     return summarize(counted, ["adm2_id", "name"], grams="sort_array(collect_list(struct(uses, gram))).gram")
 
 
-def _signatures(names: DataFrame, side: str, share_in_common: Fraction) -> DataFrame:
-    """Each two trigrams that could be the first two a name shares, and how many are left from the second on."""
+def signatures(names: DataFrame, side: str, share_in_common: Fraction, long_from: int) -> DataFrame:
+    """Each two trigrams that could be the first two a name shares, and how many are left from the second on.
+
+    The pairs of a long name would be too many. From ``long_from`` trigrams on, a name therefore has its trigrams
+    singly, with an empty ``first``, and beyond ``_LONGEST_PAIRED`` it has only those.
+    """
     in_common = f"int(ceil(size(grams) * {share_in_common.numerator} / {share_in_common.denominator}))"
     head = f"slice(grams, 1, size(grams) - {in_common} + 2)"
-    return names.selectExpr("*", f"posexplode({head}) AS (position, second)").selectExpr(
-        "adm2_id",
-        "explode(slice(grams, 1, position)) AS first",
-        "second",
-        f"name AS {side}_name",
-        f"size(grams) AS {side}_size",
-        f"size(grams) - position AS {side}_rest",
+    paired = f"IF(size(grams) <= {_LONGEST_PAIRED}, grams, array())"
+    return (
+        names.selectExpr("adm2_id", "name", "size(grams) AS size", f"{paired} AS paired", f"{head} AS head")
+        .selectExpr("* EXCEPT (head)", "posexplode(head) AS (position, second)")
+        .selectExpr(
+            "adm2_id",
+            f"explode(concat(slice(paired, 1, position), IF(size >= {long_from}, array(''), array()))) AS first",
+            "second",
+            f"name AS {side}_name",
+            f"size AS {side}_size",
+            f"size - position AS {side}_rest",
+        )
     )
 
 
 def _similar_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.numerator, threshold.denominator
     # The shorter name needs a larger share of its trigrams in common than the longer.
-    shorter = _signatures(names, "left", 2 * threshold / (1 + threshold))
+    shorter = signatures(names, "left", 2 * threshold / (1 + threshold), int(_LONGEST_PAIRED * threshold))
+    longer = signatures(names, "right", threshold, _LONGEST_PAIRED + 1)
     candidates = (
-        merge_join(shorter, _signatures(names, "right", threshold), ["first", "second", "adm2_id"])
+        merge_join(shorter, longer, ["first", "second", "adm2_id"])
         .where("(left_size, left_name) < (right_size, right_name)")
         .where(f"(1 + least(left_rest, right_rest)) * {above + below} >= (left_size + right_size) * {above}")
         .selectExpr("left_name", "right_name")

@@ -54,8 +54,12 @@ def indirect_suppliers(movements: DataFrame, days: int = 365) -> DataFrame:
         ["origin_farm_id AS farm_id", "dest_farm_id AS via", "unix_date(move_date) AS day"],
         heads=sum_of_heads(),
     )
+    # The calendar is cut into spans, so that a dealer's transfer meets only the periods around its own day.
+    span = f"floor({{}} / {days + 1})".format
+    spanned = periods.selectExpr("*", f"explode(sequence({span('first_day')}, {span('last_day')})) AS span")
+    nearby = lookup(transfers.selectExpr("*", f"{span('day')} AS span"), spanned, ["via", "span"], "inner")
     supplies = summarize(
-        lookup(transfers, periods, ["via"], "inner").where("day BETWEEN first_day AND last_day"),
+        nearby.where("day BETWEEN first_day AND last_day"),
         ["enterprise_id", "farm_id"],
         via_farms="count(DISTINCT via)",
         heads=sum_of_heads(),

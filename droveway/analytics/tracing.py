@@ -1,5 +1,6 @@
 """Contact tracing: following animals through chains of movements that are in order of date."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,11 @@ from pyspark.sql import DataFrame
 from droveway.analytics.places import farm_places
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import ROW_BYTES, lookup
-from droveway.frames.scratch import checkpoint, checkpoint_and_measure
+from droveway.frames.scratch import as_parquet, checkpoint, checkpoint_and_measure
 from droveway.functions.livestock import site_of
 
 _BEFORE_ALL_DAYS = -(2**31) + 1
+_PASSES_PER_MERGE = 8
 
 
 def trace_forward(movements: DataFrame, start_sites: DataFrame, days: int = 365) -> DataFrame:
@@ -66,24 +68,35 @@ def earliest_arrivals(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``site_id`` that the seeds can reach, the earliest ``day`` and the fewest ``hops`` of any chain.
 
     A link can be taken if its origin was reached on or before its day. Each pass extends only the sites that
-    the last one reached earlier than before, and the passes go on until there are none.
+    the last one reached earlier than before, and the passes go on until there are none. The links are saved in the
+    order of a hash of their origin, so a pass skips the pages that hold no link of its sites. It takes no link a
+    second time, and saves only the sites that it improves.
     """
-    links = checkpoint(links.where("origin != dest").distinct())
-    reached = seeds.selectExpr("site_id", "day", "0 AS hops", "true AS improved")
+    links = links.where("origin != dest").distinct().selectExpr("*", f"{_bucket('origin')} AS bucket")
+    links, buckets = as_parquet(links.sortWithinPartitions("bucket")), f"collect_set(string({_bucket('site_id')}))"
+    improved, arrivals = seeds.selectExpr("site_id", "day", "0 AS hops", "int(NULL) AS known_day"), []
     for hop in count(1):
-        reached, improved = checkpoint_and_measure(reached, "count_if(improved)")
-        if not improved:
-            return reached.drop("improved")
-        frontier = reached.where("improved").selectExpr("site_id AS origin", "day AS since")
+        improved, sites, in_use = checkpoint_and_measure(improved, "count(*)", f"array_join({buckets}, ',')")
+        arrivals.append(improved.drop("known_day"))
+        if not sites:
+            return _best(arrivals)
+        if len(arrivals) > _PASSES_PER_MERGE:
+            arrivals = [checkpoint(_best(arrivals))]
+        frontier = improved.selectExpr("site_id AS origin", "day AS since", "known_day")
         offers = (
-            lookup(links, frontier, ["origin"], "inner", table_bytes=improved * ROW_BYTES)
-            .where("day >= since")
-            .selectExpr("dest", "day", str(hop), "NULL")
-        )
-        reached = summarize(
-            reached.selectExpr("site_id", "day", "hops", "day AS known_day").union(offers),
-            ["site_id"],
-            day="min(day)",
-            hops="min(hops)",
-            improved="NOT min(day) <=> min(known_day)",
+            lookup(links.where(f"bucket IN ({in_use})"), frontier, ["origin"], "inner", table_bytes=sites * ROW_BYTES)
+            .where("day >= since AND coalesce(day < known_day, true)")
+            .selectExpr("dest", "day", "NULL")
         )
+        known = reduce(DataFrame.union, arrivals).selectExpr("site_id", "day", "day AS known_day")
+        improved = summarize(
+            known.union(offers), ["site_id"], day="min(day)", hops=str(hop), known_day="min(known_day)"
+        ).where("NOT day <=> known_day")
+
+
+def _bucket(site: str) -> str:
+    return f"pmod(hash({site}), 1024)"
+
+
+def _best(arrivals: list[DataFrame]) -> DataFrame:
+    return summarize(reduce(DataFrame.union, arrivals), ["site_id"], day="min(day)", hops="min(hops)")

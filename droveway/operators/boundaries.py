@@ -1,21 +1,21 @@
 """Locality shapes: checking them, projecting them, merging them into centroids and finding points in them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from droveway.frames.columns import with_columns
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup
-from droveway.frames.scratch import checkpoint, checkpoint_and_measure
+from droveway.frames.scratch import checkpoint
 from droveway.functions.geometry import edges, edges_cross, is_closed_ring, polygon_contains, turn
 from droveway.functions.numbers import integer_code
 from droveway.functions.projection import BOGOTA_ZONE, TransverseMercator
-from droveway.functions.sql import first_that_applies
+from droveway.functions.sql import first_that_applies, literals
 
 # A ring that encloses fewer square degrees than this is a line.
 FLAT_AREA = 1e-10
 
 _RING = ["shape_id", "ring_no"]
+_CELL = ["width", "cell_x", "cell_y"]
 
 
 def check_shapes(boundaries: DataFrame) -> DataFrame:
@@ -35,19 +35,14 @@ def check_shapes(boundaries: DataFrame) -> DataFrame:
     coded = boundaries.selectExpr("shape_id", f"{integer_code('adm2')} AS adm2", "polygons")
     shapes = checkpoint(coded.selectExpr("*", f"{defect} AS defect"))
 
-    length = "hypot(edge.b.x - edge.a.x, edge.b.y - edge.a.y)"
     rings = (
         shapes.where("defect IS NULL")
         .selectExpr("shape_id", "posexplode(flatten(polygons)) AS (ring_no, ring)")
         .selectExpr(*_RING, "ring[0] AS start", f"{edges('ring')} AS edges")
-        .selectExpr(
-            "*",
-            f"aggregate(edges, 0D, (total, edge) -> total + {turn('start', 'edge.a', 'edge.b')}) / 2 AS area",
-            f"aggregate(edges, 0D, (total, edge) -> total + {length}) AS perimeter",
-        )
     )
-    flat = rings.where(f"abs(area) < {FLAT_AREA}").selectExpr("shape_id", "false AS crossing")
-    crossing = _crossings(rings).selectExpr("shape_id", "true AS crossing")
+    area = f"aggregate(edges, 0D, (total, edge) -> total + {turn('start', 'edge.a', 'edge.b')}) / 2"
+    flat = rings.where(f"abs({area}) < {FLAT_AREA}").selectExpr("shape_id", "false AS crossing")
+    crossing = nearby_edges(rings).where(edges_cross("a", "b", "c", "d")).selectExpr("shape_id", "true AS crossing")
     flawed = summarize(flat.union(crossing), ["shape_id"], crossing="bool_or(crossing)")
     flaw = first_that_applies({"crossing": "crossing", "flat": "NOT crossing"}, otherwise="usable")
     return shapes.join(flawed, "shape_id", "left").selectExpr(
@@ -55,33 +50,38 @@ def check_shapes(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def _crossings(rings: DataFrame) -> DataFrame:
-    """The places where a ring crosses itself.
+def nearby_edges(rings: DataFrame) -> DataFrame:
+    """Pairs of a ring's ``edges``, from ``a`` to ``b`` and from ``c`` to ``d``, among which are all that cross.
 
-    Each ring gets a grid with cells of a few edge lengths, and only edges that pass through the same cell are
-    compared. A long edge is followed in steps of one cell, so the work grows with the number of edges.
+    Each edge lies on the grid whose cells just fit it, and looks for others there and on the ring's coarser grids.
+    So a stray vertex costs each edge two more comparisons, and does not make the cells of all others larger.
     """
-    steps = "greatest(int(ceil(hypot(b.x - a.x, b.y - a.y) / cell)), 1)"
-    pieces = (
-        rings.where("perimeter > 0 AND perimeter < double('inf')")
-        .selectExpr(*_RING, "start", "edges", "4 * perimeter / size(edges) AS cell")
-        .selectExpr(*_RING, "start", "cell", "posexplode(edges) AS (edge_no, edge)")
-        .selectExpr(*_RING, "start", "cell", "edge_no", "edge.*")
-        .selectExpr("*", f"{steps} AS steps")
-        .selectExpr("*", "explode(sequence(1, steps)) AS step")
+    extent = "greatest(abs(edge.b.x - edge.a.x), abs(edge.b.y - edge.a.y))"
+    fields = f"'edge_no', edge_no, 'a', edge.a, 'b', edge.b, 'own', {_cell_width(extent, 4)}"
+    probes = (
+        rings.selectExpr(*_RING, f"transform(edges, (edge, edge_no) -> named_struct({fields})) AS edges")
+        .selectExpr(*_RING, "edges", "array_distinct(edges.own) AS widths")
+        .selectExpr(*_RING, "widths", "inline_outer(edges)")
+        .selectExpr("* EXCEPT (widths)", "explode_outer(widths) AS width")
+        .where("width >= own")
     )
+    probes = _in_cells(probes, "least(a.{axis}, b.{axis})", "greatest(a.{axis}, b.{axis})")
+    cell = [*_RING, *_CELL]
+    residents = probes.where("width = own").selectExpr(*cell, "edge_no AS other_no", "a AS c", "b AS d")
+    return lookup(probes, residents.hint("merge"), cell, "inner").where("own < width OR edge_no + 1 < other_no")
+
+
+def _cell_width(extent: str, factor: int) -> str:
+    """The least power of ``factor`` that is as large as the extent; null for none. Dividing by it never rounds."""
+    return f"pow({factor}, ceil(log({factor}, {extent})))"
+
+
+def _in_cells(boxes: DataFrame, low: str, high: str) -> DataFrame:
+    """A row for each cell that a box touches on the grid of its ``width``. ``{axis}`` in a bound stands for x or y."""
     for axis in "xy":
-        ends = [
-            f"(a.{axis} - start.{axis} + (b.{axis} - a.{axis}) * {step} / steps) / cell"
-            for step in ("(step - 1)", "step")
-        ]
-        # The margin keeps a crossing on a cell's border from being rounded into two different cells.
-        low, high = f"floor(least({', '.join(ends)}) + 0.499)", f"floor(greatest({', '.join(ends)}) + 0.501)"
-        pieces = pieces.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-    cell = [*_RING, "cell_x", "cell_y"]
-    passing = pieces.selectExpr(*cell, "edge_no", "a", "b")
-    others = passing.toDF(*cell, "other_no", "c", "d").hint("shuffle_hash")
-    return passing.join(others, cell).where(f"edge_no + 1 < other_no AND {edges_cross('a', 'b', 'c', 'd')}")
+        first, last = (f"floor({bound.format(axis=axis)} / width)" for bound in (low, high))
+        boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+    return boxes
 
 
 def usable_shapes(boundaries: DataFrame) -> DataFrame:
@@ -147,23 +147,27 @@ def municipality_centroids(boundaries: DataFrame, plane: TransverseMercator = BO
 
 
 def containing_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
-    """For each distinct ``lon`` and ``lat`` inside a usable shape: the lowest ``shape_id`` and its ``adm2``.
+    """For each distinct ``lon`` and ``lat`` inside a usable shape: the lowest ``shape_id`` and its ``adm2``."""
+    in_box = "lon BETWEEN min_x AND max_x AND lat BETWEEN min_y AND max_y"
+    inside = nearby_polygons(points, shapes).where(f"{in_box} AND {polygon_contains('polygon', 'place')}")
+    return summarize(inside, ["lon", "lat"], shape_id="min(shape_id)", adm2="min_by(adm2, shape_id)")
+
 
-    Points and polygons meet by an equi-join on the cells of a grid. A cell is as wide as the polygons' root
-    mean square extent, which bounds the number of cells by a small multiple of the number of polygons.
+def nearby_polygons(points: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each distinct point with the polygons that could contain it.
+
+    A polygon lies on the grid whose cells just fit it, and a point looks in its cell of every grid that is in use.
+    So an outsize shape costs each point one more candidate, and changes nothing for the other shapes.
     """
     corners = (f"array_{end}(polygon[0].{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
-    polygons, width = checkpoint_and_measure(
-        shapes.selectExpr("shape_id", "adm2", "explode(polygons) AS polygon").selectExpr("*", *corners),
-        "coalesce(sqrt(avg(pow(greatest(max_x - min_x, max_y - min_y), 2))), 1)",
+    polygons = checkpoint(
+        shapes.selectExpr("shape_id", "adm2", "explode(polygons) AS polygon")
+        .selectExpr("*", *corners)
+        .selectExpr("*", f"{_cell_width('greatest(max_x - min_x, max_y - min_y)', 2)} AS width")
     )
-    places = points.selectExpr("lon", "lat").distinct().selectExpr("*", "struct(lon AS x, lat AS y) AS place")
-    for axis in "xy":
-        cells = f"sequence(floor(min_{axis} / {width}D), floor(max_{axis} / {width}D))"
-        polygons = polygons.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-        places = places.withColumn(f"cell_{axis}", F.expr(f"floor(place.{axis} / {width}D)"))
-    in_box = "lon BETWEEN min_x AND max_x AND lat BETWEEN min_y AND max_y"
-    inside = lookup(places, polygons, ["cell_x", "cell_y"], "inner").where(
-        f"{in_box} AND {polygon_contains('polygon', 'place')}"
-    )
-    return summarize(inside, ["lon", "lat"], shape_id="min(shape_id)", adm2="min_by(adm2, shape_id)")
+    # There are only some two thousand powers of two that a double can hold.
+    widths = literals(str(row.width) for row in polygons.select("width").distinct().collect())
+    places = points.select("lon", "lat").distinct().selectExpr("*", "struct(lon AS x, lat AS y) AS place")
+    places = places.selectExpr("*", f"explode(CAST(array({widths}) AS ARRAY<DOUBLE>)) AS width")
+    probes = _in_cells(places, "place.{axis}", "place.{axis}")
+    return lookup(probes, _in_cells(polygons, "min_{axis}", "max_{axis}"), _CELL, "inner")

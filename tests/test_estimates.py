@@ -5,7 +5,9 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from fractions import Fraction
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -14,9 +16,9 @@ from droveway import schemas
 from droveway.analytics.destination_type import predict_destination_type
 from droveway.analytics.farm_segments import SHARES, segment_farms
 from droveway.analytics.outflow_forecast import forecast_outflow
-from droveway.analytics.similar_names import similar_names
+from droveway.analytics.similar_names import signatures, similar_names
 from droveway.analytics.unusual_movements import score_movements
-from droveway.queries import estimates
+from droveway.queries import estimates, trial
 from droveway.sources.tables import read_table, read_tables
 from droveway.vocabulary import DELIVERED_COLUMNS, SITE_TYPES
 from tests import examples
@@ -72,6 +74,8 @@ def test_similar_names_misses_no_pair(spark):
     generator = random.Random(1)
     words = ["planta", "de", "la", "san", "jose", "josefa", "norte", "sur", "ltda", "a", "1"]
     names = [" ".join(generator.choices(words, k=generator.randint(1, 6))) for _ in range(400)]
+    pasted = "".join(generator.choices(ascii_lowercase, k=3000))
+    names += [pasted[:size] for size in (*range(40, 100, 3), 2200, 3000)]
     sites = [{"enterprise_id": i, "adm2_id": 1, "site_name": f"¡{name.upper()}."} for i, name in enumerate(names)]
     sites += [{"enterprise_id": -1, "site_name": names[0]}, {"enterprise_id": -2, "adm2_id": 2, "site_name": names[0]}]
     sites += [{"enterprise_id": -i, "adm2_id": 1, "site_name": name} for i, name in enumerate([None, "None"] * 2, 3)]
@@ -80,7 +84,13 @@ def test_similar_names_misses_no_pair(spark):
     assert_rows(similar_names(table(spark, schemas.ENTERPRISES, sites)), [pair for pair in pairs if pair[2] >= 0.7])
 
 
-def test_destination_type_beats_guessing_on_held_out_permits(spark, data_dir):
+def test_signatures_of_a_long_name_grow_linearly(spark):
+    name = spark.sql("SELECT 1 AS adm2_id, 1 AS name, CAST(sequence(1, 5000) AS ARRAY<STRING>) AS grams")
+    assert signatures(name, "right", Fraction(7, 10), long_from=65).count() == 1502
+
+
+def test_destination_type_beats_guessing_on_held_out_permits(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(trial, "new_folder", lambda _: str(tmp_path))
     training, held_out = Counter(), {}
     for row in data.rows(data_dir, "permits"):
         label = values.site_type(row["dest_type"])
@@ -94,6 +104,8 @@ def test_destination_type_beats_guessing_on_held_out_permits(spark, data_dir):
     assert {row.predicted_type for row in rows} <= set(training)
     commonest = training.most_common(1)[0][0]
     assert np.mean([(row.label == row.predicted_type) - (row.label == commonest) for row in rows if row.label]) > 0.45
+    right = [row.label == row.predicted_type for row in rows if row.label]
+    assert_rows(spark.read.parquet(str(tmp_path / "000001/accuracy")), [(len(right), sum(right) / len(right))])
 
 
 def test_held_out_labels_do_not_influence_predictions(spark, small_data_dir):

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from droveway import schemas
+from droveway.functions.geometry import edges
 from droveway.operators import boundaries, enterprise_reconciliation
 from droveway.sources.geojson import read_geojson_boundaries
 from tests.examples import numbered, ring, square, write_files
@@ -56,6 +57,26 @@ def test_grid_finds_the_same_crossings_as_comparing_all_edges(spark):
     assert verdicts(spark, rows) == expected
 
 
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_stray_vertex_adds_few_comparisons_per_edge(spark, size):
+    corners = [(-75 + math.cos(math.tau * i / size) / 9, 4 + math.sin(math.tau * i / size) / 9) for i in range(size)]
+    corners[size // 2] = (75, 4)
+    rows = layer(("1", [[ring(*corners)]]))
+    rings = table(spark, schemas.BOUNDARIES, rows).selectExpr("*", "0 AS ring_no", f"{edges('polygons[0][0]')} AS edges")
+    assert boundaries.nearby_edges(rings).count() < 8 * size
+    assert verdicts(spark, rows) == ["crossing"]
+
+
+def test_an_outsize_shape_adds_one_candidate_per_point(spark):
+    tiles = [(x / 10, y / 10) for x in range(30) for y in range(30)]
+    rows = layer(*(("1", [[square(x, y)]]) for x, y in tiles), ("2", [[ring((0, 0), (1e6, 0), (1e6, 1e6))]]))
+    points = spark.createDataFrame([(x + 0.04, y + 0.05) for x, y in tiles], ["lon", "lat"])
+    usable = table(spark, schemas.BOUNDARIES, rows)
+    without = boundaries.nearby_polygons(points, usable.where("adm2 = '1'")).count()
+    assert boundaries.nearby_polygons(points, usable).count() == without + len(tiles) < 8 * len(tiles)
+    assert_rows(boundaries.containing_shapes(points, usable).select("shape_id"), [[i] for i in range(len(tiles))])
+
+
 def test_centroid_ignores_winding_repeats_and_splitting_but_not_holes(spark):
     whole = square(-73.0, 5.0)
     halves = ring((-73.0, 5.0), (-72.9, 5.0), (-72.9, 5.1)), ring((-73.0, 5.0), (-73.0, 5.1), (-72.9, 5.1))
