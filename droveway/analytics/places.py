@@ -11,7 +11,8 @@ def farm_places(farms: DataFrame, admin_units: DataFrame) -> DataFrame:
     """Each ``farm_id`` with its ``adm3_id``, ``adm2_id`` and ``adm1_id``; null where a link is missing."""
     places = farms.selectExpr("farm_id", "adm3_id")
     for child, parent in (("adm3_id", "adm2_id"), ("adm2_id", "adm1_id")):
-        places = lookup(places, admin_units.selectExpr(f"admin_id AS {child}", f"parent_id AS {parent}"), [child])
+        parents = admin_units.selectExpr(f"admin_id AS {child}", f"parent_id AS {parent}")
+        places = lookup(places, parents, [child], unique="farm_id")
     return places
 
 
@@ -27,5 +28,6 @@ def with_municipalities(
     key = ["is_farm", "site_id"]
     for side in SIDES:
         keyed = movements.selectExpr("*", f"{side}_farm_id IS NOT NULL AS is_farm", f"{site_of(side)} AS site_id")
-        movements = lookup(keyed, sites.toDF(*key, f"{side}_adm2_id"), key, table_bytes=size).drop(*key)
+        places = sites.toDF(*key, f"{side}_adm2_id")
+        movements = lookup(keyed, places, key, table_bytes=size, unique="movement_id").drop(*key)
     return movements

@@ -13,9 +13,10 @@ ROW_BYTES = 80
 
 
 def size_in_bytes(table: DataFrame) -> str:
-    """An aggregate that measures a table of numbers and text, however long the text is."""
-    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
-    return f"coalesce(sum({' + '.join([f'{ROW_BYTES}L', *texts])}), 0)"
+    """An aggregate that measures a table of numbers, text and lists, however long those are."""
+    texts = (f"octet_length({name})" for name, kind in table.dtypes if kind == "string")
+    lists = (f"4 * octet_length(string({name}))" for name, kind in table.dtypes if kind.startswith("array"))
+    return f"coalesce(sum({' + '.join([f'{ROW_BYTES}L', *(f'coalesce({one}, 0)' for one in (*texts, *lists))])}), 0)"
 
 
 def checkpoint_and_size(table: DataFrame) -> tuple[DataFrame, int]:
@@ -24,14 +25,19 @@ def checkpoint_and_size(table: DataFrame) -> tuple[DataFrame, int]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    table_bytes: int | None = None,
+    unique: str = "row_id",
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` on key columns of equal names. Null matches nothing.
 
     The table is broadcast if ``table_bytes``, its measured size, allows that. Otherwise the join gets one more
     key, a hash of the others, which does two things for a shuffle. Rows with a null key are spread by their
-    ``row_id`` instead of meeting in one partition. And a table that was just grouped by the keys is exchanged
-    again; without that exchange adaptive execution cannot split a hot key's partition.
+    ``unique`` column instead of meeting in one partition. And a table that was just grouped by the keys is
+    exchanged again; without that exchange adaptive execution cannot split a hot key's partition.
     """
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
         return rows.join(table.hint("broadcast"), list(keys), how)
@@ -39,8 +45,8 @@ def lookup(
     types = dict(rows.dtypes)
     table_lane = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     row_lane = f"hash({', '.join(keys)})"
-    if "row_id" in types:
-        row_lane = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, hash(row_id), {row_lane})"
+    if unique in types:
+        row_lane = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, hash({unique}), {row_lane})"
     return (
         rows.selectExpr("*", f"{row_lane} AS _lane")
         .join(table.selectExpr("*", f"{table_lane} AS _lane"), ["_lane", *keys], how)

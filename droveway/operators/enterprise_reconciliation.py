@@ -46,7 +46,7 @@ def locate(enriched: DataFrame, centroids: DataFrame) -> DataFrame:
     own_source = {"directory": "lat IS NOT NULL AND lon IS NOT NULL", "centroid": "centre_lat IS NOT NULL"}
     centred = checkpoint(
         with_columns(
-            lookup(enriched, centres, ["adm2"]),
+            lookup(enriched, centres, ["adm2"], unique="first_row_id"),
             lat="coalesce(lat, centre_lat)",
             lon="coalesce(lon, centre_lon)",
             located_by=f"IF(named, {first_that_applies(own_source)}, NULL)",
@@ -58,7 +58,7 @@ def locate(enriched: DataFrame, centroids: DataFrame) -> DataFrame:
     )
     borrows = "named AND located_by IS NULL AND neighbour IS NOT NULL"
     return with_columns(
-        lookup(centred, neighbours, ["adm2"]),
+        lookup(centred, neighbours, ["adm2"], unique="first_row_id"),
         lat=f"IF({borrows}, neighbour.lat, lat)",
         lon=f"IF({borrows}, neighbour.lon, lon)",
         located_by=f"IF({borrows}, 'neighbour', located_by)",
