@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from droveway.analytics import communities, flows, networks, suppliers, tracing
+from droveway.analytics import communities, flows, networks, origins, suppliers, tracing
 from droveway.analytics.places import with_municipalities
 from droveway.sources.tables import read_table, read_tables
 
@@ -43,6 +43,11 @@ def indirect_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.indirect_suppliers(read_table(spark, data_dir, "movements"))
 
 
+def slaughter_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slaughterhouse's yearly animals by the municipality whose farms sent them, directly or not."""
+    return origins.slaughter_origins(*read_tables(spark, data_dir, "movements", "farms", "admin_units"))
+
+
 def trace_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the animals of the municipality with most farms may have gone in the latest year."""
     movements, farms, admin_units = read_tables(spark, data_dir, "movements", "farms", "admin_units")
