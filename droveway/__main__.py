@@ -22,10 +22,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--changes", help="folder of the registry's changes (default: REGISTRY/changes)")
     parser.add_argument("--feeds", help="folder of feeds to use in place of the tables of stage 3")
     parser.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"], help="of permit files")
+    parser.add_argument("--account", action="store_true", help="after stage 5, save what became of every permit")
     selection = parser.add_mutually_exclusive_group()
     selection.add_argument("--stages", type=int, nargs="+", metavar="N", help="run only these stages")
     selection.add_argument("--from-stage", type=int, choices=STAGES, help="run this stage and all later ones")
-    return parser.parse_args(argv)
+    arguments = parser.parse_args(argv)
+    if arguments.account and arguments.feeds:
+        parser.error("--account follows permit files through the stages and cannot be used with --feeds")
+    return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,6 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     loaded = run.execute(arguments.stages, arguments.from_stage)
     if loaded:
         loaded.movements.outcomes.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
+        if arguments.account:
+            run.account_for_permits(loaded).groupBy("stage", "fate").count().orderBy("stage", "fate").show(99, False)
 
 
 if __name__ == "__main__":

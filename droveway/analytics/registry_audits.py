@@ -10,7 +10,8 @@ from droveway.functions.numbers import integer_code, is_finite
 from droveway.functions.sql import first_that_applies, literal
 from droveway.operators.boundaries import containing_shapes, usable_shapes
 from droveway.operators.components import connected_components
-from droveway.operators.identifiers import FED_IDENTIFIERS, held_identifiers
+from droveway.operators.identifiers import fed_identifiers, held_identifiers
+from droveway.vocabulary import FARM_ID_COLUMNS
 
 
 def integrity_problems(
@@ -27,7 +28,8 @@ def integrity_problems(
 
 def _site_problems(sites: DataFrame, entity: str, admin_units: DataFrame, level: int) -> DataFrame:
     sites = sites.selectExpr(f"{entity}_id AS site_id", f"adm{level}_id AS admin_id", "ext_ids")
-    unplaced = lookup(sites, admin_units.where(f"admin_level = {level}"), ["admin_id"], "left_anti")
+    places = admin_units.where(f"admin_level = {level}")
+    unplaced = lookup(sites, places, ["admin_id"], "left_anti", unique="site_id")
     held = held_identifiers(sites, "site_id")
     holders = summarize(held, ["kind", "code"], shared="min(site_id) < max(site_id)")
     sharing = summarize(lookup(held, holders, ["kind", "code"]), ["site_id"], shares="bool_or(shared)")
@@ -72,7 +74,8 @@ def location_check(enterprises: DataFrame, boundaries: DataFrame, admin_units: D
         },
         otherwise="elsewhere",
     )
-    return lookup(lookup(enterprises, found, ["lon", "lat"]), codes, ["adm2_id"]).selectExpr(
+    mapped = lookup(enterprises, found, ["lon", "lat"], unique="enterprise_id")
+    return lookup(mapped, codes, ["adm2_id"], unique="enterprise_id").selectExpr(
         "enterprise_id", "shape_id", "adm2 AS found_adm2", f"{verdict} AS verdict"
     )
 
@@ -82,7 +85,8 @@ def identity_clusters(farms: DataFrame, farm_feed: DataFrame) -> DataFrame:
 
     A cluster with several stored farms points to a farm entered twice, or to a code that is being shared.
     """
-    holders = farms.selectExpr("farm_id", "ext_ids").union(farm_feed.selectExpr("NULL", FED_IDENTIFIERS))
+    fed = farm_feed.selectExpr("NULL", fed_identifiers(FARM_ID_COLUMNS))
+    holders = farms.selectExpr("farm_id", "ext_ids").union(fed)
     numbered = holders.selectExpr("*", "monotonically_increasing_id() AS holder")
     held = checkpoint(held_identifiers(numbered, "holder", "farm_id"))
 

@@ -1,21 +1,31 @@
 """Order-dependent steps that never sort a whole group in one task.
 
 A window partitioned by file or by site would send a hot key's rows through a single task. These operators
-cut the order of arrival into blocks of 65,536 row ids, work within each block, and carry one summary row
-per block across blocks. Spark warns about the two windows here that have no partition key, but they see only
-one short row per block or per file.
+cut the order of arrival into ranges, work within each range, and carry one summary row per range across them.
+Spark warns about the window here that has no partition key, but it sees only one short row per file.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import checkpoint_and_size, lookup, merge_join
+from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import listed
 
 BLOCK_BITS = 16
 
+# ``monotonically_increasing_id`` counts a task's rows in its low 33 bits, and has the task's number above them.
+_PLACE_BITS = 33
+PLACE_IN_TASK = 2**_PLACE_BITS - 1
+
+
+def task_of(generated_id: str) -> str:
+    """The number of the task that made a ``monotonically_increasing_id``."""
+    return f"int(shiftright({generated_id}, {_PLACE_BITS}))"
+
 
 def block_of(position: str) -> str:
     """The block that a unique bigint position falls in."""
@@ -33,16 +43,17 @@ def first_per_code(rows: DataFrame, code: str) -> DataFrame:
     return first_per_key(rows, [code, f"IF({code} IS NULL, row_id, NULL)"])
 
 
-def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
-    """Add a column that counts the rows from ``first`` in ``row_id`` order, without gaps."""
-    blocked = rows.selectExpr("*", f"{block_of('row_id')} AS _block")
-    starts = (
-        blocked.groupBy("_block")
-        .count()
-        .selectExpr("_block", f"{first} + sum(count) OVER (ORDER BY _block) - count AS _start")
-    )
-    number = f"_start + row_number() OVER (PARTITION BY _block ORDER BY row_id) - 1 AS {name}"
-    return merge_join(blocked, starts, ["_block"]).selectExpr("*", number).drop("_block", "_start")
+def number_rows(rows: DataFrame, name: str, first: int = 1) -> tuple[DataFrame, int]:
+    """The rows with a column that counts them from ``first`` in ``row_id`` order without gaps, and their number.
+
+    The ranges follow the data, so they are even however sparse the ids. Only one count per range is collected.
+    """
+    ordered = rows.repartitionByRange("row_id").sortWithinPartitions("row_id")
+    placed = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _place"))
+    counts = dict(summarize(placed, [task_of("_place")], rows="count(*)").collect())
+    starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0))), initial=first))
+    number = f"from_json('{starts}', 'array<bigint>')[{task_of('_place')}] + (_place & {PLACE_IN_TASK})"
+    return placed.selectExpr("* EXCEPT (_place)", f"{number} AS {name}"), sum(counts.values())
 
 
 def with_previous(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -46,6 +46,17 @@ def herd(columns: Sequence[str]) -> str:
     return f"filter(transform({text_array(columns)}, (cell, i) -> {entry}), entry -> entry.amount >= 0)"
 
 
+def labelled_herd(cells: str) -> str:
+    """``herd`` for a list of ``(label, cell)``."""
+    entries = f"transform({cells}, own -> struct(own.label AS label, {integer_code('own.cell')} AS amount))"
+    return f"filter({entries}, entry -> entry.amount >= 0)"
+
+
+def herd_text(entries: str = "herd") -> str:
+    """A herd written out as ``label=amount``, separated by semicolons."""
+    return f"array_join(transform({entries}, entry -> concat(entry.label, '=', entry.amount)), ';')"
+
+
 def total_heads(amounts: str = "herd.amount") -> str:
     """The sum of a list of amounts, by default those of a stored movement; 0 if there are none, null if too large."""
     return f"aggregate(coalesce({amounts}, array()), 0L, (total, amount) -> try_add(total, coalesce(amount, 0L)))"

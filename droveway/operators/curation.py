@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.columns import with_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import attach
+from droveway.frames.joins import attach, lookup
 from droveway.frames.scratch import checkpoint
 from droveway.functions.dates import file_year
 from droveway.functions.sql import first_that_applies, literal, literals, text_array
@@ -22,6 +22,9 @@ PACKED_VALUES = (*(column for column in PERMIT_VALUES if column not in COUNT_COL
 # Folded text is never empty and never holds a no-break space, so joining it with one loses nothing.
 SEPARATOR = literal("\N{NO-BREAK SPACE}")
 
+# A digest of a packed permit that is equal for copies, for steps that need not carry the values themselves.
+FINGERPRINT = f"sha2(array_join({text_array(PACKED_VALUES)}, {SEPARATOR}, ''), 256) AS fingerprint"
+
 
 def curate(valid_permits: DataFrame) -> DataFrame:
     """The distinct versions of standardised permits that passed quality control, each with its ``status``.
@@ -69,6 +72,15 @@ def count_versions(versions: DataFrame, among: str = "true") -> DataFrame:
     return attach(versions, conflicting, ["source_file", "permit_id"])
 
 
+def later_copies(valid_permits: DataFrame) -> DataFrame:
+    """The cattle and buffalo permits that ``curate`` merges away, each with the row that it is a ``copy_of``."""
+    traced = pack(valid_permits.where(IS_TRACED_SPECIES))
+    rows = checkpoint(traced.selectExpr("row_id", "source_file", "permit_id", FINGERPRINT))
+    version = ["source_file", "fingerprint"]
+    repeated = summarize(rows, version, copy_of="min(row_id)", copies="count(*)").where("copies > 1")
+    return lookup(rows, repeated, version, "inner").where("row_id > copy_of")
+
+
 def movements(curated: DataFrame) -> DataFrame:
     """The cattle and buffalo permits on whose contents their file agrees."""
     return curated.where("status = 'movement'").drop("copies", "versions", "status")

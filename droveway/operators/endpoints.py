@@ -7,10 +7,16 @@ from droveway.frames.joins import checkpoint_and_size, lookup
 from droveway.functions.livestock import both_sides
 from droveway.functions.sql import literal
 from droveway.operators.identifiers import enterprise_index, farm_index
-from droveway.vocabulary import SIDES, UNIT_ID_KIND
+from droveway.vocabulary import ENTERPRISE_ID_COLUMNS, SIDES, UNIT_ID_KIND
+
+# The kinds of enterprise identifier besides the unit id, with the column that a side may have for each.
+_FURTHER_KINDS = {kind: code for kind, code in ENTERPRISE_ID_COLUMNS.items() if kind != UNIT_ID_KIND}
 
 # A side's code columns, in the order in which they are tried, with the index entries that each can match.
-_CAN_MATCH = {"sit": "matched_by = 'sit'", "unit_id": "matched_by = 'unit_id'", "producer": "matched_by != 'sit'"}
+_CAN_MATCH = {
+    **{code: f"matched_by = '{code}'" for code in ("sit", *ENTERPRISE_ID_COLUMNS.values())},
+    "producer": "matched_by IN ('producer', 'unit_id', 'other_kind')",
+}
 
 
 def site_index(farms: DataFrame, enterprises: DataFrame) -> DataFrame:
@@ -20,20 +26,26 @@ def site_index(farms: DataFrame, enterprises: DataFrame) -> DataFrame:
         .where("kind IN ('SIT_CODE', 'PRODUCER_ID')")
         .selectExpr("'FARM'", "code", "farm_id", "IF(kind = 'SIT_CODE', 'sit', 'producer')")
     )
+    of_kind = {code: f"max(IF(kind = {literal(kind)}, enterprise_id, NULL))" for kind, code in _FURTHER_KINDS.items()}
+    meanings = [
+        "best.enterprise_id, IF(best.is_unit_id, 'unit_id', 'other_kind')",
+        *(f"{code}, {literal(code)}" for code in of_kind),
+    ]
     enterprise_codes = summarize(
         enterprise_index(enterprises),
         ["lookup_type", "code"],
         best=f"max(struct(kind = {literal(UNIT_ID_KIND)} AS is_unit_id, own_type, enterprise_id))",
-    ).selectExpr("lookup_type", "code", "best.enterprise_id", "IF(best.is_unit_id, 'unit_id', 'other_kind')")
-    return farm_codes.union(enterprise_codes).toDF("site_type", "code", "site_id", "matched_by")
+        **of_kind,
+    ).selectExpr("lookup_type", "code", f"stack({len(meanings)}, {', '.join(meanings)})")
+    return farm_codes.union(enterprise_codes).toDF("site_type", "code", "site_id", "matched_by").dropna()
 
 
 def resolve_sites(movements: DataFrame, farms: DataFrame, enterprises: DataFrame) -> DataFrame:
     """Add ``origin_site``, ``dest_site`` and how each was matched to parsed movements.
 
     A farm is found by its SIT code or, if that is missing or unknown, by its producer id. An enterprise is found by
-    its unit id, where the feed has a column for that, or else by the producer id under any kind of identifier: as
-    a unit id first, and among those preferably of the side's own type.
+    its unit id or else its licence, where the feed has columns for those, or else by the producer id under any kind
+    of identifier, as a unit id first. Among several holders, one of the side's own type is preferred.
     """
     index, size = checkpoint_and_size(site_index(farms, enterprises))
     resolved, results = movements, []

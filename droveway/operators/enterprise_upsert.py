@@ -1,8 +1,9 @@
-"""Merging incoming enterprises into the registry by unit id.
+"""Merging incoming enterprises into the registry by any of their identifiers.
 
-The result is that of applying the rows one at a time in ``row_id`` order, each overwriting its enterprise's
-type, name, municipality and coordinates. A stored enterprise is found under any type, its own first, so that
-it can be retyped. One created in this run is found only under the type it was created with.
+The result is that of applying the rows one at a time in ``row_id`` order (see ``matching``), each overwriting its
+enterprise's type, name, municipality and coordinates and adding the identifiers it lacks. A stored enterprise is
+found under any type, its own first, so that it can be retyped. One created in this run is found only under the type
+it was created with.
 """
 
 from datetime import datetime
@@ -12,18 +13,19 @@ from pyspark.sql import DataFrame
 from droveway.frames.columns import clean_columns, conform
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup
-from droveway.frames.ordering import number_rows, with_previous
+from droveway.frames.ordering import with_previous
 from droveway.frames.scratch import checkpoint
 from droveway.functions.livestock import type_name
 from droveway.functions.numbers import clean_id, coordinate, integer_code
 from droveway.functions.sql import all_that_apply, first_that_applies, listed, literal, literals
 from droveway.functions.text import clean_text
 from droveway.operators.identifiers import enterprise_index, place_index
-from droveway.operators.upsert import Upsert, next_log
+from droveway.operators.matching import SiteKeys, gained_identifiers, place_rows, with_gains
+from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log
 from droveway.schemas import ENTERPRISE_FEED, LONG, TEXT, schema
-from droveway.vocabulary import DIRECTORY_TYPES, UNIT_ID_KIND, VALUE_CHAIN
+from droveway.vocabulary import DIRECTORY_TYPES, ENTERPRISE_ID_COLUMNS, VALUE_CHAIN
 
-INDEX = schema(site_type=TEXT, unit_id=TEXT, enterprise_id=LONG)
+INDEX = schema(site_type=TEXT, kind=TEXT, code=TEXT, enterprise_id=LONG)
 
 # The values that a row overwrites, as they read from a stored enterprise: NaN is a missing coordinate.
 VALUES = {
@@ -34,59 +36,62 @@ VALUES = {
     "lon": "nanvl(lon, NULL) AS lon",
 }
 
-_KEY = ["site_type", "unit_id"]
-
 
 def upsert_enterprises(
-    feed: DataFrame, enterprises: DataFrame, admin_units: DataFrame, *, first_id: int, now: datetime
+    feed: DataFrame,
+    enterprises: DataFrame,
+    holdings: DataFrame,
+    admin_units: DataFrame,
+    *,
+    first_id: int,
+    now: datetime,
 ) -> Upsert:
-    """Merge the feed into ``enterprises``. New ones get ids from ``first_id`` on, in order of creation."""
-    placed, rejected = place_rows(feed, stored_index(enterprises), admin_units, first_id)
-    applied = checkpoint(with_outcome(placed, enterprises))
+    """Merge the feed into ``enterprises``, whose identifiers are those of ``holdings``.
+
+    New enterprises get ids from ``first_id`` on, in order of creation.
+    """
+    keys = site_keys(feed)
+    placed, rejected, _ = place_rows(checked_rows(feed, admin_units), stored_index(holdings), keys, first_id)
+    # A row with a single identifier finds only an enterprise that has it already.
+    can_gain = len(keys.columns) > 1
+    applied = checkpoint(with_outcome(placed, enterprises, holdings if can_gain else None, keys))
     return Upsert(
         outcomes=applied.unionByName(rejected, allowMissingColumns=True),
         sites=next_enterprises(enterprises, applied, now),
+        gained=gained_identifiers(applied, keys) if can_gain else None,
     )
 
 
-def stored_index(enterprises: DataFrame) -> DataFrame:
-    """The stored enterprise that each type and unit id reaches."""
-    by_unit_id = enterprise_index(enterprises).where(f"kind = {literal(UNIT_ID_KIND)}")
-    return by_unit_id.selectExpr("lookup_type AS site_type", "code AS unit_id", "enterprise_id")
+def site_keys(feed: DataFrame) -> SiteKeys:
+    """The unit id, and whichever other kinds of identifier the feed has a column for."""
+    present = conform(feed, ENTERPRISE_FEED).columns
+    columns = {kind: column for kind, column in ENTERPRISE_ID_COLUMNS.items() if column in present}
+    return SiteKeys("enterprise_id", columns, scope=("site_type",))
 
 
-def place_rows(feed: DataFrame, index: DataFrame, admin_units: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows, cleaned and with their ``enterprise_id``, and the rejected ones with an ``outcome``.
-
-    ``created_by`` is the creating row of an enterprise that the index lacks.
-    """
-    rows = checkpoint(lookup(_checked_rows(feed, admin_units), index, _KEY))
-    accepted = rows.where("rejection IS NULL").drop("rejection")
-    unknown = summarize(accepted.where("enterprise_id IS NULL"), _KEY, row_id="min(row_id)")
-    created = number_rows(unknown, "new_id", first_id).withColumnRenamed("row_id", "created_by")
-    placed = lookup(accepted, created, _KEY).selectExpr(
-        "* EXCEPT (enterprise_id, new_id)", "coalesce(enterprise_id, new_id) AS enterprise_id"
-    )
-    rejected = rows.where("rejection IS NOT NULL").selectExpr("row_id", "source_file", "rejection AS outcome")
-    return checkpoint(placed), rejected
+def stored_index(holdings: DataFrame) -> DataFrame:
+    """The stored enterprise that each type and identifier reaches."""
+    return enterprise_index(holdings).selectExpr("lookup_type AS site_type", "kind", "code", "enterprise_id")
 
 
-def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
+def checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
+    """The feed's rows with clean values and, for those that cannot be applied, the ``rejection``."""
+    codes = list(site_keys(feed).columns.values())
     rows = conform(feed, ENTERPRISE_FEED).selectExpr(
         "row_id",
         "source_file",
         f"{type_name('site_type')} AS site_type",
-        "unit_id",
+        *codes,
         f"{integer_code('adm2')} AS adm2_code",
         f"{clean_text('site_name')} AS site_name",
         "lat",
         "lon",
     )
-    cleaned = clean_columns(clean_columns(rows, ["unit_id"], clean_id), ["lat", "lon"], coordinate)
+    cleaned = clean_columns(clean_columns(rows, codes, clean_id), ["lat", "lon"], coordinate)
     rejection = first_that_applies(
         {
             "unknown_adm2": "adm2_id IS NULL",
-            "no_identifier": "unit_id IS NULL",
+            "no_identifier": f"coalesce({listed(codes)}) IS NULL",
             "no_name": "site_name IS NULL",
             "no_type": "site_type IS NULL",
         }
@@ -95,7 +100,7 @@ def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
         "row_id",
         "source_file",
         f"IF(site_type IN ({literals(DIRECTORY_TYPES)}), site_type, 'ENTERPRISE') AS site_type",
-        "unit_id",
+        *codes,
         "site_name",
         "adm2_id",
         "lat",
@@ -104,36 +109,30 @@ def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
     )
 
 
-def with_outcome(placed: DataFrame, enterprises: DataFrame) -> DataFrame:
-    """Add each row's ``outcome`` and ``changed_fields``, against the values that earlier rows left."""
+def with_outcome(placed: DataFrame, enterprises: DataFrame, holdings: DataFrame | None, keys: SiteKeys) -> DataFrame:
+    """Add each row's ``outcome``, ``changed_fields`` and ``gained``, against what earlier rows left."""
     stored = enterprises.selectExpr("enterprise_id", f"struct({', '.join(VALUES.values())}) AS stored")
     differences = all_that_apply({name: f"NOT {name} <=> before.{name}" for name in VALUES})
     outcome = first_that_applies(
-        {"created": "row_id = created_by", "updated": "changed_fields IS NOT NULL"}, otherwise="unchanged"
+        {"created": "row_id = created_by", "updated": "changed_fields IS NOT NULL OR gained IS NOT NULL"},
+        otherwise="unchanged",
     )
-    return (
+    compared = (
         lookup(with_previous(placed, "enterprise_id", list(VALUES)), stored, ["enterprise_id"])
         .selectExpr(*placed.columns, "coalesce(previous, stored) AS before")
         .selectExpr(*placed.columns, f"IF(before IS NULL, NULL, nullif({differences}, '')) AS changed_fields")
-        .selectExpr("*", f"{outcome} AS outcome")
     )
+    return with_gains(compared, placed, holdings, keys).selectExpr("*", f"{outcome} AS outcome")
 
 
 def next_enterprises(enterprises: DataFrame, applied: DataFrame, now: datetime) -> DataFrame:
     """All enterprises with the values of their last row, if they have one."""
-    touched = summarize(
-        applied,
-        ["enterprise_id"],
-        latest=f"max_by(struct(unit_id, {listed(VALUES)}), row_id)",
-        created_by="min(created_by)",
-        changed="bool_or(outcome = 'updated')",
-    )
-    own_unit_id = f"array(struct({literal(UNIT_ID_KIND)} AS kind, latest.unit_id AS code))"
+    touched = summarize(applied, ["enterprise_id"], latest=f"max_by(struct({listed(VALUES)}), row_id)", **SITE_HISTORY)
     overwritten = (column for column in enterprises.columns if column in VALUES)
     return enterprises.join(touched, "enterprise_id", "full").selectExpr(
         "enterprise_id",
         *(f"IF(latest IS NULL, {column}, latest.{column}) AS {column}" for column in overwritten),
-        f"IF(created_by IS NULL, ext_ids, {own_unit_id}) AS ext_ids",
+        "coalesce(first_identifiers, ext_ids) AS ext_ids",
         f"IF(created_by IS NULL, value_chain, {literal(VALUE_CHAIN)}) AS value_chain",
         f"{next_log(now)} AS log",
         "created_by",

@@ -1,0 +1,36 @@
+"""Merging farms that were registered more than once, so that each has a single history."""
+
+from pyspark.sql import DataFrame
+
+from droveway.frames.columns import with_columns
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup, merge_join
+from droveway.operators.components import connected_components
+from droveway.operators.identifiers import held_identifiers
+
+
+def duplicate_farms(holdings: DataFrame) -> DataFrame:
+    """The ``farm_id`` of each farm that is to go, and the farm it is ``merged_into``.
+
+    Farms that share a SIT code are one, through chains of any length, and the newest of them stays. Other kinds of
+    identifier link nothing, since a producer may run several farms.
+    """
+    codes = held_identifiers(holdings, "farm_id").where("kind = 'SIT_CODE'")
+    holders = summarize(codes, ["code"], oldest="min(farm_id)", newest="max(farm_id)").where("oldest < newest")
+    # Linking a code's holders to one of them takes an edge each, where linking them to each other takes all pairs.
+    members = connected_components(lookup(codes, holders, ["code"], "inner").select("farm_id", "newest"))
+    staying = summarize(members, ["component"], merged_into="max(node)")
+    merged = lookup(members, staying, ["component"]).where("node != merged_into")
+    return merged.selectExpr("node AS farm_id", "merged_into")
+
+
+def redirected(rows: DataFrame, column: str, merges: DataFrame, merges_bytes: int, unique: str = "row_id") -> DataFrame:
+    """The rows with each merged farm in ``column`` replaced by the one that stays, and nothing else changed."""
+    joined = lookup(rows, merges.toDF(column, "merged_into"), [column], table_bytes=merges_bytes, unique=unique)
+    return with_columns(joined, **{column: f"coalesce(merged_into, {column})"}).select(rows.columns)
+
+
+def inherited_identifiers(staying: DataFrame, holdings: DataFrame, merges: DataFrame, merges_bytes: int) -> DataFrame:
+    """``farm_id``, ``kind`` and ``code`` of all that the farms hold after the merge beyond their own ``ext_ids``."""
+    held = redirected(held_identifiers(holdings, "farm_id"), "farm_id", merges, merges_bytes).distinct()
+    return merge_join(held, held_identifiers(staying, "farm_id"), held.columns, "left_anti")

@@ -1,9 +1,7 @@
 """Merging incoming farms into the registry by any of their identifiers.
 
-The result is that of applying the rows one at a time in ``row_id`` order. A row's most trusted identifier
-that is in the index picks its farm, which takes the row's locality and gains the identifiers it lacks. A row
-that finds nothing creates a farm. The index holds the stored identifiers and those of creating rows; one that
-an update merely added does not attract later rows, so a single wrong row cannot chain two farms together.
+The result is that of applying the rows one at a time in ``row_id`` order. The farm that a row reaches (see
+``matching``) takes the row's locality and gains the identifiers it lacks.
 """
 
 from datetime import datetime
@@ -12,27 +10,27 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.columns import clean_columns, conform
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup, merge_join
-from droveway.frames.ordering import first_per_key, number_rows, with_previous
-from droveway.frames.scratch import checkpoint, checkpoint_and_measure
+from droveway.frames.joins import lookup
+from droveway.frames.ordering import with_previous
+from droveway.frames.scratch import checkpoint
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import first_that_applies, listed, literal
-from droveway.operators.first_claims import winning_rows
-from droveway.operators.identifiers import FED_IDENTIFIERS, farm_index, held_identifiers, place_index
-from droveway.operators.upsert import Upsert, next_log
+from droveway.operators.identifiers import farm_index, place_index
+from droveway.operators.matching import SiteKeys, gained_identifiers, place_rows, with_gains
+from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log
 from droveway.schemas import FARM_FEED, LONG, TEXT, schema
-from droveway.session import concurrently
 from droveway.vocabulary import FARM_ID_COLUMNS, VALUE_CHAIN
 
+KEYS = SiteKeys("farm_id", FARM_ID_COLUMNS)
 INDEX = schema(kind=TEXT, code=TEXT, farm_id=LONG, created_by=LONG)
 
 _CODES = tuple(FARM_ID_COLUMNS.values())
-_IDENTIFIER = ["kind", "code"]
 
 
 def upsert_farms(
     feed: DataFrame,
     farms: DataFrame,
+    holdings: DataFrame,
     admin_units: DataFrame,
     *,
     first_id: int,
@@ -40,39 +38,28 @@ def upsert_farms(
     now: datetime,
     index: DataFrame | None = None,
 ) -> Upsert:
-    """Merge the feed into ``farms``. New farms get ids from ``first_id`` on, in order of creation.
+    """Merge the feed into ``farms``, whose identifiers are those of ``holdings``.
 
-    ``index`` replaces the index of ``farms``, for a run that is continued in several batches.
+    New farms get ids from ``first_id`` on, in order of creation. ``index`` replaces the index of the holdings, for
+    a run that is continued in several batches.
     """
-    (rows, accepted_count), index = concurrently(
-        feed.sparkSession,
-        lambda: checkpoint_and_measure(_checked_rows(feed, admin_units), "count_if(rejection IS NULL)"),
-        lambda: checkpoint(stored_index(farms)) if index is None else index,
-    )
-    accepted = rows.where("rejection IS NULL").drop("rejection")
-    created, created_count = checkpoint_and_measure(_creating_rows(accepted, index, first_id), "count(*)")
-    if created_count == accepted_count:
+    index = stored_index(holdings) if index is None else index
+    placed, rejected, all_created = place_rows(_checked_rows(feed, admin_units), index, KEYS, first_id)
+    if all_created:
         # The usual case after reconciliation: every row is a new farm, so none has to be compared with anything.
-        gained = f"filter({FED_IDENTIFIERS}, entry -> entry.code IS NOT NULL) AS gained"
-        applied = created.selectExpr("*", "row_id AS created_by", gained, "'created' AS outcome")
+        applied = with_gains(placed, placed, None, KEYS).selectExpr("*", "'created' AS outcome")
     else:
-        placed = checkpoint(_with_farm(accepted, index.unionByName(index_entries(created))))
-        applied = checkpoint(_with_outcome(placed, farms))
-    rejected = rows.where("rejection IS NOT NULL").withColumnRenamed("rejection", "outcome")
+        applied = checkpoint(_with_outcome(placed, farms, holdings))
     return Upsert(
         outcomes=applied.unionByName(rejected, allowMissingColumns=True),
         sites=_next_farms(farms, applied, source, now),
+        gained=None if all_created else gained_identifiers(applied, KEYS),
     )
 
 
-def stored_index(farms: DataFrame) -> DataFrame:
+def stored_index(holdings: DataFrame) -> DataFrame:
     """The index with which a run starts."""
-    return farm_index(farms).selectExpr(*_IDENTIFIER, "farm_id", "bigint(NULL) AS created_by")
-
-
-def index_entries(creating_rows: DataFrame) -> DataFrame:
-    """What rows that created a farm add to the index."""
-    return _identifiers(creating_rows, "farm_id").selectExpr(*_IDENTIFIER, "farm_id", "row_id AS created_by")
+    return farm_index(holdings).drop("holders")
 
 
 def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
@@ -84,40 +71,7 @@ def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
     return located.selectExpr("row_id", "source_file", *_CODES, "adm3_id", f"{rejection} AS rejection")
 
 
-def _identifiers(rows: DataFrame, *columns: str) -> DataFrame:
-    """A row per identifier of each feed row; ``trust`` is 0 for the most trusted kind."""
-    entries = rows.selectExpr("row_id", *columns, f"posexplode({FED_IDENTIFIERS}) AS (trust, entry)")
-    return entries.selectExpr("* EXCEPT (entry)", "entry.*").where("code IS NOT NULL")
-
-
-def _creating_rows(accepted: DataFrame, index: DataFrame, first_id: int) -> DataFrame:
-    """The rows that create a farm, with its new ``farm_id``."""
-    known = lookup(_identifiers(accepted), index, _IDENTIFIER, "left_semi")
-    # Of rows with the same identifiers only the first can create a farm.
-    unknown = first_per_key(merge_join(accepted, known, ["row_id"], "left_anti"), _CODES)
-    keys = f"array_compact(transform({FED_IDENTIFIERS}, entry -> concat(entry.kind, ':', entry.code))) AS keys"
-    winners = winning_rows(checkpoint(unknown.selectExpr("*", keys)))
-    return number_rows(winners.drop("keys"), "farm_id", first_id)
-
-
-def _with_farm(accepted: DataFrame, index: DataFrame) -> DataFrame:
-    """Add the ``farm_id`` and ``created_by`` of the farm that each row reaches."""
-    found = lookup(_identifiers(accepted), index, _IDENTIFIER, "inner").where(
-        "created_by IS NULL OR created_by <= row_id"
-    )
-    best = summarize(found, ["row_id"], farm_id="min_by(farm_id, trust)", created_by="min_by(created_by, trust)")
-    return merge_join(accepted, best, ["row_id"])
-
-
-def _gains(placed: DataFrame, farms: DataFrame) -> DataFrame:
-    """Per row that is the first to bring its farm an identifier: those identifiers, as ``gained``."""
-    holding = ["farm_id", *_IDENTIFIER]
-    brought = summarize(_identifiers(placed, "farm_id"), holding, row_id="min(row_id)")
-    lacking = merge_join(brought, held_identifiers(farms, "farm_id"), holding, "left_anti")
-    return summarize(lacking, ["row_id"], gained="collect_list(struct(kind, code))")
-
-
-def _with_outcome(placed: DataFrame, farms: DataFrame) -> DataFrame:
+def _with_outcome(placed: DataFrame, farms: DataFrame, holdings: DataFrame) -> DataFrame:
     stored = farms.selectExpr("farm_id", "adm3_id AS stored_adm3_id")
     compared = lookup(with_previous(placed, "farm_id", ["adm3_id"]), stored, ["farm_id"])
     outcome = first_that_applies(
@@ -127,24 +81,15 @@ def _with_outcome(placed: DataFrame, farms: DataFrame) -> DataFrame:
         },
         otherwise="unchanged",
     )
-    return compared.join(_gains(placed, farms), "row_id", "left").selectExpr(
-        *placed.columns, "gained", f"{outcome} AS outcome"
-    )
+    return with_gains(compared, placed, holdings, KEYS).selectExpr(*placed.columns, "gained", f"{outcome} AS outcome")
 
 
 def _next_farms(farms: DataFrame, applied: DataFrame, source: str, now: datetime) -> DataFrame:
-    touched = summarize(
-        applied,
-        ["farm_id"],
-        last_adm3_id="max_by(adm3_id, row_id)",
-        created_by="min(created_by)",
-        changed="bool_or(outcome = 'updated')",
-        added="sort_array(flatten(collect_list(gained)))",
-    )
+    touched = summarize(applied, ["farm_id"], last_adm3_id="max_by(adm3_id, row_id)", **SITE_HISTORY)
     return farms.join(touched, "farm_id", "full").selectExpr(
         "farm_id",
         "coalesce(last_adm3_id, adm3_id) AS adm3_id",
-        "IF(size(added) > 0, concat(coalesce(ext_ids, array()), added), ext_ids) AS ext_ids",
+        "coalesce(first_identifiers, ext_ids) AS ext_ids",
         f"IF(created_by IS NULL, farm_source, {literal(source)}) AS farm_source",
         f"IF(created_by IS NULL, value_chain, {literal(VALUE_CHAIN)}) AS value_chain",
         f"{next_log(now)} AS log",

@@ -21,8 +21,9 @@ def winning_rows(claims: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
     """The winners among rows that have a ``row_id`` and ``keys``, a short list of texts.
 
     Rows that share no key win outright. The others are cut into runs of consecutive rows, and each task
-    settles what it can know within its run. Rows that depend on an earlier run stay for another pass, by
-    which time the winners' rivals, such as all other holders of a placeholder key, have been removed.
+    settles what it can know within its run. Chains that lead from run to run are settled at once, in a
+    logarithmic number of joins. Only tangles of many runs stay for another pass, by which time the winners'
+    rivals, such as all other holders of a placeholder key, have been removed.
     """
     winners, columns = [], claims.columns
     while True:
@@ -32,9 +33,11 @@ def winning_rows(claims: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
             break
         runs = math.ceil(contested / rows_per_task)
         rivals = rows.where("earliest IS NOT NULL")
-        winners.append(checkpoint(_settle_runs(rivals, runs)))
         if runs == 1:
+            winners.append(checkpoint(_settle_runs(rivals, runs)))
             break
+        certain = _settle_runs(rivals, runs).select("row_id").union(_chain_winners(rivals))
+        winners.append(checkpoint(rivals.join(certain, "row_id", "left_semi")))
         settled = lookup(_each_key(rivals), _each_key(winners[-1]).select("key"), ["key"], "left_semi")
         claims = as_parquet(rivals.join(settled, "row_id", "left_anti").selectExpr(*columns))
     return reduce(DataFrame.union, winners).selectExpr(*columns)
@@ -52,6 +55,32 @@ def _with_earliest_rival(claims: DataFrame) -> DataFrame:
     return claims.join(summarize(shared, ["row_id"], earliest="min(first_row)"), "row_id", "left")
 
 
+def _chain_winners(rivals: DataFrame) -> DataFrame:
+    """The ``row_id`` of the rows that win because of where they stand in a chain.
+
+    A row with no earlier rival wins, and one with a single earlier rival wins exactly if that one loses. Such a row
+    points ``ahead`` to its rival. Each join makes it point twice as far, until it has reached the start of its chain.
+    ``wins`` says whether it fares like the row ahead or, at the end, whether it wins; null means that it depends on
+    a row with several earlier rivals.
+    """
+    keys = _each_key(rivals)
+    firsts = summarize(keys, ["key"], first_row="min(row_id)")
+    later = checkpoint(lookup(keys, firsts, ["key"]).where("row_id > first_row"))
+    behind = summarize(
+        lookup(later, summarize(later, ["key"], second_row="min(row_id)"), ["key"]),
+        ["row_id"],
+        rival="min(first_row)",
+        single="min(first_row) = max(first_row) AND bool_and(row_id = second_row)",
+    )
+    ahead, wins = "IF(single, rival, NULL) AS ahead", "IF(single, false, IF(rival IS NULL, true, NULL)) AS wins"
+    links = as_parquet(rivals.join(behind, "row_id", "left").selectExpr("row_id", ahead, wins))
+    while not (pending := links.where("ahead IS NOT NULL")).isEmpty():
+        further = lookup(pending, links.toDF("ahead", "beyond", "ahead_wins"), ["ahead"])
+        further = further.selectExpr("row_id", "beyond", "wins = ahead_wins")
+        links = as_parquet(links.where("ahead IS NULL").union(further))
+    return links.where("wins").select("row_id")
+
+
 def _settle_runs(rivals: DataFrame, runs: int) -> DataFrame:
     """The rows that are certain to win, whatever happens in earlier runs."""
 

@@ -1,17 +1,20 @@
 """Indexes from external identifiers and place codes to registry ids. Each has one row per key."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from droveway.frames.columns import clean_columns
+from droveway.frames.columns import clean_columns, with_columns
 from droveway.frames.grouping import summarize
 from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import literal
-from droveway.vocabulary import ENTERPRISE_TYPES, FARM_ID_COLUMNS
+from droveway.vocabulary import ENTERPRISE_TYPES
+
 
-# A farm feed row's identifiers in the form of ``ext_ids``, most trusted first; absent ones have a null code.
-FED_IDENTIFIERS = "array({})".format(
-    ", ".join(f"struct({literal(kind)} AS kind, {column} AS code)" for kind, column in FARM_ID_COLUMNS.items())
-)
+def fed_identifiers(columns: Mapping[str, str]) -> str:
+    """A feed row's identifiers, from a column per kind, in the form of ``ext_ids``; absent ones have a null code."""
+    entries = (f"struct({literal(kind)} AS kind, {column} AS code)" for kind, column in columns.items())
+    return f"array({', '.join(entries)})"
 
 
 def identifier_list(ext_ids: str = "ext_ids") -> str:
@@ -20,6 +23,19 @@ def identifier_list(ext_ids: str = "ext_ids") -> str:
     return f"coalesce(sort_array(array_distinct(array_compact({texts}))), array())"
 
 
+IDENTIFIERS_AS_TEXT = f"array_join({identifier_list()}, ',') AS identifiers"
+
+
+def with_gained(sites: DataFrame, gained: DataFrame | None) -> DataFrame:
+    """The sites with their ``gained`` identifiers appended to ``ext_ids``. This is for output; no load needs it."""
+    if gained is None:
+        return sites
+    site_id = gained.columns[0]
+    lists = summarize(gained, [site_id], _gained="sort_array(collect_list(struct(kind, code)))")
+    ext_ids = "IF(_gained IS NULL, ext_ids, concat(coalesce(ext_ids, array()), _gained))"
+    return with_columns(sites.join(lists, site_id, "left"), ext_ids=ext_ids).drop("_gained")
+
+
 def held_identifiers(sites: DataFrame, *columns: str) -> DataFrame:
     """A row per usable ``ext_ids`` entry: the site's given columns, ``kind`` and the clean ``code``."""
     entries = sites.selectExpr(*columns, "inline(ext_ids)")

@@ -5,24 +5,24 @@ from pyspark.sql import DataFrame
 from droveway.frames.columns import clean_columns
 from droveway.frames.grouping import summarize
 from droveway.functions.dates import date_from_text
-from droveway.functions.livestock import has_head_count, head_counts, herd, total_heads, type_name
+from droveway.functions.livestock import has_head_count, head_counts, herd, labelled_herd, total_heads, type_name
 from droveway.functions.numbers import clean_id, is_number
 from droveway.functions.sql import literals, text_array
 from droveway.functions.text import clean_text, is_blank
 from droveway.schemas import MOVEMENT_FIELDS
-from droveway.vocabulary import ID_COLUMNS, PLACE_CODE_COLUMNS
+from droveway.vocabulary import ENTERPRISE_ID_COLUMNS, ID_COLUMNS, PLACE_CODE_COLUMNS, SIDES
 
 MOVE_DATE = f"{date_from_text('string(move_date)')} AS move_date"
 
-# Most feeds give an enterprise's unit id as its producer id, but some have columns for it.
-_UNIT_ID_COLUMNS = ("origin_unit_id", "dest_unit_id")
+# Most feeds give an enterprise's identifier as its producer id, but some have a column for each kind.
+_ENTERPRISE_IDS = tuple(f"{side}_{column}" for column in ENTERPRISE_ID_COLUMNS.values() for side in SIDES)
 
 # What a feed, a curated table or a table of rejected rows may hold besides head counts, and the
 # endings of further headers that describe one side.
 _DESCRIPTIVE_COLUMNS = {
     *MOVEMENT_FIELDS.names,
     *PLACE_CODE_COLUMNS,
-    *_UNIT_ID_COLUMNS,
+    *_ENTERPRISE_IDS,
     *("file_year", "record_no", "outcome", "numero_guia", "site_name"),
 }
 _SIDE_ENDINGS = ("_origen", "_destino")
@@ -33,12 +33,21 @@ def count_columns(feed: DataFrame) -> list[str]:
     return [name for name in feed.columns if name not in _DESCRIPTIVE_COLUMNS and not name.endswith(_SIDE_ENDINGS)]
 
 
+def fed_herd(feed: DataFrame) -> str:
+    """A row's valid counts as a herd, from its ``own_counts`` if the feed has those and else from its columns."""
+    return labelled_herd("own_counts") if "own_counts" in feed.columns else herd(count_columns(feed))
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """The feed's values in comparable form.
 
     ``heads`` is the sum of the valid head counts, and ``has_counts`` says whether there is one.
     """
-    ids = [*ID_COLUMNS, *(column for column in _UNIT_ID_COLUMNS if column in feed.columns)]
+    ids = [*ID_COLUMNS, *(column for column in _ENTERPRISE_IDS if column in feed.columns)]
+    if "own_counts" in feed.columns:
+        has_counts, amounts = f"size({fed_herd(feed)}) > 0", f"{fed_herd(feed)}.amount"
+    else:
+        has_counts, amounts = has_head_count(count_columns(feed)), head_counts(count_columns(feed))
     parsed = feed.selectExpr(
         "row_id",
         "source_file",
@@ -47,15 +56,15 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         f"{type_name('origin_type')} AS origin_type",
         f"{type_name('dest_type')} AS dest_type",
         f"lower({clean_text('species')}) AS species",
-        f"{has_head_count(count_columns(feed))} AS has_counts",
-        f"{total_heads(head_counts(count_columns(feed)))} AS heads",
+        f"{has_counts} AS has_counts",
+        f"{total_heads(amounts)} AS heads",
     )
     return clean_columns(parsed, ids, clean_id)
 
 
 def herd_entries(feed: DataFrame) -> DataFrame:
     """A row per valid head count: ``row_id``, its ``position`` in the herd, ``label`` and ``amount``."""
-    entries = feed.selectExpr("row_id", f"posexplode({herd(count_columns(feed))}) AS (position, entry)")
+    entries = feed.selectExpr("row_id", f"posexplode({fed_herd(feed)}) AS (position, entry)")
     return entries.selectExpr("row_id", "position + 1 AS position", "entry.*")
 
 

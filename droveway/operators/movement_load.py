@@ -1,17 +1,18 @@
 """Deciding which incoming movements are inserted, which exist already and which are errors."""
 
+import json
+
 from pyspark.sql import DataFrame
 
 from droveway.frames.columns import clean_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import BROADCAST_BYTES, lookup, merge_join, size_in_bytes
+from droveway.frames.joins import BROADCAST_BYTES, attach, lookup, merge_join, size_in_bytes
 from droveway.frames.ordering import number_rows
 from droveway.frames.scratch import checkpoint, checkpoint_and_measure
-from droveway.functions.livestock import herd
 from droveway.functions.numbers import clean_id
 from droveway.functions.sql import first_that_applies, literals, quoted
 from droveway.operators.endpoints import resolve_sites
-from droveway.operators.movement_feed import MOVE_DATE, count_columns, parse_feed
+from droveway.operators.movement_feed import MOVE_DATE, fed_herd, parse_feed
 from droveway.vocabulary import SIDES, SITE_TYPES, SPECIES
 
 IS_ERROR = "outcome NOT IN ('inserted', 'existing')"
@@ -36,6 +37,8 @@ _PROBLEMS = {
 # Periods are in days since 1970. An undated movement is given a day that only the endless period includes.
 _FIRST_DAY, _LAST_DAY = -(2**31) + 1, 2**31 - 1
 _DAY = f"coalesce(unix_date(move_date), {_FIRST_DAY})"
+# Periods this close together are read as one, which keeps the filter on stored movements short.
+_BRIDGED_DAYS = 31
 _CLAIM = ["permit_id", "first_day", "last_day"]
 _VALUES = ("permit_id", "move_date", "species", "origin_type", "dest_type", "origin_site", "dest_site")
 
@@ -64,25 +67,44 @@ def judge_movements(
 
 
 def _with_periods(rows: DataFrame, stored: DataFrame, any_date: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The rows with their file's ``first_day`` and ``last_day``, and the stored ids and days that matter."""
+    """The rows with their file's ``first_day`` and ``last_day``, and the stored ids and days that matter.
+
+    Stored movements are read only within the files' periods. Outside them, nothing but the ids of files without
+    any date is looked for.
+    """
+    stored_days = ("permit_id", f"{_DAY} AS day")
     if any_date:
-        rows = rows.selectExpr("*", f"{_FIRST_DAY} AS first_day", f"{_LAST_DAY} AS last_day")
-    else:
-        periods = summarize(
-            rows,
-            ["source_file"],
-            first_day=f"coalesce(unix_date(min(move_date)), {_FIRST_DAY})",
-            last_day=f"coalesce(unix_date(max(move_date)), {_LAST_DAY})",
-        )
-        periods, size, first_day, last_day = checkpoint_and_measure(
-            periods, size_in_bytes(periods), "min(first_day)", "max(last_day)"
-        )
-        rows = lookup(rows, periods, ["source_file"], table_bytes=size)
-        if first_day not in (None, _FIRST_DAY):
-            # Literal bounds reach the scan, so loading one year skips the stored files of all others.
-            bounds = f"date_from_unix_date({first_day}) AND date_from_unix_date({last_day})"
-            stored = stored.where(f"move_date BETWEEN {bounds}")
-    return rows, stored.selectExpr("permit_id", f"{_DAY} AS day")
+        endless = rows.selectExpr("*", f"{_FIRST_DAY} AS first_day", f"{_LAST_DAY} AS last_day")
+        return endless, stored.selectExpr(*stored_days)
+    periods, size, has_undated, spans = checkpoint_and_measure(
+        summarize(rows, ["source_file"], first_day="unix_date(min(move_date))", last_day="unix_date(max(move_date))"),
+        size_in_bytes(rows.select("source_file")),
+        "count_if(first_day IS NULL) > 0",
+        "to_json(collect_set(IF(first_day IS NULL, NULL, array(first_day, last_day))))",
+    )
+    periods = periods.fillna({"first_day": _FIRST_DAY, "last_day": _LAST_DAY})
+    rows = lookup(rows, periods, ["source_file"], table_bytes=size)
+    in_a_period = _within(json.loads(spans), by_year="move_year" in stored.columns)
+    relevant = stored.where(in_a_period).selectExpr(*stored_days)
+    if has_undated:
+        undated_ids = rows.where(f"first_day = {_FIRST_DAY}").select("permit_id").distinct()
+        elsewhere = stored.where(f"NOT coalesce({in_a_period}, false)").selectExpr(*stored_days)
+        relevant = relevant.union(attach(elsewhere, undated_ids, ["permit_id"], "left_semi"))
+    return rows, relevant
+
+
+def _within(spans: list[list[int]], by_year: bool) -> str:
+    """Whether ``move_date`` is in one of the spans of days, in literals, so that a scan can skip files and folders."""
+    merged: list[list[int]] = []
+    for first, last in sorted(spans):
+        if merged and first <= merged[-1][1] + _BRIDGED_DAYS:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    dates = [(f"date_from_unix_date({first})", f"date_from_unix_date({last})") for first, last in merged]
+    on_date = " OR ".join(["false", *(f"move_date BETWEEN {first} AND {last}" for first, last in dates)])
+    in_year = " OR ".join(["false", *(f"move_year BETWEEN year({first}) AND year({last})" for first, last in dates)])
+    return f"(({on_date}) AND ({in_year if by_year else 'true'}))"
 
 
 def _taken_ids(rows: DataFrame, stored_days: DataFrame) -> DataFrame:
@@ -133,8 +155,9 @@ def already_loaded(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def movement_records(feed: DataFrame, judged: DataFrame, source_id: int, first_id: int) -> DataFrame:
     """The inserted rows as stored movements, numbered from ``first_id`` in order, each with its ``row_id``."""
-    inserted = number_rows(judged.where("outcome = 'inserted'"), "movement_id", first_id)
-    herds = feed.selectExpr("row_id", f"{herd(count_columns(feed))} AS herd")
+    inserted, count = number_rows(judged.where("outcome = 'inserted'"), "movement_id", first_id)
+    # A load that is repeated inserts nothing, and then need not read the feed again.
+    herds = feed.where(f"{count} > 0").selectExpr("row_id", f"{fed_herd(feed)} AS herd")
     site_ids = (
         f"IF({side}_type {comparison} 'FARM', {side}_site, NULL) AS {side}_{entity}_id"
         for side in SIDES

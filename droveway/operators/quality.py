@@ -9,6 +9,8 @@ from droveway.functions.sql import first_that_applies
 from droveway.functions.text import is_blank
 from droveway.vocabulary import SITE_CODE_COLUMNS, SourceProfile
 
+VERDICTS = ("kept", "missing_type", "missing_id")
+
 _TYPE_COLUMNS = SourceProfile._fields
 
 
@@ -59,3 +61,16 @@ def quality_report(judged: DataFrame) -> DataFrame:
         # Rounded in integers, so that an exact half goes up whatever its binary form.
         "((20000 * removed + total) DIV (2 * total)) / 100 AS percent_removed",
     )
+
+
+def dropped_permits(judged: DataFrame) -> DataFrame:
+    """The permits that failed, with all their columns and the ``verdict`` that says why."""
+    return judged.where("verdict != 'kept'")
+
+
+def file_report(judged: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Per file, how many permits got each verdict. Any further ``source_file`` in ``files`` is listed with zeros."""
+    verdicts = judged.select("source_file", "verdict")
+    if files is not None:
+        verdicts = verdicts.union(files.selectExpr("source_file", "NULL"))
+    return summarize(verdicts, ["source_file"], **{name: f"count_if(verdict = '{name}')" for name in VERDICTS})

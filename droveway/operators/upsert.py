@@ -9,16 +9,25 @@ from droveway.frames.grouping import summarize
 
 IS_REJECTED = "outcome NOT IN ('created', 'updated', 'unchanged')"
 
+# What the rows that reached a site did to it, as aggregates.
+SITE_HISTORY = {
+    "created_by": "min(created_by)",
+    "first_identifiers": "max(IF(outcome = 'created', sort_array(gained), NULL))",
+    "changed": "bool_or(outcome = 'updated')",
+}
+
 
 class Upsert(NamedTuple):
     """The result of merging a feed into a registry table.
 
     ``outcomes`` has a row per feed row. ``sites`` is the whole next table, with two more columns:
-    ``created_by``, the ``row_id`` that created the site if it is new, and ``changed``.
+    ``created_by``, the ``row_id`` that created the site if it is new, and ``changed``. ``gained`` has a row per
+    identifier that an update added, which ``sites`` leaves out; it is None if the feed could not add any.
     """
 
     outcomes: DataFrame
     sites: DataFrame
+    gained: DataFrame | None
 
 
 def new_log(now: datetime) -> str:

@@ -1,5 +1,6 @@
 """The hand-over from curation, or from elsewhere, to the stages that look across files."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,15 @@ from pyspark.sql.types import StructType
 
 from droveway import schemas
 from droveway.frames.columns import conform
+from droveway.frames.grouping import summarize
 from droveway.frames.ordering import FileOrder
-from droveway.sources.csv_feeds import read_csv_feed
+from droveway.sources.csv_feeds import FeedFiles, read_feed_lines
 from droveway.sources.filesystem import Folder
 from droveway.sources.store import Store
 from droveway.sources.tables import read_movement_feed, read_site_feed
 
+logger = logging.getLogger(__name__)
+
 
 class Feeds(NamedTuple):
     """Rows about farms, enterprises and movements, each in ``row_id`` order."""
@@ -22,16 +26,27 @@ class Feeds(NamedTuple):
     movements: DataFrame
 
 
-def read_feeds(spark: SparkSession, folder: str) -> Feeds:
-    """Feeds that were prepared elsewhere: the folder's three feed tables, or else its subfolders of CSV files."""
+def read_feeds(spark: SparkSession, folder: str, reports: Store) -> Feeds:
+    """Feeds that were prepared elsewhere: the folder's three feed tables, or else its CSV files."""
     if Folder(spark, folder).exists("movement_feed.parquet"):
         farms, enterprises = (read_site_feed(spark, folder, name) for name in ("farm_feed", "enterprise_feed"))
         return Feeds(farms, enterprises, read_movement_feed(spark, folder))
-    return Feeds(
-        read_csv_feed(spark, f"{folder}/farms", schemas.FARM_FEED),
-        read_csv_feed(spark, f"{folder}/enterprise", schemas.ENTERPRISE_FEED),
-        read_csv_feed(spark, f"{folder}/movement", schemas.MOVEMENT_FIELDS),
-    )
+    return csv_feeds(read_feed_lines(spark, folder), reports)
+
+
+def csv_feeds(lines: DataFrame, reports: Store) -> Feeds:
+    """The feeds among the lines of CSV files. What became of each file is saved in ``reports`` as ``feed_audit``.
+
+    A movement file that cannot be used is skipped. An unreadable file of sites raises an error, because without
+    it the movements of those sites would all be rejected.
+    """
+    files = FeedFiles(lines)
+    audit = reports.save({"feed_audit": files.audit()})["feed_audit"]
+    files.require_readable("farm", "enterprise")
+    left_out = summarize(audit.where("status != 'ready'"), ["status"], files="count(*)", example="min(file_name)")
+    for status, count, example in left_out.collect():
+        logger.warning("Leaving out %d feed file(s) as %s, such as %s.", count, status, example)
+    return Feeds(*files.feeds().values())
 
 
 def curated_feeds(curated: Store, year: str | None = None) -> Feeds:
@@ -39,7 +54,7 @@ def curated_feeds(curated: Store, year: str | None = None) -> Feeds:
 
     The order is fixed here rather than at ingest because the files may stem from several runs.
     """
-    order = FileOrder(curated.by_year("report", schemas.schema(["source_file"]), year))
+    order = FileOrder(curated.by_year("report", schemas.FILES, year))
 
     def feed(name: str, saved_schema: StructType, feed_schema: StructType, last: str = "false") -> DataFrame:
         rows = curated.by_year(name, saved_schema, year).withColumnRenamed("row_id", "record_no")

@@ -18,7 +18,7 @@ from droveway.operators.farm_upsert import upsert_farms
 from droveway.operators.movement_load import IS_ERROR, rejected_rows
 from droveway.operators.upsert import IS_REJECTED, Upsert, new_log, upsert_report
 from droveway.session import concurrently
-from droveway.sources.registry import Registry, next_id
+from droveway.sources.registry import Registry, movement_output, next_id, site_outputs
 from droveway.sources.store import Output, Outputs, Store
 from droveway.vocabulary import DEFAULT_SOURCE
 
@@ -35,6 +35,10 @@ class MovementLoad(NamedTuple):
         return movement_load.load_summary(self.outcomes)
 
 
+# Tables that describe a load and are published in the registry in the same step as its movements.
+Companions = Callable[[MovementLoad], Outputs]
+
+
 class RegistryLoad(NamedTuple):
     """What a whole load did. ``sites`` has an entry for ``farm`` and ``enterprise`` if they had a feed."""
 
@@ -43,19 +47,39 @@ class RegistryLoad(NamedTuple):
 
 
 class Loader:
-    """Loads feeds from one source into a registry, and saves rejected rows and summaries in ``reports``."""
-
-    def __init__(self, registry: Registry, reports: Store, source: str = DEFAULT_SOURCE, now: datetime | None = None):
+    """Loads feeds from one source into a registry, and saves rejected rows and summaries in ``reports``.
+
+    With a ``label``, each step of a load is published under it. A load that was stopped can then be started again
+    with the same label and feeds, and ends with the tables that it would have saved without the stop.
+    """
+
+    def __init__(
+        self,
+        registry: Registry,
+        reports: Store,
+        source: str = DEFAULT_SOURCE,
+        now: datetime | None = None,
+        label: str = "",
+    ):
         self.registry = registry
         self.reports = reports
         self.source = source
         self.now = now or datetime.now(UTC)
-
-    def load(self, farms: DataFrame | None, enterprises: DataFrame | None, movements: DataFrame) -> RegistryLoad:
+        self.label = label
+        self._sites_label = label and f"{label}-sites"
+
+    def load(
+        self,
+        farms: DataFrame | None,
+        enterprises: DataFrame | None,
+        movements: DataFrame,
+        companions: Companions | None = None,
+    ) -> RegistryLoad:
         """Save the sites, then the movements, so that no movement ever refers to an unsaved site."""
         self.registry.require("farms", "enterprises", "movements", "data_sources", "admin_units")
-        sites = self.save_sites(farms, enterprises)
-        return RegistryLoad(sites, self.save_movements(movements))
+        sites_are_saved = self.label and self.registry.changes.has_saved(self._sites_label)
+        sites = {} if sites_are_saved else self.save_sites(farms, enterprises)
+        return RegistryLoad(sites, self.save_movements(movements, companions=companions))
 
     def save_sites(self, farms: DataFrame | None = None, enterprises: DataFrame | None = None) -> dict[str, Upsert]:
         """Merge either feed, or both side by side, and publish the next registry tables together."""
@@ -63,14 +87,17 @@ class Loader:
         if not feeds:
             return {}
         upserts = self.merge_sites(farms, enterprises)
-        reports = {}
-        for entity, (outcomes, _) in upserts.items():
+        reports, tables = {}, {}
+        for entity, (outcomes, sites, gained) in upserts.items():
             rejected = rejected_rows(feeds[entity], outcomes.where(IS_REJECTED))
             reports[f"rejected_{entity}s"] = Output(rejected, skip_if_empty=True)
             reports[f"{entity}_report"] = upsert_report(outcomes, entity)
-        tables = {f"{entity}s": upsert.sites for entity, upsert in upserts.items()}
-        saved = self._save_reported(partial(self.registry.changes.save, tables), reports)
-        return {entity: upsert._replace(sites=saved[f"{entity}s"]) for entity, upsert in upserts.items()}
+            tables |= site_outputs(entity, sites, gained)
+        saved = self._save_reported(tables, reports, self._sites_label)
+        return {
+            entity: upsert._replace(sites=saved[f"{entity}s"], gained=saved.get(f"{entity}_identifiers"))
+            for entity, upsert in upserts.items()
+        }
 
     def merge_sites(self, farms: DataFrame | None = None, enterprises: DataFrame | None = None) -> dict[str, Upsert]:
         """What ``save_sites`` would do, without changing the registry."""
@@ -79,7 +106,8 @@ class Loader:
             jobs["farm"] = partial(
                 upsert_farms,
                 farms,
-                registry.farms,
+                registry.sites("farm"),
+                registry.holdings("farm"),
                 registry.admin_units,
                 first_id=first_id,
                 source=self.source,
@@ -91,7 +119,8 @@ class Loader:
             jobs["enterprise"] = partial(
                 upsert_enterprises,
                 enterprises,
-                registry.enterprises,
+                registry.sites("enterprise"),
+                registry.holdings("enterprise"),
                 registry.admin_units,
                 first_id=first_id,
                 now=self.now,
@@ -101,7 +130,7 @@ class Loader:
     def judge_movements(self, feed: DataFrame, any_date: bool = False) -> MovementLoad:
         """Judge a feed against the registry as it stands. Only the source is registered, if it is new."""
         registry = self.registry
-        stored = registry.farms, registry.enterprises, registry.movements
+        stored = registry.holdings("farm"), registry.holdings("enterprise"), registry.yearly_movements
         outcomes, source_id, first_id = concurrently(
             registry.spark,
             lambda: checkpoint(movement_load.judge_movements(feed, *stored, any_date)),
@@ -111,14 +140,17 @@ class Loader:
         records = movement_load.movement_records(feed, outcomes, source_id, first_id)
         return MovementLoad(outcomes, records, rejected_rows(feed, outcomes.where(IS_ERROR)))
 
-    def save_movements(self, feed: DataFrame, any_date: bool = False) -> MovementLoad:
+    def save_movements(
+        self, feed: DataFrame, any_date: bool = False, companions: Companions | None = None
+    ) -> MovementLoad:
         """Append the feed's new movements, and save its ``rejected_movements`` and ``load_summary``.
 
         A permit id counts as stored within the period that its file covers or, with ``any_date``, always.
         """
         load = self.judge_movements(feed, any_date)
         reports = {"rejected_movements": Output(load.rejected, skip_if_empty=True), "load_summary": load.summary}
-        self._save_reported(partial(self.registry.append_movements, load.records), reports)
+        tables = {"movements": movement_output(load.records), **(companions(load) if companions else {})}
+        self._save_reported(tables, reports, self.label)
         return load
 
     def save_first_movements(self, feed: DataFrame, share: float) -> None:
@@ -146,7 +178,10 @@ class Loader:
             self.registry.changes.save({"data_sources": sources.union(entry)})
         return source_id
 
-    def _save_reported(self, change: Callable[[], dict[str, DataFrame]], reports: Outputs) -> dict[str, DataFrame]:
-        """Change the registry while the reports are written; they are published only if the change is."""
-        with self.reports.new_version() as write:
-            return concurrently(self.registry.spark, change, partial(write, reports))[0]
+    def _save_reported(self, tables: Outputs, reports: Outputs, label: str) -> dict[str, DataFrame]:
+        """Write a change of the registry and its reports side by side; publish the reports and then the change.
+
+        In that order a stop between the two loses no report, and repeating the step gives the same reports again.
+        """
+        with self.registry.changes.new_version(label) as change, self.reports.new_version(label) as report:
+            return concurrently(self.registry.spark, partial(change, tables), partial(report, reports))[0]

@@ -1,6 +1,7 @@
 """Stages 1 to 3, which treat each delivered file on its own: ingest, quality control and curation.
 
-Each returns its saved tables by name. Tables are filed by file year, and a rerun replaces the years it covers.
+Each returns its saved tables by name. Tables are filed by file year, and a rerun replaces the years it covers. The
+list of delivered ``files`` is passed from stage to stage, so a year is covered even if none of its permits survives.
 """
 
 import logging
@@ -27,20 +28,33 @@ def filed_by_year(table: DataFrame) -> Output:
 
 
 def ingest(lines: DataFrame, store: Store, encoding: str = "UTF-8", label: str = "") -> dict[str, DataFrame]:
-    """Save the ``permits`` of all readable permit files, and a ``header_audit`` of all files."""
+    """Save the ``permits`` of the readable permit ``files``, and a ``header_audit`` of all that was delivered."""
     files = PermitFiles(lines, encoding)
     permits = standardize(files.records(), file_column="file_name")
-    return store.save({"permits": filed_by_year(permits), "header_audit": files.audit()}, label)
+    chosen = files.audit().where("status != 'ignored'").selectExpr("file_name AS source_file", "file_year")
+    return store.save({**_all_by_year(permits=permits, files=chosen), "header_audit": files.audit()}, label)
 
 
-def control_quality(permits: DataFrame, store: Store, profile: SourceProfile = SourceProfile()) -> dict[str, DataFrame]:
-    """Save the ``permits`` whose ends can be traced, with mapped site types, and a ``report`` on the rest."""
+def control_quality(
+    permits: DataFrame, store: Store, profile: SourceProfile = SourceProfile(), files: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Save the ``permits`` whose ends can be traced, with mapped site types, and the ``dropped`` ones.
+
+    ``report`` counts them by pair of site types, and ``files`` by verdict.
+    """
     _warn_if_lacking(permits, *profile)
     judged = quality.with_verdict(permits, profile)
-    return store.save(_all_by_year(permits=quality.kept_permits(judged), report=quality.quality_report(judged)))
+    return store.save(
+        _all_by_year(
+            permits=quality.kept_permits(judged),
+            dropped=quality.dropped_permits(judged),
+            report=quality.quality_report(judged),
+            files=quality.file_report(judged, files),
+        )
+    )
 
 
-def curate(valid_permits: DataFrame, store: Store) -> dict[str, DataFrame]:
+def curate(valid_permits: DataFrame, store: Store, files: DataFrame | None = None) -> dict[str, DataFrame]:
     """Save ``movements``, ``conflicts``, ``farm_mentions``, ``enterprise_mentions`` and a ``report``."""
     _warn_if_lacking(valid_permits, "species")
     curated = curation.curate(conform(valid_permits, VALID_PERMITS))
@@ -53,7 +67,7 @@ def curate(valid_permits: DataFrame, store: Store) -> dict[str, DataFrame]:
                 enterprise_mentions=mentions.enterprise_mentions(saved["movements"]),
             )
         )
-        return saved | sites | write(_all_by_year(report=curation.curation_report(curated, **sites)))
+        return saved | sites | write(_all_by_year(report=curation.curation_report(curated, **sites, files=files)))
 
 
 def _all_by_year(**tables: DataFrame) -> dict[str, Output]:

@@ -32,7 +32,7 @@ class Gazetteer:
 
 def farm_outputs(mentions: DataFrame, registry: Registry) -> Outputs:
     """The farms to create, those that will fail or lack a locality, and a summary."""
-    matched = checkpoint(farm_reconciliation.match_mentions(mentions, registry.farms))
+    matched = checkpoint(farm_reconciliation.match_mentions(mentions, registry.holdings("farm")))
     new_farms = checkpoint(farm_reconciliation.new_farms(matched))
     outside_catalog = farm_reconciliation.outside_catalog(new_farms, registry.admin_units)
     return {

@@ -4,17 +4,20 @@ Each stage reads only what the one before it saved, so a run can be stopped, res
 """
 
 import logging
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
 from droveway.plans import prepare, reconcile
+from droveway.plans.accounting import permit_fates
 from droveway.plans.feeds import Feeds, curated_feeds, read_feeds
-from droveway.plans.load import Loader, RegistryLoad
+from droveway.plans.load import Companions, Loader, RegistryLoad
 from droveway.plans.reconcile import Gazetteer
 from droveway.session import concurrently
+from droveway.sources.filesystem import Folder
 from droveway.sources.permit_files import read_permit_lines
 from droveway.sources.registry import Registry
 from droveway.sources.store import Store
@@ -45,7 +48,8 @@ class Run:
 
     A stage takes what the one before it saved in this run, so a new delivery costs no work on earlier ones. Where
     that stage was not part of this run, it takes the latest output for every file year in the workspace.
-    ``feeds_dir`` names a folder of feeds that stages 4 and 5 take in place of the tables of stage 3.
+    ``feeds_dir`` names a folder of feeds that stages 4 and 5 take in place of the tables of stage 3. If stage 4 did
+    not work on that folder last, stage 5 loads its farms and enterprises as they are.
     """
 
     def __init__(
@@ -72,6 +76,7 @@ class Run:
         self.feeds_dir = feeds_dir
         self.gazetteer = gazetteer or Gazetteer(spark, input_dir, registry)
         self.stores = {number: Store(spark, f"{workspace}/{number}_{name}") for number, name in STAGES.items()}
+        self._feeds_label = uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, feeds_dir).uri).hex if feeds_dir else ""
         self._done: set[int] = set()
         self._feeds: dict[str | None, Feeds] = {}
 
@@ -98,7 +103,7 @@ class Run:
         Stages 1 to 3 treat every file on its own, so they are done for all years at once.
         """
         concurrently(self.spark, partial(self.execute, [1, 2, 3]), self.gazetteer.tables)
-        for year in self._saved_by(1).years():
+        for year in self._saved_by(1).years("permits"):
             logger.info("Reconciling and loading the files of %s", year)
             self.reconcile(year)
             yield year, self.load(year)
@@ -107,12 +112,15 @@ class Run:
         prepare.ingest(read_permit_lines(self.spark, self.input_dir), self.stores[1], self.encoding)
 
     def control_quality(self) -> None:
-        permits = self._saved_by(1).by_year("permits", schemas.INGESTED_PERMITS)
+        saved = self._saved_by(1)
+        permits, files = saved.by_year("permits", schemas.INGESTED_PERMITS), saved.by_year("files", schemas.FILES)
         permits = permits.withColumnsRenamed({"file_name": "source_file", "record_no": "row_id"})
-        prepare.control_quality(permits, self.stores[2], SOURCE_PROFILES[self.source])
+        prepare.control_quality(permits, self.stores[2], SOURCE_PROFILES[self.source], files)
 
     def curate(self) -> None:
-        prepare.curate(self._saved_by(2).by_year("permits", schemas.VALID_PERMITS), self.stores[3])
+        saved = self._saved_by(2)
+        permits, files = saved.by_year("permits", schemas.VALID_PERMITS), saved.by_year("files", schemas.FILES)
+        prepare.curate(permits, self.stores[3], files)
         self._feeds.clear()
 
     def reconcile(self, year: str | None = None) -> None:
@@ -122,18 +130,29 @@ class Run:
             lambda: reconcile.farm_outputs(feeds.farms, self.registry),
             lambda: reconcile.enterprise_outputs(feeds.enterprises, self.gazetteer),
         )
-        self.stores[4].save({**farms, **enterprises})
+        self.stores[4].save({**farms, **enterprises}, self._feeds_label)
 
-    def load(self, year: str | None = None) -> RegistryLoad:
-        loader = Loader(self.registry, self.stores[5], self.source)
-        return loader.load(*reconcile.reconciled_sites(self.stores[4]), self.feeds(year).movements)
+    def load(self, year: str | None = None, label: str = "", companions: Companions | None = None) -> RegistryLoad:
+        feeds = self.feeds(year)
+        if self.feeds_dir and not self.stores[4].newest().has_saved(self._feeds_label):
+            logger.info("Loading the farms and enterprises of %s as they are", self.feeds_dir)
+            sites = feeds.farms, feeds.enterprises
+        else:
+            logger.info("Loading the farms and enterprises that stage 4 saved")
+            sites = reconcile.reconciled_sites(self.stores[4])
+        return Loader(self.registry, self.stores[5], self.source, label=label).load(*sites, feeds.movements, companions)
+
+    def account_for_permits(self, load: RegistryLoad) -> DataFrame:
+        """Save, as ``permit_fates`` among the reports of stage 5, what became of every permit behind the load."""
+        fates = permit_fates(self._saved_by(2), self._saved_by(3), self.feeds().movements, load.movements.outcomes)
+        return self.stores[5].save({"permit_fates": fates})["permit_fates"]
 
     def feeds(self, year: str | None = None) -> Feeds:
         """The input of stages 4 and 5."""
-        if year not in self._feeds:
-            self._feeds[year] = (
-                read_feeds(self.spark, self.feeds_dir) if self.feeds_dir else curated_feeds(self._saved_by(3), year)
-            )
+        if year not in self._feeds and self.feeds_dir:
+            self._feeds[year] = read_feeds(self.spark, self.feeds_dir, self.stores[5])
+        elif year not in self._feeds:
+            self._feeds[year] = curated_feeds(self._saved_by(3), year)
         return self._feeds[year]
 
     def _saved_by(self, stage: int) -> Store:

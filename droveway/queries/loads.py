@@ -8,7 +8,7 @@ from droveway.frames.columns import clean_columns, with_columns
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import merge_join
 from droveway.frames.scratch import new_folder
-from droveway.functions.livestock import sum_of_heads
+from droveway.functions.livestock import herd_text, sum_of_heads
 from droveway.functions.numbers import clean_id
 from droveway.operators import endpoints, movement_feed, movement_load
 from droveway.plans.feeds import read_feeds
@@ -64,8 +64,7 @@ def load_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed and give the appended records by feed row, with each herd written out as text."""
     load = trial_loader(spark, data_dir).save_movements(read_movement_feed(spark, data_dir))
-    herd = "array_join(transform(herd, entry -> concat(entry.label, '=', entry.amount)), ';')"
-    return with_columns(load.records, herd=herd).drop("movement_id")
+    return with_columns(load.records, herd=herd_text()).drop("movement_id")
 
 
 def rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,8 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 5: save the farm, enterprise and movement feeds in that order, and summarise the movements."""
-    return trial_loader(spark, data_dir).load(*read_feeds(spark, data_dir)).movements.summary.drop("position")
+    loader = trial_loader(spark, data_dir)
+    return loader.load(*read_feeds(spark, data_dir, loader.reports)).movements.summary.drop("position")
 
 
 def rerun_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, register the fed sites, load the saved error rows again, and give both their outcomes."""
-    loader, feeds = trial_loader(spark, data_dir), read_feeds(spark, data_dir)
+    loader = trial_loader(spark, data_dir)
+    feeds = read_feeds(spark, data_dir, loader.reports)
     loader.save_movements(feeds.movements)
     errors = loader.rejected_movements(feeds.movements.schema)
     loader.save_sites(feeds.farms, feeds.enterprises)

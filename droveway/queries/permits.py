@@ -42,7 +42,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 3: the cattle and buffalo movements, saved along with conflicts, mentions and a report."""
-    return prepare.curate(_valid_permits(spark, data_dir), trial_store(spark))["movements"]
+    files = read_table(spark, data_dir, "permits").select("source_file")
+    return prepare.curate(_valid_permits(spark, data_dir), trial_store(spark), files)["movements"]
 
 
 def quarantine_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

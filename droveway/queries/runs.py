@@ -45,6 +45,12 @@ def permits_to_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trial_run(spark, data_dir, new_folder(spark)).execute().movements.summary.drop("position")
 
 
+def account_for_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all five stages, and say of every ingested permit whether it was stored or where and why it dropped out."""
+    run = _trial_run(spark, data_dir, new_folder(spark))
+    return run.account_for_permits(run.execute())
+
+
 def resume_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop after stage 3, start a new run from stage 4, and trace each added movement to its file and record."""
     workspace = new_folder(spark)

@@ -5,19 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway.analytics import registry_audits
 from droveway.analytics.similar_names import similar_names
 from droveway.frames.columns import clean_columns
+from droveway.frames.grouping import summarize
 from droveway.frames.scratch import checkpoint
+from droveway.functions.livestock import both_sides
 from droveway.functions.numbers import coordinate
 from droveway.operators import enterprise_reconciliation, farm_reconciliation, identifiers, upsert
 from droveway.operators.enterprise_upsert import VALUES
+from droveway.operators.identifiers import IDENTIFIERS_AS_TEXT
 from droveway.operators.upsert import site_reference
-from droveway.plans import reconcile
+from droveway.plans import reconcile, repair
 from droveway.queries.trial import saved, trial_loader, trial_registry, trial_store
 from droveway.sources.directories import read_directory
 from droveway.sources.store import Output
 from droveway.sources.tables import read_site_feed, read_spread, read_table, read_tables
 
-FARM_IDENTIFIERS = f"array_join({identifiers.identifier_list()}, ',') AS identifiers"
-
 
 def parse_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enterprise feed's coordinates as numbers, however they were typed."""
@@ -89,8 +90,9 @@ def _reconciled_enterprises(spark: SparkSession, data_dir: str) -> dict[str, Dat
 
 def upsert_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farm registry as saved after merging the farm feed into it."""
-    farms = _farm_upsert(spark, data_dir).sites
-    return farms.selectExpr(*site_reference("farm_id"), "adm3_id", FARM_IDENTIFIERS, "changed", "farm_source")
+    merged = _farm_upsert(spark, data_dir)
+    farms = identifiers.with_gained(merged.sites, merged.gained)
+    return farms.selectExpr(*site_reference("farm_id"), "adm3_id", IDENTIFIERS_AS_TEXT, "changed", "farm_source")
 
 
 def farm_upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +129,28 @@ def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return farms.union(enterprises)
 
 
+def merge_duplicate_farms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the farms that share a SIT code; each remaining farm with what it absorbed and its saved movements."""
+    registry = trial_registry(spark, data_dir)
+    absorbed = summarize(
+        repair.merge_duplicate_farms(registry),
+        ["merged_into"],
+        merged_ids="array_join(CAST(sort_array(collect_list(farm_id)) AS ARRAY<STRING>), ',')",
+    ).withColumnRenamed("merged_into", "farm_id")
+    history = summarize(
+        registry.movements.selectExpr(both_sides(farm_id="{side}_farm_id")),
+        ["farm_id"],
+        movements_out="count_if(side = 'origin')",
+        movements_in="count_if(side = 'dest')",
+    )
+    return (
+        registry.farms.join(absorbed, "farm_id", "left")
+        .join(history, "farm_id", "left")
+        .fillna({"merged_ids": "", "movements_out": 0, "movements_in": 0})
+        .selectExpr("farm_id", "adm3_id", "merged_ids", IDENTIFIERS_AS_TEXT, "movements_out", "movements_in")
+    )
+
+
 def registry_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows with broken references, missing or shared identifiers, or a repeated permit."""
     tables = read_tables(spark, data_dir, "farms", "enterprises", "movements", "admin_units")

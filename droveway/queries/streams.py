@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway.frames.scratch import new_folder
 from droveway.functions.livestock import site_of, total_heads
 from droveway.operators.enterprise_upsert import VALUES
+from droveway.operators.identifiers import IDENTIFIERS_AS_TEXT
 from droveway.operators.upsert import site_reference
-from droveway.queries.sites import FARM_IDENTIFIERS
 from droveway.queries.trial import trial_registry
 from droveway.sources.lines import archived_lines
 from droveway.sources.tables import read_spread, read_table
@@ -57,7 +57,7 @@ def stream_upsert_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farm registry, kept current from a stream of farm rows."""
     job = FarmStream(spark, new_folder(spark), trial_registry(spark, data_dir))
     backfill(job, read_table(spark, data_dir, "farm_feed"), "row_id")
-    return job.farms().selectExpr(*site_reference("farm_id"), "adm3_id", FARM_IDENTIFIERS)
+    return job.farms().selectExpr(*site_reference("farm_id"), "adm3_id", IDENTIFIERS_AS_TEXT)
 
 
 def stream_upsert_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:

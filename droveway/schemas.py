@@ -39,6 +39,11 @@ def extended(base: StructType, **types: DataType) -> StructType:
     return StructType([*base, *schema(**types)])
 
 
+def gained_identifiers(entity: str) -> StructType:
+    """The table of identifiers that farms, or enterprises, gained after they were registered."""
+    return schema(**{f"{entity}_id": LONG}, kind=TEXT, code=TEXT)
+
+
 _ROW = ("row_id", "source_file")
 _LOG = schema(enable=BooleanType(), created=TimestampType(), updated=TimestampType())
 _EXT_IDS = ArrayType(schema(["kind", "code"]))
@@ -57,6 +62,8 @@ MOVEMENT_FEED = schema([*MOVEMENT_FIELDS.names, *COUNT_COLUMNS], row_id=LONG)
 HEADER_AUDIT = schema(["file_name", "file_year", "status", "missing_columns"], records=LONG)
 INGESTED_PERMITS = schema(["file_name", "record_no", "file_year", *PERMIT_VALUES], record_no=LONG, move_date=DATE)
 VALID_PERMITS = schema([*_ROW, "file_year", *PERMIT_VALUES], row_id=LONG, move_date=DATE)
+DROPPED_PERMITS = extended(VALID_PERMITS, verdict=TEXT)
+FILES = schema(["source_file"])
 CURATED_MOVEMENTS = schema(VALID_PERMITS.names, row_id=LONG, move_date=DATE, **dict.fromkeys(CODE_COLUMNS, LONG))
 FARM_MENTIONS = schema(
     row_id=LONG, side=TEXT, source_file=TEXT, file_year=TEXT, sit_code=LONG, producer_id=LONG, adm3=LONG
@@ -113,6 +120,7 @@ BOUNDARIES = schema(
 TABLES = {
     "permit_lines": LINES,
     "directory_lines": LINES,
+    "feed_lines": LINES,
     "permits": PERMITS,
     "farm_feed": FARM_FEED,
     "enterprise_feed": ENTERPRISE_FEED,

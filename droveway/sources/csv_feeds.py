@@ -1,56 +1,111 @@
-"""Farm, enterprise and movement feeds kept as CSV files, as field offices send them."""
+"""Farm, enterprise and movement feeds kept as CSV files, as field offices send them.
 
-import logging
-from itertools import chain
+The folders also hold conflicts, extracts and backups, so files are chosen by name, and an audit says what became
+of every file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from droveway.frames.columns import QUOTES, conform, empty_table
+from droveway.frames.columns import QUOTES, empty_table
 from droveway.frames.grouping import summarize
+from droveway.frames.joins import checkpoint_and_size, lookup
 from droveway.frames.ordering import FileOrder
-from droveway.functions.sql import literal, literals
+from droveway.functions.numbers import is_number
+from droveway.functions.sql import first_that_applies, literal, literals, matches
 from droveway.functions.text import trim
-from droveway.sources.delimited import DelimitedFiles
+from droveway.schemas import LINES
+from droveway.sources.csv_files import CsvFiles, positions_of
 from droveway.sources.filesystem import Folder
-from droveway.sources.lines import folder_lines
-from droveway.vocabulary import FEED_HEADERS
+from droveway.sources.lines import archived_lines, folder_lines
+from droveway.sources.tables import read_table
+from droveway.vocabulary import DESCRIPTIVE_HEADERS, FEED_FILE_NAMES, FEED_HEADERS
 
-logger = logging.getLogger(__name__)
+_ENTITY = first_that_applies({entity: matches("file_name", pattern) for entity, pattern in FEED_FILE_NAMES.items()})
+_IS_CHOSEN = f"({_ENTITY} IS NOT NULL)"
 
-_IS_CSV = "endswith(lower(file_name), '.csv')"
-_POSITION_COLUMNS = ("row_id", "source_file", "file_name", "record_no")
 
+def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's ``feed_lines.parquet`` archive if it has one, else of its files; none if it is absent."""
+    if Folder(spark, folder).exists("feed_lines.parquet"):
+        return archived_lines(read_table(spark, folder, "feed_lines"))
+    if Folder(spark, folder).exists():
+        return folder_lines(spark, folder, _IS_CHOSEN)
+    return archived_lines(empty_table(spark, LINES))
 
-def read_csv_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The records of a folder's CSV files as a feed, in order of file name and ``record_no``.
 
-    Headers may be the feed's column names or the usual Spanish ones. Other columns are kept, since any of them
-    may hold head counts. Unreadable files are skipped with a warning, and an absent folder gives no rows.
-    """
-    if not Folder(spark, folder).exists():
-        return empty_table(spark, schema)
-    csv = DelimitedFiles(folder_lines(spark, folder, _IS_CSV).where(_IS_CSV), separator=",")
-    skipped, example = csv.files.where("NOT readable").selectExpr("count(*)", "min(file_name)").first()
-    if skipped:
-        logger.warning("Skipping %d unreadable file(s) in %s, such as %s.", skipped, folder, example)
+class FeedFiles:
+    """The feed files among a table of lines, whose names start with ``farms/``, ``enterprise/`` or ``movement/``."""
 
-    files = csv.files.where("readable").selectExpr("file_name", f"transform(header, h -> {_column('h')}) AS columns")
-    columns = [column for column in _all_columns(files) if column and column not in _POSITION_COLUMNS]
-    positions = f"transform(array({literals(columns)}), name -> array_position(columns, name)) AS positions"
-    records = csv.records(files.selectExpr("file_name", positions), columns)
-    order = FileOrder(files.selectExpr("file_name AS source_file"))
-    return conform(order.number(records.withColumnRenamed("file_name", "source_file")), schema)
+    def __init__(self, lines: DataFrame):
+        csv = CsvFiles(lines, _IS_CHOSEN)
+        self._records = csv.records
+        self._files, self._size = checkpoint_and_size(_layouts(csv.files))
 
+    def audit(self) -> DataFrame:
+        """A row per file with its entity and status and, if it is ready, its size and the count columns in use."""
+        numeric = f"filter(counted, own -> {is_number('get(fields, own.position)')})"
+        used = summarize(
+            self._ready("movement").selectExpr("file_name", f"inline({numeric})").distinct(),
+            ["file_name"],
+            labels="array_join(sort_array(collect_list(struct(position, name))).name, ';')",
+        )
+        return self._files.join(used, "file_name", "left").selectExpr(
+            "file_name",
+            "entity",
+            "status",
+            "IF(status = 'ready', records, NULL) AS records",
+            "IF(status = 'ready' AND entity = 'movement', coalesce(labels, ''), NULL) AS count_columns",
+        )
 
-def _column(header: str) -> str:
-    unquoted = f"translate({header}, {literal(QUOTES)}, '')"
-    name = f"upper({trim(unquoted)})"
-    known = f"map({literals(chain.from_iterable(FEED_HEADERS.items()))})"
-    return f"coalesce(try_element_at({known}, {name}), lower(replace({name}, ' ', '_')))"
+    def require_readable(self, *entities: str) -> None:
+        """Raise if a chosen file of these entities cannot be read."""
+        if damaged := self._files.where(f"entity IN ({literals(entities)}) AND status = 'unreadable'").first():
+            raise ValueError(f"{damaged.file_name} cannot be read; mend it or take it out of the feed.")
 
+    def feeds(self) -> dict[str, DataFrame]:
+        """For each entity the records of its ready files, with a ``row_id`` by file name and ``record_no``.
 
-def _all_columns(files: DataFrame) -> list[str]:
-    """The different column names of all files, from left to right."""
-    names = summarize(files.selectExpr("posexplode(columns) AS (position, name)"), ["name"], position="min(position)")
-    return [row.name for row in names.orderBy("position", "name").collect()]
+        Each movement file has count columns of its own, so they come as a list, ``own_counts``, of label and cell.
+        Fields that mean nothing to the load are kept in ``other_fields``, for whoever reads a rejected record.
+        """
+        order = FileOrder(self._files.selectExpr("file_name AS source_file"))
+
+        def cells(columns: str) -> str:
+            return f"transform({columns}, own -> struct(own.name AS label, get(fields, own.position) AS cell))"
+
+        def feed(entity: str) -> DataFrame:
+            known = (f"get(fields, positions[{i}]) AS {name}" for i, name in enumerate(FEED_HEADERS[entity].values()))
+            counts = [f"{cells('counted')} AS own_counts"] if entity == "movement" else []
+            others = f"{cells('unused')} AS other_fields"
+            return self._ready(entity).selectExpr("file_name AS source_file", "record_no", *known, *counts, others)
+
+        return {entity: order.number(feed(entity)) for entity in FEED_HEADERS}
+
+    def _ready(self, entity: str) -> DataFrame:
+        files = self._files.where(f"status = 'ready' AND entity = {literal(entity)}")
+        return lookup(self._records, files, ["file_name"], "inner", table_bytes=self._size)
+
+
+def _layouts(files: DataFrame) -> DataFrame:
+    """Each file's ``entity`` and ``status``, the ``positions`` of known columns, and those ``counted`` or ``unused``."""
+    tidied = f"transform(header, field -> translate({trim('field')}, {literal(QUOTES)}, ''))"
+    status = first_that_applies(
+        {
+            "ignored": "entity IS NULL",
+            "unreadable": "NOT readable",
+            "no_date_column": "entity = 'movement' AND NOT array_contains(names, 'DATE')",
+        },
+        otherwise="ready",
+    )
+    known = " ".join(f"WHEN '{entity}' THEN {positions_of(names, 'names')}" for entity, names in FEED_HEADERS.items())
+    columns = "transform(names, (name, position) -> named_struct('name', name, 'position', position))"
+    not_counts = f"array({literals([*FEED_HEADERS['movement'], *DESCRIPTIVE_HEADERS])})"
+    is_count = f"NOT array_contains({not_counts}, own.name) AND array_position(names, own.name) = own.position + 1"
+    unused = f"filter(array_except({columns}, counted), own -> NOT array_contains(positions, own.position))"
+    return (
+        files.selectExpr("*", f"{_ENTITY} AS entity")
+        .selectExpr("*", f"IF(entity = 'movement', {tidied}, header) AS names")
+        .selectExpr("*", f"{status} AS status", f"CASE entity {known} END AS positions")
+        .selectExpr("*", f"filter({columns}, own -> entity = 'movement' AND {is_count}) AS counted")
+        .selectExpr("* EXCEPT (header, names, readable)", f"{unused} AS unused")
+    )

@@ -1,28 +1,28 @@
 """Handing a table over as a folder of CSV files, and reading such a folder back without damage."""
 
-import csv
-from functools import reduce
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from droveway import schemas
-from droveway.frames.columns import conform, empty_table
-from droveway.functions.sql import quoted
-from droveway.sources.filesystem import Folder, escape_glob
+from droveway.frames.columns import QUOTES, conform, empty_table
+from droveway.frames.joins import attach
+from droveway.functions.sql import literal, quoted
+from droveway.functions.text import trim
+from droveway.sources.csv_files import CsvFiles, positions_of
+from droveway.sources.filesystem import Folder
+from droveway.sources.lines import folder_lines
 
 # RFC 4180 quoting, and no trimming: Spark's writer would otherwise strip white space around values.
 _FORMAT = {
     "header": "true",
     "escape": '"',
+    "quoteAll": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_IS_CSV = "endswith(lower(file_name), '.csv')"
 
-# Values may hold line breaks, so a reader cannot split a file between tasks; files are kept small instead.
+# Few enough for a spreadsheet to open.
 _RECORDS_PER_FILE = 500_000
 
 
@@ -30,43 +30,25 @@ def write_csv_folder(table: DataFrame, folder: str, split_by: str) -> None:
     """Write UTF-8 files with headers and all columns, in a subfolder for each value of ``split_by``."""
     (
         table.selectExpr("*", f"{quoted(split_by)} AS _{split_by}")
-        .write.options(**_FORMAT, lineSep="\n", quoteAll="true", maxRecordsPerFile=_RECORDS_PER_FILE)
+        .write.options(**_FORMAT, maxRecordsPerFile=_RECORDS_PER_FILE)
         .partitionBy(f"_{split_by}")
         .csv(folder)
     )
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All ``.csv`` files under a folder as one table, bound by header name; empty text is null.
+    """All CSV files under a folder as one table, bound by header name; empty text is null.
 
-    One scan binds all its files by position, so files are scanned in groups that share a header line. An
-    absent or empty folder gives an empty table.
+    An absent or empty folder gives an empty table. A file that cannot be read raises an error, since the table
+    would be incomplete without it.
     """
     if not Folder(spark, folder).exists():
         return empty_table(spark, schema)
-    groups = []
-    for header, paths in _paths_by_header(spark, folder).items():
-        # Left to guess the line ending, the parser also rewrites the line breaks inside quoted values.
-        line_end = "\r\n" if header.endswith("\r") else "\n"
-        names = next(csv.reader([header.rstrip("\r")]))
-        distinct = [f"_repeat{i}" if name in names[:i] else name for i, name in enumerate(names)]
-        reader = spark.read.schema(schemas.schema(distinct)).options(**_FORMAT)
-        text = reader.csv(paths, multiLine=True, lineSep=line_end)
-        groups.append(conform(text, schema).selectExpr(*map(quoted, schema.names)))
-    return reduce(DataFrame.union, groups, empty_table(spark, schema))
-
-
-def _paths_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The folder's file listing, grouped by first line. Only the first split of each file is read."""
-    first_lines = (
-        spark.read.options(**_CSV_FILES, lineSep="\n")
-        .text(folder)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position")
-        .groupBy("path")
-        .agg(F.expr("min_by(value, position) AS header"))
-    )
-    groups: dict[str, list[str]] = {}
-    for path, header in first_lines.collect():
-        groups.setdefault(header, []).append(escape_glob(unquote(path)))
-    return groups
+    csv = CsvFiles(folder_lines(spark, folder, _IS_CSV), _IS_CSV, exact_line_breaks=True)
+    if damaged := csv.files.where(f"{_IS_CSV} AND NOT readable").first():
+        raise ValueError(f"{damaged.file_name} in {folder} cannot be read as CSV.")
+    unquoted = f"translate(field, {literal(QUOTES)}, '')"
+    positions = positions_of(schema.names, f"transform(header, field -> {trim(unquoted)})")
+    bound = attach(csv.records, csv.files.selectExpr("file_name", f"{positions} AS positions"), ["file_name"])
+    columns = (f"nullif(get(fields, positions[{i}]), '') AS {quoted(name)}" for i, name in enumerate(schema.names))
+    return conform(bound.selectExpr(*columns), schema)

@@ -1,9 +1,9 @@
-"""Delimited files that each have a header of their own.
+"""Delimited files that each have a header of their own, and a record on each line.
 
 Spark's CSV reader binds every file of a scan by position, so it would silently swap the columns of a file
 that orders them differently. Here one pass summarises each block of lines, which gives every file's header
 and size, and a second pass binds each record by its own file's header. Neither pass depends on how many
-different headers there are.
+different headers there are. The lines of a folder are numbered as they are scanned and never shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,23 +11,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import merge_join
+from droveway.frames.joins import attach, checkpoint_and_size, lookup
+from droveway.frames.ordering import PLACE_IN_TASK, task_of
 from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import literal, matches, quoted
+from droveway.sources.lines import in_reading_order
 
-# A field that starts with a quote may hold separators and doubled quotes. No field spans lines.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
+# A field that starts with a quote may hold separators and doubled quotes.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = rf'(?s)^"({QUOTED_TEXT})"?(.*)'
+
+IS_FILLED = matches("line", r"(?U)\S")
 
 
 def split_fields(line: str, separator: str) -> str:
     """A line's fields, unquoted, as an array."""
-    next_field = literal(rf'[{separator}]((?:"{_QUOTED_TEXT})?[^{separator}]*+)')
     inside, after = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {group})" for group in (1, 2))
     unquoted = f"""IF(startswith(field, '"'), concat(replace({inside}, '""', '"'), {after}), field)"""
-    fields = f"regexp_extract_all(concat({literal(separator)}, {line}), {next_field})"
     escaped = literal("\\" + separator)
-    return f"""IF(contains({line}, '"'), transform({fields}, field -> {unquoted}), split({line}, {escaped}))"""
+    fields = f"transform({_raw_fields(line, separator)}, field -> {unquoted})"
+    return f"""IF(contains({line}, '"'), {fields}, split({line}, {escaped}))"""
+
+
+def _raw_fields(line: str, separator: str) -> str:
+    next_field = literal(rf'[{separator}]((?:"{QUOTED_TEXT})?[^{separator}]*+)')
+    return f"regexp_extract_all(concat({literal(separator)}, {line}), {next_field})"
+
+
+def _field_count(line: str, separator: str) -> str:
+    separators = f"octet_length({line}) - octet_length(replace({line}, {literal(separator)}, ''))"
+    return f"""IF(contains({line}, '"'), size({_raw_fields(line, separator)}), {separators} + 1)"""
 
 
 class DelimitedFiles:
@@ -42,13 +55,14 @@ class DelimitedFiles:
         self._lines = _decoded(lines, encoding)
         self._fields = split_fields("line", separator)
         blocks = summarize(
-            self._lines,
+            in_reading_order(self._lines),
             ["file_name", "block"],
+            first_id="min(line_id)",
             first_line="min_by(line, line_id)",
             first_filled="min_by(filled, line_id)",
             filled="count_if(filled)",
             decodable="bool_and(is_valid_utf8(line))",
-            widest=f"max(size({self._fields}))",
+            widest=f"max({_field_count('line', separator)})",
         )
         self._blocks = checkpoint(blocks)
         byte_order_mark = f"concat('^', decode(X'EFBBBF', {literal(encoding)}))"
@@ -71,26 +85,43 @@ class DelimitedFiles:
         ``layouts`` has ``file_name`` and ``positions``: where each column stands in that file, counted from 1. A
         column at position 0 or null, or past the end of a short record, is null. Lines of white space are no records.
         """
-        # Counted back from the file's last record, a header that is not blank gets the number 0.
-        to_end = "sum(filled) OVER (PARTITION BY file_name ORDER BY block DESC)"
-        blocks = (
-            self._blocks.join(self.files.selectExpr("file_name", "records"), "file_name")
-            .selectExpr("file_name", "block", f"records - {to_end} AS records_before")
-            .join(layouts.selectExpr("file_name", "CAST(positions AS ARRAY<INT>)"), "file_name")
-        )
-        in_block = "row_number() OVER (PARTITION BY file_name, block ORDER BY line_id) AS in_block"
+        # A header that is not blank gets the number 0.
+        in_file = "OVER (PARTITION BY file_name ORDER BY block)"
+        before = f"sum(filled) {in_file} - filled - int(first(first_filled) {in_file}) AS records_before"
+        blocks, lines = self._blocks.selectExpr("*", before), self._lines.where("filled")
+        layouts = layouts.selectExpr("file_name", "CAST(positions AS ARRAY<INT>)")
+        number = _number_archived if "line_id" in lines.columns else _number_scanned
         fields = (f"get(fields, positions[{i}] - 1) AS {quoted(column)}" for i, column in enumerate(columns))
-        lines = self._lines.where("filled").selectExpr("file_name", "block", "line", in_block)
         return (
-            merge_join(lines, blocks, ["file_name", "block"])
-            .selectExpr("file_name", "positions", "records_before + in_block AS record_no", f"{self._fields} AS fields")
+            number(lines, blocks, layouts)
+            .selectExpr("file_name", "positions", "record_no", f"{self._fields} AS fields")
             .where("record_no > 0")
             .selectExpr("file_name", "record_no", *fields)
         )
 
 
+def _number_scanned(lines: DataFrame, blocks: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A task reads its blocks one after the other, so a line's place in the task gives its place in the file."""
+    read_before = f"sum(filled) OVER (PARTITION BY {task_of('first_id')} ORDER BY first_id) - filled"
+    offsets = blocks.selectExpr("file_name", "block", f"records_before + 1 - ({read_before}) AS shift")
+    shift = "coalesce(shift, raise_error('The files were split differently when they were read again.'))"
+    placed = attach(in_reading_order(lines), offsets, ["file_name", "block"])
+    numbered = placed.selectExpr("*", f"{shift} + (line_id & {PLACE_IN_TASK}) AS record_no")
+    return attach(numbered, layouts, ["file_name"], "inner")
+
+
+def _number_archived(lines: DataFrame, blocks: DataFrame, layouts: DataFrame) -> DataFrame:
+    """An archive's lines have to be sorted within their blocks, which is done only for the files that are read."""
+    block = ["file_name", "block"]
+    blocks, size = checkpoint_and_size(blocks.select(*block, "records_before").join(layouts, "file_name"))
+    read = lookup(lines, blocks, block, "left_semi", table_bytes=size)
+    in_block = "row_number() OVER (PARTITION BY file_name, block ORDER BY line_id) AS in_block"
+    return lookup(read.selectExpr(*block, "line", in_block), blocks, block, "inner", table_bytes=size).selectExpr(
+        "*", "records_before + in_block AS record_no"
+    )
+
+
 def _decoded(lines: DataFrame, encoding: str) -> DataFrame:
     content = "IF(endswith(line_bytes, X'0D'), substring(line_bytes, 1, length(line_bytes) - 1), line_bytes)"
     text = f"CAST({content} AS STRING)" if encoding.upper() == "UTF-8" else f"decode({content}, {literal(encoding)})"
-    filled = matches("line", r"(?U)\S")
-    return lines.selectExpr("file_name", "block", "line_id", f"{text} AS line").selectExpr("*", f"{filled} AS filled")
+    return lines.selectExpr("* EXCEPT (line_bytes)", f"{text} AS line").selectExpr("*", f"{IS_FILLED} AS filled")

@@ -16,7 +16,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._file_system = self._hadoop_path(self.path).getFileSystem(self._settings)
 
     @property
     def uri(self) -> str:
@@ -37,6 +38,26 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def files(self) -> list[str]:
+        """The sorted relative paths of all files in the folder and its subfolders."""
+        names, pending = [], [("", self._hadoop_path(self.path))]
+        while pending:
+            prefix, folder = pending.pop()
+            for entry in self._file_system.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    pending.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    names.append(prefix + path.getName())
+        return sorted(names)
+
+    def copy(self, name: str, target: str) -> None:
+        """Copy the named file to a new path, on any file system."""
+        source, copy, delete_source = self._hadoop_path(f"{self.path}/{name}"), self._hadoop_path(target), False
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._file_system, source, copy.getFileSystem(self._settings), copy, delete_source, self._settings
+        )
+
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if it is already there."""
         self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), False).close()

@@ -1,19 +1,28 @@
-"""Delivered text files as one table of lines: ``file_name``, ``block``, ``line_id``, ``line_bytes``.
+"""Delivered text files as one table of lines: ``file_name``, ``block`` and ``line_bytes``.
 
-A file's lines are in order of ``(block, line_id)``, and a block is small enough for one task. Lines stay
-bytes so that a file in the wrong encoding is noticed instead of being patched with replacement characters.
+A file is its blocks in ascending order, and a block is small enough for one task. Lines stay bytes so that a file
+in the wrong encoding is noticed instead of being patched with replacement characters.
 
-A delivery is either a folder of files or an archive of them: a Parquet table with one row per line.
+A delivery is either a folder of files, whose blocks are read in order, or an archive of them: a Parquet table with
+one row per line in any order, where ``line_id`` tells the order.
 """
 
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway.frames.ordering import block_of
-from droveway.frames.scratch import checkpoint
-from droveway.functions.sql import literal
-from droveway.sources.filesystem import Folder
+from droveway.frames.scratch import new_folder
+from droveway.functions.sql import literal, matches
+from droveway.sources.filesystem import Folder, escape_glob
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_LAST_BLOCK = 2**63 - 1
+
+# The names of files and subfolders that Spark's readers pass over.
+_IS_HIDDEN = matches("file_name", r"(?:^|/)(?:\.|_[^/=]*+(?:/|\z))|\._COPYING_(?:/|\z)")
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -21,29 +30,36 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     return archive.selectExpr("file_name", f"{block_of('line_id')} AS block", "line_id", "line_bytes")
 
 
+def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file under a folder, whatever its name or size."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(Folder(spark, folder).files(), pa.string())}))
+
+
 def folder_lines(spark: SparkSession, folder: str, wanted: str = "true") -> DataFrame:
     """The lines of the files under a folder, read in parallel splits.
 
-    A file whose ``file_name`` fails the ``wanted`` condition is not opened. It appears as one empty line, so
-    that an audit can still list it.
+    A file whose ``file_name`` fails the ``wanted`` condition is not opened. Every file ends with an extra empty
+    line, so that an audit lists those too, and files of no bytes.
     """
-    name = _relative_name(spark, folder)
-    text = _split_lines(spark.read.options(**_TEXT_OPTIONS).text(folder), name).where(wanted)
-    others = (
-        spark.read.options(**_TEXT_OPTIONS)
-        .format("binaryFile")
-        .load(folder)
-        .selectExpr(f"{name} AS file_name", "0L AS block", "0L AS line_id", "X'' AS line_bytes")
-        .where(f"NOT ({wanted})")
-    )
-    # Spark sizes splits by the cores it has at the moment, so a second scan might cut the files into other blocks.
-    return checkpoint(in_reading_order(text).unionByName(others))
+    # Spark sizes splits by the cores it has at the moment. Fixing that makes every scan cut the same blocks.
+    spark.conf.set(_SPLITS_SETTING, spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    listing, reader = folder_listing(spark, folder), spark.read.options(**_TEXT_OPTIONS)
+    visible = _split_lines(reader.text(escape_glob(folder)), _relative_name(spark, folder))
+    parts = [visible.where(f"({wanted}) AND NOT {_IS_HIDDEN}")]
+    if hidden := [row.file_name for row in listing.where(f"({wanted}) AND {_IS_HIDDEN}").collect()]:
+        # These can be read only as copies, which are named in hexadecimal.
+        copies = new_folder(spark)
+        for name in hidden:
+            Folder(spark, folder).copy(name, f"{copies}/{name.encode().hex('/', 100)}")
+        original_name = f"string(unhex(replace({_relative_name(spark, copies)}, '/', '')))"
+        parts.append(_split_lines(reader.text(copies), original_name))
+    return reduce(DataFrame.union, [*parts, listing.selectExpr("file_name", f"{_LAST_BLOCK}L", "X''")])
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of files as they arrive, each file whole in one batch.
 
-    A stream cannot number rows; pass each batch through ``in_reading_order``.
+    A name that starts with an underscore or a point marks a file that is still being written, and is not read.
     """
     reader = spark.readStream.options(**_TEXT_OPTIONS)
     if files_per_batch:
@@ -56,7 +72,7 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
     """Give lines that come straight from a scan, and so have no ``line_id``, their order of reading."""
     if "line_id" in lines.columns:
         return lines
-    return lines.selectExpr("file_name", "block", "monotonically_increasing_id() AS line_id", "line_bytes")
+    return lines.selectExpr("*", "monotonically_increasing_id() AS line_id")
 
 
 def _split_lines(text: DataFrame, name: str) -> DataFrame:

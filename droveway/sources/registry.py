@@ -1,28 +1,35 @@
 """The registry of farms, enterprises and movements."""
 
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
 from droveway.frames.columns import empty_table
+from droveway.frames.joins import lookup
+from droveway.operators.identifiers import with_gained
 from droveway.session import concurrently
 from droveway.sources.filesystem import Folder
 from droveway.sources.store import Output, Store
 from droveway.sources.tables import read_boundaries, read_table
 
-_SITE_ID_COLUMNS = {
-    "farms": "farm_id",
-    "enterprises": "enterprise_id",
-    "movements": "greatest(origin_farm_id, origin_enterprise_id, dest_farm_id, dest_enterprise_id)",
+# The site ids and movement ids that each table has in use. Movements count for sites too, or a new site could
+# inherit the history of a deleted one.
+_IDS_IN_USE = {
+    "farms": ("farm_id", "0L"),
+    "enterprises": ("enterprise_id", "0L"),
+    "movements": ("greatest(origin_farm_id, origin_enterprise_id, dest_farm_id, dest_enterprise_id)", "movement_id"),
 }
+_MOVE_YEAR = "year(move_date) AS move_year"
+_YEARLY_MOVEMENTS = schemas.extended(schemas.MOVEMENTS, move_year=schemas.INT)
 
 
 class Registry:
-    """The tables of ``base_dir``, which are only read, with the changes saved under ``changes_dir``.
+    """The tables of ``base_dir``, which never change, with the changes saved under ``changes_dir``.
 
-    Farms, enterprises and data sources are saved whole. Movements, by far the largest table, are only added
-    to, so a load writes no more than it inserts. Every property gives the table as it stands at that moment.
+    Farms, enterprises and data sources are saved whole. Movements, by far the largest table, are only added to, so
+    a load writes no more than it inserts. So are the identifiers that sites gain, a row each, since a placeholder
+    code can draw any number of them to one site. Every property gives the table as it stands at that moment.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, changes_dir: str):
@@ -32,11 +39,11 @@ class Registry:
 
     @property
     def farms(self) -> DataFrame:
-        return self._snapshot("farms")
+        return with_gained(self.sites("farm"), self.gained("farm"))
 
     @property
     def enterprises(self) -> DataFrame:
-        return self._snapshot("enterprises")
+        return with_gained(self.sites("enterprise"), self.gained("enterprise"))
 
     @property
     def data_sources(self) -> DataFrame:
@@ -52,39 +59,62 @@ class Registry:
 
     @property
     def movements(self) -> DataFrame:
-        return read_table(self.spark, self.base.path, "movements").unionByName(self.added_movements)
+        return self.yearly_movements.drop("move_year")
+
+    @property
+    def yearly_movements(self) -> DataFrame:
+        """The movements with ``move_year``, on which a filter skips the saved folders of all other years."""
+        saved = self.changes.appended("movements", _YEARLY_MOVEMENTS, pruned_by="move_year")
+        if self.changes.holds_whole("movements"):
+            return saved
+        return read_table(self.spark, self.base.path, "movements").selectExpr("*", _MOVE_YEAR).union(saved)
 
     @property
     def added_movements(self) -> DataFrame:
         return self.changes.appended("movements", schemas.MOVEMENTS)
 
+    def sites(self, entity: str) -> DataFrame:
+        """A row per ``farm`` or ``enterprise``, with only the identifiers that it was registered with."""
+        return self._snapshot(f"{entity}s")
+
+    def gained(self, entity: str) -> DataFrame:
+        """The site id, ``kind`` and ``code`` of each identifier that a site has gained since."""
+        return self.changes.appended(f"{entity}_identifiers", schemas.gained_identifiers(entity))
+
+    def holdings(self, entity: str) -> DataFrame:
+        """The sites as an index needs them: all identifiers, but spread over several rows of the same site."""
+        sites, site_id = self.sites(entity), f"{entity}_id"
+        gained = self.gained(entity).selectExpr(site_id, "array(struct(kind, code)) AS ext_ids")
+        if "site_type" in sites.columns:
+            gained = lookup(gained, sites.select(site_id, "site_type"), [site_id])
+        return sites.select(gained.columns).union(gained)
+
     def append_movements(self, records: DataFrame, label: str = "", **companions: DataFrame) -> dict[str, DataFrame]:
         """Add movements, in folders by year. Companion tables are published in the same step."""
-        dated = records.selectExpr(*schemas.MOVEMENTS.names, "year(move_date) AS move_year")
-        return self.changes.save({"movements": Output(dated, split_by="move_year"), **companions}, label)
+        return self.changes.save({"movements": movement_output(records), **companions}, label)
 
     def next_movement_id(self) -> int:
-        """The first movement id above all in use. Each load numbers on from the last, so the base is a last resort."""
-        after_added = next_id(self.added_movements, "movement_id")
-        return after_added if after_added > 1 else next_id(self.movements, "movement_id")
+        """The first movement id above all in use."""
+        return max(self._highest_in_base()[1], self.changes.highest_id("movements", "movement_id")) + 1
 
     def next_site_id(self) -> int:
         """The first site id above all in use. Farms and enterprises share one series of ids."""
-        farms, enterprises = (
-            self.changes.latest(name, schemas.TABLES[name]).selectExpr(_SITE_ID_COLUMNS[name])
-            for name in ("farms", "enterprises")
-        )
-        return max(self._after_base_sites, next_id(farms.union(enterprises), "farm_id"))
-
-    @cached_property
-    def _after_base_sites(self) -> int:
-        # Movements are consulted too, or a new site could inherit the history of a deleted one.
-        ids = [
-            read_table(self.spark, self.base.path, name).selectExpr(f"{column} AS site_id")
-            for name, column in _SITE_ID_COLUMNS.items()
-            if self.base.exists(f"{name}.parquet")
-        ]
-        return next_id(reduce(DataFrame.union, ids), "site_id")
+        given_out = (self.changes.highest_id(f"{entity}s", f"{entity}_id") for entity in ("farm", "enterprise"))
+        return max(self._highest_in_base()[0], *given_out) + 1
+
+    def _highest_in_base(self) -> list[int]:
+        """The highest site id and movement id of the base tables, which are scanned once in a registry's life."""
+
+        def scan() -> list[int]:
+            tables = (
+                read_table(self.spark, self.base.path, name).selectExpr(*columns)
+                for name, columns in _IDS_IN_USE.items()
+                if self.base.exists(f"{name}.parquet")
+            )
+            ids = reduce(DataFrame.union, tables).toDF("site", "movement")
+            return ids.selectExpr("greatest(max(site), 0)", "greatest(max(movement), 0)").first()
+
+        return self.changes.remembered("highest_base_ids", scan)
 
     def require(self, *names: str) -> None:
         """Raise unless each named base table can be opened and has all of its columns."""
@@ -102,6 +132,18 @@ class Registry:
         return read_table(self.spark, self.base.path, name)
 
 
+def site_outputs(entity: str, sites: DataFrame, gained: DataFrame | None = None) -> dict[str, Output]:
+    """The next table of farms or enterprises, and any identifiers they gained, as a registry saves them."""
+    outputs = {f"{entity}s": Output(sites, id_column=f"{entity}_id")}
+    return outputs if gained is None else outputs | {f"{entity}_identifiers": Output(gained, skip_if_empty=True)}
+
+
+def movement_output(movements: DataFrame, replaces_earlier: bool = False) -> Output:
+    """Movements as a registry saves them."""
+    yearly = movements.selectExpr(*schemas.MOVEMENTS.names, _MOVE_YEAR)
+    return Output(yearly, split_by="move_year", id_column="movement_id", replaces_earlier=replaces_earlier)
+
+
 def next_id(table: DataFrame, column: str) -> int:
     """The first positive id above all in the column."""
     return table.selectExpr(f"greatest(max({column}), 0) + 1").first()[0]

@@ -10,13 +10,14 @@ A job that fails halfway therefore publishes nothing, and a job can save the nex
 is still reading. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from droveway.frames.columns import empty_table
 from droveway.session import concurrently
@@ -24,11 +25,18 @@ from droveway.sources.filesystem import Folder, escape_glob
 
 
 class Output(NamedTuple):
-    """A table to save, optionally in a subfolder per value of a column, or with no data file if it is empty."""
+    """A table to save, and how.
+
+    ``split_by`` gives each value of one or several columns a subfolder, and ``skip_if_empty`` leaves no data file
+    if there are no rows. The highest value of ``id_column`` is published along with the table. A table that
+    ``replaces_earlier`` versions holds all their rows, so readers of an appended table start from it.
+    """
 
     table: DataFrame
-    split_by: str | None = None
+    split_by: str | Sequence[str] = ()
     skip_if_empty: bool = False
+    id_column: str | None = None
+    replaces_earlier: bool = False
 
 
 Outputs = Mapping[str, DataFrame | Output]
@@ -56,7 +64,7 @@ class Store:
         self.folder.touch(f"{version}/_STARTED")
 
         def write(outputs: Outputs) -> dict[str, DataFrame]:
-            writes = (partial(self._write, f"{version}/{name}", output) for name, output in outputs.items())
+            writes = (partial(self._write, version, name, output) for name, output in outputs.items())
             return dict(zip(outputs, concurrently(self.spark, *writes)))
 
         yield write
@@ -69,19 +77,36 @@ class Store:
 
     def has_saved(self, label: str = "") -> bool:
         """Whether a version with this label, or without a label any version, has been published."""
-        return bool(self.folder.find(f"*/_SAVED-{label}" if label else "*/_SAVED*"))
+        markers = self.folder.find(f"[0-9]*/_SAVED-{label}" if label else "[0-9]*/_SAVED*")
+        return any(_version(marker) >= self._since for marker in markers)
 
     def holds(self, name: str) -> bool:
         """Whether any version has the table."""
         return bool(self._published(name))
 
+    def holds_whole(self, name: str) -> bool:
+        """Whether some version has replaced all earlier rows of the table."""
+        return bool(self._published(f"_WHOLE-{name}"))
+
     def latest(self, name: str, schema: StructType) -> DataFrame:
         """A table that each version replaces."""
         return self._read(self._published(name)[-1:], schema)
 
-    def appended(self, name: str, schema: StructType) -> DataFrame:
-        """A table that each version adds to."""
-        return self._read(self._published(name), schema)
+    def appended(self, name: str, schema: StructType, pruned_by: str | None = None) -> DataFrame:
+        """A table that each version adds to.
+
+        If it was split by the column ``pruned_by``, a filter on that column opens only the folders that pass.
+        """
+        found = self._published(f"{{{name},_WHOLE-{name}}}")
+        start = max((_version(path) for path in found if "/_WHOLE-" in path), default=0)
+        paths = [path for path in found if _version(path) >= start and "/_WHOLE-" not in path]
+        if not (paths and pruned_by):
+            return self._read(paths, schema)
+        from_folder = StructField(f"_{pruned_by}", schema[pruned_by].dataType)
+        # Each version is a root of its own, which Spark would otherwise take for a mistake.
+        reader = self.spark.read.schema(StructType([*schema, from_folder])).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*map(self._glob, paths))
+        return rows.withColumn(pruned_by, F.col(from_folder.name)).select(schema.names)
 
     def by_year(self, name: str, schema: StructType, year: str | None = None) -> DataFrame:
         """A table in which each version replaces the file years it covers; optionally only one year of it."""
@@ -90,35 +115,64 @@ class Store:
         newest = {year_folder: version for version, _, year_folder in parts}
         return self._read(["/".join(part) for part in parts if part[:2] == [newest[part[2]], name]], schema)
 
-    def years(self) -> list[str]:
-        """The file years that any version covers, in ascending order."""
-        return sorted({path.split("=")[-1] for path in self._published("*/_file_year=*")})
+    def years(self, name: str = "*") -> list[str]:
+        """The file years for which any version has rows in the table, or in any table, in ascending order."""
+        return sorted({path.split("=")[-1] for path in self._published(f"{name}/_file_year=*")})
+
+    def highest_id(self, name: str, column: str) -> int:
+        """The highest id in any version of the table, at least 0. Only versions that did not publish it are read."""
+        marks = {_version(path): int(path.split("=")[-1]) for path in self._published(f"_HIGHEST-{name}=*")}
+        highest = max(marks.values(), default=0)
+        if unmarked := [path for path in self._published(name) if _version(path) not in marks]:
+            ids = self._read(unmarked, StructType().add(column, "long"))
+            return ids.selectExpr(f"greatest(max({column}), {highest})").first()[0]
+        return highest
+
+    def remembered(self, name: str, compute: Callable[[], Sequence[int]]) -> list[int]:
+        """Numbers that never change, computed by the first job that asks for them and noted for all later ones."""
+        if noted := self.folder.find(f"_NOTE-{name}=*"):
+            return [int(number) for number in noted[0].split("=")[-1].split("_")]
+        numbers = list(compute())
+        self.folder.touch(f"_NOTE-{name}={'_'.join(map(str, numbers))}")
+        return numbers
 
     def _published(self, pattern: str) -> list[str]:
         """The matching paths within published versions, oldest first."""
         versions = self._versions()
-        return sorted((path for path in self.folder.find(f"*/{pattern}") if _version(path) in versions), key=_version)
+        found = self.folder.find(f"[0-9]*/{pattern}") if versions else []
+        return sorted((path for path in found if _version(path) in versions), key=_version)
 
     def _versions(self) -> set[int]:
-        return {version for version in map(_version, self.folder.find("*/_SAVED*")) if version >= self._since}
-
-    def _write(self, path: str, output: DataFrame | Output) -> DataFrame:
-        table, split_by, skip_if_empty = output if isinstance(output, Output) else Output(output)
-        writer = table.write
-        if split_by:
-            # Splitting by a copy leaves the column in the files, so parts of several versions read as one.
-            writer = table.selectExpr("*", f"{split_by} AS _{split_by}").write.partitionBy(f"_{split_by}")
-        elif skip_if_empty:
+        return {version for version in map(_version, self.folder.find("[0-9]*/_SAVED*")) if version >= self._since}
+
+    def _write(self, version: str, name: str, output: DataFrame | Output) -> DataFrame:
+        output = output if isinstance(output, Output) else Output(output)
+        rows, highest = output.table, Observation()
+        if output.id_column:
+            rows = rows.observe(highest, F.expr(f"greatest(max({output.id_column}), 0) AS id"))
+        writer = rows.write
+        if output.split_by:
+            # Splitting by copies leaves the columns in the files, so parts of several versions read as one.
+            columns = [output.split_by] if isinstance(output.split_by, str) else output.split_by
+            copied = rows.selectExpr("*", *(f"{column} AS _{column}" for column in columns))
+            writer = copied.write.partitionBy(*(f"_{column}" for column in columns))
+        elif output.skip_if_empty:
             # A split write opens files only as rows arrive, which spares a pass to see if there are any.
-            writer = table.selectExpr("*", "'all' AS _rows").write.partitionBy("_rows")
-        writer.parquet(f"{self.folder.path}/{path}")
-        return self._read([path], table.schema)
+            writer = rows.selectExpr("*", "'all' AS _rows").write.partitionBy("_rows")
+        writer.parquet(f"{self.folder.path}/{version}/{name}")
+        if output.id_column:
+            self.folder.touch(f"{version}/_HIGHEST-{name}={highest.get['id']}")
+        if output.replaces_earlier:
+            self.folder.touch(f"{version}/_WHOLE-{name}")
+        return self._read([f"{version}/{name}"], output.table.schema)
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(escape_glob(f"{self.folder.path}/{path}") for path in paths))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*map(self._glob, paths))
+
+    def _glob(self, path: str) -> str:
+        return escape_glob(f"{self.folder.path}/{path}")
 
 
 def _version(path: str) -> int:

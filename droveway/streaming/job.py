@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import merge_join
-from droveway.sources.store import Store
+from droveway.sources.store import Output, Store
 
 
 class StreamJob(ABC):
@@ -20,6 +20,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Revised tables are written whole after this many batches, so that no reader has to fold more revisions.
+    compact_every = 32
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -63,10 +65,15 @@ class StreamJob(ABC):
     def save(self, batch: DataFrame, batch_no: int) -> None:
         """Publish one batch's results under its label."""
 
-
-def revision(rows: DataFrame, batch_no: int) -> DataFrame:
-    """Rows that replace those with the same key in earlier batches. Only they are written, not the table."""
-    return rows.selectExpr("*", f"{batch_no}L AS batch_no")
+    def revision(
+        self, name: str, rows: DataFrame, keys: Sequence[str], batch_no: int, split_by: Sequence[str] = ()
+    ) -> dict[str, Output]:
+        """Rows that replace those with the same key in the named table. Most batches write only these."""
+        rows = rows.selectExpr("*", f"{batch_no}L AS batch_no")
+        if (batch_no + 1) % self.compact_every:
+            return {name: Output(rows, split_by)}
+        whole = current(self.store.appended(name, rows.schema).union(rows), keys)
+        return {name: Output(whole.selectExpr("*", f"{batch_no}L AS batch_no"), split_by, replaces_earlier=True)}
 
 
 def current(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,22 +3,27 @@
 Movements are loaded up to years after their date and none may be lost, so neither job has a watermark.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from droveway import schemas
 from droveway.analytics.flows import with_heads
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, lookup
-from droveway.frames.scratch import checkpoint
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.livestock import sum_of_heads
 from droveway.schemas import DATE, INT, LONG
-from droveway.streaming.job import StreamJob, current, revision
+from droveway.sources.store import Output
+from droveway.streaming.job import StreamJob, current
 
 
 class WeeklyArrivalStream(StreamJob):
     """Keeps totals per enterprise and week as streaming state, and saves the weeks that each batch revises."""
 
     output_mode = "update"
+    _KEY = ["enterprise_id", "week_start"]
     _WEEKS = schemas.schema(
         enterprise_id=LONG, week_start=DATE, movements=LONG, heads=LONG, largest_lot=LONG, batch_no=LONG
     )
@@ -33,11 +38,11 @@ class WeeklyArrivalStream(StreamJob):
         )
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        self.store.save({"weeks": revision(batch, batch_no)}, self.label(batch_no))
+        self.store.save(self.revision("weeks", batch, self._KEY, batch_no), self.label(batch_no))
 
     def totals(self, enterprises: DataFrame) -> DataFrame:
         """The current totals, with the name under which each enterprise is registered."""
-        weeks = current(self.store.appended("weeks", self._WEEKS), ["enterprise_id", "week_start"])
+        weeks = current(self.store.appended("weeks", self._WEEKS), self._KEY)
         return weeks.join(enterprises, "enterprise_id", "left").selectExpr(
             "enterprise_id", "week_start", "site_name", "movements", "heads", "largest_lot"
         )
@@ -46,13 +51,17 @@ class WeeklyArrivalStream(StreamJob):
 class QuickResaleStream(StreamJob):
     """Flags departures from a farm at most ``days`` after other animals arrived there, in any order of arrival.
 
-    Departures and daily arrival totals are kept in tables. A batch has the flags worked out for its own departures
-    and for the earlier ones that its arrivals bear on. Days are matched with days, never movements with movements,
-    so a very busy farm costs no more per movement than any other.
+    Departures and daily arrival totals are kept in tables, in a folder per season. A batch has the flags worked out
+    for its own departures and for the earlier ones that its arrivals bear on, and opens only the seasons near its
+    dates. Days are matched with days, never movements with movements, so a very busy farm costs no more per movement
+    than any other.
     """
 
-    _ARRIVALS = schemas.schema(farm_id=LONG, arrived_on=DATE, arrivals=LONG, heads=LONG)
-    _DEPARTURES = schemas.schema(movement_id=LONG, farm_id=LONG, move_date=DATE, returns=INT, heads=LONG, span=LONG)
+    _SEASON_DAYS = 182
+    _ARRIVALS = schemas.schema(farm_id=LONG, arrived_on=DATE, season=LONG, arrivals=LONG, heads=LONG)
+    _DEPARTURES = schemas.schema(
+        movement_id=LONG, farm_id=LONG, move_date=DATE, returns=INT, heads=LONG, span=LONG, season=LONG
+    )
     _FLAGS = schemas.schema(
         movement_id=LONG, farm_id=LONG, move_date=DATE, arrivals=LONG, heads_in=LONG, days_held=INT, batch_no=LONG
     )
@@ -66,10 +75,12 @@ class QuickResaleStream(StreamJob):
         return dated.selectExpr("movement_id", "move_date", "origin_farm_id", "dest_farm_id", "heads")
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        batch = checkpoint(batch)
+        within_reach = f"array({self._season(-self.days)}, {self._season(self.days)})"
+        batch, reaches = checkpoint_and_measure(batch, f"to_json(collect_set({within_reach}))")
+        seasons = sorted({season for first, last in json.loads(reaches) for season in range(first, last + 1)})
         arrivals = summarize(
             batch.where("dest_farm_id IS NOT NULL"),
-            ["dest_farm_id AS farm_id", "move_date AS arrived_on"],
+            ["dest_farm_id AS farm_id", "move_date AS arrived_on", f"{self._season()} AS season"],
             arrivals="count(*)",
             heads=sum_of_heads(),
         )
@@ -80,19 +91,27 @@ class QuickResaleStream(StreamJob):
             "int(origin_farm_id <=> dest_farm_id) AS returns",
             "heads",
             f"{self._span('move_date')} AS span",
+            f"{self._season()} AS season",
         )
-        earlier = self.store.appended("departures", self._DEPARTURES)
+        earlier = self._in_seasons("departures", self._DEPARTURES, seasons)
         with self.store.new_version(self.label(batch_no)) as write:
-            new = write({"arrivals": arrivals, "departures": departures})
+            new = write({"arrivals": Output(arrivals, "season"), "departures": Output(departures, "season")})
             spans = self._by_span(new["arrivals"]).select("farm_id", "span")
             due = new["departures"].unionByName(attach(earlier, spans, spans.columns, "left_semi"))
-            flags = self._flags(due, self.store.appended("arrivals", self._ARRIVALS).union(new["arrivals"]))
-            write({"flags": revision(flags, batch_no)})
+            flags = self._flags(due, self._in_seasons("arrivals", self._ARRIVALS, seasons).union(new["arrivals"]))
+            write(self.revision("flags", flags, ["movement_id"], batch_no))
 
     def flags(self) -> DataFrame:
         """Each flagged departure with the arrivals before it, their animals, and the days since the latest."""
         return current(self.store.appended("flags", self._FLAGS), ["movement_id"])
 
+    def _season(self, days_later: int = 0) -> str:
+        return f"floor((unix_date(move_date) + {days_later}) / {self._SEASON_DAYS})"
+
+    def _in_seasons(self, name: str, schema: StructType, seasons: list[int]) -> DataFrame:
+        saved = self.store.appended(name, schema, pruned_by="season")
+        return saved.where(saved.season.isin(seasons))
+
     def _span(self, day: str) -> str:
         """The calendar is cut into spans so long that an arrival bears on departures in two at most."""
         return f"floor(unix_date({day}) / {self.days + 1})"

@@ -1,24 +1,26 @@
 """Streams of permit files and permit rows: ingest, quality counts, curation and the whole run."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway import schemas
 from droveway.frames.columns import with_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import attach, merge_join
-from droveway.frames.scratch import checkpoint
-from droveway.functions.dates import date_from_parts
-from droveway.functions.sql import text_array
+from droveway.frames.joins import lookup, merge_join, size_in_bytes
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
+from droveway.functions.dates import date_from_parts, file_year
 from droveway.operators import curation, quality
 from droveway.operators.standardize import standardize
 from droveway.plans import prepare
+from droveway.plans.load import MovementLoad
 from droveway.plans.reconcile import Gazetteer
-from droveway.plans.run import STAGES, Run
-from droveway.schemas import DATE, LONG, TEXT
-from droveway.sources.lines import in_reading_order
+from droveway.plans.run import Run
+from droveway.schemas import DATE, INT, LONG, TEXT
+from droveway.sources.lines import folder_listing
 from droveway.sources.registry import Registry
-from droveway.sources.store import Output
-from droveway.streaming.job import StreamJob, current, revision
+from droveway.sources.store import Store
+from droveway.streaming.job import StreamJob, current
 from droveway.vocabulary import CODE_COLUMNS, DEFAULT_SOURCE
 
 
@@ -26,13 +28,19 @@ class IngestStream(StreamJob):
     """Ingests each permit file once, from a stream of lines in which files arrive whole."""
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        prepare.ingest(in_reading_order(batch), self.store, label=self.label(batch_no))
+        prepare.ingest(batch, self.store, label=self.label(batch_no))
 
     def permits(self) -> DataFrame:
         return self.store.appended("permits", schemas.INGESTED_PERMITS)
 
-    def header_audit(self) -> DataFrame:
-        return self.store.appended("header_audit", schemas.HEADER_AUDIT)
+    def header_audit(self, watched_folder: str | None = None) -> DataFrame:
+        """The files taken in so far. Any other file in ``watched_folder``, hidden or empty say, is ``not_read``."""
+        audit = self.store.appended("header_audit", schemas.HEADER_AUDIT)
+        if watched_folder is None:
+            return audit
+        unseen = folder_listing(self.spark, watched_folder).join(audit, "file_name", "left_anti")
+        not_read = unseen.selectExpr("file_name", f"{file_year('file_name')} AS file_year", "'not_read' AS status")
+        return audit.unionByName(not_read, allowMissingColumns=True)
 
 
 class QualityCountStream(StreamJob):
@@ -43,12 +51,11 @@ class QualityCountStream(StreamJob):
     """
 
     output_mode = "complete"
-    _VERDICTS = ("kept", "missing_type", "missing_id")
-    _COUNTS = schemas.schema(source_file=TEXT, month_start=DATE, **dict.fromkeys(_VERDICTS, LONG))
+    _COUNTS = schemas.schema(source_file=TEXT, month_start=DATE, **dict.fromkeys(quality.VERDICTS, LONG))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         month = f"trunc({date_from_parts('move_year', 'move_month', 'move_day')}, 'month') AS month_start"
-        counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in self._VERDICTS}
+        counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in quality.VERDICTS}
         return summarize(quality.with_verdict(stream), ["source_file", month], **counts)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
@@ -63,19 +70,20 @@ class CurationStream(StreamJob):
 
     A copy or a conflicting version may come at any later time, so nothing could ever leave a state store.
     Tables serve instead. Each permit is written once, and a narrow ledger says for each distinct version which
-    row stands for it and whether it is a movement. A batch revises only the entries that it changes.
+    row stands for it and whether it is a movement. A batch revises only the entries that it changes, and opens
+    only the ledger's buckets for the files that it continues.
     """
 
     _KEY = ["fingerprint", "source_file"]
+    _BUCKET = "pmod(hash(source_file), 1024)"
     _PERMITS = schemas.schema(
         ["row_id", *_KEY, *curation.PACKED_VALUES], row_id=LONG, move_date=DATE, **dict.fromkeys(CODE_COLUMNS, LONG)
     )
-    _LEDGER = schemas.schema([*_KEY, "permit_id"], row_id=LONG, copies=LONG, status=TEXT, batch_no=LONG)
+    _LEDGER = schemas.schema([*_KEY, "permit_id"], row_id=LONG, copies=LONG, status=TEXT, bucket=INT, batch_no=LONG)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         valid = quality.kept_permits(quality.with_verdict(standardize(stream)))
-        contents = f"array_join({text_array(curation.PACKED_VALUES)}, {curation.SEPARATOR}, '')"
-        return curation.pack(valid).selectExpr("*", f"sha2({contents}, 256) AS fingerprint")
+        return curation.pack(valid).selectExpr("*", curation.FINGERPRINT)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
         label = f"{self.label(batch_no)}-permits"
@@ -85,7 +93,11 @@ class CurationStream(StreamJob):
 
         related = "coalesce(permit_id, fingerprint) AS related"
         touched = arrived.selectExpr("source_file", related).distinct()
-        earlier = checkpoint(attach(self._ledger().selectExpr("*", related), touched, touched.columns, "left_semi"))
+        in_buckets = f"to_json(collect_set({self._BUCKET}))"
+        touched, size, buckets = checkpoint_and_measure(touched, size_in_bytes(touched), in_buckets)
+        ledger = self._ledger().selectExpr("*", related)
+        nearby = ledger.where(ledger.bucket.isin(json.loads(buckets)))
+        earlier = checkpoint(lookup(nearby, touched, touched.columns, "left_semi", table_bytes=size))
         merged = summarize(
             current(earlier, self._KEY).unionByName(arrived, allowMissingColumns=True),
             [*self._KEY, "permit_id"],
@@ -96,8 +108,9 @@ class CurationStream(StreamJob):
         )
         status = "IF(versions > 1, 'conflict', 'movement') AS status"
         changed = curation.count_versions(checkpoint(merged)).where("has_arrived OR was_movement")
-        revised = revision(changed.selectExpr("*", status), batch_no).selectExpr(*self._LEDGER.names)
-        self.store.save({"ledger": Output(revised, split_by="status")}, self.label(batch_no))
+        entries = changed.selectExpr(*self._KEY, "permit_id", "row_id", "copies", status, f"{self._BUCKET} AS bucket")
+        revised = self.revision("ledger", entries, self._KEY, batch_no, split_by=["status", "bucket"])
+        self.store.save(revised, self.label(batch_no))
 
     def versions(self) -> DataFrame:
         """The ledger as it stands: each distinct version's first ``row_id``, ``copies`` and ``status``."""
@@ -110,7 +123,7 @@ class CurationStream(StreamJob):
         return curation.conflicts(self._with_contents())
 
     def _ledger(self) -> DataFrame:
-        return self.store.appended("ledger", self._LEDGER)
+        return self.store.appended("ledger", self._LEDGER, pruned_by="bucket")
 
     def _with_contents(self) -> DataFrame:
         permits = self.store.appended("permits", self._PERMITS).drop("fingerprint")
@@ -120,8 +133,9 @@ class CurationStream(StreamJob):
 class RunStream(StreamJob):
     """Runs all five stages on each batch of newly delivered files, from a stream of their lines.
 
-    Each batch has a workspace of its own. One that is handed over again goes on from the first stage that it
-    had not finished. The directories under ``input_dir`` and the boundaries are read once, for the first batch.
+    Each batch has a workspace of its own. One that is handed over again goes on from the first step that it had
+    not finished. Its summary is published in the registry together with its movements, so it describes the load
+    that stored them. The directories under ``input_dir`` and the boundaries are read once, for the first batch.
     """
 
     _SUMMARY = schemas.extended(schemas.LOAD_SUMMARY, batch_no=LONG)
@@ -130,6 +144,8 @@ class RunStream(StreamJob):
         self, spark: SparkSession, folder: str, registry: Registry, input_dir: str, source: str = DEFAULT_SOURCE
     ):
         super().__init__(spark, folder)
+        self.registry = registry
+        self._summary_table = f"stream_{self.name}_summary"
         self._settings = {
             "source": source,
             "input_dir": input_dir,
@@ -137,15 +153,21 @@ class RunStream(StreamJob):
             "gazetteer": Gazetteer(spark, input_dir, registry),
         }
 
+    @property
+    def progress(self) -> Store:
+        return self.registry.changes
+
     def save(self, batch: DataFrame, batch_no: int) -> None:
+        def summary(load: MovementLoad) -> dict[str, DataFrame]:
+            return {self._summary_table: with_columns(load.summary, batch_no=f"{batch_no}L")}
+
         run = Run(self.spark, workspace=f"{self.folder}/batches/{batch_no}", **self._settings)
         if not run.stores[1].has_saved():
-            prepare.ingest(in_reading_order(batch), run.stores[1])
-        unfinished = [stage for stage in STAGES if not run.stores[stage].has_saved()]
-        # Stage 5 saves in several steps, and repeating it adds nothing twice.
-        summary = run.execute([*unfinished, 5]).movements.summary
-        self.store.save({"summary": with_columns(summary, batch_no=f"{batch_no}L")}, self.label(batch_no))
+            prepare.ingest(batch, run.stores[1])
+        if unfinished := [stage for stage in (2, 3, 4) if not run.stores[stage].has_saved()]:
+            run.execute(unfinished)
+        run.load(label=self.label(batch_no), companions=summary)
 
     def summary(self) -> DataFrame:
         """The load summary of every file so far, with the batch it came in."""
-        return self.store.appended("summary", self._SUMMARY)
+        return self.progress.appended(self._summary_table, self._SUMMARY)

@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 from droveway import schemas
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup, merge_join
-from droveway.operators import enterprise_upsert, farm_upsert
+from droveway.operators import enterprise_upsert, farm_upsert, matching
 from droveway.operators.movement_load import rejected_rows
 from droveway.operators.upsert import IS_REJECTED
 from droveway.plans.load import Loader
 from droveway.schemas import LONG, TEXT
-from droveway.sources.registry import Registry
+from droveway.sources.registry import Registry, site_outputs
 from droveway.sources.store import Store
 from droveway.streaming.job import StreamJob
 from droveway.vocabulary import DEFAULT_SOURCE
@@ -56,21 +56,22 @@ class FarmStream(_RegistryStream):
     feed_schema = schemas.FARM_FEED
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        registry, farms = self.registry, self.registry.farms
-        outcomes, sites = farm_upsert.upsert_farms(
+        registry, holdings = self.registry, self.registry.holdings("farm")
+        outcomes, sites, gained = farm_upsert.upsert_farms(
             batch,
-            farms,
+            registry.sites("farm"),
+            holdings,
             registry.admin_units,
             first_id=registry.next_site_id(),
             source=self.source,
             now=datetime.now(UTC),
-            index=self._index(farm_upsert.stored_index(farms), farm_upsert.INDEX),
+            index=self._index(farm_upsert.stored_index(holdings), farm_upsert.INDEX),
         )
         own = self._own(
-            index=farm_upsert.index_entries(outcomes.where("outcome = 'created'")),
+            index=matching.index_entries(outcomes, farm_upsert.KEYS),
             rejected=rejected_rows(batch, outcomes.where(IS_REJECTED)),
         )
-        registry.changes.save({"farms": sites, **own}, self.label(batch_no))
+        registry.changes.save(site_outputs("farm", sites, gained) | own, self.label(batch_no))
 
     def farms(self) -> DataFrame:
         """All farms; ``created_by`` is the creating row of those that this stream added."""
@@ -79,21 +80,26 @@ class FarmStream(_RegistryStream):
 
 
 class EnterpriseStream(_RegistryStream):
-    """Upserts a stream of enterprise rows in any order: the highest ``row_id`` wins, whenever it comes."""
+    """Upserts a stream of enterprise rows in any order: the highest ``row_id`` wins, whenever it comes.
+
+    Rows are matched by unit id alone, since matching by several identifiers would depend on their order.
+    """
 
     feed_schema = schemas.ENTERPRISE_FEED
     _SEEN = schemas.schema(enterprise_id=LONG, first_row_id=LONG, last_row_id=LONG, created_by=LONG)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        registry, enterprises = self.registry, self.registry.enterprises
-        index = self._index(enterprise_upsert.stored_index(enterprises), enterprise_upsert.INDEX)
-        placed, rejected = enterprise_upsert.place_rows(batch, index, registry.admin_units, registry.next_site_id())
+        registry, enterprises = self.registry, self.registry.sites("enterprise")
+        index = self._index(enterprise_upsert.stored_index(registry.holdings("enterprise")), enterprise_upsert.INDEX)
+        feed = batch.select(self.feed_schema.names)
+        checked, keys = enterprise_upsert.checked_rows(feed, registry.admin_units), enterprise_upsert.site_keys(feed)
+        placed, rejected, _ = matching.place_rows(checked, index, keys, registry.next_site_id())
 
         applied_up_to = self._seen().selectExpr("enterprise_id", "last_row_id")
         fresh = lookup(placed, applied_up_to, ["enterprise_id"]).where("last_row_id IS NULL OR row_id > last_row_id")
-        applied = enterprise_upsert.with_outcome(fresh, enterprises)
+        applied = enterprise_upsert.with_outcome(fresh, enterprises, None, keys)
         own = self._own(
-            index=placed.where("row_id = created_by").selectExpr(*enterprise_upsert.INDEX.names),
+            index=matching.index_entries(placed, keys),
             seen=summarize(
                 placed,
                 ["enterprise_id"],
@@ -104,7 +110,7 @@ class EnterpriseStream(_RegistryStream):
             rejected=rejected_rows(batch, rejected),
         )
         sites = enterprise_upsert.next_enterprises(enterprises, applied, datetime.now(UTC))
-        registry.changes.save({"enterprises": sites, **own}, self.label(batch_no))
+        registry.changes.save(site_outputs("enterprise", sites) | own, self.label(batch_no))
 
     def enterprises(self) -> DataFrame:
         """All enterprises, with the ``last_row_id`` that set them and, if this stream added them, ``created_by``."""

@@ -25,9 +25,10 @@ SPECIES = tuple(SPECIES_WORDS.values())
 # The locality code that stands for "not known".
 UNKNOWN_ADM3 = 999999999999
 
-# Kinds of farm identifier, most trusted first, with the feed column that carries each.
+# Kinds of identifier, most trusted first, with the feed column that carries each.
 FARM_ID_COLUMNS = {"SIT_CODE": "sit_code", "PRODUCER_ID": "producer_id", "GEOFARMER_ID": "geofarmer_id"}
 UNIT_ID_KIND = "PRODUCTIONUNIT_ID"
+ENTERPRISE_ID_COLUMNS = {UNIT_ID_KIND: "unit_id", "LICENSE_ID": "license_id"}
 VALUE_CHAIN = "LIVESTOCK"
 
 # Systems that issue permits.
@@ -116,26 +117,46 @@ ID_COLUMNS = ("permit_id", *SITE_CODE_COLUMNS)
 # What a permit says once its date parts are joined. Two permits equal in all of these are copies.
 PERMIT_VALUES = ("permit_id", "move_date", "origin_type", "dest_type", *CODE_COLUMNS, "species", *COUNT_COLUMNS)
 
-# The headers of movement, farm and enterprise feeds in CSV form, with the column each one becomes.
+# The names of the CSV files that are loaded from a folder of feeds. Only for movements may the ending vary in case.
+FEED_FILE_NAMES = {
+    "farm": r"^farms/[^/]*(?i:new_farms_to_create)[^/]*\.csv\z",
+    "enterprise": r"^enterprise/[^/]*(?i:new_enterprise)[^/]*\.csv\z",
+    "movement": r"^movement/[^/]*(?i:movement_data_base[^/]*\.csv)\z",
+}
+
+# The headers of those files, with the column each one becomes.
 FEED_HEADERS = {
-    "EXT_ID": "permit_id",
-    "DATE": "move_date",
-    "TIPO_ORIGEN": "origin_type",
-    "TIPO_DESTINO": "dest_type",
-    "SIT_CODE_ORIGEN": "origin_sit",
-    "SIT_CODE_DESTINO": "dest_sit",
-    "PRODUCER_ID_ORIGEN": "origin_producer",
-    "PRODUCER_ID_DESTINO": "dest_producer",
-    "PRODUCTIONUNIT_ID_ORIGEN": "origin_unit_id",
-    "PRODUCTIONUNIT_ID_DESTINO": "dest_unit_id",
-    "ESPECIE": "species",
-    "TIPO": "site_type",
-    "PRODUCTIONUNIT_ID": "unit_id",
-    "NOMBRE": "site_name",
-    "LATITUD": "lat",
-    "LONGITUD": "lon",
+    "farm": {"TIPO": "site_type", **FARM_ID_COLUMNS, "ADM3": "adm3"},
+    "enterprise": {
+        "TIPO": "site_type",
+        **ENTERPRISE_ID_COLUMNS,
+        "ADM2": "adm2",
+        "NOMBRE": "site_name",
+        "LATITUD": "lat",
+        "LONGITUD": "lon",
+    },
+    "movement": {
+        "EXT_ID": "permit_id",
+        "DATE": "move_date",
+        "ESPECIE": "species",
+        "TIPO_ORIGEN": "origin_type",
+        "TIPO_DESTINO": "dest_type",
+        "SIT_CODE_ORIGEN": "origin_sit",
+        "SIT_CODE_DESTINO": "dest_sit",
+        "PRODUCER_ID_ORIGEN": "origin_producer",
+        "PRODUCER_ID_DESTINO": "dest_producer",
+        **{f"{kind}_ORIGEN": f"origin_{column}" for kind, column in ENTERPRISE_ID_COLUMNS.items()},
+        **{f"{kind}_DESTINO": f"dest_{column}" for kind, column in ENTERPRISE_ID_COLUMNS.items()},
+    },
 }
 
+# Headers of movement files that only describe. Any other column of such a file holds head counts.
+DESCRIPTIVE_HEADERS = (
+    "NUMERO_GUIA",
+    "NOMBRE",
+    *(name + side for name in ("NOMBRE", "GEOFARMER_ID", "ADM1", "ADM2", "ADM3") for side in ("_ORIGEN", "_DESTINO")),
+)
+
 
 class DirectoryHeaders(NamedTuple):
     """The headers under which a facility list may give each column, best first."""

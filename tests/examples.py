@@ -87,7 +87,7 @@ def permit_file(permits: list[dict], headers: list[str] | None = None) -> str:
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 

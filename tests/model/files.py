@@ -71,8 +71,9 @@ def is_traceable(permit):
     return all(permit[f"{side}_producer"] for side in SIDES)
 
 
-def curate(permits):
-    versions = {}
+def versions(permits):
+    """The traceable cattle and buffalo permits, standardised, in lists of copies."""
+    found = defaultdict(list)
     for permit in permits:
         if is_traceable(permit) and permit["species"] in ("bovinos", "bufalinos"):
             row = permit | {column: values.integer(permit[column]) for column in CODE_COLUMNS}
@@ -81,9 +82,14 @@ def curate(permits):
                 row[f"{side}_type"] = values.site_type(row[f"{side}_type"])
                 if row[f"{side}_adm3"] is None:
                     row[f"{side}_adm3"] = UNKNOWN_ADM3
-            versions.setdefault(tuple(row[column] for column in ("file_name", *PERMIT_VALUES)), row)
-    uses = Counter(key[:2] for key in versions if key[1] is not None)
-    return numbered(row for key, row in versions.items() if uses[key[:2]] < 2)
+            found[tuple(row[column] for column in ("file_name", *PERMIT_VALUES))].append(row)
+    return found
+
+
+def curate(permits):
+    found = versions(permits)
+    uses = Counter(key[:2] for key in found if key[1] is not None)
+    return numbered(copies[0] for key, copies in found.items() if uses[key[:2]] < 2)
 
 
 def mentions(movements):

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from droveway.vocabulary import DIRECTORY_TYPES, FARM_ID_COLUMNS, SIDES, SITE_TYPES, SPECIES
+from droveway.vocabulary import DIRECTORY_TYPES, ENTERPRISE_ID_COLUMNS, FARM_ID_COLUMNS, SIDES, SITE_TYPES, SPECIES
 from tests.model import files, values
 
 
@@ -122,7 +122,8 @@ class ListRegistry:
         first_type = {site["id"]: site["site_type"] for site in self.enterprises}
         created, outcomes = {}, []
         for row in feed:
-            site_type, unit = values.upper(row["site_type"]), ("PRODUCTIONUNIT_ID", values.clean_id(row["unit_id"]))
+            codes = ((kind, values.clean_id(row.get(column))) for kind, column in ENTERPRISE_ID_COLUMNS.items())
+            site_type, given = values.upper(row["site_type"]), [pair for pair in codes if pair[1] is not None]
             fields = {
                 "site_type": site_type if site_type in DIRECTORY_TYPES else "ENTERPRISE",
                 "site_name": values.text(row["site_name"]),
@@ -130,16 +131,19 @@ class ListRegistry:
                 "lat": values.coordinate(row["lat"]),
                 "lon": values.coordinate(row["lon"]),
             }
-            key = (fields["site_type"], unit)
-            ranked = sorted(holders.get(unit, []), key=lambda site: first_type[site["id"]] == fields["site_type"])
-            site = ranked[-1] if ranked else created.get(key)
-            if None in (fields["adm2_id"], unit[1], fields["site_name"], site_type):
+            reached = []
+            for pair in given:
+                ranked = sorted(holders.get(pair, []), key=lambda site: first_type[site["id"]] == fields["site_type"])
+                reached.append(ranked[-1] if ranked else created.get((fields["site_type"], pair)))
+            if not given or None in (fields["adm2_id"], fields["site_name"], site_type):
                 outcome = "rejected"
-            elif site:
+            elif site := next(filter(None, reached), None):
+                fields["held"] = site["held"].union(given)
                 outcome = "unchanged" if site | fields == site else "updated"
-                site.update(fields)
+                site.update(fields, changed=site["changed"] or outcome == "updated")
             else:
-                created[key] = self._create(self.enterprises, row, held={unit}, **fields)
+                site = self._create(self.enterprises, row, held=set(given), **fields)
+                created.update({(fields["site_type"], pair): site for pair in given})
                 outcome = "created"
             outcomes.append(row | {"outcome": outcome})
         return outcomes
@@ -147,7 +151,7 @@ class ListRegistry:
     def load_movements(self, feed):
         farms, enterprises = _holders(self.farms), defaultdict(list)
         for (kind, code), sites in _holders(self.enterprises).items():
-            enterprises[code] += [(kind == "PRODUCTIONUNIT_ID", site["site_type"], site["id"]) for site in sites]
+            enterprises[code] += [(kind, site["site_type"], site["id"]) for site in sites]
         file_dates, stored_dates = defaultdict(set), defaultdict(list)
         for row in feed:
             file_dates[row["source_file"]] |= {values.feed_date(row["move_date"])} - {None}
@@ -183,8 +187,13 @@ class ListRegistry:
             if site_type == "FARM":
                 holders = farms.get(("SIT_CODE", sit)) or farms.get(("PRODUCER_ID", producer))
                 row[f"{side}_farm_id"] = holders and holders[-1]["id"]
-            elif enterprises[producer]:
-                ranks = ((is_unit, own == site_type, site_id) for is_unit, own, site_id in enterprises[producer])
+                continue
+            by_own_column = (
+                [holder for holder in enterprises[values.clean_id(raw.get(f"{side}_{column}"))] if holder[0] == kind]
+                for kind, column in ENTERPRISE_ID_COLUMNS.items()
+            )
+            if holders := next(filter(None, by_own_column), enterprises[producer]):
+                ranks = ((kind == "PRODUCTIONUNIT_ID", own == site_type, site_id) for kind, own, site_id in holders)
                 row[f"{side}_enterprise_id"] = max(ranks)[-1]
         return row
 

@@ -84,7 +84,8 @@ def species(value):
 
 
 def herd(row):
-    amounts = zip(COUNT_LABELS, (integer(row.get(column)) for column in COUNT_COLUMNS))
+    cells = row["own_counts"].items() if "own_counts" in row else zip(COUNT_LABELS, map(row.get, COUNT_COLUMNS))
+    amounts = ((label, integer(cell)) for label, cell in cells)
     return [{"label": label, "amount": amount} for label, amount in amounts if amount is not None and amount >= 0]
 
 

@@ -22,6 +22,10 @@ DELIVERY = {
     "quoted_2022.txt": ("complete", permit_file([permit(permit_id='"a|""b"""', origin_sit='1"2', dest_sit='""')])),
     "open_quote_2022.txt": ("complete", permit_file([permit(permit_id='"never closed'), permit()])),
     "header_only_2023.txt": ("complete", permit_file([])),
+    "_underscore_2024.txt": ("complete", ONE),
+    f".point {'ñ' * 100} 2024.txt": ("complete", ONE),
+    "empty_2024.txt": ("incomplete", ""),
+    "_old/copy_2023.txt": ("ignored", ONE),
     "twice_2023.txt": ("incomplete", "NUMERO_GUIA|NUMERO_GUIA| ESPECIE\nfirst|second|bovina\n||\n"),
     "latin_2023.txt": ("unreadable", ONE.encode("latin-1")),
     "surplus_2023.txt": ("unreadable", ONE + "|" * len(HEADERS)),
@@ -57,13 +61,25 @@ def test_each_file_is_judged_and_bound_by_its_own_header(delivery):
 
 def test_records_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
-    content = permit_file([permit(permit_id=str(number)) for number in range(1, 501)])
+    content = permit_file([permit(permit_id=str(number)) for number in range(1, 501)]).replace("\n", "\n \n", 123)
     lines = read_permit_lines(spark, write_files(tmp_path, {"a_2024.txt": content, "b_2024.txt": content}))
     assert lines.select("block").distinct().count() > 10
     expected = [(name, number, str(number)) for name in ("a_2024.txt", "b_2024.txt") for number in range(1, 501)]
     assert_rows(PermitFiles(lines).records().select("file_name", "record_no", "permit_id"), expected)
 
 
+def test_lines_of_a_folder_are_neither_copied_nor_shuffled(spark, tmp_path, capsys):
+    PermitFiles(read_permit_lines(spark, write_files(tmp_path, {"a_2024.txt": ONE}))).records().explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "hashpartitioning" not in plan
+
+
+def test_lines_of_unread_files_leave_an_archive_before_its_shuffle(spark, capsys):
+    PermitFiles(archived_lines(table(spark, schemas.LINES, ARCHIVE))).records().explain()
+    _, below_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "LeftSemi" in below_shuffle
+
+
 def test_latin_1_files_are_read_on_request(spark, tmp_path):
     lines = read_permit_lines(spark, write_files(tmp_path, {"a_2024.txt": ONE.encode("latin-1")}))
     assert dicts(PermitFiles(lines, "ISO-8859-1").records())[0]["dest_type"] == "Concentración Ganadera"

@@ -8,6 +8,7 @@ import pytest
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, lookup
 from droveway.frames.ordering import first_per_code, number_rows, with_previous
+from droveway.operators import first_claims
 from droveway.operators.components import connected_components
 from droveway.operators.first_claims import winning_rows
 from tests.model.graphs import components
@@ -57,12 +58,15 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, configure, capsys, c
     assert ("Broadcast" in plan) == is_broadcast
 
 
-def test_numbering_and_predecessors_carry_across_blocks(spark):
+def test_numbering_and_predecessors_carry_across_blocks(spark, configure):
     generator = random.Random(1)
     row_ids = sorted(generator.sample(range(-500_000, 500_000), 300))
     rows = [(row_id, generator.randrange(4), generator.choice([None, 1, 2])) for row_id in row_ids]
     shuffled = spark.createDataFrame(generator.sample(rows, len(rows)), "row_id long, key long, value long")
-    assert_rows(number_rows(shuffled, "n", first=2**40), [(*row, 2**40 + i) for i, row in enumerate(rows)])
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered, count = number_rows(shuffled, "n", first=2**40)
+    assert count == len(rows) and numbered.selectExpr("spark_partition_id()").distinct().count() == 8
+    assert_rows(numbered, [(*row, 2**40 + i) for i, row in enumerate(rows)])
 
     last, expected = {}, []
     for row_id, key, value in rows:
@@ -92,6 +96,14 @@ def test_first_claims_equal_a_sequential_pass(spark, rows_per_task):
     assert_rows(winning_rows(spark.createDataFrame(claims, "row_id long, keys array<string>"), rows_per_task), winners)
 
 
+def test_a_chain_of_64_runs_is_settled_in_one_pass(spark, monkeypatch):
+    passes, settle_runs = [], first_claims._settle_runs
+    monkeypatch.setattr(first_claims, "_settle_runs", lambda rows, runs: passes.append(runs) or settle_runs(rows, runs))
+    chain = spark.range(256).selectExpr("id AS row_id", "array(string(id), string(id + 1)) AS keys")
+    assert_rows(winning_rows(chain, rows_per_task=4).select("row_id"), [[row_id] for row_id in range(0, 256, 2)])
+    assert passes == [64]
+
+
 @pytest.mark.parametrize("remaining_edges", [0, 40, 10_000])
 def test_components_of_chains_hubs_and_loops(spark, remaining_edges):
     generator = random.Random(3)

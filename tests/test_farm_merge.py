@@ -1,0 +1,45 @@
+"""Merging farms that were registered more than once."""
+
+from collections import Counter
+from datetime import date
+
+from droveway import schemas
+from droveway.plans.load import Loader
+from droveway.plans.repair import merge_duplicate_farms
+from droveway.queries import sites
+from droveway.sources.store import Store
+from tests import examples
+from tests.examples import farm, feed_row, numbered
+from tests.model import data, graphs, values
+from tests.support import assert_rows, table
+
+
+def test_chain_of_duplicates_becomes_one_farm_with_one_history(spark, tmp_path):
+    farms = [farm(1, SIT_CODE="100", PRODUCER_ID="7"), farm(9, SIT_CODE="100.0"), farm(10, None, SIT_CODE=" 200")]
+    farms[1]["ext_ids"].append({"kind": "SIT_CODE", "code": "200"})
+    moves = examples.movements((1, 9, date(2024, 1, 1), 1), (11, 1, None, 2), (None, 9000, None, 3))
+    registry = examples.registry(spark, tmp_path, farms=[*farms, farm(11, PRODUCER_ID="7")], movements=moves)
+
+    assert_rows(merge_duplicate_farms(registry), [(1, 10), (9, 10)])
+    expected = [(10, None, [" 200", "7", "100"]), (11, 111, ["7"])]
+    assert_rows(registry.farms.select("farm_id", "adm3_id", "ext_ids.code"), expected)
+    assert merge_duplicate_farms(registry).isEmpty() and registry.changes.folder.find("[0-9]*") == ["000001"]
+
+    loader = Loader(registry, Store(spark, str(tmp_path / "reports")))
+    loader.save_movements(table(spark, schemas.MOVEMENT_FEED, numbered(feed_row())))
+    ends = registry.movements.select("movement_id", "origin_farm_id", "dest_farm_id", "herd.amount")
+    assert_rows(ends, [(1, 10, 10, [1]), (2, 11, 10, [2]), (3, None, None, [3]), (4, 10, None, [5])])
+
+
+def test_merge_of_the_stored_farms(spark, data_dir):
+    farms = {row["farm_id"]: row for row in data.rows(data_dir, "farms")}
+    held = {farm_id: values.identifiers(row) for farm_id, row in farms.items()}
+    linked = graphs.components([[key, *(pair for pair in pairs if pair[0] == "SIT_CODE")] for key, pairs in held.items()])
+    sent, received = (Counter(row[f"{side}_farm_id"] for row in data.rows(data_dir, "movements")) for side in ("origin", "dest"))
+    expected = []
+    for group in {tuple(sorted(linked[farm_id] & farms.keys())) for farm_id in farms}:
+        identifiers = ",".join(sorted({":".join(pair) for member in group for pair in held[member]}))
+        counts = (sum(moves[member] for member in group) for moves in (sent, received))
+        expected.append((group[-1], farms[group[-1]]["adm3_id"], ",".join(map(str, group[:-1])), identifiers, *counts))
+    assert len(expected) < len(farms)
+    assert_rows(sites.merge_duplicate_farms(spark, data_dir), expected)

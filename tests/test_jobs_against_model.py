@@ -214,6 +214,21 @@ def test_whole_run(spark, data_dir):
     assert_rows(runs.permits_to_movements(spark, data_dir), registry_model.summary(outcomes))
 
 
+def test_every_permit_is_accounted_for(spark, data_dir):
+    permits, fates = data.permits(data_dir), {}
+    for row in permits:
+        typed = all(values.site_type(row[f"{side}_type"]) for side in ("origin", "dest"))
+        dropped = (2, "missing_id" if typed else "missing_type", None)
+        fates[row["file_name"], row["record_no"]] = (3, "other_species", None) if file_model.is_traceable(row) else dropped
+    for first, *copies in file_model.versions(permits).values():
+        fates[first["file_name"], first["record_no"]] = (3, "conflict", None)
+        fates.update({(row["file_name"], row["record_no"]): (3, "copy", first["record_no"]) for row in copies})
+    for row in model_run(data_dir, permits)[-1]:
+        fates[row["file_name"], row["record_no"]] = (5, row["outcome"], None)
+    expected = [(*record, values.text(row["permit_id"]), *fate) for row, (record, fate) in zip(permits, fates.items())]
+    assert_rows(runs.account_for_permits(spark, data_dir), expected)
+
+
 def test_resumed_run(spark, data_dir):
     *_, outcomes = model_run(data_dir, data.permits(data_dir))
     expected = [row | {"heads": values.heads(row)} for row in outcomes if row["outcome"] == "inserted"]

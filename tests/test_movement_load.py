@@ -9,7 +9,6 @@ from pyspark.errors import AnalysisException
 from droveway import schemas
 from droveway.operators.endpoints import endpoints, resolve_sites
 from droveway.operators.movement_feed import parse_feed
-from droveway.plans.feeds import read_feeds
 from droveway.plans.load import Loader
 from droveway.sources.registry import Registry
 from droveway.sources.store import Store
@@ -133,22 +132,14 @@ def test_load_carries_on_without_site_feeds(spark, tmp_path):
     assert result.sites == {} and column(result.movements.outcomes, "outcome") == ["inserted"]
 
 
-def test_feeds_are_loaded_from_csv_files(spark, tmp_path, caplog):
-    header = "EXT_ID,DATE,TIPO_ORIGEN,TIPO_DESTINO,ESPECIE,SIT_CODE_ORIGEN,PRODUCER_ID_DESTINO"
-    record = "M1,1/6/2024,FARM,CATTLE_FAIR,bovinos,S1,7"
-    # The undecodable file is made up for the test.
-    files = {
-        "farms/new.csv": "TIPO,SIT_CODE,PRODUCER_ID,ADM3\nFARM,S1,,010101\n",
-        "movement/b.csv": f"{header},VACAS GORDAS\n{record},9\n",
-        "movement/a.CSV": f" 'TERNEROS',ADM3_ORIGEN,NOTA,{header}\n5,1,\"a, b\",{record}",
-        "movement/broken.csv": b"\xff",
-    }
-    load = loader(spark, tmp_path)
-    outcomes = load.load(*read_feeds(spark, examples.write_files(tmp_path / "feeds", files))).movements.outcomes
-    assert_rows(outcomes.select("source_file", "outcome"), [("a.CSV", "inserted"), ("b.csv", "existing")])
-    stored = dicts(load.registry.movements.select("origin_farm_id", "herd"))
-    assert stored == [{"origin_farm_id": 3, "herd": [{"label": "TERNEROS", "amount": 5}]}]
-    assert "broken.csv" in caplog.text
+def test_only_the_first_load_scans_movements_for_its_next_ids(spark, tmp_path):
+    load = loader(spark, tmp_path, movements=examples.movements((1, 77, None, 1)))
+    load.save_movements(feed(spark, feed_row()))
+    # The files are damaged on purpose, so that any scan of them would fail.
+    for path in [tmp_path / "base/movements.parquet", *tmp_path.glob("changes/*/movements/*/*.parquet")]:
+        path.write_bytes(b"made up")
+    reopened = Registry(spark, str(tmp_path / "base"), str(tmp_path / "changes"))
+    assert (reopened.next_site_id(), reopened.next_movement_id()) == (78, 3)
 
 
 def test_unreadable_registry_fails_before_anything_is_written(spark, tmp_path):

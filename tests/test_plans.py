@@ -3,9 +3,11 @@
 import re
 
 from droveway import schemas
+from droveway.operators.movement_feed import parse_feed
 from droveway.operators.movement_load import judge_movements
 from droveway.queries import permits, trade
-from droveway.sources.tables import read_tables
+from droveway.sources.registry import Registry
+from droveway.sources.tables import read_movement_feed, read_tables
 from tests.examples import feed_row, numbered
 from tests.support import table
 
@@ -30,3 +32,16 @@ def test_load_reads_only_the_stored_dates_that_the_feed_covers(spark, small_data
     judged = judge_movements(feed, *read_tables(spark, small_data_dir, "farms", "enterprises", "movements"))
     pushed = scan_details(judged, capsys, "PushedFilters")
     assert "GreaterThanOrEqual(move_date,2024-06-01), LessThanOrEqual(move_date,2024-07-31)" in pushed
+
+
+def test_a_file_without_dates_does_not_widen_the_search_of_the_others(spark, small_data_dir, tmp_path, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    registry, feed = Registry(spark, small_data_dir, str(tmp_path)), read_movement_feed(spark, small_data_dir)
+    assert parse_feed(feed).groupBy("source_file").agg({"move_date": "max"}).where("`max(move_date)` IS NULL").count()
+    for _ in range(2):
+        registry.append_movements(registry.movements)
+    judge_movements(feed, registry.farms, registry.enterprises, registry.yearly_movements).explain("formatted")
+    scans = [part for part in capsys.readouterr().out.split("\n\n") if ") Scan parquet" in part]
+    by_period = [scan for scan in scans if "GreaterThanOrEqual(move_date" in scan]
+    assert len(by_period) == 2 and re.search(r"PartitionFilters: .*_move_year#\d+ >= ", by_period[1])
+    assert all("ReadSchema: struct<permit_id:string,move_date:date>" in scan for scan in scans)

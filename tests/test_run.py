@@ -4,9 +4,12 @@ import pytest
 
 from droveway import schemas
 from droveway.__main__ import main, parse_arguments
+from droveway.plans import reconcile
 from droveway.plans.run import Run, select_stages
+from droveway.schemas import LONG, TEXT
 from droveway.sources.registry import Registry, create_registry
-from tests.examples import WORLD, permit, permit_file, write_files
+from droveway.sources.store import Store
+from tests.examples import WORLD, numbered, permit, permit_file, write_files
 from tests.support import assert_rows, column, table
 
 DELIVERY = {
@@ -46,6 +49,38 @@ def test_command_line_run_then_a_corrected_year_and_a_resumed_run(spark, tmp_pat
     assert sorted((tmp_path / "work").glob("[123]_*/**/*")) == earlier_stages
 
 
+def test_corrected_delivery_without_valid_permits_empties_its_year(spark, tmp_path, registry):
+    settings = {"source": "SIGMA", "workspace": str(tmp_path / "work"), "registry": registry}
+    for name, row in (("first", permit(permit_id="OLD")), ("corrected", permit(permit_id="NEW", dest_type=None))):
+        delivery = write_files(tmp_path / name, {"g_2024.txt": permit_file([row])})
+        Run(spark, input_dir=delivery, **settings).execute([1, 2, 3])
+    resumed = Run(spark, input_dir=delivery, **settings)
+    assert all(feed.isEmpty() for feed in resumed.feeds())
+
+    def saved(stage: int, name: str, **columns):
+        return resumed.stores[stage].by_year(name, schemas.schema(["source_file"], **columns))
+
+    assert_rows(saved(2, "dropped", permit_id=TEXT, verdict=TEXT), [("g_2024.txt", "new", "missing_type")])
+    assert_rows(saved(2, "files", kept=LONG, missing_type=LONG), [("g_2024.txt", 0, 1)])
+    assert_rows(saved(3, "report", valid_permits=LONG, movements=LONG), [("g_2024.txt", 0, 0)])
+
+
+def test_reconciled_enterprises_are_saved_by_type_with_a_report(spark, tmp_path, registry):
+    lists = {"info/CATTLE_FAIR.txt": "ID_FERIA|NOMBRE\n8|Feria\n9|Lost\n"}
+    gazetteer = reconcile.Gazetteer(spark, write_files(tmp_path / "in", DELIVERY | lists), registry)
+    named = [("COLLECTION_CENTER", "7", "101"), ("CATTLE_FAIR", "8", "101"), ("CATTLE_FAIR", "9"), ("ENTERPRISE", "1")]
+    mentions = numbered(*(dict(zip(("site_type", "unit_id", "adm2"), row)) for row in named))
+    store = Store(spark, str(tmp_path / "out"))
+    store.save(reconcile.enterprise_outputs(table(spark, schemas.ENTERPRISE_FEED, mentions), gazetteer))
+
+    extracts = tmp_path.glob("out/000001/enterprises_by_type/_site_type=*")
+    found = {path.name.split("=")[1]: spark.read.parquet(str(path)).select("site_name").collect() for path in extracts}
+    assert found == {"COLLECTION_CENTER": [("Acopio Peñón",)], "CATTLE_FAIR": [("Feria",)]}
+    counts = schemas.schema(["site_type"], directory=LONG, centroid=LONG, unnamed=LONG, unlocated=LONG)
+    expected = [("COLLECTION_CENTER", 1, 0, 0, 0), ("CATTLE_FAIR", 0, 1, 0, 1), ("ENTERPRISE", 0, 0, 1, 0)]
+    assert_rows(store.latest("enterprise_report", counts), expected)
+
+
 def test_failing_stage_stops_the_run(spark, tmp_path, registry):
     delivery = write_files(tmp_path / "in", DELIVERY | {"info/CATTLE_FAIR.txt": "NO_KEY\n1\n"})
     run = Run(spark, source="SINIGAN", input_dir=delivery, workspace=str(tmp_path / "work"), registry=registry)

@@ -43,6 +43,19 @@ def test_rerun_replaces_only_the_years_it_covers(spark, tmp_path):
     assert_rows(store.by_year("failed", NOTES), [(3, "2023", "old")])
 
 
+def test_split_table_is_read_by_folder_and_from_its_last_whole_version(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.save({"notes": Output(notes(spark, (9, "2024", "replaced")), "file_year")})
+    store.save({"notes": Output(notes(spark, (1, "2023", "a"), (2, "2024", "b")), "file_year", replaces_earlier=True)})
+    store.save({"notes": Output(notes(spark, (3, "2024", "c")), "file_year", id_column="row_id")})
+    assert store.highest_id("notes", "row_id") == 9
+    # The other year is damaged on purpose, so that opening it would fail.
+    for path in tmp_path.glob("*/notes/_file_year=2023/*.parquet"):
+        path.write_bytes(b"made up")
+    of_year = store.appended("notes", NOTES, pruned_by="file_year").where("file_year = '2024'")
+    assert_rows(of_year, [(2, "2024", "b"), (3, "2024", "c")])
+
+
 def test_failed_save_publishes_nothing(spark, tmp_path):
     store, rows = Store(spark, str(tmp_path)), notes(spark, (1, "2023", "a"))
     with pytest.raises(RuntimeError), store.new_version() as write:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from droveway import schemas
+from droveway.sources.filesystem import Folder
 from droveway.sources.lines import watch_folder
+from droveway.sources.permit_files import read_permit_lines
 from droveway.streaming.movements import QuickResaleStream, WeeklyArrivalStream
 from droveway.streaming.permits import CurationStream, IngestStream, QualityCountStream, RunStream
 from droveway.streaming.registry import EnterpriseStream, FarmStream, MovementStream
@@ -47,6 +49,8 @@ def test_watched_folder_ingests_each_file_once(spark, tmp_path):
     expected = [("a 2023.txt", 1, "g1"), ("a 2023.txt", 2, "g2"), ("b_2024.txt", 1, "g3")]
     assert_rows(job.permits().select("file_name", "record_no", "permit_id"), expected)
     assert_rows(job.header_audit().select("status"), [["complete"], ["unreadable"], ["incomplete"], ["ignored"]])
+    unseen = job.header_audit(write_files(tmp_path / "in", {"_c_2024.txt": "made up"})).where("status = 'not_read'")
+    assert_rows(unseen.select("file_name"), [["_c_2024.txt"]])
 
 
 def test_job_with_an_interval_keeps_running(spark, tmp_path):
@@ -71,6 +75,53 @@ def test_watched_folder_feeds_the_registry(spark, tmp_path):
     assert_rows(registry.movements.select("origin_farm_id", "dest_enterprise_id"), [(3, 2)])
 
 
+def test_run_that_is_stopped_after_every_one_of_its_writes_reports_the_same(spark, tmp_path, monkeypatch):
+    registry = examples.registry(spark, tmp_path, data_sources=[])
+    inbox = write_files(tmp_path / "in", {"a_2024.txt": permit_file([permit(origin_sit="5", origin_producer="6")])})
+    job, touch, stops = RunStream(spark, str(tmp_path / "job"), registry, inbox), Folder.touch, set()
+
+    def publish_and_crash(folder: Folder, name: str) -> None:
+        touch(folder, name)
+        if "_SAVED" in name and (step := (folder.path, name.split("/")[-1])) not in stops:
+            stops.add(step)
+            raise InterruptedError("made-up failure")
+
+    monkeypatch.setattr(Folder, "touch", publish_and_crash)
+    for _ in range(9):
+        with pytest.raises(InterruptedError):
+            job.process(read_permit_lines(spark, inbox), 0)
+    job.process(read_permit_lines(spark, inbox), 0)
+    assert_rows(job.summary(), [("a_2024.txt", 2024, 1, 1, 1, 0, 0, 0)])
+    assert_rows(registry.movements.select("movement_id", "origin_farm_id"), [(1, 3)])
+    assert registry.farms.count() == 2
+
+
+def damage(folder, pattern: str) -> None:
+    """Overwrite saved files with made-up bytes, so that a job fails if it opens them."""
+    paths = list(folder.glob(pattern))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"made up")
+
+
+def test_batch_opens_only_the_ledger_of_the_files_it_continues(spark, tmp_path):
+    job = CurationStream(spark, str(tmp_path))
+    rows = numbered(permit(source_file="a_2023.txt"), permit(source_file="b_2024.txt"))
+    job.process(job.transform(table(spark, schemas.PERMITS, rows[:1])), 0)
+    damage(tmp_path, "tables/*/ledger/*/*/*.parquet")
+    job.process(job.transform(table(spark, schemas.PERMITS, rows[1:])), 1)
+
+
+def test_batch_opens_only_the_seasons_near_its_movements(spark, tmp_path):
+    job = QuickResaleStream(spark, str(tmp_path))
+    rows = examples.movements((2, 1, date(2021, 1, 1), 1), (2, 1, date(2024, 1, 1), 2), (1, 9000, date(2024, 1, 8), 3))
+    job.process(job.transform(table(spark, schemas.MOVEMENTS, rows[:1])), 0)
+    for name in ("arrivals", "departures"):
+        damage(tmp_path, f"tables/*/{name}/*/*.parquet")
+    job.process(job.transform(table(spark, schemas.MOVEMENTS, rows[1:])), 1)
+    assert_rows(job.flags().select("movement_id", "days_held"), [(3, 7)])
+
+
 def test_future_date_does_not_cost_late_permits_their_count(spark, tmp_path):
     job = QualityCountStream(spark, str(tmp_path))
     rows = numbered(permit(), permit(move_year="2204"), permit(dest_type=None), permit(move_day="32"))
@@ -118,11 +169,13 @@ def test_late_enterprise_row_overwrites_nothing(spark, tmp_path):
     assert_rows(job.enterprises().select("site_name", "created_by", "last_row_id"), [("new", None, 3), ("new", 2, 4)])
 
 
-def test_past_weeks_are_revised(spark, tmp_path):
+def test_past_weeks_are_revised_and_compacted(spark, tmp_path):
     job = WeeklyArrivalStream(spark, str(tmp_path))
     days = [date(2021, 1, 3), date(2024, 1, 1), date(2020, 12, 28), None]
     rows = examples.movements(*((1, 9000, day, heads) for heads, day in enumerate(days, 1)))
+    job.compact_every = 2
     deliver(job, schemas.MOVEMENTS, rows[:2], rows[2:])
+    damage(tmp_path, "tables/000001/weeks/*.parquet")
     expected = [(9000, date(2020, 12, 28), None, 2, 4, 3), (9000, date(2024, 1, 1), None, 1, 2, 2)]
     assert_rows(job.totals(table(spark, schemas.ENTERPRISES, [])), expected)
 

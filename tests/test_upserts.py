@@ -128,3 +128,12 @@ def test_new_sites_never_share_an_id_and_a_second_upsert_changes_nothing(spark,
     assert [column(upsert.outcomes, "outcome") for upsert in again.values()] == [["unchanged"] * 2] * 2
     ids = load.registry.farms.select("farm_id").union(load.registry.enterprises.select("enterprise_id"))
     assert ids.count() == ids.distinct().count() == 6
+
+
+def test_identifiers_drawn_by_a_placeholder_are_kept_as_rows_and_found_later(spark, tmp_path):
+    load = loader(spark, tmp_path, farms=[farm(1, PRODUCER_ID="0")])
+    load.save_sites(farms=table(spark, schemas.FARM_FEED, numbered(*(farm_row(f"S{i}", "0") for i in range(500)))))
+    assert load.registry.holdings("farm").selectExpr("count(*)", "max(size(ext_ids))").first() == (501, 1)
+    assert load.registry.farms.selectExpr("size(ext_ids)").collect() == [(501,)]
+    again = load.merge_sites(farms=table(spark, schemas.FARM_FEED, numbered(farm_row("S499"))))
+    assert_rows(again["farm"].outcomes.select("farm_id", "outcome"), [(1, "unchanged")])
