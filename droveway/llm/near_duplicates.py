@@ -1,9 +1,9 @@
 """Grouping near-duplicate documents by SuperMinHash banding, exact verification and union-find.
 
 1. Documents with equal shingle sets become one node, named by their least ``doc_id``.
-2. Nodes that agree in a band of their signatures share a bucket. Each node is verified against one other: the
-   least node of a bucket, whichever it meets most often. The confirmed links are united into components. That
-   settles a group of near copies of any size with one comparison per member.
+2. Nodes that agree in a band of their signatures share a bucket. Each node is verified against one other: the most
+   typical node of a bucket, whichever it meets most often. The confirmed links are united into components. That
+   settles a group of near copies of any size with about one comparison per member.
 3. A bucket that still spans several components may hide more links. Rather than trying its pairs, its nodes go
    through an exact prefix filter (Xiao, Wang, Lin and Yu, 2008): similar sets share one of their rarest shingles.
    Documents that have only boilerplate in common never meet there.
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, lookup
 from droveway.frames.scratch import as_parquet
 from droveway.llm import superminhash
@@ -27,6 +28,8 @@ from droveway.llm.batches import list_array, text_ranges
 from droveway.llm.expressions import text_or_empty, whole_row
 from droveway.operators.components import connected_components
 
+_SKETCH = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss_rate: float = 1e-6
@@ -45,16 +48,16 @@ def group_near_duplicates(
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
     sketch = partial(_sketch, words=shingle_words, band_slots=superminhash.slots_per_band(similarity, miss_rate))
-    sketches = as_parquet(texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"))
+    sketches = as_parquet(texts.mapInArrow(sketch, _SKETCH))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    nodes = sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    nodes = summarize(sketches.where(linkable), ["digest"], node="min(doc_id)", bands="first(bands)")
     members = as_parquet(_shared_buckets(nodes))
     candidates = attach(texts, members.selectExpr("node AS doc_id").distinct(), ["doc_id"], "left_semi")
     sets = as_parquet(candidates.mapInArrow(partial(_list_sets, words=shingle_words), "node bigint, set array<bigint>"))
     components = _components(members, sets, threshold)
 
-    classes = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
+    classes = nodes.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
     rows = lookup(sketches.where(linkable).drop("bands"), classes, ["digest"])
     rows = rows.unionByName(sketches.where(~linkable).drop("bands").withColumn("component", F.col("doc_id")))
     return rows.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept")
@@ -62,29 +65,37 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, with all their columns. Of a repeated row one copy stays."""
-    verdicts = group_near_duplicates(docs, **options).groupBy("doc_id")
-    verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    verdicts = summarize(group_near_duplicates(docs, **options), ["doc_id"], kept="bool_or(kept)", copies="count(*)")
     rows = attach(docs.select("doc_id", whole_row()), verdicts.where("NOT kept OR copies > 1"), ["doc_id"])
     repeated = rows.where("kept").groupBy("doc_id", "row.text").agg(F.first("row").alias("row"))
     return rows.where("kept IS NULL").select("row").union(repeated.select("row")).select("row.*")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's least node, ``pivot``, for the buckets that hold several nodes."""
+    """``bucket``, ``node`` and the bucket's ``size``, for the buckets that hold several nodes."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return lookup(members, pivots.where("size > 1").drop("size"), ["bucket"], "inner")
+    return lookup(members, summarize(members, ["bucket"], size="count(*)").where("size > 1"), ["bucket"], "inner")
+
+
+def _likeliest_pairs(members: DataFrame) -> DataFrame:
+    """At most one pair for each node: with the pivot that it meets in most buckets.
+
+    A bucket's pivot is the member whose buckets are fullest in all. That is the one with least of its own, so the
+    others are most likely to be linked with it.
+    """
+    typical = members.join(summarize(members, ["node"], company="sum(size)"), "node")
+    pivots = summarize(typical, ["bucket"], pivot="min(struct(-company, node)).node")
+    meetings = summarize(lookup(members, pivots, ["bucket"]).where("node != pivot"), ["node", "pivot"], n="count(*)")
+    return summarize(meetings, ["node"], pivot="min(struct(-n, pivot)).pivot").toDF("a", "b")
 
 
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node`` and the least node of its ``component``, for the nodes that have a link."""
-    meetings = members.where("node != pivot").groupBy("node", "pivot").count()
-    likeliest = meetings.groupBy("node").agg(F.min_by("pivot", F.struct(-F.col("count"), "pivot")))
-    links = as_parquet(_confirmed(likeliest.toDF("a", "b"), sets, threshold))
+    links = as_parquet(_confirmed(_likeliest_pairs(members), sets, threshold))
     components = _unite(links)
 
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    divided = labelled.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("divided"))
+    divided = summarize(labelled, ["bucket"], divided="min(component) != max(component)")
     unsettled = lookup(labelled, divided.where("divided"), ["bucket"], "left_semi").select("node", "component")
     pairs = _prefix_pairs(attach(sets, unsettled.distinct(), ["node"], "inner"), threshold)
     further_links = as_parquet(_confirmed(pairs, sets, threshold))
@@ -93,7 +104,7 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
 
 def _unite(links: DataFrame) -> DataFrame:
     roots = connected_components(links).toDF("node", "root")
-    names = roots.groupBy("root").agg(F.min("node").alias("component"))
+    names = summarize(roots, ["root"], component="min(node)")
     return as_parquet(lookup(roots, names, ["root"]).drop("root"))
 
 
@@ -108,7 +119,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         pairs = lookup(pairs, sets.toDF(end, f"set_{end}").hint("merge"), [end], "inner")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
     both = (F.size("set_a") + F.size("set_b")).cast("bigint")
-    return pairs.where(shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator).select("a", "b")
+    above, below = threshold.as_integer_ratio()
+    return pairs.where(shared * (above + below) >= both * above).select("a", "b")
 
 
 def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -130,10 +142,12 @@ def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_similar(F.col("remaining"), F.col("size"), F.col("remaining"), threshold))
     )
 
-    # Members of a shingle's largest component never probe, so a settled group is not paired with itself.
-    shares = prefixes.groupBy("shingle", "component").count()
-    largest = shares.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    probes = lookup(prefixes, largest, ["shingle"], "inner").where("component != largest")
+    # Members of a shingle's largest component never probe, so a settled group is not paired with itself. Nor does
+    # a node that would fall short even with the smallest of the shingle's sets.
+    shares = summarize(prefixes, ["shingle", "component"], nodes="count(*)", size="min(size)")
+    holders = summarize(shares, ["shingle"], largest="max(struct(nodes, component)).component", least_size="min(size)")
+    hopeful = _similar(F.col("remaining"), F.col("size"), F.greatest("least_size", "remaining"), threshold)
+    probes = lookup(prefixes, holders, ["shingle"], "inner").where("component != largest").where(hopeful)
     partners = prefixes.toDF("shingle", "other", "other_component", "other_size", "other_remaining")
     reachable = _similar(F.least("remaining", "other_remaining"), F.col("size"), F.col("other_size"), threshold)
     pairs = lookup(probes, partners, ["shingle"], "inner").where("component != other_component").where(reachable)
