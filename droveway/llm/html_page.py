@@ -20,7 +20,12 @@ _BLOCKS = _HEADINGS | _CONTAINERS | frozenset(
 _FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _DOCUMENT = frozenset("html head body".split())
 # The open elements that a start tag ends.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+}
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -34,10 +39,14 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""", re.S
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
+    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in _RAW_TEXT}
+# Python refuses to read a number of thousands of digits, and eight already name no character.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d\d$")
@@ -56,7 +65,7 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.parent = tag, parent
         self.block = self if parent is None or tag in _BLOCKS else parent.block
-        self.in_article = tag == "article" or (parent is not None and parent.in_article)
+        self.in_article = tag in _TAG_BONUS or (parent is not None and parent.in_article)
         self.in_link = parent is not None and parent.in_link
         self.classes: list[str] = []
         # Furniture is never content. A suspect is furniture too unless it turns out to wrap the article.
@@ -120,26 +129,35 @@ class Page:
             if element.weight > 0 and not element.furniture and (element.tag in _CONTAINERS or element.parent is None)
         ]
 
-    def best_path(self) -> str | None:
-        """The path of the best-scoring container, the first of equal ones; None if the page has no content."""
-        return max(self.containers, key=Element.score).path() if self.containers else None
+    def ballot(self) -> list[str]:
+        """The paths of the containers from the best to the worst, equal ones in page order."""
+        return list(self._by_path())
 
     def extract(self, preferred_paths: list[str]) -> tuple[str, str | None]:
-        """The text under the first of the paths that has content here, or else under the best one; and that path."""
-        by_path: dict[str, list[Element]] = {}
-        for container in self.containers:
-            by_path.setdefault(container.path(), []).append(container)
-        path = next((path for path in preferred_paths if path in by_path), None) or self.best_path()
-        if path is None:
+        """The text under the first of the paths that has content here, or else under the best one; and that path.
+
+        If the page marks its article by tag and title, only a path that takes in the title can overrule it.
+        """
+        if not (by_path := self._by_path()):
             return "", None
+        own_path, (favourite, *_) = next(iter(by_path.items()))
+        marked = favourite.has_title and favourite.tag in _TAG_BONUS
+        usable = (path for path in preferred_paths if path in by_path and (by_path[path][0].has_title or not marked))
+        path = next(usable, own_path)
         # Containers with the very same classes are parts of one article. Bare ones could be anything.
-        best = max(by_path[path], key=Element.score)
+        best = by_path[path][0]
         chosen = {best} | {other for other in by_path[path] if best.classes and other.classes == best.classes}
         for element in self._elements[1:]:
             if element.parent.block in chosen and not element.furniture:
                 chosen.add(element)
         return "\n\n".join(text for element, text in self._blocks if element in chosen), path
 
+    def _by_path(self) -> dict[str, list[Element]]:
+        by_path = {}
+        for container in sorted(self.containers, key=Element.score, reverse=True):
+            by_path.setdefault(container.path(), []).append(container)
+        return by_path
+
     def _read(self, source: str) -> None:
         position, after_break = 0, False
         while markup := _MARKUP.search(source, position):
@@ -165,7 +183,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._current.muted:
-            self._parts.append(html.unescape(text))
+            self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._current.in_link:
                 self._link_length += len(self._parts[-1].strip())
 
@@ -202,6 +220,7 @@ class Page:
         """Decide what is furniture and pass the totals of everything else up, children before their parents."""
         page_length = sum(len(text) for _, text in self._blocks)
         for element in reversed(self._elements[1:]):
+            element.has_main |= element.tag == "article" and element.has_title
             wraps_article = element.has_main or (element.has_title and 2 * element.length > page_length)
             is_menu = element.links > 1 and element.link_length >= _MENU_LINK_SHARE * element.length
             element.furniture |= (element.suspect and not wraps_article) or (is_menu and element.tag != "p")
@@ -212,4 +231,4 @@ class Page:
                 parent.links += element.links
                 parent.weight += element.weight * (_DECAY if element.tag in _CONTAINERS else 1)
                 parent.has_title |= element.has_title
-                parent.has_main |= element.has_main or (element.tag == "article" and element.has_title)
+                parent.has_main |= element.has_main

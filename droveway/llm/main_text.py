@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach
 from droveway.llm.batches import text_ranges
 from droveway.llm.expressions import text_or_empty, whole_row
@@ -20,27 +21,28 @@ from droveway.llm.html_page import Page
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
-def vote_on_paths(pages: DataFrame, max_paths: int = 4, min_support: float = 0.25) -> DataFrame:
+def vote_on_paths(pages: DataFrame, max_paths: int = 8, min_support: float = 0.05) -> DataFrame:
     """For each ``host`` its winning ``paths``, one to a line and the best first, from ``url`` and ``html``.
 
-    A host may use several templates, so up to ``max_paths`` win if they have ``min_support`` times the votes of
-    the first. Ties go to the path that sorts first. Pages without a host or without content do not vote.
+    A host may use several templates, so the ``max_paths`` with most votes win if they have ``min_support`` times the
+    votes of the first. The best is the one that most often wins on the pages that have it, and of equals the one
+    that sorts first. Pages without a host or without content do not vote.
     """
 
-    @F.arrow_udf("string")
-    def best_path(sources: pa.Array) -> pa.Array:
-        return pa.array([Page(source.as_py()).best_path() for source in sources], pa.string())
+    @F.arrow_udf("array<string>")
+    def ballot(sources: pa.Array) -> pa.Array:
+        return pa.array([Page(source.as_py()).ballot() for source in sources], pa.list_(pa.string()))
 
-    ballots = pages.select(_host(), best_path(text_or_empty("html")).alias("path")).where("host IS NOT NULL")
-    tally = ballots.groupBy("host", "path").agg(F.count("path").alias("votes")).where("votes > 0")
+    ballots = pages.select(_host(), F.posexplode(ballot(text_or_empty("html"))).alias("choice", "path")).dropna()
+    tally = summarize(ballots, ["host", "path"], votes="count_if(choice = 0)", pages="count(*)").where("votes > 0")
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leaders = (
-        tally.withColumn("place", place)
-        .where(F.col("place") <= max_paths)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "votes", "path"))).alias("leaders"))
+    leaders = summarize(
+        tally.withColumn("place", place).where(F.col("place") <= max_paths),
+        ["host"],
+        most="max(votes)",
+        leaders="sort_array(collect_list(struct(-votes / (pages + 1), path, votes)))",
     )
-    winners = F.filter("leaders", lambda one: one["votes"] >= min_support * F.col("leaders")[0]["votes"])
+    winners = F.filter("leaders", lambda one: one["votes"] >= min_support * F.col("most"))
     return leaders.select("host", F.array_join(winners["path"], "\n").alias("paths"))
 
 

@@ -42,7 +42,7 @@ def unlabelled_page(number: int, story: str, remark: str) -> str:
     ],
 )
 def test_furniture_is_left_out_inside_and_outside_the_article(furniture):
-    source = f"<header><h1>Site</h1></header>{furniture}<article><h1>Title</h1>{furniture}<p>{STORY}</article>{furniture}"
+    source = furniture.join(["<header><h1>Site</h1></header>", "<article><h1>Title</h1>", f"<p>{STORY}</article>", ""])
     assert Page(source).extract([]) == (f"Title\n\n{STORY}", "body>article")
 
 
@@ -56,17 +56,18 @@ def test_furniture_is_left_out_inside_and_outside_the_article(furniture):
         ("<article><header><h1>T</h1></header><div class=text><p>long text</p></div></article>", "T\n\nlong text"),
         ('<article><p>same</p><h2 id="social-life">x</h2><p>same</p></article>', "same\n\nx\n\nsame"),
         ('<form><div class="sidebar-layout"><nav>m</nav><main><p>kept</p></main></div></form>', "kept"),
-        ('<div class="part">first</div><div class="ad">x</div><div class="part">second part of it</div>', "first\n\nsecond part of it"),
+        ("<div class=part>one</div><div class=ad>x</div><div class=part>and another</div>", "one\n\nand another"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<title>T</title><nav>only a menu</nav>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_blocks(source, text):
     assert Page(source).extract([])[0] == text
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<p", "<div", "</div>", "</p>", "<a href", "<td>", "<!--", "<nav>", "<svg>"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' x&", *"<p <div </div> </p> <a href <td> <!-- <nav> <svg>".split()])))
 def test_any_tag_soup_is_read(parts):
     text, _ = Page("".join(parts)).extract([])
     assert text == text.strip()
@@ -85,9 +86,16 @@ def test_a_host_keeps_several_templates_and_ties_sort_by_path(spark):
     assert [tuple(row) for row in winners.collect()] == [("h.example", "body>div.a\nbody>div.b")]
 
 
+def test_the_article_of_one_template_is_not_taken_for_a_note_in_another(spark):
+    plain, with_note = f"<div>{STORY}</div>", f"<div>A note.</div><div class=story>{STORY}</div>"
+    marked = f"<div>A note.</div><article><h1>{STORY}</h1></article>"
+    table = pages(spark, [("//h.example", one) for one in [*[plain] * 30, *[with_note] * 10, marked]])
+    assert column(extract_main_text(table), "text", "page_id") == [STORY] * 41
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "<p>word</p>" * 30_000
-    table = pages(spark, [(None, "<p>no url"), ("::", None), ("h.example", ""), ("h.example", long), ("h.example", long)])
+    table = pages(spark, [(None, "<p>no url"), ("::", None), ("h.example", ""), *[("h.example", long)] * 2])
     result = extract_main_text(table.withColumns(dict.fromkeys(["host", "paths", "row", "text"], F.lit("own"))))
     assert column(result, "text", "page_id") == ["no url", "", "", *["\n\n".join(["word"] * 30_000)] * 2]
     assert result.select("host", "paths", "row").distinct().collect() == [("own",) * 3]
