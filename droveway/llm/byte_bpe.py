@@ -43,7 +43,7 @@ def encode(
     """Add ``token_ids``, replacing a column of that name. Each match of ``pattern`` is encoded on its own.
 
     There are no special tokens. Null and empty texts have no ids, texts of any length are encoded whole, and
-    every row is treated alone, repeated or not.
+    every row is treated alone, repeated or not. What counts as a letter follows the ``regex`` package's Unicode.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"A byte-level vocabulary needs a token for every byte; it lacks {missing}.")

@@ -3,8 +3,8 @@
 A document sampled at rate ``r`` adds ``r * n_tokens * posterior`` expected tokens to each domain. The rates minimise
 the squared gaps between those totals and the targets, each divided by the domain's size, by projected gradient
 descent. Scaled by a document's tokens, the gradient is its posterior-weighted mean of the domains' relative gaps,
-and a step of 1 never overshoots. Each step is one aggregation of a narrow table, of which the driver sees a number
-per domain; no domain or source is ever gathered in one task.
+and a step of 1 never overshoots. Each step is one aggregation of a narrow table, which returns a number per
+domain; no domain or source is ever gathered in one task.
 """
 
 import math

@@ -47,10 +47,9 @@ class MultiProbeIndex:
         self._probes = options.probes
         self._perturbations = perturbation_sets(options.hashes, -(-2 * options.probes // options.tables))
 
-        tables = zip(self._projections, self._shifts, self._factors, self._table_keys)
-        keys = np.concatenate(
-            [np.floor(points @ lines.T + shift).astype(np.int64) @ factors + key for lines, shift, factors, key in tables]
-        )
+        slots = (np.floor(points @ lines.T + shift) for lines, shift in zip(self._projections, self._shifts))
+        tables = zip(slots, self._factors, self._table_keys)
+        keys = np.concatenate([own.astype(np.int64) @ factors + key for own, factors, key in tables])
         order = np.argsort(keys)
         self._keys, self._rows, self._size = keys[order], order % len(points), len(points)
 

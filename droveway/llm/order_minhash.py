@@ -83,8 +83,8 @@ def _tuple_hash(ring: Column, first: Column, size: int) -> Column:
     """The hash of the ``size`` occurrences that follow on the ring from index ``first``, taken in text order."""
     places = F.sequence(first, first + F.least(F.lit(size), F.size(ring)) - 1)
     chosen = F.transform(places, lambda at: F.get(ring, at % F.size(ring)))
-    in_text_order = F.sort_array(F.transform(chosen, lambda one: F.struct(_position_of(one), _hash_of(one).alias("id"))))
-    return F.hash(in_text_order["id"])
+    placed = F.transform(chosen, lambda one: F.struct(_position_of(one), _hash_of(one).alias("id")))
+    return F.hash(F.sort_array(placed)["id"])
 
 
 def _pack(hashed: Column, position: Column) -> Column:

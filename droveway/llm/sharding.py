@@ -52,7 +52,7 @@ def assign_shards(
         {"shard": shard_of(key, weights), block: F.pmod(F.xxhash64(record_id), F.lit(MAX_BLOCKS // len(weights)))}
     )
     through_block = F.sum("count").over(Window.partitionBy("shard").orderBy(block))
-    starts = placed.groupBy("shard", block).count().select("shard", block, (through_block - F.col("count")).alias(start))
+    starts = placed.groupBy("shard", block).count().withColumn(start, through_block - F.col("count")).drop("count")
     within_block = F.row_number().over(Window.partitionBy("shard", block).orderBy(record_id)) - 1
     return (
         placed.join(F.broadcast(starts), ["shard", block], "left")

@@ -79,7 +79,7 @@ def slots_per_band(similarity: float, miss_rate: float) -> int:
 
 
 def _make_offers(elements: np.ndarray, owners: np.ndarray, least: np.ndarray) -> None:
-    """Lower the signatures in place. Step ``j`` draws place ``j`` of every permutation, as in a Fisher-Yates shuffle."""
+    """Lower the signatures in place. Step ``j`` draws place ``j`` of every permutation, as Fisher-Yates does."""
     permutations = np.tile(np.arange(SIGNATURE_SLOTS, dtype=np.uint8), len(elements))
     bases = np.arange(len(elements)) * SIGNATURE_SLOTS
     open_sets, is_open = np.arange(owners[0], owners[-1] + 1), np.ones(len(least), bool)

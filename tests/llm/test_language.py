@@ -35,7 +35,7 @@ def test_unseen_words_back_off_to_ever_shorter_ngrams(spark, model):
 
 
 def test_texts_without_letters_or_without_known_ones(spark, model):
-    assert verdicts(spark, model, [None, "", "12 ?! ½ ́", "слово"]) == [*[("und", 0)] * 3, ("aa", 0)]
+    assert verdicts(spark, model, [None, "", "12 ?! ½ \u0301", "слово"]) == [*[("und", 0)] * 3, ("aa", 0)]
 
 
 def test_ties_go_to_the_first_language(spark):
@@ -56,7 +56,8 @@ def test_without_examples_nothing_is_determined(spark):
 def test_the_model_is_bounded_but_its_frequencies_cover_all_text(spark):
     bounded = language.train(examples(spark, [("commonword " * 1000 + prose(1, 3000), "aa")]), max_features=200)
     assert len(bounded.features) <= 200
-    assert bounded.log_frequencies[bounded.features.to_pylist().index("=commonword"), 0] == pytest.approx(math.log(1 / 4))
+    row = bounded.features.to_pylist().index("=commonword")
+    assert bounded.log_frequencies[row, 0] == pytest.approx(math.log(1 / 4))
 
 
 def test_held_out_accuracy(spark, data_dir):

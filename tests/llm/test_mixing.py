@@ -67,7 +67,8 @@ def test_odd_rows(spark, model):
     docs = documents(spark, [None, " ", "ab ab", "ab ab", "yz " * 200_000], [1, 2, 3, 3, None])
     mixture = fit_mixture(docs, model, {})
     rows = in_id_order(mixture.rates)
-    assert [(row.doc_id, row.n_tokens, row.rate) for row in rows] == [(1, 0, 1), (2, 0, 1), (3, 4, 1), (None, 200_000, 1)]
+    assert [(row.doc_id, row.n_tokens) for row in rows] == [(1, 0), (2, 0), (3, 4), (None, 200_000)]
+    assert {row.rate for row in rows} == {1}
     assert rows[0].posteriors == pytest.approx([0.5, 0.5])
     assert resample(docs, mixture).count() == 5
 

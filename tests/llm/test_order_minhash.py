@@ -59,7 +59,8 @@ def test_likeness_falls_with_the_number_of_edits(spark):
 
 def test_order_and_repeats_matter_although_the_kmers_are_the_same(spark):
     first, second = prose(1, 500), prose(2, 500)
-    swapped, tripled = likenesses(spark, [(f"{first} {second}", f"{second} {first}"), (first, f"{first} " * 3)], tuples=256)
+    pairs = [(f"{first} {second}", f"{second} {first}"), (first, f"{first} " * 3)]
+    swapped, tripled = likenesses(spark, pairs, tuples=256)
     assert swapped == pytest.approx(1 / 2, abs=0.12)
     assert tripled == pytest.approx(1 / 9, abs=0.08)
 

@@ -63,7 +63,7 @@ def test_an_empty_corpus_runs_through(spark, small_data_dir, tmp_path):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_nulls_and_extra_columns(spark, small_data_dir, name, stage):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, score int, kept int, rate int"
-    docs = spark.createDataFrame([(None,) * 8, (1, "", *[None] * 6), (2, "two words", None, None, None, 1, 2, 3)], schema)
+    docs = spark.createDataFrame([(None,) * 8, (1, "", *[None] * 6), (2, "two words", *[None] * 3, 1, 2, 3)], schema)
     result = stage(spark, docs, small_data_dir)
     assert name == "byte_bpe" or result.dtypes == docs.dtypes
     assert result.count() in {"language_id": [1], "mixing": range(4)}.get(name, [3])

@@ -39,7 +39,8 @@ def test_only_a_retired_shard_loses_records(spark):
 
 def test_null_and_repeated_keys_and_clashing_columns(spark):
     ids = [None, None, 5, 5, 5, *range(100, 150)]
-    docs = documents(spark, [None] * len(ids), ids, **dict.fromkeys(["block", "start", "count", "slot"], ["own"] * len(ids)))
+    own = dict.fromkeys(["block", "start", "count", "slot"], ["own"] * len(ids))
+    docs = documents(spark, [None] * len(ids), ids, **own)
     rows = assign_shards(docs, [1, 1, 1]).collect()
     assert len(rows) == len(ids) and len({(row.doc_id, row.shard) for row in rows}) == len(set(ids))
     assert {(row.block, row.start, row["count"]) for row in rows} == {("own",) * 3}

@@ -30,7 +30,8 @@ def merged_one_by_one(symbols: list[int]) -> int:
 @given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=30)))
 def test_merging_all_at_once_equals_merging_one_by_one(sequences):
     symbols, sizes = np.array(sum(sequences, []), np.int64), np.array([len(one) for one in sequences], np.int64)
-    assert MergeTable(np.array(MERGES)).surviving_symbols(symbols, sizes).tolist() == [*map(merged_one_by_one, sequences)]
+    counts = MergeTable(np.array(MERGES)).surviving_symbols(symbols, sizes)
+    assert counts.tolist() == [merged_one_by_one(one) for one in sequences]
 
 
 @pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER_FILE, "byte_bpe_50k.json"])

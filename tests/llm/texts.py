@@ -12,8 +12,8 @@ ODD_TEXTS = [
     "a",
     "It's   what they'd've said, isn't it?\n\n  Yes!  ",
     "It's   what they'd've said, isn't it?\n\n  Yes!  ",
-    "ΟΔΟΣ Straße İstanbul ǅ é ﬁ 12345 ½ ٣",
-    "漢字とかな 😀👩‍👩‍👧  no break\x85next \x1cfile\x00nul ▁low ﻿",
+    "ΟΔΟΣ Straße İstanbul ǅ e\u0301 ﬁ 12345 ½ ٣",
+    "漢字とかな 😀👩\u200d👩\u200d👧 \u00a0no\u2003break\x85next \x1cfile\x00nul ▁low \ufeff",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> <unk> </w>",
     "a" * 3001 + " " * 500 + "ab" * 700 + "!" * 999,
 ]
@@ -28,7 +28,8 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") ->
 def documents(spark: SparkSession, texts: list, ids: list | None = None, **columns: list) -> DataFrame:
     """A table of ``doc_id``, ``text`` and any further columns, over several partitions."""
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), **columns})).repartition(3)
+    rows = pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), **columns})
+    return spark.createDataFrame(rows).repartition(3)
 
 
 def in_id_order(result: DataFrame) -> list:
