@@ -87,7 +87,7 @@ class FeedFiles:
 
 
 def _layouts(files: DataFrame) -> DataFrame:
-    """Each file's ``entity`` and ``status``, the ``positions`` of known columns, and those ``counted`` or ``unused``."""
+    """Per file: ``entity``, ``status``, the ``positions`` of known columns, and those ``counted`` or ``unused``."""
     tidied = f"transform(header, field -> translate({trim('field')}, {literal(QUOTES)}, ''))"
     status = first_that_applies(
         {

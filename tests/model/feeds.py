@@ -40,7 +40,8 @@ def records(content: bytes) -> list[list[str]] | None:
 def entity_of(path: str) -> str | None:
     folder, _, name = path.rpartition("/")
     entity, fragment = CHOSEN.get(folder, (None, ""))
-    return entity if fragment in name.lower() and (name.lower() if entity == "movement" else name).endswith(".csv") else None
+    ending = name[-4:].lower() if entity == "movement" else name[-4:]
+    return entity if fragment in name.lower() and ending == ".csv" else None
 
 
 def read(lines) -> tuple[list[tuple], dict[str, list[dict]]]:

@@ -34,8 +34,9 @@ def test_chain_of_duplicates_becomes_one_farm_with_one_history(spark, tmp_path):
 def test_merge_of_the_stored_farms(spark, data_dir):
     farms = {row["farm_id"]: row for row in data.rows(data_dir, "farms")}
     held = {farm_id: values.identifiers(row) for farm_id, row in farms.items()}
-    linked = graphs.components([[key, *(pair for pair in pairs if pair[0] == "SIT_CODE")] for key, pairs in held.items()])
-    sent, received = (Counter(row[f"{side}_farm_id"] for row in data.rows(data_dir, "movements")) for side in ("origin", "dest"))
+    linked = graphs.components([[key, *(pair for pair in held[key] if pair[0] == "SIT_CODE")] for key in held])
+    stored = data.rows(data_dir, "movements")
+    sent, received = (Counter(row[f"{side}_farm_id"] for row in stored) for side in ("origin", "dest"))
     expected = []
     for group in {tuple(sorted(linked[farm_id] & farms.keys())) for farm_id in farms}:
         identifiers = ",".join(sorted({":".join(pair) for member in group for pair in held[member]}))

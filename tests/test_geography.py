@@ -62,7 +62,8 @@ def test_a_stray_vertex_adds_few_comparisons_per_edge(spark, size):
     corners = [(-75 + math.cos(math.tau * i / size) / 9, 4 + math.sin(math.tau * i / size) / 9) for i in range(size)]
     corners[size // 2] = (75, 4)
     rows = layer(("1", [[ring(*corners)]]))
-    rings = table(spark, schemas.BOUNDARIES, rows).selectExpr("*", "0 AS ring_no", f"{edges('polygons[0][0]')} AS edges")
+    shape = table(spark, schemas.BOUNDARIES, rows)
+    rings = shape.selectExpr("shape_id", "0 AS ring_no", f"{edges('polygons[0][0]')} AS edges")
     assert boundaries.nearby_edges(rings).count() < 8 * size
     assert verdicts(spark, rows) == ["crossing"]
 

@@ -218,8 +218,8 @@ def test_every_permit_is_accounted_for(spark, data_dir):
     permits, fates = data.permits(data_dir), {}
     for row in permits:
         typed = all(values.site_type(row[f"{side}_type"]) for side in ("origin", "dest"))
-        dropped = (2, "missing_id" if typed else "missing_type", None)
-        fates[row["file_name"], row["record_no"]] = (3, "other_species", None) if file_model.is_traceable(row) else dropped
+        fate = (3, "other_species") if file_model.is_traceable(row) else (2, "missing_id" if typed else "missing_type")
+        fates[row["file_name"], row["record_no"]] = (*fate, None)
     for first, *copies in file_model.versions(permits).values():
         fates[first["file_name"], first["record_no"]] = (3, "conflict", None)
         fates.update({(row["file_name"], row["record_no"]): (3, "copy", first["record_no"]) for row in copies})

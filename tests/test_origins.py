@@ -16,12 +16,13 @@ def test_mixes_pass_through_chains_and_circles(spark, tmp_path):
     chain = [(9003, 9010, 8), *((site, site + 1, 8) for site in range(9010, 9016))]
     closed_circle = [(9100, 9101, 1), (9101, 9102, 1), (9102, 9100, 1)]
     intake = [(9016, 9999, 8), (9100, 9999, 5), (9200, 9999, 2), (1, 9999, 10), (77, 9999, 20), (2, 9999, 0)]
-    moves = [(origin, dest, date(2024, 5, 5), heads) for origin, dest, heads in tight_circle + chain + closed_circle + intake]
-    rows = examples.movements(*moves, (9001, 9999, date(2023, 5, 5), 4), (1, 9999, None, 4), (9999, 9999, date(2024, 1, 1), 4))
+    in_year = [*tight_circle, *chain, *closed_circle, *intake, (9999, 9999, 4)]
+    moves = [(origin, dest, date(2024, 5, 5), heads) for origin, dest, heads in in_year]
+    rows = examples.movements(*moves, (9001, 9999, date(2023, 5, 5), 4), (1, 9999, None, 4))
     rows = [row if row["dest_enterprise_id"] == 9999 else row | {"dest_type": "CATTLE_FAIR"} for row in rows]
     folder = examples.data_folder(tmp_path, movements=rows, farms=[examples.farm(1, 111), examples.farm(2, 122)])
-    expected = [(2024, 9999, 11, 16.0, 10), (2024, 9999, 12, 2.0, 0), (2024, 9999, None, 27.0, 20), (2023, 9999, None, 4.0, 0)]
-    assert_rows(trade.slaughter_origins(spark, folder), expected, tolerance=1e-6)
+    expected = [(2024, 9999, 11, 16.0, 10), (2024, 9999, 12, 2.0, 0), (2024, 9999, None, 27.0, 20)]
+    assert_rows(trade.slaughter_origins(spark, folder), [*expected, (2023, 9999, None, 4.0, 0)], tolerance=1e-6)
 
 
 def mixes(arrivals: dict, homes: list) -> dict:

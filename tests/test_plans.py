@@ -34,7 +34,7 @@ def test_load_reads_only_the_stored_dates_that_the_feed_covers(spark, small_data
     assert "GreaterThanOrEqual(move_date,2024-06-01), LessThanOrEqual(move_date,2024-07-31)" in pushed
 
 
-def test_a_file_without_dates_does_not_widen_the_search_of_the_others(spark, small_data_dir, tmp_path, capsys, configure):
+def test_an_undated_file_does_not_widen_the_search_of_others(spark, small_data_dir, tmp_path, capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     registry, feed = Registry(spark, small_data_dir, str(tmp_path)), read_movement_feed(spark, small_data_dir)
     assert parse_feed(feed).groupBy("source_file").agg({"move_date": "max"}).where("`max(move_date)` IS NULL").count()
