@@ -17,12 +17,14 @@ from droveway.llm.repeats import remove_repeats
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters or are in no single language that the documents' labels teach.
+    """Drop texts that are null, have no letters, or for which no language is as likely as all others together.
 
-    If no document has a language label there is nothing to judge by, and every text with a letter stays.
+    The languages are learned from the documents' labels. If there are none, every text with a letter stays.
     """
     model = language.train(docs)
-    return language.keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model, min_score=0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,16 +44,18 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, none for a null text, and whether they decode to the text again."""
+    """The token ids of each row, none for a null text, and whether the ids as saved decode to the text again."""
     ranks = byte_bpe.read_ranks(tokenizer_file(RANKS_FILE))
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    encoded = byte_bpe.encode(docs, ranks).select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",
-        (F.col("decoded") == text_or_empty("text").cast("binary")).alias("round_trip"),
+        F.sha2(text_or_empty("text"), 256).alias("text_sha256"),
     )
+    decoded = byte_bpe.decode(as_parquet(encoded), ranks)
+    return decoded.select(*encoded.columns, F.expr("sha2(decoded, 256) = text_sha256 AS round_trip"))
 
 
 STAGES = [
