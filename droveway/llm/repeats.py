@@ -4,9 +4,10 @@ One suffix array of a whole corpus fits no machine. Equal windows have equal anc
 is divided by anchor, and each part gets a suffix array of its own, in which equal windows are neighbours:
 
 1. Anchors are counted. One that occurs once has nothing to be sorted with; most text ends here.
-2. The other segments are cut out, and copies of a segment are merged into one with a count.
-3. The distinct segments of each anchor are suffix-sorted, with the anchor as a single symbol.
-4. An anchor that occurs too often for one task is split further, by the bytes of each window.
+2. The other segments are cut out and brought together by anchor. An anchor that occurs too often for one task is
+   dealt into several lanes. Copies of a segment are merged into one with a count.
+3. The distinct segments of each lane are suffix-sorted, with the anchor as a single symbol.
+4. Where an anchor has several lanes, the distinct windows that they found are counted across them.
 
 Every step reports the windows that are unique, and all others are repeats. A unique window has just one place, so
 nothing is ever joined back on a key that millions of documents share. Anchors are told apart by 128 bits of hash.
@@ -28,102 +29,105 @@ from droveway.frames.joins import attach
 from droveway.frames.scratch import as_parquet
 from droveway.llm.anchors import MAX_WINDOW, Segmenter, Segments, Stretch, anchor_length
 from droveway.llm.batches import offsets_of, runs_of, spread
-from droveway.llm.expressions import let, unused_name
+from droveway.llm.expressions import let, whole_row
 from droveway.llm.suffix_array import suffix_array
 
-_PLACE = "doc bigint, checksum int, first int, windows int"
-_SEGMENT = f"anchor bigint, {_PLACE}, anchor_check bigint, before binary, after binary"
+_DOCUMENT = ["doc", "checksum"]
+_PLACE = [*_DOCUMENT, "first", "windows"]
+_ANCHORED_PLACE = "anchor bigint, doc bigint, checksum int, first int, windows int"
+_LANE = ["anchor", "lane", "anchor_check", "lanes"]
 _ANCHOR_SYMBOL = 256
 _BUFFERS_PER_BATCH = 8
+_ROWS_PER_BATCH = 10_000
 
 
-def find_repeats(docs: DataFrame, window: int = 200, max_occurrences: int = 2048) -> DataFrame:
+def find_repeats(docs: DataFrame, window: int = 200, lane_segments: int = 2048) -> DataFrame:
     """Add ``spans`` and ``kept`` to rows with an integer ``doc_id`` and a ``text``, replacing such columns.
 
     A byte of the UTF-8 text is removed if it lies in ``window`` bytes that also start somewhere else, in this
     row or another, overlapping or not. All occurrences go. ``spans`` lists the maximal removed runs as byte
-    ``start`` and exclusive ``end``; ``kept`` is the remaining bytes. ``max_occurrences`` bounds the segments of
-    one suffix array and has no effect on the result.
+    ``start`` and exclusive ``end``; ``kept`` is the remaining bytes. ``lane_segments`` is about the most segments
+    in one suffix array and has no effect on the result.
 
     Null and short texts lose nothing, and null keeps no bytes. Long texts are searched whole. Every row counts,
-    whether its id is null or taken, so a repeated row repeats all its windows.
+    whether its id is null or taken, so a repeated row repeats all its windows. An empty table stays empty.
     """
-    if not 1 <= window <= MAX_WINDOW:
-        raise ValueError(f"The window must be from 1 to {MAX_WINDOW} bytes.")
-    doc, checksum, unique = (unused_name(docs, name) for name in ("doc", "checksum", "unique"))
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    keyed = docs.withColumns({doc: F.coalesce("doc_id", F.xxhash64("text")), checksum: F.hash("text")})
-
-    def with_unique_windows(places: DataFrame) -> DataFrame:
-        lists = places.groupBy("doc", "checksum").agg(F.collect_list(F.struct("first", "windows")))
-        return keyed.join(lists.toDF(doc, checksum, unique).hint("shuffle_hash"), [doc, checksum], "left")
-
-    texts = (F.col(doc).alias("doc"), F.col(checksum).alias("checksum"), data.alias("data"))
-    others = _other_windows(F.col(unique), F.octet_length(data) - window + 1)
-    lone, crowded = _count_anchors(keyed.select(*texts), window, max_occurrences)
-    undecided = with_unique_windows(lone).select(*texts, others.alias("ranges"))
-    segments = undecided.mapInArrow(partial(_cut_segments, window=window), _SEGMENT)
-    places = lone.unionByName(_unique_windows(segments, crowded, window))
-    marked = with_unique_windows(places).withColumn("spans", let(others, lambda ranges: _covered(ranges, window)))
-    return marked.withColumn("kept", let(data, lambda text: _outside(text, F.col("spans")))).drop(doc, checksum, unique)
+    kept = let(_bytes(), lambda data: _outside(data, F.col("spans")))
+    marked = F.col("row").withField("spans", F.col("spans")).withField("kept", kept)
+    return _with_spans(docs, window, lane_segments).select(marked.alias("row")).select("row.*")
 
 
-def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 200, lane_segments: int = 2048) -> DataFrame:
     """The rows with the same columns and with the spans of ``find_repeats`` cut out of ``text``.
 
     A character goes whole if any of its bytes does. Rows that lose everything but white space are dropped; rows
     that lose nothing stay as they are, null texts too.
     """
-    rest = [column for column in docs.columns if column not in ("doc_id", "text")]
-    packed = docs.select("doc_id", "text", F.struct(*(docs[_quoted(column)] for column in rest)).alias("rest"))
+
+    def without_spans(data: Column) -> Column:
+        def widened(span: Column) -> Column:
+            return _range(_character_edge(data, span["start"], -1), _character_edge(data, span["end"], 1))
+
+        return let(F.transform("spans", widened), lambda spans: _outside(data, spans)).cast("string")
+
     untouched = F.size("spans") == 0
+    text = F.when(untouched, F.col("row.text")).otherwise(let(_bytes(), without_spans))
+    remaining = F.explode(F.filter(F.array(text), lambda left: untouched | left.rlike(r"\S"))).alias("text")
+    cut = _with_spans(docs, window, lane_segments).select("row", remaining)
+    return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
-    def whole_characters(data: Column) -> Column:
-        widened = F.transform(
-            "spans", lambda span: _range(_character_edge(data, span["start"], -1), _character_edge(data, span["end"], 1))
-        )
-        return let(widened, lambda spans: _outside(data, spans)).cast("string")
 
-    text = F.when(untouched, F.col("text")).otherwise(let(F.col("text").cast("binary"), whole_characters))
-    remaining = F.filter(F.array(text), lambda left: untouched | left.rlike(r"\S"))
-    cut = find_repeats(packed, window).select("doc_id", F.explode(remaining).alias("text"), "rest")
-    return cut.select("doc_id", "text", "rest.*").select(*map(_quoted, docs.columns))
+def _with_spans(docs: DataFrame, window: int, lane_segments: int) -> DataFrame:
+    """Each whole ``row`` with its ``spans``."""
+    if not 1 <= window <= MAX_WINDOW:
+        raise ValueError(f"The window must be from 1 to {MAX_WINDOW} bytes.")
+    rows = docs.select(F.coalesce("doc_id", F.xxhash64("text")), F.hash("text"), whole_row()).toDF(*_DOCUMENT, "row")
+    windows = F.octet_length(_bytes()) - window + 1
+    lone, crowded = _count_anchors(rows.select(*_DOCUMENT, _bytes().alias("data")), window, lane_segments)
+
+    # Both joins take whole rows, so that Spark shuffles the texts once and reads that shuffle twice.
+    undecided = rows.join(lone.hint("shuffle_hash"), _DOCUMENT, "left")
+    segments = undecided.select(*rows.columns, _gaps(F.col("unique"), windows).alias("ranges")).mapInArrow(
+        partial(_cut_segments, window=window), f"{_ANCHORED_PLACE}, anchor_check bigint, before binary, after binary"
+    )
+    ranges = _unique_windows(segments, crowded, window).union(lone.select(*_DOCUMENT, F.explode("unique")))
+    unique = ranges.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list("range")).alias("unique"))
+    spans = let(_gaps(F.col("unique"), windows), lambda repeated: _covered(repeated, window))
+    return rows.join(unique.hint("shuffle_hash"), _DOCUMENT, "left").select("row", spans.alias("spans"))
 
 
-def _count_anchors(texts: DataFrame, window: int, max_occurrences: int) -> tuple[DataFrame, DataFrame]:
-    """The places of the segments whose anchor occurs once, and the anchors that occur too often."""
-    anchors = texts.mapInArrow(partial(_list_anchors, window=window), f"anchor bigint, {_PLACE}")
+def _count_anchors(texts: DataFrame, window: int, lane_segments: int) -> tuple[DataFrame, DataFrame]:
+    """Per document the ``unique`` ranges of windows whose anchor occurs once; and the ``lanes`` of crowded anchors."""
+    anchors = texts.mapInArrow(partial(_list_anchors, window=window), _ANCHORED_PLACE)
     counted = _merge_copies(anchors.withColumn("copies", F.lit(1)), "anchor")
-    extremes = counted.where(f"copies = 1 OR copies > {max_occurrences}")
-    saved = as_parquet(extremes.withColumn("anchor", F.when(F.col("copies") > 1, F.col("anchor"))).drop("copies"))
-    return saved.where("anchor IS NULL").drop("anchor"), saved.select("anchor").dropna()
+    is_lone, is_crowded = F.col("copies") == 1, F.col("copies") > lane_segments
+    # Both kinds of row go through one aggregation into one table, so that the anchors are counted once.
+    keys = [F.when(is_lone, F.col(name)).alias(name) for name in _DOCUMENT]
+    keys.append(F.when(is_crowded, F.col("anchor")).alias("anchor"))
+    grouped = (
+        counted.where(is_lone | is_crowded)
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(_place_range())).alias("unique"), F.max("copies").alias("copies"))
+    )
+    saved = as_parquet(grouped.withColumn("unique", _covered(F.col("unique"), 1)))
+    crowded = saved.where(is_crowded).select("anchor", F.ceil(F.col("copies") / lane_segments).alias("lanes"))
+    return saved.where(is_lone).select(*_DOCUMENT, "unique"), crowded
 
 
-def _merge_copies(places: DataFrame, *keys: Column | str) -> DataFrame:
+def _merge_copies(places: DataFrame, *keys: str) -> DataFrame:
     """A row per key with its total ``copies``. The place is that of the only copy, and means nothing otherwise."""
-    place = (F.min(name).alias(name) for name in ("doc", "checksum", "first", "windows"))
-    return places.groupBy(*keys).agg(F.sum("copies").alias("copies"), *place)
+    return places.groupBy(*keys).agg(F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in _PLACE))
 
 
 def _unique_windows(segments: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
-    distinct = _merge_copies(segments.withColumn("copies", F.lit(1)), "anchor", "anchor_check", "before", "after")
-    distinct = attach(distinct, crowded.withColumn("crowded", F.lit(True)), ["anchor"])
-    by_suffix_array = (
-        distinct.where("crowded IS NULL")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "anchor_check")
-        .mapInArrow(partial(_sort_suffixes, window=window), _PLACE)
-    )
-
-    shift = F.col("shift")
-    around_anchor = F.substring(F.concat("before", "after"), shift + 1, window - anchor_length(window))
-    single_windows = (
-        distinct.withColumn("shift", F.explode(F.when(F.col("crowded"), F.sequence(F.lit(0), F.col("windows") - 1))))
-        .withColumn("content", F.xxhash64("anchor_check", F.octet_length("before") - shift, around_anchor))
-        .withColumns({"first": F.col("first") + shift, "windows": F.lit(1)})
-    )
-    by_content = _merge_copies(single_windows, "anchor", "content").where("copies = 1")
-    return by_suffix_array.unionByName(by_content.select(by_suffix_array.columns))
+    """The document and ``range`` of each run of the segments' windows that occur once."""
+    dealt = attach(segments, crowded, ["anchor"]).fillna({"lanes": 1})
+    dealt = dealt.withColumns({"lane": F.pmod(F.xxhash64("doc", "first"), "lanes"), "copies": F.lit(1)})
+    distinct = _merge_copies(dealt.repartition("anchor", "lane"), *_LANE, "before", "after").sortWithinPartitions(_LANE)
+    sort = partial(_sort_suffixes, window=window)
+    found = distinct.mapInArrow(sort, f"{_ANCHORED_PLACE}, content bigint, copies int")
+    unique = _merge_copies(found, "anchor", "content").where("copies = 1")
+    return unique.select(*_DOCUMENT, _place_range().alias("range"))
 
 
 def _list_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -139,8 +143,9 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
     segmenter, length = Segmenter(window), anchor_length(window)
 
     def stretches(batch: pa.RecordBatch) -> Iterator[Stretch]:
+        texts = batch["row"].field("text")
         for row, ranges in enumerate(batch["ranges"].to_pylist()):
-            data = batch["data"][row].as_py() if ranges else b""
+            data = texts[row].as_buffer().to_pybytes() if ranges else b""
             yield from (Stretch(row, one["start"], data[one["start"] : one["end"] + window - 1]) for one in ranges)
 
     for batch in batches:
@@ -149,10 +154,10 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
             for cut in some:
                 ends = cut.start + cut.windows + window - 1
                 for start, at, end in zip(cut.start.tolist(), cut.anchor_start.tolist(), ends.tolist()):
-                    checks.append(xxhash.xxh3_64_intdigest(cut.buffer[at : at + length]))
+                    checks.append(_digest(cut.buffer[at : at + length]))
                     before.append(cut.buffer[start:at])
                     after.append(cut.buffer[at + length : end])
-            content = {"anchor_check": np.array(checks, np.uint64).view(np.int64), "before": before, "after": after}
+            content = {"anchor_check": checks, "before": before, "after": after}
             yield pa.record_batch(_anchored_places(batch, some) | content)
 
 
@@ -168,18 +173,23 @@ def _anchored_places(batch: pa.RecordBatch, cuts: tuple[Segments, ...]) -> dict:
 
 
 def _sort_suffixes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The unique windows of distinct segments that arrive in the order of their anchors."""
+    """What ``_report_windows`` says of each lane, for distinct segments that arrive in the order of their lanes."""
     segments = (row for batch in batches for row in batch.to_pylist())
-    by_anchor = (list(group) for _, group in groupby(segments, itemgetter("anchor", "anchor_check")))
-    places = (place for group in by_anchor for place in _unique_among(group, window - anchor_length(window) + 1))
-    schema = pa.schema({"doc": pa.int64(), "checksum": pa.int32(), "first": pa.int32(), "windows": pa.int32()})
-    for some in batched(places, 10_000):
+    lanes = (list(lane) for _, lane in groupby(segments, itemgetter(*_LANE)))
+    reports = (report for lane in lanes for report in _report_windows(lane, window - anchor_length(window) + 1))
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
+    schema = pa.schema(zip(["anchor", *_PLACE, "content", "copies"], types))
+    for some in batched(reports, _ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*some)), schema=schema)
 
 
-def _unique_among(segments: list[dict], width: int) -> Iterator[tuple[int, int, int, int]]:
-    """The unique windows in the distinct segments of one anchor. A window is ``width`` symbols long."""
-    if all(segment["copies"] > 1 for segment in segments):
+def _report_windows(segments: list[dict], width: int) -> Iterator[tuple]:
+    """Anchor, place, a hash of the first window and its copies, for runs of a lane's windows of ``width`` symbols.
+
+    An anchor's only lane reports the runs that are unique. One of several reports each distinct window singly.
+    """
+    alone = segments[0]["lanes"] == 1
+    if alone and all(segment["copies"] > 1 for segment in segments):
         return
     symbols = []
     for segment in segments:
@@ -187,46 +197,64 @@ def _unique_among(segments: list[dict], width: int) -> Iterator[tuple[int, int,
     windows = np.array([segment["windows"] for segment in segments])
     starts = offsets_of(windows + width - 1)[:-1]
     copies = np.zeros(len(symbols), np.int64)
-    copies[spread(starts, windows)] = np.repeat([segment["copies"] for segment in segments], windows)
+    copies[spread(starts, windows)] = np.repeat([min(segment["copies"], 2) for segment in segments], windows)
 
     order = np.array(suffix_array(symbols))
     order = order[copies[order] > 0]
-    prefixes = sliding_window_view(np.array(symbols, np.uint16), width)[order]
-    same = (prefixes[1:] == prefixes[:-1]).all(axis=1)
-    unique = copies == 1
-    unique[order[1:][same]] = unique[order[:-1][same]] = False
+    window_at = sliding_window_view(np.array(symbols, np.uint16), width)
+    in_order = window_at[order]
+    same_as_next = (in_order[1:] == in_order[:-1]).all(axis=1)
+    copies[order[:-1][same_as_next]] = 2
+    copies[order[1:][same_as_next]] = 0
+
+    firsts, ends = runs_of(copies == 1) if alone else (np.flatnonzero(copies), np.flatnonzero(copies) + 1)
+    owners = np.searchsorted(starts, firsts, side="right") - 1
+    runs = np.column_stack([owners, firsts, firsts - starts[owners], ends - firsts, copies[firsts]])
+    for owner, at, offset, count, times in runs.tolist():
+        segment = segments[owner]
+        content = _digest(window_at[at]) ^ segment["anchor_check"]
+        yield segment["anchor"], segment["doc"], segment["checksum"], segment["first"] + offset, count, content, times
+
 
-    firsts, ends = runs_of(unique)
-    for first, end, at in zip(firsts, ends, np.searchsorted(starts, firsts, side="right") - 1):
-        yield segments[at]["doc"], segments[at]["checksum"], segments[at]["first"] + first - starts[at], end - first
+def _digest(data) -> int:
+    return xxhash.xxh3_64_intdigest(data) - 2**63
+
+
+def _bytes() -> Column:
+    return F.coalesce("row.text", F.lit("")).cast("binary")
 
 
 def _range(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _gaps(ranges: Column, length: Column) -> Column:
-    """The ranges from 0 to ``length`` that sorted ranges leave out."""
-    starts, ends = F.array_prepend(ranges["end"], 0), F.array_append(ranges["start"], length)
-    return F.filter(F.zip_with(starts, ends, _range), lambda gap: gap["start"] < gap["end"])
+def _place_range() -> Column:
+    return _range(F.col("first"), F.col("first") + F.col("windows"))
 
 
-def _other_windows(places: Column, windows: Column) -> Column:
-    ranges = F.transform(F.sort_array(places), lambda place: _range(place["first"], place["first"] + place["windows"]))
-    return let(F.coalesce(ranges, F.array()), lambda taken: _gaps(taken, windows))
+def _gaps(ranges: Column, length: Column) -> Column:
+    """The ranges from 0 to ``length`` that sorted ranges, or null for none, leave out."""
+    starts, ends = (F.coalesce(ranges[edge], F.array()) for edge in ("end", "start"))
+    gaps = F.zip_with(F.array_prepend(starts, 0), F.array_append(ends, length), _range)
+    return F.filter(gaps, lambda gap: gap["start"] < gap["end"])
 
 
 def _covered(ranges: Column, window: int) -> Column:
     """The maximal runs of bytes under sorted ranges of windows."""
-    starts = F.filter(ranges, lambda one, at: (at == 0) | (one["start"] - F.get(ranges, at - 1)["end"] >= window))
-    ends = F.filter(ranges, lambda one, at: F.coalesce(F.get(ranges, at + 1)["start"] - one["end"] >= window, F.lit(True)))
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later["start"] - earlier["end"] >= window, F.lit(True))
+
+    starts = F.filter(ranges, lambda one, at: apart(F.get(ranges, at - 1), one))
+    ends = F.filter(ranges, lambda one, at: apart(one, F.get(ranges, at + 1)))
     return F.zip_with(starts, ends, lambda first, last: _range(first["start"], last["end"] + window - 1))
 
 
 def _outside(data: Column, spans: Column) -> Column:
-    gaps = _gaps(spans, F.length(data))
-    parts = F.transform(gaps, lambda gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+    def part(gap: Column) -> Column:
+        return F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string")
+
+    return F.array_join(F.transform(_gaps(spans, F.length(data)), part), "").cast("binary")
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
@@ -234,7 +262,3 @@ def _character_edge(data: Column, offset: Column, direction: int) -> Column:
     nearby = F.sequence(offset, offset + 3 * direction)
     edges = F.filter(nearby, lambda at: ~F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")))
     return F.coalesce(F.get(edges, 0), offset)
-
-
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
