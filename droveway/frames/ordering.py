@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import checkpoint_and_size, lookup, merge_join
-from droveway.frames.scratch import checkpoint
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.functions.sql import listed
 
 BLOCK_BITS = 16
@@ -48,12 +48,14 @@ def number_rows(rows: DataFrame, name: str, first: int = 1) -> tuple[DataFrame,
 
     The ranges follow the data, so they are even however sparse the ids. Only one count per range is collected.
     """
-    ordered = rows.repartitionByRange("row_id").sortWithinPartitions("row_id")
-    placed = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _place"))
-    counts = dict(summarize(placed, [task_of("_place")], rows="count(*)").collect())
-    starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0))), initial=first))
-    number = f"from_json('{starts}', 'array<bigint>')[{task_of('_place')}] + (_place & {PLACE_IN_TASK})"
-    return placed.selectExpr("* EXCEPT (_place)", f"{number} AS {name}"), sum(counts.values())
+    ordered, task = rows.repartitionByRange("row_id").sortWithinPartitions("row_id"), task_of("_place")
+    placed, count, last = checkpoint_and_measure(
+        ordered.selectExpr("*", "monotonically_increasing_id() AS _place"), "count(*)", f"coalesce(max({task}), 0)"
+    )
+    sizes = dict(summarize(placed, [task], rows="count(*)").collect()) if last else {}
+    starts = list(accumulate((sizes.get(earlier, 0) for earlier in range(last)), initial=first))
+    number = f"from_json('{starts}', 'array<bigint>')[{task}] + (_place & {PLACE_IN_TASK})"
+    return placed.selectExpr("* EXCEPT (_place)", f"{number} AS {name}"), count
 
 
 def with_previous(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

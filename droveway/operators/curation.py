@@ -99,21 +99,20 @@ def curation_report(
     Any further ``source_file`` in ``files`` is listed with zeros.
     """
     parts = [
-        summarize(
-            curated,
-            ["source_file"],
-            valid_permits="sum(copies)",
-            other_species="sum(IF(status = 'other_species', copies, 0))",
-            copies_removed="sum(IF(status = 'other_species', 0, copies - 1))",
-            conflict_rows="count_if(status = 'conflict')",
-            conflict_ids="count(DISTINCT IF(status = 'conflict', permit_id, NULL))",
-            movements="count_if(status = 'movement')",
-        ),
-        summarize(farm_mentions, ["source_file"], farm_mentions="count(*)"),
-        summarize(enterprise_mentions, ["source_file"], enterprise_mentions="count(*)"),
+        curated.select("source_file", "status", "copies", "permit_id"),
+        farm_mentions.selectExpr("source_file", "'farm_mention' AS status"),
+        enterprise_mentions.selectExpr("source_file", "'enterprise_mention' AS status"),
+        *([] if files is None else [files.select("source_file")]),
     ]
-    if files is not None:
-        parts.append(files.select("source_file").distinct())
-    counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    totals = {column: f"coalesce(sum({column}), 0)" for column in counts.columns[1:]}
-    return summarize(counts, ["source_file"], **totals)
+    return summarize(
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna({"copies": 0}),
+        ["source_file"],
+        valid_permits="sum(copies)",
+        other_species="sum(IF(status = 'other_species', copies, 0))",
+        copies_removed="sum(IF(status IN ('conflict', 'movement'), copies - 1, 0))",
+        conflict_rows="count_if(status = 'conflict')",
+        conflict_ids="count(DISTINCT IF(status = 'conflict', permit_id, NULL))",
+        movements="count_if(status = 'movement')",
+        farm_mentions="count_if(status = 'farm_mention')",
+        enterprise_mentions="count_if(status = 'enterprise_mention')",
+    )

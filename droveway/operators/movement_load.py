@@ -37,8 +37,6 @@ _PROBLEMS = {
 # Periods are in days since 1970. An undated movement is given a day that only the endless period includes.
 _FIRST_DAY, _LAST_DAY = -(2**31) + 1, 2**31 - 1
 _DAY = f"coalesce(unix_date(move_date), {_FIRST_DAY})"
-# Periods this close together are read as one, which keeps the filter on stored movements short.
-_BRIDGED_DAYS = 31
 _CLAIM = ["permit_id", "first_day", "last_day"]
 _VALUES = ("permit_id", "move_date", "species", "origin_type", "dest_type", "origin_site", "dest_site")
 
@@ -69,20 +67,25 @@ def judge_movements(
 def _with_periods(rows: DataFrame, stored: DataFrame, any_date: bool = False) -> tuple[DataFrame, DataFrame]:
     """The rows with their file's ``first_day`` and ``last_day``, and the stored ids and days that matter.
 
-    Stored movements are read only within the files' periods. Outside them, nothing but the ids of files without
-    any date is looked for.
+    Stored movements are read only in the months of the files' periods. Outside them, nothing but the ids of files
+    without any date is looked for.
     """
     stored_days = ("permit_id", f"{_DAY} AS day")
     if any_date:
         endless = rows.selectExpr("*", f"{_FIRST_DAY} AS first_day", f"{_LAST_DAY} AS last_day")
         return endless, stored.selectExpr(*stored_days)
+    months = "array(unix_date(trunc(first, 'month')), unix_date(last_day(last)))"
     periods, size, has_undated, spans = checkpoint_and_measure(
-        summarize(rows, ["source_file"], first_day="unix_date(min(move_date))", last_day="unix_date(max(move_date))"),
+        summarize(rows, ["source_file"], first="min(move_date)", last="max(move_date)"),
         size_in_bytes(rows.select("source_file")),
-        "count_if(first_day IS NULL) > 0",
-        "to_json(collect_set(IF(first_day IS NULL, NULL, array(first_day, last_day))))",
+        "count_if(first IS NULL) > 0",
+        f"to_json(collect_set(IF(first IS NULL, NULL, {months})))",
+    )
+    periods = periods.selectExpr(
+        "source_file",
+        f"coalesce(unix_date(first), {_FIRST_DAY}) AS first_day",
+        f"coalesce(unix_date(last), {_LAST_DAY}) AS last_day",
     )
-    periods = periods.fillna({"first_day": _FIRST_DAY, "last_day": _LAST_DAY})
     rows = lookup(rows, periods, ["source_file"], table_bytes=size)
     in_a_period = _within(json.loads(spans), by_year="move_year" in stored.columns)
     relevant = stored.where(in_a_period).selectExpr(*stored_days)
@@ -97,7 +100,7 @@ def _within(spans: list[list[int]], by_year: bool) -> str:
     """Whether ``move_date`` is in one of the spans of days, in literals, so that a scan can skip files and folders."""
     merged: list[list[int]] = []
     for first, last in sorted(spans):
-        if merged and first <= merged[-1][1] + _BRIDGED_DAYS:
+        if merged and first <= merged[-1][1] + 1:
             merged[-1][1] = max(merged[-1][1], last)
         else:
             merged.append([first, last])

@@ -84,8 +84,9 @@ class Run:
         """Run the chosen stages, by default all, and return what stage 5 did if it is among them."""
         selected = select_stages(stages, from_stage)
         per_file = partial(self._run_in_order, [number for number in selected if number < 4])
-        # Directories and boundaries do not depend on the permits, so they are prepared in the meantime.
-        concurrently(self.spark, per_file, *([self.gazetteer.tables] if 4 in selected else []))
+        # Directories, boundaries and the ids in use do not depend on the permits, so they are read in the meantime.
+        meanwhile = {4: self.gazetteer.tables, 5: self.registry.next_site_id}
+        concurrently(self.spark, per_file, *(job for number, job in meanwhile.items() if number in selected))
         return self._run_in_order([number for number in selected if number >= 4])
 
     def _run_in_order(self, stages: list[int]) -> RegistryLoad | None:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import attach, checkpoint_and_size, lookup
+from droveway.frames.joins import attach, checkpoint_and_size, lookup, merge_join
 from droveway.frames.ordering import PLACE_IN_TASK, task_of
 from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import literal, matches, quoted
@@ -113,12 +113,12 @@ def _number_scanned(lines: DataFrame, blocks: DataFrame, layouts: DataFrame) ->
 def _number_archived(lines: DataFrame, blocks: DataFrame, layouts: DataFrame) -> DataFrame:
     """An archive's lines have to be sorted within their blocks, which is done only for the files that are read."""
     block = ["file_name", "block"]
-    blocks, size = checkpoint_and_size(blocks.select(*block, "records_before").join(layouts, "file_name"))
-    read = lookup(lines, blocks, block, "left_semi", table_bytes=size)
+    layouts, size = checkpoint_and_size(layouts)
+    read = lookup(lines, layouts, ["file_name"], "left_semi", table_bytes=size)
     in_block = "row_number() OVER (PARTITION BY file_name, block ORDER BY line_id) AS in_block"
-    return lookup(read.selectExpr(*block, "line", in_block), blocks, block, "inner", table_bytes=size).selectExpr(
-        "*", "records_before + in_block AS record_no"
-    )
+    blocks = blocks.select(*block, "records_before").join(layouts, "file_name")
+    placed = merge_join(read.selectExpr(*block, "line", in_block), blocks, block)
+    return placed.selectExpr("*", "records_before + in_block AS record_no")
 
 
 def _decoded(lines: DataFrame, encoding: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from droveway import schemas
+from droveway.analytics import tracing
 from droveway.analytics.communities import trade_communities
 from droveway.queries import sites, trade
 from droveway.vocabulary import FARM_ID_COLUMNS
@@ -71,6 +72,21 @@ def test_backward_trace(spark, folder):
     assert_rows(trade.trace_back_tiers(spark, folder), [(site, *found[site]) for site in found.keys() - {target}])
 
 
+def test_a_hop_reads_little_more_than_the_links_of_its_frontier(spark, monkeypatch, capsys):
+    read, lookup = [], tracing.lookup
+
+    def counted_lookup(links, *others, **options):
+        links.explain("formatted")
+        read.append(links.count())
+        return lookup(links, *others, **options)
+
+    monkeypatch.setattr(tracing, "lookup", counted_lookup)
+    chains = spark.range(20_000).where("id % 11 != 10").selectExpr("id AS origin", "id + 1 AS dest", "0 AS day")
+    reached = tracing.earliest_arrivals(chains, spark.sql("SELECT 0L AS site_id, 0 AS day"))
+    assert_rows(reached, [(site, 0, site) for site in range(11)])
+    assert max(read) < 50 and "EqualTo(bucket," in capsys.readouterr().out
+
+
 def test_farm_networks(spark, folder):
     trades = [
         [(row["move_date"].year, row[f"{side}_farm_id"]) for side in ("origin", "dest")]
