@@ -43,7 +43,8 @@ def encode(
     """Add ``token_ids``, replacing a column of that name. Each match of ``pattern`` is encoded on its own.
 
     There are no special tokens. Null and empty texts have no ids, texts of any length are encoded whole, and
-    every row is treated alone, repeated or not. What counts as a letter follows the ``regex`` package's Unicode.
+    every row is treated alone, repeated or not, so an empty table stays empty. What counts as a letter follows the
+    Unicode version of the ``regex`` package.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"A byte-level vocabulary needs a token for every byte; it lacks {missing}.")
@@ -77,7 +78,7 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], token_ids: Column | str
     """Add ``decoded``, the bytes that the ids stand for, replacing a column of that name.
 
     The result is binary because part of a text's ids may end inside a character. It is null if the list is null
-    or holds a null or an id that the vocabulary lacks.
+    or holds a null or an id that the vocabulary lacks; an empty list gives no bytes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
 

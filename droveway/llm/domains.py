@@ -68,7 +68,7 @@ def predict_domains(docs: DataFrame, model: DomainModel, evidence_words: int = 8
 
     Naive Bayes is certain about any long text, so a text weighs as at most ``evidence_words`` of its average word;
     one that lies between two domains then belongs to both. Null and empty texts get the priors. Rows with the same
-    ``doc_id``, null included, are one document whose words are counted together.
+    ``doc_id``, null included, are one document whose words are counted together. Other columns are ignored.
     """
     words = docs.select("doc_id", F.explode_outer(words_of("text")).alias("word")).select("doc_id", _bucket())
     sums = (F.coalesce(F.sum(F.col("log_likelihoods")[at]), F.lit(0.0)) for at in range(len(model.domains)))

@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     blocks. ``host_paths`` may come from an earlier crawl; by default these pages vote, each row once.
 
     A page without a host, or with none of its host's paths, uses its own best container. A page that is null or has
-    no content gives an empty text and a null path.
+    no content gives an empty text and a null path. Pages of any length are read whole; an empty table stays empty.
     """
 
     @F.arrow_udf("text string, path string")

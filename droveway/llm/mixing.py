@@ -50,7 +50,8 @@ def fit_mixture(
     A domain without a weight is to get nothing, and weights of domains that the model lacks are ignored. A target
     out of reach is approached as far as the rates allow. Descent ends once no total moves by more than
     ``tolerance`` times the whole. If no known domain has a weight or no text has a word, there is nothing to steer,
-    and every document keeps the even rate ``min(budget, max_rate)``. For odd rows see ``predict_domains``.
+    and every document keeps the even rate ``min(budget, max_rate)``. Documents with equal posteriors get equal
+    rates, and an empty table gives none. For null texts and repeated rows see ``predict_domains``.
     """
     if not all(0 <= number < math.inf for number in (*weights.values(), budget, max_rate)):
         raise ValueError("Weights, budget and max_rate must be finite and not negative.")

@@ -41,7 +41,7 @@ def group_near_duplicates(
     ``component_id`` is the least ``doc_id`` that links reach, and ``kept`` says that it is the row's own.
 
     A text that is null or has no words is linked with nothing. So is a row without an id, which is kept and has no
-    component. Repeated rows get the same answer each; other columns are ignored.
+    component. Repeated rows get the same answer each, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("Shingles need at least one word, and the similarity must be above 0 and at most 1.")

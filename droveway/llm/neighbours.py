@@ -31,7 +31,8 @@ def nearest_neighbours(
     ``index`` every shard is scanned, which gives the exact answer to measure ``recall`` against.
 
     Rows take no part if the id is null or the vector is null, empty, zero or has a null or non-finite component.
-    Vectors meet only those of their own length. Repeated rows count once, and a repeated id by its best score.
+    Vectors meet only those of their own length. Repeated rows count once, and a repeated id by its best score. If
+    either table is empty, so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = (max(1, -(-rows.count() // size)) for rows, size in ((vectors, shard_rows), (queries, block_rows)))

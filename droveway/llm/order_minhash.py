@@ -47,7 +47,7 @@ def fingerprint(
 
 
 def with_fingerprints(docs: DataFrame, text: Column | str = "text", **options) -> DataFrame:
-    """Add ``fingerprint`` to every row, repeated or not, replacing a column of that name."""
+    """Add ``fingerprint`` to every row, repeated or not, replacing such a column. An empty table stays empty."""
     return docs.withColumn("fingerprint", fingerprint(text, **options))
 
 

@@ -28,7 +28,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, text: Column | str
     """Add ``n_tokens`` by a byte-level BPE ``tokenizer.json``, replacing a column of that name.
 
     No begin or end token is counted, and nothing is truncated however long the text. The string of a special token
-    within a text is one token. Null and empty texts have none; every row is counted alone, repeated or not.
+    within a text is one token. Null and empty texts have none. Every row is counted alone, repeated or not, and
+    an empty table stays empty.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))
