@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from droveway.frames.scratch import as_parquet
-from droveway.llm.batches import Memo, split_words, text_ranges
+from droveway.llm.batches import offsets_of, runs_of, scramble, split_words, spread, text_ranges
 from droveway.llm.expressions import text_or_empty, words_of
 
 UNDETERMINED = "und"
@@ -32,6 +33,7 @@ _LETTERS = r"\p{L}[\p{L}\p{M}]*"
 _WORD_MARK = "="
 # Longer runs of letters, as in scripts without spaces, are known by their n-grams alone.
 _LONGEST_WORD = 40
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 class LanguageModel(NamedTuple):
@@ -84,7 +86,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: Column | str = "text")
     The score is the language's probability for an average word of the text, times the share of words about which
     the model knows anything. It is near 1 for plain prose and at most about one half for an even mix of two
     languages. Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score
-    0, and so is every text if the model has no language.
+    0, and so is every text if the model has no language. Every row is judged alone; an empty table stays empty.
     """
     verdict = _verdict(docs.sparkSession, model, text)
     return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
@@ -123,11 +125,12 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
 def _verdict(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    shared = spark.sparkContext.broadcast(tuple(model))
+    shared = spark.sparkContext.broadcast((_feature_keys(model.features), model.log_frequencies))
+    languages, longest_ngram = model.languages, model.longest_ngram
 
     @F.arrow_udf("lang string, score double")
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(LanguageModel(*shared.value))
+        scorer = _Scorer(*shared.value, languages, longest_ngram)
         for texts in batches:
             for rows in text_ranges(texts):
                 yield scorer.judge(texts[rows])
@@ -135,42 +138,78 @@ def _verdict(spark: SparkSession, model: LanguageModel, text: Column | str) -> C
     return language(text_or_empty(text))
 
 
-class _Scorer:
-    """Scores texts within one task.
+class _Substrings:
+    """Keys for any substrings of a sequence of code points, from one polynomial hash of all its prefixes."""
 
-    Evidence is a vector that adds up over words: a log frequency for each language, the number of words that gave
-    one, and the number of all words.
-    """
+    def __init__(self, points: np.ndarray):
+        bases = (np.full(len(points), base, np.uint64) for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64)))
+        powers, self._inverse_powers = map(np.cumprod, bases)
+        self._sums = np.append(np.uint64(0), np.cumsum(scramble(points.astype(np.uint64)) * powers))
+
+    def keys(self, starts: np.ndarray, ends: np.ndarray, whole_word: np.ndarray | bool) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts] + whole_word
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _feature_keys(features: pa.Array) -> np.ndarray:
+    bounds = offsets_of(pc.utf8_length(features).to_numpy())
+    is_word = pc.starts_with(features, _WORD_MARK).to_numpy(zero_copy_only=False)
+    return _Substrings(_code_points("".join(features.to_pylist()))).keys(bounds[:-1] + is_word, bounds[1:], is_word)
 
-    def __init__(self, model: LanguageModel):
-        self._languages, self._longest_ngram = np.array(model.languages), model.longest_ngram
-        self._row_of = {feature: row for row, feature in enumerate(model.features.to_pylist())}
-        self._evidence = np.pad(model.log_frequencies, [(0, 0), (0, 2)], constant_values=1)
-        self._no_word = np.zeros(self._evidence.shape[1], np.float32)
-        self._foreign_word = np.append(self._no_word[:-1], np.float32(1))
-        self._words_in = regex.compile(_LETTERS).findall
-        self._remembered = Memo(self._token_evidence)
+
+def _in_words(points: np.ndarray) -> np.ndarray:
+    """Which of the code points are letters, or marks on a letter."""
+    counts = np.bincount(points)
+    present = "".join(map(chr, np.flatnonzero(counts)))
+    is_letter, is_mark = np.zeros((2, len(counts)), bool)
+    is_letter[_code_points(regex.sub(r"\P{L}", "", present))] = True
+    is_mark[_code_points(regex.sub(r"\P{M}", "", present))] = True
+    bases = np.maximum.accumulate(np.where(is_mark[points], 0, np.arange(len(points))))
+    return is_letter[points[bases]]
+
+
+class _Scorer:
+    """Scores texts within one task, all the distinct tokens of a slice at once."""
+
+    def __init__(self, keys: np.ndarray, log_frequencies: np.ndarray, languages: list[str], longest_ngram: int):
+        distinct = ~pd.Index(keys).duplicated()
+        self._rows_of, self._by_language = pd.Index(keys[distinct]).get_indexer, log_frequencies[distinct].T.copy()
+        self._languages, self._longest_ngram = np.array(languages), longest_ngram
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         tokens = split_words(texts)
-        packed = b"".join(map(self._remembered.__getitem__, tokens.distinct))
-        evidence = np.frombuffer(packed, np.float32).reshape(-1, len(self._no_word))
-        *sums, scored, words = (np.bincount(tokens.rows, part[tokens.codes], len(texts)) for part in evidence.T)
-        means = np.array(sums) / np.maximum(scored, 1)
+        points = _code_points(f" {' '.join(tokens.distinct).lower()} ")
+        in_word = _in_words(points)
+        starts, ends = runs_of(in_word)
+        token_of_word = np.cumsum(points == ord(" "))[starts] - 1
+
+        def per_text(per_word: np.ndarray | None) -> np.ndarray:
+            per_token = np.bincount(token_of_word, per_word, len(tokens.distinct))
+            return np.bincount(tokens.rows, per_token[tokens.codes], len(texts))
+
+        word_scores, is_scored = self._score_words(_Substrings(np.where(in_word, points, ord(" "))), starts, ends)
+        scored, words = per_text(is_scored), per_text(None)
+        means = np.array([per_text(scores) for scores in word_scores]) / np.maximum(scored, 1)
         score = scored / np.maximum(words, 1) / np.exp(means - means.max(axis=0)).sum(axis=0)
         language = np.where(words > 0, self._languages[means.argmax(axis=0)], UNDETERMINED)
         return pa.StructArray.from_arrays([pa.array(language), pa.array(score)], ["lang", "score"])
 
-    def _token_evidence(self, token: str) -> bytes:
-        return sum(map(self._word_evidence, self._words_in(token.lower())), self._no_word).tobytes()
-
-    def _word_evidence(self, word: str) -> np.ndarray:
-        row_of = self._row_of.get
-        if (row := row_of(_WORD_MARK + word)) is not None:
-            return self._evidence[row]
+    def _score_words(self, text: _Substrings, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each language's score for each word, and which words the model knows anything about."""
+        rows = self._rows_of(text.keys(starts, ends, whole_word=True))
+        scores, is_scored = np.zeros((len(self._languages), len(starts))), rows >= 0
+        scores[:, is_scored] = self._by_language[:, rows[is_scored]]
         for size in range(self._longest_ngram, 0, -1):
-            padded = f" {word} " if size > 1 else word
-            found = [row_of(padded[at : at + size]) for at in range(len(padded) - size + 1)]
-            if rows := [row for row in found if row is not None]:
-                return self._evidence.take(rows, axis=0).sum(axis=0) / np.float32(len(rows))
-        return self._foreign_word
+            unseen, padding = np.flatnonzero(~is_scored), int(size > 1)
+            counts = np.maximum(ends[unseen] - starts[unseen] + 2 * padding - size + 1, 0)
+            places = spread(starts[unseen] - padding, counts)
+            rows = self._rows_of(text.keys(places, places + size, whole_word=False))
+            owners, rows = np.repeat(unseen, counts)[rows >= 0], rows[rows >= 0]
+            found = np.bincount(owners, minlength=len(starts))
+            for own, log_frequencies in zip(scores, self._by_language):
+                own += np.bincount(owners, log_frequencies[rows], len(starts)) / np.maximum(found, 1)
+            is_scored |= found > 0
+        return scores, is_scored
