@@ -17,26 +17,14 @@ _UNWRITABLE = r"^[^1-9eE]*+[1-9][^eE]*+[eE]-0*+[0-9]{7}"
 
 
 def integer_code(value: str) -> str:
-    """The number truncated toward zero, as a bigint; null for anything but a number below 1e18 in size.
-
-    The whole part is cut from the digits as text, so neither their number nor the exponent can cause rounding.
-    """
-    significant = f"regexp_replace({value}, '^[^1-9eE]++|[eE].*|[^0-9]', '')"
-    before_point = f"length(regexp_extract({value}, '^[^1-9.eE]*+([0-9]*)'))"
-    zeros_after_point = f"length(regexp_extract({value}, '^[^1-9.eE]*+[.](0*)'))"
-    # Nineteen digits are one too many for the cast, unless they are all zeros.
-    digits = f"int(least(greatest({before_point} - {zeros_after_point} + {_exponent(value)}, 0), 19))"
-    whole = f"concat({_signed_zero(value)}, rpad({significant}, {digits}, '0'))"
+    """The number truncated toward zero, as a bigint; null for anything but a number below 1e18 in size."""
+    number = f"regexp_extract({value}, {literal(_NUMBER)})"
+    size = f"abs(try_cast({number} AS DOUBLE))"
+    # A digit this far behind a significant one is a decimal. As a zero it cannot make a run of nines round up.
+    unrounded = f"regexp_replace({number}, '(?<=[1-9][0-9.]{{19,20}})[0-9]', '0')"
     return f"""CASE WHEN {matches(value, _SHORT_DIGITS)} THEN try_cast({value} AS BIGINT)
-                    WHEN {matches(value, _NUMBER)} THEN bigint(try_cast({whole} AS DECIMAL(18, 0))) END"""
-
-
-def _exponent(number: str) -> str:
-    return f"try_cast(regexp_extract(concat({number}, 'e0'), '[eE]([+-]?[0-9]+)') AS DOUBLE)"
-
-
-def _signed_zero(number: str) -> str:
-    return f"IF({matches(number, '^[^0-9]*-')}, '-0', '0')"
+                    WHEN {size} < 1 THEN 0L
+                    WHEN {size} <= 1e18 THEN bigint(try_cast({unrounded} AS DECIMAL(38, 20))) END"""
 
 
 def is_number(value: str) -> str:
@@ -62,9 +50,9 @@ def _plain_form(number: str) -> str:
     digits = f"regexp_replace({number}, '[eE].*|[^0-9]', '')"
     whole_digits = f"length(regexp_extract({number}, '^[^0-9.]*([0-9]*)'))"
     # The exponent of a zero may be of any size and makes no difference.
-    reach = f"IF({matches(number, '^[^1-9eE]*+[1-9]')}, {_exponent(number)}, 0)"
-    point = f"int({whole_digits} + {reach})"
-    shifted = f"""concat({_signed_zero(number)}, rpad({digits}, {point}, '0'),
+    exponent = f"try_cast(regexp_extract({number}, '^[^1-9eE]*+[1-9][^eE]*+[eE]([+-]?[0-9]+)') AS INT)"
+    point = f"({whole_digits} + coalesce({exponent}, 0))"
+    shifted = f"""concat(IF({matches(number, '^[^0-9]*-')}, '-0', '0'), rpad({digits}, {point}, '0'),
                          '.', repeat('0', -{point}), substring({digits}, greatest({point}, 0) + 1))"""
     sign_of_zero, leading_zeros, trailing_zeros = r"^-(?=[0.]*\z)", r"(?<![0-9.])0+(?=[0-9])", r"\.?0*\z"
     return f"regexp_replace({shifted}, {literal(f'{sign_of_zero}|{leading_zeros}|{trailing_zeros}')}, '')"

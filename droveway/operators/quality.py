@@ -42,15 +42,16 @@ def kept_permits(judged: DataFrame) -> DataFrame:
     return judged.where("verdict = 'kept'").drop("verdict")
 
 
-def quality_report(judged: DataFrame) -> DataFrame:
+def verdict_counts(judged: DataFrame) -> DataFrame:
+    """Per file and pair of site types, how many permits got each verdict. Both reports are made from this."""
+    counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in VERDICTS}
+    return summarize(judged, ["source_file", "origin_type", "dest_type"], **counts)
+
+
+def quality_report(counts: DataFrame) -> DataFrame:
     """Per file and pair of site types, how many permits were lost for lack of identifiers."""
-    counts = summarize(
-        judged.where("verdict != 'missing_type'"),
-        ["source_file", "origin_type", "dest_type"],
-        total="count(*)",
-        removed="count_if(verdict = 'missing_id')",
-    )
-    return counts.selectExpr(
+    typed = counts.where("missing_type = 0").selectExpr("*", "kept + missing_id AS total", "missing_id AS removed")
+    return typed.selectExpr(
         "source_file",
         "origin_type",
         "dest_type",
@@ -68,9 +69,8 @@ def dropped_permits(judged: DataFrame) -> DataFrame:
     return judged.where("verdict != 'kept'")
 
 
-def file_report(judged: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def file_report(counts: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Per file, how many permits got each verdict. Any further ``source_file`` in ``files`` is listed with zeros."""
-    verdicts = judged.select("source_file", "verdict")
     if files is not None:
-        verdicts = verdicts.union(files.selectExpr("source_file", "NULL"))
-    return summarize(verdicts, ["source_file"], **{name: f"count_if(verdict = '{name}')" for name in VERDICTS})
+        counts = counts.unionByName(files.select("source_file"), allowMissingColumns=True)
+    return summarize(counts, ["source_file"], **{verdict: f"coalesce(sum({verdict}), 0)" for verdict in VERDICTS})

@@ -5,14 +5,17 @@ list of delivered ``files`` is passed from stage to stage, so a year is covered
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from droveway.frames.columns import conform, with_columns
+from droveway.frames.scratch import checkpoint
 from droveway.functions.dates import file_year
 from droveway.operators import curation, mentions, quality
 from droveway.operators.standardize import standardize
 from droveway.schemas import VALID_PERMITS
+from droveway.session import concurrently
 from droveway.sources.permit_files import PermitFiles
 from droveway.sources.store import Output, Store
 from droveway.vocabulary import SourceProfile
@@ -44,14 +47,15 @@ def control_quality(
     """
     _warn_if_lacking(permits, *profile)
     judged = quality.with_verdict(permits, profile)
-    return store.save(
-        _all_by_year(
-            permits=quality.kept_permits(judged),
-            dropped=quality.dropped_permits(judged),
-            report=quality.quality_report(judged),
-            files=quality.file_report(judged, files),
-        )
-    )
+    rows = _all_by_year(permits=quality.kept_permits(judged), dropped=quality.dropped_permits(judged))
+    with store.new_version() as write:
+
+        def write_reports() -> dict[str, DataFrame]:
+            counts = checkpoint(quality.verdict_counts(judged))
+            return write(_all_by_year(report=quality.quality_report(counts), files=quality.file_report(counts, files)))
+
+        saved, reports = concurrently(permits.sparkSession, partial(write, rows), write_reports)
+        return saved | reports
 
 
 def curate(valid_permits: DataFrame, store: Store, files: DataFrame | None = None) -> dict[str, DataFrame]:

@@ -37,7 +37,8 @@ def quality_control_permits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and pair of site types, the share of permits lost for lack of identifiers."""
-    return saved("report", quality.quality_report(quality.with_verdict(read_spread(spark, data_dir, "permits"))))
+    judged = quality.with_verdict(read_spread(spark, data_dir, "permits"))
+    return saved("report", quality.quality_report(quality.verdict_counts(judged)))
 
 
 def curate_movements(spark: SparkSession, data_dir: str) -> DataFrame:

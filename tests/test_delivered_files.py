@@ -76,8 +76,9 @@ def test_lines_of_a_folder_are_neither_copied_nor_shuffled(spark, tmp_path, caps
 
 def test_lines_of_unread_files_leave_an_archive_before_its_shuffle(spark, capsys):
     PermitFiles(archived_lines(table(spark, schemas.LINES, ARCHIVE))).records().explain()
-    _, below_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
-    assert "LeftSemi" in below_shuffle
+    numbering, lines, *of_blocks = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "row_number()" in numbering and "LeftSemi" in lines
+    assert "line_id" in lines and not any("line_id" in part for part in of_blocks)
 
 
 def test_latin_1_files_are_read_on_request(spark, tmp_path):

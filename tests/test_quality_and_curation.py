@@ -54,7 +54,8 @@ def test_absent_columns_cost_rows_but_not_the_stage(spark, store, caplog):
 
 def test_an_exact_half_percent_rounds_up(spark):
     rows = [permit(origin_sit=None, origin_producer=None)] * 23 + [permit()] * 3977
-    assert quality.quality_report(quality.with_verdict(permits(spark, *rows))).first().percent_removed == 0.58
+    counts = quality.verdict_counts(quality.with_verdict(permits(spark, *rows)))
+    assert quality.quality_report(counts).first().percent_removed == 0.58
 
 
 def test_copies_merge_and_conflicts_are_quarantined_within_a_file(spark, store):

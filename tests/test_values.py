@@ -32,6 +32,8 @@ CASES = {
         "5.": 5,
         **dict.fromkeys(["0." + "9" * 30, "1e-10000", "0e50", "0." + "9" * 21 + "e0", "0e" + "9" * 30], 0),
         "-0." + "0" * 50 + "129e52": -12,
+        **dict.fromkeys(["4." + "9" * 40, "4" + "9" * 40 + "e-40", "499999." + "9" * 16 + "e-5"], 4),
+        **dict.fromkeys(["1e2147483647", "1e999999999", "1e" + "9" * 30]),
         "9" * 18: 10**18 - 1,
         **dict.fromkeys(["1" + "0" * 18, "1e18", "1e9999", "inf", "3,5", "12d", "RP-123", ".", "1 2", "١٢"]),
     },
