@@ -7,9 +7,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2**21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few slices at a time, unless the session has a limit of its own.
+
+    With the default of 64 MB, the copies of a batch on both sides take several hundred megabytes per task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
 
 def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows, each of which weighs less than ``limit`` without its last row."""

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from droveway.llm.batches import SLICE_BYTES, Memo, list_array, row_ranges, text_ranges
+from droveway.llm.batches import SLICE_BYTES, Memo, list_array, row_ranges, text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty
 
 # What is encoded separately: English endings, then letters, digits or signs with a leading space, then white space.
@@ -71,6 +71,7 @@ def encode(
                 packed = [b"".join(map(encoded, split(one))) for one in texts[rows].to_pylist()]
                 yield list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("token_ids", token_ids(text_or_empty(text)))
 
 
@@ -95,6 +96,7 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], token_ids: Column | str
                 joined = pc.binary_join(list_array(parts, sizes[rows]), b"")
                 yield pc.if_else(lists[rows].is_valid(), joined, None)
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("decoded", decoded(token_ids))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from droveway.frames.scratch import as_parquet
-from droveway.llm.batches import offsets_of, runs_of, scramble, split_words, spread, text_ranges
+from droveway.llm.batches import offsets_of, runs_of, scramble, split_words, spread, text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty, words_of
 
 UNDETERMINED = "und"
@@ -135,6 +135,7 @@ def _verdict(spark: SparkSession, model: LanguageModel, text: Column | str) -> C
             for rows in text_ranges(texts):
                 yield scorer.judge(texts[rows])
 
+    use_small_batches(spark)
     return language(text_or_empty(text))
 
 

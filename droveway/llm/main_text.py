@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach
-from droveway.llm.batches import text_ranges
+from droveway.llm.batches import text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty, whole_row
 from droveway.llm.html_page import Page
 
@@ -33,6 +33,7 @@ def vote_on_paths(pages: DataFrame, max_paths: int = 8, min_support: float = 0.0
     def ballot(sources: pa.Array) -> pa.Array:
         return pa.array([Page(source.as_py()).ballot() for source in sources], pa.list_(pa.string()))
 
+    use_small_batches(pages.sparkSession)
     ballots = pages.select(_host(), F.posexplode(ballot(text_or_empty("html"))).alias("choice", "path")).dropna()
     tally = summarize(ballots, ["host", "path"], votes="count_if(choice = 0)", pages="count(*)").where("votes > 0")
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
@@ -65,6 +66,7 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
                 found = [Page(source).extract(paths.split("\n") if paths else []) for source, paths in pairs]
                 yield pa.array(found, pa.struct({"text": pa.string(), "path": pa.string()}))
 
+    use_small_batches(pages.sparkSession)
     host_paths = vote_on_paths(pages) if host_paths is None else host_paths
     rows = attach(pages.select(_host(), whole_row()), host_paths.select("host", "paths"), ["host"])
     found = extract(text_or_empty("row.html"), "paths")

@@ -24,7 +24,7 @@ from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, lookup
 from droveway.frames.scratch import as_parquet
 from droveway.llm import superminhash
-from droveway.llm.batches import list_array, text_ranges
+from droveway.llm.batches import list_array, text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty, whole_row
 from droveway.operators.components import connected_components
 
@@ -45,6 +45,7 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("Shingles need at least one word, and the similarity must be above 0 and at most 1.")
+    use_small_batches(docs.sparkSession)
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
     sketch = partial(_sketch, words=shingle_words, band_slots=superminhash.slots_per_band(similarity, miss_rate))

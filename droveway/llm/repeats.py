@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from droveway.frames.joins import attach
 from droveway.frames.scratch import as_parquet
 from droveway.llm.anchors import MAX_WINDOW, Segmenter, Segments, Stretch, anchor_length
-from droveway.llm.batches import offsets_of, runs_of, spread
+from droveway.llm.batches import offsets_of, runs_of, spread, use_small_batches
 from droveway.llm.expressions import let, whole_row
 from droveway.llm.suffix_array import suffix_array
 
@@ -81,6 +81,7 @@ def _with_spans(docs: DataFrame, window: int, lane_segments: int) -> DataFrame:
     """Each whole ``row`` with its ``spans``."""
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"The window must be from 1 to {MAX_WINDOW} bytes.")
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.coalesce("doc_id", F.xxhash64("text")), F.hash("text"), whole_row()).toDF(*_DOCUMENT, "row")
     windows = F.octet_length(_bytes()) - window + 1
     lone, crowded = _count_anchors(rows.select(*_DOCUMENT, _bytes().alias("data")), window, lane_segments)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from droveway.llm.batches import Words, offsets_of, split_words, text_ranges
+from droveway.llm.batches import Words, offsets_of, split_words, text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty
 
 _REMEMBERED_WORDS = 400_000
@@ -42,6 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, text: Column | str
             for rows in text_ranges(texts):
                 yield pa.array(counter.count(texts[rows]))
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("n_tokens", n_tokens(text_or_empty(text)))
 
 
