@@ -23,6 +23,7 @@ def integer_code(value: str) -> str:
     # A digit this far behind a significant one is a decimal. As a zero it cannot make a run of nines round up.
     unrounded = f"regexp_replace({number}, '(?<=[1-9][0-9.]{{19,20}})[0-9]', '0')"
     return f"""CASE WHEN {matches(value, _SHORT_DIGITS)} THEN try_cast({value} AS BIGINT)
+                    WHEN NOT {matches(value, _NUMBER)} THEN NULL
                     WHEN {size} < 1 THEN 0L
                     WHEN {size} <= 1e18 THEN bigint(try_cast({unrounded} AS DECIMAL(38, 20))) END"""
 
