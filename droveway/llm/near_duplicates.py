@@ -1,6 +1,6 @@
 """Grouping near-duplicate documents by SuperMinHash banding, exact verification and union-find.
 
-1. Documents with equal shingle sets become one node, named by their least ``doc_id``.
+1. Documents with equal shingle sets become one node, for which a single row stands from then on.
 2. Nodes that agree in a band of their signatures share a bucket. Each node is verified against one other: the most
    typical node of a bucket, whichever it meets most often. The confirmed links are united into components. That
    settles a group of near copies of any size with about one comparison per member.
@@ -28,7 +28,9 @@ from droveway.llm.batches import list_array, text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty, whole_row
 from droveway.operators.components import connected_components
 
-_SKETCH = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+# Ids may repeat, so a text is known by its id together with a hash.
+_TEXT = ["doc_id", "checksum"]
+_SKETCH = "doc_id bigint, checksum bigint, n_shingles bigint, digest binary, bands array<bigint>"
 
 
 def group_near_duplicates(
@@ -41,35 +43,73 @@ def group_near_duplicates(
     ``component_id`` is the least ``doc_id`` that links reach, and ``kept`` says that it is the row's own.
 
     A text that is null or has no words is linked with nothing. So is a row without an id, which is kept and has no
-    component. Repeated rows get the same answer each, other columns are ignored, and an empty table gives no rows.
+    component. Repeated rows get the same answer each, and rows that share only an id are judged each by its own
+    text. Other columns are ignored, and an empty table gives no rows.
     """
+    return _verdicts(docs, shingle_words, similarity, miss_rate).drop("checksum")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss_rate: float = 1e-6
+) -> DataFrame:
+    """The rows that ``group_near_duplicates`` keeps, with all their columns. Of a repeated row one copy stays."""
+    verdicts = summarize(_verdicts(docs, shingle_words, similarity, miss_rate), [*_TEXT, "kept"], copies="count(*)")
+    rows = attach(docs.select(*_text_key(), whole_row()), verdicts.where("NOT kept OR copies > 1"), _TEXT)
+    repeated = rows.where("kept").groupBy(_TEXT).agg(F.first("row").alias("row"))
+    return rows.where("kept IS NULL").select("row").union(repeated.select("row")).select("row.*")
+
+
+def _text_key() -> list[Column]:
+    return [F.col("doc_id").cast("bigint"), F.xxhash64("text", F.isnull("text")).alias("checksum")]
+
+
+def _verdicts(docs: DataFrame, shingle_words: int, similarity: float, miss_rate: float) -> DataFrame:
+    """The result of ``group_near_duplicates`` with each row's ``checksum``."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("Shingles need at least one word, and the similarity must be above 0 and at most 1.")
     use_small_batches(docs.sparkSession)
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
+    texts = docs.select(*_text_key(), text_or_empty("text").alias("text"))
     sketch = partial(_sketch, words=shingle_words, band_slots=superminhash.slots_per_band(similarity, miss_rate))
-    sketches = as_parquet(texts.mapInArrow(sketch, _SKETCH))
+    # The rows' numbers are fixed once they are saved, whichever attempt of a task wrote them.
+    sketches = as_parquet(texts.mapInArrow(sketch, _SKETCH).withColumn("node", F.monotonically_increasing_id()))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    nodes = summarize(sketches.where(linkable), ["digest"], node="min(doc_id)", bands="first(bands)")
+    nodes = as_parquet(_distinct_sets(sketches.where(linkable)))
     members = as_parquet(_shared_buckets(nodes))
-    candidates = attach(texts, members.selectExpr("node AS doc_id").distinct(), ["doc_id"], "left_semi")
-    sets = as_parquet(candidates.mapInArrow(partial(_list_sets, words=shingle_words), "node bigint, set array<bigint>"))
-    components = _components(members, sets, threshold)
+    sets = as_parquet(_sets_of(nodes.join(members.select("node").distinct(), "node"), texts, shingle_words))
+    components = _components(members, sets, Fraction(similarity).limit_denominator(10_000))
+
+    rows = sketches.select(*_TEXT, "n_shingles", "digest")
+    alone = rows.where(~linkable).withColumn("component_id", F.col("doc_id"))
+    rows = lookup(rows.where(linkable), _least_ids(nodes, components), ["digest"]).unionByName(alone)
+    return rows.selectExpr(*_TEXT, "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """For each ``digest`` its ``bands`` and its first row, with whether that very row is ``repeated``."""
+    ends = summarize(
+        sketches,
+        ["digest"],
+        bands="first(bands)",
+        first_copy="min(struct(doc_id, checksum, node))",
+        last_copy="-min(struct(doc_id, checksum, -node AS node)).node",
+    )
+    return ends.selectExpr("digest", "bands", "first_copy.*", "first_copy.node != last_copy AS repeated")
 
-    classes = nodes.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
-    rows = lookup(sketches.where(linkable).drop("bands"), classes, ["digest"])
-    rows = rows.unionByName(sketches.where(~linkable).drop("bands").withColumn("component", F.col("doc_id")))
-    return rows.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept")
 
+def _sets_of(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Exactly one ``set`` for each ``node``, or verifying a pair would compare every copy with every other."""
+    rows = attach(texts, nodes.select(*_TEXT, "node", "repeated"), _TEXT, "inner")
+    single, repeated = (rows.where(which).select("node", "text") for which in ("NOT repeated", "repeated"))
+    list_sets = partial(_list_sets, words=shingle_words)
+    return single.union(repeated.distinct()).mapInArrow(list_sets, "node bigint, set array<bigint>")
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``group_near_duplicates`` keeps, with all their columns. Of a repeated row one copy stays."""
-    verdicts = summarize(group_near_duplicates(docs, **options), ["doc_id"], kept="bool_or(kept)", copies="count(*)")
-    rows = attach(docs.select("doc_id", whole_row()), verdicts.where("NOT kept OR copies > 1"), ["doc_id"])
-    repeated = rows.where("kept").groupBy("doc_id", "row.text").agg(F.first("row").alias("row"))
-    return rows.where("kept IS NULL").select("row").union(repeated.select("row")).select("row.*")
+
+def _least_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """For each ``digest`` the least ``doc_id`` that it reaches, as ``component_id``."""
+    least = summarize(components.join(nodes, "node"), ["component"], least_id="min(doc_id)")
+    named = nodes.join(lookup(components, least, ["component"]), "node", "left")
+    return named.selectExpr("digest", "coalesce(least_id, doc_id) AS component_id")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -91,22 +131,16 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
 
 
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node`` and the least node of its ``component``, for the nodes that have a link."""
+    """``node`` and its ``component``, for the nodes that have a link."""
     links = as_parquet(_confirmed(_likeliest_pairs(members), sets, threshold))
-    components = _unite(links)
+    components = as_parquet(connected_components(links))
 
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     divided = summarize(labelled, ["bucket"], divided="min(component) != max(component)")
     unsettled = lookup(labelled, divided.where("divided"), ["bucket"], "left_semi").select("node", "component")
     pairs = _prefix_pairs(attach(sets, unsettled.distinct(), ["node"], "inner"), threshold)
     further_links = as_parquet(_confirmed(pairs, sets, threshold))
-    return components if further_links.isEmpty() else _unite(links.union(further_links))
-
-
-def _unite(links: DataFrame) -> DataFrame:
-    roots = connected_components(links).toDF("node", "root")
-    names = summarize(roots, ["root"], component="min(node)")
-    return as_parquet(lookup(roots, names, ["root"]).drop("root"))
+    return components if further_links.isEmpty() else as_parquet(connected_components(links.union(further_links)))
 
 
 def _similar(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -156,18 +190,20 @@ def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], words: int, band_slots: int) -> Iterator[pa.RecordBatch]:
-    for ids, sets in _shingled(batches, words):
+    for columns, sets in _shingled(batches, words):
         keys = superminhash.band_keys(superminhash.signatures(sets), band_slots)
         bands = list_array(keys.ravel(), np.full(*keys.shape))
-        yield pa.record_batch({"doc_id": ids, "n_shingles": sets.sizes, "digest": sets.digests(), "bands": bands})
+        yield pa.record_batch(columns | {"n_shingles": sets.sizes, "digest": sets.digests(), "bands": bands})
 
 
 def _list_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for ids, sets in _shingled(batches, words):
-        yield pa.record_batch({"node": ids, "set": list_array(sets.values.view(np.int64), sets.sizes)})
+    for columns, sets in _shingled(batches, words):
+        yield pa.record_batch(columns | {"set": list_array(sets.values.view(np.int64), sets.sizes)})
 
 
-def _shingled(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, superminhash.ShingleSets]]:
+def _shingled(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[dict, superminhash.ShingleSets]]:
+    """For each slice of rows, its columns other than ``text`` and the sets of its texts."""
     for batch in batches:
         for rows in text_ranges(batch["text"]):
-            yield batch["doc_id"][rows], superminhash.shingle_sets(batch["text"][rows], words)
+            columns = {name: batch[name][rows] for name in batch.column_names if name != "text"}
+            yield columns, superminhash.shingle_sets(batch["text"][rows], words)
