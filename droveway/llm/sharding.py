@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from droveway.frames.scratch import checkpoint
 from droveway.llm.expressions import let, uniform, unused_name
 
 # Shards are numbered in this many blocks in all, which is also the most rows that the table of block starts has.
 MAX_BLOCKS = 2**16
+# A block is crowded if it holds this many times the mean of its shard's blocks.
+_CROWDING = 8
 
 
 def shard_of(key: str, weights: Sequence[float]) -> Column:
@@ -37,22 +40,28 @@ def shard_of(key: str, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(
-    records: DataFrame, weights: Sequence[float], key: str = "doc_id", record_id: str | None = None
+    records: DataFrame,
+    weights: Sequence[float],
+    key: str = "doc_id",
+    record_id: str | None = None,
+    block_rows: int = 10_000,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard from 0 without gaps, replacing such columns.
 
     Slots are in a fixed pseudo-random order. No shard passes through one task: it is cut into blocks by
     ``record_id`` (by default the key), and each block is numbered from its own start. If records share keys, as
-    when copies are to stay together, name a ``record_id`` that tells them apart. Repeated rows get consecutive
-    slots, and an empty table stays empty.
+    when copies are to stay together, name a ``record_id`` that tells them apart.
+
+    Rows with the same ``record_id``, null included, get a slot each, in no fixed order among themselves. Where
+    they crowd a block beyond ``block_rows``, that block's rows are dealt over the whole shard, and its slots then
+    depend on how the input is partitioned. An empty table stays empty.
     """
-    record_id = record_id or key
+    record_id, blocks = record_id or key, MAX_BLOCKS // max(len(weights), 1)
     block, start = unused_name(records, "block"), unused_name(records, "start")
-    placed = records.withColumns(
-        {"shard": shard_of(key, weights), block: F.pmod(F.xxhash64(record_id), F.lit(MAX_BLOCKS // len(weights)))}
-    )
+    placed = records.withColumns({"shard": shard_of(key, weights), block: F.pmod(F.xxhash64(record_id), F.lit(blocks))})
+    placed, sizes = _even_blocks(placed, block, blocks, block_rows)
     through_block = F.sum("count").over(Window.partitionBy("shard").orderBy(block))
-    starts = placed.groupBy("shard", block).count().withColumn(start, through_block - F.col("count")).drop("count")
+    starts = sizes.withColumn(start, through_block - F.col("count")).drop("count")
     within_block = F.row_number().over(Window.partitionBy("shard", block).orderBy(record_id)) - 1
     return (
         placed.join(F.broadcast(starts), ["shard", block], "left")
@@ -65,3 +74,19 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     """Save the result of ``assign_shards`` to a new folder, with a subfolder per shard and files in slot order."""
     spread = sharded.repartition("shard", F.floor(F.col("slot") / rows_per_file)).sortWithinPartitions("shard", "slot")
     spread.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(path)
+
+
+def _even_blocks(placed: DataFrame, block: str, blocks: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, with those of crowded blocks dealt over all of their shard's; and the ``count`` of each block."""
+    place = ["shard", block]
+    mean = F.sum("count").over(Window.partitionBy("shard")) / blocks
+    is_crowded = F.col("count") > F.greatest(F.lit(block_rows), _CROWDING * mean)
+    sizes = checkpoint(placed.groupBy(place).count().withColumn("crowded", is_crowded))
+    crowded = F.broadcast(sizes.where("crowded").select(place))
+
+    # Nothing in equal rows tells them apart, so the deal is saved: counting and numbering must see the same one.
+    anywhere = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
+    dealt = checkpoint(placed.join(crowded, place, "left_semi").withColumn(block, anywhere))
+    counts = sizes.where("NOT crowded").drop("crowded").union(dealt.select(*place, F.lit(1)))
+    rows = placed.join(crowded, place, "left_anti").unionByName(dealt)
+    return rows, counts.groupBy(place).agg(F.sum("count").alias("count"))

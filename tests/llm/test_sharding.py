@@ -39,7 +39,7 @@ def test_only_a_retired_shard_loses_records(spark):
 
 def test_null_and_repeated_keys_and_clashing_columns(spark):
     ids = [None, None, 5, 5, 5, *range(100, 150)]
-    own = dict.fromkeys(["block", "start", "count", "slot"], ["own"] * len(ids))
+    own = dict.fromkeys(["block", "start", "count", "crowded", "slot"], ["own"] * len(ids))
     docs = documents(spark, [None] * len(ids), ids, **own)
     rows = assign_shards(docs, [1, 1, 1]).collect()
     assert len(rows) == len(ids) and len({(row.doc_id, row.shard) for row in rows}) == len(set(ids))
@@ -47,6 +47,17 @@ def test_null_and_repeated_keys_and_clashing_columns(spark):
     assert_gapless(rows)
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "7"])
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, configure, hot_key):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = spark.range(45_000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id + 10) AS doc_id")
+    rows = assign_shards(records, [1] * 4).withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in rows if row.doc_id in (None, 7)]
+    assert len(rows) == 45_000 and len(hot) == 15_000 and len({row.shard for row in hot}) == 1
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 6
+    assert_gapless(rows)
+
+
 def test_records_with_one_key_stay_together_and_are_written_in_slot_order(spark, tmp_path):
     records = spark.range(300).withColumn("family", F.expr("IF(id < 100, 0, id)"))
     write_shards(assign_shards(records, [1, 1], key="family", record_id="id"), str(tmp_path / "out"), rows_per_file=64)
