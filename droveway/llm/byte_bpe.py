@@ -18,6 +18,7 @@ import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from droveway.llm.batches import SLICE_BYTES, Memo, list_array, row_ranges, text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty
@@ -25,6 +26,9 @@ from droveway.llm.expressions import text_or_empty
 # What is encoded separately: English endings, then letters, digits or signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point in none of the general categories that Arrow's Unicode tables know.
+_UNASSIGNED = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{C}]"
+
 # Bytes become the letters from U+0100 on, none of which means anything special to sentencepiece.
 _LETTER_OF_BYTE = "".join(chr(0x100 + byte) for byte in range(256))
 _UNKNOWN_PIECE_TYPE = 2
@@ -43,8 +47,7 @@ def encode(
     """Add ``token_ids``, replacing a column of that name. Each match of ``pattern`` is encoded on its own.
 
     There are no special tokens. Null and empty texts have no ids, texts of any length are encoded whole, and
-    every row is treated alone, repeated or not, so an empty table stays empty. What counts as a letter follows the
-    Unicode version of the ``regex`` package.
+    every row is treated alone, repeated or not, so an empty table stays empty.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"A byte-level vocabulary needs a token for every byte; it lacks {missing}.")
@@ -56,7 +59,7 @@ def encode(
         model, rank_of_piece = shared.value
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         packed_ranks = [struct.pack("<i", rank) for rank in rank_of_piece]
-        unknown, split = processor.unk_id(), regex.compile(pattern).findall
+        unknown = processor.unk_id()
 
         def encode_pre_token(pre_token: str) -> bytes:
             letters = _letters(pre_token.encode())
@@ -68,7 +71,7 @@ def encode(
         encoded = Memo(encode_pre_token).__getitem__
         for texts in batches:
             for rows in text_ranges(texts):
-                packed = [b"".join(map(encoded, split(one))) for one in texts[rows].to_pylist()]
+                packed = [b"".join(map(encoded, parts)) for parts in pre_tokens(texts[rows], pattern)]
                 yield list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
 
     use_small_batches(docs.sparkSession)
@@ -100,6 +103,18 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], token_ids: Column | str
     return docs.withColumn("decoded", decoded(token_ids))
 
 
+def pre_tokens(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Iterator[list[str]]:
+    """The matches of the pattern in each text, as tiktoken finds them.
+
+    The ``regex`` package is fast, but takes thousands of recent characters for letters or digits that are none to
+    tiktoken. The few texts that may hold one go to the slower engine of ``tokenizers``, which has tiktoken's tables.
+    """
+    find_all = regex.compile(pattern).findall
+    split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    for text, is_doubtful in zip(texts.to_pylist(), pc.match_substring_regex(texts, _UNASSIGNED).to_pylist()):
+        yield [match for match, _ in split(text)] if is_doubtful else find_all(text)
+
+
 def serialise_model(tokens: list[bytes]) -> bytes:
     """A sentencepiece ``ModelProto`` whose piece ``i`` is token ``i`` of a list in rank order."""
     pieces = [_field(1, _letters(token).encode()) + _field(2, float(-rank)) for rank, token in enumerate(tokens)]

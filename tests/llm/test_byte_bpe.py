@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+import regex
 import tiktoken
 
 from droveway.llm import byte_bpe, queries
@@ -30,6 +31,16 @@ def test_odd_and_long_texts_get_the_library_ids_and_come_back(spark, ranks):
         assert row.decoded == (text or "").encode()
 
 
+def test_every_letter_and_digit_is_split_as_the_library_does(spark, ranks):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # After a letter or digit "'s" is one token; after any other sign the apostrophe goes with that sign.
+    texts = [f"{character}'s  1" for character in characters]
+    encoder = library_encoder(ranks)
+    rows = byte_bpe.encode(documents(spark, texts), ranks).toArrow().to_pylist()
+    assert len(rows) == len(texts)
+    assert [row["text"] for row in rows if row["token_ids"] != encoder.encode_ordinary(row["text"])] == []
+
+
 def test_a_token_that_no_merge_reaches_is_still_used_for_a_whole_pre_token(spark):
     ranks = SINGLE_BYTES | {b"xyz": 300, b"aa": 301}
     rows = in_id_order(byte_bpe.encode(documents(spark, ["xyz", "xyzw", "aaa"]), ranks))
