@@ -17,8 +17,8 @@ from droveway.frames.scratch import as_parquet, checkpoint_and_measure
 def trade_communities(movements: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
     """Each trading site's ``community_id``, the lowest site id in it, with the community's size.
 
-    ``heads`` is what the site sent and received, and ``inside_share`` the part of it that stayed within the
-    community. Coarsening stops once it adds less than ``min_gain`` to the modularity.
+    ``heads`` is what the site sent and received, null if too large for a bigint, and ``inside_share`` the part of
+    it that stayed within the community. Coarsening stops once it adds less than ``min_gain`` to the modularity.
     """
     both_ways = "stack(2, origin, dest, dest, origin) AS (node, neighbour)"
     sites = _Graph(trade_links(movements).selectExpr(both_ways, "heads AS weight"))
@@ -87,13 +87,13 @@ class _Graph:
     def _sweep(self, partition: DataFrame, may_move: str) -> DataFrame:
         outward = self.edges.where("node != neighbour")
         around = self.join(outward, partition.selectExpr("node AS neighbour", "community"), "neighbour")
-        staying = partition.selectExpr("node", "community AS candidate", "0L AS weight")
+        staying = partition.selectExpr("node", "community AS candidate", "0D AS weight")
         ties = summarize(
             staying.union(around.selectExpr("node", "community", "weight")), ["node", "candidate"], tie="sum(weight)"
         )
         masses = summarize(partition, ["community AS candidate"], mass="sum(degree)")
         options = self.join(self.join(ties, masses, "candidate"), partition, "node")
-        gain = f"tie - degree / {self.total} * (mass - IF(candidate = community, degree, 0))"
+        gain = f"tie - degree / {self.total}D * (mass - IF(candidate = community, degree, 0))"
         choices = summarize(
             options,
             ["node", "degree", "community"],
@@ -108,7 +108,7 @@ def _describe(sites: _Graph, partition: DataFrame) -> DataFrame:
     trade = summarize(
         sites.labelled_edges(partition),
         ["node", "community"],
-        heads="sum(weight)",
+        heads="try_cast(sum(weight) AS bigint)",
         inside_share="sum(IF(community = other, weight, 0)) / sum(weight)",
     )
     communities = summarize(partition, ["community"], community_id="min(node)", community_size="count(*)")

@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import checkpoint_and_size, lookup
 from droveway.frames.scratch import checkpoint, checkpoint_and_measure
-from droveway.functions.livestock import site_of, total_heads
+from droveway.functions.livestock import site_of
 from droveway.operators.components import connected_components
 
 _STEPS_PER_CHECKPOINT = 8
 
 
 def trade_links(movements: DataFrame) -> DataFrame:
-    """The ``heads`` that each ``origin`` site has sent to each other site, ``dest``, where there are any."""
-    lots = movements.selectExpr(
-        f"{site_of('origin')} AS origin", f"{site_of('dest')} AS dest", f"{total_heads()} AS heads"
-    )
+    """The ``heads`` that each ``origin`` site has sent to each other site, ``dest``, where there are any.
+
+    They are doubles, which add up exactly below 2**53 and which no outsize amount can overflow.
+    """
+    heads = "aggregate(herd.amount, 0D, (total, amount) -> total + coalesce(amount, 0))"
+    lots = movements.selectExpr(f"{site_of('origin')} AS origin", f"{site_of('dest')} AS dest", f"{heads} AS heads")
     return summarize(lots.where("origin != dest AND heads > 0"), ["origin", "dest"], heads="sum(heads)")
 
 

@@ -10,6 +10,7 @@ import pytest
 from droveway import schemas
 from droveway.analytics import tracing
 from droveway.analytics.communities import trade_communities
+from droveway.analytics.networks import site_rank
 from droveway.queries import sites, trade
 from droveway.vocabulary import FARM_ID_COLUMNS
 from tests import examples
@@ -133,6 +134,13 @@ def test_communities_are_modular_and_correctly_described(spark, folder):
         assert row["inside_share"] == pytest.approx(sum(heads for heads, inside in own if inside) / row["heads"])
 
 
+def test_outsize_amounts_fail_no_network_job(spark):
+    moves = examples.movements(*[(1, 2, START, 9 * 10**18)] * 2, (3, 4, START, 5))
+    movements = table(spark, schemas.MOVEMENTS, moves)
+    assert_rows(site_rank(movements), [(site, (1.85, 1)[site % 2] / 1.425) for site in range(1, 5)], tolerance=1e-6)
+    assert_rows(trade_communities(movements).select("site_id", "heads"), [(1, None), (2, None), (3, 5), (4, 5)])
+
+
 def test_planted_communities_are_recovered_despite_a_common_slaughterhouse(spark):
     generator = random.Random(1)
     farms = [[100 * region + i for i in range(15)] for region in range(5)]
