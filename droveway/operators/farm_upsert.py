@@ -17,7 +17,7 @@ from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import first_that_applies, listed, literal
 from droveway.operators.identifiers import farm_index, place_index
 from droveway.operators.matching import SiteKeys, gained_identifiers, place_rows, with_gains
-from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log
+from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log, reached_sites
 from droveway.schemas import FARM_FEED, LONG, TEXT, schema
 from droveway.vocabulary import FARM_ID_COLUMNS, VALUE_CHAIN
 
@@ -37,14 +37,18 @@ def upsert_farms(
     source: str,
     now: datetime,
     index: DataFrame | None = None,
+    reached_only: bool = False,
 ) -> Upsert:
     """Merge the feed into ``farms``, whose identifiers are those of ``holdings``.
 
     New farms get ids from ``first_id`` on, in order of creation. ``index`` replaces the index of the holdings, for
-    a run that is continued in several batches.
+    a run that is continued in several batches. With ``reached_only`` the result leaves out the farms that no row
+    reaches.
     """
     index = stored_index(holdings) if index is None else index
     placed, rejected, all_created = place_rows(_checked_rows(feed, admin_units), index, KEYS, first_id)
+    if reached_only:
+        farms = reached_sites(farms, placed, "farm_id")
     if all_created:
         # The usual case after reconciliation: every row is a new farm, so none has to be compared with anything.
         applied = with_gains(placed, placed, None, KEYS).selectExpr("*", "'created' AS outcome")

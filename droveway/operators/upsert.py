@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
+from droveway.frames.joins import attach
 
 IS_REJECTED = "outcome NOT IN ('created', 'updated', 'unchanged')"
 
@@ -30,6 +31,11 @@ class Upsert(NamedTuple):
     gained: DataFrame | None
 
 
+def reached_sites(sites: DataFrame, placed: DataFrame, site_id: str) -> DataFrame:
+    """The stored sites that some row was placed at. For a small feed the others are dropped at the scan."""
+    return attach(sites, placed.select(site_id).distinct(), [site_id], "left_semi")
+
+
 def new_log(now: datetime) -> str:
     """The audit block of a row created at ``now``."""
     return f"struct(true AS enable, {_timestamp(now)} AS created, {_timestamp(now)} AS updated)"

@@ -27,11 +27,15 @@ _YEARLY_MOVEMENTS = schemas.extended(schemas.MOVEMENTS, move_year=schemas.INT)
 class Registry:
     """The tables of ``base_dir``, which never change, with the changes saved under ``changes_dir``.
 
-    Farms, enterprises and data sources are saved whole. Movements, by far the largest table, are only added to, so
-    a load writes no more than it inserts. So are the identifiers that sites gain, a row each, since a placeholder
-    code can draw any number of them to one site. Every property gives the table as it stands at that moment.
+    A load saves farms, enterprises and data sources whole; a stream saves only the sites that it revises. Movements,
+    by far the largest table, are only added to, so a load writes no more than it inserts. So are the identifiers
+    that sites gain, a row each, since a placeholder code can draw any number of them to one site. Every property
+    gives the table as it stands at that moment.
     """
 
+    # Of this many revisions of a site table, the last saves it whole, so that no reader has to fold more.
+    compact_every = 32
+
     def __init__(self, spark: SparkSession, base_dir: str, changes_dir: str):
         self.spark = spark
         self.base = Folder(spark, base_dir)
@@ -75,7 +79,23 @@ class Registry:
 
     def sites(self, entity: str) -> DataFrame:
         """A row per ``farm`` or ``enterprise``, with only the identifiers that it was registered with."""
-        return self._snapshot(f"{entity}s")
+        whole, since, name = self._snapshot(f"{entity}s"), self.changes.after(f"{entity}s"), f"{entity}_revisions"
+        if not since.holds(name):
+            return whole
+        revisions = since.appended(name, schemas.extended(schemas.TABLES[f"{entity}s"], revision=schemas.INT))
+        latest = revisions.selectExpr("*", f"revision = max(revision) OVER (PARTITION BY {entity}_id) AS is_latest")
+        untouched = whole.join(revisions.select(f"{entity}_id"), f"{entity}_id", "left_anti")
+        return untouched.unionByName(latest.where("is_latest").select(whole.columns))
+
+    def site_revision(self, entity: str, revised: DataFrame, gained: DataFrame | None = None) -> dict[str, Output]:
+        """What to save so that the ``revised`` sites replace those with their ids, or are added."""
+        name, site_id, columns = f"{entity}_revisions", f"{entity}_id", schemas.TABLES[f"{entity}s"].names
+        revision = self.changes.after(f"{entity}s").times_saved(name) + 1
+        if revision >= self.compact_every:
+            untouched = self.sites(entity).join(revised.select(site_id), site_id, "left_anti")
+            return site_outputs(entity, untouched.unionByName(revised.select(columns)), gained)
+        numbered = revised.selectExpr(*columns, f"{revision} AS revision")
+        return {name: Output(numbered, id_column=site_id)} | _gained_output(entity, gained)
 
     def gained(self, entity: str) -> DataFrame:
         """The site id, ``kind`` and ``code`` of each identifier that a site has gained since."""
@@ -99,7 +119,11 @@ class Registry:
 
     def next_site_id(self) -> int:
         """The first site id above all in use. Farms and enterprises share one series of ids."""
-        given_out = (self.changes.highest_id(f"{entity}s", f"{entity}_id") for entity in ("farm", "enterprise"))
+        given_out = (
+            self.changes.highest_id(name, f"{entity}_id")
+            for entity in ("farm", "enterprise")
+            for name in (f"{entity}s", f"{entity}_revisions")
+        )
         return max(self._highest_in_base()[0], *given_out) + 1
 
     def _highest_in_base(self) -> list[int]:
@@ -134,8 +158,11 @@ class Registry:
 
 def site_outputs(entity: str, sites: DataFrame, gained: DataFrame | None = None) -> dict[str, Output]:
     """The next table of farms or enterprises, and any identifiers they gained, as a registry saves them."""
-    outputs = {f"{entity}s": Output(sites, id_column=f"{entity}_id")}
-    return outputs if gained is None else outputs | {f"{entity}_identifiers": Output(gained, skip_if_empty=True)}
+    return {f"{entity}s": Output(sites, id_column=f"{entity}_id")} | _gained_output(entity, gained)
+
+
+def _gained_output(entity: str, gained: DataFrame | None) -> dict[str, Output]:
+    return {} if gained is None else {f"{entity}_identifiers": Output(gained, skip_if_empty=True)}
 
 
 def movement_output(movements: DataFrame, replaces_earlier: bool = False) -> Output:

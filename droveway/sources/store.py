@@ -54,6 +54,11 @@ class Store:
         """A view of only the version that was published last."""
         return Store(self.spark, self.folder.path, max(self._versions(), default=1))
 
+    def after(self, name: str) -> "Store":
+        """A view of the versions that follow the last one with the named table; of all, if none has it."""
+        following = (_version(path) + 1 for path in self._published(name))
+        return Store(self.spark, self.folder.path, max(following, default=self._since))
+
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Callable[[Outputs], dict[str, DataFrame]]]:
         """A function that writes tables and returns them as read from their files.
@@ -84,6 +89,10 @@ class Store:
         """Whether any version has the table."""
         return bool(self._published(name))
 
+    def times_saved(self, name: str) -> int:
+        """How many versions have the table."""
+        return len(self._published(name))
+
     def holds_whole(self, name: str) -> bool:
         """Whether some version has replaced all earlier rows of the table."""
         return bool(self._published(f"_WHOLE-{name}"))

@@ -10,10 +10,10 @@ from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup, merge_join
 from droveway.operators import enterprise_upsert, farm_upsert, matching
 from droveway.operators.movement_load import rejected_rows
-from droveway.operators.upsert import IS_REJECTED
+from droveway.operators.upsert import IS_REJECTED, reached_sites
 from droveway.plans.load import Loader
 from droveway.schemas import LONG, TEXT
-from droveway.sources.registry import Registry, site_outputs
+from droveway.sources.registry import Registry
 from droveway.sources.store import Store
 from droveway.streaming.job import StreamJob
 from droveway.vocabulary import DEFAULT_SOURCE
@@ -66,12 +66,13 @@ class FarmStream(_RegistryStream):
             source=self.source,
             now=datetime.now(UTC),
             index=self._index(farm_upsert.stored_index(holdings), farm_upsert.INDEX),
+            reached_only=True,
         )
         own = self._own(
             index=matching.index_entries(outcomes, farm_upsert.KEYS),
             rejected=rejected_rows(batch, outcomes.where(IS_REJECTED)),
         )
-        registry.changes.save(site_outputs("farm", sites, gained) | own, self.label(batch_no))
+        registry.changes.save(registry.site_revision("farm", sites, gained) | own, self.label(batch_no))
 
     def farms(self) -> DataFrame:
         """All farms; ``created_by`` is the creating row of those that this stream added."""
@@ -89,7 +90,7 @@ class EnterpriseStream(_RegistryStream):
     _SEEN = schemas.schema(enterprise_id=LONG, first_row_id=LONG, last_row_id=LONG, created_by=LONG)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        registry, enterprises = self.registry, self.registry.sites("enterprise")
+        registry = self.registry
         index = self._index(enterprise_upsert.stored_index(registry.holdings("enterprise")), enterprise_upsert.INDEX)
         feed = batch.select(self.feed_schema.names)
         checked, keys = enterprise_upsert.checked_rows(feed, registry.admin_units), enterprise_upsert.site_keys(feed)
@@ -97,6 +98,7 @@ class EnterpriseStream(_RegistryStream):
 
         applied_up_to = self._seen().selectExpr("enterprise_id", "last_row_id")
         fresh = lookup(placed, applied_up_to, ["enterprise_id"]).where("last_row_id IS NULL OR row_id > last_row_id")
+        enterprises = reached_sites(registry.sites("enterprise"), placed, "enterprise_id")
         applied = enterprise_upsert.with_outcome(fresh, enterprises, None, keys)
         own = self._own(
             index=matching.index_entries(placed, keys),
@@ -110,7 +112,7 @@ class EnterpriseStream(_RegistryStream):
             rejected=rejected_rows(batch, rejected),
         )
         sites = enterprise_upsert.next_enterprises(enterprises, applied, datetime.now(UTC))
-        registry.changes.save(site_outputs("enterprise", sites) | own, self.label(batch_no))
+        registry.changes.save(registry.site_revision("enterprise", sites) | own, self.label(batch_no))
 
     def enterprises(self) -> DataFrame:
         """All enterprises, with the ``last_row_id`` that set them and, if this stream added them, ``created_by``."""

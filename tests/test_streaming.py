@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from droveway import schemas
+from droveway.plans.load import Loader
 from droveway.sources.filesystem import Folder
 from droveway.sources.lines import watch_folder
 from droveway.sources.permit_files import read_permit_lines
@@ -160,6 +161,29 @@ def test_identifier_added_in_an_earlier_batch_attracts_no_row(spark, tmp_path):
     assert_rows(job.rejected().select("row_id", "outcome"), [(5, "no_identifier")])
 
 
+def test_a_batch_saves_only_the_farms_it_reaches_until_the_table_is_compacted(spark, tmp_path):
+    registry = examples.registry(spark, tmp_path, farms=[examples.farm(n, SIT_CODE=str(n)) for n in range(10, 30)])
+    registry.compact_every = 3
+    job = FarmStream(spark, str(tmp_path / "job"), registry)
+    rows = numbered(*({"sit_code": code, "adm3": "10101"} for code in ["10", "a", "a", "b", "11", "c", "b", "d"]))
+    for batch_no, saved in enumerate(["farm_revisions", "farm_revisions", "farms", "farm_revisions"]):
+        job.process(table(spark, schemas.FARM_FEED, rows[2 * batch_no : 2 * batch_no + 2]), batch_no)
+        assert registry.changes.newest().latest(saved, schemas.FARMS).count() == (23 if saved == "farms" else 2)
+        assert_rows(registry.farms.select("farm_id"), [[farm_id] for farm_id in range(10, 31 + batch_no)])
+
+
+def test_a_load_builds_on_streamed_revisions_and_supersedes_them(spark, tmp_path):
+    job = EnterpriseStream(spark, str(tmp_path / "job"), examples.registry(spark, tmp_path))
+    names = [("7", "first"), ("8", "fair"), ("7", "second"), ("7", "loaded")]
+    fair = {"site_type": "CATTLE_FAIR", "adm2": "101"}
+    rows = numbered(*(fair | {"unit_id": unit, "site_name": name} for unit, name in names))
+    for batch_no, batch in enumerate([rows[:2], rows[2:3]]):
+        job.process(table(spark, schemas.ENTERPRISE_FEED, batch), batch_no)
+    assert_rows(job.registry.enterprises.select("enterprise_id", "site_name"), [(2, "second"), (3, "fair")])
+    Loader(job.registry, job.store).save_sites(enterprises=table(spark, schemas.ENTERPRISE_FEED, rows[3:]))
+    assert_rows(job.registry.enterprises.select("enterprise_id", "site_name"), [(2, "loaded"), (3, "fair")])
+
+
 def test_late_enterprise_row_overwrites_nothing(spark, tmp_path):
     job = EnterpriseStream(spark, str(tmp_path / "job"), examples.registry(spark, tmp_path))
     names = [("7", "old"), ("8", "old"), ("7", "new"), ("8", "new")]
