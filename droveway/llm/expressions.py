@@ -1,6 +1,7 @@
 """Small Spark SQL expressions that several corpus operators share."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ def words_of(text: Column | str, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case and every other letter as it is."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating the value once although the body may use it inside a loop over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from droveway.llm import byte_bpe, language
 from droveway.llm.domains import fit_domains
+from droveway.llm.line_dedup import drop_repeated_lines
 from droveway.llm.main_text import extract_main_text
 from droveway.llm.mixing import Mixture, fit_mixture
 from droveway.llm.near_duplicates import group_near_duplicates
@@ -21,6 +22,7 @@ COUNTING_TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
+BOILERPLATE_DOCUMENTS = 10
 
 # The training mix: each language's share of the tokens, and the share of the corpus's tokens to keep.
 DOMAIN_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12, "low_quality": 0.0}
@@ -131,3 +133,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, by inner product, for those whose id is a multiple of 20."""
     vectors = read_corpus(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because ten or more documents have them, with a digest of the rest."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    cleaned = drop_repeated_lines(docs, min_documents=BOILERPLATE_DOCUMENTS, keep_first=False)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
