@@ -3,27 +3,37 @@
 Taken in order, a row wins if no earlier winner holds one of its keys. Losers hold nothing, so in a chain of
 rows that each share a key with the next, every second one wins: this is a greedy independent set, not
 connected components.
+
+The order is cut into runs, and the runs are settled all at once by a parallel prefix. A task works through its run
+without knowing which keys earlier runs took, so it finds conditions: on those keys, for each of its rows to win and for
+each key to be taken at its end. Putting the conditions of neighbouring stretches of runs into each other doubles the
+stretch that they span, and after a logarithmic number of such steps they reach back to the start and are plain facts.
 """
 
+import json
 import math
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import lookup, merge_join
 from droveway.frames.scratch import as_parquet, checkpoint, checkpoint_and_measure
+from droveway.operators.conditions import choose, fact, facts_of, substituted
 
 ROWS_PER_TASK = 100_000
 
+_CONDITION = "condition string, facts array<string>"
+
 
 def winning_rows(claims: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The winners among rows that have a ``row_id`` and ``keys``, a short list of texts.
 
-    Rows that share no key win outright. The others are cut into runs of consecutive rows, and each task
-    settles what it can know within its run. Chains that lead from run to run are settled at once, in a
-    logarithmic number of joins. Only tangles of many runs stay for another pass, by which time the winners'
-    rivals, such as all other holders of a placeholder key, have been removed.
+    Rows that share no key win outright. A chain or tangle of any length is settled in one pass, as long as no row
+    hangs on more than six keys from before some cut. What a wider tangle leaves in doubt stays for another pass, by
+    which time the winners' rivals, such as all other holders of a placeholder key, have been removed.
     """
     winners, columns = [], claims.columns
     while True:
@@ -34,10 +44,9 @@ def winning_rows(claims: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
         runs = math.ceil(contested / rows_per_task)
         rivals = rows.where("earliest IS NOT NULL")
         if runs == 1:
-            winners.append(checkpoint(_settle_runs(rivals, runs)))
+            winners.append(checkpoint(_settle_in_one_task(rivals)))
             break
-        certain = _settle_runs(rivals, runs).select("row_id").union(_chain_winners(rivals))
-        winners.append(checkpoint(rivals.join(certain, "row_id", "left_semi")))
+        winners.append(checkpoint(rivals.join(_settle_runs(rivals, runs), "row_id", "left_semi")))
         settled = lookup(_each_key(rivals), _each_key(winners[-1]).select("key"), ["key"], "left_semi")
         claims = as_parquet(rivals.join(settled, "row_id", "left_anti").selectExpr(*columns))
     return reduce(DataFrame.union, winners).selectExpr(*columns)
@@ -55,47 +64,77 @@ def _with_earliest_rival(claims: DataFrame) -> DataFrame:
     return claims.join(summarize(shared, ["row_id"], earliest="min(first_row)"), "row_id", "left")
 
 
-def _chain_winners(rivals: DataFrame) -> DataFrame:
-    """The ``row_id`` of the rows that win because of where they stand in a chain.
+def _settle_in_one_task(rivals: DataFrame) -> DataFrame:
+    def settle(batches):
+        taken = set()
+        for batch in batches:
+            wins = []
+            for keys in batch["keys"].to_pylist():
+                wins.append(taken.isdisjoint(keys))
+                if wins[-1]:
+                    taken.update(keys)
+            yield batch.filter(wins)
+
+    return rivals.repartition(1).sortWithinPartitions("row_id").mapInArrow(settle, rivals.schema)
+
+
+def _settle_runs(rivals: DataFrame, runs: int) -> DataFrame:
+    """The ``row_id`` of the rows that are certain to win."""
+    conditions = as_parquet(_run_conditions(rivals, runs))
+    rows, taken = conditions.where("row_id IS NOT NULL"), conditions.where("row_id IS NULL")
+    for level in range(1, (runs - 1).bit_length() + 1):
+        if taken.where("size(facts) > 0").isEmpty():
+            break
+        taken = as_parquet(_reaching_back(taken, taken, level))
+    return _reaching_back(rows, taken, runs.bit_length()).where("condition = 'true'").select("row_id")
+
+
+def _run_conditions(rivals: DataFrame, runs: int) -> DataFrame:
+    """The ``condition`` for each row to win, and for each key that a later run claims to be taken after this one.
 
-    A row with no earlier rival wins, and one with a single earlier rival wins exactly if that one loses. Such a row
-    points ``ahead`` to its rival. Each join makes it point twice as far, until it has reached the start of its chain.
-    ``wins`` says whether it fares like the row ahead or, at the end, whether it wins; null means that it depends on
-    a row with several earlier rivals.
+    A condition has a ``name``, and lists as ``facts`` the names of those on which it depends.
     """
-    keys = _each_key(rivals)
-    firsts = summarize(keys, ["key"], first_row="min(row_id)")
-    later = checkpoint(lookup(keys, firsts, ["key"]).where("row_id > first_row"))
-    behind = summarize(
-        lookup(later, summarize(later, ["key"], second_row="min(row_id)"), ["key"]),
-        ["row_id"],
-        rival="min(first_row)",
-        single="min(first_row) = max(first_row) AND bool_and(row_id = second_row)",
+
+    def work_through(rows: pa.Table, links: pa.Table) -> pa.Table:
+        run, links, found = rows["run"][0].as_py(), links.to_pylist(), []
+        taken = {link["key"]: fact(link["earlier"]) for link in links if link["earlier"]}
+        for row in rows.sort_by("row_id").to_pylist():
+            wins = reduce(lambda so_far, key: choose(taken.get(key, False), False, so_far), row["keys"], True)
+            if wins is not False:
+                taken.update({key: choose(wins, True, taken.get(key, False)) for key in row["keys"]})
+                found.append((str(row["row_id"]), row["row_id"], wins))
+        found += [(f"{run}:{link['key']}", None, taken.get(link["key"], False)) for link in links if link["goes_on"]]
+        columns = {"run": pa.int32(), "name": pa.string(), "row_id": pa.int64(), "condition": pa.string()}
+        entries = [(run, name, row_id, json.dumps(tree), sorted(facts_of(tree))) for name, row_id, tree in found]
+        return pa.Table.from_struct_array(pa.array(entries, pa.struct({**columns, "facts": pa.list_(pa.string())})))
+
+    ranged = rivals.select("row_id", "keys").repartitionByRange(runs, "row_id")
+    rows = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS run"))
+    # A key has a row here for each run at most, however many rows claim it.
+    uses, of_key = rows.selectExpr("run AS user", "explode(keys) AS key").distinct(), "(PARTITION BY key ORDER BY user)"
+    links = uses.selectExpr(
+        "*", f"concat(lag(user) OVER {of_key}, ':', key) AS earlier", f"lead(user) OVER {of_key} IS NOT NULL AS goes_on"
     )
-    ahead, wins = "IF(single, rival, NULL) AS ahead", "IF(single, false, IF(rival IS NULL, true, NULL)) AS wins"
-    links = as_parquet(rivals.join(behind, "row_id", "left").selectExpr("row_id", ahead, wins))
-    while not (pending := links.where("ahead IS NOT NULL")).isEmpty():
-        further = lookup(pending, links.toDF("ahead", "beyond", "ahead_wins"), ["ahead"])
-        further = further.selectExpr("row_id", "beyond", "wins = ahead_wins")
-        links = as_parquet(links.where("ahead IS NULL").union(further))
-    return links.where("wins").select("row_id")
+    both = rows.groupBy("run").cogroup(links.where("earlier IS NOT NULL OR goes_on").groupBy("user"))
+    return both.applyInArrow(work_through, f"run int, name string, row_id bigint, {_CONDITION}")
 
 
-def _settle_runs(rivals: DataFrame, runs: int) -> DataFrame:
-    """The rows that are certain to win, whatever happens in earlier runs."""
+def _reaching_back(conditions: DataFrame, taken: DataFrame, level: int) -> DataFrame:
+    """The conditions with their facts put in, if those are plain or from the same stretch of ``2 ** level`` runs.
 
-    def settle(batches):
-        taken, in_doubt, start = set(), set(), None
-        for batch in batches:
-            wins = []
-            for row in batch.select(["row_id", "keys", "earliest"]).to_pylist():
-                start = row["row_id"] if start is None else start
-                lost = not taken.isdisjoint(row["keys"])
-                certain = row["earliest"] >= start and in_doubt.isdisjoint(row["keys"])
-                if not lost:
-                    (taken if certain else in_doubt).update(row["keys"])
-                wins.append(certain and not lost)
-            yield batch.filter(wins)
+    Keeping to such stretches makes all remaining facts of a condition lie before one cut, which keeps them few.
+    """
 
-    ordered = rivals.repartitionByRange(runs, "row_id").sortWithinPartitions("row_id")
-    return ordered.mapInArrow(settle, rivals.schema)
+    @F.udf(_CONDITION, useArrow=True)
+    def put_in(condition: str, answers: dict[str, str]) -> tuple[str, list[str]]:
+        tree = substituted(json.loads(condition), {name: json.loads(answer) for name, answer in answers.items()})
+        return json.dumps(tree), sorted(facts_of(tree))
+
+    asked = conditions.selectExpr("name", "run", "explode(facts) AS fact")
+    known = taken.selectExpr("name AS fact", "run AS fact_run", "condition AS answer", "size(facts) = 0 AS is_plain")
+    usable = lookup(asked, known, ["fact"]).where(f"is_plain OR shiftright(run ^ fact_run, {level}) = 0")
+    answers = summarize(usable, ["name"], answers="map_from_entries(collect_list(struct(fact, answer)))")
+    answered = merge_join(conditions, answers, ["name"], "left")
+    revised = answered.where("answers IS NOT NULL").withColumn("revised", put_in("condition", "answers"))
+    unchanged = answered.where("answers IS NULL").select(conditions.columns)
+    return unchanged.union(revised.select("run", "name", "row_id", "revised.*"))

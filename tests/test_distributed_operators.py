@@ -81,6 +81,15 @@ def test_rows_without_a_code_are_not_repeats(spark):
     assert_rows(first_per_code(rows, "code"), [(1, None), (2, "a"), (3, None)])
 
 
+def sequential_winners(claims: list[tuple]) -> list[tuple]:
+    taken, winners = set(), []
+    for row_id, keys in claims:
+        if taken.isdisjoint(keys):
+            taken.update(keys)
+            winners.append((row_id, keys))
+    return winners
+
+
 @pytest.mark.parametrize("rows_per_task", [25, 10_000])
 def test_first_claims_equal_a_sequential_pass(spark, rows_per_task):
     generator = random.Random(2)
@@ -88,19 +97,27 @@ def test_first_claims_equal_a_sequential_pass(spark, rows_per_task):
     placeholder = [["0", f"p{i}"] for i in range(80)]
     tangle = [[f"{kind}{generator.randrange(50)}" for kind in generator.sample("cpt", 2)] for _ in range(80)]
     claims = list(enumerate(chain + generator.sample(placeholder + tangle, 160) + [["alone"]]))
-    taken, winners = set(), []
-    for row_id, keys in claims:
-        if taken.isdisjoint(keys):
-            taken.update(keys)
-            winners.append((row_id, keys))
+    winners = sequential_winners(claims)
     assert_rows(winning_rows(spark.createDataFrame(claims, "row_id long, keys array<string>"), rows_per_task), winners)
 
 
-def test_a_chain_of_64_runs_is_settled_in_one_pass(spark, monkeypatch):
+def irregular_tangles(row: int) -> list[str]:
+    """Three tangles that take turns, in which each row has two or three keys that it shares with near rows."""
+    keys = [f"{row % 3}{kind}{row // 3 // span}" for kind, span in zip("spg", (2, 3, 5))]
+    return random.Random(row).sample(keys, 2 + (row % 7 == 0))
+
+
+@pytest.mark.parametrize(
+    "keys_of",
+    [lambda row: [str(row), str(row + 1)], lambda row: [f"s{row // 3}", f"p{(row + 1) // 3}"], irregular_tangles],
+    ids=["chain", "tangle", "irregular"],
+)
+def test_64_runs_that_hang_on_each_other_are_settled_in_one_pass(spark, monkeypatch, keys_of):
     passes, settle_runs = [], first_claims._settle_runs
     monkeypatch.setattr(first_claims, "_settle_runs", lambda rows, runs: passes.append(runs) or settle_runs(rows, runs))
-    chain = spark.range(256).selectExpr("id AS row_id", "array(string(id), string(id + 1)) AS keys")
-    assert_rows(winning_rows(chain, rows_per_task=4).select("row_id"), [[row_id] for row_id in range(0, 256, 2)])
+    claims = [(row, keys_of(row)) for row in range(640)]
+    rows = spark.createDataFrame(claims, "row_id long, keys array<string>")
+    assert_rows(winning_rows(rows, rows_per_task=10), sequential_winners(claims))
     assert passes == [64]
 
 
