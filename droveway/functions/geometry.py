@@ -20,6 +20,12 @@ def edges(ring: str) -> str:
     return f"zip_with({starts}, {ends}, (a, b) -> struct(a, b))"
 
 
+def moved(polygons: str, place: tuple[str, str]) -> str:
+    """The polygons with each ``point`` put at the given x and y."""
+    points = f"transform(ring, point -> struct({place[0]} AS x, {place[1]} AS y))"
+    return f"transform({polygons}, rings -> transform(rings, ring -> {points}))"
+
+
 def is_closed_ring(ring: str) -> str:
     """Whether a ring has four or more finite points and ends where it starts."""
     finite = f"forall({ring}, point -> {is_finite('point.x')} AND {is_finite('point.y')})"

@@ -1,17 +1,41 @@
-"""The transverse Mercator projection and great-circle distances.
+"""Coordinate systems and great-circle distances.
 
-The projection uses Krüger's series to fourth order, as given in C. F. F. Karney, "Transverse Mercator with an
+Transverse Mercator uses Krüger's series to fourth order, as given in C. F. F. Karney, "Transverse Mercator with an
 accuracy of a few nanometers", Journal of Geodesy 85 (2011). Its error is below a millimetre for thousands
 of kilometres around the central meridian.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+from droveway.functions.geometry import moved
+
+
+class CoordinateSystem:
+    """Longitude and latitude in degrees, as shapes are kept. Methods take and give SQL for a list of polygons."""
+
+    def from_degrees(self, polygons: str) -> str:
+        return polygons
+
+    def to_degrees(self, polygons: str) -> str:
+        return polygons
+
+
+class WebMercator(CoordinateSystem):
+    """The spherical projection of web maps."""
+
+    _RADIUS = "6378137D"
+
+    def from_degrees(self, polygons: str) -> str:
+        return moved(polygons, (f"{self._RADIUS} * radians(point.x)", f"{self._RADIUS} * asinh(tan(radians(point.y)))"))
+
+    def to_degrees(self, polygons: str) -> str:
+        return moved(polygons, (f"degrees(point.x / {self._RADIUS})", f"degrees(atan(sinh(point.y / {self._RADIUS})))"))
 
 
 @dataclass(frozen=True)
-class TransverseMercator:
+class TransverseMercator(CoordinateSystem):
     """A projection from degrees on an ellipsoid to metres in a plane. Methods take and give SQL."""
 
     semi_major_axis: float
@@ -22,6 +46,12 @@ class TransverseMercator:
     false_easting: float
     false_northing: float
 
+    def from_degrees(self, polygons: str) -> str:
+        return moved(moved(polygons, self.to_sphere("point.x", "point.y")), self.to_plane("point.x", "point.y"))
+
+    def to_degrees(self, polygons: str) -> str:
+        return moved(moved(polygons, self.from_plane("point.x", "point.y")), self.from_sphere("point.x", "point.y"))
+
     def to_sphere(self, lon: str, lat: str) -> tuple[str, str]:
         """First half of projecting: the angles ``xi`` and ``eta`` on the conformal sphere."""
         e = self._eccentricity
@@ -112,6 +142,16 @@ BOGOTA_ZONE = TransverseMercator(
     false_northing=1_000_000.0,
 )
 
+# By EPSG code: WGS84 and MAGNA-SIRGAS degrees, web maps, the five zones of the national grid, and its single-origin
+# successor. The two datums differ by less than a metre and are taken to be the same.
+COORDINATE_SYSTEMS = {
+    4326: CoordinateSystem(),
+    4686: CoordinateSystem(),
+    3857: WebMercator(),
+    **{3116 + zone: replace(BOGOTA_ZONE, origin_lon=BOGOTA_ZONE.origin_lon + 3 * zone) for zone in range(-2, 3)},
+    9377: replace(BOGOTA_ZONE, origin_lat=4.0, origin_lon=-73.0, scale=0.9992, false_easting=5e6, false_northing=2e6),
+}
+
 EARTH_RADIUS_KM = 6371
 
 

@@ -1,21 +1,27 @@
-"""Locality shapes: checking them, projecting them, merging them into centroids and finding points in them."""
+"""Locality shapes: checking them, projecting them, uniting them by municipality and finding points in them."""
 
 from pyspark.sql import DataFrame
 
 from droveway.frames.columns import with_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import lookup, merge_join
 from droveway.frames.scratch import checkpoint
-from droveway.functions.geometry import edges, edges_cross, is_closed_ring, polygon_contains, turn
+from droveway.functions.geometry import edges, edges_cross, is_closed_ring, moved, polygon_contains, turn
 from droveway.functions.numbers import integer_code
 from droveway.functions.projection import BOGOTA_ZONE, TransverseMercator
-from droveway.functions.sql import first_that_applies, literals
+from droveway.functions.sql import first_that_applies
+from droveway.shapes import topology
+from droveway.shapes.grid import CELL, SegmentGrid, cell_width, each_width, in_cells
+from droveway.shapes.overlay import Overlay
+from droveway.shapes.rings import as_polygons
 
 # A ring that encloses fewer square degrees than this is a line.
 FLAT_AREA = 1e-10
 
+# In metres: the precision to which shapes are united, and the mean width below which a gap between them is closed.
+_UNIT, _SLIVER = 1e-6, 0.005
+
 _RING = ["shape_id", "ring_no"]
-_CELL = ["width", "cell_x", "cell_y"]
 
 
 def check_shapes(boundaries: DataFrame) -> DataFrame:
@@ -51,37 +57,8 @@ def check_shapes(boundaries: DataFrame) -> DataFrame:
 
 
 def nearby_edges(rings: DataFrame) -> DataFrame:
-    """Pairs of a ring's ``edges``, from ``a`` to ``b`` and from ``c`` to ``d``, among which are all that cross.
-
-    Each edge lies on the grid whose cells just fit it, and looks for others there and on the ring's coarser grids.
-    So a stray vertex costs each edge two more comparisons, and does not make the cells of all others larger.
-    """
-    extent = "greatest(abs(edge.b.x - edge.a.x), abs(edge.b.y - edge.a.y))"
-    fields = f"'edge_no', edge_no, 'a', edge.a, 'b', edge.b, 'own', {_cell_width(extent, 4)}"
-    probes = (
-        rings.selectExpr(*_RING, f"transform(edges, (edge, edge_no) -> named_struct({fields})) AS edges")
-        .selectExpr(*_RING, "edges", "array_distinct(edges.own) AS widths")
-        .selectExpr(*_RING, "widths", "inline_outer(edges)")
-        .selectExpr("* EXCEPT (widths)", "explode_outer(widths) AS width")
-        .where("width >= own")
-    )
-    probes = _in_cells(probes, "least(a.{axis}, b.{axis})", "greatest(a.{axis}, b.{axis})")
-    cell = [*_RING, *_CELL]
-    residents = probes.where("width = own").selectExpr(*cell, "edge_no AS other_no", "a AS c", "b AS d")
-    return lookup(probes, residents.hint("merge"), cell, "inner").where("own < width OR edge_no + 1 < other_no")
-
-
-def _cell_width(extent: str, factor: int) -> str:
-    """The least power of ``factor`` that is as large as the extent; null for none. Dividing by it never rounds."""
-    return f"pow({factor}, ceil(log({factor}, {extent})))"
-
-
-def _in_cells(boxes: DataFrame, low: str, high: str) -> DataFrame:
-    """A row for each cell that a box touches on the grid of its ``width``. ``{axis}`` in a bound stands for x or y."""
-    for axis in "xy":
-        first, last = (f"floor({bound.format(axis=axis)} / width)" for bound in (low, high))
-        boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    return boxes
+    """Pairs of a ring's ``edges``, from ``a`` to ``b`` and from ``c`` to ``d``, among which are all that cross."""
+    return SegmentGrid(rings.selectExpr(*_RING, "inline_outer(edges)"), _RING).pairs()
 
 
 def usable_shapes(boundaries: DataFrame) -> DataFrame:
@@ -89,6 +66,39 @@ def usable_shapes(boundaries: DataFrame) -> DataFrame:
     return check_shapes(boundaries).where("verdict = 'usable'").drop("verdict")
 
 
+def check_topology(boundaries: DataFrame) -> DataFrame:
+    """Each usable shape's ``verdict`` on how its rings lie (see ``topology``), and its ``overlapping_shapes``.
+
+    Those are the other valid shapes that share area with it, of any municipality; null if it is not valid itself.
+    """
+    members, distinct = _judged_once(usable_shapes(boundaries))
+    pairs = topology.overlapping_pairs(distinct.where("verdict = 'valid'"))
+    weighed = lookup(pairs, distinct.selectExpr("shape_id AS other_id", "copies"), ["other_id"])
+    counted = merge_join(distinct, summarize(weighed, ["shape_id"], others="sum(copies)"), ["shape_id"], "left")
+    overlapping = "IF(verdict = 'valid', coalesce(others, 0) + copies - 1, NULL) AS overlapping_shapes"
+    judged = lookup(members, counted.selectExpr("geometry", "verdict", overlapping), ["geometry"])
+    return judged.select("shape_id", "verdict", "overlapping_shapes")
+
+
+def _judged_once(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shapes with a digest of their ``geometry``, and for each digest one shape with ``copies`` and ``verdict``."""
+    members = checkpoint(shapes.selectExpr("*", "md5(to_json(polygons)) AS geometry"))
+    distinct = summarize(members, ["geometry"], shape_id="min(shape_id)", polygons="first(polygons)", copies="count(*)")
+    return members, checkpoint(topology.with_validity(distinct))
+
+
+def shape_extents(boundaries: DataFrame) -> DataFrame:
+    """Each shape's integer ``adm2``, its numbers of parts, rings and points, and the box around it."""
+    levels = {"parts": "polygons", "rings": "flatten(polygons)", "points": "corners"}
+    sides = {"west": ("min", "x"), "south": ("min", "y"), "east": ("max", "x"), "north": ("max", "y")}
+    return boundaries.selectExpr("*", "flatten(flatten(polygons)) AS corners").selectExpr(
+        "shape_id",
+        f"{integer_code('adm2')} AS adm2",
+        *(f"bigint(coalesce(array_size({items}), 0)) AS {name}" for name, items in levels.items()),
+        *(f"array_{end}(corners.{axis}) AS {name}" for name, (end, axis) in sides.items()),
+    )
+
+
 def project_points(shapes: DataFrame, plane: TransverseMercator = BOGOTA_ZONE) -> DataFrame:
     """A row per point of usable shapes, with its position in the shape and its place in the plane."""
     xi, eta = plane.to_sphere("point.x", "point.y")
@@ -111,33 +121,23 @@ def project_points(shapes: DataFrame, plane: TransverseMercator = BOGOTA_ZONE) -
 def municipality_centroids(boundaries: DataFrame, plane: TransverseMercator = BOGOTA_ZONE) -> DataFrame:
     """Per municipality, its number of distinct usable shapes, their area and their centroid in degrees.
 
-    Area and first moments add up over edges, rings and shapes (the shoelace formula), so the shapes never
-    have to be merged. Localities tile their municipality; an overlap between two would count twice.
+    The area is the union of the shapes: a hole counts only within its own shell, and an overlap counts once. Area and
+    first moments are sums over the union's outline. A municipality that covers nothing has no centroid.
     """
-    shapes = summarize(usable_shapes(boundaries), ["adm2", "polygons"], shape_id="min(shape_id)")
-    ring = ["adm2", "shape_id", "polygon_no", "ring_no"]
-    along_ring = f"OVER (PARTITION BY {', '.join(ring)} ORDER BY point_no)"
-    # Triangles fan out from the ring's first point, which keeps products of coordinates small and precise.
-    triangles = (
-        project_points(shapes, plane)
-        .selectExpr(*ring, "point_no", "struct(easting AS x, northing AS y) AS b")
-        .selectExpr(*ring, f"first(b) {along_ring} AS start", f"lag(b) {along_ring} AS a", "b")
-        .selectExpr("*", f"{turn('start', 'a', 'b')} / 2 AS area")
+    shapes = checkpoint(summarize(usable_shapes(boundaries), ["adm2", "polygons"], shape_id="min(shape_id)"))
+    terms = _outlines(shapes, plane).selectExpr(
+        "layer AS adm2",
+        "(a.x + b.x) / 2 * (b.y - a.y) AS area",
+        "(a.x * a.x + a.x * b.x + b.x * b.x) / 6 * (b.y - a.y) AS x_moment",
+        "(a.y * a.y + a.y * b.y + b.y * b.y) / 6 * (a.x - b.x) AS y_moment",
     )
-    rings = summarize(
-        triangles,
-        ring,
-        area="sum(area)",
-        x_moment="sum(area * (start.x + a.x + b.x) / 3)",
-        y_moment="sum(area * (start.y + a.y + b.y) / 3)",
-    ).selectExpr("*", "signum(area) * IF(ring_no = 1, 1, -1) AS sign")
     municipalities = summarize(
-        rings,
+        terms.unionByName(shapes.drop("polygons"), allowMissingColumns=True),
         ["adm2"],
-        shapes="count_if(polygon_no = 1 AND ring_no = 1)",
-        area_km2="sum(sign * area) / 1e6",
-        easting="try_divide(sum(sign * x_moment), sum(sign * area))",
-        northing="try_divide(sum(sign * y_moment), sum(sign * area))",
+        shapes="count(shape_id)",
+        area_km2=f"coalesce(sum(area), 0) * {(_UNIT / 1000) ** 2}D",
+        easting=f"try_divide(sum(x_moment), sum(area)) * {_UNIT}D",
+        northing=f"try_divide(sum(y_moment), sum(area)) * {_UNIT}D",
     )
     xi, eta = plane.from_plane("easting", "northing")
     lon, lat = plane.from_sphere("xi", "eta")
@@ -146,6 +146,38 @@ def municipality_centroids(boundaries: DataFrame, plane: TransverseMercator = BO
     )
 
 
+def dissolve(boundaries: DataFrame, plane: TransverseMercator = BOGOTA_ZONE) -> dict[str, DataFrame]:
+    """The map of ``municipalities``, each the union of its valid shapes, and the shapes ``left_out`` by verdict.
+
+    A municipality has its outline as ``polygons`` in degrees, and its ``parts``, ``holes``, ``area_km2`` and
+    ``outline_km`` in the plane. Hairline gaps, which open where only one of two neighbours has a vertex, are closed.
+    """
+    checked = checkpoint(check_shapes(boundaries))
+    members, distinct = _judged_once(checked.where("verdict = 'usable'").drop("verdict"))
+    judged = lookup(members, distinct.select("geometry", "verdict"), ["geometry"])
+    flawed = checked.select("verdict").union(judged.select("verdict")).where("verdict NOT IN ('usable', 'valid')")
+    valid = summarize(judged.where("verdict = 'valid'"), ["adm2", "polygons"], shape_id="min(shape_id)")
+
+    def total(term: str) -> str:
+        of_ring = f"aggregate({edges('ring')}, 0D, (part, edge) -> part + {term})"
+        return f"aggregate(flatten(polygons), 0D, (whole, ring) -> whole + {of_ring})"
+
+    municipalities = as_polygons(_outlines(valid, plane), _SLIVER / _UNIT).selectExpr(
+        "layer AS adm2",
+        "bigint(size(polygons)) AS parts",
+        "bigint(size(flatten(polygons)) - size(polygons)) AS holes",
+        f"{total('(edge.a.x + edge.b.x) / 2 * (edge.b.y - edge.a.y)')} * {(_UNIT / 1000) ** 2}D AS area_km2",
+        f"{total('hypot(edge.b.x - edge.a.x, edge.b.y - edge.a.y)')} * {_UNIT / 1000}D AS outline_km",
+        f"{plane.to_degrees(moved('polygons', (f'point.x * {_UNIT}D', f'point.y * {_UNIT}D')))} AS polygons",
+    )
+    return {"municipalities": municipalities, "left_out": summarize(flawed, ["verdict"], shapes="count(*)")}
+
+
+def _outlines(shapes: DataFrame, plane: TransverseMercator) -> DataFrame:
+    placed = shapes.selectExpr("adm2 AS layer", "shape_id", f"{plane.from_degrees('polygons')} AS polygons")
+    return Overlay(placed, _UNIT).outline()
+
+
 def containing_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """For each distinct ``lon`` and ``lat`` inside a usable shape: the lowest ``shape_id`` and its ``adm2``."""
     in_box = "lon BETWEEN min_x AND max_x AND lat BETWEEN min_y AND max_y"
@@ -163,11 +195,10 @@ def nearby_polygons(points: DataFrame, shapes: DataFrame) -> DataFrame:
     polygons = checkpoint(
         shapes.selectExpr("shape_id", "adm2", "explode(polygons) AS polygon")
         .selectExpr("*", *corners)
-        .selectExpr("*", f"{_cell_width('greatest(max_x - min_x, max_y - min_y)', 2)} AS width")
+        .selectExpr("*", f"{cell_width('greatest(max_x - min_x, max_y - min_y)', 2)} AS width")
     )
     # There are only some two thousand powers of two that a double can hold.
-    widths = literals(str(row.width) for row in polygons.select("width").distinct().collect())
+    widths = [row.width for row in polygons.select("width").distinct().collect()]
     places = points.select("lon", "lat").distinct().selectExpr("*", "struct(lon AS x, lat AS y) AS place")
-    places = places.selectExpr("*", f"explode(CAST(array({widths}) AS ARRAY<DOUBLE>)) AS width")
-    probes = _in_cells(places, "place.{axis}", "place.{axis}")
-    return lookup(probes, _in_cells(polygons, "min_{axis}", "max_{axis}"), _CELL, "inner")
+    probes = in_cells(places.selectExpr("*", each_width(widths)), "place.{axis}", "place.{axis}")
+    return lookup(probes, in_cells(polygons, "min_{axis}", "max_{axis}"), CELL, "inner")

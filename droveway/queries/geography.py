@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway.analytics import flows, registry_audits
 from droveway.analytics.places import with_municipalities
 from droveway.operators import boundaries
+from droveway.queries.trial import trial_store
 from droveway.sources.tables import read_boundaries, read_tables
 
 
@@ -13,6 +14,17 @@ def check_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundaries.check_shapes(read_boundaries(spark, data_dir)).drop("polygons")
 
 
+def check_shape_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rings of each usable shape fit together, and with how many other valid shapes it shares area."""
+    return boundaries.check_topology(read_boundaries(spark, data_dir))
+
+
+def dissolve_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the map of municipalities, and give each one's parts, holes, area and length of border."""
+    tables = boundaries.dissolve(read_boundaries(spark, data_dir))
+    return trial_store(spark).save(tables)["municipalities"].drop("polygons")
+
+
 def project_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the usable shapes in the metric plane of EPSG:3116."""
     return boundaries.project_points(boundaries.usable_shapes(read_boundaries(spark, data_dir))).drop("adm2")

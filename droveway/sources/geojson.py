@@ -1,15 +1,22 @@
-"""Locality shapes from GeoJSON, the format in which map servers export a layer."""
+"""Shapes to and from GeoJSON, the format in which map servers export a layer."""
+
+import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from droveway.functions.sql import literal
+from droveway.frames.grouping import summarize
+from droveway.frames.scratch import checkpoint_and_measure
+from droveway.functions.projection import COORDINATE_SYSTEMS, CoordinateSystem
+from droveway.functions.sql import listed, literal
 
 # Coordinates stay JSON text at first, because a MultiPolygon nests them one level deeper than a Polygon.
-_FEATURE = "properties MAP<STRING, STRING>, geometry STRUCT<type: STRING, coordinates: STRING>"
+_FEATURE = "properties MAP<STRING, STRING>, geometry STRUCT<type: STRING, coordinates: STRING, crs: STRING>, crs STRING"
 _POLYGONS = """from_json(
     CASE geometry.type WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']')
                        WHEN 'MultiPolygon' THEN geometry.coordinates END,
     'ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>')"""
+_WGS84 = 4326
 
 
 def read_geojson_boundaries(
@@ -18,27 +25,71 @@ def read_geojson_boundaries(
     adm2_property: str = "cod_mpio",
     adm3_property: str = "adm3",
     feature_per_line: bool = False,
+    id_property: str | None = None,
 ) -> DataFrame:
-    """A ``boundaries`` table from GeoJSON in WGS84. Properties are matched in any letter case.
+    """A ``boundaries`` table in WGS84 degrees from a file or a folder of them. Properties match in any letter case.
+
+    Each file's coordinates are in the system that its ``crs`` declares, and without one in degrees. It is an error if
+    that system is not among the known ones, or if there are features and none has the municipality code.
 
-    A feature collection is parsed by one task per file, so export a large layer with a feature per line. A
-    shape's id is a hash of its feature, and features that are listed twice count once.
+    A feature collection is parsed by one task, so deliver a large layer as several or with a feature per line.
+    Without an ``id_property`` a shape's id is a hash of its feature, and features that are listed twice count once.
     """
     documents = spark.read.schema(f"{_FEATURE}, features ARRAY<STRUCT<{_FEATURE}>>").json(
         path, multiLine=not feature_per_line, mode="FAILFAST"
     )
-    features = documents.selectExpr("inline(coalesce(features, array(struct(properties, geometry))))")
-    points = "transform(ring, point -> struct(get(point, 0) AS x, get(point, 1) AS y))"
-    shapes = features.selectExpr(
-        "xxhash64(to_json(properties), geometry) AS shape_id",
-        f"{_property(adm2_property)} AS adm2",
-        f"{_property(adm3_property)} AS adm3",
-        f"transform({_POLYGONS}, polygon -> transform(polygon, ring -> {points})) AS polygons",
+    features = documents.selectExpr("crs AS of_file", "inline(nvl(features, array(struct(properties, geometry, crs))))")
+    features = features.selectExpr("properties", "geometry", "coalesce(geometry.crs, crs, of_file, 'null') AS crs")
+    features, declared, lacks_code = checkpoint_and_measure(
+        features, "to_json(collect_set(crs))", f"NOT bool_or(nvl(size({_values(adm2_property)}), 0) > 0)"
     )
-    if shapes.where("adm2 IS NOT NULL").isEmpty():
+    if lacks_code:
         raise ValueError(f"No feature in {path} has the municipality code {adm2_property!r}.")
-    return shapes.distinct()
+    systems = {crs: _declared_system(crs, path) for crs in ["null", *json.loads(declared)]}
+    in_degrees = " ".join(f"WHEN {literal(crs)} THEN {system.to_degrees('polygons')}" for crs, system in systems.items())
+    points = "transform(ring, point -> struct(get(point, 0) AS x, get(point, 1) AS y))"
+    shape_id = f"bigint(get({_values(id_property)}, 0))" if id_property else "xxhash64(to_json(properties), geometry)"
+    parsed = features.selectExpr("*", f"transform({_POLYGONS}, rings -> transform(rings, ring -> {points})) AS polygons")
+    return parsed.selectExpr(
+        f"{shape_id} AS shape_id",
+        f"get({_values(adm2_property)}, 0) AS adm2",
+        f"get({_values(adm3_property)}, 0) AS adm3",
+        f"CASE crs {in_degrees} END AS polygons",
+    ).distinct()
+
+
+def write_geojson(shapes: DataFrame, folder: str, epsg: int | None = None, features_per_file: int = 10_000) -> None:
+    """Write ``polygons`` in degrees to a new folder of feature collections; all other columns become properties.
+
+    With an ``epsg`` code the coordinates are converted to that system, and each file declares it. Null polygons give a
+    null geometry. A file is put together by one task and has about ``features_per_file`` features at most.
+    """
+    placed = COORDINATE_SYSTEMS[epsg or _WGS84].from_degrees("polygons")
+    nested = f"transform({placed}, rings -> transform(rings, ring -> transform(ring, point -> array(point.x, point.y))))"
+    geometry = """CASE WHEN nested IS NULL THEN 'null'
+                       WHEN size(nested) = 1 THEN to_json(struct('Polygon' AS type, nested[0] AS coordinates))
+                       ELSE to_json(struct('MultiPolygon' AS type, nested AS coordinates)) END"""
+    properties = f"to_json(struct({listed(shapes.drop('polygons').columns)}), map('ignoreNullFields', 'false'))"
+    feature = f"""concat('{{"type":"Feature","properties":', properties, ',"geometry":', {geometry}, '}}') AS feature"""
+    features = shapes.selectExpr(f"{properties} AS properties", f"{nested} AS nested").selectExpr(feature)
+    features, count = checkpoint_and_measure(features, "count(*)")
+
+    crs = {"crs": {"type": "name", "properties": {"name": f"urn:ogc:def:crs:EPSG::{epsg}"}}} if epsg else {}
+    opening = json.dumps({"type": "FeatureCollection", **crs, "features": []}).removesuffix("]}")
+    collection = f"concat({literal(opening)}, array_join(sort_array(collect_list(feature)), ',\\n'), ']}}')"
+    # With no key there is a collection even if there is no feature.
+    by_file = [f"pmod(hash(feature), {count // features_per_file + 1})"] if count > features_per_file else []
+    summarize(features, by_file, text=collection).select("text").write.option("maxRecordsPerFile", 1).text(folder)
+
+
+def _declared_system(crs: str, path: str) -> CoordinateSystem:
+    if crs == "null" or "CRS84" in crs.upper():
+        return COORDINATE_SYSTEMS[_WGS84]
+    numbers = re.findall(r"\d+", crs) if "EPSG" in crs.upper() else []
+    if not numbers or int(numbers[-1]) not in COORDINATE_SYSTEMS:
+        raise ValueError(f"{path} is in the coordinate system {crs}; known are EPSG {sorted(COORDINATE_SYSTEMS)}.")
+    return COORDINATE_SYSTEMS[int(numbers[-1])]
 
 
-def _property(name: str) -> str:
-    return f"get(map_values(map_filter(properties, (key, value) -> lower(key) = {literal(name.lower())})), 0)"
+def _values(name: str) -> str:
+    return f"map_values(map_filter(properties, (key, value) -> lower(key) = {literal(name.lower())}))"

@@ -2,10 +2,11 @@
 
 import math
 from collections import defaultdict
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 
-from tests.model import values
+from tests.model import graphs, values
 
 RADIUS, FLATTENING = 6378137.0, 1 / 298.257222101
 ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
@@ -76,18 +77,101 @@ def usable(boundaries):
     return [shape | {"adm2": values.integer(shape["adm2"])} for shape in boundaries if verdict(shape) == "usable"]
 
 
+def union_moments(polygons):
+    """Area and first moments of all that some polygon covers, from upright slabs within which no edges meet."""
+    rings = [ring for polygon in polygons for ring in polygon]
+    origin = rings[0][0]
+    a, b = (np.concatenate([ring[ends] for ring in rings]) - origin for ends in (slice(-1), slice(1, None)))
+    with np.errstate(all="ignore"):
+        shares = cross(a[None] - a[:, None], (b - a)[None]) / cross((b - a)[:, None], (b - a)[None])
+        meet = (shares > 0) & (shares < 1) & (shares.T > 0) & (shares.T < 1)
+        borders = np.unique([*a[:, 0], *(a[:, :1] + shares * (b - a)[:, :1])[meet]])
+        slopes = (b - a)[:, 1] / (b - a)[:, 0]
+    middles = (borders[:-1] + borders[1:]) / 2
+    slab, edge = np.nonzero((a[:, 0] < middles[:, None]) != (b[:, 0] < middles[:, None]))
+    xs = np.array([borders[slab], middles[slab], borders[slab + 1]])
+    ys = a[edge, 1] + (xs - a[edge, 0]) * slopes[edge]
+    order = np.lexsort([ys[1], slab])
+    xs, ys = xs[:, order], ys[:, order]
+    ring_nos = np.repeat(range(len(rings)), [len(ring) - 1 for ring in rings])[edge[order]]
+    inside, covered = (np.cumsum(ring_nos == ring_no) % 2 == 1 for ring_no in range(len(rings))), False
+    for polygon in polygons:
+        shell, *holes = (next(inside) for _ in polygon)
+        covered = covered | shell & ~np.any([shell & False, *holes], axis=0)
+    weights = -np.diff(covered.astype(int), prepend=0) * (xs[2] - xs[0]) * np.array([[1], [4], [1]]) / 6
+    area, *moment = ((weights * term).sum() for term in (ys, xs * ys, ys * ys / 2))
+    return np.array([area, *(moment + area * origin)])
+
+
+def shared_area(one, other):
+    """The area that two lists of polygons have in common, or 0 if that is only rounding."""
+    common = union_moments(one)[0] + union_moments(other)[0] - union_moments([*one, *other])[0]
+    return common if common > 1e-13 else 0
+
+
+def topology(polygons):
+    """The verdict on a usable shape, from exact tests of its points and from areas."""
+
+    def on(point, start, end):
+        (px, py), (ax, ay), (bx, by) = point, start, end
+        return min(start, end) <= point <= max(start, end) and (bx - ax) * (py - ay) == (by - ay) * (px - ax)
+
+    def within(inner, outer):
+        return math.isclose(shared_area([[inner]], [[outer]]), area_and_moment(inner)[0], rel_tol=1e-9)
+
+    rings = {(i, j): ring for i, polygon in enumerate(polygons) for j, ring in enumerate(polygon)}
+    exact = {name: [(round(x * 1e9), round(y * 1e9)) for x, y in ring.tolist()] for name, ring in rings.items()}
+    corners = {point for ring in exact.values() for point in ring}
+    paths = {
+        name: [
+            point
+            for start, end in pairwise(ring)
+            for point in sorted((corner for corner in corners if on(corner, start, end)), reverse=start > end)[1:]
+        ]
+        for name, ring in exact.items()
+    }
+    if any(len(set(path)) < len(path) for path in paths.values()):
+        return "self_touching"
+    steps = [frozenset(step) for path in paths.values() for step in pairwise([path[-1], *path])]
+    partly = (
+        shared_area([[a]], [[b]]) and not within(a, b) and not within(b, a) for a, b in combinations(rings.values(), 2)
+    )
+    if len(set(steps)) < len(steps) or any(partly):
+        return "rings_cross"
+    if any(not within(hole, shell) for shell, *holes in polygons for hole in holes):
+        return "hole_outside"
+    if any(within(a, b) for _, *holes in polygons for a, b in permutations(holes, 2)):
+        return "nested_holes"
+    links = [(name, (name[0], *point)) for name, path in paths.items() for point in path]
+    groups = graphs.components(links)
+    if len(links) > len(groups) - len(set(groups.values())):
+        return "split_interior"
+    return "parts_overlap" if any(shared_area([a], [b]) for a, b in combinations(polygons, 2)) else "valid"
+
+
+def checked_topology(boundaries):
+    """Id, verdict and number of overlapping shapes for each usable shape."""
+    found = {shape["shape_id"]: [list(map(points, rings)) for rings in shape["polygons"]] for shape in usable(boundaries)}
+    verdicts = {shape_id: topology(polygons) for shape_id, polygons in found.items()}
+    counts = {shape_id: 0 for shape_id in found if verdicts[shape_id] == "valid"}
+    valid, corners = list(counts), [np.concatenate([shell for shell, *_ in found[shape_id]]) for shape_id in counts]
+    low, high = (np.array([end(each, axis=0) for each in corners]) for end in (np.min, np.max))
+    reaches = (low[:, None] < high).all(axis=2)
+    for one, other in np.argwhere(np.triu(reaches & reaches.T, 1)):
+        if shared_area(found[valid[one]], found[valid[other]]):
+            counts[valid[one]] += 1
+            counts[valid[other]] += 1
+    return [(shape_id, verdicts[shape_id], counts.get(shape_id)) for shape_id in found]
+
+
 def centroids(boundaries):
     distinct = defaultdict(dict)
     for shape in usable(boundaries):
         distinct[shape["adm2"]][repr(shape["polygons"])] = shape["polygons"]
     found = {}
     for adm2, shapes in distinct.items():
-        area, *moment = sum(
-            (-1 if ring_no else 1) * area_and_moment(project(*points(ring).T))
-            for polygons in shapes.values()
-            for polygon in polygons
-            for ring_no, ring in enumerate(polygon)
-        )
+        placed = [[project(*points(ring).T) for ring in rings] for polygons in shapes.values() for rings in polygons]
+        area, *moment = union_moments(placed)
         lon, lat = unproject(np.array(moment) / area)
         found[adm2] = {"adm2": adm2, "shapes": len(shapes), "area_km2": float(area) / 1e6, "lat": lat, "lon": lon}
     return found
