@@ -16,8 +16,9 @@ from droveway.functions.livestock import site_of, sum_of_heads
 
 _SITE, _VIA = ["move_year", "site"], ["move_year", "via"]
 
-# A sender with at most this many senders of its own is replaced by them, which adds few links.
-_NARROW = 4
+# A sender with at most this many senders of its own is replaced by them, which adds few links. So is
+# one that gets more than this share from other senders, however many they are.
+_NARROW, _MOSTLY_SECOND_HAND = 4, 0.8
 _STEPS_PER_CHECKPOINT = 6
 
 
@@ -27,7 +28,8 @@ def slaughter_origins(
     """Per year, slaughterhouse and municipality: the ``heads`` that stem from there, and how many came directly.
 
     The municipality is null for farms that have none and for enterprises that no chain from a farm reaches.
-    Iteration ends when several steps together have changed no part of a mix by more than ``tolerance`` of its size.
+    Iteration ends when no new part appears, and the share that is not yet traced back is nowhere more than
+    ``tolerance`` times the smallest part. That bounds the relative error of every part.
     """
     lots = checkpoint(_lots(movements, farms, admin_units))
     senders = lots.where("via IS NOT NULL").select(_VIA).distinct().toDF(*_SITE)
@@ -64,57 +66,65 @@ def _lots(movements: DataFrame, farms: DataFrame, admin_units: DataFrame) -> Dat
 
 
 def _of_known_origin(arrivals: DataFrame, senders: DataFrame) -> DataFrame:
-    """The arrivals at senders, where one that no farm reaches instead gets all its animals from nowhere known."""
-    unreached = as_parquet(senders.join(arrivals.where("via IS NULL"), _SITE, "left_anti"))
+    """The arrivals at senders, where one that no farm reaches instead gets all its animals from nowhere known.
+
+    Besides its senders, a site watches one site that lies twice as ``far`` upstream with every pass.
+    """
+    sources = summarize(arrivals, _SITE, far="min(via)", has_farms="bool_or(via IS NULL)")
+    unreached = senders.join(sources, _SITE, "left").where("has_farms IS NOT TRUE")
+    unreached = as_parquet(unreached.selectExpr(*_SITE, "coalesce(far, site) AS far"))
     before, remaining = None, unreached.count()
     while remaining not in (0, before):
         from_reached = lookup(arrivals.where("via IS NOT NULL"), unreached.toDF(*_VIA), _VIA, "left_anti")
-        unreached = as_parquet(unreached.join(from_reached, _SITE, "left_anti"))
+        watching = lookup(unreached, unreached.toDF("move_year", "far", "further"), ["move_year", "far"], "inner")
+        unreached = as_parquet(watching.join(from_reached, _SITE, "left_anti").selectExpr(*_SITE, "further AS far"))
         before, remaining = remaining, unreached.count()
-    unknown = unreached.selectExpr("*", "1D AS share")
+    unknown = unreached.selectExpr(*_SITE, "1D AS share")
     return lookup(arrivals, unreached, _SITE, "left_anti").unionByName(unknown, allowMissingColumns=True)
 
 
 def _short_cut(arrivals: DataFrame) -> DataFrame:
-    """Each sender's shares by source, with narrow senders replaced by their own sources while they pass much on.
+    """Each sender's shares by source, with slow senders replaced by their own sources while they pass much on.
 
     Every pass halves the chains. What a site gets back from itself has its own mix, and so can be left out.
     """
     source = [*_SITE, "via", "adm2_id"]
     while True:
         merged = summarize(arrivals.where("NOT via <=> site"), source, share="sum(share)")
-        totals = summarize(merged, _SITE, total="sum(share)", narrow=f"count(via) <= {_NARROW}")
-        shares = as_parquet(lookup(merged, totals, _SITE).selectExpr(*source, "share / total AS share", "narrow"))
-        sources = shares.where("narrow").toDF(*_VIA, "next_via", "next_adm2_id", "next_share", "replaced")
+        slow = f"count(via) <= {_NARROW} OR sum(IF(via IS NULL, 0, share)) > {_MOSTLY_SECOND_HAND} * sum(share)"
+        totals = summarize(merged, _SITE, total="sum(share)", slow=slow)
+        shares = as_parquet(lookup(merged, totals, _SITE).selectExpr(*source, "share / total AS share", "slow"))
+        sources = shares.where("slow").toDF(*_VIA, "next_via", "next_adm2_id", "next_share", "replaced")
         links = lookup(shares.where("via IS NOT NULL"), sources, _VIA)
         second_hand = summarize(links.where("next_via IS NOT NULL"), _SITE, share="sum(share * next_share)")
         if second_hand.where("share > 0.25").isEmpty():
             return shares
         replaced = links.selectExpr(
-            *_SITE, "IF(replaced, next_via, via)", "next_adm2_id", "share * coalesce(next_share, 1)", "narrow"
+            *_SITE, "IF(replaced, next_via, via)", "next_adm2_id", "share * coalesce(next_share, 1)", "slow"
         )
         arrivals = shares.where("via IS NULL").union(replaced)
 
 
 def _solve(shares: DataFrame, tolerance: float) -> DataFrame:
-    """Each sender's ``share`` by ``adm2_id``: what it got from farms, plus its senders' mixes in proportion."""
-    part = [*_SITE, "adm2_id"]
-    from_farms = shares.where("via IS NULL").select(*part, "share")
+    """Each sender's ``share`` by ``adm2_id``: what it got from farms, plus its senders' mixes in proportion.
+
+    The share that is not ``traced`` back yet is passed along like any other, and dwindles with every step.
+    """
+    part = [*_SITE, "adm2_id", "traced"]
+    from_farms = shares.where("via IS NULL").selectExpr(*part[:-1], "true AS traced", "share")
     links, size = checkpoint_and_size(shares.where("via IS NOT NULL").selectExpr(*_SITE, "via", "share AS weight"))
 
     def contributions(mixes: DataFrame) -> DataFrame:
-        sent = mixes.selectExpr("move_year", "site AS via", "adm2_id", "share")
+        sent = mixes.selectExpr("move_year", "site AS via", "adm2_id", "traced", "share")
         passed_on = lookup(sent, links, _VIA, "inner", table_bytes=size)
         return from_farms.union(passed_on.selectExpr(*part, "share * weight"))
 
-    mixes, change = from_farms, 1.0
-    while change > tolerance:
-        before = mixes.selectExpr(*part, "0D AS share", "share AS before")
-        for _ in range(_STEPS_PER_CHECKPOINT - 1):
+    mixes, parts_before = from_farms.union(links.selectExpr(*_SITE, "NULL", "false", "weight")), None
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
             mixes = summarize(contributions(mixes), part, share="sum(share)")
-        both = before.unionByName(contributions(mixes), allowMissingColumns=True)
-        mixes, change = checkpoint_and_measure(
-            summarize(both, part, share="sum(share)", before="coalesce(sum(before), 0)"),
-            "coalesce(max(try_divide(share - before, share)), 0D)",
-        )
-    return mixes.select(*part, "share")
+        too_open = f"max(IF(traced, 0, share)) > {tolerance}D * min(IF(traced, share, 1))"
+        mixes, parts, is_open = checkpoint_and_measure(mixes.where("share > 1e-300"), "count_if(traced)", too_open)
+        if parts == parts_before and not is_open:
+            return mixes.where("traced").drop("traced")
+        parts_before = parts

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from droveway.analytics import communities, flows, networks, origins, suppliers, tracing
+from droveway.analytics import communities, contact_chains, flows, networks, origins, suppliers, tracing
 from droveway.analytics.places import with_municipalities
 from droveway.sources.tables import read_table, read_tables
 
@@ -60,6 +60,11 @@ def trace_back_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.trace_back(movements, tracing.busiest_slaughterhouse(movements))
 
 
+def contact_chain_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and site, about how many sites lie upstream and downstream of it along chains of movements."""
+    return contact_chains.contact_chain_sizes(read_table(spark, data_dir, "movements"))
+
+
 def farm_trade_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks within which farms exchanged animals in each year."""
     return networks.farm_networks(read_table(spark, data_dir, "movements"))

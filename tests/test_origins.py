@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 
+from droveway.analytics import origins
 from droveway.queries import trade
 from tests import examples
 from tests.model import data, values
@@ -25,6 +27,22 @@ def test_mixes_pass_through_chains_and_circles(spark, tmp_path):
     assert_rows(trade.slaughter_origins(spark, folder), [*expected, (2023, 9999, None, 4.0, 0)], tolerance=1e-6)
 
 
+def test_a_dense_circle_behind_a_long_chain_takes_few_passes(spark, tmp_path, monkeypatch):
+    fairs = [(1, 9001, 1), (2, 9002, 3), *((*pair, 10_000) for pair in permutations(range(9001, 9007), 2))]
+    chain = [(9006, 9010, 8), *((site, site + 1, 8) for site in range(9010, 9070)), (9070, 9999, 8)]
+    rows = examples.movements(*((origin, dest, date(2024, 5, 5), heads) for origin, dest, heads in fairs + chain))
+    rows = [row if row["dest_enterprise_id"] == 9999 else row | {"dest_type": "CATTLE_FAIR"} for row in rows]
+    folder = examples.data_folder(tmp_path, movements=rows, farms=[examples.farm(1, 111), examples.farm(2, 122)])
+    passes = []
+    for name in ("as_parquet", "checkpoint_and_measure"):
+        save = getattr(origins, name)
+        monkeypatch.setattr(origins, name, lambda *arguments, save=save: passes.append(1) or save(*arguments))
+    first, second = 1 / 60_001, 3 / 60_003
+    expected = [(2024, 9999, home, 8 * weight / (first + second), 0) for home, weight in ((11, first), (12, second))]
+    assert_rows(trade.slaughter_origins(spark, folder), expected, tolerance=1e-6)
+    assert len(passes) < 48
+
+
 def mixes(arrivals: dict, homes: list) -> dict:
     """Each sender's share by home, from the ``{(sender or None, home): heads}`` that it received."""
     reached = set()
