@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from droveway.plans.run import STAGES, Run
+from droveway.plans.run import STAGES, Run, select_stages
 from droveway.session import get_session
 from droveway.sources.registry import Registry
 from droveway.vocabulary import SOURCES
@@ -46,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         encoding=arguments.encoding,
         feeds_dir=arguments.feeds,
     )
-    loaded = run.execute(arguments.stages, arguments.from_stage)
+    stages = select_stages(arguments.stages, arguments.from_stage)
+    if 5 in stages:
+        run.registry.ensure_indexes()
+    loaded = run.execute(stages)
     if loaded:
         loaded.movements.outcomes.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
         if arguments.account:

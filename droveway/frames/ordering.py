@@ -5,7 +5,7 @@ cut the order of arrival into ranges, work within each range, and carry one summ
 Spark warns about the window here that has no partition key, but it sees only one short row per file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -58,6 +58,16 @@ def number_rows(rows: DataFrame, name: str, first: int = 1) -> tuple[DataFrame,
     return placed.selectExpr("* EXCEPT (_place)", f"{number} AS {name}"), count
 
 
+def consecutive_ranges(table: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
+    """At most ``count`` parts of about equal size, by ascending ``order``, that together are the whole table."""
+    shares = ", ".join(f"{part / count}D" for part in range(1, count + 1))
+    ends = table.selectExpr(f"percentile_approx({order}, array({shares}))").first()[0] or []
+    for end in sorted(set(ends))[:-1]:
+        yield table.where(f"{order} <= {end}")
+        table = table.where(f"{order} > {end}")
+    yield table
+
+
 def with_previous(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: the columns of the key's preceding row in ``row_id`` order, null for its first."""
     values = f"struct({listed(columns)})"

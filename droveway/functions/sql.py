@@ -30,6 +30,11 @@ def text_array(columns: Iterable[str]) -> str:
     return f"CAST(array({cells}) AS ARRAY<STRING>)"
 
 
+def ids_as_text(column: str) -> str:
+    """An aggregate: a group's numbers in ascending order, comma-separated."""
+    return f"array_join(CAST(sort_array(collect_list({column})) AS ARRAY<STRING>), ',')"
+
+
 def matches(value: str, pattern: str) -> str:
     """Whether the Java regular expression is found in the value."""
     return f"({value} RLIKE {literal(pattern)})"

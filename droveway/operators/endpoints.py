@@ -40,6 +40,17 @@ def site_index(farms: DataFrame, enterprises: DataFrame) -> DataFrame:
     return farm_codes.union(enterprise_codes).toDF("site_type", "code", "site_id", "matched_by").dropna()
 
 
+def named_codes(movements: DataFrame, entity: str) -> DataFrame:
+    """Every ``code`` by which parsed movements name a ``farm``, or an ``enterprise``."""
+    codes = (
+        f"IF(({side}_type = 'FARM') = {entity == 'farm'}, {side}_{code}, NULL)"
+        for side in SIDES
+        for code in _CAN_MATCH
+        if f"{side}_{code}" in movements.columns
+    )
+    return movements.selectExpr(f"explode(array({', '.join(codes)})) AS code")
+
+
 def resolve_sites(movements: DataFrame, farms: DataFrame, enterprises: DataFrame) -> DataFrame:
     """Add ``origin_site``, ``dest_site`` and how each was matched to parsed movements.
 

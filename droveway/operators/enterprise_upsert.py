@@ -21,12 +21,10 @@ from droveway.functions.sql import all_that_apply, first_that_applies, listed, l
 from droveway.functions.text import clean_text
 from droveway.operators.identifiers import enterprise_index, place_index
 from droveway.operators.matching import SiteKeys, gained_identifiers, place_rows, with_gains
-from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log
-from droveway.schemas import ENTERPRISE_FEED, LONG, TEXT, schema
+from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log, with_stored_values
+from droveway.schemas import ENTERPRISE_FEED
 from droveway.vocabulary import DIRECTORY_TYPES, ENTERPRISE_ID_COLUMNS, VALUE_CHAIN
 
-INDEX = schema(site_type=TEXT, kind=TEXT, code=TEXT, enterprise_id=LONG)
-
 # The values that a row overwrites, as they read from a stored enterprise: NaN is a missing coordinate.
 VALUES = {
     "site_type": "site_type",
@@ -126,15 +124,15 @@ def with_outcome(placed: DataFrame, enterprises: DataFrame, holdings: DataFrame
 
 
 def next_enterprises(enterprises: DataFrame, applied: DataFrame, now: datetime) -> DataFrame:
-    """All enterprises with the values of their last row, if they have one."""
+    """The enterprises that rows reached, with the values of their last row."""
     touched = summarize(applied, ["enterprise_id"], latest=f"max_by(struct({listed(VALUES)}), row_id)", **SITE_HISTORY)
     overwritten = (column for column in enterprises.columns if column in VALUES)
-    return enterprises.join(touched, "enterprise_id", "full").selectExpr(
+    return with_stored_values(touched, enterprises, "enterprise_id").selectExpr(
         "enterprise_id",
         *(f"IF(latest IS NULL, {column}, latest.{column}) AS {column}" for column in overwritten),
         "coalesce(first_identifiers, ext_ids) AS ext_ids",
         f"IF(created_by IS NULL, value_chain, {literal(VALUE_CHAIN)}) AS value_chain",
         f"{next_log(now)} AS log",
         "created_by",
-        "coalesce(changed, false) AS changed",
+        "changed",
     )

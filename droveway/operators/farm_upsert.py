@@ -17,12 +17,11 @@ from droveway.functions.numbers import clean_id, integer_code
 from droveway.functions.sql import first_that_applies, listed, literal
 from droveway.operators.identifiers import farm_index, place_index
 from droveway.operators.matching import SiteKeys, gained_identifiers, place_rows, with_gains
-from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log, reached_sites
-from droveway.schemas import FARM_FEED, LONG, TEXT, schema
+from droveway.operators.upsert import SITE_HISTORY, Upsert, next_log, with_stored_values
+from droveway.schemas import FARM_FEED
 from droveway.vocabulary import FARM_ID_COLUMNS, VALUE_CHAIN
 
 KEYS = SiteKeys("farm_id", FARM_ID_COLUMNS)
-INDEX = schema(kind=TEXT, code=TEXT, farm_id=LONG, created_by=LONG)
 
 _CODES = tuple(FARM_ID_COLUMNS.values())
 
@@ -36,19 +35,15 @@ def upsert_farms(
     first_id: int,
     source: str,
     now: datetime,
-    index: DataFrame | None = None,
-    reached_only: bool = False,
+    findable: DataFrame | None = None,
 ) -> Upsert:
     """Merge the feed into ``farms``, whose identifiers are those of ``holdings``.
 
-    New farms get ids from ``first_id`` on, in order of creation. ``index`` replaces the index of the holdings, for
-    a run that is continued in several batches. With ``reached_only`` the result leaves out the farms that no row
-    reaches.
+    New farms get ids from ``first_id`` on, in order of creation. A run that is continued in several batches names
+    the holdings by which farms are ``findable``, leaving out those that its earlier batches merely added.
     """
-    index = stored_index(holdings) if index is None else index
+    index = farm_index(holdings if findable is None else findable).drop("holders")
     placed, rejected, all_created = place_rows(_checked_rows(feed, admin_units), index, KEYS, first_id)
-    if reached_only:
-        farms = reached_sites(farms, placed, "farm_id")
     if all_created:
         # The usual case after reconciliation: every row is a new farm, so none has to be compared with anything.
         applied = with_gains(placed, placed, None, KEYS).selectExpr("*", "'created' AS outcome")
@@ -61,11 +56,6 @@ def upsert_farms(
     )
 
 
-def stored_index(holdings: DataFrame) -> DataFrame:
-    """The index with which a run starts."""
-    return farm_index(holdings).drop("holders")
-
-
 def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
     rows = conform(feed, FARM_FEED).selectExpr("row_id", "source_file", *_CODES, f"{integer_code('adm3')} AS adm3_code")
     located = lookup(clean_columns(rows, _CODES, clean_id), place_index(admin_units, 3), ["adm3_code"])
@@ -90,7 +80,7 @@ def _with_outcome(placed: DataFrame, farms: DataFrame, holdings: DataFrame) -> D
 
 def _next_farms(farms: DataFrame, applied: DataFrame, source: str, now: datetime) -> DataFrame:
     touched = summarize(applied, ["farm_id"], last_adm3_id="max_by(adm3_id, row_id)", **SITE_HISTORY)
-    return farms.join(touched, "farm_id", "full").selectExpr(
+    return with_stored_values(touched, farms, "farm_id").selectExpr(
         "farm_id",
         "coalesce(last_adm3_id, adm3_id) AS adm3_id",
         "coalesce(first_identifiers, ext_ids) AS ext_ids",
@@ -98,5 +88,5 @@ def _next_farms(farms: DataFrame, applied: DataFrame, source: str, now: datetime
         f"IF(created_by IS NULL, value_chain, {literal(VALUE_CHAIN)}) AS value_chain",
         f"{next_log(now)} AS log",
         "created_by",
-        "coalesce(changed, false) AS changed",
+        "changed",
     )

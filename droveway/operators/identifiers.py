@@ -1,13 +1,13 @@
 """Indexes from external identifiers and place codes to registry ids. Each has one row per key."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from droveway.frames.columns import clean_columns, with_columns
+from droveway.frames.columns import clean_columns, tidy_name, with_columns
 from droveway.frames.grouping import summarize
 from droveway.functions.numbers import clean_id, integer_code
-from droveway.functions.sql import literal
+from droveway.functions.sql import literal, text_array
 from droveway.vocabulary import ENTERPRISE_TYPES
 
 
@@ -17,6 +17,13 @@ def fed_identifiers(columns: Mapping[str, str]) -> str:
     return f"array({', '.join(entries)})"
 
 
+def fed_codes(feed: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Every clean ``code`` in those of the columns that the feed has: what it will ask an index for."""
+    wanted = set(columns)
+    cells = text_array(column for column in feed.columns if tidy_name(column) in wanted)
+    return clean_columns(feed.selectExpr(f"explode({cells}) AS code"), ["code"], clean_id)
+
+
 def identifier_list(ext_ids: str = "ext_ids") -> str:
     """A stored site's distinct identifiers as sorted ``KIND:code`` texts."""
     texts = f"transform({ext_ids}, entry -> concat(entry.kind, ':', {clean_id('entry.code')}))"
@@ -42,6 +49,11 @@ def held_identifiers(sites: DataFrame, *columns: str) -> DataFrame:
     return clean_columns(entries, ["code"], clean_id).where("kind IS NOT NULL AND code IS NOT NULL")
 
 
+def as_holdings(identifiers: DataFrame, site_id: str) -> DataFrame:
+    """Rows with a ``kind`` and a ``code``, in the form of sites that each hold that one identifier."""
+    return identifiers.selectExpr(site_id, "array(struct(kind, code)) AS ext_ids")
+
+
 def farm_index(farms: DataFrame) -> DataFrame:
     """The farm that each identifier resolves to, the newest if several hold it, and how many do."""
     held = held_identifiers(farms, "farm_id")

@@ -75,12 +75,6 @@ def place_rows(checked: DataFrame, index: DataFrame, keys: SiteKeys, first_id: i
     return Placement(checkpoint(placed), rejected, all_created=False)
 
 
-def index_entries(placed: DataFrame, keys: SiteKeys) -> DataFrame:
-    """What the rows that created a site add to the index, with ``created_by``."""
-    creating = placed.where("row_id = created_by")
-    return creating.selectExpr(*keys.scope, f"inline({keys.given})", keys.site_id, "created_by")
-
-
 def with_gains(rows: DataFrame, placed: DataFrame, holdings: DataFrame | None, keys: SiteKeys) -> DataFrame:
     """Add ``gained`` to rows made from ``placed``: the identifiers that each is the first to bring its site, or null.
 

@@ -50,8 +50,15 @@ def judge_movements(
     period that the row's file covers; permit numbers are reused over the years. With ``any_date`` the id
     alone decides. Any other row gets the first check it fails, or is ``inserted``.
     """
+    return judge_parsed(parse_feed(feed), farms, enterprises, stored, any_date)
+
+
+def judge_parsed(
+    parsed: DataFrame, farms: DataFrame, enterprises: DataFrame, stored: DataFrame, any_date: bool = False
+) -> DataFrame:
+    """``judge_movements`` for a feed that has been parsed already."""
     problem = f"{first_that_applies(_PROBLEMS)} AS problem"
-    resolved = resolve_sites(parse_feed(feed), farms, enterprises)
+    resolved = resolve_sites(parsed, farms, enterprises)
     checked = resolved.selectExpr("row_id", "source_file", *_VALUES, problem)
     checked, size = checkpoint_and_measure(checked, size_in_bytes(checked.select("permit_id")))
     if size <= BROADCAST_BYTES:

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import attach
 
 IS_REJECTED = "outcome NOT IN ('created', 'updated', 'unchanged')"
 
@@ -21,7 +20,7 @@ SITE_HISTORY = {
 class Upsert(NamedTuple):
     """The result of merging a feed into a registry table.
 
-    ``outcomes`` has a row per feed row. ``sites`` is the whole next table, with two more columns:
+    ``outcomes`` has a row per feed row. ``sites`` has the sites that rows reached, with two more columns:
     ``created_by``, the ``row_id`` that created the site if it is new, and ``changed``. ``gained`` has a row per
     identifier that an update added, which ``sites`` leaves out; it is None if the feed could not add any.
     """
@@ -31,9 +30,11 @@ class Upsert(NamedTuple):
     gained: DataFrame | None
 
 
-def reached_sites(sites: DataFrame, placed: DataFrame, site_id: str) -> DataFrame:
-    """The stored sites that some row was placed at. For a small feed the others are dropped at the scan."""
-    return attach(sites, placed.select(site_id).distinct(), [site_id], "left_semi")
+def with_stored_values(touched: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
+    """Add its stored values to the history of each site. Finding none for a site that is not new is an error."""
+    failure = f"raise_error(concat('The index names the site ', {site_id}, ', which is not registered.'))"
+    joined = touched.join(sites.selectExpr("*", "true AS is_stored"), site_id, "left")
+    return joined.where(f"IF(is_stored OR created_by IS NOT NULL, true, {failure})")
 
 
 def new_log(now: datetime) -> str:

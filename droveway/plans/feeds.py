@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from droveway import schemas
 from droveway.frames.columns import conform
+from droveway.frames.digest import file_digests
 from droveway.frames.grouping import summarize
 from droveway.frames.ordering import FileOrder
 from droveway.sources.csv_feeds import FeedFiles, read_feed_lines
@@ -25,6 +26,10 @@ class Feeds(NamedTuple):
     enterprises: DataFrame
     movements: DataFrame
 
+    def site_digests(self) -> DataFrame:
+        """A digest of each file of farms or enterprises: all that reconciliation takes from the feeds."""
+        return file_digests(self.farms).union(file_digests(self.enterprises))
+
 
 def read_feeds(spark: SparkSession, folder: str, reports: Store) -> Feeds:
     """Feeds that were prepared elsewhere: the folder's three feed tables, or else its CSV files."""

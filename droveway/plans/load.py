@@ -7,20 +7,23 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from droveway import schemas
+from droveway.frames.columns import empty_table
 from droveway.frames.scratch import checkpoint
 from droveway.functions.sql import literal
 from droveway.operators import movement_load
+from droveway.operators.endpoints import named_codes
 from droveway.operators.enterprise_upsert import upsert_enterprises
 from droveway.operators.farm_upsert import upsert_farms
+from droveway.operators.identifiers import fed_codes
+from droveway.operators.movement_feed import parse_feed
 from droveway.operators.movement_load import IS_ERROR, rejected_rows
 from droveway.operators.upsert import IS_REJECTED, Upsert, new_log, upsert_report
 from droveway.session import concurrently
-from droveway.sources.registry import Registry, movement_output, next_id, site_outputs
+from droveway.sources.registry import ENTITIES, Registry, next_id
 from droveway.sources.store import Output, Outputs, Store
-from droveway.vocabulary import DEFAULT_SOURCE
+from droveway.vocabulary import DEFAULT_SOURCE, ENTERPRISE_ID_COLUMNS, FARM_ID_COLUMNS
 
 
 class MovementLoad(NamedTuple):
@@ -50,7 +53,8 @@ class Loader:
     """Loads feeds from one source into a registry, and saves rejected rows and summaries in ``reports``.
 
     With a ``label``, each step of a load is published under it. A load that was stopped can then be started again
-    with the same label and feeds, and ends with the tables that it would have saved without the stop.
+    with the same label and feeds, and ends with the tables that it would have saved without the stop. The digests
+    of the ``delivery``, if they are given, are saved with the summary.
     """
 
     def __init__(
@@ -60,12 +64,14 @@ class Loader:
         source: str = DEFAULT_SOURCE,
         now: datetime | None = None,
         label: str = "",
+        delivery: DataFrame | None = None,
     ):
         self.registry = registry
         self.reports = reports
         self.source = source
         self.now = now or datetime.now(UTC)
         self.label = label
+        self._provenance = {} if delivery is None else {"delivery": delivery}
         self._sites_label = label and f"{label}-sites"
 
     def load(
@@ -82,61 +88,53 @@ class Loader:
         return RegistryLoad(sites, self.save_movements(movements, companions=companions))
 
     def save_sites(self, farms: DataFrame | None = None, enterprises: DataFrame | None = None) -> dict[str, Upsert]:
-        """Merge either feed, or both side by side, and publish the next registry tables together."""
+        """Merge either feed, or both side by side, and publish the sites that they create or change together.
+
+        In the result, ``sites`` is the whole table as it then stands.
+        """
         feeds = {entity: feed for entity, feed in (("farm", farms), ("enterprise", enterprises)) if feed is not None}
         if not feeds:
             return {}
         upserts = self.merge_sites(farms, enterprises)
-        reports, tables = {}, {}
+        reports, tables, before = {}, {}, {entity: self.registry.sites(entity) for entity in feeds}
         for entity, (outcomes, sites, gained) in upserts.items():
             rejected = rejected_rows(feeds[entity], outcomes.where(IS_REJECTED))
             reports[f"rejected_{entity}s"] = Output(rejected, skip_if_empty=True)
             reports[f"{entity}_report"] = upsert_report(outcomes, entity)
-            tables |= site_outputs(entity, sites, gained)
+            tables |= self.registry.site_revision(entity, sites, gained)
         saved = self._save_reported(tables, reports, self._sites_label)
-        return {
-            entity: upsert._replace(sites=saved[f"{entity}s"], gained=saved.get(f"{entity}_identifiers"))
-            for entity, upsert in upserts.items()
-        }
+
+        def whole_table(entity: str) -> DataFrame:
+            revised = saved[f"{entity}s"].where(f"revision = {self.registry.revision(entity)}").drop("revision")
+            others = before[entity].join(revised, f"{entity}_id", "left_anti").selectExpr("*", "false AS changed")
+            return revised.unionByName(others, allowMissingColumns=True)
+
+        return {entity: upsert._replace(sites=whole_table(entity)) for entity, upsert in upserts.items()}
 
     def merge_sites(self, farms: DataFrame | None = None, enterprises: DataFrame | None = None) -> dict[str, Upsert]:
         """What ``save_sites`` would do, without changing the registry."""
         registry, first_id, jobs = self.registry, self.registry.next_site_id(), {}
+
+        def merge_farms() -> Upsert:
+            stored = *registry.holders("farm", fed_codes(farms, FARM_ID_COLUMNS.values())), registry.admin_units
+            return upsert_farms(farms, *stored, first_id=first_id, source=self.source, now=self.now)
+
+        def merge_enterprises() -> Upsert:
+            stored = registry.holders("enterprise", fed_codes(enterprises, ENTERPRISE_ID_COLUMNS.values()))
+            # An id is set aside for every farm row, so that enterprises need not wait to learn how many are used.
+            after_farms = first_id + (0 if farms is None else farms.count())
+            return upsert_enterprises(enterprises, *stored, registry.admin_units, first_id=after_farms, now=self.now)
+
         if farms is not None:
-            jobs["farm"] = partial(
-                upsert_farms,
-                farms,
-                registry.sites("farm"),
-                registry.holdings("farm"),
-                registry.admin_units,
-                first_id=first_id,
-                source=self.source,
-                now=self.now,
-            )
+            jobs["farm"] = merge_farms
         if enterprises is not None:
-            # An id is set aside for every farm row, so that enterprises need not wait to learn how many are used.
-            first_id += 0 if farms is None else farms.count()
-            jobs["enterprise"] = partial(
-                upsert_enterprises,
-                enterprises,
-                registry.sites("enterprise"),
-                registry.holdings("enterprise"),
-                registry.admin_units,
-                first_id=first_id,
-                now=self.now,
-            )
+            jobs["enterprise"] = merge_enterprises
         return dict(zip(jobs, concurrently(registry.spark, *jobs.values())))
 
     def judge_movements(self, feed: DataFrame, any_date: bool = False) -> MovementLoad:
         """Judge a feed against the registry as it stands. Only the source is registered, if it is new."""
-        registry = self.registry
-        stored = registry.holdings("farm"), registry.holdings("enterprise"), registry.yearly_movements
-        outcomes, source_id, first_id = concurrently(
-            registry.spark,
-            lambda: checkpoint(movement_load.judge_movements(feed, *stored, any_date)),
-            self.register_source,
-            registry.next_movement_id,
-        )
+        jobs = partial(self._outcomes, feed, any_date), self.register_source, self.registry.next_movement_id
+        outcomes, source_id, first_id = concurrently(self.registry.spark, *jobs)
         records = movement_load.movement_records(feed, outcomes, source_id, first_id)
         return MovementLoad(outcomes, records, rejected_rows(feed, outcomes.where(IS_ERROR)))
 
@@ -149,8 +147,8 @@ class Loader:
         """
         load = self.judge_movements(feed, any_date)
         reports = {"rejected_movements": Output(load.rejected, skip_if_empty=True), "load_summary": load.summary}
-        tables = {"movements": movement_output(load.records), **(companions(load) if companions else {})}
-        self._save_reported(tables, reports, self.label)
+        tables = {**self.registry.movement_addition(load.records), **(companions(load) if companions else {})}
+        self._save_reported(tables, reports | self._provenance, self.label)
         return load
 
     def save_first_movements(self, feed: DataFrame, share: float) -> None:
@@ -164,9 +162,11 @@ class Loader:
         stop_at = self.registry.next_movement_id() + math.floor(share * inserted)
         self.registry.append_movements(load.records.where(f"movement_id < {stop_at}"))
 
-    def rejected_movements(self, feed_schema: StructType = schemas.MOVEMENT_FEED) -> DataFrame:
-        """The error rows of the latest load. They are a feed: pass them to ``save_movements`` to retry."""
-        return self.reports.latest("rejected_movements", schemas.extended(feed_schema, outcome=schemas.TEXT))
+    def rejected_movements(self) -> DataFrame:
+        """The error rows of the latest load, with all their columns. To retry, pass them to ``save_movements``."""
+        if self.reports.holds("rejected_movements"):
+            return self.reports.latest("rejected_movements")
+        return empty_table(self.registry.spark, schemas.extended(schemas.MOVEMENT_FEED, outcome=schemas.TEXT))
 
     def register_source(self) -> int:
         """The source's id, the oldest if its name was entered twice. An unknown source is added."""
@@ -178,6 +178,14 @@ class Loader:
             self.registry.changes.save({"data_sources": sources.union(entry)})
         return source_id
 
+    def _outcomes(self, feed: DataFrame, any_date: bool) -> DataFrame:
+        registry, parsed = self.registry, parse_feed(feed).drop("heads")
+        if registry.is_indexed:
+            parsed = checkpoint(parsed)
+        sites = (partial(registry.holdings, entity, named_codes(parsed, entity)) for entity in ENTITIES)
+        stored = concurrently(registry.spark, *sites, partial(registry.stored_permits, parsed.select("permit_id")))
+        return checkpoint(movement_load.judge_parsed(parsed, *stored, any_date))
+
     def _save_reported(self, tables: Outputs, reports: Outputs, label: str) -> dict[str, DataFrame]:
         """Write a change of the registry and its reports side by side; publish the reports and then the change.
 

@@ -1,7 +1,8 @@
 """Stages 1 to 3, which treat each delivered file on its own: ingest, quality control and curation.
 
 Each returns its saved tables by name. Tables are filed by file year, and a rerun replaces the years it covers. The
-list of delivered ``files`` is passed from stage to stage, so a year is covered even if none of its permits survives.
+``delivery``, a digest of each file, is passed on and saved by every stage. It says which contents the stage's tables
+stem from, and makes a year covered even if none of its permits survives.
 """
 
 import logging
@@ -31,15 +32,15 @@ def filed_by_year(table: DataFrame) -> Output:
 
 
 def ingest(lines: DataFrame, store: Store, encoding: str = "UTF-8", label: str = "") -> dict[str, DataFrame]:
-    """Save the ``permits`` of the readable permit ``files``, and a ``header_audit`` of all that was delivered."""
+    """Save the ``permits`` of the readable permit files, and a ``header_audit`` of all that was delivered."""
     files = PermitFiles(lines, encoding)
-    permits = standardize(files.records(), file_column="file_name")
-    chosen = files.audit().where("status != 'ignored'").selectExpr("file_name AS source_file", "file_year")
-    return store.save({**_all_by_year(permits=permits, files=chosen), "header_audit": files.audit()}, label)
+    permits, audit = standardize(files.records(), file_column="file_name"), files.audit(details=True)
+    delivery = audit.where("status != 'ignored'").selectExpr("file_name AS source_file", "digest", "file_year")
+    return store.save({**_all_by_year(permits=permits, delivery=delivery), "header_audit": audit}, label)
 
 
 def control_quality(
-    permits: DataFrame, store: Store, profile: SourceProfile = SourceProfile(), files: DataFrame | None = None
+    permits: DataFrame, store: Store, profile: SourceProfile = SourceProfile(), delivery: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Save the ``permits`` whose ends can be traced, with mapped site types, and the ``dropped`` ones.
 
@@ -47,18 +48,19 @@ def control_quality(
     """
     _warn_if_lacking(permits, *profile)
     judged = quality.with_verdict(permits, profile)
-    rows = _all_by_year(permits=quality.kept_permits(judged), dropped=quality.dropped_permits(judged))
+    rows = _all_by_year(permits=quality.kept_permits(judged), dropped=quality.dropped_permits(judged), delivery=delivery)
     with store.new_version() as write:
 
         def write_reports() -> dict[str, DataFrame]:
             counts = checkpoint(quality.verdict_counts(judged))
-            return write(_all_by_year(report=quality.quality_report(counts), files=quality.file_report(counts, files)))
+            files = quality.file_report(counts, delivery)
+            return write(_all_by_year(report=quality.quality_report(counts), files=files))
 
         saved, reports = concurrently(permits.sparkSession, partial(write, rows), write_reports)
         return saved | reports
 
 
-def curate(valid_permits: DataFrame, store: Store, files: DataFrame | None = None) -> dict[str, DataFrame]:
+def curate(valid_permits: DataFrame, store: Store, delivery: DataFrame | None = None) -> dict[str, DataFrame]:
     """Save ``movements``, ``conflicts``, ``farm_mentions``, ``enterprise_mentions`` and a ``report``."""
     _warn_if_lacking(valid_permits, "species")
     curated = curation.curate(conform(valid_permits, VALID_PERMITS))
@@ -71,11 +73,12 @@ def curate(valid_permits: DataFrame, store: Store, files: DataFrame | None = Non
                 enterprise_mentions=mentions.enterprise_mentions(saved["movements"]),
             )
         )
-        return saved | sites | write(_all_by_year(report=curation.curation_report(curated, **sites, files=files)))
+        report = curation.curation_report(curated, **sites, files=delivery)
+        return saved | sites | write(_all_by_year(report=report, delivery=delivery))
 
 
-def _all_by_year(**tables: DataFrame) -> dict[str, Output]:
-    return {name: filed_by_year(table) for name, table in tables.items()}
+def _all_by_year(**tables: DataFrame | None) -> dict[str, Output]:
+    return {name: filed_by_year(table) for name, table in tables.items() if table is not None}
 
 
 def _warn_if_lacking(permits: DataFrame, *columns: str) -> None:

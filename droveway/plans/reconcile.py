@@ -6,6 +6,7 @@ from droveway import schemas
 from droveway.frames.scratch import checkpoint
 from droveway.operators import enterprise_reconciliation, farm_reconciliation
 from droveway.operators.boundaries import municipality_centroids
+from droveway.operators.identifiers import fed_codes
 from droveway.session import concurrently
 from droveway.sources.directories import read_directory
 from droveway.sources.registry import Registry
@@ -13,7 +14,10 @@ from droveway.sources.store import Output, Outputs, Store
 
 
 class Gazetteer:
-    """Where enterprises get names and positions. Both tables are computed when first needed, and once."""
+    """Where enterprises get names and positions. Both tables are computed when first needed, and once.
+
+    The registry's map never changes, so its centroids are saved beside the changes and serve all later runs too.
+    """
 
     def __init__(self, spark: SparkSession, input_dir: str, registry: Registry):
         self._spark, self._input_dir, self._registry = spark, input_dir, registry
@@ -23,16 +27,21 @@ class Gazetteer:
         """The facility directory and the municipality centroids."""
         if not self._tables:
             self._tables = concurrently(
-                self._spark,
-                lambda: checkpoint(read_directory(self._spark, self._input_dir)),
-                lambda: checkpoint(municipality_centroids(self._registry.boundaries)),
+                self._spark, lambda: checkpoint(read_directory(self._spark, self._input_dir)), self._centroids
             )
         return self._tables
 
+    def _centroids(self) -> DataFrame:
+        store = Store(self._spark, f"{self._registry.changes.folder.path}/map")
+        if not store.holds("centroids"):
+            store.save({"centroids": municipality_centroids(self._registry.boundaries)})
+        return store.latest("centroids")
+
 
 def farm_outputs(mentions: DataFrame, registry: Registry) -> Outputs:
     """The farms to create, those that will fail or lack a locality, and a summary."""
-    matched = checkpoint(farm_reconciliation.match_mentions(mentions, registry.holdings("farm")))
+    holdings = registry.holdings("farm", fed_codes(mentions, ["sit_code", "producer_id"]))
+    matched = checkpoint(farm_reconciliation.match_mentions(mentions, holdings))
     new_farms = checkpoint(farm_reconciliation.new_farms(matched))
     outside_catalog = farm_reconciliation.outside_catalog(new_farms, registry.admin_units)
     return {
@@ -61,3 +70,12 @@ def reconciled_sites(store: Store) -> tuple[DataFrame, DataFrame]:
     """The farms and the enterprises that were saved last, as feeds for the upserts."""
     enterprises = store.latest("enterprises", schemas.LOCATED_ENTERPRISES)
     return store.latest("new_farms", schemas.NEW_FARMS), enterprises.withColumnRenamed("first_row_id", "row_id")
+
+
+def stems_from(store: Store, delivery: DataFrame, wholly: bool) -> bool:
+    """Whether the sites that were saved last come from files of the delivery, or ``wholly`` from all of them."""
+    if not store.holds("delivery"):
+        return False
+    reconciled = store.latest("delivery", schemas.DELIVERY)
+    differing = reconciled.exceptAll(delivery)
+    return (differing.union(delivery.exceptAll(reconciled)) if wholly else differing).isEmpty()

@@ -1,31 +1,61 @@
-"""Repairs of the stored registry. Run them between loads, while no stream is writing to it."""
+"""Repairs of the stored registry. Run them between loads, while no stream is writing to it.
+
+Each repair is published in one step, so a stop halfway changes nothing. If there is nothing to repair, nothing is
+written. Of the movements, only the years that change are saved again.
+"""
 
 from pyspark.sql import DataFrame
 
-from droveway.frames.joins import checkpoint_and_size, lookup
-from droveway.operators.farm_merge import duplicate_farms, inherited_identifiers, redirected
-from droveway.sources.registry import Registry, movement_output, site_outputs
-from droveway.sources.store import Output
+from droveway.frames.joins import attach, checkpoint_and_size, lookup
+from droveway.frames.scratch import checkpoint
+from droveway.operators.movement_copies import later_copies
+from droveway.operators.site_merge import duplicate_sites, inherited_identifiers, redirected
+from droveway.sources.registry import Registry, Years
 from droveway.vocabulary import SIDES
 
 
 def merge_duplicate_farms(registry: Registry) -> DataFrame:
-    """Merge the farms that share a SIT code, and return which ``farm_id`` was ``merged_into`` which.
+    """Merge the farms that share a SIT code; save as ``farm_merges`` which ``farm_id`` was ``merged_into`` which."""
+    return _merge_duplicates(registry, "farm")
+
+
+def merge_duplicate_enterprises(registry: Registry) -> DataFrame:
+    """Merge the enterprises of one type that share a unit id, and save the list as ``enterprise_merges``."""
+    return _merge_duplicates(registry, "enterprise")
+
+
+def compact_movements(registry: Registry) -> DataFrame:
+    """Set aside the movements that are stored twice, and pack the years that have such copies or many small files.
 
-    Farms, their identifiers, the movements and that list, as ``farm_merges``, are published in one step. If there
-    is nothing to merge, nothing is written.
+    The removed rows are returned and added to ``removed_movements``, with the id of the one that stays as ``copy_of``.
     """
-    holdings = registry.holdings("farm")
-    merges, size = checkpoint_and_size(duplicate_farms(holdings))
+    copies = checkpoint(later_copies(registry.movements))
+    if not (years := {*_years_of(copies), *registry.scattered_years()}):
+        return copies
+    remaining = attach(registry.movements_of(years), copies.select("movement_id"), ["movement_id"], "left_anti")
+    tables = {**registry.year_replacement(years, remaining), "removed_movements": copies}
+    return registry.changes.save(tables)["removed_movements"]
+
+
+def _merge_duplicates(registry: Registry, entity: str) -> DataFrame:
+    holdings, site_id = registry.holdings(entity), f"{entity}_id"
+    merges, size = checkpoint_and_size(duplicate_sites(holdings, entity))
     if not size:
         return merges
-    staying = lookup(registry.sites("farm"), merges, ["farm_id"], "left_anti", table_bytes=size)
-    movements = registry.movements
-    for side in SIDES:
-        movements = redirected(movements, f"{side}_farm_id", merges, size, unique="movement_id")
-    tables = site_outputs("farm", staying) | {
-        "farm_identifiers": Output(inherited_identifiers(staying, holdings, merges, size), replaces_earlier=True),
-        "movements": movement_output(movements, replaces_earlier=True),
-        "farm_merges": merges,
-    }
-    return registry.changes.save(tables)["farm_merges"]
+    staying = lookup(registry.sites(entity), merges, [site_id], "left_anti", table_bytes=size)
+    # Later loads and resumed streams find sites through the index, so they too reach the one that stays.
+    index = redirected(registry.identifiers(entity), site_id, merges, size) if registry.is_indexed else None
+    tables = registry.site_replacement(entity, staying, inherited_identifiers(staying, holdings, merges, size), index)
+
+    ends = [f"{side}_{site_id}" for side in SIDES]
+    named = registry.movements.selectExpr("move_date", f"explode(array({', '.join(ends)})) AS {site_id}")
+    if years := _years_of(lookup(named, merges, [site_id], "left_semi", table_bytes=size)):
+        movements = registry.movements_of(years)
+        for end in ends:
+            movements = redirected(movements, end, merges, size, unique="movement_id")
+        tables |= registry.year_replacement(years, movements)
+    return registry.changes.save({**tables, f"{entity}_merges": merges})[f"{entity}_merges"]
+
+
+def _years_of(movements: DataFrame) -> Years:
+    return [year for (year,) in movements.selectExpr("string(year(move_date))").distinct().collect()]

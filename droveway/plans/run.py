@@ -4,7 +4,6 @@ Each stage reads only what the one before it saved, so a run can be stopped, res
 """
 
 import logging
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -17,7 +16,6 @@ from droveway.plans.feeds import Feeds, curated_feeds, read_feeds
 from droveway.plans.load import Companions, Loader, RegistryLoad
 from droveway.plans.reconcile import Gazetteer
 from droveway.session import concurrently
-from droveway.sources.filesystem import Folder
 from droveway.sources.permit_files import read_permit_lines
 from droveway.sources.registry import Registry
 from droveway.sources.store import Store
@@ -48,8 +46,11 @@ class Run:
 
     A stage takes what the one before it saved in this run, so a new delivery costs no work on earlier ones. Where
     that stage was not part of this run, it takes the latest output for every file year in the workspace.
-    ``feeds_dir`` names a folder of feeds that stages 4 and 5 take in place of the tables of stage 3. If stage 4 did
-    not work on that folder last, stage 5 loads its farms and enterprises as they are.
+    ``feeds_dir`` names a folder of feeds that stages 4 and 5 take in place of the tables of stage 3.
+
+    Every stage saves the digests of the files behind its tables. Stage 5 uses the sites of stage 4 only if those
+    files still have the same contents. Otherwise it loads the farms and enterprises of ``feeds_dir`` as they are or,
+    since mentions are useless until they are reconciled, no sites at all.
     """
 
     def __init__(
@@ -76,13 +77,14 @@ class Run:
         self.feeds_dir = feeds_dir
         self.gazetteer = gazetteer or Gazetteer(spark, input_dir, registry)
         self.stores = {number: Store(spark, f"{workspace}/{number}_{name}") for number, name in STAGES.items()}
-        self._feeds_label = uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, feeds_dir).uri).hex if feeds_dir else ""
         self._done: set[int] = set()
         self._feeds: dict[str | None, Feeds] = {}
+        self._reconciled: Feeds | None = None
 
     def execute(self, stages: Iterable[int] | None = None, from_stage: int | None = None) -> RegistryLoad | None:
         """Run the chosen stages, by default all, and return what stage 5 did if it is among them."""
         selected = select_stages(stages, from_stage)
+        self._feeds.clear()
         per_file = partial(self._run_in_order, [number for number in selected if number < 4])
         # Directories, boundaries and the ids in use do not depend on the permits, so they are read in the meantime.
         meanwhile = {4: self.gazetteer.tables, 5: self.registry.next_site_id}
@@ -103,7 +105,7 @@ class Run:
 
         Stages 1 to 3 treat every file on its own, so they are done for all years at once.
         """
-        concurrently(self.spark, partial(self.execute, [1, 2, 3]), self.gazetteer.tables)
+        concurrently(self.spark, partial(self.execute, [1, 2, 3]), self.gazetteer.tables, self.registry.ensure_indexes)
         for year in self._saved_by(1).years("permits"):
             logger.info("Reconciling and loading the files of %s", year)
             self.reconcile(year)
@@ -114,14 +116,13 @@ class Run:
 
     def control_quality(self) -> None:
         saved = self._saved_by(1)
-        permits, files = saved.by_year("permits", schemas.INGESTED_PERMITS), saved.by_year("files", schemas.FILES)
+        permits, delivery = saved.by_year("permits", schemas.INGESTED_PERMITS), _delivery(saved)
         permits = permits.withColumnsRenamed({"file_name": "source_file", "record_no": "row_id"})
-        prepare.control_quality(permits, self.stores[2], SOURCE_PROFILES[self.source], files)
+        prepare.control_quality(permits, self.stores[2], SOURCE_PROFILES[self.source], delivery)
 
     def curate(self) -> None:
         saved = self._saved_by(2)
-        permits, files = saved.by_year("permits", schemas.VALID_PERMITS), saved.by_year("files", schemas.FILES)
-        prepare.curate(permits, self.stores[3], files)
+        prepare.curate(saved.by_year("permits", schemas.VALID_PERMITS), self.stores[3], _delivery(saved))
         self._feeds.clear()
 
     def reconcile(self, year: str | None = None) -> None:
@@ -131,17 +132,22 @@ class Run:
             lambda: reconcile.farm_outputs(feeds.farms, self.registry),
             lambda: reconcile.enterprise_outputs(feeds.enterprises, self.gazetteer),
         )
-        self.stores[4].save({**farms, **enterprises}, self._feeds_label)
+        self.stores[4].save({**farms, **enterprises, "delivery": self.delivery(year)})
+        self._reconciled = feeds
 
     def load(self, year: str | None = None, label: str = "", companions: Companions | None = None) -> RegistryLoad:
-        feeds = self.feeds(year)
-        if self.feeds_dir and not self.stores[4].newest().has_saved(self._feeds_label):
+        feeds, delivery = self.feeds(year), self.delivery(year)
+        if feeds is self._reconciled or reconcile.stems_from(self.stores[4], delivery, wholly=bool(self.feeds_dir)):
+            logger.info("Loading the farms and enterprises that stage 4 saved")
+            sites = reconcile.reconciled_sites(self.stores[4])
+        elif self.feeds_dir:
             logger.info("Loading the farms and enterprises of %s as they are", self.feeds_dir)
             sites = feeds.farms, feeds.enterprises
         else:
-            logger.info("Loading the farms and enterprises that stage 4 saved")
-            sites = reconcile.reconciled_sites(self.stores[4])
-        return Loader(self.registry, self.stores[5], self.source, label=label).load(*sites, feeds.movements, companions)
+            logger.warning("Stage 4 has not worked on this delivery, so no farms or enterprises are loaded.")
+            sites = None, None
+        loader = Loader(self.registry, self.stores[5], self.source, label=label, delivery=delivery)
+        return loader.load(*sites, feeds.movements, companions)
 
     def account_for_permits(self, load: RegistryLoad) -> DataFrame:
         """Save, as ``permit_fates`` among the reports of stage 5, what became of every permit behind the load."""
@@ -156,8 +162,16 @@ class Run:
             self._feeds[year] = curated_feeds(self._saved_by(3), year)
         return self._feeds[year]
 
+    def delivery(self, year: str | None = None) -> DataFrame:
+        """The ``digest`` of each ``source_file`` from which the sites of those feeds come."""
+        return self.feeds(year).site_digests() if self.feeds_dir else _delivery(self._saved_by(3), year)
+
     def _saved_by(self, stage: int) -> Store:
         store = self.stores[stage]
         if not store.has_saved():
             logger.warning("Stage %d has saved nothing in %s; going on with no rows.", stage, store.folder.path)
         return store.newest() if stage in self._done else store
+
+
+def _delivery(store: Store, year: str | None = None) -> DataFrame:
+    return store.by_year("delivery", schemas.DELIVERY, year)

@@ -11,11 +11,9 @@ from droveway.operators.identifiers import IDENTIFIERS_AS_TEXT, with_gained
 from droveway.operators.upsert import IS_REJECTED
 from droveway.plans.feeds import csv_feeds
 from droveway.queries.trial import saved, trial_loader
-from droveway.sources.csv_feeds import FeedFiles, read_feed_lines
+from droveway.sources.csv_feeds import RECORD_NAME, FeedFiles, read_feed_lines
 from droveway.vocabulary import SIDES
 
-_RECORD_NAME = "concat(source_file, '#', record_no)"
-
 
 def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files of the feed folders are chosen for loading, whether they can be read, and what they count."""
@@ -31,7 +29,7 @@ def merge_enterprise_identifiers(spark: SparkSession, data_dir: str) -> DataFram
     files.require_readable("enterprise")
     feed = files.feeds()["enterprise"]
     upsert = trial_loader(spark, data_dir).save_sites(enterprises=feed)["enterprise"]
-    records = feed.selectExpr("row_id AS created_by", f"{_RECORD_NAME} AS record")
+    records = feed.selectExpr("row_id AS created_by", f"{RECORD_NAME} AS record")
     named = lookup(with_gained(upsert.sites, upsert.gained), records, ["created_by"], unique="enterprise_id")
     site_ref = "coalesce(record, string(enterprise_id)) AS site_ref"
     return named.selectExpr(site_ref, IDENTIFIERS_AS_TEXT, *VALUES.values(), "changed")
@@ -55,7 +53,7 @@ def load_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
             for entity, upsert in load.sites.items()
         ),
     )
-    created = sites.where("outcome = 'created'").selectExpr("site_id", _RECORD_NAME)
+    created = sites.where("outcome = 'created'").selectExpr("site_id", RECORD_NAME)
     ends = (f"{site_of(side)} AS {side}" for side in SIDES)
     added = load.movements.records.selectExpr("row_id", *ends, f"{herd_text()} AS herd")
     for side in SIDES:

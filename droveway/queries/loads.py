@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from droveway import schemas
 from droveway.analytics import load_audits
 from droveway.analytics.flows import with_heads
-from droveway.frames.columns import clean_columns, with_columns
+from droveway.frames.columns import clean_columns, empty_table, with_columns
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import merge_join
+from droveway.frames.ordering import consecutive_ranges
 from droveway.frames.scratch import new_folder
-from droveway.functions.livestock import herd_text, sum_of_heads
+from droveway.functions.livestock import herd_text, sum_of_heads, total_heads
 from droveway.functions.numbers import clean_id
+from droveway.functions.sql import ids_as_text
 from droveway.operators import endpoints, movement_feed, movement_load
+from droveway.plans import repair
 from droveway.plans.feeds import read_feeds
 from droveway.plans.load import Loader
 from droveway.queries.trial import saved, trial_loader, trial_store
-from droveway.sources.registry import Registry
+from droveway.sources.registry import Registry, create_registry
 from droveway.sources.tables import read_movement_feed, read_table, read_tables
 from droveway.vocabulary import ID_COLUMNS
 
@@ -69,9 +73,9 @@ def movement_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed and give the saved error rows, as delivered and with their reason, for correction."""
-    loader, feed = trial_loader(spark, data_dir), read_movement_feed(spark, data_dir)
-    loader.save_movements(feed)
-    return loader.rejected_movements(feed.schema)
+    loader = trial_loader(spark, data_dir)
+    loader.save_movements(read_movement_feed(spark, data_dir))
+    return loader.rejected_movements()
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +124,26 @@ def retry_rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = trial_loader(spark, data_dir)
     feeds = read_feeds(spark, data_dir, loader.reports)
     loader.save_movements(feeds.movements)
-    errors = loader.rejected_movements(feeds.movements.schema)
+    errors = loader.rejected_movements()
     loader.save_sites(feeds.farms, feeds.enterprises)
     retried = loader.save_movements(errors).outcomes.select("row_id", "outcome")
     return merge_join(errors.selectExpr("row_id", "outcome AS first_outcome"), retried, ["row_id"])
 
 
+def compact_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored movements to a new registry in four steps and tidy it; each one left, with its removed copies."""
+    folder = new_folder(spark)
+    create_registry(folder, empty_table(spark, schemas.ADMIN_UNITS), empty_table(spark, schemas.BOUNDARIES))
+    registry = Registry(spark, folder, f"{folder}/changes")
+    for part in consecutive_ranges(read_table(spark, data_dir, "movements"), "movement_id", 4):
+        registry.append_movements(part)
+    copies = repair.compact_movements(registry)
+    removed = summarize(copies, ["copy_of"], ids=ids_as_text("movement_id")).withColumnRenamed("copy_of", "movement_id")
+    return merge_join(with_columns(registry.movements, heads=total_heads()), removed, ["movement_id"], "left").selectExpr(
+        "movement_id", "permit_id", "move_date", "source_id", "heads", "coalesce(ids, '') AS removed_ids"
+    )
+
+
 def resent_permit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows whose permit is stored with different contents."""
     return load_audits.resent_permit_drift(_resolved_feed(spark, data_dir), read_table(spark, data_dir, "movements"))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway.analytics.flows import with_heads
+from droveway.analytics.registry_changes import SiteState, site_changes
 from droveway.frames.columns import empty_table
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import merge_join
@@ -14,7 +15,10 @@ from droveway.operators.upsert import IS_REJECTED
 from droveway.plans.load import RegistryLoad
 from droveway.plans.run import Run
 from droveway.schemas import LONG, TEXT, schema
-from droveway.sources.registry import Registry
+from droveway.sources.csv_feeds import RECORD_NAME
+from droveway.sources.filesystem import Inbox
+from droveway.sources.registry import ENTITIES, Registry
+from droveway.sources.tables import read_table
 from droveway.vocabulary import DEFAULT_SOURCE
 
 _YEARLY_COUNTS = {
@@ -26,11 +30,12 @@ _YEARLY_COUNTS = {
 }
 
 
-def _trial_run(spark: SparkSession, data_dir: str, workspace: str, feeds_dir: str | None = None) -> Run:
+def _trial_run(
+    spark: SparkSession, data_dir: str, workspace: str, feeds_dir: str | None = None, source: str = DEFAULT_SOURCE
+) -> Run:
     registry = Registry(spark, data_dir, f"{workspace}/registry")
-    return Run(
-        spark, source=DEFAULT_SOURCE, input_dir=data_dir, workspace=workspace, registry=registry, feeds_dir=feeds_dir
-    )
+    input_dir = feeds_dir or data_dir
+    return Run(spark, source=source, input_dir=input_dir, workspace=workspace, registry=registry, feeds_dir=feeds_dir)
 
 
 def _all_outcomes(load: RegistryLoad) -> DataFrame:
@@ -81,3 +86,40 @@ def yearly_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     no_runs = empty_table(spark, schema(file_year=TEXT, **dict.fromkeys(_YEARLY_COUNTS, LONG)))
     return reduce(DataFrame.union, runs, no_runs)
+
+
+def load_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile and load the feed tables, then load the CSV feeds that replace them, and list what those changed.
+
+    Both runs use the same folder, workspace and registry. A row that was added is cited by its file and record, a
+    site that the first run created by the row that did, and any other site by its id.
+    """
+    inbox, workspace = Inbox(spark), new_folder(spark)
+
+    def run_on(source: str, *tables: str) -> Run:
+        inbox.deliver({name: read_table(spark, data_dir, name) for name in tables})
+        return _trial_run(spark, data_dir, workspace, inbox.path, source)
+
+    first = run_on(DEFAULT_SOURCE, "farm_feed", "enterprise_feed", "movement_feed", "directory_lines")
+    registry = first.registry
+    registry.ensure_indexes()
+    first_load = first.execute([4, 5])
+    before = {entity: SiteState(*registry.holders(entity)) for entity in ENTITIES}
+    is_added = f"movement_id >= {registry.next_movement_id()}"
+
+    second = run_on("SINIGAN", "feed_lines")
+    load, feeds = second.execute([5]), second.feeds()
+
+    def cited(rows: DataFrame, entity: str) -> DataFrame:
+        records = getattr(feeds, f"{entity}s").selectExpr("row_id", f"{RECORD_NAME} AS ref")
+        return merge_join(rows, records, ["row_id"]).select(f"{entity}_id", "ref")
+
+    added = merge_join(registry.movements.where(is_added), cited(load.movements.records, "movement"), ["movement_id"])
+    changes = added.selectExpr("'movement' AS entity", "ref", "'added' AS change", "string(NULL) AS fields")
+    for entity in ENTITIES:
+        earlier, later = (done.sites[entity].outcomes.where("outcome = 'created'") for done in (first_load, load))
+        refs = cited(later, entity).union(earlier.selectExpr(f"{entity}_id", "concat('row#', row_id)"))
+        differing = site_changes(entity, before[entity], SiteState(*registry.holders(entity)))
+        named = merge_join(differing, refs.toDF("site_id", "ref"), ["site_id"], "left")
+        changes = changes.union(named.selectExpr(f"'{entity}'", "coalesce(ref, string(site_id))", "change", "fields"))
+    return changes

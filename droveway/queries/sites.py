@@ -9,6 +9,7 @@ from droveway.frames.grouping import summarize
 from droveway.frames.scratch import checkpoint
 from droveway.functions.livestock import both_sides
 from droveway.functions.numbers import coordinate
+from droveway.functions.sql import ids_as_text
 from droveway.operators import enterprise_reconciliation, farm_reconciliation, identifiers, upsert
 from droveway.operators.enterprise_upsert import VALUES
 from droveway.operators.identifiers import IDENTIFIERS_AS_TEXT
@@ -16,6 +17,7 @@ from droveway.operators.upsert import site_reference
 from droveway.plans import reconcile, repair
 from droveway.queries.trial import saved, trial_loader, trial_registry, trial_store
 from droveway.sources.directories import read_directory
+from droveway.sources.registry import Registry
 from droveway.sources.store import Output
 from droveway.sources.tables import read_site_feed, read_spread, read_table, read_tables
 
@@ -132,22 +134,31 @@ def upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the farms that share a SIT code; each remaining farm with what it absorbed and its saved movements."""
     registry = trial_registry(spark, data_dir)
-    absorbed = summarize(
-        repair.merge_duplicate_farms(registry),
-        ["merged_into"],
-        merged_ids="array_join(CAST(sort_array(collect_list(farm_id)) AS ARRAY<STRING>), ',')",
-    ).withColumnRenamed("merged_into", "farm_id")
+    return _after_merging(registry, "farm", repair.merge_duplicate_farms(registry), "adm3_id")
+
+
+def merge_duplicate_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the enterprises of one type that share a unit id; each one left, with what it absorbed and its movements."""
+    registry = trial_registry(spark, data_dir)
+    merges = repair.merge_duplicate_enterprises(registry)
+    return _after_merging(registry, "enterprise", merges, "site_type", "site_name", "adm2_id")
+
+
+def _after_merging(registry: Registry, entity: str, merges: DataFrame, *values: str) -> DataFrame:
+    site_id = f"{entity}_id"
+    absorbed = summarize(merges, ["merged_into"], merged_ids=ids_as_text(site_id)).toDF(site_id, "merged_ids")
     history = summarize(
-        registry.movements.selectExpr(both_sides(farm_id="{side}_farm_id")),
-        ["farm_id"],
+        registry.movements.selectExpr(both_sides(**{site_id: "{side}_" + site_id})),
+        [site_id],
         movements_out="count_if(side = 'origin')",
         movements_in="count_if(side = 'dest')",
     )
     return (
-        registry.farms.join(absorbed, "farm_id", "left")
-        .join(history, "farm_id", "left")
+        identifiers.with_gained(registry.sites(entity), registry.gained(entity))
+        .join(absorbed, site_id, "left")
+        .join(history, site_id, "left")
         .fillna({"merged_ids": "", "movements_out": 0, "movements_in": 0})
-        .selectExpr("farm_id", "adm3_id", "merged_ids", IDENTIFIERS_AS_TEXT, "movements_out", "movements_in")
+        .selectExpr(site_id, *values, "merged_ids", IDENTIFIERS_AS_TEXT, "movements_out", "movements_in")
     )
 
 

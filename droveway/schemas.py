@@ -59,11 +59,12 @@ MOVEMENT_FIELDS = schema(
 MOVEMENT_FEED = schema([*MOVEMENT_FIELDS.names, *COUNT_COLUMNS], row_id=LONG)
 
 # Stage tables. Until reconciliation, ``row_id`` is a permit's record number within its file.
-HEADER_AUDIT = schema(["file_name", "file_year", "status", "missing_columns"], records=LONG)
+HEADER_AUDIT = schema(["file_name", "file_year", "status", "missing_columns"], records=LONG, digest=TEXT, problem=TEXT)
 INGESTED_PERMITS = schema(["file_name", "record_no", "file_year", *PERMIT_VALUES], record_no=LONG, move_date=DATE)
 VALID_PERMITS = schema([*_ROW, "file_year", *PERMIT_VALUES], row_id=LONG, move_date=DATE)
 DROPPED_PERMITS = extended(VALID_PERMITS, verdict=TEXT)
 FILES = schema(["source_file"])
+DELIVERY = schema(["source_file", "digest"])
 CURATED_MOVEMENTS = schema(VALID_PERMITS.names, row_id=LONG, move_date=DATE, **dict.fromkeys(CODE_COLUMNS, LONG))
 FARM_MENTIONS = schema(
     row_id=LONG, side=TEXT, source_file=TEXT, file_year=TEXT, sit_code=LONG, producer_id=LONG, adm3=LONG

@@ -20,6 +20,9 @@ from droveway.sources.lines import archived_lines, folder_lines
 from droveway.sources.tables import read_table
 from droveway.vocabulary import DESCRIPTIVE_HEADERS, FEED_FILE_NAMES, FEED_HEADERS
 
+# How a feed row is cited, so that people can find it in its file.
+RECORD_NAME = "concat(source_file, '#', record_no)"
+
 _ENTITY = first_that_applies({entity: matches("file_name", pattern) for entity, pattern in FEED_FILE_NAMES.items()})
 _IS_CHOSEN = f"({_ENTITY} IS NOT NULL)"
 

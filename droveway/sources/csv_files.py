@@ -14,7 +14,7 @@ from droveway.frames.joins import attach, checkpoint_and_size, lookup
 from droveway.frames.scratch import as_parquet, checkpoint
 from droveway.functions.sql import literals, matches
 from droveway.sources.delimited import IS_FILLED, QUOTED_TEXT, split_fields
-from droveway.sources.lines import in_reading_order
+from droveway.sources.lines import in_reading_order, read_again
 
 _ENDS_IN_QUOTES = rf'^(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 _BLOCK = ["file_name", "block"]
@@ -24,17 +24,19 @@ class CsvFiles:
     """The headers and records of a table of UTF-8 lines.
 
     ``files`` has a row per file: ``file_name``, ``header`` (an array), the number of ``records`` and ``readable``,
-    which is false for invalid bytes, no header, a quote never closed or a record longer than the header.
+    which is false for a read error, invalid bytes, no header, a quote never closed or a record longer than the header.
     ``records`` has ``file_name``, ``record_no`` from 1 and ``fields``. Lines of white space outside quotes are
     skipped. A line break within quotes is read as a line feed, or with ``exact_line_breaks`` as it was written.
     """
 
     def __init__(self, lines: DataFrame, wanted: str = "true", exact_line_breaks: bool = False):
-        lines = in_reading_order(lines).selectExpr(*_BLOCK, "line_id", "CAST(line_bytes AS STRING) AS line")
+        lines = in_reading_order(lines).selectExpr(*_BLOCK, "line_id", "error", "CAST(line_bytes AS STRING) AS line")
+        valid = "bool_and(error IS NULL AND is_valid_utf8(line))"
         listed, size = checkpoint_and_size(
-            summarize(lines, ["file_name"], start="min(struct(block, line_id))", valid="bool_and(is_valid_utf8(line))")
+            summarize(lines, ["file_name"], start="min(struct(block, line_id))", valid=valid)
         )
-        content = "IF(struct(block, line_id) = start, regexp_replace(line, '^\N{BYTE ORDER MARK}', ''), line) AS line"
+        unmarked = "IF(struct(block, line_id) = start, regexp_replace(line, '^\N{BYTE ORDER MARK}', ''), line)"
+        content = f"{read_again(unmarked)} AS line"
         lines = lookup(lines, listed.where(f"valid AND {wanted}"), ["file_name"], "inner", table_bytes=size)
         records = as_parquet(_joined(_numbered(lines.selectExpr(*_BLOCK, "line_id", content)), exact_line_breaks))
 

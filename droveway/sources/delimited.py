@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from droveway.frames.digest import digest_of, hash_term
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, checkpoint_and_size, lookup, merge_join
-from droveway.frames.ordering import PLACE_IN_TASK, task_of
+from droveway.frames.ordering import PLACE_IN_TASK
 from droveway.frames.scratch import checkpoint
-from droveway.functions.sql import literal, matches, quoted
-from droveway.sources.lines import in_reading_order
+from droveway.functions.sql import first_that_applies, literal, matches, quoted
+from droveway.sources.lines import in_reading_order, read_again
 
 # A field that starts with a quote may hold separators and doubled quotes.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -46,9 +47,9 @@ def _field_count(line: str, separator: str) -> str:
 class DelimitedFiles:
     """The headers and records of a table of lines.
 
-    ``files`` has a row per file: ``file_name``, ``header`` (an array), ``records`` and ``readable``. A file is
-    not readable if it has undecodable bytes or a record longer than its header, for then its fields cannot be
-    trusted to line up.
+    ``files`` has a row per file: ``file_name``, ``header`` (an array), ``records``, a ``digest`` of its lines, and its
+    ``problem`` if it is not readable: an ``error`` in reading it, undecodable bytes, or a record longer than its
+    header, for then its fields cannot be trusted to line up.
     """
 
     def __init__(self, lines: DataFrame, encoding: str = "UTF-8", separator: str = "|"):
@@ -61,22 +62,29 @@ class DelimitedFiles:
             first_line="min_by(line, line_id)",
             first_filled="min_by(filled, line_id)",
             filled="count_if(filled)",
+            hashes=f"sum({hash_term('line')}) FILTER (WHERE filled)",
+            error="min(error)",
             decodable="bool_and(is_valid_utf8(line))",
             widest=f"max({_field_count('line', separator)})",
         )
         self._blocks = checkpoint(blocks)
         byte_order_mark = f"concat('^', decode(X'EFBBBF', {literal(encoding)}))"
+        flaw = first_that_applies(
+            {f"It is not valid {encoding}.": "NOT decodable", "A record has surplus fields.": "widest > size(header)"}
+        )
         self.files = (
             summarize(
                 self._blocks,
                 ["file_name"],
                 line=f"regexp_replace(min_by(first_line, block), {byte_order_mark}, '')",
                 records="sum(filled) - int(min_by(first_filled, block))",
+                digest=digest_of("hashes"),
+                error="min(error)",
                 decodable="bool_and(decodable)",
                 widest="max(widest)",
             )
             .selectExpr("*", f"{self._fields} AS header")
-            .selectExpr("file_name", "header", "records", "decodable AND widest <= size(header) AS readable")
+            .selectExpr("file_name", "header", "records", "digest", "error", f"coalesce(error, {flaw}) AS problem")
         )
 
     def records(self, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,7 +96,7 @@ class DelimitedFiles:
         # A header that is not blank gets the number 0.
         in_file = "OVER (PARTITION BY file_name ORDER BY block)"
         before = f"sum(filled) {in_file} - filled - int(first(first_filled) {in_file}) AS records_before"
-        blocks, lines = self._blocks.selectExpr("*", before), self._lines.where("filled")
+        blocks, lines = self._blocks.selectExpr("*", before), self._lines.where("filled OR error IS NOT NULL")
         layouts = layouts.selectExpr("file_name", "CAST(positions AS ARRAY<INT>)")
         number = _number_archived if "line_id" in lines.columns else _number_scanned
         fields = (f"get(fields, positions[{i}] - 1) AS {quoted(column)}" for i, column in enumerate(columns))
@@ -101,13 +109,12 @@ class DelimitedFiles:
 
 
 def _number_scanned(lines: DataFrame, blocks: DataFrame, layouts: DataFrame) -> DataFrame:
-    """A task reads its blocks one after the other, so a line's place in the task gives its place in the file."""
-    read_before = f"sum(filled) OVER (PARTITION BY {task_of('first_id')} ORDER BY first_id) - filled"
-    offsets = blocks.selectExpr("file_name", "block", f"records_before + 1 - ({read_before}) AS shift")
-    shift = "coalesce(shift, raise_error('The files were split differently when they were read again.'))"
-    placed = attach(in_reading_order(lines), offsets, ["file_name", "block"])
-    numbered = placed.selectExpr("*", f"{shift} + (line_id & {PLACE_IN_TASK}) AS record_no")
-    return attach(numbered, layouts, ["file_name"], "inner")
+    """A task reads one block, so a line's place in the task gives its place in the file."""
+    offsets = blocks.where(f"first_id & {PLACE_IN_TASK} = 0").select("file_name", "block", "records_before")
+    before = "coalesce(records_before, raise_error('The files were split differently when they were read again.'))"
+    placed = attach(attach(in_reading_order(lines), layouts, ["file_name"], "inner"), offsets, ["file_name", "block"])
+    record_no = read_again(f"{before} + 1 + (line_id & {PLACE_IN_TASK})")
+    return placed.selectExpr("*", f"{record_no} AS record_no")
 
 
 def _number_archived(lines: DataFrame, blocks: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -32,17 +32,18 @@ def read_directory(spark: SparkSession, input_dir: str) -> DataFrame:
 def parse_directories(lines: DataFrame) -> DataFrame:
     """A row per record of the files ``<site type>.txt``: type, record number, unit id, name, coordinates.
 
-    An absent file or column is tolerated, but a list without a key column is useless and raises an error.
+    An absent file or column is tolerated, but a list that cannot be read or has no key column raises an error.
     """
     files = DelimitedFiles(lines.where(_IS_DIRECTORY), "ISO-8859-1")
     positions = f"array({', '.join(map(_position, DirectoryHeaders._fields))}) AS positions"
     layouts = files.files.selectExpr(
-        "file_name", f"{_SITE_TYPE} AS site_type", f"transform(header, name -> upper({trim('name')})) AS header"
+        "* EXCEPT (header)", f"{_SITE_TYPE} AS site_type", f"transform(header, name -> upper({trim('name')})) AS header"
     ).selectExpr("*", positions)
 
-    keyless = layouts.where("positions[0] IS NULL").first()
-    if keyless:
-        raise ValueError(f"{keyless.file_name} has no key column; its headers are {keyless.header}.")
+    if useless := layouts.where("error IS NOT NULL OR positions[0] IS NULL").first():
+        if useless.error:
+            raise OSError(f"{useless.file_name} cannot be read. {useless.error}")
+        raise ValueError(f"{useless.file_name} has no key column; its headers are {useless.header}.")
 
     return files.records(layouts, DirectoryHeaders._fields).selectExpr(
         f"{_SITE_TYPE} AS site_type",

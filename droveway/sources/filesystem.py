@@ -1,8 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
 import re
+from contextlib import closing
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from droveway.frames.scratch import new_folder
+from droveway.session import concurrently
 
 
 def escape_glob(path: str) -> str:
@@ -16,14 +21,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
-        self._file_system = self._hadoop_path(self.path).getFileSystem(self._settings)
+        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def resolved_uri(self) -> str:
+        """Where the folder really is, beyond any mount table, percent-encoded for readers other than Hadoop's."""
+        return self._file_system.resolvePath(self._hadoop_path(self.path)).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the named entry, or without a name the folder itself, is there."""
         return self._file_system.exists(self._hadoop_path(f"{self.path}/{name}"))
@@ -38,9 +47,9 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def files(self) -> list[str]:
-        """The sorted relative paths of all files in the folder and its subfolders."""
-        names, pending = [], [("", self._hadoop_path(self.path))]
+    def files(self, subfolder: str) -> dict[str, int]:
+        """The size of each file under the subfolder, by its path from there."""
+        sizes, pending = {}, [("", self._hadoop_path(f"{self.path}/{subfolder}"))]
         while pending:
             prefix, folder = pending.pop()
             for entry in self._file_system.listStatus(folder):
@@ -48,16 +57,36 @@ class Folder:
                 if entry.isDirectory():
                     pending.append((f"{prefix}{path.getName()}/", path))
                 else:
-                    names.append(prefix + path.getName())
-        return sorted(names)
+                    sizes[prefix + path.getName()] = entry.getLen()
+        return sizes
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._file_system.open(self._hadoop_path(f"{self.path}/{name}"))) as file:
+            return bytes(file.readAllBytes()).decode()
 
-    def copy(self, name: str, target: str) -> None:
-        """Copy the named file to a new path, on any file system."""
-        source, copy, delete_source = self._hadoop_path(f"{self.path}/{name}"), self._hadoop_path(target), False
-        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
-            self._file_system, source, copy.getFileSystem(self._settings), copy, delete_source, self._settings
-        )
+    def write(self, name: str, text: str) -> None:
+        """Create a small file; it is an error if it is already there."""
+        with closing(self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), False)) as file:
+            file.write(text.encode())
 
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if it is already there."""
         self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), False).close()
+
+
+class Inbox(Folder):
+    """A scratch folder of its own making, which holds one delivery of tables at a time."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark))
+        self._spark = spark
+        self._written: list[str] = []
+
+    def deliver(self, tables: dict[str, DataFrame]) -> None:
+        """Write the tables as ``<name>.parquet``, in place of those that it wrote before."""
+        for path in self._written:
+            self._file_system.delete(self._hadoop_path(path), True)
+        self._written = [f"{self.path}/{name}.parquet" for name in tables]
+        writes = (partial(table.write.parquet, path) for table, path in zip(tables.values(), self._written))
+        concurrently(self._spark, *writes)

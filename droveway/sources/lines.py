@@ -1,71 +1,64 @@
-"""Delivered text files as one table of lines: ``file_name``, ``block`` and ``line_bytes``.
+"""Delivered text files as one table of lines: ``file_name``, ``block``, ``line_bytes`` and ``error``.
 
 A file is its blocks in ascending order, and a block is small enough for one task. Lines stay bytes so that a file
-in the wrong encoding is noticed instead of being patched with replacement characters.
+in the wrong encoding is noticed instead of being patched with replacement characters. A row with an ``error`` stands
+for the part of a block that could not be read.
 
 A delivery is either a folder of files, whose blocks are read in order, or an archive of them: a Parquet table with
 one row per line in any order, where ``line_id`` tells the order.
 """
 
-from functools import reduce
+import json
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from droveway.frames.ordering import block_of
-from droveway.frames.scratch import new_folder
-from droveway.functions.sql import literal, matches
-from droveway.sources.filesystem import Folder, escape_glob
+from droveway.sources.filesystem import Folder
+from droveway.sources.folder_source import FolderSource, list_files
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-_LAST_BLOCK = 2**63 - 1
+# Without this, a stream that is to stop once it has caught up would stop after repeating an unfinished batch.
+_CATCH_UP_SETTING = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
 
-# The names of files and subfolders that Spark's readers pass over.
-_IS_HIDDEN = matches("file_name", r"(?:^|/)(?:\.|_[^/=]*+(?:/|\z))|\._COPYING_(?:/|\z)")
+_sessions_with_source: WeakSet[SparkSession] = WeakSet()
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The lines of an archive table, whose ``line_id`` gives their order."""
-    return archive.selectExpr("file_name", f"{block_of('line_id')} AS block", "line_id", "line_bytes")
+    block = f"{block_of('line_id')} AS block"
+    return archive.selectExpr("file_name", block, "line_id", "line_bytes", "string(NULL) AS error")
 
 
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every file under a folder, whatever its name or size."""
-    return spark.createDataFrame(pa.table({"file_name": pa.array(Folder(spark, folder).files(), pa.string())}))
+    return _names(spark, list(list_files(Folder(spark, folder).resolved_uri)))
 
 
 def folder_lines(spark: SparkSession, folder: str, wanted: str = "true") -> DataFrame:
-    """The lines of the files under a folder, read in parallel splits.
+    """The lines of the files that are under a folder now, read in parallel blocks.
 
-    A file whose ``file_name`` fails the ``wanted`` condition is not opened. Every file ends with an extra empty
-    line, so that an audit lists those too, and files of no bytes.
+    A file whose ``file_name`` fails the ``wanted`` condition is not opened. It has one empty line, as has a file of no
+    bytes, so that an audit lists it too.
     """
-    # Spark sizes splits by the cores it has at the moment. Fixing that makes every scan cut the same blocks.
-    spark.conf.set(_SPLITS_SETTING, spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
-    listing, reader = folder_listing(spark, folder), spark.read.options(**_TEXT_OPTIONS)
-    visible = _split_lines(reader.text(escape_glob(folder)), _relative_name(spark, folder))
-    parts = [visible.where(f"({wanted}) AND NOT {_IS_HIDDEN}")]
-    if hidden := [row.file_name for row in listing.where(f"({wanted}) AND {_IS_HIDDEN}").collect()]:
-        # These can be read only as copies, which are named in hexadecimal.
-        copies = new_folder(spark)
-        for name in hidden:
-            Folder(spark, folder).copy(name, f"{copies}/{name.encode().hex('/', 100)}")
-        original_name = f"string(unhex(replace({_relative_name(spark, copies)}, '/', '')))"
-        parts.append(_split_lines(reader.text(copies), original_name))
-    return reduce(DataFrame.union, [*parts, listing.selectExpr("file_name", f"{_LAST_BLOCK}L", "X''")])
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of files as they arrive, each file whole in one batch.
-
-    A name that starts with an underscore or a point marks a file that is still being written, and is not read.
+    listing = list_files(Folder(spark, folder).resolved_uri)
+    for (name,) in _names(spark, list(listing)).where(f"({wanted}) IS NOT TRUE").collect():
+        listing[name] = [0]
+    per_core = sum(size for size, *_ in listing.values()) // spark.sparkContext.defaultParallelism
+    options = _source_options(spark, folder, per_core)
+    return spark.read.format(FolderSource.name()).options(**options, listing=json.dumps(listing)).load()
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the lines of files as they arrive, each file whole in one batch, whatever its name or age.
+
+    Move files in when they are complete, or write them under a name that the job ignores and rename them. A file is
+    read once for as long as its name stays in the folder. To deliver it again, take it away until the stream has
+    looked once more, or give it a new name.
     """
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips a file that is a week older than the newest; late deliveries must still count.
-    return _split_lines(reader.option("maxFileAge", "36500d").text(folder), _relative_name(spark, folder))
+    spark.conf.set(_CATCH_UP_SETTING, spark.conf.get(_CATCH_UP_SETTING, None) or "true")
+    options = _source_options(spark, folder)
+    return spark.readStream.format(FolderSource.name()).options(**options).load()
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
@@ -75,13 +68,21 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "monotonically_increasing_id() AS line_id")
 
 
-def _split_lines(text: DataFrame, name: str) -> DataFrame:
-    return text.selectExpr(
-        f"{name} AS file_name", "_metadata.file_block_start AS block", "CAST(value AS BINARY) AS line_bytes"
-    )
+def read_again(value: str) -> str:
+    """A value of a line, in a second pass over a readable file. An error now must not pass for the file's end."""
+    failure = "concat(file_name, ' could be read at first but not again. ', error)"
+    return f"IF(error IS NULL, {value}, raise_error({failure}))"
+
+
+def _names(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def _relative_name(spark: SparkSession, folder: str) -> str:
-    # Spark reports paths percent-encoded: left so, `a 2024.txt` would be filed under the 2020 of `%2020`.
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return f"substring({path}, length({literal(Folder(spark, folder).uri)}) + 2)"
+def _source_options(spark: SparkSession, folder: str, bytes_per_core: int = 2**63) -> dict[str, str | int]:
+    """Make the source known to the session, and size its blocks by the settings for Spark's own file splits."""
+    if spark not in _sessions_with_source:
+        spark.dataSource.register(FolderSource)
+        _sessions_with_source.add(spark)
+    settings = spark._jsparkSession.sessionState().conf()
+    block_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), bytes_per_core, 1))
+    return {"uri": Folder(spark, folder).resolved_uri, "block_bytes": block_bytes}

@@ -1,5 +1,6 @@
 """The registry of farms, enterprises and movements."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from droveway import schemas
 from droveway.frames.columns import empty_table
 from droveway.frames.joins import lookup
-from droveway.operators.identifiers import with_gained
+from droveway.frames.scratch import checkpoint
+from droveway.operators.identifiers import as_holdings, held_identifiers, with_gained
 from droveway.session import concurrently
+from droveway.sources.buckets import Buckets
 from droveway.sources.filesystem import Folder
+from droveway.sources.manifest import scattered_parts
 from droveway.sources.store import Output, Store
 from droveway.sources.tables import read_boundaries, read_table
 
+ENTITIES = ("farm", "enterprise")
+
 # The site ids and movement ids that each table has in use. Movements count for sites too, or a new site could
 # inherit the history of a deleted one.
 _IDS_IN_USE = {
@@ -23,18 +29,29 @@ _IDS_IN_USE = {
 _MOVE_YEAR = "year(move_date) AS move_year"
 _YEARLY_MOVEMENTS = schemas.extended(schemas.MOVEMENTS, move_year=schemas.INT)
 
+# Unless a number is given, an index gets a bucket for this many bytes of the table that it serves, within these bounds.
+_BUCKET_BYTES = 128 * 2**20
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 2**16
+
+# Years as a store names them: as text, and None for the undated movements.
+Years = Collection[str | None]
+
 
 class Registry:
     """The tables of ``base_dir``, which never change, with the changes saved under ``changes_dir``.
 
-    A load saves farms, enterprises and data sources whole; a stream saves only the sites that it revises. Movements,
-    by far the largest table, are only added to, so a load writes no more than it inserts. So are the identifiers
-    that sites gain, a row each, since a placeholder code can draw any number of them to one site. Every property
+    A change saves only what it changes: a new revision of some sites, some more movements, and a row for each
+    identifier that a site gains, since a placeholder code can draw any number of them to one site. Every property
     gives the table as it stands at that moment.
+
+    Once ``build_indexes`` has run, a load also reads only what concerns it. Sites then lie in hash buckets of their id,
+    their clean identifiers in buckets of the code, and the ids and dates of stored permits in buckets of the id. Every
+    change keeps these current in the same step. Until then the methods that take keys give whole tables, which is
+    the cheaper way for a single load.
     """
 
-    # Of this many revisions of a site table, the last saves it whole, so that no reader has to fold more.
-    compact_every = 32
+    # No year or bucket of a table lies in as many pieces as this; the small ones are gathered as changes are saved.
+    compact_every = 16
 
     def __init__(self, spark: SparkSession, base_dir: str, changes_dir: str):
         self.spark = spark
@@ -51,11 +68,13 @@ class Registry:
 
     @property
     def data_sources(self) -> DataFrame:
-        return self._snapshot("data_sources")
+        if self.changes.holds("data_sources"):
+            return self.changes.latest("data_sources", schemas.DATA_SOURCES)
+        return self._base_table("data_sources")
 
     @property
     def admin_units(self) -> DataFrame:
-        return read_table(self.spark, self.base.path, "admin_units")
+        return self._base_table("admin_units")
 
     @property
     def boundaries(self) -> DataFrame:
@@ -68,50 +87,148 @@ class Registry:
     @property
     def yearly_movements(self) -> DataFrame:
         """The movements with ``move_year``, on which a filter skips the saved folders of all other years."""
-        saved = self.changes.appended("movements", _YEARLY_MOVEMENTS, pruned_by="move_year")
-        if self.changes.holds_whole("movements"):
-            return saved
-        return read_table(self.spark, self.base.path, "movements").selectExpr("*", _MOVE_YEAR).union(saved)
+        replaced = _in_years(self.changes.describe("movements").whole_parts)
+        base = self._base_table("movements").where(f"NOT {replaced}").selectExpr("*", _MOVE_YEAR)
+        return base.union(self.changes.appended("movements", _YEARLY_MOVEMENTS, pruned_by="move_year"))
 
     @property
     def added_movements(self) -> DataFrame:
-        return self.changes.appended("movements", schemas.MOVEMENTS)
-
-    def sites(self, entity: str) -> DataFrame:
-        """A row per ``farm`` or ``enterprise``, with only the identifiers that it was registered with."""
-        whole, since, name = self._snapshot(f"{entity}s"), self.changes.after(f"{entity}s"), f"{entity}_revisions"
-        if not since.holds(name):
-            return whole
-        revisions = since.appended(name, schemas.extended(schemas.TABLES[f"{entity}s"], revision=schemas.INT))
-        latest = revisions.selectExpr("*", f"revision = max(revision) OVER (PARTITION BY {entity}_id) AS is_latest")
-        untouched = whole.join(revisions.select(f"{entity}_id"), f"{entity}_id", "left_anti")
-        return untouched.unionByName(latest.where("is_latest").select(whole.columns))
-
-    def site_revision(self, entity: str, revised: DataFrame, gained: DataFrame | None = None) -> dict[str, Output]:
-        """What to save so that the ``revised`` sites replace those with their ids, or are added."""
-        name, site_id, columns = f"{entity}_revisions", f"{entity}_id", schemas.TABLES[f"{entity}s"].names
-        revision = self.changes.after(f"{entity}s").times_saved(name) + 1
-        if revision >= self.compact_every:
-            untouched = self.sites(entity).join(revised.select(site_id), site_id, "left_anti")
-            return site_outputs(entity, untouched.unionByName(revised.select(columns)), gained)
-        numbered = revised.selectExpr(*columns, f"{revision} AS revision")
-        return {name: Output(numbered, id_column=site_id)} | _gained_output(entity, gained)
+        """The movements that loads have added to those of the base."""
+        saved = self.changes.appended("movements", schemas.MOVEMENTS)
+        return saved.where(f"movement_id > {self._highest_in_base()[1]}")
+
+    @property
+    def is_indexed(self) -> bool:
+        return self.changes.holds("permit_ids")
+
+    def sites(self, entity: str, among: DataFrame | None = None) -> DataFrame:
+        """A row per ``farm`` or ``enterprise``, with only the identifiers that it was registered with.
+
+        Sites whose id is not in the table ``among`` may be left out.
+        """
+        name, site_id = f"{entity}s", f"{entity}_id"
+        if not self.changes.holds(name):
+            return self._base_table(name)
+        saved, schema = self.changes.describe(name), schemas.extended(schemas.TABLES[name], revision=schemas.INT)
+        if among is not None and saved.buckets:
+            revisions = self.changes.matching(name, among.select(site_id), schema)
+        else:
+            revisions = self.changes.appended(name, schema)
+        is_revised = len({piece.version for piece in saved.pieces}) > 1
+        latest = (_latest_revisions(site_id, revisions) if is_revised else revisions).drop("revision")
+        if saved.is_whole:
+            return latest
+        return self._base_table(name).join(revisions.select(site_id), site_id, "left_anti").union(latest)
 
     def gained(self, entity: str) -> DataFrame:
         """The site id, ``kind`` and ``code`` of each identifier that a site has gained since."""
         return self.changes.appended(f"{entity}_identifiers", schemas.gained_identifiers(entity))
 
-    def holdings(self, entity: str) -> DataFrame:
-        """The sites as an index needs them: all identifiers, but spread over several rows of the same site."""
-        sites, site_id = self.sites(entity), f"{entity}_id"
-        gained = self.gained(entity).selectExpr(site_id, "array(struct(kind, code)) AS ext_ids")
-        if "site_type" in sites.columns:
-            gained = lookup(gained, sites.select(site_id, "site_type"), [site_id])
-        return sites.select(gained.columns).union(gained)
+    def holdings(self, entity: str, codes: DataFrame | None = None) -> DataFrame:
+        """The sites as an index needs them: all identifiers, but spread over several rows of the same site.
 
-    def append_movements(self, records: DataFrame, label: str = "", **companions: DataFrame) -> dict[str, DataFrame]:
-        """Add movements, in folders by year. Companion tables are published in the same step."""
-        return self.changes.save({"movements": movement_output(records), **companions}, label)
+        Identifiers whose code is not among ``codes``, a table of one column, may be left out.
+        """
+        if self.is_indexed and entity == "farm":
+            return as_holdings(self.identifiers(entity, codes), "farm_id")
+        return self.holders(entity, codes)[1]
+
+    def holders(self, entity: str, codes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The ``sites`` that hold any of the codes, and their ``holdings``; perhaps others too."""
+        site_id, is_indexed = f"{entity}_id", self.is_indexed
+        held = as_holdings(self.identifiers(entity, codes) if is_indexed else self.gained(entity), site_id)
+        sites = self.sites(entity, held if is_indexed and codes is not None else None)
+        if "site_type" in sites.columns:
+            held = lookup(held, sites.select(site_id, "site_type"), [site_id])
+        return sites, held if is_indexed else sites.select(held.columns).union(held)
+
+    def identifiers(self, entity: str, codes: DataFrame | None = None) -> DataFrame:
+        """The entries of the index for the codes, or all: site id, ``kind``, ``code`` and ``gained_in``.
+
+        ``gained_in`` is the revision in which an update added the identifier; otherwise it is 0.
+        """
+        name = f"{entity}_codes"
+        return self.changes.appended(name) if codes is None else checkpoint(self.changes.matching(name, codes))
+
+    def stored_permits(self, permit_ids: DataFrame) -> DataFrame:
+        """``permit_id`` and ``move_date`` of the stored movements that have one of the ids; perhaps of others too."""
+        return self.changes.matching("permit_ids", permit_ids) if self.is_indexed else self.yearly_movements
+
+    def movements_of(self, years: Years) -> DataFrame:
+        """The movements of some years, without opening the saved folders of others."""
+        in_folders = " OR ".join(["false", *(f"move_year <=> {year or 'NULL'}" for year in years)])
+        return self.yearly_movements.where(f"({in_folders}) AND {_in_years(years)}").drop("move_year")
+
+    def scattered_years(self) -> Years:
+        """The years whose saved movements lie in several small files."""
+        return scattered_parts(self.changes.describe("movements").pieces)
+
+    def revision(self, entity: str) -> int:
+        """How often farms, or enterprises, have been saved."""
+        return self.changes.describe(f"{entity}s").times_saved
+
+    def build_indexes(self, buckets: int | None = None) -> None:
+        """Lay sites, identifiers and permit ids out in buckets. Run it again if the registry has outgrown them."""
+        tables = {}
+        for entity in ENTITIES:
+            name, site_id, count = f"{entity}s", f"{entity}_id", buckets or self._bucket_count(f"{entity}s")
+            if self.is_indexed:
+                entries = self.identifiers(entity)
+            else:
+                entries = _index_entries(held_identifiers(self.holdings(entity), site_id), site_id)
+            sites = self._site_output(entity, self.sites(entity))
+            tables[name] = sites._replace(buckets=Buckets(site_id, count))
+            tables[f"{entity}_codes"] = Output(entries, buckets=Buckets("code", count))
+        by_permit = Buckets("permit_id", buckets or self._bucket_count("movements"))
+        tables["permit_ids"] = Output(self.movements.select("permit_id", "move_date"), buckets=by_permit)
+        self.changes.save(_replacing_earlier(tables), "indexes")
+
+    def ensure_indexes(self) -> None:
+        """Build the indexes unless they are there; for jobs that will load many times."""
+        if not self.is_indexed:
+            self.require("farms", "enterprises", "movements")
+            self.build_indexes()
+
+    def site_revision(self, entity: str, reached: DataFrame, gained: DataFrame | None = None) -> dict[str, Output]:
+        """What to save of an upsert: the ``reached`` sites that it created or changed, and the identifiers it added."""
+        site_id, tables = f"{entity}_id", {}
+        tables[f"{entity}s"] = self._site_output(entity, reached.where("created_by IS NOT NULL OR changed"))
+        if gained is not None:
+            tables[f"{entity}_identifiers"] = self.addition(f"{entity}_identifiers", gained)
+        if self.is_indexed:
+            entries = _index_entries(held_identifiers(reached.where("created_by IS NOT NULL"), site_id), site_id)
+            if gained is not None:
+                entries = entries.union(_index_entries(gained, site_id, self.revision(entity) + 1))
+            tables[f"{entity}_codes"] = self.addition(f"{entity}_codes", entries)
+        return tables
+
+    def site_replacement(
+        self, entity: str, sites: DataFrame, gained: DataFrame, identifiers: DataFrame | None
+    ) -> dict[str, Output]:
+        """What to save in place of all ``sites``, all they ``gained`` and, if it is built, their index."""
+        lists = {f"{entity}_identifiers": gained, f"{entity}_codes": identifiers}
+        tables = {name: self.addition(name, rows) for name, rows in lists.items() if rows is not None}
+        return _replacing_earlier({f"{entity}s": self._site_output(entity, sites), **tables})
+
+    def movement_addition(self, records: DataFrame) -> dict[str, Output]:
+        """What to save so that the movements are added, in folders by year."""
+        tables = {"movements": _movement_output(records)._replace(gather_at=self.compact_every)}
+        if self.is_indexed:
+            tables["permit_ids"] = self.addition("permit_ids", records.select("permit_id", "move_date"))
+        return tables
+
+    def year_replacement(self, years: Years, movements: DataFrame) -> dict[str, Output]:
+        """What to save in place of all movements of the years. Each stored permit id and date must be among them."""
+        return {"movements": _movement_output(movements)._replace(replaces_parts=years)}
+
+    def addition(self, name: str, rows: DataFrame) -> Output:
+        """What to save so that the rows are added to a table of the changes, in the layout that it has."""
+        buckets = self.changes.describe(name).buckets
+        return Output(rows, skip_if_empty=True, buckets=buckets, gather_at=self.compact_every)
+
+    def append_movements(self, records: DataFrame, label: str = "", **companions: DataFrame | Output) -> None:
+        """Add movements. Companion tables are published in the same step."""
+        self.changes.save({**self.movement_addition(records), **companions}, label)
 
     def next_movement_id(self) -> int:
         """The first movement id above all in use."""
@@ -119,19 +236,25 @@ class Registry:
 
     def next_site_id(self) -> int:
         """The first site id above all in use. Farms and enterprises share one series of ids."""
-        given_out = (
-            self.changes.highest_id(name, f"{entity}_id")
-            for entity in ("farm", "enterprise")
-            for name in (f"{entity}s", f"{entity}_revisions")
-        )
+        given_out = (self.changes.highest_id(f"{entity}s", f"{entity}_id") for entity in ENTITIES)
         return max(self._highest_in_base()[0], *given_out) + 1
 
+    def require(self, *names: str) -> None:
+        """Raise unless each named base table can be opened and has all of its columns."""
+        concurrently(self.spark, *(partial(self._check_columns, name) for name in names))
+
+    def _check_columns(self, name: str) -> None:
+        columns = self.spark.read.parquet(f"{self.base.path}/{name}.parquet").columns
+        missing = [column for column in schemas.TABLES[name].names if column not in columns]
+        if missing:
+            raise ValueError(f"The registry table {name} in {self.base.path} lacks {missing}.")
+
     def _highest_in_base(self) -> list[int]:
         """The highest site id and movement id of the base tables, which are scanned once in a registry's life."""
 
         def scan() -> list[int]:
             tables = (
-                read_table(self.spark, self.base.path, name).selectExpr(*columns)
+                self._base_table(name).selectExpr(*columns)
                 for name, columns in _IDS_IN_USE.items()
                 if self.base.exists(f"{name}.parquet")
             )
@@ -140,35 +263,39 @@ class Registry:
 
         return self.changes.remembered("highest_base_ids", scan)
 
-    def require(self, *names: str) -> None:
-        """Raise unless each named base table can be opened and has all of its columns."""
-        concurrently(self.spark, *(partial(self._check_columns, name) for name in names))
+    def _base_table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.base.path, name)
 
-    def _check_columns(self, name: str) -> None:
-        columns = self.spark.read.parquet(f"{self.base.path}/{name}.parquet").columns
-        missing = [column for column in schemas.TABLES[name].names if column not in columns]
-        if missing:
-            raise ValueError(f"The registry table {name} in {self.base.path} lacks {missing}.")
+    def _bucket_count(self, name: str) -> int:
+        size = self.base.size(f"{name}.parquet") + sum(piece.size for piece in self.changes.describe(name).pieces)
+        return min(max(size // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
-    def _snapshot(self, name: str) -> DataFrame:
-        if self.changes.holds(name):
-            return self.changes.latest(name, schemas.TABLES[name])
-        return read_table(self.spark, self.base.path, name)
+    def _site_output(self, entity: str, sites: DataFrame) -> Output:
+        numbered, site_id = sites.selectExpr("*", f"{self.revision(entity) + 1} AS revision"), f"{entity}_id"
+        return self.addition(f"{entity}s", numbered)._replace(id_column=site_id, fold=partial(_latest_revisions, site_id))
+
+
+def _latest_revisions(site_id: str, revisions: DataFrame) -> DataFrame:
+    ranked = revisions.selectExpr("*", f"row_number() OVER (PARTITION BY {site_id} ORDER BY revision DESC) AS _age")
+    return ranked.where("_age = 1").drop("_age")
+
+
+def _index_entries(identifiers: DataFrame, site_id: str, gained_in: int = 0) -> DataFrame:
+    return identifiers.selectExpr("code", "kind", site_id, f"{gained_in} AS gained_in")
 
 
-def site_outputs(entity: str, sites: DataFrame, gained: DataFrame | None = None) -> dict[str, Output]:
-    """The next table of farms or enterprises, and any identifiers they gained, as a registry saves them."""
-    return {f"{entity}s": Output(sites, id_column=f"{entity}_id")} | _gained_output(entity, gained)
+def _replacing_earlier(tables: dict[str, Output]) -> dict[str, Output]:
+    return {name: output._replace(replaces_earlier=True) for name, output in tables.items()}
 
 
-def _gained_output(entity: str, gained: DataFrame | None) -> dict[str, Output]:
-    return {} if gained is None else {f"{entity}_identifiers": Output(gained, skip_if_empty=True)}
+def _movement_output(movements: DataFrame) -> Output:
+    return Output(movements.selectExpr(*schemas.MOVEMENTS.names, _MOVE_YEAR), "move_year", id_column="movement_id")
 
 
-def movement_output(movements: DataFrame, replaces_earlier: bool = False) -> Output:
-    """Movements as a registry saves them."""
-    yearly = movements.selectExpr(*schemas.MOVEMENTS.names, _MOVE_YEAR)
-    return Output(yearly, split_by="move_year", id_column="movement_id", replaces_earlier=replaces_earlier)
+def _in_years(years: Years) -> str:
+    """Whether a movement is of one of the years, never null, as a range of dates by which a scan can skip rows."""
+    ranges = (f"move_date BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)" for year in years if year)
+    return f"(move_date IS NULL AND {None in years} OR move_date IS NOT NULL AND ({' OR '.join(['false', *ranges])}))"
 
 
 def next_id(table: DataFrame, column: str) -> int:
@@ -178,8 +305,7 @@ def next_id(table: DataFrame, column: str) -> int:
 
 def create_registry(base_dir: str, admin_units: DataFrame, boundaries: DataFrame) -> None:
     """Write the base tables of a registry that knows its places but has no sites or movements yet."""
-    tables = {"admin_units": admin_units, "boundaries": boundaries}
+    spark, tables = admin_units.sparkSession, {"admin_units": admin_units, "boundaries": boundaries}
     for name in ("farms", "enterprises", "movements", "data_sources"):
-        tables[name] = empty_table(admin_units.sparkSession, schemas.TABLES[name])
-    for name, table in tables.items():
-        table.write.parquet(f"{base_dir}/{name}.parquet")
+        tables[name] = empty_table(spark, schemas.TABLES[name])
+    concurrently(spark, *(partial(table.write.parquet, f"{base_dir}/{name}.parquet") for name, table in tables.items()))

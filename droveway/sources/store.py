@@ -4,32 +4,46 @@ Each version is a numbered subfolder, which readers see once its marker file exi
 
     3_curate/000001/movements/_file_year=2023/part-...
     3_curate/000001/report/...
+    3_curate/000001/_MANIFEST.json
     3_curate/000001/_SAVED
 
 A job that fails halfway therefore publishes nothing, and a job can save the next version of a table that it
-is still reading. One writer at a time is assumed.
+is still reading. The manifest lists the current folders of all tables. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from droveway.frames import joins
 from droveway.frames.columns import empty_table
+from droveway.frames.scratch import checkpoint_and_measure
 from droveway.session import concurrently
+from droveway.sources import manifest
+from droveway.sources.buckets import Buckets, bucket_of_file, files_of_buckets
 from droveway.sources.filesystem import Folder, escape_glob
+from droveway.sources.manifest import Piece, SavedTable
 
 
 class Output(NamedTuple):
     """A table to save, and how.
 
-    ``split_by`` gives each value of one or several columns a subfolder, and ``skip_if_empty`` leaves no data file
-    if there are no rows. The highest value of ``id_column`` is published along with the table. A table that
-    ``replaces_earlier`` versions holds all their rows, so readers of an appended table start from it.
+    ``split_by`` gives each value of one or several columns a subfolder, and ``buckets`` lays the table out by a key
+    instead. ``skip_if_empty`` leaves no data file if there are no rows. The highest value of ``id_column`` is
+    published along with the table.
+
+    The rest concerns tables that versions add to. One that ``replaces_earlier`` versions holds all their rows, and one
+    that ``replaces_parts`` holds all rows with these values, as text, of its split column. Where a part would reach
+    ``gather_at`` pieces, its small ones are rewritten along with the new rows, passing through ``fold``.
     """
 
     table: DataFrame
@@ -37,27 +51,29 @@ class Output(NamedTuple):
     skip_if_empty: bool = False
     id_column: str | None = None
     replaces_earlier: bool = False
+    replaces_parts: Collection[str | None] = ()
+    buckets: Buckets | None = None
+    gather_at: int | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
 
 Outputs = Mapping[str, DataFrame | Output]
 
 
 class Store:
-    """The tables saved under one folder, in version ``since`` and later ones."""
+    """The tables saved under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, since: int = 1):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._since = since
+        self._since = 1
+        self._known: tuple[int, dict[str, SavedTable]] = 0, {}
 
     def newest(self) -> "Store":
         """A view of only the version that was published last."""
-        return Store(self.spark, self.folder.path, max(self._versions(), default=1))
-
-    def after(self, name: str) -> "Store":
-        """A view of the versions that follow the last one with the named table; of all, if none has it."""
-        following = (_version(path) + 1 for path in self._published(name))
-        return Store(self.spark, self.folder.path, max(following, default=self._since))
+        version, view = self._current()[0], copy(self)
+        view._since = max(version, 1)
+        return view
 
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Callable[[Outputs], dict[str, DataFrame]]]:
@@ -65,15 +81,25 @@ class Store:
 
         All that it writes is published when the block ends without an error.
         """
-        version = f"{max(map(int, self.folder.find('[0-9]*')), default=0) + 1:06d}"
-        self.folder.touch(f"{version}/_STARTED")
+        (previous, tables), version = self._current(), self._last_started() + 1
+        self.folder.touch(f"{version:06d}/_STARTED")
+        tables = dict(tables)
+
+        def write_one(name: str, output: DataFrame | Output) -> DataFrame:
+            output = output if isinstance(output, Output) else Output(output)
+            tables[name] = self._write(version, name, output, tables.get(name, SavedTable()))
+            return self._read([f"{version:06d}/{name}"], output.table.schema)
 
         def write(outputs: Outputs) -> dict[str, DataFrame]:
-            writes = (partial(self._write, version, name, output) for name, output in outputs.items())
+            writes = (partial(write_one, name, output) for name, output in outputs.items())
             return dict(zip(outputs, concurrently(self.spark, *writes)))
 
         yield write
-        self.folder.touch(f"{version}/_SAVED-{label}" if label else f"{version}/_SAVED")
+        if self._current()[0] != previous:
+            raise RuntimeError(f"Another writer has published in {self.folder.path}; version {version} is abandoned.")
+        self.folder.write(f"{version:06d}/_MANIFEST.json", manifest.to_text(tables))
+        self.folder.touch(f"{version:06d}/_SAVED-{label}" if label else f"{version:06d}/_SAVED")
+        self._known = version, tables
 
     def save(self, outputs: Outputs, label: str = "") -> dict[str, DataFrame]:
         """Publish the tables as one version, and return them as read from their files."""
@@ -82,107 +108,172 @@ class Store:
 
     def has_saved(self, label: str = "") -> bool:
         """Whether a version with this label, or without a label any version, has been published."""
-        markers = self.folder.find(f"[0-9]*/_SAVED-{label}" if label else "[0-9]*/_SAVED*")
-        return any(_version(marker) >= self._since for marker in markers)
+        if not label:
+            return self._current()[0] >= self._since
+        return any(int(marker.split("/")[0]) >= self._since for marker in self.folder.find(f"[0-9]*/_SAVED-{label}"))
 
     def holds(self, name: str) -> bool:
         """Whether any version has the table."""
-        return bool(self._published(name))
-
-    def times_saved(self, name: str) -> int:
-        """How many versions have the table."""
-        return len(self._published(name))
+        return self.describe(name).last_version >= self._since
 
-    def holds_whole(self, name: str) -> bool:
-        """Whether some version has replaced all earlier rows of the table."""
-        return bool(self._published(f"_WHOLE-{name}"))
+    def describe(self, name: str) -> SavedTable:
+        """What the newest manifest says about the table."""
+        return self._current()[1].get(name, SavedTable())
 
-    def latest(self, name: str, schema: StructType) -> DataFrame:
-        """A table that each version replaces."""
-        return self._read(self._published(name)[-1:], schema)
+    def latest(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table that each version replaces. Without a schema, it has the columns with which it was saved."""
+        table = self.describe(name)
+        pieces = [piece for piece in table.pieces if piece.version == table.last_version]
+        return self._read(self._paths(name, pieces), schema or self._saved_schema(name))
 
-    def appended(self, name: str, schema: StructType, pruned_by: str | None = None) -> DataFrame:
+    def appended(self, name: str, schema: StructType | None = None, pruned_by: str | None = None) -> DataFrame:
         """A table that each version adds to.
 
         If it was split by the column ``pruned_by``, a filter on that column opens only the folders that pass.
         """
-        found = self._published(f"{{{name},_WHOLE-{name}}}")
-        start = max((_version(path) for path in found if "/_WHOLE-" in path), default=0)
-        paths = [path for path in found if _version(path) >= start and "/_WHOLE-" not in path]
-        if not (paths and pruned_by):
-            return self._read(paths, schema)
+        table, schema = self.describe(name), schema or self._saved_schema(name)
+        if not (pruned_by and (paths := self._paths(name, table.pieces))):
+            return self._read(self._paths(name, table.pieces), schema, table.buckets)
         from_folder = StructField(f"_{pruned_by}", schema[pruned_by].dataType)
         # Each version is a root of its own, which Spark would otherwise take for a mistake.
-        reader = self.spark.read.schema(StructType([*schema, from_folder])).option("ignoreInvalidPartitionPaths", True)
-        rows = reader.parquet(*map(self._glob, paths))
+        reader = self.spark.read.options(basePath=self.folder.path, ignoreInvalidPartitionPaths=True)
+        rows = reader.schema(StructType([*schema, from_folder])).parquet(*map(self._glob, paths))
         return rows.withColumn(pruned_by, F.col(from_folder.name)).select(schema.names)
 
+    def matching(self, name: str, keys: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """The rows of a bucketed table whose key is among the values of ``keys``, a table of one column.
+
+        Only the buckets of those keys are opened, and within their sorted files only the range that the keys span.
+        The stored rows are not shuffled: few keys are broadcast, and many are sent to their buckets.
+        """
+        table, schema = self.describe(name), schema or self._saved_schema(name)
+        if not table.pieces:
+            return empty_table(self.spark, schema)
+        key = table.buckets.key
+        keys = keys.select(keys[0].cast(schema[key].dataType).alias(key)).dropna().distinct()
+        measures = f"to_json(collect_set({table.buckets.of_row}))", f"min({key})", f"max({key})"
+        keys, size, buckets, lowest, highest = checkpoint_and_measure(keys, joins.size_in_bytes(keys), *measures)
+        buckets = set(json.loads(buckets))
+        paths = self._paths(name, [piece for piece in table.pieces if piece.part in buckets])
+        rows = self._read(paths, schema, table.buckets).where(F.col(key).between(lowest, highest))
+        return rows.join(keys.hint("broadcast" if size <= joins.BROADCAST_BYTES else "merge"), key, "left_semi")
+
     def by_year(self, name: str, schema: StructType, year: str | None = None) -> DataFrame:
         """A table in which each version replaces the file years it covers; optionally only one year of it."""
-        parts = [path.split("/") for path in self._published(f"*/_file_year={year or '*'}")]
         # A version covers a year if any of its tables does, so a rerun can also empty one table's year.
-        newest = {year_folder: version for version, _, year_folder in parts}
-        return self._read(["/".join(part) for part in parts if part[:2] == [newest[part[2]], name]], schema)
+        newest = {piece.value: piece.version for piece in sorted(self._yearly()) if year in (None, piece.value)}
+        pieces = [piece for piece in self._yearly(name) if newest.get(piece.value) == piece.version]
+        return self._read(self._paths(name, pieces), schema)
 
-    def years(self, name: str = "*") -> list[str]:
+    def years(self, name: str | None = None) -> list[str]:
         """The file years for which any version has rows in the table, or in any table, in ascending order."""
-        return sorted({path.split("=")[-1] for path in self._published(f"{name}/_file_year=*")})
+        return sorted({piece.value for piece in self._yearly(name)})
 
     def highest_id(self, name: str, column: str) -> int:
-        """The highest id in any version of the table, at least 0. Only versions that did not publish it are read."""
-        marks = {_version(path): int(path.split("=")[-1]) for path in self._published(f"_HIGHEST-{name}=*")}
-        highest = max(marks.values(), default=0)
-        if unmarked := [path for path in self._published(name) if _version(path) not in marks]:
-            ids = self._read(unmarked, StructType().add(column, "long"))
-            return ids.selectExpr(f"greatest(max({column}), {highest})").first()[0]
-        return highest
+        """The highest id in any version of the table, at least 0. Files are read only if one did not publish it."""
+        if (published := self.describe(name).highest_id) is not None:
+            return published
+        ids = self._read([f"[0-9]*/{name}"], StructType().add(column, "long"))
+        return ids.selectExpr(f"greatest(max({column}), 0)").first()[0]
 
     def remembered(self, name: str, compute: Callable[[], Sequence[int]]) -> list[int]:
         """Numbers that never change, computed by the first job that asks for them and noted for all later ones."""
-        if noted := self.folder.find(f"_NOTE-{name}=*"):
+        if noted := self.folder.find(f"_notes/{name}=*"):
             return [int(number) for number in noted[0].split("=")[-1].split("_")]
         numbers = list(compute())
-        self.folder.touch(f"_NOTE-{name}={'_'.join(map(str, numbers))}")
+        self.folder.touch(f"_notes/{name}={'_'.join(map(str, numbers))}")
         return numbers
 
-    def _published(self, pattern: str) -> list[str]:
-        """The matching paths within published versions, oldest first."""
-        versions = self._versions()
-        found = self.folder.find(f"[0-9]*/{pattern}") if versions else []
-        return sorted((path for path in found if _version(path) in versions), key=_version)
-
-    def _versions(self) -> set[int]:
-        return {version for version in map(_version, self.folder.find("[0-9]*/_SAVED*")) if version >= self._since}
-
-    def _write(self, version: str, name: str, output: DataFrame | Output) -> DataFrame:
-        output = output if isinstance(output, Output) else Output(output)
-        rows, highest = output.table, Observation()
+    def _current(self) -> tuple[int, dict[str, SavedTable]]:
+        """The number of the newest published version, and its manifest."""
+        for version in range(self._last_started(), self._known[0], -1):
+            if self.folder.find(f"{version:06d}/_SAVED*"):
+                self._known = version, manifest.from_text(self.folder.read(f"{version:06d}/_MANIFEST.json"))
+                break
+        return self._known
+
+    def _last_started(self) -> int:
+        """Versions are numbered without gaps, so the last is found in growing and then shrinking strides."""
+        version, stride = self._known[0], 1
+        while stride:
+            is_there = self.folder.exists(f"{version + stride:06d}")
+            version, stride = (version + stride, 2 * stride) if is_there else (version, stride // 2)
+        return version
+
+    def _saved_schema(self, name: str) -> StructType:
+        if (schema := self.describe(name).schema) is None:
+            raise ValueError(f"No table {name} has been saved in {self.folder.path}.")
+        return StructType.fromJson(schema)
+
+    def _yearly(self, name: str | None = None) -> list[Piece]:
+        tables = [self.describe(name)] if name else self._current()[1].values()
+        pieces = (piece for table in tables for piece in table.pieces if piece.version >= self._since)
+        return [piece for piece in pieces if str(piece.part).startswith("_file_year=")]
+
+    def _write(self, version: int, name: str, output: Output, before: SavedTable) -> SavedTable:
+        """Write a table's files, and return its entry for the manifest."""
+        rows, highest, folder = output.table, Observation(), f"{version:06d}/{name}"
+        kept = [piece for piece in before.pieces if not (output.replaces_earlier or piece.value in output.replaces_parts)]
+        if gathered := manifest.worth_gathering(kept, output.gather_at) if output.gather_at else []:
+            rows = rows.union(self._read(self._paths(name, gathered), rows.schema))
+            rows = output.fold(rows) if output.fold else rows
+        split_by = [output.split_by] if isinstance(output.split_by, str) else output.split_by
+        is_packed = bool(gathered or output.replaces_parts)
+        if output.buckets:
+            rows = rows.repartition(output.buckets.count, output.buckets.key)
+        elif is_packed:
+            rows = rows.hint("rebalance", *split_by)
         if output.id_column:
             rows = rows.observe(highest, F.expr(f"greatest(max({output.id_column}), 0) AS id"))
-        writer = rows.write
-        if output.split_by:
-            # Splitting by copies leaves the columns in the files, so parts of several versions read as one.
-            columns = [output.split_by] if isinstance(output.split_by, str) else output.split_by
-            copied = rows.selectExpr("*", *(f"{column} AS _{column}" for column in columns))
-            writer = copied.write.partitionBy(*(f"_{column}" for column in columns))
-        elif output.skip_if_empty:
-            # A split write opens files only as rows arrive, which spares a pass to see if there are any.
-            writer = rows.selectExpr("*", "'all' AS _rows").write.partitionBy("_rows")
-        writer.parquet(f"{self.folder.path}/{version}/{name}")
-        if output.id_column:
-            self.folder.touch(f"{version}/_HIGHEST-{name}={highest.get['id']}")
-        if output.replaces_earlier:
-            self.folder.touch(f"{version}/_WHOLE-{name}")
-        return self._read([f"{version}/{name}"], output.table.schema)
 
-    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        if output.buckets:
+            output.buckets.write(rows, f"{self.folder.uri}/{folder}")
+        else:
+            # Splitting by copies leaves the columns in the files, so parts of several versions read as one. And a
+            # split write opens files only as rows arrive, which spares a pass to see if there are any.
+            copies = {f"_{column}": column for column in split_by} or ({"_rows": "'all'"} if output.skip_if_empty else {})
+            copied = rows.selectExpr("*", *(f"{value} AS {column}" for column, value in copies.items()))
+            copied.write.partitionBy(list(copies)).parquet(f"{self.folder.path}/{folder}")
+
+        is_marked = output.id_column and before.highest_id is not None
+        return SavedTable(
+            last_version=version,
+            times_saved=before.times_saved + 1,
+            schema=output.table.schema.jsonValue(),
+            buckets=output.buckets,
+            pieces=sorted({*kept} - {*gathered}) + self._written(version, name, output, is_packed),
+            is_whole=before.is_whole or output.replaces_earlier,
+            whole_parts=list(dict.fromkeys([*before.whole_parts, *output.replaces_parts])),
+            highest_id=max(before.highest_id, highest.get["id"]) if is_marked else None,
+        )
+
+    def _written(self, version: int, name: str, output: Output, is_packed: bool) -> list[Piece]:
+        parts = defaultdict(list)
+        for path, size in self.folder.files(f"{version:06d}/{name}").items():
+            if path.endswith(".parquet"):
+                parts[bucket_of_file(path) if output.buckets else path.rpartition("/")[0]].append(size)
+        return [Piece(version, part, len(sizes), sum(sizes), len(parts), is_packed) for part, sizes in parts.items()]
+
+    def _paths(self, name: str, pieces: Sequence[Piece]) -> list[str]:
+        """Glob patterns for the pieces that are in view, as few as will do."""
+        paths = []
+        in_view = sorted(piece for piece in pieces if piece.version >= self._since)
+        for (version, out_of), group in groupby(in_view, key=lambda piece: (piece.version, piece.out_of)):
+            folder, parts = f"{version:06d}/{name}", [piece.part for piece in group]
+            if len(parts) == out_of:
+                paths.append(folder)
+            elif isinstance(parts[0], int):
+                paths.append(f"{folder}/{files_of_buckets(parts)}")
+            else:
+                paths += (f"{folder}/{escape_glob(part)}" for part in parts)
+        return paths
+
+    def _read(self, paths: list[str], schema: StructType, buckets: Buckets | None = None) -> DataFrame:
         if not paths:
             return empty_table(self.spark, schema)
+        if buckets:
+            return buckets.read(self.spark, f"{escape_glob(self.folder.uri)}/{{{','.join(paths)}}}", schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*map(self._glob, paths))
 
-    def _glob(self, path: str) -> str:
-        return escape_glob(f"{self.folder.path}/{path}")
-
-
-def _version(path: str) -> int:
-    return int(path.split("/")[0])
+    def _glob(self, pattern: str) -> str:
+        return f"{escape_glob(self.folder.path)}/{pattern}"

@@ -1,11 +1,10 @@
 """Feeding a stored table through a streaming job, to catch it up with history in batches of a workable size."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach
+from droveway.frames.ordering import consecutive_ranges
 from droveway.streaming.job import StreamJob
 
 
@@ -16,7 +15,7 @@ def backfill(job: StreamJob, table: DataFrame, order: str, batches: int = 3) ->
     batch is written and read by as many tasks as it needs.
     """
     inbox = f"{job.folder}/inbox"
-    for part in _ranges(table, order, batches):
+    for part in consecutive_ranges(table, order, batches):
         part.write.mode("append").parquet(inbox)
         job.start(job.spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
 
@@ -25,13 +24,3 @@ def backfill_files(job: StreamJob, lines: DataFrame, batches: int = 3) -> None:
     """``backfill`` with the lines of an archive, keeping each file whole."""
     arrivals = summarize(lines, ["file_name"], arrival="min(line_id)")
     backfill(job, attach(lines, arrivals, ["file_name"]), "arrival", batches)
-
-
-def _ranges(table: DataFrame, order: str, batches: int) -> Iterator[DataFrame]:
-    """Parts of about equal size that together are the whole table."""
-    shares = ", ".join(f"{part / batches}D" for part in range(1, batches + 1))
-    ends = table.selectExpr(f"percentile_approx({order}, array({shares}))").first()[0] or []
-    for end in sorted(set(ends))[:-1]:
-        yield table.where(f"{order} <= {end}")
-        table = table.where(f"{order} > {end}")
-    yield table

@@ -19,7 +19,7 @@ from droveway.plans.run import Run
 from droveway.schemas import DATE, INT, LONG, TEXT
 from droveway.sources.lines import folder_listing
 from droveway.sources.registry import Registry
-from droveway.sources.store import Store
+from droveway.sources.store import Output, Store
 from droveway.streaming.job import StreamJob, current
 from droveway.vocabulary import CODE_COLUMNS, DEFAULT_SOURCE
 
@@ -34,7 +34,7 @@ class IngestStream(StreamJob):
         return self.store.appended("permits", schemas.INGESTED_PERMITS)
 
     def header_audit(self, watched_folder: str | None = None) -> DataFrame:
-        """The files taken in so far. Any other file in ``watched_folder``, hidden or empty say, is ``not_read``."""
+        """The files taken in so far. Any file in ``watched_folder`` that is still waiting is ``not_read``."""
         audit = self.store.appended("header_audit", schemas.HEADER_AUDIT)
         if watched_folder is None:
             return audit
@@ -59,7 +59,7 @@ class QualityCountStream(StreamJob):
         return summarize(quality.with_verdict(stream), ["source_file", month], **counts)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        self.store.save({"counts": batch}, self.label(batch_no))
+        self.store.save({"counts": Output(batch, replaces_earlier=True)}, self.label(batch_no))
 
     def counts(self) -> DataFrame:
         return self.store.latest("counts", self._COUNTS)
@@ -158,9 +158,11 @@ class RunStream(StreamJob):
         return self.registry.changes
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        def summary(load: MovementLoad) -> dict[str, DataFrame]:
-            return {self._summary_table: with_columns(load.summary, batch_no=f"{batch_no}L")}
+        def summary(load: MovementLoad) -> dict[str, Output]:
+            rows = with_columns(load.summary, batch_no=f"{batch_no}L")
+            return {self._summary_table: self.registry.addition(self._summary_table, rows)}
 
+        self.registry.ensure_indexes()
         run = Run(self.spark, workspace=f"{self.folder}/batches/{batch_no}", **self._settings)
         if not run.stores[1].has_saved():
             prepare.ingest(batch, run.stores[1])

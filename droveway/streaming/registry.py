@@ -1,4 +1,8 @@
-"""Streams that keep the registry current: farms, enterprises and movements."""
+"""Streams that keep the registry current: farms, enterprises and movements.
+
+They find sites and permits through the registry's indexes, which the first batch builds if need be. So a batch opens
+only the buckets of its own keys, and sees every load and repair that was made while the stream was stopped.
+"""
 
 from datetime import UTC, datetime
 
@@ -6,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from droveway import schemas
+from droveway.frames.columns import with_columns
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import lookup, merge_join
+from droveway.frames.scratch import checkpoint
 from droveway.operators import enterprise_upsert, farm_upsert, matching
+from droveway.operators.identifiers import as_holdings, fed_codes, held_identifiers
 from droveway.operators.movement_load import rejected_rows
-from droveway.operators.upsert import IS_REJECTED, reached_sites
+from droveway.operators.upsert import IS_REJECTED
 from droveway.plans.load import Loader
 from droveway.schemas import LONG, TEXT
 from droveway.sources.registry import Registry
-from droveway.sources.store import Store
+from droveway.sources.store import Output, Store
 from droveway.streaming.job import StreamJob
-from droveway.vocabulary import DEFAULT_SOURCE
+from droveway.vocabulary import DEFAULT_SOURCE, FARM_ID_COLUMNS
 
 
 class _RegistryStream(StreamJob):
@@ -33,51 +40,54 @@ class _RegistryStream(StreamJob):
     def progress(self) -> Store:
         return self.registry.changes
 
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        self.registry.ensure_indexes()
+        super().process(batch, batch_no)
+
     def rejected(self) -> DataFrame:
         """The rows that failed, as delivered and with their ``outcome``."""
-        return self._read("rejected", schemas.extended(self.feed_schema, outcome=TEXT))
+        is_saved = self.progress.holds(self._table("rejected"))
+        return self._read("rejected", None if is_saved else schemas.extended(self.feed_schema, outcome=TEXT))
 
-    def _own(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        return {f"stream_{self.name}_{name}": table for name, table in tables.items()}
+    def _table(self, name: str) -> str:
+        return f"stream_{self.name}_{name}"
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.registry.changes.appended(f"stream_{self.name}_{name}", schema)
+    def _own(self, **tables: DataFrame) -> dict[str, Output]:
+        return {self._table(name): self.registry.addition(self._table(name), rows) for name, rows in tables.items()}
 
-    def _index(self, stored: DataFrame, schema: StructType) -> DataFrame:
-        """The index as it was when the stream began, which is saved then, plus the sites created since."""
-        if not self.store.holds("first_index"):
-            self.store.save({"first_index": stored})
-        return self.store.latest("first_index", schema).union(self._read("index", schema))
+    def _read(self, name: str, schema: StructType | None) -> DataFrame:
+        return self.progress.appended(self._table(name), schema)
 
 
 class FarmStream(_RegistryStream):
     """Upserts a stream of farm rows, in ``row_id`` order, with the same result as one run over all of them."""
 
     feed_schema = schemas.FARM_FEED
+    _CREATED = schemas.schema(farm_id=LONG, created_by=LONG)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        registry, holdings = self.registry, self.registry.holdings("farm")
+        registry = self.registry
+        (began_after,) = self.store.remembered("farm_revision", lambda: [registry.revision("farm")])
+        held = registry.identifiers("farm", fed_codes(batch, FARM_ID_COLUMNS.values()))
         outcomes, sites, gained = farm_upsert.upsert_farms(
             batch,
-            registry.sites("farm"),
-            holdings,
+            registry.sites("farm", among=held),
+            as_holdings(held, "farm_id"),
             registry.admin_units,
             first_id=registry.next_site_id(),
             source=self.source,
             now=datetime.now(UTC),
-            index=self._index(farm_upsert.stored_index(holdings), farm_upsert.INDEX),
-            reached_only=True,
+            findable=as_holdings(held.where(f"gained_in <= {began_after}"), "farm_id"),
         )
         own = self._own(
-            index=matching.index_entries(outcomes, farm_upsert.KEYS),
+            created=outcomes.where("outcome = 'created'").select(self._CREATED.names),
             rejected=rejected_rows(batch, outcomes.where(IS_REJECTED)),
         )
         registry.changes.save(registry.site_revision("farm", sites, gained) | own, self.label(batch_no))
 
     def farms(self) -> DataFrame:
         """All farms; ``created_by`` is the creating row of those that this stream added."""
-        created = self._read("index", farm_upsert.INDEX).selectExpr("farm_id", "created_by").distinct()
-        return self.registry.farms.join(created, "farm_id", "left")
+        return self.registry.farms.join(self._read("created", self._CREATED), "farm_id", "left")
 
 
 class EnterpriseStream(_RegistryStream):
@@ -87,43 +97,66 @@ class EnterpriseStream(_RegistryStream):
     """
 
     feed_schema = schemas.ENTERPRISE_FEED
-    _SEEN = schemas.schema(enterprise_id=LONG, first_row_id=LONG, last_row_id=LONG, created_by=LONG)
+    # A row for each batch that reaches an enterprise. ``first_type`` is its type before, or as created in, that batch.
+    _SEEN = schemas.schema(
+        enterprise_id=LONG, first_row_id=LONG, last_row_id=LONG, created_by=LONG, first_type=TEXT, batch_no=LONG
+    )
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        registry = self.registry
-        index = self._index(enterprise_upsert.stored_index(registry.holdings("enterprise")), enterprise_upsert.INDEX)
-        feed = batch.select(self.feed_schema.names)
+        registry, feed = self.registry, batch.select(self.feed_schema.names)
+        enterprises, holdings = registry.holders("enterprise", fed_codes(feed, ["unit_id"]))
+        visits = self.progress.matching(self._table("seen"), holdings.select("enterprise_id"), self._SEEN)
+        seen = checkpoint(self._summed_up(visits))
         checked, keys = enterprise_upsert.checked_rows(feed, registry.admin_units), enterprise_upsert.site_keys(feed)
-        placed, rejected, _ = matching.place_rows(checked, index, keys, registry.next_site_id())
+        placed, rejected, _ = matching.place_rows(checked, self._index(holdings, seen), keys, registry.next_site_id())
 
-        applied_up_to = self._seen().selectExpr("enterprise_id", "last_row_id")
+        applied_up_to = seen.select("enterprise_id", "last_row_id")
         fresh = lookup(placed, applied_up_to, ["enterprise_id"]).where("last_row_id IS NULL OR row_id > last_row_id")
-        enterprises = reached_sites(registry.sites("enterprise"), placed, "enterprise_id")
         applied = enterprise_upsert.with_outcome(fresh, enterprises, None, keys)
-        own = self._own(
-            index=matching.index_entries(placed, keys),
-            seen=summarize(
-                placed,
-                ["enterprise_id"],
-                first_row_id="min(row_id)",
-                last_row_id="max(row_id)",
-                created_by="min(created_by)",
-            ),
-            rejected=rejected_rows(batch, rejected),
-        )
-        sites = enterprise_upsert.next_enterprises(enterprises, applied, datetime.now(UTC))
+        sites = checkpoint(enterprise_upsert.next_enterprises(enterprises, applied, datetime.now(UTC)))
+        by_id = registry.changes.describe("enterprises").buckets
+        visited = registry.addition(self._table("seen"), self._visits(placed, enterprises, batch_no))
+        own = {self._table("seen"): visited._replace(buckets=by_id), **self._own(rejected=rejected_rows(batch, rejected))}
         registry.changes.save(registry.site_revision("enterprise", sites) | own, self.label(batch_no))
 
     def enterprises(self) -> DataFrame:
         """All enterprises, with the ``last_row_id`` that set them and, if this stream added them, ``created_by``."""
-        return self.registry.enterprises.join(self._seen(), "enterprise_id", "left")
+        seen = self._summed_up(self._read("seen", self._SEEN)).drop("first_type")
+        return self.registry.enterprises.join(seen, "enterprise_id", "left")
+
+    @staticmethod
+    def _index(holdings: DataFrame, seen: DataFrame) -> DataFrame:
+        """The index of one long run: it goes by the types that enterprises had before this stream changed any."""
+        known = lookup(holdings, seen, ["enterprise_id"])
+        original = with_columns(known, site_type="IF(last_row_id IS NULL, site_type, first_type)")
+        stored = enterprise_upsert.stored_index(original.where("created_by IS NULL"))
+        created = held_identifiers(original.where("created_by IS NOT NULL"), "site_type", "enterprise_id")
+        return summarize(stored.unionByName(created), ["site_type", "kind", "code"], enterprise_id="max(enterprise_id)")
+
+    @staticmethod
+    def _visits(placed: DataFrame, enterprises: DataFrame, batch_no: int) -> DataFrame:
+        reached = summarize(
+            placed,
+            ["enterprise_id"],
+            first_row_id="min(row_id)",
+            last_row_id="max(row_id)",
+            created_by="min(created_by)",
+            fed_type="min_by(site_type, row_id)",
+        )
+        return reached.join(enterprises.select("enterprise_id", "site_type"), "enterprise_id", "left").selectExpr(
+            "* EXCEPT (fed_type, site_type)",
+            "IF(created_by IS NULL, site_type, fed_type) AS first_type",
+            f"{batch_no}L AS batch_no",
+        )
 
-    def _seen(self) -> DataFrame:
+    @staticmethod
+    def _summed_up(visits: DataFrame) -> DataFrame:
         return summarize(
-            self._read("seen", self._SEEN),
+            visits,
             ["enterprise_id"],
             last_row_id="max(last_row_id)",
             created_by="IF(count(created_by) > 0, min(first_row_id), NULL)",
+            first_type="min_by(first_type, batch_no)",
         )
 
 

@@ -71,7 +71,7 @@ def test_records_are_numbered_across_the_splits_of_a_file(spark, tmp_path, confi
 def test_lines_of_a_folder_are_neither_copied_nor_shuffled(spark, tmp_path, capsys):
     PermitFiles(read_permit_lines(spark, write_files(tmp_path, {"a_2024.txt": ONE}))).records().explain()
     plan = capsys.readouterr().out
-    assert "FileScan text" in plan and "hashpartitioning" not in plan
+    assert "BatchScan droveway_folder" in plan and "hashpartitioning" not in plan
 
 
 def test_lines_of_unread_files_leave_an_archive_before_its_shuffle(spark, capsys):

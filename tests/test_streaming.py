@@ -88,7 +88,7 @@ def test_run_that_is_stopped_after_every_one_of_its_writes_reports_the_same(spar
             raise InterruptedError("made-up failure")
 
     monkeypatch.setattr(Folder, "touch", publish_and_crash)
-    for _ in range(9):
+    for _ in range(11):
         with pytest.raises(InterruptedError):
             job.process(read_permit_lines(spark, inbox), 0)
     job.process(read_permit_lines(spark, inbox), 0)
@@ -161,15 +161,18 @@ def test_identifier_added_in_an_earlier_batch_attracts_no_row(spark, tmp_path):
     assert_rows(job.rejected().select("row_id", "outcome"), [(5, "no_identifier")])
 
 
-def test_a_batch_saves_only_the_farms_it_reaches_until_the_table_is_compacted(spark, tmp_path):
+def test_a_batch_saves_only_the_farms_it_changes_and_revisions_are_gathered(spark, tmp_path):
     registry = examples.registry(spark, tmp_path, farms=[examples.farm(n, SIT_CODE=str(n)) for n in range(10, 30)])
-    registry.compact_every = 3
+    registry.compact_every = 4
+    registry.build_indexes(buckets=1)
     job = FarmStream(spark, str(tmp_path / "job"), registry)
     rows = numbered(*({"sit_code": code, "adm3": "10101"} for code in ["10", "a", "a", "b", "11", "c", "b", "d"]))
-    for batch_no, saved in enumerate(["farm_revisions", "farm_revisions", "farms", "farm_revisions"]):
+    rows[2]["adm3"] = "20202"
+    for batch_no, saved in enumerate([1, 2, 23, 1]):
         job.process(table(spark, schemas.FARM_FEED, rows[2 * batch_no : 2 * batch_no + 2]), batch_no)
-        assert registry.changes.newest().latest(saved, schemas.FARMS).count() == (23 if saved == "farms" else 2)
-        assert_rows(registry.farms.select("farm_id"), [[farm_id] for farm_id in range(10, 31 + batch_no)])
+        assert registry.changes.newest().latest("farms").count() == saved
+        expected = [(n, 122 if n == 30 and batch_no else 111) for n in range(10, 31 + batch_no)]
+        assert_rows(registry.farms.select("farm_id", "adm3_id"), expected)
 
 
 def test_a_load_builds_on_streamed_revisions_and_supersedes_them(spark, tmp_path):
