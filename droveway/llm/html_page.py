@@ -2,11 +2,16 @@
 
 The reader is forgiving, like a browser: it closes what a page leaves open and skips end tags that close nothing.
 It takes time in proportion to the page and uses no recursion, however deep the nesting.
+
+Names such as "sidebar" are only hints. They lower the score of all within, and keep an element out of the text of the
+container around it, but what lies under them can still be chosen as the article.
 """
 
 import html
 import re
+import zlib
 from collections import Counter
+from collections.abc import Sequence
 
 # Names of HTML elements, by what they mean for the text.
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
@@ -29,12 +34,19 @@ _ENDS = {
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs consent "
+    "cookie cookies foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+)
+# The last word of a name says what a thing is: "related-work" is work. These say nothing, so the one before counts.
+_EMPTY_WORDS = frozenset(
+    "area articles bar block body bottom box btn button buttons container content form holder icons inner item items "
+    "left link links list main media outer panel posts right section slot stories text thread top unit wrap wrapper "
+    "zone".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names with these first words describe a layout or a topic, as "has-sidebar" does.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -51,12 +63,20 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d\d$")
 
+# Starts the name of a side block on a ballot, where all other entries are paths.
+BLOCK_MARK = "#"
+
+# A path spells out this many of its last steps, and has a checksum for the others.
 _PATH_STEPS = 8
+# What is left of a score under a suspect name; and under comments, or where the page has its title elsewhere.
+_SUSPECT, _UNLIKELY = 0.2, 0.001
 # Text counts this much for each container that stands between it and the one being scored.
 _DECAY = 0.6
 _TITLE_BONUS = 2.0
 _TAG_BONUS = {"article": 2.0, "main": 1.5}
 _MENU_LINK_SHARE = 0.8
+# Under a suspect name, a container with fewer characters than this is a notice even if the page has nothing else.
+_SHORTEST_SUSPECT = 200
 
 
 class Element:
@@ -68,7 +88,9 @@ class Element:
         self.in_article = tag in _TAG_BONUS or (parent is not None and parent.in_article)
         self.in_link = parent is not None and parent.in_link
         self.classes: list[str] = []
-        # Furniture is never content. A suspect is furniture too unless it turns out to wrap the article.
+        self.in_code = tag in ("code", "pre") or (parent is not None and parent.in_code)
+        self.in_comments = parent is not None and parent.in_comments
+        # Furniture is never content. A suspect is no part of what is around it, unless it wraps the article.
         self.furniture = tag in _FURNITURE
         self.suspect = tag == "form" or (tag == "header" and not self.in_article)
         self.has_title, self.has_main = False, tag == "main"
@@ -77,6 +99,10 @@ class Element:
             self._read_attributes(attributes)
         inline_furniture = self.block is not self and (self.furniture or self.suspect)
         self.muted = inline_furniture or (parent is not None and parent.muted)
+        self.under_suspect = False
+        if self.block is self:
+            self.step = ".".join([tag, *(_SERIAL_NUMBER.sub("#", name) for name in self.classes)])
+            self.checksum = zlib.crc32(f"{self.step}>".encode(), parent.block.checksum if parent else 0)
 
     def _read_attributes(self, text: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
@@ -89,11 +115,15 @@ class Element:
         self.furniture |= bool(hidden) or values.get("role") in _FURNITURE_ROLES
         # The id of a heading is usually made from its words and says nothing about its role.
         names = self.classes + ([values["id"]] if "id" in values and self.tag not in _HEADINGS else [])
-        for name in names:
+        kinds = set()
+        for name in [] if self.in_code else names:
             words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if words and words[0] not in _QUALIFIERS:
-                page_header = "header" in words and not self.in_article and words[0] not in ("article", "entry", "post")
-                self.suspect |= page_header or not _FURNITURE_WORDS.isdisjoint(words)
+            telling = [word for word in words if word not in _EMPTY_WORDS and not word.isdigit()]
+            if telling and words[0] not in _QUALIFIERS:
+                page_header = "header" in words and not self.in_article and words[0] not in _ARTICLE_WORDS
+                kinds.add("masthead" if page_header else telling[-1])
+        self.in_comments |= not _COMMENT_WORDS.isdisjoint(kinds) and _ARTICLE_WORDS.isdisjoint(kinds)
+        self.suspect |= not _FURNITURE_WORDS.isdisjoint(kinds) and _ARTICLE_WORDS.isdisjoint(kinds)
 
     def score(self) -> float:
         """How much this looks like the article: unlinked text close beneath it, a title and a telling tag."""
@@ -101,12 +131,12 @@ class Element:
         return self.weight * title_bonus * _TAG_BONUS.get(self.tag, 1)
 
     def path(self) -> str:
-        """The last tags and classes on the way here, without the positions, ids and numbers that vary by page."""
+        """The tags and classes on the way here, without the positions, ids and numbers that vary by page."""
         steps, element = [], self
         while element is not None and len(steps) < _PATH_STEPS:
-            steps.append(".".join([element.tag, *(_SERIAL_NUMBER.sub("#", name) for name in element.classes)]))
+            steps.append(element.step)
             element = element.parent and element.parent.block
-        return ">".join(reversed(steps))
+        return ">".join(reversed(steps if element is None else [*steps, f"{element.checksum:08x}"]))
 
 
 class Page:
@@ -123,38 +153,61 @@ class Page:
         self._add_up()
         for element in self._elements[1:]:
             element.furniture |= element.parent.block.furniture
+            element.under_suspect = element.suspect or element.parent.block.under_suspect
         self.containers = [
             element
             for element in self._elements
             if element.weight > 0 and not element.furniture and (element.tag in _CONTAINERS or element.parent is None)
+            if not element.under_suspect or element.tag in _TAG_BONUS or element.length >= _SHORTEST_SUSPECT
         ]
 
     def ballot(self) -> list[str]:
-        """The paths of the containers from the best to the worst, equal ones in page order."""
-        return list(self._by_path())
+        """The paths of the containers from the best to the worst, equal ones in page order; then the side blocks."""
+        paths = list(self._by_path())
+        return paths and paths + sorted({_mark(element, text) for element, text in self._blocks} - {None})
 
-    def extract(self, preferred_paths: list[str]) -> tuple[str, str | None]:
-        """The text under the first of the paths that has content here, or else under the best one; and that path.
+    def extract(self, ruling: Sequence[str]) -> tuple[str, str | None]:
+        """The text under the ruling's first path that has content here, or else under the best one; and that path.
 
-        If the page marks its article by tag and title, only a path that takes in the title can overrule it.
+        If the page marks its article by tag and title, only a path that takes in the title can overrule it. Side blocks
+        that the ruling names are left out, unless they are most of the text, as in versions of one article.
         """
         if not (by_path := self._by_path()):
             return "", None
         own_path, (favourite, *_) = next(iter(by_path.items()))
         marked = favourite.has_title and favourite.tag in _TAG_BONUS
-        usable = (path for path in preferred_paths if path in by_path and (by_path[path][0].has_title or not marked))
+        usable = (path for path in ruling if path in by_path and (by_path[path][0].has_title or not marked))
         path = next(usable, own_path)
-        # Containers with the very same classes are parts of one article. Bare ones could be anything.
-        best = by_path[path][0]
-        chosen = {best} | {other for other in by_path[path] if best.classes and other.classes == best.classes}
+        chosen, repeated = self._article(by_path[path]), set(ruling)
+        blocks = [(element, text) for element, text in self._blocks if element in chosen]
+        whole = "\n\n".join(text for _, text in blocks)
+        own = "\n\n".join(text for element, text in blocks if _mark(element, text) not in repeated) if ruling else whole
+        return own if 3 * len(own) > len(whole) else whole, path
+
+    def _article(self, alike: list[Element]) -> set[Element]:
+        """The elements of the article, given the containers under its path from the best on."""
+        best = alike[0]
+        # Containers with the very same classes are parts of one article, and so are bare siblings that have no title.
+        chosen = {
+            other
+            for other in alike
+            if other is best
+            or (other.classes == best.classes and not other.suspect)
+            and (best.classes or other.parent is best.parent and (best.tag == "section" or not best.has_title))
+        }
         for element in self._elements[1:]:
-            if element.parent.block in chosen and not element.furniture:
+            is_its_title = element.tag == "h1" and element.parent is best.parent and not best.has_title
+            if (element.parent.block in chosen or is_its_title) and not (element.furniture or element.suspect):
                 chosen.add(element)
-        return "\n\n".join(text for element, text in self._blocks if element in chosen), path
+        return chosen
 
     def _by_path(self) -> dict[str, list[Element]]:
+        def score(container: Element) -> float:
+            is_unlikely = container.in_comments or (self._elements[0].has_title and not container.has_title)
+            return container.score() * (1 if not container.under_suspect else _UNLIKELY if is_unlikely else _SUSPECT)
+
         by_path = {}
-        for container in sorted(self.containers, key=Element.score, reverse=True):
+        for container in sorted(self.containers, key=score, reverse=True):
             by_path.setdefault(container.path(), []).append(container)
         return by_path
 
@@ -223,12 +276,24 @@ class Page:
             element.has_main |= element.tag == "article" and element.has_title
             wraps_article = element.has_main or (element.has_title and 2 * element.length > page_length)
             is_menu = element.links > 1 and element.link_length >= _MENU_LINK_SHARE * element.length
-            element.furniture |= (element.suspect and not wraps_article) or (is_menu and element.tag != "p")
-            if not element.furniture:
+            element.furniture |= is_menu and element.tag != "p"
+            element.suspect &= not wraps_article
+            if not (element.furniture or element.suspect):
                 parent = element.parent.block
+                is_part = element.tag not in _CONTAINERS or (element.tag == "section" and parent.parent is not None)
                 parent.length += element.length
                 parent.link_length += element.link_length
                 parent.links += element.links
-                parent.weight += element.weight * (_DECAY if element.tag in _CONTAINERS else 1)
+                parent.weight += element.weight * (1 if is_part else _DECAY)
                 parent.has_title |= element.has_title
                 parent.has_main |= element.has_main
+
+
+def _mark(element: Element, text: str) -> str | None:
+    """A name for a side block by its place and text. Bare paragraphs and headings of an article element have none."""
+    is_running_text = element.tag not in _CONTAINERS and not element.classes
+    if element.furniture or element.suspect or element.parent is None:
+        return None
+    if is_running_text and element.parent.block.tag in _TAG_BONUS:
+        return None
+    return f"{BLOCK_MARK}{element.checksum:08x}{zlib.crc32(text.encode()):08x}"

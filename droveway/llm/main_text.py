@@ -1,50 +1,37 @@
 """The main text of web pages, found by the paths on which the pages of a host agree.
 
 A page alone can mislead: a long comment or teaser may outweigh a short article. But a site's pages share their
-templates. So each page votes for the path of its best container, the votes are counted per host, and every page is
-then read again under its host's winning paths. Only votes are shuffled, and they are summed before that; the pages
-are shuffled only if the table of hosts measures too large to broadcast.
+templates. So each page votes for the path of its best container and names its side blocks, all of that is counted per
+host, and every page is then read again under the strongest path that it has, without the blocks that most of its host
+repeats. Only ballots are shuffled; the pages are shuffled only if the rulings on them measure too large to broadcast.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import attach
+from droveway.frames.joins import attach, lookup
+from droveway.frames.scratch import as_parquet
 from droveway.llm.batches import text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty, whole_row
-from droveway.llm.html_page import Page
+from droveway.llm.html_page import BLOCK_MARK, Page
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
+# A side block is furniture if it is on at least this many pages, which are at least this share of their host's.
+_REPEATS, _REPEATED_SHARE = 3, 0.5
 
-def vote_on_paths(pages: DataFrame, max_paths: int = 8, min_support: float = 0.05) -> DataFrame:
-    """For each ``host`` its winning ``paths``, one to a line and the best first, from ``url`` and ``html``.
 
-    A host may use several templates, so the ``max_paths`` with most votes win if they have ``min_support`` times the
-    votes of the first. The best is the one that most often wins on the pages that have it, and of equals the one
-    that sorts first. Pages without a host or without content do not vote.
-    """
-
-    @F.arrow_udf("array<string>")
-    def ballot(sources: pa.Array) -> pa.Array:
-        return pa.array([Page(source.as_py()).ballot() for source in sources], pa.list_(pa.string()))
+def vote_on_paths(pages: DataFrame) -> DataFrame:
+    """For each ``host``, from ``url`` and ``html``: every ``path`` that gets ``votes``, and how many ``pages`` have it.
 
-    use_small_batches(pages.sparkSession)
-    ballots = pages.select(_host(), F.posexplode(ballot(text_or_empty("html"))).alias("choice", "path")).dropna()
-    tally = summarize(ballots, ["host", "path"], votes="count_if(choice = 0)", pages="count(*)").where("votes > 0")
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leaders = summarize(
-        tally.withColumn("place", place).where(F.col("place") <= max_paths),
-        ["host"],
-        most="max(votes)",
-        leaders="sort_array(collect_list(struct(-votes / (pages + 1), path, votes)))",
-    )
-    winners = F.filter("leaders", lambda one: one["votes"] >= min_support * F.col("most"))
-    return leaders.select("host", F.array_join(winners["path"], "\n").alias("paths"))
+    The marks of the side blocks that the host repeats are listed too, as paths without votes. Pages without a host or
+    without content do not vote.
+    """
+    return _tally(_ballots(pages))
 
 
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
@@ -54,25 +41,54 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     and comments. References are decoded, white space within a block becomes one space, and an empty line separates
     blocks. ``host_paths`` may come from an earlier crawl; by default these pages vote, each row once.
 
-    A page without a host, or with none of its host's paths, uses its own best container. A page that is null or has
-    no content gives an empty text and a null path. Pages of any length are read whole; an empty table stays empty.
+    A page takes the path that most often wins on the pages of its host that have it, and of equals its own better
+    one. A page without a host, or with none of its host's paths, uses its own best container. A page that is null or
+    has no content gives an empty text and a null path. Pages of any length are read whole; an empty table stays empty.
     """
 
     @F.arrow_udf("text string, path string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for sources, winners in batches:
+        for sources, rulings in batches:
             for rows in text_ranges(sources):
-                pairs = zip(sources[rows].to_pylist(), winners[rows].to_pylist())
-                found = [Page(source).extract(paths.split("\n") if paths else []) for source, paths in pairs]
+                pairs = zip(sources[rows].to_pylist(), rulings[rows].to_pylist())
+                found = [Page(source).extract(ruling or []) for source, ruling in pairs]
                 yield pa.array(found, pa.struct({"text": pa.string(), "path": pa.string()}))
 
-    use_small_batches(pages.sparkSession)
-    host_paths = vote_on_paths(pages) if host_paths is None else host_paths
-    rows = attach(pages.select(_host(), whole_row()), host_paths.select("host", "paths"), ["host"])
-    found = extract(text_or_empty("row.html"), "paths")
+    ballots = _ballots(pages)
+    counted = lookup(ballots, _tally(ballots) if host_paths is None else host_paths, ["host", "path"], "inner")
+    ranked = summarize(counted, ["page"], ranked="sort_array(collect_set(struct(-votes / (pages + 1), choice, path)))")
+    overruled = ranked.where(f"ranked[0].choice > 0 OR exists(ranked, one -> startswith(one.path, '{BLOCK_MARK}'))")
+    rows = attach(pages.select(_page(), whole_row()), overruled.selectExpr("page", "ranked.path AS ruling"), ["page"])
+    found = extract(text_or_empty("row.html"), "ruling")
     filled = F.col("row").withField("text", found["text"]).withField("path", found["path"])
     return rows.select(filled.alias("row")).select("row.*")
 
 
+def _ballots(pages: DataFrame) -> DataFrame:
+    """A row for each ``path`` on each ``page``, which is that page's ``choice`` counted from 0."""
+
+    @F.arrow_udf("array<string>")
+    def ballot(sources: pa.Array) -> pa.Array:
+        return pa.array([Page(source.as_py()).ballot() for source in sources], pa.list_(pa.string()))
+
+    use_small_batches(pages.sparkSession)
+    choices = F.posexplode(ballot(text_or_empty("html"))).alias("choice", "path")
+    return as_parquet(pages.select(_host(), _page(), "html").select("host", "page", choices).dropna())
+
+
+def _tally(ballots: DataFrame) -> DataFrame:
+    counts = summarize(
+        ballots, ["host", "path"], votes="count_if(choice = 0)", pages="count(*)", differ="min(page) < max(page)"
+    )
+    is_repeated = f"startswith(path, '{BLOCK_MARK}') AND differ AND pages >= {_REPEATS}"
+    voters = summarize(ballots.where("choice = 0"), ["host"], voters="count(*)")
+    tally = lookup(counts.where(f"votes > 0 OR {is_repeated}"), voters, ["host"])
+    return tally.where(f"votes > 0 OR pages >= {_REPEATED_SHARE} * voters").select("host", "path", "votes", "pages")
+
+
 def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
+
+
+def _page() -> Column:
+    return F.xxhash64(_host(), "html").alias("page")

@@ -1,7 +1,9 @@
 """The pages here, and their reader comments, are made up."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -12,7 +14,7 @@ from droveway.llm import queries
 from droveway.llm.html_page import Page
 from droveway.llm.main_text import extract_main_text, vote_on_paths
 from tests.llm.texts import prose
-from tests.support import column, read_rows
+from tests.support import assert_rows, column, read_rows
 
 STORY = prose(1, 60)
 
@@ -80,10 +82,42 @@ def test_the_host_outvotes_a_misleading_page(spark):
     assert column(extract_main_text(table), "text", "page_id") == ["Short story.", prose(3, 300), *[STORY] * 8]
 
 
-def test_a_host_keeps_several_templates_and_ties_sort_by_path(spark):
-    templates = [f'<div class="{name}">{STORY}</div>' for name in "bbaac"]
-    winners = vote_on_paths(pages(spark, [("//h.example", one) for one in templates]), min_support=0.6)
-    assert [tuple(row) for row in winners.collect()] == [("h.example", "body>div.a\nbody>div.b")]
+@pytest.mark.parametrize(
+    "source",
+    [
+        '<div class="content-sidebar-wrap"><div><h2>{}</h2><p>{}</p><p>{}</p></div><div class="sidebar">x</div></div>',
+        "<form><input name=q><div><h2>{}</h2><p>{}</p><p>{}</p></div></form><div>Imprint</div>",
+        '<article><h1>{}</h1><div class="article-body share-enabled"><p>{}</p><p>{}</p></div></article>',
+        '<h1>{}</h1><article class="post comments-open"><p>{}</p><p>{}</p></article>',
+        '<article><h1>{}</h1><p>{}</p><section id="related-work"><p>{}</p></section></article>',
+        '<article><h1>{}</h1><p>{}</p><pre><code><span class="token comment">{}</span></code></pre></article>',
+        "<div><section><h2>{}</h2><p>{}</p></section><section><p>{}</p></section></div>",
+    ],
+)
+def test_misleading_names_cost_no_article_text(source):
+    blocks = "Title", STORY, prose(4, 20)
+    assert Page(source.format(*blocks)).extract([])[0] == "\n\n".join(blocks)
+
+
+def test_the_vote_equals_a_plain_count_and_keeps_twenty_templates(spark):
+    pick = random.Random(1)
+    templates = [*range(20), *range(20), *pick.choices(range(3), k=150)]
+    remark = "<div class=r{}><div>{}</div></div>"
+    sources = [f"<div class=t{one}>{prose(at, 30)}</div>{remark.format(one, at)}" for at, one in enumerate(templates)]
+    sources += [f"<div class=t{one}>Short {one}</div>{remark.format(one, prose(-one, 90))}" for one in range(20)]
+    ballots = [[path for path in Page(source).ballot() if path.startswith("body")] for source in sources]
+    votes, having = Counter(paths[0] for paths in ballots), Counter(path for paths in ballots for path in paths)
+    table = pages(spark, [("//h.example", source) for source in sources])
+    assert_rows(vote_on_paths(table), [("h.example", path, votes[path], having[path]) for path in votes])
+    assert column(extract_main_text(table), "text", "page_id")[-20:] == [f"Short {one}" for one in range(20)]
+
+
+def test_unlabelled_blocks_that_a_host_repeats_go_but_copies_of_an_article_stay(spark):
+    template = '<form><article><h2>T</h2><div><p>{}</p></div><div class="x7">Join our club</div></article></form>'
+    rows = [("//a.example", template.format(prose(at, 40))) for at in range(4)]
+    rows += [("//b.example", template.format(STORY) + f"<!-- {at} -->") for at in range(4)]
+    expected = [f"T\n\n{prose(at, 40)}" for at in range(4)] + [f"T\n\n{STORY}\n\nJoin our club"] * 4
+    assert column(extract_main_text(pages(spark, rows)), "text", "page_id") == expected
 
 
 def test_the_article_of_one_template_is_not_taken_for_a_note_in_another(spark):
