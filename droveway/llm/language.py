@@ -4,8 +4,8 @@ This is the HeLI method (Jauhiainen, Lindén and Jauhiainen, 2016). A word that
 frequency in each language. Any other word scores the mean log frequency of its longest character n-grams that some
 language knows. A text goes to the language with the best mean over its words.
 
-Counting covers all labelled text and runs as Spark aggregations. The model keeps a bounded number of the commonest
-features, so it is broadcast and prediction needs no shuffle.
+Counting runs as Spark aggregations over a bounded sample of the labelled rows. The model keeps every word and n-gram
+of that sample in a sparse table, which is broadcast, so prediction needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -19,65 +19,42 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from droveway.frames.scratch import as_parquet
 from droveway.llm.batches import offsets_of, runs_of, scramble, split_words, spread, text_ranges, use_small_batches
-from droveway.llm.expressions import text_or_empty, words_of
+from droveway.llm.expressions import text_or_empty, uniform, unused_name, words_of
 
 UNDETERMINED = "und"
 
-# The most log frequencies that a model may hold; they take four bytes each.
-MAX_MODEL_CELLS = 2**25
-
 _LETTERS = r"\p{L}[\p{L}\p{M}]*"
 # Marks a whole word among the features; n-grams hold only letters and spaces.
 _WORD_MARK = "="
-# Longer runs of letters, as in scripts without spaces, are known by their n-grams alone.
-_LONGEST_WORD = 40
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
 class LanguageModel(NamedTuple):
-    """``log_frequencies[i, j]`` is that of ``features[i]`` in ``languages[j]``."""
+    """``languages[j]`` has the ``features`` at the places ``known[j]``, with the ``log_frequencies[j]``."""
 
     languages: list[str]
     features: pa.Array
-    log_frequencies: np.ndarray
+    known: list[np.ndarray]
+    log_frequencies: list[np.ndarray]
     longest_ngram: int
 
 
-def train(labelled: DataFrame, max_features: int = 500_000, longest_ngram: int = 4) -> LanguageModel:
+def train(labelled: DataFrame, max_examples: int = 10_000, longest_ngram: int = 4) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either teach nothing; repeated rows count each time.
 
-    ``max_features`` bounds the model. It is shared equally among the languages and, within each, among words and
-    the lengths of n-grams; features tied at that limit are all left out. Without examples no language is learned.
+    At most ``max_examples`` rows are used, an equal number for each language, drawn by a hash of their text and any
+    ``doc_id``; other columns are ignored. They are read whole however long, and all their words and n-grams are kept.
+    Without examples no language is learned.
     """
-    counts = as_parquet(_feature_counts(labelled.where("lang IS NOT NULL"), longest_ngram))
-    languages = sorted(row.lang for row in counts.select("lang").distinct().limit(max_features).collect())
-    share = max_features // (max(len(languages), 1) * (longest_ngram + 1))
-
-    # The commonest features are found from a histogram of counts, so no language's vocabulary meets in one task.
-    of_kind = Window.partitionBy("lang", "kind")
-    limits = (
-        counts.groupBy("lang", "kind", "n")
-        .count()
-        .withColumn("total", F.sum(F.col("n") * F.col("count")).over(of_kind))
-        .withColumn("as_common", F.sum("count").over(of_kind.orderBy(F.desc("n"))))
-        .where(F.col("as_common") <= share)
-        .groupBy("lang", "kind", "total")
-        .agg(F.min("n").alias("least"))
-    )
-    kept = counts.join(F.broadcast(limits), ["lang", "kind"]).where("n >= least")
-    table = kept.selectExpr("lang", "feature", "ln(n / total) AS log_frequency").toArrow()
-
+    table = _feature_counts(_examples(labelled, max_examples), longest_ngram).toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
     features = table["feature"].combine_chunks().dictionary_encode()
-    if len(features.dictionary) * len(languages) > MAX_MODEL_CELLS:
-        raise ValueError(f"A model of {len(languages)} languages needs max_features below {max_features}.")
-    values = table["log_frequency"].to_numpy()
-    unseen = values.min(initial=0) - np.log(2)
-    log_frequencies = np.full((len(features.dictionary), len(languages)), unseen, np.float32)
-    columns = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
-    log_frequencies[features.indices.to_numpy(), columns] = values
-    return LanguageModel(languages, features.dictionary, log_frequencies, longest_ngram)
+    owners = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts, kinds = table["n"].to_numpy(), owners * (longest_ngram + 1) + table["kind"].to_numpy()
+    values, places = np.log(counts / np.bincount(kinds, counts)[kinds]).astype(np.float32), features.indices.to_numpy()
+    known, log_frequencies = ([column[owners == one] for one in range(len(languages))] for column in (places, values))
+    return LanguageModel(languages, features.dictionary, known, log_frequencies, longest_ngram)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> DataFrame:
@@ -92,10 +69,31 @@ def identify(docs: DataFrame, model: LanguageModel, text: Column | str = "text")
     return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in a learned language with a positive score of at least ``min_score``."""
-    verdict = _verdict(docs.sparkSession, model, "text")
-    return docs.where((verdict["score"] > 0) & (verdict["score"] >= min_score))
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.6, relabel: bool = False) -> DataFrame:
+    """The rows whose ``text`` is in a learned language with a positive score of at least ``min_score``.
+
+    They stay as they are or, with ``relabel``, get that language as their ``lang``.
+    """
+    name = unused_name(docs, "verdict")
+    # The one-element explode keeps the filter from being pushed below the verdict, where it would be reached twice.
+    judged, verdict = docs.withColumn(name, F.explode(F.array(_verdict(docs.sparkSession, model, "text")))), F.col(name)
+    kept = judged.where((verdict["score"] > 0) & (verdict["score"] >= min_score))
+    return (kept.withColumn("lang", verdict["lang"]) if relabel else kept).drop(name)
+
+
+def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """Each language's rows with the lowest draws. Hopeless draws are dropped first, so that few rows are sorted."""
+    draw = uniform(*(name for name in ("doc_id", "text") if name in labelled.columns))
+    rows = labelled.select(F.col("lang").cast("string"), "text", draw.alias("draw")).dropna(subset=["lang", "text"])
+    sizes = rows.groupBy("lang").count().limit(max_examples + 1).toArrow()
+    if len(sizes) > max_examples:
+        raise ValueError(f"There are more languages than the {max_examples} examples that may be used.")
+    each = max_examples // max(len(sizes), 1)
+    hopeful = rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "lang")
+    hopeful = hopeful.where(F.col("draw") * F.col("count") < each + 8 * each**0.5 + 20)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hopeful.withColumn("place", place).where(F.col("place") <= each).repartition(tasks, "lang", "place")
 
 
 def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
@@ -108,7 +106,7 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("n"))
     )
-    whole = F.when(F.length("word") <= _LONGEST_WORD, F.array(F.concat(F.lit(_WORD_MARK), "word")))
+    whole = F.array(F.concat(F.lit(_WORD_MARK), "word"))
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     ngrams = (
         F.regexp_extract_all(padded if size > 1 else F.col("word"), F.lit(f"(?=(.{{{size}}}))."), 1)
@@ -125,7 +123,7 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
 def _verdict(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    shared = spark.sparkContext.broadcast((_feature_keys(model.features), model.log_frequencies))
+    shared = spark.sparkContext.broadcast((_feature_keys(model.features), model.known, model.log_frequencies))
     languages, longest_ngram = model.languages, model.longest_ngram
 
     @F.arrow_udf("lang string, score double")
@@ -175,9 +173,12 @@ def _in_words(points: np.ndarray) -> np.ndarray:
 class _Scorer:
     """Scores texts within one task, all the distinct tokens of a slice at once."""
 
-    def __init__(self, keys: np.ndarray, log_frequencies: np.ndarray, languages: list[str], longest_ngram: int):
-        distinct = ~pd.Index(keys).duplicated()
-        self._rows_of, self._by_language = pd.Index(keys[distinct]).get_indexer, log_frequencies[distinct].T.copy()
+    def __init__(self, keys: np.ndarray, known: list, log_frequencies: list, languages: list[str], longest_ngram: int):
+        rows, distinct = pd.factorize(keys)
+        self._rows_of = pd.Index(distinct).get_indexer
+        self._by_language = [(rows[places], values) for places, values in zip(known, log_frequencies)]
+        self._unseen = min(values.min() for values in log_frequencies) - np.float32(np.log(2))
+        self._spread_out = np.full(len(distinct), self._unseen, np.float32)
         self._languages, self._longest_ngram = np.array(languages), longest_ngram
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
@@ -191,26 +192,34 @@ class _Scorer:
             per_token = np.bincount(token_of_word, per_word, len(tokens.distinct))
             return np.bincount(tokens.rows, per_token[tokens.codes], len(texts))
 
-        word_scores, is_scored = self._score_words(_Substrings(np.where(in_word, points, ord(" "))), starts, ends)
-        scored, words = per_text(is_scored), per_text(None)
+        owners, rows = self._evidence(_Substrings(np.where(in_word, points, ord(" "))), starts, ends)
+        found = np.bincount(owners, minlength=len(starts))
+        word_scores = (np.bincount(owners, values, len(starts)) / np.maximum(found, 1) for values in self._values(rows))
+        scored, words = per_text(found > 0), per_text(None)
         means = np.array([per_text(scores) for scores in word_scores]) / np.maximum(scored, 1)
         score = scored / np.maximum(words, 1) / np.exp(means - means.max(axis=0)).sum(axis=0)
         language = np.where(words > 0, self._languages[means.argmax(axis=0)], UNDETERMINED)
         return pa.StructArray.from_arrays([pa.array(language), pa.array(score)], ["lang", "score"])
 
-    def _score_words(self, text: _Substrings, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each language's score for each word, and which words the model knows anything about."""
+    def _evidence(self, text: _Substrings, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Pairs of a word and a known feature that scores it: the word itself, or else its longest known n-grams."""
         rows = self._rows_of(text.keys(starts, ends, whole_word=True))
-        scores, is_scored = np.zeros((len(self._languages), len(starts))), rows >= 0
-        scores[:, is_scored] = self._by_language[:, rows[is_scored]]
+        is_scored = rows >= 0
+        pairs = [(np.flatnonzero(is_scored), rows[is_scored])]
         for size in range(self._longest_ngram, 0, -1):
             unseen, padding = np.flatnonzero(~is_scored), int(size > 1)
             counts = np.maximum(ends[unseen] - starts[unseen] + 2 * padding - size + 1, 0)
             places = spread(starts[unseen] - padding, counts)
             rows = self._rows_of(text.keys(places, places + size, whole_word=False))
-            owners, rows = np.repeat(unseen, counts)[rows >= 0], rows[rows >= 0]
-            found = np.bincount(owners, minlength=len(starts))
-            for own, log_frequencies in zip(scores, self._by_language):
-                own += np.bincount(owners, log_frequencies[rows], len(starts)) / np.maximum(found, 1)
-            is_scored |= found > 0
-        return scores, is_scored
+            owners = np.repeat(unseen, counts)[rows >= 0]
+            pairs.append((owners, rows[rows >= 0]))
+            is_scored[owners] = True
+        return np.concatenate(pairs, axis=1)
+
+    def _values(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The log frequencies of some features in one language after the other."""
+        for known, log_frequencies in self._by_language:
+            self._spread_out[known] = log_frequencies
+            values = self._spread_out[rows]
+            self._spread_out[known] = self._unseen
+            yield values

@@ -7,6 +7,7 @@ and a step of 1 never overshoots. Each step is one aggregation of a narrow table
 domain; no domain or source is ever gathered in one task.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from droveway.frames.scratch import as_parquet
 from droveway.llm.domains import DomainModel, predict_domains
 from droveway.llm.expressions import uniform, whole_row
 
+logger = logging.getLogger(__name__)
+
 # Rates are an expression of the steps so far, and are saved after this many to keep that expression short.
 _STEPS_PER_SAVE = 8
 
@@ -26,13 +29,15 @@ class Mixture(NamedTuple):
     """Fitted rates, with the tokens that each domain should get and is expected to get.
 
     ``rates`` has ``doc_id``, ``n_tokens``, ``posteriors`` in the order of ``domains``, ``rate`` and ``copies``,
-    which is the rate rounded up or down at random so that it is right on average.
+    which is the rate rounded up or down at random so that it is right on average. ``converged`` is false if the
+    descent ran out of steps while the totals were still moving.
     """
 
     rates: DataFrame
     domains: list[str]
     target_tokens: list[float]
     expected_tokens: list[float]
+    converged: bool = True
 
 
 def fit_mixture(
@@ -44,14 +49,16 @@ def fit_mixture(
     tolerance: float = 1e-4,
     max_steps: int = 100,
     seed: int = 0,
+    keep_unlisted: bool = False,
 ) -> Mixture:
     """Rates from 0 to ``max_rate`` that share ``budget`` times the corpus's tokens among domains by ``weights``.
 
-    A domain without a weight is to get nothing, and weights of domains that the model lacks are ignored. A target
-    out of reach is approached as far as the rates allow. Descent ends once no total moves by more than
-    ``tolerance`` times the whole. If no known domain has a weight or no text has a word, there is nothing to steer,
-    and every document keeps the even rate ``min(budget, max_rate)``. Documents with equal posteriors get equal
-    rates, and an empty table gives none. For null texts and repeated rows see ``predict_domains``.
+    A domain without a weight is to get nothing or, with ``keep_unlisted``, the share of the tokens that it has now;
+    the weights then divide the rest. Weights of domains that the model lacks are ignored. A target out of reach is
+    approached as far as the rates allow. Descent ends once no total moves by more than ``tolerance`` times the whole.
+    If no known domain has a weight or no text has a word, there is nothing to steer, and every document keeps the even
+    rate ``min(budget, max_rate)``. Documents with equal posteriors get equal rates, and an empty table gives none. For
+    null texts and repeated rows see ``predict_domains``.
     """
     if not all(0 <= number < math.inf for number in (*weights.values(), budget, max_rate)):
         raise ValueError("Weights, budget and max_rate must be finite and not negative.")
@@ -63,7 +70,10 @@ def fit_mixture(
 
     total_weight = sum(weights.get(domain, 0) for domain in domains)
     whole = budget * sum(sizes)
-    targets = [whole * weights.get(domain, 0) / total_weight for domain in domains] if total_weight else expected
+    kept = {domain: budget * size for domain, size in zip(domains, sizes) if keep_unlisted and domain not in weights}
+    per_weight = (whole - sum(kept.values())) / (total_weight or 1)
+    shared_out = [kept.get(domain, per_weight * weights.get(domain, 0)) for domain in domains]
+    targets, converged = shared_out if total_weight else expected, True
     for step in range(1, max_steps + 1):
         if math.dist(expected, targets) <= tolerance * whole:
             break
@@ -75,13 +85,21 @@ def fit_mixture(
         before, expected = expected, _domain_tokens(members, rate, len(domains))
         if math.dist(before, expected) <= tolerance * whole:
             break
+    else:
+        converged = math.dist(expected, targets) <= tolerance * whole
+    if not converged:
+        logger.warning("The mixing rates were still moving after %d steps.", max_steps)
 
     copies = F.floor(F.col("rate") + uniform("doc_id", F.lit(seed))).cast("int")
-    return Mixture(members.withColumn("rate", rate).withColumn("copies", copies), domains, targets, expected)
+    rates = members.withColumn("rate", rate).withColumn("copies", copies)
+    return Mixture(rates, domains, targets, expected, converged)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row, with its columns unchanged, as many times as the mixture has copies of its ``doc_id``."""
+    """Each row, with its columns unchanged, as many times as the mixture has copies of its ``doc_id``.
+
+    A null id is an id like any other, rows with the same id share their fate, and an empty table stays empty.
+    """
     drawn = mixture.rates.where("copies > 0").select(F.col("doc_id").alias("drawn_id"), "copies")
     rows = docs.select("doc_id", whole_row()).join(drawn.hint("shuffle_hash"), F.expr("doc_id <=> drawn_id"))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

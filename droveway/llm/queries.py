@@ -1,6 +1,7 @@
 """The corpus operators as ready-made jobs over the whole tables of a data folder."""
 
 import os
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,19 +64,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, [1] * SHARDS).select(*records.columns, "shard", "slot", grown)
 
 
-def training_mix(docs: DataFrame, labels: DataFrame) -> Mixture:
-    """Rates that bring documents to ``DOMAIN_WEIGHTS`` without repeating any.
+def training_mix(
+    docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = DOMAIN_WEIGHTS, budget: float = MIX_BUDGET
+) -> Mixture:
+    """Rates that keep the ``budget``, a share of all tokens, and divide it by ``weights`` without repeating any text.
 
     The domains are learned from the documents that ``labels`` rates: those of low quality are one domain, and the
-    others belong to their language.
+    others belong to their language. A language that has no weight keeps the share that it has.
     """
     rated = labels.select("doc_id", "quality").join(docs.select("doc_id", "lang"), "doc_id")
     labelled = rated.selectExpr("doc_id", "CASE quality WHEN 0 THEN 'low_quality' WHEN 1 THEN lang END AS domain")
-    return fit_mixture(docs, fit_domains(docs, labelled), DOMAIN_WEIGHTS, budget=MIX_BUDGET, max_rate=1)
+    return fit_mixture(docs, fit_domains(docs, labelled), weights, budget=budget, max_rate=1, keep_unlisted=True)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's sampling rate in the training mix, with its likeliest domain and that domain's token totals."""
+    """Each document's sampling rate in the training mix, with its likeliest domain and that domain's token totals.
+
+    Of equally likely domains, the one that sorts first is named.
+    """
     mixture = training_mix(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     return mixture.rates.select(

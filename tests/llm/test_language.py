@@ -1,5 +1,7 @@
 import math
 import zlib
+from collections import Counter, defaultdict
+from statistics import mean
 
 import pytest
 
@@ -53,11 +55,43 @@ def test_without_examples_nothing_is_determined(spark):
     assert verdicts(spark, language.train(examples(spark, [])), ["word"]) == [("und", 0)]
 
 
-def test_the_model_is_bounded_but_its_frequencies_cover_all_text(spark):
-    bounded = language.train(examples(spark, [("commonword " * 1000 + prose(1, 3000), "aa")]), max_features=200)
-    assert len(bounded.features) <= 200
-    row = bounded.features.to_pylist().index("=commonword")
-    assert bounded.log_frequencies[row, 0] == pytest.approx(math.log(1 / 4))
+def features_of(word: str) -> list[list[str]]:
+    """The word itself, and then its n-grams from the longest to the shortest."""
+    ngrams = [[f" {word} "[at : at + size] for at in range(len(word) + 3 - size)] for size in (4, 3, 2)]
+    return [[f"={word}"], *ngrams, list(word)]
+
+
+def test_176_languages_keep_every_feature_and_score_as_by_brute_force(spark):
+    alphabets = ["".join(chr(0x4E00 + number + letter) for letter in range(9)) for number in range(176)]
+    rows = [(f"{prose(at, 40, letters)} {letters * 9}", f"l{at:03d}") for at, letters in enumerate(alphabets)]
+    frequencies = defaultdict(dict)
+    for text, name in rows:
+        for of_kind in zip(*map(features_of, text.split())):
+            counts = Counter(feature for features in of_kind for feature in features)
+            for feature, count in counts.items():
+                frequencies[feature][name] = math.log(count / counts.total())
+    unseen = min(min(values.values()) for values in frequencies.values()) - math.log(2)
+
+    def judged(text: str) -> tuple:
+        known = ([[one for one in kind if one in frequencies] for kind in features_of(word)] for word in text.split())
+        words = [longest for kinds in known if (longest := next(filter(None, kinds), None))]
+        means = {
+            name: mean(mean(frequencies[one].get(name, unseen) for one in word) for word in words) for _, name in rows
+        }
+        best = max(means, key=means.get)
+        odds = sum(math.exp(value - means[best]) for value in means.values())
+        return best, pytest.approx(len(words) / len(text.split()) / odds, rel=1e-4)
+
+    many = language.train(examples(spark, rows))
+    assert set(many.features.to_pylist()) == frequencies.keys()
+    texts = [f"{rows[at][0][:20]} {prose(999, 12, alphabets[at] + 'xy')} unknown" for at in (0, 77, 175)]
+    assert verdicts(spark, many, texts) == list(map(judged, texts))
+
+
+def test_the_examples_are_bounded_for_each_language_and_read_whole(spark):
+    rows = [*((f"{prose(at, 500)} last", "aa") for at in range(300)), ("rare", "bb")]
+    assert dict(language._examples(examples(spark, rows), 10).groupBy("lang").count().collect()) == {"aa": 5, "bb": 1}
+    assert {"=last", "=rare"} < set(language.train(examples(spark, rows), max_examples=10).features.to_pylist())
 
 
 def test_held_out_accuracy(spark, data_dir):

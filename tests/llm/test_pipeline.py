@@ -49,6 +49,15 @@ def test_mixing_thins_out_the_commonest_language(stages):
     assert english_share(stages["mixing"]) < english_share(stages["suffix_array_dedup"])
 
 
+def test_a_language_without_a_target_survives_and_labels_are_filled_in(spark, plain_data_dir):
+    relabelled = "CASE WHEN doc_id % 7 = 0 THEN NULL WHEN lang = 'de' THEN 'it' ELSE lang END AS lang"
+    docs = read_corpus(spark, plain_data_dir).selectExpr("* EXCEPT (lang)", relabelled)
+    identified = as_parquet(corpus_pipeline.identify_languages(spark, docs, plain_data_dir))
+    mixed = corpus_pipeline.mix_domains(spark, identified, plain_data_dir)
+    before, after = (dict(rows.groupBy("lang").count().collect()) for rows in (identified, mixed))
+    assert before.keys() == {"en", "it", "fr", "es"} and after["it"] > 0.5 * before["it"]
+
+
 def test_everything_that_is_left_is_encoded(stages):
     assert stages["byte_bpe"].keys() == stages["mixing"].keys()
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in stages["byte_bpe"].values())
