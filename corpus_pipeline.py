@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: identify, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns they were given. An empty table passes through every stage as an empty table.
+return the columns they were given, whatever further columns there are and however they are named. Texts of any length
+are read whole, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ from droveway.llm.repeats import remove_repeats
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters, or for which no language is as likely as all others together.
 
-    The languages are learned from the documents' labels. If there are none, every text with a letter stays.
+    The others get the predicted language as ``lang``, of two equally likely ones the first by name. Repeated rows
+    fare alike. The languages are learned from the documents' labels; if there are none, every text with a letter stays.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.keep_identified(docs, model, min_score=0.5)
+    return language.keep_identified(docs, model, min_score=0.5, relabel=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that the domains get their target shares of tokens. Texts without words go by the priors."""
+    """Sample documents so that the domains get their target shares of tokens. Texts without words go by the priors.
+
+    A language without a target keeps the share that it has. Rows with the same id are kept or dropped together.
+    """
     return resample(docs, training_mix(docs, read_corpus(spark, sf_dir, "labels")))
 
 
