@@ -78,4 +78,5 @@ def _spread(states: DataFrame, edges: DataFrame) -> DataFrame:
     )
     so_far = f"hll_union_agg(of_day) OVER (PARTITION BY {', '.join(_SITE)} ORDER BY day) AS sketch"
     sized = united.selectExpr("*", so_far).selectExpr("*", "hll_sketch_estimate(sketch) AS size")
-    return sized.selectExpr(*key, "sketch", "back", "size", "greatest(before, peak) AS peak", "size != before AS changed")
+    progress = "greatest(before, peak) AS peak", "size != before AS changed"
+    return sized.selectExpr(*key, "sketch", "back", "size", *progress)

@@ -75,7 +75,8 @@ def _of_known_origin(arrivals: DataFrame, senders: DataFrame) -> DataFrame:
     unreached = as_parquet(unreached.selectExpr(*_SITE, "coalesce(far, site) AS far"))
     before, remaining = None, unreached.count()
     while remaining not in (0, before):
-        from_reached = lookup(arrivals.where("via IS NOT NULL"), unreached.toDF(*_VIA), _VIA, "left_anti")
+        unreached_senders = unreached.select(_SITE).toDF(*_VIA)
+        from_reached = lookup(arrivals.where("via IS NOT NULL"), unreached_senders, _VIA, "left_anti")
         watching = lookup(unreached, unreached.toDF("move_year", "far", "further"), ["move_year", "far"], "inner")
         unreached = as_parquet(watching.join(from_reached, _SITE, "left_anti").selectExpr(*_SITE, "further AS far"))
         before, remaining = remaining, unreached.count()

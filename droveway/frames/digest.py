@@ -21,6 +21,6 @@ def digest_of(terms: str) -> str:
 
 
 def file_digests(rows: DataFrame) -> DataFrame:
-    """The ``digest`` of each ``source_file``'s rows, over the names and values of all columns in any order."""
-    contents = f"to_json(struct({listed(sorted(rows.columns))}))"
+    """The ``digest`` of each ``source_file``'s rows, over the names and values of its other columns in any order."""
+    contents = f"to_json(struct({listed(sorted(rows.drop('source_file').columns))}))"
     return summarize(rows, ["source_file"], digest=digest_of(hash_term(contents)))

@@ -22,7 +22,8 @@ def duplicate_sites(holdings: DataFrame, entity: str) -> DataFrame:
     any length. The newest of them stays.
     """
     site_id, (kind, scope) = f"{entity}_id", _SAME_SITE[entity]
-    codes, link = held_identifiers(holdings, site_id, *scope).where(f"kind = {literal(kind)}").dropna(), [*scope, "code"]
+    codes = held_identifiers(holdings, site_id, *scope).where(f"kind = {literal(kind)}").dropna()
+    link = [*scope, "code"]
     holders = summarize(codes, link, oldest=f"min({site_id})", newest=f"max({site_id})").where("oldest < newest")
     # Linking a code's holders to one of them takes an edge each, where linking them to each other takes all pairs.
     members = connected_components(lookup(codes, holders, link, "inner").select(site_id, "newest"))

@@ -48,7 +48,8 @@ def control_quality(
     """
     _warn_if_lacking(permits, *profile)
     judged = quality.with_verdict(permits, profile)
-    rows = _all_by_year(permits=quality.kept_permits(judged), dropped=quality.dropped_permits(judged), delivery=delivery)
+    kept, dropped = quality.kept_permits(judged), quality.dropped_permits(judged)
+    rows = _all_by_year(permits=kept, dropped=dropped, delivery=delivery)
     with store.new_version() as write:
 
         def write_reports() -> dict[str, DataFrame]:

@@ -131,7 +131,7 @@ def retry_rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the stored movements to a new registry in four steps and tidy it; each one left, with its removed copies."""
+    """Append the stored movements to a new registry in four steps and tidy it; those left, with their copies."""
     folder = new_folder(spark)
     create_registry(folder, empty_table(spark, schemas.ADMIN_UNITS), empty_table(spark, schemas.BOUNDARIES))
     registry = Registry(spark, folder, f"{folder}/changes")
@@ -139,9 +139,8 @@ def compact_movements(spark: SparkSession, data_dir: str) -> DataFrame:
         registry.append_movements(part)
     copies = repair.compact_movements(registry)
     removed = summarize(copies, ["copy_of"], ids=ids_as_text("movement_id")).withColumnRenamed("copy_of", "movement_id")
-    return merge_join(with_columns(registry.movements, heads=total_heads()), removed, ["movement_id"], "left").selectExpr(
-        "movement_id", "permit_id", "move_date", "source_id", "heads", "coalesce(ids, '') AS removed_ids"
-    )
+    left = merge_join(with_columns(registry.movements, heads=total_heads()), removed, ["movement_id"], "left")
+    return left.selectExpr("movement_id", "permit_id", "move_date", "source_id", "heads", "nvl(ids, '') AS removed_ids")
 
 
 def resent_permit_drift(spark: SparkSession, data_dir: str) -> DataFrame:

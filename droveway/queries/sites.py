@@ -138,7 +138,7 @@ def merge_duplicate_farms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_duplicate_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the enterprises of one type that share a unit id; each one left, with what it absorbed and its movements."""
+    """Merge the enterprises of one type that share a unit id; each one left, with its merged ids and movements."""
     registry = trial_registry(spark, data_dir)
     merges = repair.merge_duplicate_enterprises(registry)
     return _after_merging(registry, "enterprise", merges, "site_type", "site_name", "adm2_id")

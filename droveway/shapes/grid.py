@@ -140,7 +140,8 @@ def _in_strips(entries: DataFrame) -> DataFrame:
     """A row for each strip of its cell's ``cut`` that a segment reaches, clipped to that strip."""
 
     def offset(point: str) -> str:
-        return f"(({point}.x - cut.centre.x) * cos(cut.angle) + ({point}.y - cut.centre.y) * sin(cut.angle)) / cut.width"
+        x, y = (f"({point}.{axis} - cut.centre.{axis})" for axis in "xy")
+        return f"({x} * cos(cut.angle) + {y} * sin(cut.angle)) / cut.width"
 
     def clipped(border: str, otherwise: int) -> str:
         share = f"greatest(0, least(1, coalesce(try_divide({border} - u, v - u), {otherwise})))"

@@ -57,7 +57,8 @@ class Overlay:
         pieces = self.pieces.selectExpr("*", own_line)
         lines = pieces.where("opens").selectExpr("layer", "own_line AS line").distinct()
         lines = lines.selectExpr("*", each_width(self._widths)).selectExpr("*", "floor(line / width) AS band")
-        banded = pieces.selectExpr("*", f"explode(sequence(floor({ends[0]} / width), floor({ends[1]} / width))) AS band")
+        bands = f"sequence(floor({ends[0]} / width), floor({ends[1]} / width))"
+        banded = pieces.selectExpr("*", f"explode({bands}) AS band")
         met = lookup(banded, lines.hint("merge"), ["layer", "width", "band"], "inner")
         # Both directions of a piece must give the very same height.
         height = """IF(from_u < to_u, a.y + (line - from_u) / (to_u - from_u) * (b.y - a.y),
@@ -100,11 +101,11 @@ class Overlay:
 
 def _rounded_rings(shapes: DataFrame, unit: float) -> DataFrame:
     """A row per ring, with its ``points`` in units and no point twice in a row."""
-    rounded = (f"greatest(least(rint(point.{axis} / {unit}D), {_MOST_UNITS}), -{_MOST_UNITS}) AS {axis}" for axis in "xy")
+    x, y = (f"greatest(least(rint(point.{axis} / {unit}D), {_MOST_UNITS}), -{_MOST_UNITS})" for axis in "xy")
     return (
         shapes.selectExpr("layer", "shape_id", "posexplode_outer(polygons) AS (polygon_no, rings)")
         .selectExpr("* EXCEPT (rings)", "posexplode_outer(rings) AS (ring_no, ring)")
-        .selectExpr("layer", *RING, f"transform(ring, point -> struct({', '.join(rounded)})) AS points")
+        .selectExpr("layer", *RING, f"transform(ring, point -> struct({x} AS x, {y} AS y)) AS points")
         .selectExpr("layer", *RING, "filter(points, (point, i) -> NOT point <=> get(points, i - 1)) AS points")
     )
 
@@ -116,8 +117,8 @@ def _snapped(rings: DataFrame) -> DataFrame:
     grid = SegmentGrid(ring_edges, ["layer"], margin=1)
 
     share = f"try_divide({turn('c', 'd', 'a')}, {turn('c', 'd', 'a')} - {turn('c', 'd', 'b')})"
-    crossing = (f"a.{axis} + rint({share} * (b.{axis} - a.{axis}) - {by}D) AS {axis}" for axis, by in _SHIFT.items())
-    crossings = grid.pairs().where(edges_cross("a", "b", "c", "d")).selectExpr("layer", f"struct({', '.join(crossing)})")
+    x, y = (f"a.{axis} + rint({share} * (b.{axis} - a.{axis}) - {shift}D)" for axis, shift in _SHIFT.items())
+    crossings = grid.pairs().where(edges_cross("a", "b", "c", "d")).selectExpr("layer", f"struct({x} AS x, {y} AS y)")
     points = rings.selectExpr("layer", "explode(points) AS point").union(crossings).distinct()
 
     off_line = f"(d.x - c.x) * (point.y - c.y + {_SHIFT['y']}D) - (d.y - c.y) * (point.x - c.x + {_SHIFT['x']}D)"
@@ -139,9 +140,9 @@ def _pieces(rings: DataFrame) -> DataFrame:
     passage = "xxhash64(least(before, b), greatest(before, b))"
     at_point = "OVER (PARTITION BY layer, xxhash64(a))"
     opens = f"piece_no = 0 OR before = b OR min(passage) {at_point} != max(passage) {at_point}"
-    across = (f"{end}.x + {_SLANT}D * {end}.y + {_SHIFT['x']}D AS {name}" for end, name in zip("ab", ("from_u", "to_u")))
+    from_u, to_u = (f"{end}.x + {_SLANT}D * {end}.y + {_SHIFT['x']}D" for end in "ab")
     return (
         rings.selectExpr("layer", *RING, f"inline({steps}) AS (piece_no, before, a, b)")
-        .selectExpr("*", f"{passage} AS passage", *across)
+        .selectExpr("*", f"{passage} AS passage", f"{from_u} AS from_u", f"{to_u} AS to_u")
         .selectExpr("* EXCEPT (passage)", f"{opens} AS opens", f"{cell_width('abs(to_u - from_u)', 8)} AS width")
     )

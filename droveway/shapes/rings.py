@@ -29,8 +29,8 @@ def as_polygons(outline: DataFrame, sliver_width: float) -> DataFrame:
     def assemble(pieces: pa.Table) -> pa.Table:
         starts, ends = ([(point["x"], point["y"]) for point in pieces[end].to_pylist()] for end in "ab")
         around_gaps = _rings(zip(starts, ends), pick_turn=min)
-        kept = (piece for ring in around_gaps if _mean_width(np.array(ring)) >= sliver_width for piece in pairwise(ring))
-        rings = [np.array(ring) for ring in _rings(kept, pick_turn=max)]
+        wide = (ring for ring in around_gaps if _mean_width(np.array(ring)) >= sliver_width)
+        rings = [np.array(ring) for ring in _rings((piece for ring in wide for piece in pairwise(ring)), pick_turn=max)]
         polygons = [[list(map(tuple, ring.tolist())) for ring in polygon] for polygon in _nested(rings)]
         return pa.table({"layer": pieces["layer"][:1], "polygons": pa.array([polygons], _POLYGONS)})
 

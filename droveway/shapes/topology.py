@@ -28,7 +28,8 @@ def with_validity(shapes: DataFrame) -> DataFrame:
     overlay = Overlay(shapes.selectExpr("shape_id AS layer", "shape_id", "polygons"), _UNIT)
     meetings = checkpoint(_meetings(overlay.pieces))
     flaws = _flaws_at(meetings).union(_flaws_of_area(overlay.soundings())).union(_split_interiors(meetings))
-    first = summarize(flaws.dropna(), ["shape_id"], flaw=f"min_by(flaw, array_position(array({literals(FLAWS)}), flaw))")
+    rank = f"array_position(array({literals(FLAWS)}), flaw)"
+    first = summarize(flaws.dropna(), ["shape_id"], flaw=f"min_by(flaw, {rank})")
     return merge_join(shapes, first, ["shape_id"], "left").selectExpr(*shapes.columns, "nvl(flaw, 'valid') AS verdict")
 
 
@@ -87,5 +88,6 @@ def _split_interiors(meetings: DataFrame) -> DataFrame:
         return links.selectExpr("shape_id", "NULL")
     linked = merge_join(links, connected_components(links.select("node", "touch")), ["node"])
     # A tree has one link fewer than nodes.
-    circles = summarize(linked, [*polygon, "component"], closed="count(*) >= count(DISTINCT node) + count(DISTINCT touch)")
+    closed = "count(*) >= count(DISTINCT node) + count(DISTINCT touch)"
+    circles = summarize(linked, [*polygon, "component"], closed=closed)
     return circles.where("closed").selectExpr("shape_id", "'split_interior'")

@@ -46,11 +46,11 @@ def read_geojson_boundaries(
     if lacks_code:
         raise ValueError(f"No feature in {path} has the municipality code {adm2_property!r}.")
     systems = {crs: _declared_system(crs, path) for crs in ["null", *json.loads(declared)]}
-    in_degrees = " ".join(f"WHEN {literal(crs)} THEN {system.to_degrees('polygons')}" for crs, system in systems.items())
+    in_degrees = " ".join(f"WHEN {literal(crs)} THEN {systems[crs].to_degrees('polygons')}" for crs in systems)
     points = "transform(ring, point -> struct(get(point, 0) AS x, get(point, 1) AS y))"
     shape_id = f"bigint(get({_values(id_property)}, 0))" if id_property else "xxhash64(to_json(properties), geometry)"
-    parsed = features.selectExpr("*", f"transform({_POLYGONS}, rings -> transform(rings, ring -> {points})) AS polygons")
-    return parsed.selectExpr(
+    polygons = f"transform({_POLYGONS}, rings -> transform(rings, ring -> {points})) AS polygons"
+    return features.selectExpr("*", polygons).selectExpr(
         f"{shape_id} AS shape_id",
         f"get({_values(adm2_property)}, 0) AS adm2",
         f"get({_values(adm3_property)}, 0) AS adm3",
@@ -65,7 +65,8 @@ def write_geojson(shapes: DataFrame, folder: str, epsg: int | None = None, featu
     null geometry. A file is put together by one task and has about ``features_per_file`` features at most.
     """
     placed = COORDINATE_SYSTEMS[epsg or _WGS84].from_degrees("polygons")
-    nested = f"transform({placed}, rings -> transform(rings, ring -> transform(ring, point -> array(point.x, point.y))))"
+    positions = "transform(ring, point -> array(point.x, point.y))"
+    nested = f"transform({placed}, rings -> transform(rings, ring -> {positions}))"
     geometry = """CASE WHEN nested IS NULL THEN 'null'
                        WHEN size(nested) = 1 THEN to_json(struct('Polygon' AS type, nested[0] AS coordinates))
                        ELSE to_json(struct('MultiPolygon' AS type, nested AS coordinates)) END"""

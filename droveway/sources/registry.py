@@ -271,8 +271,8 @@ class Registry:
         return min(max(size // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
     def _site_output(self, entity: str, sites: DataFrame) -> Output:
-        numbered, site_id = sites.selectExpr("*", f"{self.revision(entity) + 1} AS revision"), f"{entity}_id"
-        return self.addition(f"{entity}s", numbered)._replace(id_column=site_id, fold=partial(_latest_revisions, site_id))
+        added = self.addition(f"{entity}s", sites.selectExpr("*", f"{self.revision(entity) + 1} AS revision"))
+        return added._replace(id_column=f"{entity}_id", fold=partial(_latest_revisions, f"{entity}_id"))
 
 
 def _latest_revisions(site_id: str, revisions: DataFrame) -> DataFrame:

@@ -213,7 +213,8 @@ class Store:
     def _write(self, version: int, name: str, output: Output, before: SavedTable) -> SavedTable:
         """Write a table's files, and return its entry for the manifest."""
         rows, highest, folder = output.table, Observation(), f"{version:06d}/{name}"
-        kept = [piece for piece in before.pieces if not (output.replaces_earlier or piece.value in output.replaces_parts)]
+        earlier = [] if output.replaces_earlier else before.pieces
+        kept = [piece for piece in earlier if piece.value not in output.replaces_parts]
         if gathered := manifest.worth_gathering(kept, output.gather_at) if output.gather_at else []:
             rows = rows.union(self._read(self._paths(name, gathered), rows.schema))
             rows = output.fold(rows) if output.fold else rows
@@ -231,7 +232,9 @@ class Store:
         else:
             # Splitting by copies leaves the columns in the files, so parts of several versions read as one. And a
             # split write opens files only as rows arrive, which spares a pass to see if there are any.
-            copies = {f"_{column}": column for column in split_by} or ({"_rows": "'all'"} if output.skip_if_empty else {})
+            copies = {f"_{column}": column for column in split_by}
+            if output.skip_if_empty and not copies:
+                copies["_rows"] = "'all'"
             copied = rows.selectExpr("*", *(f"{value} AS {column}" for column, value in copies.items()))
             copied.write.partitionBy(list(copies)).parquet(f"{self.folder.path}/{folder}")
 

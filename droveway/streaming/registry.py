@@ -116,7 +116,8 @@ class EnterpriseStream(_RegistryStream):
         sites = checkpoint(enterprise_upsert.next_enterprises(enterprises, applied, datetime.now(UTC)))
         by_id = registry.changes.describe("enterprises").buckets
         visited = registry.addition(self._table("seen"), self._visits(placed, enterprises, batch_no))
-        own = {self._table("seen"): visited._replace(buckets=by_id), **self._own(rejected=rejected_rows(batch, rejected))}
+        own = self._own(rejected=rejected_rows(batch, rejected))
+        own[self._table("seen")] = visited._replace(buckets=by_id)
         registry.changes.save(registry.site_revision("enterprise", sites) | own, self.label(batch_no))
 
     def enterprises(self) -> DataFrame:

@@ -151,7 +151,7 @@ def topology(polygons):
 
 def checked_topology(boundaries):
     """Id, verdict and number of overlapping shapes for each usable shape."""
-    found = {shape["shape_id"]: [list(map(points, rings)) for rings in shape["polygons"]] for shape in usable(boundaries)}
+    found = {row["shape_id"]: [list(map(points, rings)) for rings in row["polygons"]] for row in usable(boundaries)}
     verdicts = {shape_id: topology(polygons) for shape_id, polygons in found.items()}
     counts = {shape_id: 0 for shape_id in found if verdicts[shape_id] == "valid"}
     valid, corners = list(counts), [np.concatenate([shell for shell, *_ in found[shape_id]]) for shape_id in counts]

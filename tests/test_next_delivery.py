@@ -31,7 +31,8 @@ def new_run(spark, tmp_path, registry, **settings) -> Run:
 
 def test_digest_follows_contents_but_not_order_or_partitions(spark):
     rows = [("a", None), ("b", "c"), ("b", "c")]
-    files = {"same": rows, "reversed": rows[::-1], "once": rows[:2], "none": rows[:1], "moved": [(None, "a"), *rows[1:]]}
+    files = {"same": rows, "reversed": rows[::-1], "once": rows[:2], "none": rows[:1]}
+    files["moved"] = [(None, "a"), *rows[1:]]
     both = spark.createDataFrame([(name, *row) for name in files for row in files[name]], ["source_file", "x", "y"])
     digests = dict(file_digests(both).collect())
     assert digests["same"] == digests["reversed"] and len(set(digests.values())) == 4

@@ -42,7 +42,9 @@ def random_shapes(seed: int, count: int) -> list[dict]:
         return at(*((x + pick.randrange(7), pick.randrange(7)) for _ in range(3)))
 
     def polygon(x: int) -> list[list[dict]]:
-        return [triangle(x)] if pick.random() < 0.6 else [box(x, 0, 6), *(triangle(x) for _ in range(pick.randrange(3)))]
+        if pick.random() < 0.6:
+            return [triangle(x)]
+        return [box(x, 0, 6), *(triangle(x) for _ in range(pick.randrange(3)))]
 
     return layer(*((str(i // 4), [polygon(i // 4 * 6) for _ in range(1 + (i % 4 == 0))]) for i in range(count)))
 
@@ -104,7 +106,7 @@ def test_tiles_dissolve_into_the_parts_and_holes_that_flooding_finds(spark):
     def regions(tiles: set) -> set[frozenset]:
         return set(graphs.components([[(x, y), *({(x + 1, y), (x, y + 1)} & tiles)] for x, y in tiles]).values())
 
-    tiled = [(str(adm2), [[box(*tile, 1)[:: pick.choice([1, -1])]]]) for adm2, tiles in enumerate(maps) for tile in tiles]
+    tiled = [(str(i), [[box(*tile, 1)[:: pick.choice([1, -1])]]]) for i, tiles in enumerate(maps) for tile in tiles]
     # Only the lower shape has a vertex in the middle of their border, which bends it by millimetres in the plane.
     hairline = [("99", [[at((0, 0), (1, 0), (2, 0), (2, -1), (0, -1))]]), ("99", [[box(0, 0, 2)]])]
     rows = layer(*tiled, *hairline)

@@ -88,7 +88,7 @@ def test_run_that_is_stopped_after_every_one_of_its_writes_reports_the_same(spar
             raise InterruptedError("made-up failure")
 
     monkeypatch.setattr(Folder, "touch", publish_and_crash)
-    for _ in range(11):
+    while len(stops) < 11:
         with pytest.raises(InterruptedError):
             job.process(read_permit_lines(spark, inbox), 0)
     job.process(read_permit_lines(spark, inbox), 0)
