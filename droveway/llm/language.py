@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from droveway.llm.batches import offsets_of, runs_of, scramble, split_words, spread, text_ranges, use_small_batches
@@ -43,8 +43,8 @@ class LanguageModel(NamedTuple):
 def train(labelled: DataFrame, max_examples: int = 10_000, longest_ngram: int = 4) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either teach nothing; repeated rows count each time.
 
-    At most ``max_examples`` rows are used, an equal number for each language, drawn by a hash of their text and any
-    ``doc_id``; other columns are ignored. They are read whole however long, and all their words and n-grams are kept.
+    At most ``max_examples`` different rows are used, an equal number for each language, drawn by a hash of their text
+    and any ``doc_id``; other columns are ignored. They are read whole however long, and all their features are kept.
     Without examples no language is learned.
     """
     table = _feature_counts(_examples(labelled, max_examples), longest_ngram).toArrow()
@@ -82,18 +82,21 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """Each language's rows with the lowest draws. Hopeless draws are dropped first, so that few rows are sorted."""
+    """Each language's rows with the lowest draws. Only the few draws that have a chance are gathered and sorted."""
     draw = uniform(*(name for name in ("doc_id", "text") if name in labelled.columns))
     rows = labelled.select(F.col("lang").cast("string"), "text", draw.alias("draw")).dropna(subset=["lang", "text"])
+
+    def up_to(limits: pa.Table) -> DataFrame:
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(limits)), "lang").where("draw <= highest")
+
     sizes = rows.groupBy("lang").count().limit(max_examples + 1).toArrow()
     if len(sizes) > max_examples:
         raise ValueError(f"There are more languages than the {max_examples} examples that may be used.")
     each = max_examples // max(len(sizes), 1)
-    hopeful = rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "lang")
-    hopeful = hopeful.where(F.col("draw") * F.col("count") < each + 8 * each**0.5 + 20)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hopeful.withColumn("place", place).where(F.col("place") <= each).repartition(tasks, "lang", "place")
+    chances = pa.table({"lang": sizes["lang"], "highest": (each + 8 * each**0.5 + 20) / sizes["count"].to_numpy()})
+    hopeful = up_to(chances).selectExpr("lang", "draw AS highest").distinct().toArrow()
+    chosen = hopeful.to_pandas().sort_values("highest").groupby("lang").head(each)
+    return up_to(hopeful.take(chosen.drop_duplicates("lang", keep="last").index.to_numpy(np.int64)))
 
 
 def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:

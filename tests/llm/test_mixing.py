@@ -41,6 +41,16 @@ def test_unlabelled_documents_are_classified_and_blends_belong_to_both(docs, mod
     assert all(0.05 < share < 0.95 for share in news_share[400:])
 
 
+def test_bounded_rates_equal_a_plain_descent_and_an_early_end_is_reported(docs, model, caplog):
+    mixture = fit_mixture(docs, model, {"news": 1, "code": 1}, budget=0.5, max_rate=0.8, tolerance=0, max_steps=9)
+    tokens, found = membership(mixture)
+    rates, posteriors = np.full(len(tokens), 0.5), tokens / tokens.sum(axis=1, keepdims=True)
+    for _ in range(9):
+        rates = np.clip(rates - posteriors @ ((rates @ tokens - tokens.sum() / 4) / tokens.sum(axis=0)), 0, 0.8)
+    assert found == pytest.approx(rates) and rates.max() == 0.8
+    assert not mixture.converged and "still moving after 9 steps" in caplog.text
+
+
 def test_rates_meet_the_targets_with_the_least_change(docs, model):
     mixture = fit_mixture(docs, model, {"news": 1, "code": 1, "unknown": 7}, tolerance=1e-9)
     tokens, rates = membership(mixture)

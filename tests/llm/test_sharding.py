@@ -1,7 +1,10 @@
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from droveway.llm import queries
@@ -69,6 +72,17 @@ def test_records_with_one_key_stay_together_and_are_written_in_slot_order(spark,
         assert slots == sorted(slots) and len(slots) <= 64
 
 
+def test_shards_equal_a_plain_rendezvous_draw(spark):
+    weights = [1, 0, 2.5, 1, 7]
+
+    def draw(key: int, shard: int) -> float:
+        of_key = xxhash.xxh64_intdigest(struct.pack("<Q", xxhash.xxh64_intdigest(str(key).encode(), 42)), 42)
+        return math.log(((xxhash.xxh64_intdigest(struct.pack("<i", shard), of_key) >> 12) + 0.5) / 2**52)
+
+    expected = [max((0, 2, 3, 4), key=lambda shard: draw(key, shard) / weights[shard]) for key in range(2000)]
+    assert [shard for (shard,) in spark.range(2000).select(shard_of("id", weights)).collect()] == expected
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), [1]).collect() == []
 
