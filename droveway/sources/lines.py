@@ -9,7 +9,8 @@ one row per line in any order, where ``line_id`` tells the order.
 """
 
 import json
-from weakref import WeakSet
+import uuid
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from droveway.sources.folder_source import FolderSource, list_files
 # Without this, a stream that is to stop once it has caught up would stop after repeating an unfinished batch.
 _CATCH_UP_SETTING = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
 
-_sessions_with_source: WeakSet[SparkSession] = WeakSet()
+_format_names: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def folder_lines(spark: SparkSession, folder: str, wanted: str = "true") -> Data
         listing[name] = [0]
     per_core = sum(size for size, *_ in listing.values()) // spark.sparkContext.defaultParallelism
     options = _source_options(spark, folder, per_core)
-    return spark.read.format(FolderSource.name()).options(**options, listing=json.dumps(listing)).load()
+    return spark.read.format(_format(spark)).options(**options, listing=json.dumps(listing)).load()
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     spark.conf.set(_CATCH_UP_SETTING, spark.conf.get(_CATCH_UP_SETTING, None) or "true")
     options = _source_options(spark, folder)
-    return spark.readStream.format(FolderSource.name()).options(**options).load()
+    return spark.readStream.format(_format(spark)).options(**options).load()
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
@@ -78,11 +79,23 @@ def _names(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
+def _format(spark: SparkSession) -> str:
+    """The source's name in this session. Spark refuses a name that another session or thread has just registered."""
+    if spark not in _format_names:
+        name = f"{FolderSource.name()}_{uuid.uuid4().hex[:8]}"
+
+        class NamedSource(FolderSource):
+            @classmethod
+            def name(cls) -> str:
+                return name
+
+        spark.dataSource.register(NamedSource)
+        _format_names[spark] = name
+    return _format_names[spark]
+
+
 def _source_options(spark: SparkSession, folder: str, bytes_per_core: int = 2**63) -> dict[str, str | int]:
-    """Make the source known to the session, and size its blocks by the settings for Spark's own file splits."""
-    if spark not in _sessions_with_source:
-        spark.dataSource.register(FolderSource)
-        _sessions_with_source.add(spark)
+    """The folder, and a size of blocks that follows the settings for Spark's own file splits."""
     settings = spark._jsparkSession.sessionState().conf()
     block_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), bytes_per_core, 1))
     return {"uri": Folder(spark, folder).resolved_uri, "block_bytes": block_bytes}
