@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -126,7 +125,10 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
 def _verdict(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    shared = spark.sparkContext.broadcast((_feature_keys(model.features), model.known, model.log_frequencies))
+    keys = np.concatenate([_feature_keys(model.features[rows]) for rows in text_ranges(model.features, 2**17)])
+    keys, rows = np.unique(keys, return_inverse=True)
+    known = [rows[places].astype(np.int32) for places in model.known]
+    shared = spark.sparkContext.broadcast((keys, known, model.log_frequencies))
     languages, longest_ngram = model.languages, model.longest_ngram
 
     @F.arrow_udf("lang string, score double")
@@ -177,11 +179,9 @@ class _Scorer:
     """Scores texts within one task, all the distinct tokens of a slice at once."""
 
     def __init__(self, keys: np.ndarray, known: list, log_frequencies: list, languages: list[str], longest_ngram: int):
-        rows, distinct = pd.factorize(keys)
-        self._rows_of = pd.Index(distinct).get_indexer
-        self._by_language = [(rows[places], values) for places, values in zip(known, log_frequencies)]
+        self._keys, self._by_language = keys, list(zip(known, log_frequencies))
         self._unseen = min(values.min() for values in log_frequencies) - np.float32(np.log(2))
-        self._spread_out = np.full(len(distinct), self._unseen, np.float32)
+        self._spread_out = np.full(len(keys), self._unseen, np.float32)
         self._languages, self._longest_ngram = np.array(languages), longest_ngram
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
@@ -219,6 +219,11 @@ class _Scorer:
             is_scored[owners] = True
         return np.concatenate(pairs, axis=1)
 
+    def _rows_of(self, keys: np.ndarray) -> np.ndarray:
+        """Where the keys stand among the model's, which are in ascending order; -1 for those that it lacks."""
+        rows = np.searchsorted(self._keys, keys)
+        return np.where(self._keys.take(rows, mode="clip") == keys, rows, -1)
+
     def _values(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """The log frequencies of some features in one language after the other."""
         for known, log_frequencies in self._by_language:
