@@ -1,4 +1,4 @@
-"""A multi-probe index of p-stable hashes over one shard of vectors, for the largest inner products.
+"""P-stable hashes of vectors and the buckets that a query probes, for the largest inner products.
 
 Vectors are scaled into the unit ball and lifted onto a sphere of one more dimension, where a larger inner product
 is a smaller Euclidean distance (Neyshabur and Srebro, 2015). A hash is a Gaussian projection cut into slots (Datar
@@ -12,63 +12,73 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from droveway.llm.batches import spread
+# A bucket's key leaves its table's number as the remainder by this.
+MAX_TABLES = 256
 
 
 @dataclass(frozen=True)
 class IndexOptions:
     """The shape of an index. More tables, probes or width raise recall; more hashes make buckets smaller.
 
-    ``width`` is a slot's width in neighbour distances. That distance is measured in each shard by an exact search
-    for at most ``sample_queries`` of the queries, so recall does not depend on the scale or density of the data.
+    Each table is a copy of the vectors, so there are few tables and many probes. ``width`` is a slot's width in
+    neighbour distances. That distance is measured by an exact search for at most ``sample_queries`` of the
+    queries, so recall does not depend on the scale or density of the data.
     """
 
-    tables: int = 32
-    hashes: int = 12
-    probes: int = 2048
-    width: float = 2.1
+    tables: int = 4
+    hashes: int = 10
+    probes: int = 512
+    width: float = 2.8
     sample_queries: int = 64
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.tables, self.hashes, self.probes, self.width, self.sample_queries) <= 0 or self.tables > MAX_TABLES:
+            raise ValueError(f"An index needs positive sizes and at most {MAX_TABLES} tables.")
 
-class MultiProbeIndex:
-    """Hash tables over all rows of ``vectors``, fitted to find the ``k`` nearest of each of ``queries``."""
-
-    def __init__(self, vectors: np.ndarray, queries: np.ndarray, k: int, options: IndexOptions):
-        points = _lift(vectors)
-        sample = queries[:: -(-len(queries) // options.sample_queries)]
-        slot_width = options.width * _neighbour_distance(points, sample, k)
-        random, shape = np.random.default_rng(options.seed), (options.tables, options.hashes)
-        self._projections = random.standard_normal((*shape, points.shape[1])) / slot_width
-        self._shifts = random.random(shape)
-        # A bucket's key is a wrapping sum over its slots, so moving by one slot adds or subtracts a factor.
-        self._factors = random.integers(-(2**63), 2**63, shape)
-        self._table_keys = random.integers(-(2**63), 2**63, options.tables)
-        self._probes = options.probes
-        self._perturbations = perturbation_sets(options.hashes, -(-2 * options.probes // options.tables))
-
-        slots = (np.floor(points @ lines.T + shift) for lines, shift in zip(self._projections, self._shifts))
-        tables = zip(slots, self._factors, self._table_keys)
-        keys = np.concatenate([own.astype(np.int64) @ factors + key for own, factors, key in tables])
-        order = np.argsort(keys)
-        self._keys, self._rows, self._size = keys[order], order % len(points), len(points)
-
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """The distinct rows in the query's most promising buckets over all tables, ascending."""
-        buckets = self._probe_sequence(query)
-        starts = np.searchsorted(self._keys, buckets)
-        found = np.zeros(self._size, bool)
-        found[self._rows[spread(starts, np.searchsorted(self._keys, buckets, side="right") - starts)]] = True
-        return np.flatnonzero(found)
-
-    def _probe_sequence(self, query: np.ndarray) -> np.ndarray:
-        slots, within = np.divmod(self._projections[:, :, :-1] @ _unit(query) + self._shifts, 1)
-        home = (slots.astype(np.int64) * self._factors).sum(axis=1) + self._table_keys
-        to_edge, key_change = np.hstack([within, 1 - within]), np.hstack([-self._factors, self._factors])
-        nearest_first = np.argsort(to_edge, axis=1)
-        costs = np.take_along_axis(to_edge, nearest_first, 1) ** 2 @ self._perturbations.T
-        keys = np.take_along_axis(key_change, nearest_first, 1) @ self._perturbations.T + home[:, None]
-        return keys.ravel()[np.argsort(costs, axis=None)[: self._probes]]
+
+@dataclass(frozen=True)
+class HashFamily:
+    """The hashes of all tables, for vectors no longer than ``radius``. Every task draws the same ones from the seed."""
+
+    options: IndexOptions
+    radius: float
+    slot_width: float
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the key of its bucket in each table."""
+        scaled = vectors / self.radius
+        lift = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
+        return self._locate(np.column_stack([scaled, lift]))[0]
+
+    def probes(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the keys of its most promising buckets over all tables, the likeliest first."""
+        options, count = self.options, len(queries)
+        home, within, factors = self._locate(np.column_stack([_unit(queries), np.zeros(count)]))
+        crossed = perturbation_sets(options.hashes, -(-2 * options.probes // options.tables)).T
+        to_edge, key_change = np.dstack([within, 1 - within]), np.hstack([-factors, factors])[None]
+        nearest_first = np.argsort(to_edge, axis=2)
+        costs = np.take_along_axis(to_edge, nearest_first, 2) ** 2 @ crossed
+        keys = np.take_along_axis(key_change, nearest_first, 2) @ crossed + home[:, :, None]
+        cheapest = np.argsort(costs.reshape(count, -1), axis=1)[:, : options.probes]
+        return np.take_along_axis(keys.reshape(count, -1), cheapest, 1)
+
+    def separates(self, dimensions: int) -> bool:
+        """Whether an edge of a slot cuts the sphere. If none does, each table has all such vectors in one bucket."""
+        lines, shifts, _ = self._draw(dimensions + 1)
+        return bool((np.linalg.norm(lines, axis=0) >= np.minimum(shifts, 1 - shifts)).any())
+
+    def _draw(self, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Projections, shifts and key factors. The projections for fewer dimensions are a part of those for more."""
+        random, shape = np.random.default_rng(self.options.seed), (self.options.tables, self.options.hashes)
+        shifts, factors = random.random(shape), random.integers(-(2**63), 2**63, shape) * MAX_TABLES
+        return random.standard_normal((dimensions, *shape)) / self.slot_width, shifts, factors
+
+    def _locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The points' keys, where they lie within their slots, and what moving by one slot adds to a key."""
+        lines, shifts, factors = self._draw(points.shape[1])
+        slots, within = np.divmod(np.tensordot(points, lines, 1) + shifts, 1)
+        return (slots.astype(np.int64) * factors).sum(axis=2) + np.arange(len(factors)), within, factors
 
 
 def perturbation_sets(hashes: int, count: int) -> np.ndarray:
@@ -92,15 +102,3 @@ def perturbation_sets(hashes: int, count: int) -> np.ndarray:
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
-
-
-def _lift(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-
-
-def _neighbour_distance(points: np.ndarray, queries: np.ndarray, k: int) -> float:
-    """A distance within which nine in ten of the queries have their ``k`` nearest points."""
-    kth = np.sort(_unit(queries) @ points[:, :-1].T, axis=1)[:, -min(k, len(points))]
-    return float(np.sqrt(max(2 - 2 * np.quantile(kth, 0.1, method="lower"), 1e-6)))

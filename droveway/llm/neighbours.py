@@ -1,18 +1,36 @@
 """Approximate nearest neighbours by inner product, with multi-probe hashing and exact reranking.
 
-Vectors are dealt into shards by a hash of their id, so a vector with millions of copies weighs on all shards alike.
-Queries go to every shard in blocks. A task indexes one shard (see ``multiprobe``), probes it for one block, scores
-the candidates exactly and passes on only each query's best, of which the best overall are kept.
+One family of hashes (see ``multiprobe``) serves the whole table. A vector goes to its bucket in each hash table, and a
+query only to the occupied buckets that it probes. Crowded buckets are cut into tiles, and tiles are packed into cells
+of about equal size. A task scores the tiles of one cell exactly and passes on each query's best, of which the best
+over all tables are kept.
 """
 
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from droveway.llm.multiprobe import IndexOptions, MultiProbeIndex
+from droveway.frames.grouping import summarize
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import as_parquet
+from droveway.llm.batches import list_array, row_ranges
+from droveway.llm.multiprobe import MAX_TABLES, HashFamily, IndexOptions
+from droveway.llm.tiles import tile_members, tile_visitors
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_BUCKET = ["dimensions", "bucket"]
+_CELL = ["dimensions", "hash_table", "cell"]
+# The vectors and queries of a cell have about this many components at most.
+_CELL_VALUES = 2**22
+_HASHED_AT_ONCE = 512
+_WIDENING = 4
 
 
 def nearest_neighbours(
@@ -20,33 +38,32 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     index: IndexOptions | None = IndexOptions(),
-    shard_rows: int = 16_384,
-    block_rows: int = 4_096,
+    tile_rows: int = 2_048,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` for the ``k`` best vectors found for each query.
 
     Both tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. The score is the exact
     inner product in double precision, and ties go to the smaller id. A query never finds its own id. If its probes
-    give too few candidates it scans the shard, so it gets ``k`` rows whenever there are as many. Without an
-    ``index`` every shard is scanned, which gives the exact answer to measure ``recall`` against.
+    give too few candidates it probes again with wider slots, so it gets ``k`` rows whenever there are as many.
+    Without an ``index`` all rows share one bucket, which gives the exact answer to measure ``recall`` against.
 
     Rows take no part if the id is null or the vector is null, empty, zero or has a null or non-finite component.
     Vectors meet only those of their own length. Repeated rows count once, and a repeated id by its best score. If
     either table is empty, so is the result.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = (max(1, -(-rows.count() // size)) for rows, size in ((vectors, shard_rows), (queries, block_rows)))
-    cell = ("dimensions", "shard", "block")
-    vectors = vectors.withColumn("shard", _dealt(shards)).withColumn("block", _each(blocks)).groupBy(*cell)
-    queries = queries.withColumn("block", _dealt(blocks)).withColumn("shard", _each(shards)).groupBy(*cell)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, index) if len(shard) and len(block) else _MATCHES.empty_table()
+    if k < 1:
+        raise ValueError("Ask for at least one neighbour.")
+    vectors = as_parquet(_merge_copies(_usable(vectors), k))
+    queries = as_parquet(_usable(queries).withColumn("asker", F.monotonically_increasing_id()))
+    if index is None:
+        return _search(vectors, queries, None, k, tile_rows)
 
-    found = vectors.cogroup(queries).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    family, dimensions = _fit(vectors, queries, index, k, tile_rows)
+    found = as_parquet(_search(vectors, queries, family, k, tile_rows))
+    while family.separates(dimensions) and not (queries := as_parquet(_starved(queries, found, vectors, k))).isEmpty():
+        family = replace(family, slot_width=_WIDENING * family.slot_width)
+        found = as_parquet(_best(found.union(_search(vectors, queries, family, k, tile_rows)), k))
+    return found
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -59,38 +76,127 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(table: DataFrame) -> DataFrame:
     rows = table.select(F.col("vec_id").cast("bigint"), "embedding", F.array_size("embedding").alias("dimensions"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)).distinct()
+
+
+def _merge_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie for every query, so their least ids stand for them exactly: ``k`` and the query's own."""
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _fit(vectors: DataFrame, queries: DataFrame, index: IndexOptions, k: int, tile_rows: int) -> tuple[HashFamily, int]:
+    """Hashes for the distance within which nine in ten queries have their neighbours, and the most dimensions."""
+    norm = F.aggregate("embedding", F.lit(0.0), lambda total, value: F.hypot(total, value))
+    radius, dimensions = vectors.agg(F.max(norm), F.max("dimensions")).first()
+    sample = as_parquet(queries.orderBy(F.xxhash64("vec_id", "embedding")).limit(index.sample_queries))
+    last = summarize(_search(vectors, sample, None, k, tile_rows), ["query_id"], score="min(score)")
+    cosine = F.col("score") / norm / (radius or 1.0)
+    (low,) = last.join(sample, F.col("query_id") == F.col("vec_id")).agg(F.percentile_approx(cosine, 0.1)).first()
+    distance = math.sqrt(max(2 - 2 * low, 1e-6)) if low is not None and math.isfinite(low) else 2.0
+    return HashFamily(index, radius or 1.0, index.width * distance), dimensions or 0
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _starved(queries: DataFrame, found: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The queries that have found fewer than ``k`` vectors, although there are more."""
+    ids = vectors.select("dimensions", "vec_id").distinct()
+    counts = summarize(found, ["query_id"], n="count(*)").toDF("vec_id", "n_found")
+    short = queries.join(counts, "vec_id", "left").fillna({"n_found": 0}).where(F.col("n_found") < k)
+    short = short.join(ids.withColumn("own", F.lit(1)), ["dimensions", "vec_id"], "left")
+    short = lookup(short, summarize(ids, ["dimensions"], n_ids="count(*)"), ["dimensions"], "inner")
+    return short.where("n_found < n_ids - coalesce(own, 0)").select(queries.columns)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, options: IndexOptions | None) -> pa.Table:
-    (ids, vectors), (query_ids, queries) = _distinct_rows(shard), _distinct_rows(block)
-    index = MultiProbeIndex(vectors, queries, k + 1, options) if options else None
-    everything, matches = np.arange(len(ids)), []
-    for query_id, query in zip(query_ids, queries):
-        rows = index.candidates(query) if index else everything
-        rows = rows if len(rows) > k else everything
-        rows = rows[ids[rows] != query_id]
-        # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", vectors[rows], query)
-        if len(rows) > k:
-            contenders = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contenders], scores[contenders]
-        best = np.lexsort((ids[rows], -scores))[:k]
-        matches.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCHES)
+def _search(vectors: DataFrame, queries: DataFrame, family: HashFamily | None, k: int, tile_rows: int) -> DataFrame:
+    def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        return _search_cell(members, visitors, k) if len(members) and len(visitors) else _MATCHES.empty_table()
+
+    members, visitors = (rows.groupBy(_CELL) for rows in _route(vectors, queries, family, tile_rows))
+    return _best(members.cogroup(visitors).applyInArrow(search, "query_id bigint, vec_id bigint, score double"), k)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    best = summarize(matches.repartition("query_id"), ["query_id", "vec_id"], score="max(score)")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _distinct_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors in the order of the ids, which makes a task's result the same on every attempt."""
-    vectors = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
-    ids = table["vec_id"].to_numpy()
-    _, firsts = np.unique(np.column_stack([ids, vectors.view(np.int64)]), axis=0, return_index=True)
-    return ids[firsts], vectors[firsts]
+def _route(
+    vectors: DataFrame, queries: DataFrame, family: HashFamily | None, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each vector once for each ``tile`` that it lies in, and each query once per cell with its ``tiles`` there."""
+    entries = _in_buckets(vectors, family and family.buckets)
+    probes = _in_buckets(queries, family and family.probes).select("asker", *_BUCKET)
+    sizes = summarize(entries, _BUCKET, members="count(*)").join(summarize(probes, _BUCKET, visits="count(*)"), _BUCKET)
+    parts = {"lanes": F.ceil(F.col("members") / tile_rows), "blocks": F.ceil(F.col("visits") / tile_rows)}
+    buckets = as_parquet(sizes.withColumns(parts))
+    (values,) = buckets.selectExpr("coalesce(sum((members * blocks + visits * lanes) * dimensions), 1)").first()
+    cells = math.ceil(values / _CELL_VALUES / (family.options.tables if family else 1))
+
+    tile = F.xxhash64("bucket", "lane", "block")
+    place = {"tile": tile, "hash_table": F.pmod("bucket", F.lit(MAX_TABLES)), "cell": F.pmod(tile, F.lit(cells))}
+    buckets = buckets.select(*_BUCKET, *parts)
+    members = tile_members(lookup(entries, buckets, _BUCKET, "inner"), "vec_id").withColumns(place)
+    visits = tile_visitors(lookup(probes, buckets, _BUCKET, "inner"), "asker").withColumns(place)
+    visitors = summarize(visits, ["asker", "hash_table", "cell"], tiles="collect_list(tile)").join(queries, "asker")
+    return members.select(*_CELL, "vec_id", "embedding", "tile"), visitors.drop("asker")
+
+
+def _in_buckets(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray] | None) -> DataFrame:
+    """Each row once for each ``bucket`` of its vector. Keys are saved, so that counting and routing see the same."""
+    if keys_of is None:
+        return rows.withColumn("bucket", F.xxhash64("dimensions"))
+    schema = rows.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
+    keyed = as_parquet(rows.mapInArrow(partial(_hash, keys_of=keys_of), schema))
+    return keyed.select(*rows.columns, F.explode("buckets").alias("bucket"))
+
+
+def _hash(batches: Iterable[pa.RecordBatch], keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for dimensions in batch["dimensions"].unique():
+            alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
+            for rows in row_ranges(np.ones(len(alike), np.int64), _HASHED_AT_ONCE):
+                keys = keys_of(_matrix(alike[rows]))
+                yield alike[rows].append_column("buckets", list_array(keys.ravel(), np.full(*keys.shape)))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+
+
+def _search_cell(members: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
+    """Each visitor's ``k`` best. A tile is scored at once, and only what rivals the best so far is held on to."""
+    members = members.sort_by([("tile", "ascending"), ("vec_id", "ascending")])
+    ids, query_ids = members["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
+    vectors, queries = _matrix(members), _matrix(visitors)
+    best, matches = np.full((len(queries), k), -np.inf), []
+    for rows, askers in _tiles(members, visitors):
+        # Unlike a matrix product, this adds up every pair in the same order, so equal vectors tie exactly.
+        scores = np.einsum("qd,vd->qv", queries[askers], vectors[rows])
+        own_ids, firsts = np.unique(ids[rows], return_index=True)
+        if len(own_ids) < scores.shape[1]:
+            scores = np.maximum.reduceat(scores, firsts, axis=1)
+        others = query_ids[askers, None] != own_ids
+        best[askers] = np.partition(np.hstack([best[askers], np.where(others, scores, -np.inf)]), -k)[:, -k:]
+        asker, member = np.nonzero(others & (scores >= best[askers, :1]))
+        matches.append((askers[asker], own_ids[member], scores[asker, member]))
+    if not matches:
+        return _MATCHES.empty_table()
+
+    askers, found, scores = map(np.concatenate, zip(*matches))
+    order = np.flatnonzero(scores >= best[askers, 0])
+    order = order[np.lexsort((found[order], -scores[order], askers[order]))]
+    kept = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
+    return pa.table([query_ids[askers[kept]], found[kept], scores[kept]], schema=_MATCHES)
+
+
+def _tiles(members: pa.Table, visitors: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each tile with rows on both sides, its range of the sorted members and the rows of its visitors."""
+    lists, tiles = visitors["tiles"].combine_chunks(), members["tile"].to_numpy()
+    wanted, askers = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    order = np.argsort(wanted)
+    visited, firsts = np.unique(wanted[order], return_index=True)
+    starts, ends = (np.searchsorted(tiles, visited, side) for side in ("left", "right"))
+    for start, end, own in zip(starts, ends, np.split(askers[order], firsts[1:])):
+        if start < end:
+            yield slice(start, end), own

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from droveway.llm import queries
-from droveway.llm.multiprobe import IndexOptions, MultiProbeIndex, perturbation_sets
+from droveway.llm import neighbours, queries
+from droveway.llm.multiprobe import HashFamily, IndexOptions, perturbation_sets
 from droveway.llm.neighbours import nearest_neighbours, recall
 from tests.support import assert_rows, read_rows
 
@@ -27,8 +27,11 @@ def test_probes_find_the_neighbours_among_part_of_the_rows(noise, norms, most_sc
     points = np.repeat(random.standard_normal((200, 64)), 50, axis=0) + noise * random.standard_normal((10_000, 64))
     points *= random.lognormal(0, norms, (10_000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
     asked = points[::50]
-    index = MultiProbeIndex(points, asked, 20, IndexOptions())
-    found = [index.candidates(query) for query in asked]
+    radius, options = np.linalg.norm(points, axis=1).max(), IndexOptions()
+    cosines = np.sort(asked @ points.T)[:, -20] / np.linalg.norm(asked, axis=1) / radius
+    family = HashFamily(options, radius, options.width * math.sqrt(2 - 2 * np.quantile(cosines, 0.1)))
+    buckets = family.buckets(points)
+    found = [np.flatnonzero(np.isin(buckets, probes).any(axis=1)) for probes in family.probes(asked)]
     assert np.mean([np.isin(np.argsort(points @ query)[-20:], rows) for query, rows in zip(asked, found)]) > 0.93
     assert np.mean([len(rows) for rows in found]) <= most_scanned * len(points)
 
@@ -36,17 +39,53 @@ def test_probes_find_the_neighbours_among_part_of_the_rows(noise, norms, most_sc
 def test_odd_rows_ties_and_few_candidates(spark):
     usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (4, [-1.0, 0.0]), (5, [9.0])]
     useless = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    table = vectors(spark, [*usable, *enumerate(useless, 10), (None, [9.0, 9.0])]).withColumn("shard", F.lit("own"))
-    found = nearest_neighbours(table, table.where("vec_id = 1 OR vec_id >= 5"), shard_rows=2)
+    table = vectors(spark, [*usable, *enumerate(useless, 10), (None, [9.0, 9.0])]).withColumn("bucket", F.lit("own"))
+    found = nearest_neighbours(table, table.where("vec_id = 1 OR vec_id >= 5"), tile_rows=2)
     assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
 
 
 def test_many_copies_tie_to_the_smallest_ids(spark):
     table = vectors(spark, [(key, [0.1, 0.7, -0.3]) for key in range(300)])
-    found = nearest_neighbours(table, table.where("vec_id IN (1, 200)"), k=2, shard_rows=100, block_rows=1)
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 200)"), k=2, tile_rows=1)
     assert_rows(found.drop("score"), [(1, 1, 0), (1, 2, 2), (200, 1, 0), (200, 2, 1)])
 
 
+def clusters(count: int, size: int, noise: float) -> np.ndarray:
+    random = np.random.default_rng(count)
+    points = np.repeat(random.standard_normal((count, 32)), size, axis=0)
+    points += noise * random.standard_normal(points.shape)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_routed_rows_grow_in_proportion_on_clustered_vectors(spark, monkeypatch):
+    routed, route = [], neighbours._route
+    monkeypatch.setattr(neighbours, "_CELL_VALUES", 2**15)
+    monkeypatch.setattr(neighbours, "_route", lambda *given: routed.append(route(*given)) or routed[-1])
+    totals = []
+    for points in (clusters(100, 40, 0.1), clusters(400, 40, 0.1)):
+        table = vectors(spark, list(enumerate(points.tolist())))
+        rows = nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()
+        found = {(row.query_id, row.vec_id) for row in rows}
+        exact = {(at, key) for at in range(0, len(points), 20) for key in np.argsort(points @ points[at])[-21:-1]}
+        assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+        totals.append(sum(side.count() for sides in routed for side in sides))
+        routed.clear()
+    assert totals[1] < 5 * totals[0]
+
+
+def test_a_query_far_from_all_vectors_probes_wider_slots(spark):
+    points = clusters(2, 30, 0.02)
+    table = vectors(spark, list(enumerate([*points.tolist(), (-points[0]).tolist()])))
+    counts = nearest_neighbours(table, table, k=3).groupBy("query_id").count()
+    assert_rows(counts, [(key, 3) for key in range(61)])
+
+
+def test_a_repeated_id_counts_once_by_its_best_vector(spark):
+    table = vectors(spark, [(1, [5.0]), (1, [4.0]), (1, [3.0]), (2, [2.0]), (3, [1.0])])
+    found = nearest_neighbours(table, vectors(spark, [(9, [1.0])]), k=2, index=None)
+    assert_rows(found, [(9, 1, 1, 5.0), (9, 2, 2, 2.0)])
+
+
 def test_empty_tables(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(1, [1.0])])
     assert nearest_neighbours(nothing, one).collect() == nearest_neighbours(one, nothing).collect() == []
@@ -59,7 +98,7 @@ def test_recall_and_exact_scores_on_the_embeddings(spark, large_data_dir):
         best = sorted((-float(point @ points[query]), key) for key, point in points.items() if key != query)[:20]
         expected += [(query, rank, key, -score) for rank, (score, key) in enumerate(best, 1)]
     table = queries.read_corpus(spark, large_data_dir, "embeddings")
-    exact = nearest_neighbours(table, table.where("vec_id % 20 = 0"), index=None, shard_rows=700)
+    exact = nearest_neighbours(table, table.where("vec_id % 20 = 0"), index=None, tile_rows=70)
     assert_rows(exact, expected)
 
     found = queries.embedding_neighbours(spark, large_data_dir)
