@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from droveway.frames.scratch import checkpoint
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.llm.expressions import let, uniform, unused_name
 
-# Shards are numbered in this many blocks in all, which is also the most rows that the table of block starts has.
+# Shards are numbered in this many blocks, and as many more for much-repeated ids. That bounds the table of starts.
 MAX_BLOCKS = 2**16
 # A block is crowded if it holds this many times the mean of its shard's blocks.
 _CROWDING = 8
@@ -53,13 +53,13 @@ def assign_shards(
     when copies are to stay together, name a ``record_id`` that tells them apart.
 
     Rows with the same ``record_id``, null included, get a slot each, in no fixed order among themselves. Where
-    they crowd a block beyond ``block_rows``, that block's rows are dealt over the whole shard, and its slots then
-    depend on how the input is partitioned. An empty table stays empty.
+    they crowd a block beyond ``block_rows``, they are dealt over further blocks and take their shard's last slots.
+    The slots of all other rows never depend on how the input is partitioned. An empty table stays empty.
     """
     record_id, blocks = record_id or key, MAX_BLOCKS // max(len(weights), 1)
     block, start = unused_name(records, "block"), unused_name(records, "start")
     placed = records.withColumns({"shard": shard_of(key, weights), block: F.pmod(F.xxhash64(record_id), F.lit(blocks))})
-    placed, sizes = _even_blocks(placed, block, blocks, block_rows)
+    placed, sizes = _even_blocks(placed, record_id, block, blocks, block_rows)
     through_block = F.sum("count").over(Window.partitionBy("shard").orderBy(block))
     starts = sizes.withColumn(start, through_block - F.col("count")).drop("count")
     within_block = F.row_number().over(Window.partitionBy("shard", block).orderBy(record_id)) - 1
@@ -76,17 +76,26 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     spread.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(path)
 
 
-def _even_blocks(placed: DataFrame, block: str, blocks: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows, with those of crowded blocks dealt over all of their shard's; and the ``count`` of each block."""
-    place = ["shard", block]
-    mean = F.sum("count").over(Window.partitionBy("shard")) / blocks
-    is_crowded = F.col("count") > F.greatest(F.lit(block_rows), _CROWDING * mean)
-    sizes = checkpoint(placed.groupBy(place).count().withColumn("crowded", is_crowded))
-    crowded = F.broadcast(sizes.where("crowded").select(place))
+def _even_blocks(
+    placed: DataFrame, record_id: str, block: str, blocks: int, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, with those of ids that crowd a block dealt over further blocks; and the ``count`` of each block."""
+    place, identity = ["shard", block], unused_name(placed, "identity")
+    room = F.greatest(F.lit(block_rows), _CROWDING * F.sum("count").over(Window.partitionBy("shard")) / blocks)
+    sizes = placed.groupBy(place).count().withColumn("room", room)
+    sizes, any_crowded = checkpoint_and_measure(sizes, "bool_or(count > room)")
+    if not any_crowded:
+        return placed, sizes.drop("room")
+
+    # Such an id holds several blocks' worth of its shard, so there are fewer of them than blocks.
+    placed, record = placed.withColumn(identity, F.xxhash64(record_id)), [*place, identity]
+    suspects = placed.select(record).join(F.broadcast(sizes.where("count > room").drop("count")), place)
+    crowding = checkpoint(suspects.groupBy(*record, "room").count().where("count > room"))
+    ids = F.broadcast(crowding.select(record))
 
     # Nothing in equal rows tells them apart, so the deal is saved: counting and numbering must see the same one.
-    anywhere = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
-    dealt = checkpoint(placed.join(crowded, place, "left_semi").withColumn(block, anywhere))
-    counts = sizes.where("NOT crowded").drop("crowded").union(dealt.select(*place, F.lit(1)))
-    rows = placed.join(crowded, place, "left_anti").unionByName(dealt)
-    return rows, counts.groupBy(place).agg(F.sum("count").alias("count"))
+    further = blocks + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
+    dealt = checkpoint(placed.join(ids, record, "left_semi").withColumn(block, further))
+    changes = crowding.select(*place, -F.col("count")).union(dealt.select(*place, F.lit(1)))
+    rows = placed.join(ids, record, "left_anti").unionByName(dealt).drop(identity)
+    return rows, sizes.drop("room").union(changes).groupBy(place).agg(F.sum("count").alias("count"))

@@ -61,6 +61,14 @@ def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, configu
     assert_gapless(rows)
 
 
+def test_a_crowding_id_leaves_the_other_slots_independent_of_partitioning(spark):
+    records = spark.range(30_000).selectExpr("IF(id % 3 = 0, 7, id + 10) AS doc_id", "0 AS identity", "0 AS room")
+    few, many = (assign_shards(records.repartition(n), [1] * 16, block_rows=100).collect() for n in (2, 7))
+    assert sorted(row for row in few if row.doc_id != 7) == sorted(row for row in many if row.doc_id != 7)
+    assert len(many) == 30_000
+    assert_gapless(many)
+
+
 def test_records_with_one_key_stay_together_and_are_written_in_slot_order(spark, tmp_path):
     records = spark.range(300).withColumn("family", F.expr("IF(id < 100, 0, id)"))
     write_shards(assign_shards(records, [1, 1], key="family", record_id="id"), str(tmp_path / "out"), rows_per_file=64)
