@@ -5,8 +5,8 @@
    typical node of a bucket, whichever it meets most often. The confirmed links are united into components. That
    settles a group of near copies of any size with about one comparison per member.
 3. A bucket that still spans several components may hide more links. Rather than trying its pairs, its nodes go
-   through an exact prefix filter (Xiao, Wang, Lin and Yu, 2008): similar sets share one of their rarest shingles.
-   Documents that have only boilerplate in common never meet there.
+   through an exact filter (see ``prefix_filter``): similar sets share some of their rarest shingles. Documents that
+   have only boilerplate or a template in common are told apart there.
 
 No bucket is capped or gathered in a task, and every link is confirmed on whole sets of 64-bit shingle hashes.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from droveway.frames.grouping import summarize
 from droveway.frames.joins import attach, lookup
 from droveway.frames.scratch import as_parquet
-from droveway.llm import superminhash
+from droveway.llm import prefix_filter, superminhash
 from droveway.llm.batches import list_array, text_ranges, use_small_batches
 from droveway.llm.expressions import text_or_empty, whole_row
 from droveway.operators.components import connected_components
@@ -31,6 +31,7 @@ from droveway.operators.components import connected_components
 # Ids may repeat, so a text is known by its id together with a hash.
 _TEXT = ["doc_id", "checksum"]
 _SKETCH = "doc_id bigint, checksum bigint, n_shingles bigint, digest binary, bands array<bigint>"
+_SETS = "node bigint, set array<bigint>, " + ", ".join(f"{name} bigint" for name in prefix_filter.BITMAP_COLUMNS)
 
 
 def group_near_duplicates(
@@ -102,7 +103,7 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     rows = attach(texts, nodes.select(*_TEXT, "node", "repeated"), _TEXT, "inner")
     single, repeated = (rows.where(which).select("node", "text") for which in ("NOT repeated", "repeated"))
     list_sets = partial(_list_sets, words=shingle_words)
-    return single.union(repeated.distinct()).mapInArrow(list_sets, "node bigint, set array<bigint>")
+    return single.union(repeated.distinct()).mapInArrow(list_sets, _SETS)
 
 
 def _least_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -138,57 +139,21 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     divided = summarize(labelled, ["bucket"], divided="min(component) != max(component)")
     unsettled = lookup(labelled, divided.where("divided"), ["bucket"], "left_semi").select("node", "component")
-    pairs = _prefix_pairs(attach(sets, unsettled.distinct(), ["node"], "inner"), threshold)
+    pairs = prefix_filter.candidate_pairs(attach(sets, unsettled.distinct(), ["node"], "inner"), threshold)
     further_links = as_parquet(_confirmed(pairs, sets, threshold))
     return components if further_links.isEmpty() else as_parquet(connected_components(links.union(further_links)))
 
 
-def _similar(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    shared = shared.cast("bigint")
-    return shared * threshold.denominator >= (size - shared + other_size) * threshold.numerator
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose whole sets are similar."""
     for end in "ab":
-        pairs = lookup(pairs, sets.toDF(end, f"set_{end}").hint("merge"), [end], "inner")
+        pairs = lookup(pairs, sets.select("node", "set").toDF(end, f"set_{end}").hint("merge"), [end], "inner")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
     both = (F.size("set_a") + F.size("set_b")).cast("bigint")
     above, below = threshold.as_integer_ratio()
     return pairs.where(shared * (above + below) >= both * above).select("a", "b")
 
 
-def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of nodes from different components, among which are all such pairs that are similar.
-
-    With shingles ordered from rare to common, two sets share nothing before their first common shingle. So it must
-    come early in both, leaving enough of each to reach the threshold.
-    """
-    shingles = sets.select("node", "component", F.size("set").alias("size"), F.explode("set").alias("shingle"))
-    frequencies = shingles.groupBy("shingle").count().where("count > 1")
-    ordered = (
-        lookup(shingles, frequencies, ["shingle"], "inner")
-        .groupBy("node", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"].alias("commonest_first"))
-    )
-    prefixes = as_parquet(
-        ordered.select("node", "component", "size", F.posexplode("commonest_first").alias("rank", "shingle"))
-        .selectExpr("shingle", "node", "component", "size", "rank + 1 AS remaining")
-        .where(_similar(F.col("remaining"), F.col("size"), F.col("remaining"), threshold))
-    )
-
-    # Members of a shingle's largest component never probe, so a settled group is not paired with itself. Nor does
-    # a node that would fall short even with the smallest of the shingle's sets.
-    shares = summarize(prefixes, ["shingle", "component"], nodes="count(*)", size="min(size)")
-    holders = summarize(shares, ["shingle"], largest="max(struct(nodes, component)).component", least_size="min(size)")
-    hopeful = _similar(F.col("remaining"), F.col("size"), F.greatest("least_size", "remaining"), threshold)
-    probes = lookup(prefixes, holders, ["shingle"], "inner").where("component != largest").where(hopeful)
-    partners = prefixes.toDF("shingle", "other", "other_component", "other_size", "other_remaining")
-    reachable = _similar(F.least("remaining", "other_remaining"), F.col("size"), F.col("other_size"), threshold)
-    pairs = lookup(probes, partners, ["shingle"], "inner").where("component != other_component").where(reachable)
-    return pairs.selectExpr("greatest(node, other) AS a", "least(node, other) AS b").distinct()
-
-
 def _sketch(batches: Iterable[pa.RecordBatch], words: int, band_slots: int) -> Iterator[pa.RecordBatch]:
     for columns, sets in _shingled(batches, words):
         keys = superminhash.band_keys(superminhash.signatures(sets), band_slots)
@@ -198,7 +163,8 @@ def _sketch(batches: Iterable[pa.RecordBatch], words: int, band_slots: int) -> I
 
 def _list_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for columns, sets in _shingled(batches, words):
-        yield pa.record_batch(columns | {"set": list_array(sets.values.view(np.int64), sets.sizes)})
+        lists = list_array(sets.values.view(np.int64), sets.sizes)
+        yield pa.record_batch(columns | {"set": lists} | prefix_filter.parity_bitmaps(sets))
 
 
 def _shingled(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[dict, superminhash.ShingleSets]]:
