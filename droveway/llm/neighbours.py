@@ -3,7 +3,8 @@
 One family of hashes (see ``multiprobe``) serves the whole table. A vector goes to its bucket in each hash table, and a
 query only to the occupied buckets that it probes. Crowded buckets are cut into tiles, and tiles are packed into cells
 of about equal size. A task scores the tiles of one cell exactly and passes on each query's best, of which the best
-over all tables are kept.
+over all tables are kept. The likeliest buckets are probed first, and their scores tell the later ones what is not
+worth reporting, so a query gets few matches back however many cells it visits.
 """
 
 import math
@@ -30,6 +31,7 @@ _CELL = ["dimensions", "hash_table", "cell"]
 # The vectors and queries of a cell have about this many components at most.
 _CELL_VALUES = 2**22
 _HASHED_AT_ONCE = 512
+_WAVE_GROWTH = 12
 _WIDENING = 4
 
 
@@ -59,7 +61,7 @@ def nearest_neighbours(
         return _search(vectors, queries, None, k, tile_rows)
 
     family, dimensions = _fit(vectors, queries, index, k, tile_rows)
-    found = as_parquet(_search(vectors, queries, family, k, tile_rows))
+    found = _search(vectors, queries, family, k, tile_rows)
     while family.separates(dimensions) and not (queries := as_parquet(_starved(queries, found, vectors, k))).isEmpty():
         family = replace(family, slot_width=_WIDENING * family.slot_width)
         found = as_parquet(_best(found.union(_search(vectors, queries, family, k, tile_rows)), k))
@@ -108,11 +110,31 @@ def _starved(queries: DataFrame, found: DataFrame, vectors: DataFrame, k: int) -
 
 
 def _search(vectors: DataFrame, queries: DataFrame, family: HashFamily | None, k: int, tile_rows: int) -> DataFrame:
+    """Probe in waves. A query's ``k``-th score so far is the ``floor`` below which later waves report nothing."""
+
     def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _search_cell(members, visitors, k) if len(members) and len(visitors) else _MATCHES.empty_table()
 
-    members, visitors = (rows.groupBy(_CELL) for rows in _route(vectors, queries, family, tile_rows))
-    return _best(members.cogroup(visitors).applyInArrow(search, "query_id bigint, vec_id bigint, score double"), k)
+    entries = _in_buckets(vectors, family and family.buckets)
+    probes = _in_buckets(queries, family and family.probes)
+    tables, turns = (family.options.tables, family.options.probes) if family else (1, 1)
+    found, asking = None, queries.withColumn("floor", F.lit(-math.inf))
+    for wave in _waves(tables, turns):
+        due = probes.where(F.col("turn").between(wave[0], wave[-1])).select("asker", *_BUCKET)
+        members, visitors = (rows.groupBy(_CELL) for rows in _route(entries, due, asking, tables, tile_rows))
+        matches = members.cogroup(visitors).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        found = as_parquet(_best(matches if found is None else matches.union(found.drop("rank")), k))
+        floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        asking = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
+    return found
+
+
+def _waves(tables: int, probes: int) -> Iterator[range]:
+    """Ever longer parts of the sequence of probes, beginning with a query's own bucket in each table."""
+    start, end = 0, tables
+    while start < probes:
+        yield range(start, end)
+        start, end = end, _WAVE_GROWTH * end
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -122,16 +144,14 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _route(
-    vectors: DataFrame, queries: DataFrame, family: HashFamily | None, tile_rows: int
+    entries: DataFrame, probes: DataFrame, queries: DataFrame, tables: int, tile_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each vector once for each ``tile`` that it lies in, and each query once per cell with its ``tiles`` there."""
-    entries = _in_buckets(vectors, family and family.buckets)
-    probes = _in_buckets(queries, family and family.probes).select("asker", *_BUCKET)
     sizes = summarize(entries, _BUCKET, members="count(*)").join(summarize(probes, _BUCKET, visits="count(*)"), _BUCKET)
     parts = {"lanes": F.ceil(F.col("members") / tile_rows), "blocks": F.ceil(F.col("visits") / tile_rows)}
     buckets = as_parquet(sizes.withColumns(parts))
     (values,) = buckets.selectExpr("coalesce(sum((members * blocks + visits * lanes) * dimensions), 1)").first()
-    cells = math.ceil(values / _CELL_VALUES / (family.options.tables if family else 1))
+    cells = math.ceil(values / _CELL_VALUES / tables)
 
     tile = F.xxhash64("bucket", "lane", "block")
     place = {"tile": tile, "hash_table": F.pmod("bucket", F.lit(MAX_TABLES)), "cell": F.pmod(tile, F.lit(cells))}
@@ -143,12 +163,12 @@ def _route(
 
 
 def _in_buckets(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray] | None) -> DataFrame:
-    """Each row once for each ``bucket`` of its vector. Keys are saved, so that counting and routing see the same."""
+    """Each row for each ``bucket`` of its vector, in ``turn``. Keys are saved so that counting and routing agree."""
     if keys_of is None:
-        return rows.withColumn("bucket", F.xxhash64("dimensions"))
+        return rows.withColumns({"turn": F.lit(0), "bucket": F.xxhash64("dimensions")})
     schema = rows.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
     keyed = as_parquet(rows.mapInArrow(partial(_hash, keys_of=keys_of), schema))
-    return keyed.select(*rows.columns, F.explode("buckets").alias("bucket"))
+    return keyed.select(*rows.columns, F.posexplode("buckets").alias("turn", "bucket"))
 
 
 def _hash(batches: Iterable[pa.RecordBatch], keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +189,7 @@ def _search_cell(members: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
     members = members.sort_by([("tile", "ascending"), ("vec_id", "ascending")])
     ids, query_ids = members["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
     vectors, queries = _matrix(members), _matrix(visitors)
-    best, matches = np.full((len(queries), k), -np.inf), []
+    best, matches = np.repeat(visitors["floor"].to_numpy()[:, None], k, axis=1), []
     for rows, askers in _tiles(members, visitors):
         # Unlike a matrix product, this adds up every pair in the same order, so equal vectors tie exactly.
         scores = np.einsum("qd,vd->qv", queries[askers], vectors[rows])

@@ -73,6 +73,19 @@ def test_routed_rows_grow_in_proportion_on_clustered_vectors(spark, monkeypatch)
     assert totals[1] < 5 * totals[0]
 
 
+def test_waves_find_the_best_of_all_probed_buckets(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CELL_VALUES", 2**15)
+    points, family = clusters(600, 1, 0), HashFamily(IndexOptions(), radius=1.0, slot_width=2.0)
+    monkeypatch.setattr(neighbours, "_fit", lambda *given: (family, 32))
+    buckets, expected = family.buckets(points), []
+    for query, probes in zip(range(0, 600, 20), family.probes(points[::20])):
+        candidates = set(np.flatnonzero(np.isin(buckets, probes).any(axis=1)).tolist()) - {query}
+        best = sorted(candidates, key=lambda key: -points[key] @ points[query])[:3]
+        expected += [(query, rank, key) for rank, key in enumerate(best, 1)]
+    table = vectors(spark, list(enumerate(points.tolist())))
+    assert_rows(nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=3, tile_rows=4).drop("score"), expected)
+
+
 def test_a_query_far_from_all_vectors_probes_wider_slots(spark):
     points = clusters(2, 30, 0.02)
     table = vectors(spark, list(enumerate([*points.tolist(), (-points[0]).tolist()])))
