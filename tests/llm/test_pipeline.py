@@ -2,8 +2,8 @@ import pytest
 
 import corpus_pipeline
 from droveway.frames.scratch import as_parquet
-from droveway.llm.queries import read_corpus
-from tests.support import read_rows
+from droveway.llm.queries import read_corpus, training_mix
+from tests.support import assert_rows, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -75,4 +75,8 @@ def test_each_stage_takes_nulls_and_extra_columns(spark, small_data_dir, name, s
     docs = spark.createDataFrame([(None,) * 8, (1, "", *[None] * 6), (2, "two words", *[None] * 3, 1, 2, 3)], schema)
     result = stage(spark, docs, small_data_dir)
     assert name == "byte_bpe" or result.dtypes == docs.dtypes
-    assert result.count() in {"language_id": [1], "mixing": range(4)}.get(name, [3])
+    expected = [(2,)] if name == "language_id" else [(None,), (1,), (2,)]
+    if name == "mixing":
+        rates = training_mix(docs, read_corpus(spark, small_data_dir, "labels")).rates
+        expected = [(row.doc_id,) for row in rates.collect() for _ in range(row.copies)]
+    assert_rows(result.select("doc_id"), expected)
