@@ -30,12 +30,19 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group that shares 80 % of its five-word shingles, and texts without words."""
+    """Keep the least ``doc_id`` of each group that shares 80 % of its five-word shingles.
+
+    Texts without words and rows without an id belong to no group and stay. Of a repeated row one copy stays; rows
+    that tie for the least id with different texts all do.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 200 bytes that occur twice, and drop what that empties. Short and null texts pass."""
+    """Cut out passages of 200 bytes that occur twice, and drop what that empties. Short and null texts pass.
+
+    No occurrence is preferred, so all copies of a repeated row go, unless it is short. ``n_chars`` is counted anew.
+    """
     length = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
     return remove_repeats(docs, window=200).withColumn("n_chars", length)
 
@@ -43,13 +50,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that the domains get their target shares of tokens. Texts without words go by the priors.
 
-    A language without a target keeps the share that it has. Rows with the same id are kept or dropped together.
+    A language without a target keeps the share that it has. Rows with the same id, null included, are kept or dropped
+    together. A text that fits several domains equally counts for each in equal parts. Without any labelled document,
+    all are sampled at the same rate.
     """
     return resample(docs, training_mix(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, none for a null text, and whether the ids as saved decode to the text again."""
+    """The token ids of each row, none for a null text, and whether the ids as saved decode to the text again.
+
+    Of equal merges the leftmost comes first, and repeated rows are each encoded. Only ``doc_id``, ``lang`` and
+    ``source`` are handed on, so further columns clash with nothing.
+    """
     ranks = byte_bpe.read_ranks(tokenizer_file(RANKS_FILE))
     encoded = byte_bpe.encode(docs, ranks).select(
         "doc_id",
