@@ -9,7 +9,8 @@ from droveway.functions.sql import first_that_applies
 from droveway.functions.text import is_blank
 from droveway.vocabulary import SITE_CODE_COLUMNS, SourceProfile
 
-VERDICTS = ("kept", "missing_type", "missing_id")
+FAILURES = ("missing_type", "missing_id")
+VERDICTS = ("kept", *FAILURES)
 
 _TYPE_COLUMNS = SourceProfile._fields
 

@@ -8,6 +8,7 @@ from droveway import schemas
 from droveway.frames.joins import merge_join
 from droveway.functions.text import clean_text
 from droveway.operators import curation
+from droveway.plans import prepare
 from droveway.sources.store import Store
 
 
@@ -17,10 +18,10 @@ def permit_fates(controlled: Store, curated: Store, movements: DataFrame, outcom
     ``controlled`` and ``curated`` hold the tables of stages 2 and 3, and ``outcomes`` are those of loading the feed
     ``movements``. A ``copy`` names the first record with the same contents in ``copy_of``.
     """
-    valid = controlled.by_year("permits", schemas.VALID_PERMITS)
+    valid = prepare.read_kept(controlled)
     loaded = merge_join(movements, outcomes.select("row_id", "outcome"), ["row_id"])
     parts = [
-        _fates(controlled.by_year("dropped", schemas.DROPPED_PERMITS), 2, "verdict"),
+        _fates(prepare.read_dropped(controlled), 2, "verdict"),
         _fates(valid.where(f"NOT {curation.IS_TRACED_SPECIES}"), 3, "'other_species'"),
         _fates(curation.later_copies(valid), 3, "'copy'", copy_of="copy_of"),
         _fates(curated.by_year("conflicts", schemas.CURATED_MOVEMENTS), 3, "'conflict'"),

@@ -6,7 +6,6 @@ stem from, and makes a year covered even if none of its permits survives.
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,8 +14,7 @@ from droveway.frames.scratch import checkpoint
 from droveway.functions.dates import file_year
 from droveway.operators import curation, mentions, quality
 from droveway.operators.standardize import standardize
-from droveway.schemas import VALID_PERMITS
-from droveway.session import concurrently
+from droveway.schemas import DROPPED_PERMITS, VALID_PERMITS
 from droveway.sources.permit_files import PermitFiles
 from droveway.sources.store import Output, Store
 from droveway.vocabulary import SourceProfile
@@ -24,11 +22,11 @@ from droveway.vocabulary import SourceProfile
 logger = logging.getLogger(__name__)
 
 
-def filed_by_year(table: DataFrame) -> Output:
-    """A table with a ``file_year``, or with a ``source_file`` to take it from, to be saved by year."""
+def filed_by_year(table: DataFrame, *first_by: str) -> Output:
+    """A table with a ``file_year``, or a ``source_file`` to take it from, to be saved by year within ``first_by``."""
     if "file_year" not in table.columns:
         table = with_columns(table, file_year=file_year("source_file"))
-    return Output(table, split_by="file_year")
+    return Output(table, split_by=[*first_by, "file_year"])
 
 
 def ingest(lines: DataFrame, store: Store, encoding: str = "UTF-8", label: str = "") -> dict[str, DataFrame]:
@@ -42,23 +40,29 @@ def ingest(lines: DataFrame, store: Store, encoding: str = "UTF-8", label: str =
 def control_quality(
     permits: DataFrame, store: Store, profile: SourceProfile = SourceProfile(), delivery: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """Save the ``permits`` whose ends can be traced, with mapped site types, and the ``dropped`` ones.
+    """Save all permits as ``judged``, with mapped site types, in a folder for each verdict.
 
-    ``report`` counts them by pair of site types, and ``files`` by verdict.
+    The input is read once. From the saved files come the ``permits`` whose ends can be traced, the ``dropped`` ones,
+    and two more saved tables: ``report`` counts them by pair of site types, and ``files`` by verdict.
     """
     _warn_if_lacking(permits, *profile)
-    judged = quality.with_verdict(permits, profile)
-    kept, dropped = quality.kept_permits(judged), quality.dropped_permits(judged)
-    rows = _all_by_year(permits=kept, dropped=dropped, delivery=delivery)
+    by_verdict = filed_by_year(quality.with_verdict(permits, profile), "verdict")
     with store.new_version() as write:
+        saved = write({"judged": by_verdict, **_all_by_year(delivery=delivery)})
+        judged = saved["judged"]
+        counts = checkpoint(quality.verdict_counts(judged))
+        saved |= write(_all_by_year(report=quality.quality_report(counts), files=quality.file_report(counts, delivery)))
+    return saved | {"permits": quality.kept_permits(judged), "dropped": quality.dropped_permits(judged)}
 
-        def write_reports() -> dict[str, DataFrame]:
-            counts = checkpoint(quality.verdict_counts(judged))
-            files = quality.file_report(counts, delivery)
-            return write(_all_by_year(report=quality.quality_report(counts), files=files))
 
-        saved, reports = concurrently(permits.sparkSession, partial(write, rows), write_reports)
-        return saved | reports
+def read_kept(store: Store) -> DataFrame:
+    """The permits that passed quality control, without opening a file of the others."""
+    return store.by_year("judged", VALID_PERMITS, verdict=["kept"])
+
+
+def read_dropped(store: Store) -> DataFrame:
+    """The permits that failed quality control, with their ``verdict``, without opening a file of the others."""
+    return store.by_year("judged", DROPPED_PERMITS, verdict=quality.FAILURES)
 
 
 def curate(valid_permits: DataFrame, store: Store, delivery: DataFrame | None = None) -> dict[str, DataFrame]:

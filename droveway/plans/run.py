@@ -122,7 +122,7 @@ class Run:
 
     def curate(self) -> None:
         saved = self._saved_by(2)
-        prepare.curate(saved.by_year("permits", schemas.VALID_PERMITS), self.stores[3], _delivery(saved))
+        prepare.curate(prepare.read_kept(saved), self.stores[3], _delivery(saved))
         self._feeds.clear()
 
     def reconcile(self, year: str | None = None) -> None:

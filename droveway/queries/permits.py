@@ -30,9 +30,8 @@ def coerce_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_control_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: save the traceable permits and the quality report, and give every permit's verdict."""
-    permits = read_spread(spark, data_dir, "permits")
-    prepare.control_quality(permits, trial_store(spark))
-    return quality.with_verdict(permits).select("row_id", "source_file", "origin_type", "dest_type", "verdict")
+    judged = prepare.control_quality(read_spread(spark, data_dir, "permits"), trial_store(spark))["judged"]
+    return judged.select("row_id", "source_file", "origin_type", "dest_type", "verdict")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,15 @@ class Piece(NamedTuple):
 
     @property
     def value(self) -> str | None:
-        """What the subfolder's rows have in the column by which the table is split."""
+        """What the subfolder's rows have in the last column by which the table is split."""
         value = str(self.part).split("=")[-1]
         return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
+    @property
+    def values(self) -> dict[str, str]:
+        """For each column by which the table is split, its value as the subfolder's name spells it."""
+        return dict(step.removeprefix("_").split("=") for step in str(self.part).split("/") if "=" in step)
+
 
 class SavedTable(NamedTuple):
     """A table as of some version.

@@ -158,11 +158,16 @@ class Store:
         rows = self._read(paths, schema, table.buckets).where(F.col(key).between(lowest, highest))
         return rows.join(keys.hint("broadcast" if size <= joins.BROADCAST_BYTES else "merge"), key, "left_semi")
 
-    def by_year(self, name: str, schema: StructType, year: str | None = None) -> DataFrame:
-        """A table in which each version replaces the file years it covers; optionally only one year of it."""
+    def by_year(self, name: str, schema: StructType, year: str | None = None, **among: Collection[str]) -> DataFrame:
+        """A table in which each version replaces the file years it covers; optionally only one year of it.
+
+        If it is split by further columns before the year, ``among`` names the values whose folders are opened.
+        """
         # A version covers a year if any of its tables does, so a rerun can also empty one table's year.
         newest = {piece.value: piece.version for piece in sorted(self._yearly()) if year in (None, piece.value)}
         pieces = [piece for piece in self._yearly(name) if newest.get(piece.value) == piece.version]
+        for column, values in among.items():
+            pieces = [piece for piece in pieces if piece.values[column] in values]
         return self._read(self._paths(name, pieces), schema)
 
     def years(self, name: str | None = None) -> list[str]:
@@ -208,7 +213,7 @@ class Store:
     def _yearly(self, name: str | None = None) -> list[Piece]:
         tables = [self.describe(name)] if name else self._current()[1].values()
         pieces = (piece for table in tables for piece in table.pieces if piece.version >= self._since)
-        return [piece for piece in pieces if str(piece.part).startswith("_file_year=")]
+        return [piece for piece in pieces if "file_year" in piece.values]
 
     def _write(self, version: int, name: str, output: Output, before: SavedTable) -> SavedTable:
         """Write a table's files, and return its entry for the manifest."""

@@ -44,6 +44,34 @@ def test_profile_names_the_type_columns(spark, store):
     assert_rows(kept.select("origin_type", "dest_type", CALVES), [("FARM", "COLLECTION_CENTER", "5")])
 
 
+def test_each_permit_is_read_once(spark, store):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = permits(spark, permit(), permit(dest_type=None), permit(origin_sit=None, origin_producer=None))
+    saved = prepare.control_quality(rows.mapInArrow(counted, rows.schema), store)
+    assert column(saved["judged"], "verdict") == list(quality.VERDICTS)
+    assert_rows(saved["files"].select(*quality.VERDICTS), [(1, 1, 1)])
+    assert (saved["permits"].count(), saved["dropped"].count(), reads.value) == (1, 2, 3)
+
+
+def test_kept_and_dropped_permits_are_read_from_their_own_files_of_the_latest_run(spark, store):
+    def deliver(*rows):
+        given = (permit(source_file=f"g_{year}.txt", permit_id=name, dest_type=kind) for year, name, kind in rows)
+        prepare.control_quality(permits(spark, *given), store)
+
+    deliver((2023, "a", "predio"), (2023, "b", None), (2024, "c", "predio"), (2024, "d", None))
+    deliver((2024, "e", "predio"))
+    kept, dropped = prepare.read_kept(store), prepare.read_dropped(store)
+    assert_rows(kept.select("file_year", "permit_id"), [("2023", "a"), ("2024", "e")])
+    assert_rows(dropped.select("permit_id", "verdict"), [("b", "missing_type")])
+    assert not set(kept.inputFiles()) & set(dropped.inputFiles())
+
+
 def test_absent_columns_cost_rows_but_not_the_stage(spark, store, caplog):
     rows = permits(spark, permit())
     assert prepare.control_quality(rows.drop("dest_type"), store)["permits"].isEmpty()

@@ -4,9 +4,9 @@ import pytest
 
 from droveway import schemas
 from droveway.__main__ import main, parse_arguments
-from droveway.plans import reconcile
+from droveway.plans import prepare, reconcile
 from droveway.plans.run import Run, select_stages
-from droveway.schemas import LONG, TEXT
+from droveway.schemas import LONG
 from droveway.sources.registry import Registry, create_registry
 from droveway.sources.store import Store
 from tests.examples import WORLD, numbered, permit, permit_file, write_files
@@ -60,7 +60,9 @@ def test_corrected_delivery_without_valid_permits_empties_its_year(spark, tmp_pa
     def saved(stage: int, name: str, **columns):
         return resumed.stores[stage].by_year(name, schemas.schema(["source_file"], **columns))
 
-    assert_rows(saved(2, "dropped", permit_id=TEXT, verdict=TEXT), [("g_2024.txt", "new", "missing_type")])
+    dropped = prepare.read_dropped(resumed.stores[2]).select("source_file", "permit_id", "verdict")
+    assert_rows(dropped, [("g_2024.txt", "new", "missing_type")])
+    assert prepare.read_kept(resumed.stores[2]).isEmpty()
     assert_rows(saved(2, "files", kept=LONG, missing_type=LONG), [("g_2024.txt", 0, 1)])
     assert_rows(saved(3, "report", valid_permits=LONG, movements=LONG), [("g_2024.txt", 0, 0)])
 
