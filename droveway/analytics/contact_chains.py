@@ -1,8 +1,12 @@
 """How many sites lie upstream and downstream of each site, along chains of movements that follow each other in time.
 
-Listing those sites would take a row for nearly every pair. Instead each site has, for each day on which it receives
-animals, a HyperLogLog sketch of all that has reached it by then, and sketches flow along the movements until none
-grows. Downstream is the same with movements and time reversed. A site has a state per day at most, however busy it is.
+Listing those sites would take a row for nearly every pair. Instead the days on which a site sends animals cut its year
+into periods, and for each period in which it receives any it has a state: a HyperLogLog sketch of all that has reached
+it by then. Downstream is the same with movements and time reversed. A site has a state per day at most, however busy.
+
+Sketches are far larger than ids, so the order of work is found on ids alone. The states that pass nothing on are peeled
+off, layer by layer. Only in the core that remains do sketches flow along the movements until none grows; the layers
+are then put back, and each of their sketches is made once.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +16,13 @@ from droveway.frames.joins import lookup
 from droveway.frames.scratch import as_parquet
 from droveway.functions.livestock import site_of
 
-_SITE = ["move_year", "is_upstream", "site_id"]
+_GRAPH = ["move_year", "is_upstream"]
+_SITE = [*_GRAPH, "site_id"]
+_STATE = [*_SITE, "period"]
+_SOURCE = [*_GRAPH, "sender", "source"]
+
+# Peeling ends with the first layer that leaves more than this share of the edges, as long chains and circles do.
+_CORE_SHARE = 0.85
 
 
 def contact_chain_sizes(movements: DataFrame, precision: int = 11) -> DataFrame:
@@ -22,61 +32,121 @@ def contact_chain_sizes(movements: DataFrame, precision: int = 11) -> DataFrame:
     movements and those without two different sites are left out. An estimate is 0 only if there is no such site. Counts
     up to a few hundred are all but exact, and larger ones have a standard error of ``1.04 / sqrt(2 ** precision)``.
     """
-    links = as_parquet(_links(movements))
-    edges = as_parquet(_edges(links))
-    ends = links.selectExpr("*", "explode(array(site_id, sender)) AS member")
-    states = summarize(ends, [*_SITE, "day"], sketch=f"hll_sketch_agg(member, {precision})")
-    states = states.selectExpr("*", f"{_state('day')} AS state", "0L AS size", "0L AS peak", "true AS changed")
-    states = as_parquet(states.join(summarize(edges, ["state"], back="min(source)"), "state", "left"))
-    while True:
-        states = as_parquet(_spread(states, edges))
-        if states.where("size > peak").isEmpty():
-            break
+    core, (outermost, *layers) = _peel(as_parquet(_edges(_links(movements))))
+    states = _fixed_point(core, precision)
+    for layer in reversed(layers):
+        received = _received(_with_earlier_period(layer), states, _STATE, precision)
+        states = states.unionByName(_saved(_accumulated(received)))
+    # Nothing reads the sketches of the outermost layer, so only their sizes are kept.
+    last = _received(_with_earlier_period(outermost), states, _SITE, precision)
+    sizes = states.select(*_SITE, "size").union(last.selectExpr(*_SITE, "hll_sketch_estimate(sketch)"))
     others = "coalesce(max(greatest(size - 1, 1)) FILTER (WHERE is_upstream = {}), 0)"
     return summarize(
-        states, ["move_year", "site_id"], upstream_sites=others.format(True), downstream_sites=others.format(False)
+        sizes, ["move_year", "site_id"], upstream_sites=others.format(True), downstream_sites=others.format(False)
     )
 
 
-def _state(day: str) -> str:
-    return f"xxhash64({', '.join(_SITE)}, {day})"
-
-
 def _links(movements: DataFrame) -> DataFrame:
     """For both directions, each ``day`` on which a site gets the sketch of a ``sender``."""
     origin, dest, day = site_of("origin"), site_of("dest"), "dayofyear(move_date)"
     both = f"stack(2, true, {dest}, {origin}, {day}, false, {origin}, {dest}, -{day})"
     moved = movements.where(f"move_date IS NOT NULL AND {origin} != {dest}")
-    return moved.selectExpr("year(move_date) AS move_year", f"{both} AS (is_upstream, site_id, sender, day)").distinct()
+    return moved.selectExpr("year(move_date) AS move_year", f"{both} AS (is_upstream, site_id, sender, day)")
 
 
 def _edges(links: DataFrame) -> DataFrame:
-    """Each ``state`` with each ``source``: the latest state of one of its senders that is not after it."""
-    roles = "stack(2, site_id, true, sender, false) AS (site_id, receives)"
-    days = summarize(links.selectExpr(*_SITE[:2], "day", roles), [*_SITE, "day"], receives="bool_or(receives)")
-    latest = f"max(IF(receives, day, NULL)) OVER (PARTITION BY {', '.join(_SITE)} ORDER BY day) AS latest"
-    sources = days.selectExpr("*", latest).where("latest IS NOT NULL")
-    sources = sources.selectExpr(*_SITE[:2], "site_id AS sender", "day", f"{_state('latest')} AS source")
-    linked = lookup(links, sources, [*_SITE[:2], "sender", "day"], "inner")
-    return linked.selectExpr(*_SITE, "day", f"{_state('day')} AS state", "source")
+    """Each state with each ``sender`` and its ``source``: the latest period that it hands over, null if it has none."""
+    roles = links.selectExpr(*_GRAPH, "day", "stack(2, site_id, true, sender, false) AS (site_id, receives)")
+    so_far = f"OVER (PARTITION BY {', '.join(_SITE)} ORDER BY day)"
+    days = as_parquet(
+        summarize(roles, [*_SITE, "day"], sends="bool_or(NOT receives)", receives="bool_or(receives)")
+        .selectExpr("*", f"int(count_if(sends) {so_far}) - int(sends) AS period")
+        .selectExpr("*", f"max(IF(receives, period, NULL)) {so_far} AS source")
+    )
+    periods = days.where("receives").select(*_SITE, "day", "period").hint("merge")
+    sources = days.where("sends AND source IS NOT NULL").selectExpr(*_GRAPH, "site_id AS sender", "day", "source")
+    linked = lookup(lookup(links, sources.hint("merge"), [*_GRAPH, "sender", "day"]), periods, [*_SITE, "day"])
+    return summarize(linked, [*_STATE, "sender"], source="max(source)")
+
+
+def _peel(edges: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The edges of the core, and those of each layer from the outside in. Sources always lie further in.
+
+    So do a site's periods up to ``needed``, the last that the layer or anything within it asks for.
+    """
+    layers, count = [], edges.count()
+    while True:
+        asked = summarize(edges.where("source IS NOT NULL"), [*_GRAPH, "sender AS site_id"], needed="max(source)")
+        marked = as_parquet(lookup(edges, asked.hint("merge"), _SITE))
+        layers.append(marked.where("needed IS NULL OR period > needed"))
+        edges = marked.where("period <= needed").drop("needed")
+        before, count = count, edges.count()
+        if not 0 < count <= _CORE_SHARE * before:
+            return edges, layers
+
+
+def _with_earlier_period(layer: DataFrame) -> DataFrame:
+    """The edges of a layer, and one more by which a site takes over what reached it in its periods further in."""
+    first = summarize(layer.where("needed IS NOT NULL"), _SITE, period="min(period)", source="max(needed)")
+    return layer.drop("needed").unionByName(first.selectExpr("*", "site_id AS sender"))
+
+
+def _members(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr(*_STATE, "explode(array(site_id, sender)) AS member")
+
+
+def _with_source(edges: DataFrame, states: DataFrame) -> DataFrame:
+    """The edges that have a source, with the other columns of that state."""
+    sources = states.withColumnsRenamed({"site_id": "sender", "period": "source"})
+    return lookup(edges, sources.hint("merge"), _SOURCE, "inner")
+
+
+def _received(edges: DataFrame, states: DataFrame, key: list[str], precision: int) -> DataFrame:
+    """For each ``key``, the ``sketch`` of both ends of its edges and of all that has reached their sources."""
+    handed_over = _with_source(edges, states).selectExpr(*_STATE, "site_id AS member", "sketch")
+    rows = handed_over.unionByName(_members(edges.where("source IS NULL")), allowMissingColumns=True)
+    ends = f"hll_sketch_agg(member, {precision})"
+    return summarize(rows, key, sketch=f"IF(count(sketch) = 0, {ends}, hll_union(hll_union_agg(sketch), {ends}))")
+
+
+def _accumulated(rows: DataFrame) -> DataFrame:
+    """Unite each ``sketch`` with the site's others up to its period, and add its ``size``."""
+    so_far = f"hll_union_agg(sketch) OVER (PARTITION BY {', '.join(_SITE)} ORDER BY period) AS sketch"
+    return rows.selectExpr("* EXCEPT (sketch)", so_far).selectExpr("*", "hll_sketch_estimate(sketch) AS size")
+
+
+def _saved(states: DataFrame) -> DataFrame:
+    """Large sketches of about one size mostly stem from the same markets, so side by side they compress well."""
+    return as_parquet(states.sortWithinPartitions(*_GRAPH, "size"))
+
+
+def _fixed_point(core: DataFrame, precision: int) -> DataFrame:
+    """The ``sketch`` and ``size`` of each state of the core."""
+    edges = core.where("source IS NOT NULL")
+    states = summarize(_members(core), _STATE, sketch=f"hll_sketch_agg(member, {precision})")
+    states = states.join(summarize(edges, _STATE, back="min(struct(sender, source))").hint("merge"), _STATE, "left")
+    states = _saved(_accumulated(states).selectExpr("*", "0L AS peak", "true AS changed"))
+    while not states.where("size > peak").isEmpty():
+        states = _saved(_spread(states, edges))
+    return states.select(*_STATE, "sketch", "size")
 
 
 def _spread(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """One step, in which a state takes in its changed sources, its site's earlier days and the state ``back``.
+    """One step, in which a state takes in its changed sources, its site's earlier periods and the state ``back``.
 
     That one lies twice as far up a chain with every step, so a long chain takes a logarithmic number of them.
     """
-    key = [*_SITE, "day", "state"]
-    changed = states.where("changed").selectExpr("state AS source", "sketch").hint("merge")
-    distant = states.selectExpr("state AS source", "sketch", "back").hint("merge")
-    jumps = states.where("back IS NOT NULL").selectExpr(*key, "back AS source")
-    arriving = states.drop("back")
-    for asking, asked in ((edges, changed), (jumps, distant)):
-        arriving = arriving.unionByName(lookup(asking, asked, ["source"], "inner"), allowMissingColumns=True)
-    united = summarize(
-        arriving, key, of_day="hll_union_agg(sketch)", back="max(back)", before="max(size)", peak="max(peak)"
+    jumps = states.where("back IS NOT NULL").selectExpr(*_STATE, "back.*", "true AS is_jump")
+    asking = jumps.unionByName(edges.selectExpr("*", "false AS is_jump"))
+    asked = states.where("changed") if jumps.isEmpty() else states
+    arriving = summarize(
+        _with_source(asking, asked).where("changed OR is_jump"),
+        _STATE,
+        sketch="hll_union_agg(sketch)",
+        further="max(IF(is_jump, back, NULL))",
     )
-    so_far = f"hll_union_agg(of_day) OVER (PARTITION BY {', '.join(_SITE)} ORDER BY day) AS sketch"
-    sized = united.selectExpr("*", so_far).selectExpr("*", "hll_sketch_estimate(sketch) AS size")
+    own = states.selectExpr(*_STATE, "sketch", "size AS before", "peak")
+    back = f"max(further) OVER (PARTITION BY {', '.join(_SITE)} ORDER BY period RANGE CURRENT ROW) AS back"
+    united = _accumulated(own.unionByName(arriving, allowMissingColumns=True).selectExpr("*", back))
     progress = "greatest(before, peak) AS peak", "size != before AS changed"
-    return sized.selectExpr(*key, "sketch", "back", "size", *progress)
+    return united.where("before IS NOT NULL").selectExpr(*_STATE, "sketch", "back", "size", *progress)

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from droveway import schemas
 from droveway.analytics import contact_chains
+from droveway.frames.scratch import as_parquet
 from droveway.queries import trade
 from tests import examples
 from tests.model import data
@@ -60,3 +61,20 @@ def test_large_counts_are_close(spark):
 
 def test_stored_movements(spark, data_dir):
     assert_close(trade.contact_chain_sizes(spark, data_dir), data.rows(data_dir, "movements"))
+
+
+def test_sketches_are_saved_only_where_they_are_passed_on(spark, monkeypatch):
+    saved, day = [], date(2024, 1, 1)
+    monkeypatch.setattr(contact_chains, "as_parquet", lambda rows: saved.append(as_parquet(rows)) or saved[-1])
+    moves = [move for site in range(1, 101) for move in ((site, 9000, day, 1), (9000, 200 + site, day, 1))]
+    rows = examples.movements(*moves)
+    assert_close(contact_chains.contact_chain_sizes(table(spark, schemas.MOVEMENTS, rows)), rows)
+    assert sum(states.count() for states in saved if "sketch" in states.columns) == 2
+
+
+def test_small_counts_are_exact_across_layers_and_circles(spark):
+    pick, start = random.Random(2), date(2024, 1, 1)
+    moves = [(*pick.sample(range(1, 100), 2), start + timedelta(pick.randrange(8)), 1) for _ in range(300)]
+    rows = examples.movements(*moves, *((site, site % 5 + 1, start + timedelta(3), 1) for site in range(1, 6)))
+    expected = [(*site, *sizes) for site, sizes in true_sizes(rows).items()]
+    assert_rows(contact_chains.contact_chain_sizes(table(spark, schemas.MOVEMENTS, rows)), expected)
