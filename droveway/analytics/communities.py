@@ -13,6 +13,9 @@ from droveway.frames.grouping import summarize
 from droveway.frames.joins import ROW_BYTES, lookup
 from droveway.frames.scratch import as_parquet, checkpoint_and_measure
 
+# About how many tables with a row per node are joined in the work on one graph.
+_JOINS_PER_GRAPH = 16
+
 
 def trade_communities(movements: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
     """Each trading site's ``community_id``, the lowest site id in it, with the community's size.
@@ -58,8 +61,11 @@ class _Graph:
         )
 
     def join(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        """Join a table that has at most one row per node."""
-        return lookup(rows, table, [key], "inner", table_bytes=self.size * ROW_BYTES)
+        """Join a table that has at most one row per node.
+
+        Every broadcast passes through the driver, so these tables are broadcast only if all of them together are small.
+        """
+        return lookup(rows, table, [key], "inner", table_bytes=self.size * ROW_BYTES * _JOINS_PER_GRAPH)
 
     def singletons(self) -> DataFrame:
         return self.nodes.selectExpr("node", "degree", "node AS community")
