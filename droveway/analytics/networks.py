@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import checkpoint_and_size, lookup
-from droveway.frames.scratch import checkpoint, checkpoint_and_measure
+from droveway.frames.joins import lookup
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure, new_folder
 from droveway.functions.livestock import site_of
 from droveway.operators.components import connected_components
+from droveway.sources.buckets import Buckets
+from droveway.sources.filesystem import Folder, escape_glob
 
 _STEPS_PER_CHECKPOINT = 8
+_LINKS_PER_BUCKET = 2_000_000
 
 
 def trade_links(movements: DataFrame) -> DataFrame:
@@ -45,17 +48,18 @@ def site_rank(movements: DataFrame, damping: float = 0.85, tolerance: float = 2e
     What sites that send nothing spread over all others only scales the result. So the iteration solves
     ``score = 1 + inflow``, which needs no total in between, and the scores are scaled once at the end. It
     stops when several steps together have changed no score by more than ``tolerance`` of its size.
+
+    The links are saved once in buckets of their origin, so a step shuffles only scores.
     """
-    links = checkpoint(trade_links(movements))
-    shares, size = checkpoint_and_size(
-        lookup(links, summarize(links, ["origin"], sent="sum(heads)"), ["origin"]).selectExpr(
-            "origin AS site_id", "dest", f"{damping}D * heads / sent AS share"
-        )
-    )
+    links, count = checkpoint_and_measure(trade_links(movements), "count(*)")
+    buckets = Buckets("site_id", max(links.sparkSession.sparkContext.defaultParallelism, count // _LINKS_PER_BUCKET))
+    weighed = lookup(links, summarize(links, ["origin"], sent="sum(heads)").hint("merge"), ["origin"])
+    share = f"{damping}D * heads / sent AS share"
+    shares = _in_buckets(weighed.selectExpr("origin AS site_id", "dest", share), buckets)
     ones = checkpoint(links.selectExpr("explode(array(origin, dest)) AS site_id", "1D AS score").distinct())
 
     def contributions(scores: DataFrame) -> DataFrame:
-        passed_on = lookup(scores.hint("shuffle_hash"), shares, ["site_id"], "inner", table_bytes=size)
+        passed_on = shares.join(scores.repartition(buckets.count, buckets.key).hint("shuffle_hash"), buckets.key)
         return ones.union(passed_on.selectExpr("dest", "score * share"))
 
     scores, change = ones, 1.0
@@ -70,3 +74,10 @@ def site_rank(movements: DataFrame, damping: float = 0.85, tolerance: float = 2e
             "coalesce(avg(score), 1D)",
         )
     return scores.selectExpr("site_id", f"score / {mean}D AS score")
+
+
+def _in_buckets(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    spark = rows.sparkSession
+    uri = Folder(spark, new_folder(spark)).uri
+    buckets.write(rows.repartition(buckets.count, buckets.key), uri)
+    return buckets.read(spark, escape_glob(uri), rows.schema)

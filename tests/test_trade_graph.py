@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from droveway import schemas
-from droveway.analytics import tracing
+from droveway.analytics import networks, tracing
 from droveway.analytics.communities import trade_communities
 from droveway.analytics.networks import site_rank
 from droveway.queries import sites, trade
@@ -121,6 +121,21 @@ def test_site_rank_is_the_fixed_point(spark, folder):
     assert_rows(trade.site_rank(spark, folder), zip(position, scores.tolist()), tolerance=1e-6)
 
 
+def test_a_step_of_site_rank_moves_no_links(spark, monkeypatch, capsys):
+    measure = networks.checkpoint_and_measure
+
+    def explained(rows, *aggregates):
+        rows.explain("formatted")
+        return measure(rows, *aggregates)
+
+    monkeypatch.setattr(networks, "checkpoint_and_measure", explained)
+    movements = table(spark, schemas.MOVEMENTS, examples.movements((1, 2, START, 5)))
+    assert_rows(site_rank(movements), [(1, 1 / 1.425), (2, 1.85 / 1.425)])
+    steps = capsys.readouterr().out.split("\n\n")
+    exchanges = [step for step in steps if step.strip().partition("\n")[0].endswith("Exchange")]
+    assert exchanges and not any("share#" in step for step in exchanges)
+
+
 def test_communities_are_modular_and_correctly_described(spark, folder):
     flows, rows = graphs.flows(data.rows(folder, "movements")), dicts(trade.trade_communities(spark, folder))
     community = {row["site_id"]: row["community_id"] for row in rows}
