@@ -268,7 +268,9 @@ class Registry:
 
     def _bucket_count(self, name: str) -> int:
         size = self.base.size(f"{name}.parquet") + sum(piece.size for piece in self.changes.describe(name).pieces)
-        return min(max(size // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        # A bucket is written and joined by one task, so fewer buckets than cores would leave the others idle.
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(max(size // _BUCKET_BYTES, cores, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
     def _site_output(self, entity: str, sites: DataFrame) -> Output:
         added = self.addition(f"{entity}s", sites.selectExpr("*", f"{self.revision(entity) + 1} AS revision"))
