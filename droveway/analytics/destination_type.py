@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.columns import clean_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import attach
-from droveway.frames.scratch import checkpoint_and_measure
+from droveway.frames.joins import attach, lookup
+from droveway.frames.scratch import checkpoint, checkpoint_and_measure
 from droveway.functions.dates import date_from_parts
 from droveway.functions.livestock import site_type
 from droveway.functions.numbers import integer_code
@@ -35,6 +35,7 @@ def predict_destination_type(permits: DataFrame, train_before: int = 2024) -> Da
     fields = permits.selectExpr("row_id", "origin_type", "dest_type", *_CODES, f"{move_date} AS move_date")
     cleaned = clean_columns(clean_columns(fields, ["origin_type", "dest_type"], site_type), _CODES, integer_code)
     labelled = f"dest_type IN ({literals(SITE_TYPES)})"
+    counts = {name: f"count_if(training AND label = {literal(name)})" for name in SITE_TYPES}
     rows, *sizes = checkpoint_and_measure(
         cleaned.selectExpr(
             "row_id",
@@ -42,32 +43,42 @@ def predict_destination_type(permits: DataFrame, train_before: int = 2024) -> Da
             f"coalesce({labelled} AND year(move_date) < {train_before}, false) AS training",
             f"array({', '.join(_FEATURES)}) AS features",
         ),
-        *(f"count_if(training AND label = {literal(name)})" for name in SITE_TYPES),
+        *counts.values(),
     )
     priors = {name: size / sum(sizes) for name, size in zip(SITE_TYPES, sizes) if size}
     if not priors:
         return rows.selectExpr("row_id", "label", "string(NULL) AS predicted_type")
 
-    facts = rows.selectExpr("row_id", "label", "training", "posexplode(features) AS (feature, value)")
-    model = summarize(
-        facts.where("training AND value IS NOT NULL"),
-        ["feature", "value"],
-        **{name: _evidence(name, prior) for name, prior in priors.items()},
-    )
-    scores = (
-        f"struct(coalesce(sum({name}), 0) + {_log_units(f'{prior}D')} AS score, {literal(name)} AS name)"
-        for name, prior in priors.items()
-    )
-    return summarize(
-        attach(facts.where("NOT training"), model, ["feature", "value"]),
-        ["row_id", "label"],
-        predicted_type=f"array_max(array({', '.join(scores)})).name",
-    )
+    # Permits with the same features are one case, so neither a busy destination nor a common value crowds a task.
+    cases = checkpoint(summarize(rows, ["features"], asked="bool_or(NOT training)", **counts))
+    verdicts = _verdicts(cases, priors).hint("merge")
+    return lookup(rows.where("NOT training"), verdicts, ["features"]).select("row_id", "label", "predicted_type")
+
+
+def _verdicts(cases: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """The ``predicted_type`` for the ``features`` of each case that is ``asked`` for.
+
+    Each feature is joined on its own, so those with few values are broadcast however many the others have.
+    """
+    total, scored = " + ".join(priors), cases.where("asked").select("features")
+    evidence = f"struct({', '.join(f'{_evidence(name, total, prior)} AS {name}' for name, prior in priors.items())})"
+    for i in range(len(_FEATURES)):
+        value = f"features[{i}] AS value"
+        seen = cases.where(f"{total} > 0 AND features[{i}] IS NOT NULL")
+        model = summarize(seen, [value], **{f"evidence{i}": evidence})
+        scored = attach(scored.selectExpr("*", value), model, ["value"], unique="features").drop("value")
+
+    def score(name: str, prior: float) -> str:
+        terms = (f"coalesce(evidence{i}.{name}, 0)" for i in range(len(_FEATURES)))
+        return f"struct({' + '.join(terms)} + {_log_units(f'{prior}D')} AS score, {literal(name)} AS name)"
+
+    scores = ", ".join(score(name, prior) for name, prior in priors.items())
+    return scored.selectExpr("features", f"array_max(array({scores})).name AS predicted_type")
 
 
-def _evidence(name: str, prior: float) -> str:
+def _evidence(name: str, total: str, prior: float) -> str:
     """How much likelier a feature value makes a type. One imagined permit, split as the priors are, smooths it."""
-    return _log_units(f"(count_if(label = {literal(name)}) + {prior}D) / (count(*) + 1) / {prior}D")
+    return _log_units(f"(sum({name}) + {prior}D) / (sum({total}) + 1) / {prior}D")
 
 
 def _log_units(ratio: str) -> str:

@@ -115,6 +115,22 @@ def test_held_out_labels_do_not_influence_predictions(spark, small_data_dir):
     assert_rows(predict_destination_type(relabelled.repartition(5)).drop("label"), expected)
 
 
+def test_permits_that_are_alike_share_one_verdict_and_are_not_regrouped(spark, capsys):
+    kinds = {"7": ("PREDIO", "FARM"), "417": ("PLANTA DE BENEFICIO", "SLAUGHTERHOUSE")}
+    permits = examples.numbered(
+        *(
+            examples.permit() | {"move_year": year, "dest_producer": code, "dest_type": kinds[code][0]}
+            for year in ("2023", "2024")
+            for code in ["7"] * 10 + ["417"] * 30
+        )
+    )
+    result = predict_destination_type(table(spark, schemas.PERMITS, permits))
+    assert_rows(result, [(row["row_id"], *[kinds[row["dest_producer"]][1]] * 2) for row in permits[40:]])
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "Aggregate" not in plan
+
+
 def test_nothing_is_predicted_without_training_rows(spark):
     permits = table(spark, schemas.PERMITS, examples.numbered(examples.permit()))
     assert_rows(predict_destination_type(permits), [(1, "COLLECTION_CENTER", None)])
