@@ -78,7 +78,7 @@ def later_copies(valid_permits: DataFrame) -> DataFrame:
     rows = checkpoint(traced.selectExpr("row_id", "source_file", "permit_id", FINGERPRINT))
     version = ["source_file", "fingerprint"]
     repeated = summarize(rows, version, copy_of="min(row_id)", copies="count(*)").where("copies > 1")
-    return lookup(rows, repeated, version, "inner").where("row_id > copy_of")
+    return lookup(rows, repeated.hint("merge"), version, "inner").where("row_id > copy_of")
 
 
 def movements(curated: DataFrame) -> DataFrame:

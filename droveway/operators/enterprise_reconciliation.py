@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from droveway.frames.columns import clean_columns, with_columns
 from droveway.frames.grouping import summarize
-from droveway.frames.joins import lookup
+from droveway.frames.joins import lookup, merge_join
 from droveway.frames.ordering import first_per_key
 from droveway.frames.scratch import checkpoint
 from droveway.functions.livestock import type_name
@@ -29,7 +29,7 @@ def enrich(mentions: DataFrame, directory: DataFrame) -> DataFrame:
     enterprises = first_per_key(identified, ["unit_id", "site_type"], "first_row_id")
     entries = first_per_key(directory, _KEY, "record_no").drop("record_no")
     return with_columns(
-        enterprises.join(entries, _KEY, "left"),
+        merge_join(enterprises, entries, _KEY, "left"),
         adm2=integer_code("adm2"),
         named=f"coalesce({matches('site_name', '[^-]')}, false)",
     )

@@ -109,7 +109,7 @@ def checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
 
 def with_outcome(placed: DataFrame, enterprises: DataFrame, holdings: DataFrame | None, keys: SiteKeys) -> DataFrame:
     """Add each row's ``outcome``, ``changed_fields`` and ``gained``, against what earlier rows left."""
-    stored = enterprises.selectExpr("enterprise_id", f"struct({', '.join(VALUES.values())}) AS stored")
+    stored = enterprises.selectExpr("enterprise_id", f"struct({', '.join(VALUES.values())}) AS stored").hint("merge")
     differences = all_that_apply({name: f"NOT {name} <=> before.{name}" for name in VALUES})
     outcome = first_that_applies(
         {"created": "row_id = created_by", "updated": "changed_fields IS NOT NULL OR gained IS NOT NULL"},

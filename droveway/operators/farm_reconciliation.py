@@ -21,7 +21,7 @@ def match_mentions(mentions: DataFrame, farms: DataFrame) -> DataFrame:
     matched = clean_columns(mentions.selectExpr(*_MENTION), _CODES, clean_id)
     for kind in ("SIT_CODE", "PRODUCER_ID"):
         column = FARM_ID_COLUMNS[kind]
-        codes = held_identifiers(farms).where(f"kind = {literal(kind)}").distinct()
+        codes = held_identifiers(farms).where(f"kind = {literal(kind)}").distinct().hint("merge")
         matched = lookup(matched, codes.selectExpr(f"code AS {column}", f"true AS {column}_held"), [column])
     return matched.selectExpr(*_MENTION, "coalesce(sit_code_held, producer_id_held, false) AS known")
 

@@ -66,7 +66,7 @@ def _checked_rows(feed: DataFrame, admin_units: DataFrame) -> DataFrame:
 
 
 def _with_outcome(placed: DataFrame, farms: DataFrame, holdings: DataFrame) -> DataFrame:
-    stored = farms.selectExpr("farm_id", "adm3_id AS stored_adm3_id")
+    stored = farms.selectExpr("farm_id", "adm3_id AS stored_adm3_id").hint("merge")
     compared = lookup(with_previous(placed, "farm_id", ["adm3_id"]), stored, ["farm_id"])
     outcome = first_that_applies(
         {

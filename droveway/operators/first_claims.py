@@ -60,8 +60,8 @@ def _with_earliest_rival(claims: DataFrame) -> DataFrame:
     """Add ``earliest``: the first row to claim a key that this row shares; null if it shares none."""
     keys = _each_key(claims)
     holders = summarize(keys, ["key"], first_row="min(row_id)", last_row="max(row_id)")
-    shared = lookup(keys, holders.where("first_row < last_row"), ["key"], "inner")
-    return claims.join(summarize(shared, ["row_id"], earliest="min(first_row)"), "row_id", "left")
+    shared = lookup(keys, holders.where("first_row < last_row").hint("merge"), ["key"], "inner")
+    return merge_join(claims, summarize(shared, ["row_id"], earliest="min(first_row)"), ["row_id"], "left")
 
 
 def _settle_in_one_task(rivals: DataFrame) -> DataFrame:

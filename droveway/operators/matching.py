@@ -85,7 +85,8 @@ def with_gains(rows: DataFrame, placed: DataFrame, holdings: DataFrame | None, k
     holding = [keys.site_id, "kind", "code"]
     brought = summarize(placed.selectExpr("*", f"inline({keys.given})"), holding, row_id="min(row_id)")
     lacking = merge_join(brought, held_identifiers(holdings, keys.site_id), holding, "left_anti")
-    return rows.join(summarize(lacking, ["row_id"], gained="collect_list(struct(kind, code))"), "row_id", "left")
+    gains = summarize(lacking, ["row_id"], gained="collect_list(struct(kind, code))")
+    return merge_join(rows, gains, ["row_id"], "left")
 
 
 def gained_identifiers(applied: DataFrame, keys: SiteKeys) -> DataFrame:

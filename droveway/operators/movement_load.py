@@ -66,7 +66,7 @@ def judge_parsed(
         stored = lookup(stored, checked.select("permit_id"), ["permit_id"], "left_semi", table_bytes=size)
     rows, stored_days = _with_periods(checked, stored, any_date)
     outcome = "IF(taken_by_store OR taken_by_row < row_id, 'existing', coalesce(problem, 'inserted'))"
-    return lookup(rows, _taken_ids(rows, stored_days), _CLAIM).selectExpr(
+    return lookup(rows, _taken_ids(rows, stored_days).hint("merge"), _CLAIM).selectExpr(
         "row_id", "source_file", *_VALUES, f"{outcome} AS outcome"
     )
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from droveway.frames.grouping import summarize
+from droveway.frames.joins import merge_join
 
 IS_REJECTED = "outcome NOT IN ('created', 'updated', 'unchanged')"
 
@@ -33,7 +34,7 @@ class Upsert(NamedTuple):
 def with_stored_values(touched: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
     """Add its stored values to the history of each site. Finding none for a site that is not new is an error."""
     failure = f"raise_error(concat('The index names the site ', {site_id}, ', which is not registered.'))"
-    joined = touched.join(sites.selectExpr("*", "true AS is_stored"), site_id, "left")
+    joined = merge_join(touched, sites.selectExpr("*", "true AS is_stored"), [site_id], "left")
     return joined.where(f"IF(is_stored OR created_by IS NOT NULL, true, {failure})")
 
 
